@@ -56,7 +56,7 @@ SEARCH_PATTERN_BATCH = rf"""WITH
 cells AS (SELECT original_id, unnest(['company', 'skills', 'location']) AS kind,
                  unnest([current_company, skills, location]) AS value FROM profiles_flat),
 patterns AS MATERIALIZED (
-    SELECT request_id, kind, CASE WHEN query_text ~ '(?s)([^\\]|\\.)*' THEN lower(query_text) END AS pattern
+    SELECT request_id, kind, CASE WHEN query_text SIMILAR TO '(?s)([^\\]|\\.)*' THEN lower(query_text) END AS pattern
     FROM search_requests WHERE kind IN ('company', 'skills', 'location'))
 SELECT request_id, p.kind, count(value) AS match_count, {_KEY_RANGE}
 FROM patterns p LEFT JOIN cells c ON c.kind = p.kind AND lower(value) LIKE pattern ESCAPE '\' GROUP BY ALL"""

@@ -53,7 +53,7 @@ def flattening(source: str, name: str) -> str:
            {text("item", "duration.start_date.$date")} AS start_date,
            {text("item", "duration.end_date.$date")} AS end_date,
            lower(regexp_replace({text("item", "duration.to_present")}, '^[\s\v]+|[\s\v]+$', '', 'g')) AS flag,
-           coalesce(flag ~ 'on|1|t(r(ue?)?)?|y(es?)?', false) OR {at("item", "duration.end_date")} IS NULL AS is_current
+           coalesce(flag SIMILAR TO 'on|1|t(r(ue?)?)?|y(es?)?', false) OR {at("item", "duration.end_date")} IS NULL AS is_current
     FROM {name}_elements WHERE {at("item", "duration")} IS NOT NULL
     UNION ALL
     SELECT row_id, position, 'legacy', {text("item", "company")}, {text("item", "title")},
@@ -62,7 +62,7 @@ def flattening(source: str, name: str) -> str:
     FROM {name}_elements WHERE {at("item", "duration")} IS NULL),
 {name}_careers AS (
     SELECT row_id,
-           bool_or(flag !~ 'on|1|t(r(ue?)?)?|y(es?)?|off?|0|f(a(l(se?)?)?)?|no?') AS bad_flag,
+           bool_or(flag NOT SIMILAR TO 'on|1|t(r(ue?)?)?|y(es?)?|off?|0|f(a(l(se?)?)?)?|no?') AS bad_flag,
            first(company ORDER BY position) FILTER (is_current) AS employer,
            first(title ORDER BY position) FILTER (is_current) AS role,
            string_agg(concat(title, ' at ', company, CASE WHEN layout = 'legacy' AND start_date IS NOT NULL
@@ -131,20 +131,20 @@ def _stemming_steps() -> list[str]:
     def suffixes(rules: list[tuple[str, str, str]]) -> str:
         ending = f"regexp_extract(w, '({'|'.join(listed for listed, _, _ in rules)})$')"
         cases = " ".join(
-            f"WHEN ending ~ '{listed}' AND {condition} THEN rest || '{new}'" for listed, new, condition in rules
+            f"WHEN ending SIMILAR TO '{listed}' AND {condition} THEN rest || '{new}'" for listed, new, condition in rules
         )
         choice = f"list_transform([left(w, length(w) - length(ending))], lambda rest: CASE {cases} ELSE w END)[1]"
         return f"list_transform([{ending}], lambda ending: {choice})[1]"
 
     in_1, in_2 = "length(rest) >= r1", "length(rest) >= r2"
     return [
-        """CASE WHEN w ~ '.*sses|..+ie[ds]' THEN left(w, -2) WHEN w ~ '.?ie[ds]' THEN left(w, -1)
-                WHEN w ~ '.*[aeiouy].*[^us]s' THEN left(w, -1) ELSE w END""",
-        "CASE WHEN w ~ '(inn|out|cann|herr|earr)ing|(proc|exc|succ)eed' THEN w || '!' ELSE w END",
-        f"""CASE WHEN w ~ '.*eed(ly)?' THEN CASE WHEN length({base}) > r1 THEN {base} || 'e' ELSE w END
-                 WHEN w !~ '.*[aeiouy].*(ed|ing)(ly)?' THEN w
-                 WHEN {base} ~ '.*(at|bl|iz)' THEN {base} || 'e'
-                 WHEN {base} ~ '.*(bb|dd|ff|gg|mm|nn|pp|rr|tt)' THEN left({base}, -1)
+        """CASE WHEN w SIMILAR TO '.*sses|..+ie[ds]' THEN left(w, -2) WHEN w SIMILAR TO '.?ie[ds]' THEN left(w, -1)
+                WHEN w SIMILAR TO '.*[aeiouy].*[^us]s' THEN left(w, -1) ELSE w END""",
+        "CASE WHEN w SIMILAR TO '(inn|out|cann|herr|earr)ing|(proc|exc|succ)eed' THEN w || '!' ELSE w END",
+        f"""CASE WHEN w SIMILAR TO '.*eed(ly)?' THEN CASE WHEN length({base}) > r1 THEN {base} || 'e' ELSE w END
+                 WHEN w NOT SIMILAR TO '.*[aeiouy].*(ed|ing)(ly)?' THEN w
+                 WHEN {base} SIMILAR TO '.*(at|bl|iz)' THEN {base} || 'e'
+                 WHEN {base} SIMILAR TO '.*(bb|dd|ff|gg|mm|nn|pp|rr|tt)' THEN left({base}, -1)
                  WHEN length({base}) = r1 AND regexp_matches({base}, {short}) THEN {base} || 'e' ELSE {base} END""",
         r"regexp_replace(w, '(.[^aeiouy])[yY]$', '\1i')",
         suffixes(
@@ -152,8 +152,8 @@ def _stemming_steps() -> list[str]:
                 ("tional", "tion", in_1), ("enci", "ence", in_1), ("anci", "ance", in_1), ("abli", "able", in_1),
                 ("entli", "ent", in_1), ("izer|ization", "ize", in_1), ("ational|ation|ator", "ate", in_1),
                 ("alism|aliti|alli", "al", in_1), ("fulness|fulli", "ful", in_1), ("ousli|ousness", "ous", in_1),
-                ("iveness|iviti", "ive", in_1), ("biliti|bli", "ble", in_1), ("ogi", "og", f"{in_1} AND rest ~ '.*l'"),
-                ("lessli", "less", in_1), ("li", "", f"{in_1} AND rest ~ '.*[cdeghkmnrt]'"),
+                ("iveness|iviti", "ive", in_1), ("biliti|bli", "ble", in_1), ("ogi", "og", f"{in_1} AND rest SIMILAR TO '.*l'"),
+                ("lessli", "less", in_1), ("li", "", f"{in_1} AND rest SIMILAR TO '.*[cdeghkmnrt]'"),
             ]
         ),
         suffixes(
@@ -165,11 +165,11 @@ def _stemming_steps() -> list[str]:
         suffixes(
             [
                 ("al|ance|ence|er|ic|able|ible|ant|ement|ment|ent|ism|ate|iti|ous|ive|ize", "", in_2),
-                ("ion", "", f"{in_2} AND rest ~ '.*[st]'"),
+                ("ion", "", f"{in_2} AND rest SIMILAR TO '.*[st]'"),
             ]
         ),
-        f"""CASE WHEN w ~ '.*(e|ll)' AND length(w) > r2 THEN left(w, -1)
-                 WHEN w ~ '.*e' AND length(w) > r1 AND NOT regexp_matches(left(w, -1), {short}) THEN left(w, -1)
+        f"""CASE WHEN w SIMILAR TO '.*(e|ll)' AND length(w) > r2 THEN left(w, -1)
+                 WHEN w SIMILAR TO '.*e' AND length(w) > r1 AND NOT regexp_matches(left(w, -1), {short}) THEN left(w, -1)
                  ELSE w END""",
     ]
 
@@ -197,11 +197,11 @@ def analysis(rows: str, column: str, name: str, escapes: bool = False) -> str:
                    FROM {name}_rows)
     ANTI JOIN stop_words USING (word)),
 {name}_stems AS MATERIALIZED (
-    SELECT word, CASE WHEN length(word) < 3 OR word ~ '.*\p{{Nd}}.*|sky|news|howe|atlas|cosmos|bias|andes' THEN word
+    SELECT word, CASE WHEN length(word) < 3 OR word SIMILAR TO '.*\p{{Nd}}.*|sky|news|howe|atlas|cosmos|bias|andes' THEN word
                       WHEN word = 'skis' THEN 'ski' WHEN word = 'skies' THEN 'sky'
-                      WHEN word ~ '[dlt]ying' THEN word[1] || 'ie'
-                      WHEN word ~ 'idly|gently|singly' THEN left(word, -1)
-                      WHEN word ~ 'ugly|early|only' THEN left(word, -1) || 'i'
+                      WHEN word SIMILAR TO '[dlt]ying' THEN word[1] || 'ie'
+                      WHEN word SIMILAR TO 'idly|gently|singly' THEN left(word, -1)
+                      WHEN word SIMILAR TO 'ugly|early|only' THEN left(word, -1) || 'i'
                       ELSE translate(w, 'Y!', 'y') END AS lexeme
     FROM ({stemmed})),
 {name} AS MATERIALIZED (

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from pathlib import Path
+from reprlib import Repr
 
 import duckdb
 import pyarrow as pa
@@ -52,7 +53,8 @@ def _hashable(value):
 def assert_same_rows(actual, expected):
     """Compare lists of dictionaries, in any order but with repeats."""
     got, wanted = Counter(map(_hashable, actual)), Counter(map(_hashable, expected))
-    surplus, lacking = (sorted(map(str, rows.elements())) for rows in (got - wanted, wanted - got))
+    brief = Repr(maxstring=60, maxtuple=30).repr
+    surplus, lacking = (sorted(map(brief, rows.elements())) for rows in (got - wanted, wanted - got))
     if surplus or lacking:
         raise AssertionError(f"{len(surplus)} surplus rows: {surplus[:2]}\n{len(lacking)} lacking rows: {lacking[:2]}")
 
