@@ -1,59 +1,88 @@
-"""Strict JSON parsing and member access, as Spark SQL expressions.
+"""Strict JSON parsing and member access.
 
 Documents are parsed into VARIANT, the one JSON representation in Spark that tells a missing member from a
-member set to null. ``with_document`` adds the parsed column ``doc``; the accessors read from it.
+member set to null. ``with_document`` adds the parsed column, and ``member`` reads from it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+DOCUMENT = "doc"
 
-def with_document(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``doc``, parsed once per row from the column ``text``; null unless that is exactly one JSON value.
+# Spellings that a document may use for a boolean, in any case and with white space around them.
+TRUE_SPELLINGS = ("1", "on", "t", "tr", "tru", "true", "y", "ye", "yes")
+FALSE_SPELLINGS = ("0", "of", "off", "f", "fa", "fal", "fals", "false", "n", "no")
+
+JSON_SPACE = r"[ \t\r\n]*"
+
+
+def allow_repeated_members(spark: SparkSession) -> None:
+    """Let the last of two members with one name count. Spark offers this only as a setting of the session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
-    Spark's parser ignores whatever follows the first value. So the text is parsed as the first element of an
-    array whose second is the text's own hash: only a lone, complete value leaves the hash in second place.
-    Going through a generator keeps the optimizer from copying the parse into every filter on the result.
+
+def sealed(text: Column | str) -> Column:
+    """The JSON text ``[text, [seal]]``, where the seal is the text's own hash; see ``is_seal``."""
+    return F.concat(F.lit("["), text, F.lit(",["), F.xxhash64(text).cast("string"), F.lit("]]"))
+
+
+def is_seal(found: Column, text: Column | str) -> Column:
+    """Whether the number ``found`` in second place of the parsed ``sealed(text)`` is the seal.
+
+    Spark's parsers ignore whatever follows the first JSON value, so they would accept ``{"a": 1} junk``. Only a
+    lone, complete value leaves the seal in its place.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = f"CAST(xxhash64({text}) AS string)"
-    parsed = f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))"
-    sealed = f"filter(array({parsed}), pair -> try_variant_get(pair, '$[1]', 'string') = {seal})"
-    return rows.selectExpr("*", f"explode_outer({sealed}) AS doc")
+    return found == F.xxhash64(text)
+
 
+def with_document(rows: DataFrame, text: Column | str) -> DataFrame:
+    """Add the parsed ``text`` as the column ``doc``; it is null unless the text is exactly one JSON value.
 
-def member(path: str = "", as_type: str = "string") -> str:
+    The value passes through a generator, which keeps the optimizer from copying the parse into every filter.
+    """
+    allow_repeated_members(rows.sparkSession)
+    parsed = rows.withColumn("pair", F.try_parse_json(sealed(text)))
+    is_whole = is_seal(F.try_variant_get("pair", "$[1][0]", "bigint"), text)
+    return parsed.withColumn(DOCUMENT, F.explode_outer(F.when(is_whole, F.array("pair")))).drop("pair")
+
+
+def member(path: str = "", as_type: str = "string") -> Column:
     """The value at a dotted path of ``doc``, or the document itself; null where it doesn't fit ``as_type``.
 
     As a string, a JSON string gives its content, JSON null gives null and anything else its compact JSON text.
-    As a variant, the value is null only if the member is missing.
+    As a variant, the value is null only if the member is missing. In a struct, each field is read like that.
     """
-    return f"try_variant_get(doc, '$[0]{'.' + path if path else ''}', '{as_type}')"
+    return F.try_variant_get(DOCUMENT, f"$[0].{path}" if path else "$[0]", as_type)
 
 
-def member_of(value: str, path: str = "", as_type: str = "string") -> str:
+def member_of(value: Column, path: str = "", as_type: str = "string") -> Column:
     """Like ``member``, inside a variant that was taken from a document."""
-    return f"try_variant_get({value}, '${'.' + path if path else ''}', '{as_type}')"
-
-
-def is_empty_object(text: str) -> str:
-    """Whether the text is ``{}``, however spaced. This needs no parse."""
-    return rf"{text} RLIKE r'\A[ \t\r\n]*\{{[ \t\r\n]*\}}[ \t\r\n]*\z'"
+    return F.try_variant_get(value, f"$.{path}" if path else "$", as_type)
 
 
-def json_type(value: str) -> str:
-    """The JSON type of a variant. Containers are probed by a cast, which spares inferring their nested schema."""
-    return f"""CASE
-        WHEN {member_of(value, as_type="struct<>")} IS NOT NULL THEN 'object'
-        WHEN {member_of(value, as_type="array<struct<>>")} IS NOT NULL THEN 'array'
-        ELSE decode(schema_of_variant({value}), 'STRING', 'string', 'VOID', 'null', 'BOOLEAN', 'boolean', 'number')
-    END"""
+def is_object(value: Column) -> Column:
+    """Whether a variant is a JSON object."""
+    return member_of(value, as_type="struct<>").isNotNull()
 
 
-# Spellings that a document may use for a boolean, in any case and with white space around them.
-TRUE_SPELLINGS = ("1", "on", "t", "tr", "tru", "true", "y", "ye", "yes")
-FALSE_SPELLINGS = ("0", "of", "off", "f", "fa", "fal", "fals", "false", "n", "no")
+def is_empty_object(text: Column) -> Column:
+    """Whether the text is ``{}``, however spaced. This needs no parse."""
+    return text.rlike(rf"\A{JSON_SPACE}\{{{JSON_SPACE}\}}{JSON_SPACE}\z")
 
 
-def spells(text: str, spellings: tuple[str, ...]) -> str:
+def json_type(value: Column) -> Column:
+    """The JSON type of a variant. Containers are probed by a cast, which spares inferring their nested schema."""
+    scalar_type = F.schema_of_variant(value)
+    return (
+        F.when(is_object(value), "object")
+        .when(member_of(value, as_type="array<struct<>>").isNotNull(), "array")
+        .when(scalar_type == "STRING", "string")
+        .when(scalar_type == "BOOLEAN", "boolean")
+        .when(F.is_variant_null(value), "null")
+        .otherwise("number")
+    )
+
+
+def spells(text: Column, spellings: tuple[str, ...]) -> Column:
     """Whether the text is one of the spellings; null for null."""
-    return rf"{text} RLIKE r'(?i)\A\s*(?:{'|'.join(spellings)})\s*\z'"
+    return text.rlike(rf"(?i)\A\s*(?:{'|'.join(spellings)})\s*\z")

@@ -1,53 +1,63 @@
-"""Spark SQL expressions shared by the reports: ratios, times and comparisons."""
+"""Column expressions shared by the reports and audits: ratios, times and comparisons."""
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import datetime, timezone
+from functools import cache
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def percentage(part: str, whole: str) -> str:
+DIGEST_BYTES = 32
+
+
+def percentage(part: Column, whole: Column) -> Column:
     """Two counts as a percentage with two decimals, halves up; null when ``whole`` is 0.
 
     The rounding is done on integers, so a ratio that lies exactly on a half is never misread.
     """
-    return f"((20000 * {part} + {whole}) DIV nullif(2 * {whole}, 0)) / 100D"
+    hundredths = F.call_function("div", 20_000 * part + whole, F.nullifzero(2 * whole))
+    return hundredths / 100.0
 
 
-def seconds_between(start: str, end: str) -> str:
-    """The exact decimal number of seconds from one zoneless time to another."""
-    return f"CAST(CAST({end} - {start} AS INTERVAL SECOND) AS decimal(20, 6))"
+def seconds_between(start: str, end: str) -> Column:
+    """The exact decimal number of seconds from one column of zoneless times to another."""
+    return (F.col(end) - F.col(start)).cast("interval second").cast("decimal(20, 6)")
 
 
-def hour_start(time: str) -> str:
+def hour_start(time: str) -> Column:
     """A zoneless time cut to the hour. ``date_trunc`` would take it through the session's time zone."""
-    return f"make_timestamp_ntz(year({time}), month({time}), day({time}), hour({time}), 0, 0)"
+    return F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), F.lit(0), F.lit(0))
+
+
+def as_utc(moment: datetime) -> datetime:
+    """A moment as the tables store it: in UTC, without a zone. A naive one is taken to be in UTC already."""
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
 
 
-def time_literal(moment: datetime) -> str:
-    """A moment as a zoneless UTC literal. A naive one is taken to be in UTC already."""
-    if moment.tzinfo:
-        moment = (moment - moment.utcoffset()).replace(tzinfo=None)
-    return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
+def time_literal(moment: datetime) -> Column:
+    """A moment as a constant that doesn't depend on the session's time zone."""
+    return F.lit(as_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
-def fingerprint(text: str) -> str:
-    """A stand-in of at most 32 bytes that is equal exactly when the texts are; null has one too.
+@cache
+def fingerprint(column: str) -> Column:
+    """A stand-in of at most 32 bytes for a text, equal exactly when the texts are; null has one too.
 
     Short texts stand for themselves and long ones are replaced by their SHA-256 digest, so that jobs which only
     compare documents needn't shuffle them.
     """
-    return f"""CASE
-        WHEN {text} IS NULL THEN X''
-        WHEN octet_length({text}) < 31 THEN CAST(concat('=', {text}) AS binary)
-        ELSE unhex(sha2({text}, 256))
-    END"""
+    return (
+        F.when(F.isnull(column), F.lit(b""))
+        .when(F.octet_length(column) < DIGEST_BYTES - 1, F.concat(F.lit("="), column).cast("binary"))
+        .otherwise(F.unhex(F.sha2(column, 256)))
+    )
 
 
-def names_where(conditions: Mapping[str, str]) -> str:
+def names_where(conditions: Mapping[str, Column]) -> Column:
     """A sorted array of the names whose condition holds."""
-    flagged = ", ".join(f"IF({conditions[name]}, '{name}', NULL)" for name in sorted(conditions))
-    return f"array_compact(array({flagged}))"
+    return F.array_compact(F.array(*(F.when(conditions[name], name) for name in sorted(conditions))))
 
 
-def name_based_uuid(name: str) -> str:
+def name_based_uuid(name: Column) -> Column:
     """A version 3 UUID that depends only on ``name``, so that a retried task gives the same one."""
-    return f"regexp_replace(md5({name}), '(.{{8}})(.{{4}}).(.{{3}}).(.{{3}})(.{{12}})', '$1-$2-3$3-8$4-$5')"
+    return F.regexp_replace(F.md5(name), "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-8$4-$5")

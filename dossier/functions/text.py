@@ -1,19 +1,20 @@
-"""Search vectors as columns, computed on whole Arrow batches.
+"""Search vectors and posting lists. Spark has no stemmer, so this is the one place where Python sees the text.
 
-A batch is cut at ASCII separators and dictionary-encoded by Arrow, so Python looks at each distinct piece once
-rather than at every word. This is several times faster than splitting with Spark's regular expressions, which
-would still leave the stemming to do.
+The work is done on whole Arrow batches: a batch is cut at ASCII separators and dictionary-encoded, so Python
+looks at each distinct piece once rather than at every word. Nothing is shuffled. Splitting in Spark and joining
+to a stemmed vocabulary would instead shuffle every word of every document twice.
 """
 
 import sys
 from collections.abc import Callable, Collection, Iterator
 from functools import lru_cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dossier.functions import stemmer, words
@@ -25,6 +26,8 @@ for _module in (stemmer, words, sys.modules[__name__]):
 REMEMBERED_PIECES = 200_000
 MARKUP_TAG = r"</?[A-Za-z][^<>@]*+>"
 
+Analyzer = Callable[[str], list[str | None]]
+
 
 def lexemes(text: Column | str, stop_words: Collection[str], *, json_escapes: bool = False) -> Column:
     """The distinct lexemes of a text in code-point order; empty for null.
@@ -33,16 +36,25 @@ def lexemes(text: Column | str, stop_words: Collection[str], *, json_escapes: bo
     """
 
     def vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        analyze = lru_cache(REMEMBERED_PIECES)(partial(words.plain_lexemes, stop_words=frozenset(stop_words)))
+        analyze = _remembering(words.plain_lexemes, stop_words)
         for texts in batches:
-            rows, ranks, vocabulary = _occurrences(_pieces(texts, "", json_escapes), analyze)
-            pairs = np.sort((rows << 32 | ranks)[ranks >= 0])
-            pairs = pairs[_run_starts(pairs)]
-            yield _lists(pairs >> 32, vocabulary.take(pairs & 0xFFFFFFFF), len(texts))
+            found = _occurrences(_pieces(texts, json_escapes), analyze).without_stop_words()
+            rows, ranks = _distinct_pairs(found.rows, found.ranks)
+            yield _lists(rows, found.vocabulary.take(ranks), len(texts))
 
     return F.arrow_udf(vectors, "array<string>")(text)
 
 
+def has_lexeme(document: Column | str, stop_words: Collection[str]) -> Column:
+    """Whether a raw document's search vector would hold anything. This needs no stemming."""
+
+    def check(texts: pa.Array) -> pa.Array:
+        readings = (words.plain_words(words.decode_escapes(text or "")) for text in texts.to_pylist())
+        return pa.array([any(word.lower() not in stop_words for word in reading) for reading in readings], pa.bool_())
+
+    return F.arrow_udf(check, "boolean")(document)
+
+
 def lexeme_positions(document: Column | str, stop_words: Collection[str]) -> Column:
     """A raw document's lexemes under the full token grammar, in code-point order, each with its word positions.
 
@@ -50,39 +62,86 @@ def lexeme_positions(document: Column | str, stop_words: Collection[str]) -> Col
     """
 
     def vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        analyze = lru_cache(REMEMBERED_PIECES)(partial(words.grammar_lexemes, stop_words=frozenset(stop_words)))
+        analyze = _remembering(words.grammar_lexemes, stop_words)
         for texts in batches:
-            rows, ranks, vocabulary = _occurrences(_pieces(texts, words.TOKEN_PUNCTUATION, True), analyze)
-            positions = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
-            pairs, positions = (rows << 32 | ranks)[ranks >= 0], positions[ranks >= 0]
-            order = np.argsort(pairs, kind="stable")
-            starts = _run_starts(pairs[order])
-            entries = pairs[order][starts]
+            found = _occurrences(_pieces(texts, True, keep=words.TOKEN_PUNCTUATION), analyze)
+            first_of_row = np.searchsorted(found.rows, np.arange(len(texts)))
+            positions = (np.arange(1, len(found.rows) + 1) - first_of_row[found.rows])[found.ranks >= 0]
+            rows, ranks, vocabulary = found.without_stop_words()
+            order = np.argsort(_packed(rows, ranks), kind="stable")
+            starts = _run_starts(_packed(rows, ranks)[order])
+            entries = order[starts]
             places = _lists(np.cumsum(starts) - 1, pa.array(positions[order], pa.int32()), len(entries))
-            fields = [vocabulary.take(entries & 0xFFFFFFFF), places]
-            yield _lists(entries >> 32, pa.StructArray.from_arrays(fields, ["lexeme", "positions"]), len(texts))
+            fields = [vocabulary.take(ranks[entries]), places]
+            yield _lists(rows[entries], pa.StructArray.from_arrays(fields, ["lexeme", "positions"]), len(texts))
 
     untagged = F.regexp_replace(document, MARKUP_TAG, " ")
     return F.arrow_udf(vectors, "array<struct<lexeme: string, positions: array<int>>>")(untagged)
 
 
-def _pieces(texts: pa.Array, punctuation: str, json_escapes: bool) -> pa.Array:
-    """Cut each text at the ASCII characters that are neither letters, digits nor listed punctuation."""
-    keep = bytes(byte if byte > 127 or chr(byte).isalnum() or chr(byte) in punctuation else 32 for byte in range(256))
+def inverted(texts: DataFrame, stop_words: Collection[str], raw_documents: Collection[str]) -> DataFrame:
+    """Turn rows of a key and text columns into rows of ``field`` (the column), ``lexeme`` and the ``keys`` with it.
+
+    Each Arrow batch is inverted alone. So a list never outgrows a batch, and a common lexeme simply has many lists.
+    JSON escapes are decoded in the columns named in ``raw_documents``.
+    """
+
+    def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        analyze = _remembering(words.plain_lexemes, stop_words)
+        for batch in batches:
+            for field in batch.column_names[1:]:
+                found = _occurrences(_pieces(batch[field], field in raw_documents), analyze).without_stop_words()
+                ranks, rows = _distinct_pairs(found.ranks, found.rows)
+                keys = _lists(ranks, batch[0].take(rows), len(found.vocabulary))
+                yield pa.record_batch({"field": pa.repeat(field, len(keys)), "lexeme": found.vocabulary, "keys": keys})
+
+    return texts.mapInArrow(invert, "field string, lexeme string, keys array<string>")
+
+
+class _Occurrences(NamedTuple):
+    """The words of a batch in reading order: each one's row, and its rank in the sorted vocabulary."""
+
+    rows: np.ndarray
+    ranks: np.ndarray
+    vocabulary: pa.Array
+
+    def without_stop_words(self) -> "_Occurrences":
+        """Stop words have the rank -1."""
+        counts = self.ranks >= 0
+        return self._replace(rows=self.rows[counts], ranks=self.ranks[counts])
+
+
+def _remembering(analyze: Callable, stop_words: Collection[str]) -> Analyzer:
+    return lru_cache(REMEMBERED_PIECES)(partial(analyze, stop_words=frozenset(stop_words)))
+
+
+def _pieces(texts: pa.Array, json_escapes: bool, keep: str = "") -> pa.Array:
+    """Cut each text at the ASCII characters that are neither letters, digits nor punctuation to ``keep``."""
+    table = bytes(byte if byte > 127 or chr(byte).isalnum() or chr(byte) in keep else ord(" ") for byte in range(256))
     prepare = words.decode_escapes if json_escapes else str
-    spaced = [prepare(text or "").encode(errors="replace").translate(keep) for text in texts.to_pylist()]
+    spaced = [prepare(text or "").encode(errors="replace").translate(table) for text in texts.to_pylist()]
     return pc.ascii_split_whitespace(pa.array(spaced, pa.large_string()))
 
 
-def _occurrences(pieces: pa.Array, analyze: Callable[[str], list]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Every word's row and its rank in the batch's sorted vocabulary (-1 for a stop word), in reading order."""
+def _occurrences(pieces: pa.Array, analyze: Analyzer) -> _Occurrences:
     coded = pieces.flatten().dictionary_encode()
     analyzed = pa.array([analyze(piece) for piece in coded.dictionary.to_pylist()], pa.list_(pa.string()))
     vocabulary = analyzed.flatten().unique().drop_null().sort()
     piece_ranks = pc.index_in(analyzed.flatten(), vocabulary).fill_null(-1)
     ranks = pa.ListArray.from_arrays(analyzed.offsets, piece_ranks).take(coded.indices)
     rows = pc.list_parent_indices(pieces).take(pc.list_parent_indices(ranks))
-    return rows.to_numpy(), ranks.flatten().to_numpy(), vocabulary
+    return _Occurrences(rows.to_numpy(), ranks.flatten().to_numpy(), vocabulary)
+
+
+def _packed(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
+    """Pairs of small numbers as single numbers that sort alike."""
+    return major.astype(np.int64, copy=False) << 32 | minor
+
+
+def _distinct_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(_packed(major, minor))
+    pairs = pairs[_run_starts(pairs)]
+    return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _run_starts(ordered: np.ndarray) -> np.ndarray:

@@ -2,11 +2,12 @@
 
 import json
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
 from dossier.functions.stemmer import stem
 
 _ESCAPES = re.compile(r'(?:\\u[0-9a-fA-F]{4}|\\["\\/bfnrt])+')
+_ALPHANUMERIC_RUN = re.compile(r"[^\W_]+")
 
 # The token kinds of the full grammar; at each place the first that fits wins. The length bounds are those of
 # mail addresses and host names, and keep matching linear on long runs of punctuation and letters.
@@ -39,11 +40,23 @@ def lexeme_of(word: str, stop_words: Collection[str]) -> str | None:
     return word if any(map(str.isdecimal, word)) else stem(word)
 
 
+def plain_words(text: str) -> Iterator[str]:
+    """The longest runs of letters and decimal digits, in order. Other numerals, such as ², separate words."""
+    for run in _ALPHANUMERIC_RUN.finditer(text):
+        if run[0].isascii():
+            yield run[0]
+        else:
+            yield from "".join(char if char.isalpha() or char.isdecimal() else " " for char in run[0]).split()
+
+
 def plain_lexemes(text: str, stop_words: Collection[str]) -> list[str | None]:
-    """One entry per run of letters and decimal digits, in order."""
-    if not (text.isascii() and text.isalnum()):
-        text = "".join(char if char.isalpha() or char.isdecimal() else " " for char in text)
-    return [lexeme_of(word, stop_words) for word in text.split()]
+    """One entry per plain word, in order."""
+    return [lexeme_of(word, stop_words) for word in plain_words(text)]
+
+
+def common_start(lexeme: str) -> str:
+    """What all words with this lexeme begin with, in lower case. Stemming rewrites at most two letters of a stem."""
+    return lexeme[:-2]
 
 
 def grammar_lexemes(text: str, stop_words: Collection[str]) -> list[str | None]:

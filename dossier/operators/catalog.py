@@ -3,17 +3,18 @@
 from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dossier.functions.measures import as_utc
 from dossier.schema import WIDE_COLUMNS
 
 BACKUP_PREFIX = "profiles_flat_backup_"
 
 
 def backup_name(taken_at: datetime) -> str:
-    """Names sort by time, so the greatest is the newest."""
-    return f"{BACKUP_PREFIX}{taken_at:%Y_%m_%d_%H_%M_%S}"
+    """The name of a backup. Names sort by time, so the greatest is the newest."""
+    return f"{BACKUP_PREFIX}{as_utc(taken_at):%Y_%m_%d_%H_%M_%S}"
 
 
 class Backups(NamedTuple):
@@ -24,38 +25,43 @@ class Backups(NamedTuple):
 
     def entries(self) -> DataFrame:
         """The catalog rows that are backups of the wide table."""
-        return self.catalog.where(f"startswith(table_name, '{BACKUP_PREFIX}')")
+        return self.catalog.where(F.col("table_name").startswith(BACKUP_PREFIX))
 
     def lists(self, name: str) -> bool:
-        return not self.catalog.where(F.col("table_name") == name).isEmpty()
+        """Whether there is a backup of this name. Other tables of the catalog aren't backups."""
+        return not self.entries().where(F.col("table_name") == name).isEmpty()
 
     def newest(self) -> str | None:
+        """The greatest backup name, if there is any."""
         found = self.entries().orderBy(F.desc("table_name")).first()
         return found.table_name if found else None
 
     def rows_of(self, name: str | None) -> DataFrame:
         """The wide rows of one backup; none for None."""
-        return self.rows.where(F.col("backup_name") == F.lit(name)).selectExpr(*WIDE_COLUMNS)
+        return self.rows.where(F.col("backup_name") == F.lit(name)).select(*WIDE_COLUMNS)
 
     def sized(self) -> DataFrame:
         """Every backup with its description and the number of rows that it really holds."""
-        counts = self.rows.selectExpr("backup_name AS table_name").groupBy("table_name").count()
-        return self.entries().join(counts, "table_name", "left").selectExpr(
-            "table_name", "description", "coalesce(count, 0) AS record_count"
+        counts = self.rows.groupBy(F.col("backup_name").alias("table_name")).count()
+        return (
+            self.entries()
+            .join(counts, "table_name", "left")
+            .select("table_name", "description", F.zeroifnull("count").alias("record_count"))
         )
 
     def listing(self) -> DataFrame:
         """The backups numbered from the newest. Only the catalog, one row per backup, is sorted."""
-        return self.sized().selectExpr("*", "row_number() OVER (ORDER BY table_name DESC) AS position")
+        return self.sized().withColumn("position", F.row_number().over(Window.orderBy(F.desc("table_name"))))
 
     def retention(self, today: date, days_to_keep: int) -> DataFrame:
         """Each backup's ``action``: dropped, kept, or unparsable if its name holds no date, which also keeps it."""
-        dated = self.sized().selectExpr(
-            "*", r"regexp_extract(table_name, r'backup_(\d{4}_\d{2}_\d{2})') AS stamp"
-        ).selectExpr("*", "IF(stamp < '0001', NULL, try_cast(replace(stamp, '_', '-') AS date)) AS backup_date")
-        action = f"""CASE
-            WHEN backup_date IS NULL THEN 'unparsable'
-            WHEN backup_date < DATE '{(today - timedelta(days=days_to_keep)).isoformat()}' THEN 'dropped'
-            ELSE 'kept'
-        END"""
-        return dated.selectExpr("table_name", "backup_date", f"{action} AS action", "record_count")
+        stamp = F.regexp_extract("table_name", r"backup_(\d{4}_\d{2}_\d{2})", 1)
+        backup_date = F.when(~stamp.startswith("0000"), F.translate(stamp, "_", "-").try_cast("date"))
+        action = (
+            F.when(backup_date.isNull(), "unparsable")
+            .when(backup_date < today - timedelta(days=days_to_keep), "dropped")
+            .otherwise("kept")
+        )
+        return self.sized().select(
+            "table_name", backup_date.alias("backup_date"), action.alias("action"), "record_count"
+        )

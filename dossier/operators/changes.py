@@ -1,85 +1,105 @@
 """The rules of the sync: which changes count, what became of each, and their net effect per key.
 
-``seq`` alone orders changes, and rows with the same ``seq`` are copies. Since the change with the greatest ``seq``
-decides a key, arrival order, lateness and repeated deliveries don't alter the result.
+The functions take changes that went through ``screen``. ``seq`` alone orders changes, and rows with the same
+``seq`` are copies. Since the change with the greatest ``seq`` decides a key, arrival order, lateness and repeated
+deliveries don't alter the result.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dossier.operators.flatten import flatten
-from dossier.operators.screening import USABLE, screen
-from dossier.schema import KEY, VALUE_COLUMNS
+from dossier.operators.screening import is_usable
+from dossier.schema import CHANGE_COLUMNS, KEY
 
-DELETES = "op = 'DELETE'"
-SYNCS = f"NOT {DELETES} AND {USABLE}"
-EFFECTIVE = f"{KEY} IS NOT NULL AND ({DELETES} OR {USABLE})"
 
-OUTCOME = f"""CASE
-    WHEN {KEY} IS NULL THEN 'skipped'
-    WHEN {DELETES} THEN 'deleted'
-    WHEN {USABLE} THEN 'synced'
-    WHEN status IN ('null_profile', 'empty_profile') THEN 'skipped'
-    ELSE 'failed'
-END"""
+@cache
+def deletes() -> Column:
+    """Whether a change is a deletion. Any other operation is a write."""
+    return F.col("op") == "DELETE"
 
 
-def flatten_changes(changes: DataFrame) -> DataFrame:
-    """Give every change its key, its status and the wide row it carries, from a single parse."""
-    return flatten(screen(changes))
+@cache
+def syncs() -> Column:
+    """Whether a change writes a wide row."""
+    return ~deletes() & is_usable()
 
 
-def net_changes(flattened: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
-    """One row per key: the ``columns`` of its last effective change, reduced map-side before the shuffle.
+@cache
+def is_effective() -> Column:
+    """Whether a change writes or deletes. A deletion needs only a key, whatever its document holds."""
+    return F.isnotnull(KEY) & (deletes() | is_usable())
 
-    Unusable changes are dropped first, so they never hide an earlier good one. ``deleted`` says that the key ends
-    up deleted, and ``recreated`` that it was deleted at some point, so a stored row's ``created_at`` is void.
+
+@cache
+def outcome() -> Column:
+    """What the sync does with a change. One with nothing to sync is skipped; one with a faulty document failed."""
+    return (
+        F.when(F.isnull(KEY), "skipped")
+        .when(deletes(), "deleted")
+        .when(is_usable(), "synced")
+        .when(F.col("status").isin("null_profile", "empty_profile"), "skipped")
+        .otherwise("failed")
+    )
+
+
+def net_changes(screened: DataFrame, carry: Sequence[str] = ("profile", "label")) -> DataFrame:
+    """One row per key: the ``carry`` columns of its last effective change, null if that is a deletion.
+
+    Unusable changes are dropped first, so they never hide an earlier good one. As an aggregate, this reduces a key
+    that changes very often in the map tasks. ``deleted`` says that the key ends up deleted, and ``recreated`` that
+    it was deleted at some point, so that a stored row's ``created_at`` is void.
     """
-    fields = ", ".join(["seq AS last_seq", f"{DELETES} AS deleted", "changed_at AS last_updated", *columns])
-    per_key = flattened.where(EFFECTIVE).groupBy(KEY).agg(
-        F.expr(f"max(struct({fields})) AS latest"),
-        F.expr(f"bool_or({DELETES}) AS recreated"),
-        F.expr("min(changed_at) AS first_change"),
-        F.expr("max(changed_at) FILTER (WHERE op IN ('INSERT', 'DELETE')) AS fresh_start"),
+    recreated = F.bool_or(deletes())
+    fresh_start = F.max(F.when(F.col("op").isin("INSERT", "DELETE"), F.col("changed_at")))
+    per_key = screened.where(is_effective()).groupBy(KEY)
+    return per_key.agg(
+        F.max("seq").alias("last_seq"),
+        F.max_by(deletes(), "seq").alias("deleted"),
+        recreated.alias("recreated"),
+        F.when(recreated, fresh_start).otherwise(F.min("changed_at")).alias("created_at"),
+        F.max_by("changed_at", "seq").alias("last_updated"),
+        *(F.max_by(F.when(~deletes(), F.col(name)), "seq").alias(name) for name in carry),
     )
-    return per_key.selectExpr(KEY, "latest.*", "recreated", "IF(recreated, fresh_start, first_change) AS created_at")
 
 
-def rejected_changes(flattened: DataFrame) -> DataFrame:
-    """The changes that have no effect, once each, with their status and as they arrived."""
-    arrived = ("seq", "op", "id", "old_id", "full_json AS profile", "label", "changed_at", "logged_at")
-    return flattened.where(f"NOT ({EFFECTIVE})").selectExpr(*arrived, KEY, "status").distinct()
+def rejected_changes(screened: DataFrame) -> DataFrame:
+    """The changes that have no effect, once each, as they arrived and with their key and status."""
+    return screened.where(~is_effective()).select(*CHANGE_COLUMNS, KEY, "status").distinct()
 
 
-def outcomes(flattened: DataFrame) -> DataFrame:
-    """One log entry per distinct change: synced, deleted, skipped or failed, and why."""
-    return flattened.selectExpr(
+def outcomes(named: DataFrame) -> DataFrame:
+    """One log entry per distinct change, given screened changes with their ``full_name``."""
+    entries = named.select(
         "seq",
         "op",
         KEY,
-        f"{OUTCOME} AS outcome",
-        f"IF({EFFECTIVE}, NULL, status) AS reason",
-        f"IF({SYNCS}, full_name, NULL) AS full_name",
-        f"IF({SYNCS}, coalesce(label, 'none'), NULL) AS label_note",
-    ).distinct()
-
-
-def net_effects(flattened: DataFrame, stored: DataFrame) -> DataFrame:
-    """What a backlog of changes does to each key of the stored table, and how many changes that took."""
-    effective = flattened.where(EFFECTIVE).selectExpr(KEY, "seq", f"{DELETES} AS deleted", "full_name", "label")
-    per_key = effective.distinct().groupBy(KEY).agg(
-        F.expr("max(struct(seq, deleted, full_name, label)) AS latest"), F.expr("count(*) AS effective_changes")
+        outcome().alias("outcome"),
+        F.when(~is_effective(), F.col("status")).alias("reason"),
+        F.when(syncs(), F.col("full_name")).alias("full_name"),
+        F.when(syncs(), F.coalesce("label", F.lit("none"))).alias("label_note"),
     )
-    stored_keys = stored.selectExpr(KEY).distinct().selectExpr(KEY, "true AS was_stored")
-    return per_key.join(stored_keys, KEY, "left").selectExpr(
-        KEY,
-        "IF(latest.deleted, IF(was_stored, 'deleted', 'none'), IF(was_stored, 'updated', 'inserted')) AS effect",
-        "latest.seq AS last_seq",
-        "effective_changes",
-        "IF(latest.deleted, NULL, latest.full_name) AS full_name",
-        "IF(latest.deleted, NULL, latest.label) AS label",
+    return entries.distinct()
+
+
+def net_effects(named: DataFrame, stored: DataFrame) -> DataFrame:
+    """What screened changes with their ``full_name`` do to each key of a table, and how many changes that took."""
+    effective = named.where(is_effective()).select(KEY, "seq", "op", "full_name", "label").distinct()
+    per_key = effective.groupBy(KEY).agg(
+        F.max("seq").alias("last_seq"),
+        F.count("*").alias("effective_changes"),
+        F.max_by(deletes(), "seq").alias("deleted"),
+        *(F.max_by(F.when(~deletes(), F.col(name)), "seq").alias(name) for name in ("full_name", "label")),
+    )
+    stored_keys = stored.select(KEY).distinct().withColumn("was_stored", F.lit(True))
+    deleted, was_stored = F.col("deleted"), F.col("was_stored")
+    effect = (
+        F.when(deleted & was_stored, "deleted").when(deleted, "none").when(was_stored, "updated").otherwise("inserted")
+    )
+    return per_key.join(stored_keys, KEY, "left").select(
+        KEY, effect.alias("effect"), "last_seq", "effective_changes", "full_name", "label"
     )
 
 
@@ -89,12 +109,13 @@ def not_recorded(arrivals: DataFrame, recorded: DataFrame) -> DataFrame:
     Only entries from the earliest arrival on can match. That bound reaches the Parquet scan, so the cost follows
     how late changes are and not how long the log has grown.
     """
-    recent = recorded.where(F.col("seq") >= arrivals.selectExpr("min(seq)").scalar())
-    return arrivals.join(recent.selectExpr("seq"), "seq", "left_anti")
+    recent = recorded.where(F.col("seq") >= arrivals.agg(F.min("seq")).scalar())
+    return arrivals.join(recent.select("seq"), "seq", "left_anti")
 
 
 def newer_than(changes: DataFrame, applied: DataFrame, order: str = "last_seq") -> DataFrame:
     """The net changes that come later, by the column ``order``, than all those ``applied`` to their key."""
-    rivals = applied.where(F.col(order) >= changes.selectExpr(f"min({order})").scalar())
-    rivals = rivals.selectExpr(f"{KEY} AS applied_key", f"{order} AS applied_order")
-    return changes.join(rivals, F.expr(f"{KEY} = applied_key AND {order} <= applied_order"), "left_anti")
+    rivals = applied.where(F.col(order) >= changes.agg(F.min(order)).scalar())
+    rivals = rivals.select(F.col(KEY).alias("applied_key"), F.col(order).alias("applied_order"))
+    is_outranked = (F.col(KEY) == F.col("applied_key")) & (F.col(order) <= F.col("applied_order"))
+    return changes.join(rivals, is_outranked, "left_anti")

@@ -10,16 +10,16 @@ from dossier.schema import KEY
 
 
 def company_headcounts(source: DataFrame) -> DataFrame:
-    """Per company: its jobs, the people who hold one there now, and those who only used to."""
-    stints = with_jobs(usable_rows(source)).selectExpr(
-        KEY, "profile", "label", "transform(jobs, job -> struct(job.company, job.is_current)) AS stints"
-    )
-    jobs = one_per_key(stints, "profile", carry=["stints"]).selectExpr(KEY, "inline(stints) AS (company, is_current)")
-    per_person = jobs.where("company != ''").groupBy(KEY, "company").agg(
-        F.expr("count(*) AS jobs"), F.expr("bool_or(is_current) AS is_current")
-    )
+    """Per company: its jobs, the people who hold one there now, and those who only used to.
+
+    The figures per person reuse the partitioning by key, and those per company are summed map-side.
+    """
+    stints = F.arrays_zip(F.col("jobs.company").alias("company"), F.col("jobs.is_current").alias("is_current"))
+    winners = one_per_key(with_jobs(usable_rows(source)).withColumn("stints", stints), "profile", carry=["stints"])
+    jobs = winners.select(KEY, F.inline("stints")).where(F.col("company") != "")
+    per_person = jobs.groupBy(KEY, "company").agg(F.count("*").alias("jobs"), F.bool_or("is_current").alias("is_staff"))
     return per_person.groupBy("company").agg(
-        F.expr("sum(jobs) AS job_count"),
-        F.expr("count_if(is_current) AS current_profiles"),
-        F.expr("count_if(NOT is_current) AS former_profiles"),
+        F.sum("jobs").alias("job_count"),
+        F.count_if("is_staff").alias("current_profiles"),
+        F.count_if(~F.col("is_staff")).alias("former_profiles"),
     )

@@ -1,86 +1,142 @@
-"""Turn screened profile documents, in the nested or the legacy layout, into wide rows. Nothing here shuffles."""
+"""Turn profile documents, in the nested or the legacy layout, into wide rows.
 
-from pyspark.sql import DataFrame
+Everything here is a built-in expression over one parse of the document: no Python runs and nothing is shuffled.
+Screened rows bring their parsed document along, and other rows are parsed here.
+"""
 
-from dossier.functions.documents import TRUE_SPELLINGS, member, member_of, spells
-from dossier.operators.screening import experience_list
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-# Where each plain column lies in the nested layout, which is tried first, and in the legacy layout.
-SCALAR_PATHS = {
-    "full_name": ("candidate.full_name", "name"),
-    "current_title": ("candidate.title", "headline"),
-    "location": ("candidate.location_raw", "location"),
-    "about_me": ("candidate.about_me", "summary"),
-    "linkedin": ("candidate.linkedin", "linkedin"),
-    "gender": ("candidate.gender", "gender"),
+from dossier.functions.documents import DOCUMENT, TRUE_SPELLINGS, member, member_of, spells, with_document
+from dossier.operators.screening import experience_list
+from dossier.schema import KEY
+
+# Each plain column's member in the nested layout's ``candidate``, which is tried first, and in the legacy layout.
+SCALAR_MEMBERS = {
+    "full_name": ("full_name", "name"),
+    "current_title": ("title", "headline"),
+    "location": ("location_raw", "location"),
+    "about_me": ("about_me", "summary"),
+    "linkedin": ("linkedin", "linkedin"),
+    "gender": ("gender", "gender"),
 }
 
 # Words in a legacy end date that mark a job as still held.
 ONGOING_WORDS = ("current", "present", "ongoing")
 
-_ITEM = (
-    "struct<company: variant, title: string, start_date: string, end_date: string, duration: variant, "
-    "projects: array<struct<role_and_group: struct<title: string>>>>"
-)
-
-_NESTED_JOB = f"""named_struct(
-    'layout', 'nested',
-    'company', {member_of("item.company", "name")},
-    'title', get(item.projects, 0).role_and_group.title,
-    'start_date', {member_of("item.duration", "start_date.$date")},
-    'end_date', {member_of("item.duration", "end_date.$date")},
-    'is_current', ({spells(member_of("item.duration", "to_present"), TRUE_SPELLINGS)}) IS TRUE
-                  OR {member_of("item.duration", "end_date", "variant")} IS NULL)"""
+# What is read of a work history item. Members stay variants where their type or their mere presence matters.
+_ITEM_TYPE = """struct<
+    company: variant, title: string, start_date: string, end_date: string, duration: variant,
+    projects: array<struct<role_and_group: struct<title: string>>>>"""
 
-_LEGACY_JOB = f"""named_struct(
-    'layout', 'legacy',
-    'company', {member_of("item.company")},
-    'title', item.title,
-    'start_date', item.start_date,
-    'end_date', item.end_date,
-    'is_current', coalesce(item.end_date = '' OR item.end_date RLIKE '(?i){"|".join(ONGOING_WORDS)}', true))"""
 
-_JOBS = f"transform({experience_list(_ITEM)}, item -> IF(item.duration IS NULL, {_LEGACY_JOB}, {_NESTED_JOB}))"
+def flatten(rows: DataFrame) -> DataFrame:
+    """Add the ten derived columns and rename ``profile`` to ``full_json``; other columns pass through.
 
-_CURRENT_JOB = "get(filter(jobs, job -> job.is_current), 0)"
+    The first current job in the list supplies company and title. Later current jobs fill none of its gaps and
+    don't count as past jobs either. Columns that a query doesn't select aren't computed.
+    """
+    parts = _document_parts()
+    derived = _parsed(rows).withColumns(parts).withColumns(_derived_columns())
+    return derived.drop(DOCUMENT, *parts).withColumnRenamed("profile", "full_json")
 
-_PAST_ENTRIES = """transform(
-    filter(jobs, job -> NOT job.is_current),
-    job -> concat_ws('', job.title, ' at ', job.company,
-                     IF(job.layout = 'legacy', concat(' (', job.start_date, ' - ', job.end_date, ')'), NULL)))"""
 
-_SKILLS = f"""CASE
-    WHEN skill_list IS NULL THEN {member("skills")}
-    WHEN size(skill_list) > 0 THEN array_join(skill_list, ', ')
-END"""
+def scalar(column: str) -> Column:
+    """One of the plain columns of a screened row, for jobs that need no more of it."""
+    nested, legacy = SCALAR_MEMBERS[column]
+    return F.coalesce(member(f"candidate.{nested}"), member(legacy))
 
 
-def with_jobs(screened: DataFrame) -> DataFrame:
+def with_jobs(rows: DataFrame) -> DataFrame:
     """Add ``jobs``: the work history in list order, with both layouts brought to one shape."""
-    return screened.selectExpr("*", f"{_JOBS} AS jobs")
-
-
-def experience_items(screened: DataFrame) -> DataFrame:
-    """One row per job of each document, numbered from 1."""
-    items = with_jobs(screened).selectExpr("original_id", "posexplode_outer(jobs) AS (offset, job)")
-    return items.where("offset IS NOT NULL").selectExpr("original_id", "offset + 1 AS position", "job.*")
-
+    return _parsed(rows).withColumn("jobs", _document_parts()["jobs"])
+
+
+def experience_items(rows: DataFrame) -> DataFrame:
+    """One row per job of each keyed document, numbered from 1."""
+    job = F.col("job")
+
+    def date(name: str) -> Column:
+        return F.when(job["is_nested"], member_of(job["duration"], f"{name}.$date")).otherwise(job[name]).alias(name)
+
+    # With an inner generator Spark would add a filter on the list's size, and so build the list again.
+    items = with_jobs(rows).select(KEY, F.posexplode_outer("jobs").alias("offset", "job"))
+    return items.where(F.isnotnull("offset")).select(
+        KEY,
+        (F.col("offset") + 1).alias("position"),
+        F.when(job["is_nested"], "nested").otherwise("legacy").alias("layout"),
+        "job.company",
+        "job.title",
+        date("start_date"),
+        date("end_date"),
+        "job.is_current",
+    )
 
-def flatten(screened: DataFrame) -> DataFrame:
-    """Add the ten derived columns and rename ``profile`` to ``full_json``; other columns pass through.
 
-    The first current job in the list supplies company and title. Later current jobs fill none of its gaps and
-    don't count as past jobs either.
+def _parsed(rows: DataFrame) -> DataFrame:
+    return rows if DOCUMENT in rows.columns else with_document(rows, "profile")
+
+
+@cache
+def _document_parts() -> dict[str, Column]:
+    """The three things that are decoded from a document. Plain members come from a single walk over it."""
+    nested, legacy = (", ".join(f"{name}: string" for name in names) for names in zip(*SCALAR_MEMBERS.values()))
+    return {
+        "members": member(as_type=f"struct<candidate: struct<{nested}>, {legacy}, current_company: string>"),
+        "jobs": F.transform(experience_list(_ITEM_TYPE), _job),
+        "skill_list": F.array_compact(member("skills", "array<string>")),
+    }
+
+
+@cache
+def _derived_columns() -> dict[str, Column]:
+    members, skill_list = F.col("members"), F.col("skill_list")
+    scalars = {
+        column: F.coalesce(members["candidate"][nested], members[legacy])
+        for column, (nested, legacy) in SCALAR_MEMBERS.items()
+    }
+    skills = F.when(skill_list.isNull(), member("skills")).when(F.size(skill_list) > 0, F.array_join(skill_list, ", "))
+    current_job = F.get(F.filter("jobs", lambda job: job["is_current"]), 0)
+    past_entries = F.transform(F.filter("jobs", lambda job: ~job["is_current"]), _past_entry)
+    return {
+        **scalars,
+        "skills": skills,
+        "current_company": F.coalesce(current_job["company"], members["current_company"]),
+        "current_title_from_workexp": F.coalesce(current_job["title"], scalars["current_title"]),
+        "past_experience": F.nullif(F.array_join(past_entries, "; "), F.lit("")),
+    }
+
+
+def _job(item: Column) -> Column:
+    """An item is in the nested layout if it has a ``duration``, even a null one.
+
+    A nested job is current if it says so or has no ``end_date`` member; an end date of JSON null makes it past.
     """
-    scalars = [f"coalesce({member(new)}, {member(old)}) AS {name}" for name, (new, old) in SCALAR_PATHS.items()]
-    extracted = screened.selectExpr(
-        "*", *scalars, f"{_JOBS} AS jobs", f"array_compact({member('skills', 'array<string>')}) AS skill_list"
-    )
-    return extracted.selectExpr(
-        "* EXCEPT (profile, doc, jobs, skill_list)",
-        f"{_SKILLS} AS skills",
-        f"coalesce({_CURRENT_JOB}.company, {member('current_company')}) AS current_company",
-        f"coalesce({_CURRENT_JOB}.title, current_title) AS current_title_from_workexp",
-        f"nullif(array_join({_PAST_ENTRIES}, '; '), '') AS past_experience",
-        "profile AS full_json",
+    duration, end_date = item["duration"], item["end_date"]
+    is_nested = duration.isNotNull()
+    runs_to_present = F.coalesce(spells(member_of(duration, "to_present"), TRUE_SPELLINGS), F.lit(False))
+    nested = {
+        "company": member_of(item["company"], "name"),
+        "title": F.get(item["projects"], 0)["role_and_group"]["title"],
+        "is_current": runs_to_present | member_of(duration, "end_date", "variant").isNull(),
+    }
+    legacy = {
+        "company": member_of(item["company"]),
+        "title": item["title"],
+        "is_current": end_date.isNull() | (end_date == "") | end_date.rlike(f"(?i){'|'.join(ONGOING_WORDS)}"),
+    }
+    return F.struct(
+        *(F.when(is_nested, nested[name]).otherwise(legacy[name]).alias(name) for name in nested),
+        is_nested.alias("is_nested"),
+        item["start_date"].alias("start_date"),
+        end_date.alias("end_date"),
+        duration.alias("duration"),
     )
+
+
+def _past_entry(job: Column) -> Column:
+    """``title at company``, followed by the dates for a legacy job that has a start date."""
+    dates = F.concat(F.lit(" ("), job["start_date"], F.lit(" - "), job["end_date"], F.lit(")"))
+    return F.concat_ws("", job["title"], F.lit(" at "), job["company"], F.when(~job["is_nested"], dates))

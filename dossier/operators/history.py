@@ -2,56 +2,51 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dossier.functions.measures import fingerprint, names_where
-from dossier.operators.changes import DELETES, EFFECTIVE, flatten_changes
-from dossier.operators.screening import USABLE, screen
-from dossier.operators.skew import range_cuts, with_preceding
+from dossier.operators.changes import deletes, is_effective
+from dossier.operators.flatten import flatten
+from dossier.operators.screening import is_usable, screen
+from dossier.operators.skew import materialize, with_preceding
 from dossier.schema import KEY, VALUE_COLUMNS
 
 _BEFORE_ALL_CHANGES = -(2**63)
 
 
-def updates(changes: DataFrame, rows: DataFrame, watched: Mapping[str, str]) -> DataFrame:
-    """One row per change that overwrites a row, with structs of the ``watched`` expressions ``before`` and ``after``.
+def updates(changes: DataFrame, rows: DataFrame, watched: Mapping[str, Column]) -> DataFrame:
+    """One row per change that overwrites a row: its ``seq``, its key and the ``watched`` values of the new row.
 
-    ``before.written_by`` is the change that wrote the replaced row, null for a stored one. Stored rows enter the
-    replay as events ahead of all changes.
+    The struct ``before`` holds the same for the replaced row; its ``seq`` is null for a stored row. Stored rows
+    enter the replay as events ahead of all changes.
     """
-    fields = ", ".join(f"{value} AS {name}" for name, value in watched.items())
-    written = flatten_changes(changes).where(EFFECTIVE).selectExpr(
-        KEY, "seq", f"struct(seq AS written_by, {DELETES} AS deleted, {fields}) AS after"
-    )
-    stored = rows.where(f"{KEY} IS NOT NULL").selectExpr(
-        KEY,
-        f"{_BEFORE_ALL_CHANGES}L AS seq",
-        f"struct(CAST(NULL AS bigint) AS written_by, false AS deleted, {fields}) AS after",
-    )
-    events = written.union(stored).distinct()
-    replayed = with_preceding(events, "after", "before", KEY, "seq", range_cuts(changes, "seq"))
-    return replayed.where("NOT before.deleted AND NOT after.deleted")
+    values = [value.alias(name) for name, value in watched.items()]
+    written = flatten(screen(changes).where(is_effective())).select(KEY, "seq", deletes().alias("deleted"), *values)
+    stored = rows.where(F.isnotnull(KEY)).select(KEY, F.lit(False).alias("deleted"), *values)
+    events = materialize(written.distinct().unionByName(stored, allowMissingColumns=True))
+    order = F.coalesce("seq", F.lit(_BEFORE_ALL_CHANGES))
+    replayed = with_preceding(events, F.struct("seq", "deleted", *watched), "before", KEY, order)
+    return replayed.where(~F.col("before.deleted") & ~F.col("deleted"))
 
 
 def changed_columns(changes: DataFrame, rows: DataFrame) -> DataFrame:
     """For every update of a wide row, the columns it changed. Only fingerprints of the values are shuffled."""
-    differing = names_where({name: f"before.{name} != after.{name}" for name in VALUE_COLUMNS})
-    return updates(changes, rows, {name: fingerprint(name) for name in VALUE_COLUMNS}).selectExpr(
-        "seq", KEY, "before.written_by AS previous_seq", f"{differing} AS changed_columns"
+    differing = names_where({name: F.col(name) != F.col(f"before.{name}") for name in VALUE_COLUMNS})
+    return updates(changes, rows, {name: fingerprint(name) for name in VALUE_COLUMNS}).select(
+        "seq", KEY, F.col("before.seq").alias("previous_seq"), differing.alias("changed_columns")
     )
 
 
 def label_moves(changes: DataFrame, rows: DataFrame) -> DataFrame:
     """Per pair of labels: the updates that moved a row between them, and those that left its document alone."""
-    moves = updates(changes, rows, {"label": "label", "document": fingerprint("full_json")})
-    moves = moves.where("before.label IS DISTINCT FROM after.label").selectExpr(
-        "before.label AS old_label", "after.label AS new_label", KEY, "before.document = after.document AS label_only"
-    )
-    return moves.groupBy("old_label", "new_label").agg(
-        F.expr("count(*) AS moves"),
-        F.expr(f"count(DISTINCT {KEY}) AS profile_count"),
-        F.expr("count_if(label_only) AS label_only_moves"),
+    replayed = updates(changes, rows, {"label": F.col("label"), "document": fingerprint("full_json")})
+    old_label, new_label = F.col("before.label"), F.col("label")
+    moves = replayed.where(~old_label.eqNullSafe(new_label))
+    return moves.groupBy(old_label.alias("old_label"), new_label.alias("new_label")).agg(
+        F.count("*").alias("moves"),
+        F.count_distinct(KEY).alias("profile_count"),
+        F.count_if(F.col("document") == F.col("before.document")).alias("label_only_moves"),
     )
 
 
@@ -60,22 +55,26 @@ def stale_keys(changes: DataFrame, rows: DataFrame) -> DataFrame:
 
     Only the latest event of each kind matters to a key, so this is a single aggregation and no join.
     """
-    kind = f"CASE WHEN {DELETES} THEN 'removal' WHEN {USABLE} THEN 'write' ELSE 'unusable_update' END"
-    left_behind = f"IF(NOT {DELETES} AND id != old_id, old_id, NULL)"
-    events = screen(changes).selectExpr(
-        "seq", f"stack(2, {KEY}, {kind}, {left_behind}, 'id_changed') AS ({KEY}, kind)"
-    )
-    stored = rows.selectExpr("CAST(NULL AS bigint)", KEY, "'stored'")
-    kinds = ("write", "removal", "unusable_update", "id_changed")
-    latest = events.union(stored).where(f"{KEY} IS NOT NULL").groupBy(KEY).agg(
-        F.expr("bool_or(kind = 'stored') AS was_stored"),
-        *(F.expr(f"max(seq) FILTER (WHERE kind = '{name}') AS {name}") for name in kinds),
-    )
-    surviving = latest.where("IF(removal IS NULL, was_stored OR write IS NOT NULL, write > removal)")
-    outdated = surviving.selectExpr(
-        KEY,
-        "write AS last_seq",
-        "greatest(unusable_update, id_changed) AS stale_seq",
-        "IF(id_changed = greatest(unusable_update, id_changed), 'id_changed', 'unusable_update') AS reason",
+
+    def event(key: Column, kind: Column) -> Column:
+        return F.struct(key.alias(KEY), kind.alias("kind"))
+
+    def latest(kind: str) -> Column:
+        return F.max(F.when(F.col("kind") == kind, F.col("seq")))
+
+    own = event(F.col(KEY), F.when(deletes(), "removal").when(is_usable(), "write").otherwise("unusable_update"))
+    left_behind = event(F.when(~deletes() & (F.col("id") != F.col("old_id")), F.col("old_id")), F.lit("id_changed"))
+    events = screen(changes).select("seq", F.inline(F.array(own, left_behind)))
+    events = events.unionByName(rows.select(KEY, F.lit("stored").alias("kind")), allowMissingColumns=True)
+
+    exists = F.bool_or(F.col("kind").isin("stored", "write"))
+    stale_seq = F.greatest(latest("unusable_update"), latest("id_changed"))
+    per_key = events.where(F.isnotnull(KEY)).groupBy(KEY)
+    verdicts = per_key.agg(
+        latest("write").alias("last_seq"),
+        stale_seq.alias("stale_seq"),
+        F.when(stale_seq == latest("id_changed"), "id_changed").otherwise("unusable_update").alias("reason"),
+        F.when(latest("removal").isNull(), exists).otherwise(latest("write") > latest("removal")).alias("survives"),
     )
-    return outdated.where("stale_seq IS NOT NULL AND (last_seq IS NULL OR stale_seq > last_seq)")
+    is_outdated = F.col("stale_seq") > F.coalesce("last_seq", F.lit(_BEFORE_ALL_CHANGES))
+    return verdicts.where(F.col("survives") & is_outdated).drop("survives")

@@ -1,110 +1,80 @@
-"""Trace one person across keys: chains of id changes, and keys tied together by shared ids or profile links.
+"""Trace one person across keys: chains of id changes, and keys tied together by shared ids or profile links."""
 
-Both follow paths of any length in a logarithmic number of passes. Each pass is written to the shared checkpoint
-folder, so plans stay short and a lost executor costs at most that pass.
-"""
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dossier.functions.documents import member
-from dossier.operators.changes import DELETES
+from dossier.operators.changes import deletes
 from dossier.operators.flatten import flatten
+from dossier.operators.graph import connected_components, follow_to_roots
 from dossier.operators.screening import usable_rows
-from dossier.operators.skew import Measured, lookup_join, materialize, range_cuts, with_preceding
+from dossier.operators.skew import lookup_join, materialize, with_preceding
 from dossier.schema import KEY
 
-# While the pointers fit a broadcast, lookups need no shuffle and several are worth doing in one pass.
-BROADCAST_LOOKUPS_PER_PASS = 7
-
 
-def follow_to_roots(pointers: DataFrame) -> Measured:
-    """Resolve a forest given as ``(node, target)`` rows, one per node that isn't a root.
+def rename_chains(changes: DataFrame) -> DataFrame:
+    """For every change of id, the id at which its chain of later renames ends and the number of renames to it.
 
-    The result holds each such node with its root as ``target`` and the ``distance`` to it. Every pass points a
-    node at its target's target, which at least doubles how far it has come.
+    A rename leaves one id and arrives at another. Its successor is the next rename that leaves the id it arrived at.
     """
-    paths = materialize(pointers.selectExpr("node", "target", "1L AS distance", "true AS open"), flag="open")
-    while paths.flagged:
-        onward = paths.projected("node AS target", "target AS beyond", "distance AS further", "open AS still_open")
-        moving = paths.frame.where("open")
-        for _ in range(BROADCAST_LOOKUPS_PER_PASS if onward.fits_broadcast else 1):
-            moving = lookup_join(moving, onward, ["target"], "left", spread_by="node").selectExpr(
-                "node",
-                "coalesce(beyond, target) AS target",
-                "distance + coalesce(further, 0) AS distance",
-                "coalesce(still_open, false) AS open",
-            )
-        paths = materialize(paths.frame.where("NOT open").union(moving), flag="open")
-    return paths
-
 
-def rename_chains(changes: DataFrame) -> DataFrame:
-    """For every change of id, the id at which its chain of later renames ends and the number of renames to it."""
-    renames = changes.where(f"NOT {DELETES} AND old_id != id").selectExpr("seq", "old_id", "id").distinct()
-    renames = materialize(renames)
-    visits = renames.frame.selectExpr("seq", "stack(2, id, false, old_id, true) AS (place, leaves)")
-    cuts = range_cuts(renames.frame, "seq")
-    onward = with_preceding(visits, "IF(leaves, seq, NULL)", "target", "place", "seq", cuts, descending=True)
-    successors = onward.where("NOT leaves AND target IS NOT NULL").selectExpr("seq AS node", "target")
-
-    paths = follow_to_roots(successors).frame.withColumnRenamed("node", "seq")
-    ends = renames.frame.join(paths, "seq", "left").selectExpr(
-        "seq", "old_id", "coalesce(target, seq) AS final_seq", "coalesce(distance, 0) + 1 AS hops"
-    )
-    final_ids = renames.projected("seq AS final_seq", "id AS final_id")
-    return lookup_join(ends, final_ids, ["final_seq"], "inner", spread_by="seq").selectExpr(
-        "seq", "old_id", "final_id", "final_seq", "hops"
+    def visit(place: str, leaves: bool) -> Column:
+        return F.struct(F.col(place).alias("place"), F.lit(leaves).alias("leaves"))
+
+    renames = changes.where(~deletes() & (F.col("old_id") != F.col("id"))).select("seq", "old_id", "id").distinct()
+    visits = materialize(renames.select("seq", F.inline(F.array(visit("old_id", True), visit("id", False)))))
+    seq, place, leaves = F.col("seq"), F.col("place"), F.col("leaves")
+    onward = with_preceding(visits, F.when(leaves, seq), "target", "place", order=F.bitwise_not(seq))
+    paths = follow_to_roots(onward.where(~leaves & F.isnotnull("target")).select(seq.alias("node"), "target"))
+
+    followed = visits.frame.where(leaves).join(paths.for_join(), seq == F.col("node"), "left")
+    ends = followed.select(
+        seq,
+        place.alias("old_id"),
+        F.coalesce("target", seq).alias("final_seq"),
+        (F.zeroifnull("distance") + 1).alias("hops"),
     )
+    final_ids = visits.where(~leaves).select(seq.alias("final_seq"), place.alias("final_id"))
+    chains = lookup_join(ends, final_ids, ["final_seq"], "inner", spread_by=["seq"])
+    return chains.select("seq", "old_id", "final_id", "final_seq", "hops")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """For links ``(node, target)`` with ``target < node``: each node's smallest connected node, as ``target``.
+def identity_clusters(source: DataFrame) -> DataFrame:
+    """Every usable key with the smallest key and the size of its cluster.
 
-    The smallest node of a component gets no row. Nodes hook onto their smallest neighbour, the trees that this
-    forms shrink to their roots, and the links left between trees are treated the same way. A root that outlasts
-    two such steps has absorbed another, so the number of steps is logarithmic.
+    Keys belong together if they share a mark, directly or through other keys. The keys of a mark are linked to the
+    smallest of them, never to each other, and only keys that share a mark enter the iteration.
     """
-    roots = follow_to_roots(links.groupBy("node").agg(F.expr("min(target) AS target")))
-    between = _renamed(_renamed(links, roots, "node", "target"), roots, "target", "node").where("node != target")
-    between = between.selectExpr("greatest(node, target) AS node", "least(node, target) AS target").distinct()
-    remaining = materialize(between)
-    if not remaining.rows:
-        return roots.frame
-    merged = materialize(connected_components(remaining.frame))
-    return _renamed(roots.frame, merged, "target", "node").unionByName(merged.frame)
+    marked = materialize(_marks(source)).frame
+    with_mark = marked.where(F.isnotnull("mark"))
+    extremes = with_mark.groupBy("mark").agg(F.min(KEY).alias("target"), F.max(KEY).alias("greatest"))
+    shared = materialize(extremes.where(F.col("target") != F.col("greatest")).drop("greatest"))
+    tied = lookup_join(with_mark, shared, ["mark"], "inner", spread_by=[KEY]).where(F.col(KEY) != F.col("target"))
+    links = materialize(tied.select(F.col(KEY).alias("node"), "target").distinct()).frame
+
+    followers = connected_components(links).withColumnsRenamed({"node": KEY, "target": "cluster_id"})
+    sizes = materialize(followers.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size")))
+    members = lookup_join(followers, sizes, ["cluster_id"], "inner", spread_by=[KEY]).unionByName(
+        sizes.frame.withColumn(KEY, F.col("cluster_id"))
+    )
+    every_key = marked.select(KEY).distinct()
+    return every_key.join(members, KEY, "left").select(
+        KEY,
+        F.coalesce("cluster_id", KEY).alias("cluster_id"),
+        F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
+    )
 
 
-def _renamed(links: DataFrame, roots: Measured, end: str, other_end: str) -> DataFrame:
-    """Replace one end of every link by its root."""
-    found = lookup_join(links, roots.projected(f"node AS {end}", "target AS root"), [end], "left", other_end)
-    return found.selectExpr(f"* EXCEPT ({end}, root)", f"coalesce(root, {end}) AS {end}")
+def _marks(source: DataFrame) -> DataFrame:
+    """Rows of key and ``mark``: the key, the document's own ids, and its profile link, trimmed and in lower case.
 
+    The mark is null where the value is null or empty.
+    """
 
-def identity_clusters(source: DataFrame) -> DataFrame:
-    """Every usable key with the smallest key and the size of its cluster.
+    def mark(kind: str, value: Column) -> Column:
+        return F.concat(F.lit(kind), F.nullif(value, F.lit("")))
 
-    Keys belong together if they share a mark: an id (the key, or the document's ``id`` or ``original_id``) or the
-    profile link, without surrounding blanks and in lower case. The keys of a mark are linked to the smallest of
-    them, never to each other, and only keys that share a mark enter the iteration.
-    """
-    ids = f"array({KEY}, {member('id')}, {member('original_id')}) AS ids"
-    marks = """array_append(transform(ids, id -> concat('id ', nullif(id, ''))),
-                            concat('link ', nullif(lower(trim(linkedin)), '')))"""
-    documents = flatten(usable_rows(source).selectExpr("*", ids))
-    marked = materialize(documents.selectExpr(KEY, f"explode(array_distinct({marks})) AS mark")).frame
-
-    with_mark = marked.where("mark IS NOT NULL")
-    extremes = with_mark.groupBy("mark").agg(F.expr(f"min({KEY}) AS target"), F.expr(f"max({KEY}) AS greatest_key"))
-    shared = materialize(extremes.where("target != greatest_key").selectExpr("mark", "target"))
-    links = lookup_join(with_mark, shared, ["mark"], "inner", spread_by=KEY).where(f"{KEY} != target")
-    links = materialize(links.selectExpr(f"{KEY} AS node", "target").distinct()).frame
-
-    followers = connected_components(links).selectExpr(f"node AS {KEY}", "target AS cluster_id")
-    sizes = materialize(followers.groupBy("cluster_id").agg(F.expr("count(*) + 1 AS cluster_size")))
-    members = lookup_join(followers, sizes, ["cluster_id"], "inner", spread_by=KEY).unionByName(
-        sizes.frame.selectExpr("*", f"cluster_id AS {KEY}")
-    )
-    return marked.selectExpr(KEY).distinct().join(members, KEY, "left").selectExpr(
-        KEY, f"coalesce(cluster_id, {KEY}) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size"
-    )
+    ids = F.array(*(mark("id ", value) for value in (F.col(KEY), member("id"), member("original_id"))))
+    marks = F.array_append("ids", mark("link ", F.lower(F.trim("linkedin"))))
+    documents = flatten(usable_rows(source).withColumn("ids", ids))
+    return documents.select(KEY, F.explode(F.array_distinct(marks)).alias("mark"))

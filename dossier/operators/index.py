@@ -1,59 +1,70 @@
-"""The inverted index over documents and skills, and batches of saved searches answered from it."""
+"""The inverted index over documents and skills, and batches of saved searches answered from it.
+
+An index is a frame of ``field``, ``lexeme`` and ``original_ids``: a list of keys whose field holds the lexeme.
+Lists are bounded in length, and a common lexeme has as many as it needs.
+"""
 
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dossier.functions.text import lexemes
+from dossier.functions.text import inverted, lexemes
 from dossier.operators.skew import lookup_join, materialize
 from dossier.schema import KEY
 
-# The index field that each kind of full-text request searches.
+KEYS = "original_ids"
+
+# The column that each field of the index is built from, and the field that each kind of request searches.
+COLUMN_OF_FIELD = {"document": "full_json", "skills": "skills"}
 FIELD_OF_KIND = {"fulltext": "document", "skills_text": "skills"}
-FIELDS = tuple(FIELD_OF_KIND.values())
+FIELDS = tuple(COLUMN_OF_FIELD)
 
 # Up to this many search terms are pushed into the scan of the index as a filter.
 MAX_PUSHED_TERMS = 1000
 
 
-def postings(
-    searchable: DataFrame, stop_words: Collection[str], fields: Sequence[str] = FIELDS, carry: Sequence[str] = ()
-) -> DataFrame:
-    """One row of ``field``, ``lexeme`` and key for every lexeme of a keyed row's document and of its skills."""
-    vectors = {"document": F.col("search_vector"), "skills": lexemes("skills", stop_words)}
-    keyed = searchable.where(f"{KEY} IS NOT NULL").select(KEY, *carry, *(vectors[name].alias(name) for name in fields))
-    stacked = f"stack({len(fields)}, {', '.join(f'{name!r}, {name}' for name in fields)}) AS (field, vector)"
-    return keyed.selectExpr(KEY, *carry, stacked).selectExpr("field", "explode(vector) AS lexeme", KEY, *carry)
+def posting_lists(rows: DataFrame, stop_words: Collection[str], fields: Sequence[str] = FIELDS) -> DataFrame:
+    """The index of the wide rows that have a key, built without a shuffle."""
+    texts = rows.where(F.isnotnull(KEY)).select(KEY, *(F.col(COLUMN_OF_FIELD[field]).alias(field) for field in fields))
+    return inverted(texts, stop_words, raw_documents=["document"]).withColumnRenamed("keys", KEYS)
 
 
-def key_summary(rows: DataFrame, *group: str, count: str) -> DataFrame:
-    """Per group: the number of rows, under the name ``count``, and their smallest and greatest key."""
-    return rows.groupBy(*group).agg(
-        F.expr(f"count(*) AS {count}"), F.expr(f"min({KEY}) AS first_id"), F.expr(f"max({KEY}) AS last_id")
+def lexeme_summary(index: DataFrame) -> DataFrame:
+    """Per field and lexeme: the number of profiles that hold it, and their smallest and greatest key."""
+    # Spark sorts to aggregate texts, and sorts far faster if the more varied column comes first.
+    summary = index.groupBy("lexeme", "field").agg(
+        F.sum(F.size(KEYS)).alias("profile_count"),
+        F.min(F.array_min(KEYS)).alias("first_id"),
+        F.max(F.array_max(KEYS)).alias("last_id"),
     )
+    return summary.select("field", "lexeme", "profile_count", "first_id", "last_id")
 
 
 def full_text_requests(requests: DataFrame) -> DataFrame:
+    """The saved searches that the index answers."""
     return requests.where(F.col("kind").isin(*FIELD_OF_KIND))
 
 
 def index_matches(index: DataFrame, requests: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """The pairs of ``request_id`` and key where the profile holds all of the request's lexemes."""
-    field = f"decode(kind, {', '.join(f'{kind!r}, {name!r}' for kind, name in FIELD_OF_KIND.items())})"
-    analyzed = full_text_requests(requests).withColumn("wanted", lexemes("query_text", stop_words))
+    field = F.coalesce(*(F.when(F.col("kind") == kind, name) for kind, name in FIELD_OF_KIND.items()))
+    analyzed = full_text_requests(requests).withColumns({"field": field, "wanted": lexemes("query_text", stop_words)})
     terms = materialize(
-        analyzed.selectExpr("request_id", f"{field} AS field", "size(wanted) AS needed", "explode(wanted) AS lexeme")
+        analyzed.select("request_id", "field", F.size("wanted").alias("needed"), F.explode("wanted").alias("lexeme"))
     )
     if terms.rows <= MAX_PUSHED_TERMS and terms.fits_broadcast:
         index = index.where(F.col("lexeme").isin(sorted({term.lexeme for term in terms.frame.collect()})))
-    found = lookup_join(index, terms, ["field", "lexeme"], "inner", spread_by=KEY)
-    return found.groupBy("request_id", KEY, "needed").count().where("count = needed").selectExpr("request_id", KEY)
+    found = lookup_join(index, terms, ["field", "lexeme"], "inner", spread_by=[KEYS])
+    held = found.select("request_id", "needed", F.explode(KEYS).alias(KEY)).groupBy("request_id", KEY, "needed").count()
+    return held.where(F.col("count") == F.col("needed")).select("request_id", KEY)
 
 
 def answers(requests: DataFrame, matches: DataFrame) -> DataFrame:
     """One row per request with the number of its matches, possibly 0, and their first and last key."""
-    found = key_summary(matches, "request_id", count="matches")
-    return requests.join(found, "request_id", "left").selectExpr(
-        "request_id", "kind", "coalesce(matches, 0) AS match_count", "first_id", "last_id"
+    found = matches.groupBy("request_id").agg(
+        F.count("*").alias("matches"), F.min(KEY).alias("first_id"), F.max(KEY).alias("last_id")
+    )
+    return requests.join(found, "request_id", "left").select(
+        "request_id", "kind", F.zeroifnull("matches").alias("match_count"), "first_id", "last_id"
     )

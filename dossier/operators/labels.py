@@ -5,30 +5,23 @@ with a weight that grows with how reliably the trait has meant that label. The m
 trait, so training is an aggregation and scoring is a join, however many labels there are.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dossier.operators.skew import Measured, lookup_join, materialize
 from dossier.schema import KEY
 
-LABELLED = "coalesce(label != '', false)"
-
 # A trait's reliability counts this many unseen rows against it, so that one lucky row proves little.
 PRIOR_ROWS = 2
 
 # Weights are whole numbers of this unit, so their sums don't depend on the order of adding.
 WEIGHT_UNIT = 10_000
 
-# Every row has the trait 'any', whose faint vote decides when no other trait is known.
-_TRAITS = r"""array_distinct(array_compact(concat(
-    array('any', concat('title ', current_title_from_workexp)),
-    transform(
-        regexp_extract_all(lower(concat_ws(' ', current_title_from_workexp, current_title)), r'[\p{L}\p{Nd}]+', 0),
-        word -> concat('word ', word)),
-    transform(split(lower(coalesce(skills, '')), ','), skill -> concat('skill ', nullif(trim(skill), ''))),
-    transform(
-        split(lower(coalesce(past_experience, '')), ';'),
-        job -> concat('past ', nullif(trim(substring_index(job, ' at ', 1)), ''))))))"""
+# Every row has this trait, whose faint vote decides when no other trait is known.
+ANY_ROW = "any"
 
 
 def train_votes(labelled: DataFrame) -> Measured:
@@ -36,33 +29,53 @@ def train_votes(labelled: DataFrame) -> Measured:
 
     An exact title whose rows mostly agree votes once per such row, so a well-known title outweighs weaker hints.
     """
-    tallies = labelled.selectExpr("label", f"explode({_TRAITS}) AS trait").groupBy("trait", "label").count()
+    tallies = labelled.select("label", F.explode(_traits()).alias("trait")).groupBy("trait", "label").count()
     per_trait = tallies.groupBy("trait").agg(
-        F.expr("min(struct(-count, label)).label AS vote"),
-        F.expr("max(count) AS agreeing"),
-        F.expr(f"max(count) / (sum(count) + {PRIOR_ROWS}) AS reliability"),
-    )
-    ballots = "IF(startswith(trait, 'title ') AND reliability > 0.5, agreeing, 1)"
-    weight = f"IF(trait = 'any', 1, ceil({WEIGHT_UNIT} * reliability * reliability) * {ballots})"
-    return materialize(
-        per_trait.selectExpr("trait", "vote", f"{weight} AS weight", f"floor({weight} * reliability) AS backing")
+        F.min(F.struct(-F.col("count"), "label"))["label"].alias("vote"),
+        F.max("count").alias("agreeing"),
+        (F.max("count") / (F.sum("count") + PRIOR_ROWS)).alias("reliability"),
     )
+    trait, reliability = F.col("trait"), F.col("reliability")
+    ballots = F.when(trait.startswith("title ") & (reliability > 0.5), F.col("agreeing")).otherwise(1)
+    weight = F.when(trait == ANY_ROW, 1).otherwise(F.ceil(WEIGHT_UNIT * reliability * reliability) * ballots)
+    backing = F.floor(weight * reliability)
+    return materialize(per_trait.select("trait", "vote", weight.alias("weight"), backing.alias("backing")))
 
 
-def suggest_labels(rows: DataFrame, votes: Measured, carry: tuple[str, ...] = ()) -> DataFrame:
+def suggest_labels(rows: DataFrame, votes: Measured, carry: Sequence[str] = ()) -> DataFrame:
     """Each key's ``suggested_label``, with ``confidence`` as the reliable share of all votes that went to it."""
-    traits = rows.selectExpr(KEY, *carry, f"explode({_TRAITS}) AS trait")
-    per_label = lookup_join(traits, votes, ["trait"], "left", spread_by=KEY).groupBy(KEY, *carry, "vote").agg(
-        F.expr("sum(weight) AS weight"), F.expr("sum(backing) AS backing")
+    traits = rows.select(KEY, *carry, F.explode(_traits()).alias("trait"))
+    ballots = lookup_join(traits, votes, ["trait"], "left", spread_by=[KEY])
+    per_label = ballots.groupBy(KEY, *carry, "vote").agg(
+        F.sum("weight").alias("weight"), F.sum("backing").alias("backing")
+    )
+    winner = F.min(F.when(F.isnotnull("vote"), F.struct(-F.col("weight"), "vote", "backing")))
+    return per_label.groupBy(KEY, *carry).agg(
+        winner["vote"].alias("suggested_label"), (winner["backing"] / F.sum("weight")).alias("confidence")
     )
-    winner = "min(struct(-weight, vote, backing)) FILTER (WHERE vote IS NOT NULL)"
-    chosen = per_label.groupBy(KEY, *carry).agg(F.expr(f"{winner} AS winner"), F.expr("sum(weight) AS all_votes"))
-    return chosen.selectExpr(KEY, *carry, "winner.vote AS suggested_label", "winner.backing / all_votes AS confidence")
 
 
 def suggest_with_holdout(rows: DataFrame, held_out_endings: str = "012") -> DataFrame:
     """Suggest labels for unlabelled rows, and for labelled rows kept out of training so that accuracy can be seen."""
-    ends_so = F.right(F.col(KEY), F.lit(1)).isin(*held_out_endings)
-    split = rows.where(f"{KEY} IS NOT NULL").withColumn("held_out", F.expr(LABELLED) & ends_so)
-    training = f"{LABELLED} AND NOT held_out"
-    return suggest_labels(split.where(f"NOT ({training})"), train_votes(split.where(training)), carry=("held_out",))
+    labelled = F.coalesce(F.col("label") != "", F.lit(False))
+    ends_so = F.right(KEY, F.lit(1)).isin(*held_out_endings)
+    split = rows.where(F.isnotnull(KEY)).withColumn("held_out", labelled & ends_so)
+    trains = labelled & ~F.col("held_out")
+    return suggest_labels(split.where(~trains), train_votes(split.where(trains)), carry=["held_out"])
+
+
+@cache
+def _traits() -> Column:
+    def tagged(tag: str, values: Column) -> Column:
+        named = F.transform(values, lambda value: F.when(F.trim(value) != "", F.concat(F.lit(tag), F.trim(value))))
+        return F.coalesce(named, F.array())
+
+    titles = F.lower(F.concat_ws(" ", "current_title_from_workexp", "current_title"))
+    past_jobs = F.split(F.lower("past_experience"), ";")
+    traits = F.concat(
+        F.array(F.lit(ANY_ROW), F.concat(F.lit("title "), "current_title_from_workexp")),
+        tagged("word ", F.regexp_extract_all(titles, F.lit(r"[\p{L}\p{Nd}]+"), 0)),
+        tagged("skill ", F.split(F.lower("skills"), ",")),
+        tagged("past ", F.transform(past_jobs, lambda job: F.substring_index(job, " at ", 1))),
+    )
+    return F.array_distinct(F.array_compact(traits))

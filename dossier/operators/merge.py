@@ -1,23 +1,26 @@
-"""Choose one row per key and merge such rows into the wide table.
+"""The steps of a merge by key: choose one incoming row per key, work out the rows to write, and find the rest.
 
-The merges return the whole table afterwards, with a column that says what happened to each row. A row whose
-document changed has a null ``search_vector``, which the table fills in when it writes the row.
+The rows to write and the untouched rows are separate frames. A job can so write the former first and then drop
+their keys from the stored table, whose wide rows needn't be shuffled while those keys fit a broadcast.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dossier.functions.measures import time_literal
-from dossier.operators.skew import join_on_key
-from dossier.schema import DERIVED_COLUMNS, KEY, ORIGIN_COLUMNS
+from dossier.operators.skew import lookup_join, measure
+from dossier.schema import DERIVED_COLUMNS, KEY, SEARCH_VECTOR
 
+# Narrow columns that tell apart wide rows which share a key or have none.
+_ROW_TRAITS = ("created_at", "last_updated", "full_name")
 
-def winning_row(document: str, carry: Sequence[str] = ()) -> str:
-    """An aggregate for the row with the smallest document, then the smallest label with null last."""
-    return f"min(struct({', '.join([document, 'label IS NULL AS unlabelled', 'label', *carry])}))"
+
+def contender(document: str, carry: Sequence[str] = ()) -> Column:
+    """A row as a struct that sorts by the document's text, then by label with null last. The smallest wins."""
+    return F.struct(document, F.isnull("label").alias("unlabelled"), "label", *carry)
 
 
 def one_per_key(rows: DataFrame, document: str = "full_json", carry: Sequence[str] = DERIVED_COLUMNS) -> DataFrame:
@@ -25,77 +28,64 @@ def one_per_key(rows: DataFrame, document: str = "full_json", carry: Sequence[st
 
     As an aggregate, this reduces a key that repeats very often in the map tasks, before the shuffle.
     """
-    winners = rows.groupBy(KEY).agg(
-        F.expr(f"{winning_row(document, carry)} AS winner"), F.expr("count(*) AS candidates")
-    )
-    return winners.selectExpr(KEY, *(f"winner.{name}" for name in (document, "label", *carry)), "candidates")
+    winners = rows.groupBy(KEY).agg(F.min(contender(document, carry)).alias("winner"), F.count("*").alias("candidates"))
+    return winners.select(KEY, "winner.*", "candidates").drop("unlabelled")
 
 
 def stamped(rows: DataFrame, now: datetime) -> DataFrame:
     """Give rows the times of a first write at ``now``."""
-    return rows.selectExpr("*", f"{time_literal(now)} AS created_at", f"{time_literal(now)} AS last_updated")
-
+    return rows.withColumns({"created_at": time_literal(now), "last_updated": time_literal(now)})
 
-def with_stored(incoming: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``before``: a struct of the stored row's ``columns``, null if the key isn't stored."""
-    before = F.expr(f"min(struct({', '.join(columns)})) AS before")
-    return incoming.join(stored.groupBy(KEY).agg(before), KEY, "left")
 
+def upserted_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``incoming`` rows, one per key, with ``action`` inserted or updated.
 
-def upsert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Let ``incoming``, one row per key, replace or add rows; ``action`` is inserted, updated or kept.
-
-    A replaced row keeps its ``created_at`` and its record of the last change applied to it.
+    A row that replaces a stored one takes over its ``created_at``, unless it is marked as ``recreated``. Only the
+    key and that time are read from the stored table.
     """
-    kept = join_on_key(stored, incoming.selectExpr(KEY), "left_anti").selectExpr("*", "'kept' AS action")
-    return kept.unionByName(_written(stored, incoming), allowMissingColumns=True)
+    before = stored.groupBy(KEY).agg(F.min("created_at").alias("stored_at"), F.lit(True).alias("was_stored"))
+    was_stored = F.col("was_stored")
+    lives_on = was_stored & ~F.col("recreated") if "recreated" in incoming.columns else was_stored
+    merged = incoming.join(before, KEY, "left").withColumns(
+        {
+            "created_at": F.when(lives_on, F.col("stored_at")).otherwise(F.col("created_at")),
+            "action": F.when(was_stored, "updated").otherwise("inserted"),
+        }
+    )
+    return merged.drop("stored_at", "was_stored")
 
 
-def mirror(stored: DataFrame, incoming: DataFrame, spared_keys: DataFrame) -> DataFrame:
-    """Like ``upsert``, but of the other stored rows only those with one of ``spared_keys`` survive."""
-    spared_only = spared_keys.selectExpr(KEY).distinct().join(incoming, KEY, "left_anti")
-    kept = join_on_key(stored, spared_only, "left_semi").selectExpr("*", "'kept' AS action")
-    return kept.unionByName(_written(stored, incoming), allowMissingColumns=True)
+def without_keys(stored: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The stored rows whose key ``keyed`` doesn't have, null keys included. ``keyed`` is read twice."""
+    return lookup_join(stored, measure(keyed.select(KEY)), [KEY], "left_anti", spread_by=_ROW_TRAITS)
 
 
-def _written(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    return with_stored(incoming, stored, ["created_at", *ORIGIN_COLUMNS]).selectExpr(
-        "* EXCEPT (before, created_at)",
-        "IF(before IS NULL, created_at, before.created_at) AS created_at",
-        *(f"before.{name}" for name in ORIGIN_COLUMNS),
-        "IF(before IS NULL, 'inserted', 'updated') AS action",
-    )
+def with_keys(stored: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The stored rows whose key ``keyed`` has, however often. ``keyed`` is read twice."""
+    return lookup_join(stored, measure(keyed.select(KEY).distinct()), [KEY], "left_semi", spread_by=_ROW_TRAITS)
 
 
-def apply_edits(stored: DataFrame, edits: DataFrame, columns: Sequence[str], now: datetime) -> DataFrame:
-    """Upsert only ``columns``, from each key's edit with the greatest ``edit_id``; other columns stay."""
-    fields = ", ".join(["edit_id", f"coalesce(edited_at, {time_literal(now)}) AS last_updated", *columns])
-    latest = edits.where(f"{KEY} IS NOT NULL").groupBy(KEY).agg(F.expr(f"max(struct({fields})) AS edit"))
+def edited_rows(stored: DataFrame, edits: DataFrame, columns: Sequence[str], now: datetime) -> DataFrame:
+    """The rows that edits write: ``columns`` from the key's edit with the greatest ``edit_id``, the rest as stored.
 
-    updates = {name: f"edit.{name}" for name in (*columns, "last_updated")}
-    if "full_json" in columns:
-        updates["search_vector"] = "NULL"
-    existing = join_on_key(stored, latest, "left").selectExpr(
-        f"* EXCEPT (edit, {', '.join(updates)})",
-        *(f"IF(edit IS NULL, {name}, {value}) AS {name}" for name, value in updates.items()),
-        "IF(edit IS NULL, 'kept', 'updated') AS action",
-    )
-    added = latest.join(stored.selectExpr(KEY).distinct(), KEY, "left_anti").selectExpr(
-        KEY,
-        *(f"edit.{name}" for name in (*columns, "last_updated")),
-        "edit.last_updated AS created_at",
-        "'inserted' AS action",
-    )
-    return existing.unionByName(added, allowMissingColumns=True)
-
-
-def backfill_labels(stored: DataFrame, usable_source: DataFrame, now: datetime) -> DataFrame:
-    """Give rows without a label that of their key's winning source row; ``backfilled`` marks those that got one."""
-    winners = one_per_key(usable_source, "profile", carry=()).where("label IS NOT NULL")
-    filled = "label IS NULL AND source_label IS NOT NULL"
-    return join_on_key(stored, winners.selectExpr(KEY, "label AS source_label"), "left").selectExpr(
-        "* EXCEPT (label, source_label, last_updated)",
-        "coalesce(label, source_label) AS label",
-        f"IF({filled}, {time_literal(now)}, last_updated) AS last_updated",
-        f"{filled} AS backfilled",
+    The rows come without a search vector, since the stored one may no longer fit.
+    """
+    edited_at = F.coalesce("edited_at", time_literal(now)).alias("last_updated")
+    latest = edits.where(F.isnotnull(KEY)).groupBy(KEY).agg(F.max_by(F.struct(edited_at, *columns), "edit_id").alias("edit"))
+    before = with_keys(stored, edits).withColumn("was_stored", F.lit(True))
+    edit, was_stored = F.col("edit"), F.col("was_stored")
+    merged = latest.join(before, KEY, "left").withColumns(
+        {
+            **{name: edit[name] for name in (*columns, "last_updated")},
+            "created_at": F.when(was_stored, F.col("created_at")).otherwise(edit["last_updated"]),
+            "action": F.when(was_stored, "updated").otherwise("inserted"),
+        }
     )
+    return merged.drop("edit", "was_stored", SEARCH_VECTOR)
+
+
+def relabelled_rows(stored: DataFrame, usable_source: DataFrame, now: datetime) -> DataFrame:
+    """The stored rows without a label whose key's winning source row has one, with that label."""
+    winners = one_per_key(usable_source, "profile", carry=()).where(F.isnotnull("label")).select(KEY, "label")
+    unlabelled = stored.where(F.isnull("label")).drop("label")
+    return unlabelled.join(winners, KEY).withColumn("last_updated", time_literal(now))

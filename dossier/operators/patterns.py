@@ -1,11 +1,12 @@
-"""Answer a batch of wildcard searches in one scan, without trying every pattern on every row.
+"""Answer a batch of wildcard searches in one scan of the wide table.
 
-A value can only match a pattern if it contains the pattern's literal text. So each pattern is filed under a short
-piece of that text, its anchor; values are joined to patterns on the pieces they contain, and only those pairs are
-checked with LIKE.
+A few patterns are simply written into the query, where Spark turns most of them into plain substring tests. Many
+patterns are joined to the rows instead, without trying each on every row: a value can only match a pattern if it
+contains the pattern's literal text. So each pattern is filed under a short piece of that text, its anchor; values
+meet patterns on the pieces they contain, and only those pairs are checked with LIKE.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dossier.operators.skew import lookup_join, measure
@@ -14,33 +15,47 @@ from dossier.schema import KEY
 # The column that each kind of wildcard request searches.
 COLUMN_OF_KIND = {"company": "current_company", "skills": "skills", "location": "location"}
 
+MAX_INLINED_PATTERNS = 200
 ANCHOR_LENGTH = 3
 
-_ENDS_IN_LONE_BACKSLASH = r"endswith(replace(query_text, r'\\', ''), '\\')"
-_LIKE_PATTERN = r"regexp_replace(lower(query_text), r'(?s)(\\[%_\\])|\\(.)', '$1$2')"
-_LITERAL_RUNS = r"""transform(regexp_extract_all(pattern, r'(?s)(?:[^%_\\]|\\.)++', 0),
-                              run -> regexp_replace(run, r'(?s)\\(.)', '$1'))"""
-_LONGEST_RUN = f"coalesce(array_max(transform({_LITERAL_RUNS}, run -> struct(length(run), run AS text))).text, '')"
-
 
 def pattern_requests(requests: DataFrame) -> DataFrame:
+    """The saved searches that are wildcard patterns."""
     return requests.where(F.col("kind").isin(*COLUMN_OF_KIND))
 
 
 def pattern_matches(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """One row of ``request_id`` and key for every wide row whose whole value fits the request's pattern.
+    """One row of ``request_id`` and key for every wide row whose whole value fits the request's pattern, in any case.
 
-    ``%`` stands for any run of characters and ``_`` for one; a backslash makes the next character literal.
+    ``%`` stands for any run of characters and ``_`` for one. A backslash makes the next character literal, and a
+    pattern that ends in a lone one matches nothing.
     """
-    anchored = (
-        pattern_requests(requests)
-        .where(f"NOT {_ENDS_IN_LONE_BACKSLASH}")
-        .selectExpr("request_id", "kind", f"{_LIKE_PATTERN} AS pattern")
-        .selectExpr("*", f"left({_LONGEST_RUN}, {ANCHOR_LENGTH}) AS anchor")
+    ends_in_lone_backslash = F.replace("query_text", F.lit("\\\\")).endswith("\\")
+    # LIKE refuses a backslash before an ordinary character, so those are dropped.
+    pattern = F.regexp_replace(F.lower("query_text"), r"(?s)(\\[%_\\])|\\(.)", "$1$2").alias("pattern")
+    patterns = pattern_requests(requests).where(~ends_in_lone_backslash).select("request_id", "kind", pattern)
+    values = rows.select(KEY, *(F.lower(column).alias(kind) for kind, column in COLUMN_OF_KIND.items()))
+
+    listed = patterns.take(MAX_INLINED_PATTERNS + 1)
+    if len(listed) > MAX_INLINED_PATTERNS:
+        return _joined_on_anchors(values, patterns)
+    fitting = F.array(*(F.when(F.col(kind).like(pattern), request_id) for request_id, kind, pattern in listed))
+    return values.select(F.explode(F.array_compact(fitting.cast("array<bigint>"))).alias("request_id"), KEY)
+
+
+def _joined_on_anchors(values: DataFrame, patterns: DataFrame) -> DataFrame:
+    pieces = [F.regexp_extract_all("value", F.lit(f"(?s)(?=(.{{{n}}}))")) for n in range(1, ANCHOR_LENGTH + 1)]
+    offered = values.unpivot(KEY, list(COLUMN_OF_KIND), "kind", "value").withColumn(
+        "anchor", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), *pieces)))
     )
-    searched = ", ".join(f"'{kind}', lower({column})" for kind, column in COLUMN_OF_KIND.items())
-    values = rows.selectExpr(KEY, f"stack({len(COLUMN_OF_KIND)}, {searched}) AS (kind, value)")
-    pieces = ", ".join(f"regexp_extract_all(value, '(?s)(?=(.{{{n}}}))')" for n in range(1, ANCHOR_LENGTH + 1))
-    offered = values.selectExpr("*", f"explode(array_distinct(concat(array(''), {pieces}))) AS anchor")
-    candidates = lookup_join(offered, measure(anchored), ["kind", "anchor"], "inner", spread_by=f"{KEY}, value")
-    return candidates.where("value LIKE pattern").selectExpr("request_id", KEY)
+    anchored = measure(patterns.withColumn("anchor", _anchor(F.col("pattern"))))
+    candidates = lookup_join(offered, anchored, ["kind", "anchor"], "inner", spread_by=[KEY, "value"])
+    return candidates.where(F.like("value", "pattern")).select("request_id", KEY)
+
+
+def _anchor(pattern: Column) -> Column:
+    """The start of the pattern's longest literal run; empty if it has none."""
+    escaped_runs = F.regexp_extract_all(pattern, F.lit(r"(?s)(?:[^%_\\]|\\.)++"), 0)
+    runs = F.transform(escaped_runs, lambda run: F.regexp_replace(run, r"(?s)\\(.)", "$1"))
+    longest = F.array_max(F.transform(runs, lambda run: F.struct(F.length(run), run.alias("text"))))
+    return F.coalesce(F.left(longest["text"], F.lit(ANCHOR_LENGTH)), F.lit(""))

@@ -3,54 +3,62 @@
 Nothing is trimmed anywhere: a blank is a value, and the empty string only counts as missing where a rule says so.
 """
 
-from functools import reduce
+from functools import cache, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dossier.functions.documents import member
+from dossier.functions.documents import member, with_document
 from dossier.functions.measures import percentage
 from dossier.operators.flatten import flatten
-from dossier.operators.screening import HAS_CONTENT, USABLE, resolve_keys, screen
-from dossier.operators.skew import join_on_key
+from dossier.operators.screening import has_content, is_usable, resolve_keys, screen
+from dossier.operators.skew import lookup_join, measure
 from dossier.schema import KEY
 
-NAMELESS = "(full_name IS NULL OR full_name = '')"
-HAS_SKILLS = "skills != ''"
-
-
-def _share(condition: str, among: str = "true") -> str:
-    return percentage(f"count_if({among} AND {condition})", f"count_if({among})")
-
-
+# The columns of the completeness overview, by the name under which it reports them.
 COMPLETENESS = {
-    "pct_with_name": _share("full_name IS NOT NULL"),
-    "pct_with_title": _share("current_title IS NOT NULL"),
-    "pct_with_location": _share("location IS NOT NULL"),
-    "pct_with_about_me": _share("about_me IS NOT NULL"),
-    "pct_with_linkedin": _share("linkedin IS NOT NULL"),
-    "pct_with_skills": _share(HAS_SKILLS),
+    "pct_with_name": "full_name",
+    "pct_with_title": "current_title",
+    "pct_with_location": "location",
+    "pct_with_about_me": "about_me",
+    "pct_with_linkedin": "linkedin",
+    "pct_with_skills": "skills",
 }
 
-MEASURES = {
-    "total_profiles": "count(*)",
-    "missing_essential": f"count_if({NAMELESS})",
-    "with_name": "count(full_name)",
-    "with_current_company": "count(current_company)",
-    "with_current_title": "count(current_title_from_workexp)",
-    "with_skills": f"count_if({HAS_SKILLS})",
-    "duplicates": f"count(*) - count(DISTINCT {KEY})",
-    "with_search_text": "count_if(size(search_vector) > 0)",
-    "without_search_text": "count_if(size(search_vector) = 0)",
-    "profiles_with_labels": "count(label)",
-    "profiles_without_labels": "count_if(label IS NULL)",
-    **COMPLETENESS,
-}
+
+def is_filled(column: str) -> Column:
+    """Whether a column holds a value. Only for ``skills`` does the empty string count as none."""
+    return F.col(column) != "" if column == "skills" else F.isnotnull(column)
+
+
+def is_nameless() -> Column:
+    """Whether a wide row lacks the one essential value, its name."""
+    return F.isnull("full_name") | (F.col("full_name") == "")
+
+
+@cache
+def table_measures() -> dict[str, Column]:
+    """The aggregates that reports on a wide table pick from. Those on search text need ``with_search_coverage``."""
+    total = F.count("*")
+    return {
+        "total_profiles": total,
+        "missing_essential": F.count_if(is_nameless()),
+        "with_name": F.count("full_name"),
+        "with_current_company": F.count("current_company"),
+        "with_current_title": F.count("current_title_from_workexp"),
+        "with_skills": F.count_if(is_filled("skills")),
+        "duplicates": total - F.count_distinct(KEY),
+        "with_search_text": F.count_if("is_searchable"),
+        "without_search_text": total - F.count_if("is_searchable"),
+        "profiles_with_labels": F.count("label"),
+        "profiles_without_labels": total - F.count("label"),
+        **{name: percentage(F.count_if(is_filled(column)), total) for name, column in COMPLETENESS.items()},
+    }
 
 
 def measure_table(rows: DataFrame, *names: str) -> DataFrame:
-    """One row with the named ``MEASURES`` of a wide table, from one scan of just the columns they need."""
-    return rows.selectExpr(*(f"{MEASURES[name]} AS {name}" for name in names))
+    """One row with the named ``table_measures``, from one scan of just the columns they need."""
+    return rows.agg(*(table_measures()[name].alias(name) for name in names))
 
 
 def completeness(rows: DataFrame) -> DataFrame:
@@ -61,99 +69,115 @@ def completeness(rows: DataFrame) -> DataFrame:
 def side_by_side(*totals: DataFrame) -> DataFrame:
     """Put one-row frames next to each other."""
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), totals)
-    return stacked.selectExpr(*(f"max({name}) AS {name}" for name in stacked.columns))
+    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
 def source_against_target(source: DataFrame, rows: DataFrame) -> DataFrame:
     """The number of source rows with a document, the number of wide rows, and the difference."""
     counts = side_by_side(
-        source.selectExpr("count(profile) AS source_count"), rows.selectExpr("count(*) AS target_count")
+        source.agg(F.count("profile").alias("source_count")), rows.agg(F.count("*").alias("target_count"))
     )
-    return counts.selectExpr("*", "source_count - target_count AS difference")
+    return counts.withColumn("difference", F.col("source_count") - F.col("target_count"))
 
 
 def missing_rows(source: DataFrame, rows: DataFrame) -> DataFrame:
-    """Source rows with a key and some content that the wide table lacks. A null key there hides nothing."""
-    keyed = resolve_keys(source.where(HAS_CONTENT)).where(f"{KEY} IS NOT NULL")
-    named = keyed.selectExpr(KEY, f"{member('name')} AS profile_name")
-    return join_on_key(named, rows.selectExpr(KEY), "left_anti").withColumnRenamed(KEY, "missing_original_id")
+    """Source rows with a key and some content that the wide table lacks. A null key there hides nothing.
+
+    Only the documents that are missing, or that hold their row's key, are parsed.
+    """
+    keyed = resolve_keys(source.where(has_content())).where(F.isnotnull(KEY))
+    missing = lookup_join(keyed, measure(rows.select(KEY)), [KEY], "left_anti", spread_by=["profile"])
+    return with_document(missing, "profile").select(
+        F.col(KEY).alias("missing_original_id"), member("name").alias("profile_name")
+    )
 
 
 def nameless_rows(rows: DataFrame) -> DataFrame:
-    return rows.where(NAMELESS).selectExpr(KEY, "full_name", "current_company", "current_title_from_workexp")
+    """Rows whose name is null or empty, with what else might identify them."""
+    return rows.where(is_nameless()).select(KEY, "full_name", "current_company", "current_title_from_workexp")
 
 
 def work_experience_rows(rows: DataFrame) -> DataFrame:
     """Rows with a current company or past jobs, flagged by whether they have past jobs."""
-    return rows.where("current_company IS NOT NULL OR past_experience IS NOT NULL").selectExpr(
-        KEY,
-        "full_name",
-        "current_company",
-        "current_title_from_workexp",
-        "IF(past_experience IS NULL, 'No', 'Yes') AS has_past_experience",
+    has_past = F.isnotnull("past_experience")
+    flag = F.when(has_past, "Yes").otherwise("No").alias("has_past_experience")
+    return rows.where(F.isnotnull("current_company") | has_past).select(
+        KEY, "full_name", "current_company", "current_title_from_workexp", flag
     )
 
 
 def label_status(rows: DataFrame) -> DataFrame:
-    status = "coalesce(concat('Has Label: ', label), 'No Label') AS label_status"
-    return rows.selectExpr(KEY, "full_name", "current_company", "skills", "label", status)
+    """For every row, a text that says whether it belongs to a labelled batch, and to which."""
+    status = F.coalesce(F.concat(F.lit("Has Label: "), "label"), F.lit("No Label"))
+    return rows.select(KEY, "full_name", "current_company", "skills", "label", status.alias("label_status"))
 
 
 def quality_by_label(source: DataFrame) -> DataFrame:
     """Per batch of the source: how many rows are usable, and how complete those are."""
-    filled = {
-        "pct_with_name": "full_name IS NOT NULL",
-        "pct_with_company": "current_company IS NOT NULL",
-        "pct_with_past_experience": "past_experience IS NOT NULL",
-        "pct_with_skills": HAS_SKILLS,
+    shares = {
+        "pct_with_name": "full_name",
+        "pct_with_company": "current_company",
+        "pct_with_past_experience": "past_experience",
+        "pct_with_skills": "skills",
     }
-    flags = flatten(screen(source)).selectExpr(
-        "label", KEY, f"{USABLE} AS usable", *(f"{condition} AS {name}" for name, condition in filled.items())
+    usable = is_usable()
+    flags = flatten(screen(source)).select(
+        "label",
+        F.when(usable, F.col(KEY)).alias("usable_key"),
+        *((usable & is_filled(column)).alias(name) for name, column in shares.items()),
     )
     return flags.groupBy("label").agg(
-        F.expr("count(*) AS source_rows"),
-        F.expr("count_if(usable) AS usable_rows"),
-        F.expr(f"count(DISTINCT IF(usable, {KEY}, NULL)) AS distinct_keys"),
-        *(F.expr(f"{_share(name, among='usable')} AS {name}") for name in filled),
+        F.count("*").alias("source_rows"),
+        F.count("usable_key").alias("usable_rows"),
+        F.count_distinct("usable_key").alias("distinct_keys"),
+        *(percentage(F.count_if(name), F.count("usable_key")).alias(name) for name in shares),
     )
 
 
 def load_verdict(source: DataFrame, rejected: DataFrame, rows: DataFrame) -> DataFrame:
     """The closing report of a load. It warns if the source has more rows with content than the table has rows."""
     counts = side_by_side(
-        source.selectExpr(f"count_if({HAS_CONTENT}) AS source_count"),
-        rejected.selectExpr("count(*) AS rejected_count"),
+        source.agg(F.count_if(has_content()).alias("source_count")),
+        rejected.agg(F.count("*").alias("rejected_count")),
         measure_table(rows, "total_profiles", "with_name", "with_current_company"),
     )
-    return counts.selectExpr(
+    failed = F.col("source_count") - F.col("total_profiles")
+    return counts.select(
         "source_count",
-        "total_profiles AS target_count",
-        "source_count - total_profiles AS failed_count",
-        "IF(source_count > total_profiles, 'WARN', 'OK') AS verdict",
+        F.col("total_profiles").alias("target_count"),
+        failed.alias("failed_count"),
+        F.when(failed > 0, "WARN").otherwise("OK").alias("verdict"),
         "rejected_count",
-        "with_name AS profiles_with_names",
-        "with_current_company AS profiles_with_companies",
+        F.col("with_name").alias("profiles_with_names"),
+        F.col("with_current_company").alias("profiles_with_companies"),
     )
 
 
-def integrity_checks(searchable: DataFrame) -> DataFrame:
-    """Five pass, warn or fail checks of a restored table, from one scan."""
-    totals = searchable.selectExpr(
-        "count(*) AS records",
-        f"count_if({KEY} IS NULL OR {NAMELESS}) AS incomplete",
-        f"{MEASURES['without_search_text']} AS unsearchable",
-        "count_if(full_json IS NULL) AS undocumented",
-        "coalesce(substring_index(CAST(max(last_updated) AS string), '.', 1), 'No records') AS latest",
+def integrity_checks(covered: DataFrame) -> DataFrame:
+    """Five pass, warn or fail checks of a restored table, from one scan of rows ``with_search_coverage``."""
+    totals = covered.agg(
+        F.count("*").alias("records"),
+        F.count_if(F.isnull(KEY) | is_nameless()).alias("incomplete"),
+        F.count_if(~F.col("is_searchable")).alias("unsearchable"),
+        F.count_if(F.isnull("full_json")).alias("undocumented"),
+        F.substring_index(F.max("last_updated").cast("string"), ".", 1).alias("latest"),
     )
-    return totals.selectExpr(
-        """stack(5,
-            'Record Count', IF(records > 0, 'PASS', 'FAIL'), records, concat(records, ' records found'),
-            'Essential Fields', IF(incomplete = 0, 'PASS', 'FAIL'), incomplete,
-                concat(incomplete, ' profiles missing essential data'),
-            'Search Vectors', IF(unsearchable = 0, 'PASS', 'WARN'), unsearchable,
-                concat(unsearchable, ' profiles missing search vectors'),
-            'Original Data', IF(undocumented = 0, 'PASS', 'WARN'), undocumented,
-                concat(undocumented, ' profiles missing original data'),
-            'Recent Activity', IF(records > 0, 'PASS', 'WARN'), records, concat('Latest update: ', latest)
-        ) AS (check_name, status, row_count, details)"""
+
+    def check(name: str, count: str, passes: Column, otherwise: str, details: Column) -> Column:
+        status = F.when(passes, "PASS").otherwise(otherwise)
+        fields = {"check_name": F.lit(name), "status": status, "row_count": F.col(count), "details": details}
+        return F.struct(*(value.alias(field) for field, value in fields.items()))
+
+    def none_missing(name: str, count: str, otherwise: str, what: str) -> Column:
+        return check(name, count, F.col(count) == 0, otherwise, F.format_string(f"%s profiles missing {what}", count))
+
+    has_rows = F.col("records") > 0
+    latest = F.concat(F.lit("Latest update: "), F.coalesce("latest", F.lit("No records")))
+    checks = F.array(
+        check("Record Count", "records", has_rows, "FAIL", F.format_string("%s records found", "records")),
+        none_missing("Essential Fields", "incomplete", "FAIL", "essential data"),
+        none_missing("Search Vectors", "unsearchable", "WARN", "search vectors"),
+        none_missing("Original Data", "undocumented", "WARN", "original data"),
+        check("Recent Activity", "records", has_rows, "WARN", latest),
     )
+    return totals.select(F.inline(checks))

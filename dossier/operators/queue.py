@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dossier.functions.measures import name_based_uuid
-from dossier.operators.changes import SYNCS
+from dossier.operators.changes import syncs
 from dossier.operators.screening import screen
 from dossier.schema import KEY
 
@@ -17,60 +17,67 @@ ACTION = "vectorize"
 
 def jobs_for_changes(changes: DataFrame) -> DataFrame:
     """One pending job per distinct synced change. Its id follows from the change, so a retry never renames it."""
-    synced = screen(changes).where(SYNCS).selectExpr("seq", KEY, "changed_at").distinct()
-    job_name = f"concat_ws(' ', seq, changed_at, {KEY})"
-    return synced.selectExpr(
+    synced = screen(changes).where(syncs()).select("seq", KEY, "changed_at").distinct()
+    job_name = F.concat_ws(" ", F.col("seq").cast("string"), F.col("changed_at").cast("string"), KEY)
+    return synced.select(
         "seq",
-        f"{name_based_uuid(job_name)} AS job_id",
-        f"{KEY} AS profile_id",
-        f"'{PENDING}' AS status",
-        "changed_at AS created_at",
-        "changed_at AS updated_at",
+        name_based_uuid(job_name).alias("job_id"),
+        F.col(KEY).alias("profile_id"),
+        F.lit(PENDING).alias("status"),
+        F.col("changed_at").alias("created_at"),
+        F.col("changed_at").alias("updated_at"),
     )
 
 
 def queued_log_rows(jobs: DataFrame) -> DataFrame:
-    return jobs.selectExpr("job_id", f"concat('{QUEUED_MESSAGE}', profile_id) AS message", "created_at")
+    """The log row that records the queueing of each job."""
+    return jobs.select("job_id", F.concat(F.lit(QUEUED_MESSAGE), "profile_id").alias("message"), "created_at")
 
 
 def notifications(jobs: DataFrame) -> DataFrame:
-    payload = f"to_json(struct(profile_id, job_id, '{ACTION}' AS action))"
-    return jobs.selectExpr("job_id", f"'{CHANNEL}' AS channel", f"{payload} AS payload")
+    """The message that tells a worker about each job: a channel and a JSON payload."""
+    payload = F.to_json(F.struct("profile_id", "job_id", F.lit(ACTION).alias("action")))
+    return jobs.select("job_id", F.lit(CHANNEL).alias("channel"), payload.alias("payload"))
 
 
-def pending_per_profile(jobs: DataFrame) -> DataFrame:
-    """One work item per profile with pending jobs: their number and the oldest, jobs without a time coming last."""
-    pending = jobs.where(f"status = '{PENDING}' AND profile_id IS NOT NULL").groupBy("profile_id").agg(
-        F.expr("count(*) AS pending_jobs"), F.expr("min(struct(created_at IS NULL, created_at, job_id)) AS oldest")
-    )
-    return pending.selectExpr(
-        "profile_id", "pending_jobs", "oldest.job_id AS oldest_job_id", "oldest.created_at AS oldest_created_at"
-    )
+def pending_jobs(jobs: DataFrame) -> DataFrame:
+    """The jobs that no worker has taken."""
+    return jobs.where(F.col("status") == PENDING)
 
 
 def backlog(jobs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The work items, each saying whether its profile is still in the wide table."""
-    stored = rows.selectExpr(f"{KEY} AS profile_id").distinct().selectExpr("profile_id", "true AS is_stored")
-    return pending_per_profile(jobs).join(stored, "profile_id", "left").selectExpr(
-        "* EXCEPT (is_stored)", "is_stored IS NOT NULL AS profile_exists"
+    """One work item per profile with pending jobs, saying whether the profile is still in the wide table.
+
+    Jobs without a time count as the youngest, and ties go to the smaller job id.
+    """
+    age = F.struct(F.isnull("created_at"), "created_at", "job_id")
+    per_profile = pending_jobs(jobs).where(F.isnotnull("profile_id")).groupBy("profile_id")
+    items = per_profile.agg(F.count("*").alias("pending_jobs"), F.min(age).alias("oldest"))
+    stored = rows.select(F.col(KEY).alias("profile_id")).distinct().withColumn("is_stored", F.lit(True))
+    return items.join(stored, "profile_id", "left").select(
+        "profile_id",
+        "pending_jobs",
+        F.col("oldest.job_id").alias("oldest_job_id"),
+        F.col("oldest.created_at").alias("oldest_created_at"),
+        F.isnotnull("is_stored").alias("profile_exists"),
     )
 
 
 def audit_log(jobs: DataFrame, log: DataFrame) -> DataFrame:
     """The job ids whose queueing wasn't logged exactly once, and those that only the log knows."""
-    logged = log.where("job_id IS NOT NULL").groupBy("job_id").agg(
-        F.expr("count(*) AS entries"), F.expr(f"count_if(startswith(message, '{QUEUED_MESSAGE}')) AS queued")
+    per_job = log.where(F.isnotnull("job_id")).groupBy("job_id")
+    logged = per_job.agg(
+        F.count("*").alias("log_rows"), F.count_if(F.col("message").startswith(QUEUED_MESSAGE)).alias("queued_rows")
     )
-    problem = """CASE
-        WHEN is_known IS NULL THEN 'unknown_job'
-        WHEN coalesce(queued, 0) = 0 THEN 'not_logged'
-        WHEN queued > 1 THEN 'logged_twice'
-    END"""
-    audited = jobs.selectExpr("job_id", "profile_id", "true AS is_known").join(logged, "job_id", "full").selectExpr(
-        "job_id",
-        f"{problem} AS problem",
-        "profile_id",
-        "coalesce(entries, 0) AS log_rows",
-        "coalesce(queued, 0) AS queued_rows",
+    problem = (
+        F.when(F.isnull("is_known"), "unknown_job")
+        .when(F.col("queued_rows") == 0, "not_logged")
+        .when(F.col("queued_rows") > 1, "logged_twice")
+    )
+    return (
+        jobs.select("job_id", "profile_id", F.lit(True).alias("is_known"))
+        .join(logged, "job_id", "full")
+        .fillna(0, ["log_rows", "queued_rows"])
+        .select("job_id", problem.alias("problem"), "profile_id", "log_rows", "queued_rows")
+        .where(F.isnotnull("problem"))
     )
-    return audited.where("problem IS NOT NULL")

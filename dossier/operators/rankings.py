@@ -1,6 +1,6 @@
 """The most common companies, locations and skills of a set of wide rows. Ties go to the smaller value."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dossier.operators.skew import top_per_group
@@ -10,7 +10,7 @@ COMPANY_LIMIT, LOCATION_LIMIT, SKILL_LIMIT = 20, 15, 20
 
 def value_counts(rows: DataFrame, column: str, count: str) -> DataFrame:
     """How many rows hold each value of a column, leaving out null and empty ones."""
-    return rows.where(f"{column} != ''").groupBy(column).agg(F.expr(f"count(*) AS {count}"))
+    return rows.where(F.col(column) != "").groupBy(column).agg(F.count("*").alias(count))
 
 
 def leaders(counts: DataFrame, column: str, count: str, limit: int) -> DataFrame:
@@ -19,17 +19,19 @@ def leaders(counts: DataFrame, column: str, count: str, limit: int) -> DataFrame
 
 
 def top_companies(rows: DataFrame, limit: int = COMPANY_LIMIT) -> DataFrame:
+    """The commonest current companies; names compare exactly."""
     return _ranking(rows, "current_company", "employee_count", limit)
 
 
 def top_locations(rows: DataFrame, limit: int = LOCATION_LIMIT) -> DataFrame:
+    """The commonest locations; the whole text compares exactly."""
     return _ranking(rows, "location", "profile_count", limit)
 
 
 def top_skills(rows: DataFrame, limit: int = SKILL_LIMIT) -> DataFrame:
-    """Skills are the pieces between commas, without surrounding blanks; each mention counts."""
-    pieces = rows.selectExpr("explode(split(skills, ',')) AS piece")
-    return _ranking(pieces.selectExpr("trim(piece) AS skill"), "skill", "frequency", limit)
+    """The commonest skills: the pieces between commas, without surrounding blanks. Each mention counts."""
+    pieces = rows.select(F.explode(F.split("skills", ",")).alias("piece"))
+    return _ranking(pieces.select(F.trim("piece").alias("skill")), "skill", "frequency", limit)
 
 
 def _ranking(rows: DataFrame, column: str, count: str, limit: int) -> DataFrame:
@@ -37,20 +39,34 @@ def _ranking(rows: DataFrame, column: str, count: str, limit: int) -> DataFrame:
 
 
 def facets(hits: DataFrame) -> DataFrame:
-    """All three rankings and the number of hits from one pass, so a costly search runs only once.
+    """All three rankings and the number of hits from one pass, so that a costly search runs only once.
 
-    The total travels as a facet of its own and is copied across at the end, when only the ranked rows are left.
+    The total travels as a facet of its own. It is copied across at the end, when at most 61 rows are left.
     """
-    limits = {"company": COMPANY_LIMIT, "location": LOCATION_LIMIT, "skill": SKILL_LIMIT}
-    lists = hits.selectExpr(
-        """explode(map('company', array(current_company), 'location', array(location), 'skill', split(skills, ','),
-                       'total', array('hit'))) AS (facet, pieces)"""
+
+    def mentions(name: str, pieces: Column) -> Column:
+        return F.struct(F.lit(name).alias("facet"), pieces.alias("pieces"))
+
+    lists = F.array(
+        mentions("company", F.array("current_company")),
+        mentions("location", F.array("location")),
+        mentions("skill", F.split("skills", ",")),
+        mentions("total", F.array(F.lit("hit"))),
     )
-    mentions = lists.selectExpr("facet", "explode(pieces) AS piece").selectExpr(
-        "facet", "IF(facet = 'skill', trim(piece), piece) AS value"
+    facet, piece = F.col("facet"), F.col("piece")
+    counts = (
+        hits.select(F.inline(lists))
+        .select(facet, F.explode("pieces").alias("piece"))
+        .select(facet, F.when(facet == "skill", F.trim(piece)).otherwise(piece).alias("value"))
+        .where(F.col("value") != "")
+        .groupBy("facet", "value")
+        .agg(F.count("*").alias("frequency"))
     )
-    counts = mentions.where("value != ''").groupBy("facet", "value").agg(F.expr("count(*) AS frequency"))
-    ranked = top_per_group(counts, "facet", "frequency DESC, value", max(limits.values())).selectExpr(
-        "facet", "position", "value", "frequency", "max(IF(facet = 'total', frequency, 0)) OVER () AS total_hits"
+    limits = {"company": COMPANY_LIMIT, "location": LOCATION_LIMIT, "skill": SKILL_LIMIT}
+    own_limit = F.coalesce(*(F.when(facet == name, limit) for name, limit in limits.items()))
+    total_hits = F.max(F.when(facet == "total", F.col("frequency"))).over(Window.partitionBy())
+    return (
+        top_per_group(counts, "facet", [F.desc("frequency"), "value"], max(limits.values()))
+        .select("facet", "position", "value", "frequency", total_hits.alias("total_hits"))
+        .where(F.col("position") <= own_limit)
     )
-    return ranked.where(" OR ".join(f"facet = '{name}' AND position <= {limit}" for name, limit in limits.items()))

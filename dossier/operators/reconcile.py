@@ -5,33 +5,34 @@ from pyspark.sql import functions as F
 
 from dossier.functions.measures import fingerprint, names_where
 from dossier.operators.flatten import flatten
-from dossier.operators.merge import winning_row
-from dossier.operators.screening import USABLE, screen
+from dossier.operators.merge import contender
+from dossier.operators.screening import is_usable, screen
 from dossier.schema import DERIVED_COLUMNS, KEY, VALUE_COLUMNS
 
 
 def compare_with_source(source: DataFrame, rows: DataFrame) -> DataFrame:
     """Each key's ``state``: missing, orphan, unusable_source, drifted (with the columns) or in_sync."""
     compared = (*DERIVED_COLUMNS, "label")
-    expected = flatten(screen(source)).where(f"{KEY} IS NOT NULL").groupBy(KEY).agg(
-        F.expr(f"{winning_row('full_json', DERIVED_COLUMNS)} FILTER (WHERE {USABLE}) AS expected"),
-        F.expr("count(*) AS source_rows"),
+    winner = F.min(F.when(is_usable(), contender("full_json", DERIVED_COLUMNS)))
+    keyed_source = flatten(screen(source)).where(F.isnotnull(KEY))
+    per_source_key = keyed_source.groupBy(KEY).agg(winner.alias("expected"), F.lit(True).alias("in_source"))
+    per_stored_key = rows.where(F.isnotnull(KEY)).select(KEY, F.struct(*compared).alias("stored"))
+
+    expected, stored = F.col("expected"), F.col("stored")
+    differing = names_where({name: ~expected[name].eqNullSafe(stored[name]) for name in compared})
+    state = (
+        F.when(stored.isNull(), "missing")
+        .when(F.isnull("in_source"), "orphan")
+        .when(expected.isNull(), "unusable_source")
+        .when(F.size("differing_columns") > 0, "drifted")
+        .otherwise("in_sync")
     )
-    stored = rows.where(f"{KEY} IS NOT NULL").selectExpr(KEY, f"struct({', '.join(compared)}) AS stored")
-    differing = names_where({name: f"expected.{name} IS DISTINCT FROM stored.{name}" for name in compared})
-    paired = (
-        expected.join(stored, KEY, "full")
-        .where("expected IS NOT NULL OR stored IS NOT NULL")
-        .selectExpr("*", f"IF(expected IS NULL OR stored IS NULL, array(), {differing}) AS differing_columns")
+    return (
+        per_source_key.join(per_stored_key, KEY, "full")
+        .where(expected.isNotNull() | stored.isNotNull())
+        .withColumn("differing_columns", F.when(expected.isNull() | stored.isNull(), F.array()).otherwise(differing))
+        .select(KEY, state.alias("state"), "differing_columns")
     )
-    state = """CASE
-        WHEN stored IS NULL THEN 'missing'
-        WHEN source_rows IS NULL THEN 'orphan'
-        WHEN expected IS NULL THEN 'unusable_source'
-        WHEN size(differing_columns) > 0 THEN 'drifted'
-        ELSE 'in_sync'
-    END"""
-    return paired.selectExpr(KEY, f"{state} AS state", "differing_columns")
 
 
 def compare_with_backup(backup: DataFrame, rows: DataFrame) -> DataFrame:
@@ -40,13 +41,14 @@ def compare_with_backup(backup: DataFrame, rows: DataFrame) -> DataFrame:
     Both sides go through one aggregation of fingerprints: a column has changed where a key's rows hold more than
     one value of it. That also covers a backup which holds a key any number of times.
     """
-    marks = [f"{fingerprint(name)} AS {name}" for name in VALUE_COLUMNS]
-    both = backup.selectExpr(KEY, "true AS backed_up", *marks).union(rows.selectExpr(KEY, "false", *marks))
-    changed = names_where({name: f"min({name}) != max({name})" for name in VALUE_COLUMNS})
-    change = "CASE WHEN bool_and(backed_up) THEN 'removed' WHEN bool_or(backed_up) THEN 'changed' ELSE 'added' END"
-    per_key = both.where(f"{KEY} IS NOT NULL").groupBy(KEY).agg(
-        F.expr(f"{change} AS change"), F.expr(f"{changed} AS differing")
+    marks = [fingerprint(name).alias(name) for name in VALUE_COLUMNS]
+    both = backup.select(KEY, F.lit(True).alias("backed_up"), *marks).unionByName(
+        rows.select(KEY, F.lit(False).alias("backed_up"), *marks)
     )
-    return per_key.where("change != 'changed' OR size(differing) > 0").selectExpr(
-        KEY, "change", "IF(change = 'changed', differing, array()) AS changed_columns"
+    change = F.when(F.bool_and("backed_up"), "removed").when(F.bool_or("backed_up"), "changed").otherwise("added")
+    differing = names_where({name: F.min(name) != F.max(name) for name in VALUE_COLUMNS})
+    per_key = both.where(F.isnotnull(KEY)).groupBy(KEY)
+    compared = per_key.agg(
+        change.alias("change"), F.when(change == "changed", differing).otherwise(F.array()).alias("changed_columns")
     )
+    return compared.where((F.col("change") != "changed") | (F.size("changed_columns") > 0))

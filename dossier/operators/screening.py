@@ -1,52 +1,86 @@
 """Key resolution and validation of source rows ``(id, profile, label)``. Both work row by row."""
 
-from pyspark.sql import DataFrame
+from functools import cache
 
-from dossier.functions.documents import FALSE_SPELLINGS, TRUE_SPELLINGS, is_empty_object, member, spells, with_document
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-USABLE = "status = 'usable'"
-HAS_CONTENT = f"profile IS NOT NULL AND NOT {is_empty_object('profile')}"
+from dossier.functions.documents import (
+    DOCUMENT,
+    FALSE_SPELLINGS,
+    TRUE_SPELLINGS,
+    is_empty_object,
+    member,
+    spells,
+    with_document,
+)
+from dossier.schema import KEY
 
-_KEY_SOURCES = {"column": "id", "document_id": member("id"), "document_original_id": member("original_id")}
+
+def resolve_keys(source: DataFrame) -> DataFrame:
+    """Add the key ``original_id`` and ``key_source``, which says where it was found.
+
+    Only the documents of rows without an id are parsed.
+    """
+    places = _key_places()
+    found_in = F.coalesce(*(F.when(value.isNotNull(), name) for name, value in places.items()), F.lit("none"))
+    parsed = with_document(source, F.when(F.isnull("id"), F.col("profile")))
+    return parsed.withColumns({KEY: F.coalesce(*places.values()), "key_source": found_in}).drop(DOCUMENT)
+
+
+def screen(source: DataFrame) -> DataFrame:
+    """Add the parsed ``doc``, the key, and ``status``: ``usable``, or the first reason why the row isn't."""
+    keyed = with_document(source, "profile").withColumn(KEY, F.coalesce(*_key_places().values()))
+    return keyed.withColumn("status", _status())
+
+
+def usable_rows(source: DataFrame) -> DataFrame:
+    """The screened rows that can be flattened."""
+    return screen(source).where(is_usable())
+
+
+def rejected_rows(source: DataFrame) -> DataFrame:
+    """The other rows, as they came and with their key and status, for a quarantine."""
+    return screen(source).where(~is_usable()).drop(DOCUMENT)
 
 
-def experience_list(item_type: str) -> str:
+def is_usable() -> Column:
+    """Whether a screened row can be flattened."""
+    return F.col("status") == "usable"
+
+
+def has_content() -> Column:
+    """Whether a source row's document is neither null nor an object without members."""
+    return F.isnotnull("profile") & ~is_empty_object(F.col("profile"))
+
+
+def experience_list(item_type: str) -> Column:
     """The items of a document's work history, each read as ``item_type``; null if it has no such list.
 
     A ``workexp`` member hides ``work_experience`` by its mere presence, even if it is null or no list.
     """
     as_list = f"array<{item_type}>"
-    legacy = f"IF({member('workexp', 'variant')} IS NULL, {member('work_experience', as_list)}, NULL)"
-    return f"coalesce({member('workexp', as_list)}, {legacy})"
+    legacy = F.when(member("workexp", "variant").isNull(), member("work_experience", as_list))
+    return F.coalesce(member("workexp", as_list), legacy)
 
 
-def resolve_keys(source: DataFrame) -> DataFrame:
-    """Add the parsed ``doc``, the key ``original_id`` and ``key_source``, which says where the key was found."""
-    found_in = " ".join(f"WHEN {value} IS NOT NULL THEN '{name}'" for name, value in _KEY_SOURCES.items())
-    return with_document(source, "profile").selectExpr(
-        "*",
-        f"coalesce({', '.join(_KEY_SOURCES.values())}) AS original_id",
-        f"CASE {found_in} ELSE 'none' END AS key_source",
-    )
+@cache
+def _key_places() -> dict[str, Column]:
+    """Where a key is looked for, in order."""
+    return {"column": F.col("id"), "document_id": member("id"), "document_original_id": member("original_id")}
 
 
-def screen(source: DataFrame) -> DataFrame:
-    """Resolve keys and add ``status``: ``usable``, or the first reason why the row can't be flattened."""
+@cache
+def _status() -> Column:
     items = experience_list("struct<duration: struct<to_present: string>>")
-    is_boolean = spells("item.duration.to_present", TRUE_SPELLINGS + FALSE_SPELLINGS)
-    return resolve_keys(source).selectExpr(
-        "* EXCEPT (key_source)",
-        f"""CASE
-            WHEN original_id IS NULL THEN 'no_key'
-            WHEN profile IS NULL THEN 'null_profile'
-            WHEN doc IS NULL THEN 'malformed_json'
-            WHEN {is_empty_object("profile")} THEN 'empty_profile'
-            WHEN exists({items}, item -> NOT {is_boolean}) THEN 'bad_boolean'
-            ELSE 'usable'
-        END AS status""",
+    has_bad_boolean = F.exists(
+        items, lambda item: ~spells(item["duration"]["to_present"], TRUE_SPELLINGS + FALSE_SPELLINGS)
+    )
+    return (
+        F.when(F.isnull(KEY), "no_key")
+        .when(F.isnull("profile"), "null_profile")
+        .when(F.isnull(DOCUMENT), "malformed_json")
+        .when(is_empty_object(F.col("profile")), "empty_profile")
+        .when(has_bad_boolean, "bad_boolean")
+        .otherwise("usable")
     )
-
-
-def usable_rows(source: DataFrame) -> DataFrame:
-    """The screened rows that can be flattened."""
-    return screen(source).where(USABLE)

@@ -1,47 +1,115 @@
-"""Search predicates over the wide table. They are plain columns, so ``&``, ``|`` and ``~`` combine them."""
+"""Single searches over wide rows.
 
-from collections.abc import Collection
+Rows of a published table bring their search vectors. For other rows they are derived on the fly, and then only
+for those that pass a cheap test which no match can fail.
+"""
+
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dossier.functions.text import lexemes
-from dossier.functions.words import grammar_lexemes, plain_lexemes
+from dossier.functions.text import has_lexeme, lexeme_positions, lexemes
+from dossier.functions.words import common_start, grammar_lexemes, plain_lexemes
+from dossier.schema import SEARCH_VECTOR
+
+
+@dataclass(frozen=True)
+class Words:
+    """A full-text query: texts of whose words a match holds all, at least one, and none.
+
+    Case and inflection don't matter. Stop words are left out, and a required text of only those matches nothing.
+    """
+
+    all_of: str | None = None
+    any_of: str | None = None
+    none_of: str = ""
 
 
 def with_search_vectors(rows: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    """Give every row a ``search_vector``, the lexemes of its whole document. Vectors it has aren't recomputed."""
-    if "search_vector" not in rows.columns:
-        return rows.withColumn("search_vector", lexemes("full_json", stop_words, json_escapes=True))
-    fresh = lexemes(F.expr("IF(search_vector IS NULL, full_json, NULL)"), stop_words, json_escapes=True)
-    return rows.withColumn("search_vector", F.coalesce("search_vector", fresh))
+    """Give rows a ``search_vector``, the lexemes of the whole document, unless they have that column."""
+    if SEARCH_VECTOR in rows.columns:
+        return rows
+    return rows.withColumn(SEARCH_VECTOR, lexemes("full_json", stop_words, json_escapes=True))
 
 
-def has_words(query: str, stop_words: Collection[str], vector: Column | str = "search_vector") -> Column:
-    """Whether a vector holds every word of a plain-text query. A query of stop words alone matches nothing."""
-    wanted = sorted(set(plain_lexemes(query, stop_words)) - {None})
-    return reduce(and_, (F.array_contains(vector, lexeme) for lexeme in wanted)) if wanted else F.lit(False)
+def with_search_coverage(rows: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    """Add ``is_searchable``: whether any full-text search can find the row."""
+    stored = SEARCH_VECTOR in rows.columns
+    return rows.withColumn("is_searchable", F.size(SEARCH_VECTOR) > 0 if stored else has_lexeme("full_json", stop_words))
 
 
-def has_phrase(query: str, stop_words: Collection[str], positions: Column | str) -> Column:
-    """Whether the query's words follow one another in a vector from ``lexeme_positions``.
+def search_documents(rows: DataFrame, query: Words, stop_words: Collection[str]) -> DataFrame:
+    """The rows whose whole document, member names included, matches the query."""
+    if SEARCH_VECTOR not in rows.columns:
+        rows = rows.where(_may_match(F.col("full_json"), query, stop_words))
+    return with_search_vectors(rows, stop_words).where(_matches(F.col(SEARCH_VECTOR), query, stop_words))
 
-    A stop word inside the phrase stands for any one word.
-    """
-    wanted = [(offset, lexeme) for offset, lexeme in enumerate(grammar_lexemes(query, stop_words)) if lexeme]
-    if not wanted:
-        return F.lit(False)
 
-    def phrase_starts(offset: int, lexeme: str) -> Column:
-        entry = F.get(F.filter(positions, lambda candidate: candidate["lexeme"] == lexeme), 0)
+def search_column(rows: DataFrame, column: str, query: Words, stop_words: Collection[str]) -> DataFrame:
+    """The rows in which one text column, such as ``skills``, matches the query."""
+    candidates = rows.where(_may_match(F.col(column), query, stop_words))
+    return candidates.where(_matches(lexemes(column, stop_words), query, stop_words))
+
+
+def search_phrase(rows: DataFrame, phrase: str, stop_words: Collection[str]) -> DataFrame:
+    """The rows in whose document the words follow one another. A stop word inside stands for any one word."""
+    wanted = {offset: lexeme for offset, lexeme in enumerate(grammar_lexemes(phrase, stop_words)) if lexeme}
+
+    def phrase_starts(offset: int) -> Column:
+        entry = F.get(F.filter("positioned", lambda candidate: candidate["lexeme"] == wanted[offset]), 0)
         return F.transform(entry["positions"], lambda position: position - offset)
 
-    shared = reduce(F.array_intersect, (phrase_starts(offset, lexeme) for offset, lexeme in wanted))
-    return F.coalesce(F.array_size(shared) > 0, F.lit(False))
+    if not wanted:
+        return rows.where(F.lit(False))
+    return (
+        rows.where(_every(_may_hold(F.col("full_json"), lexeme) for lexeme in wanted.values()))
+        .withColumn("positioned", lexeme_positions("full_json", stop_words))
+        .where(F.array_size(reduce(F.array_intersect, map(phrase_starts, wanted))) > 0)
+        .drop("positioned")
+    )
+
+
+def search_substring(rows: DataFrame, column: str, text: str) -> DataFrame:
+    """The rows in which a column contains the text anywhere, in any case."""
+    return rows.where(F.lower(column).contains(F.lower(F.lit(text))))
+
+
+def _matches(vector: Column, query: Words, stop_words: Collection[str]) -> Column:
+    def held(text: str) -> list[Column]:
+        return [F.array_contains(vector, lexeme) for lexeme in _query_lexemes(text, stop_words)]
+
+    return _required(query, held) & ~_some(held(query.none_of))
+
+
+def _may_match(text: Column, query: Words, stop_words: Collection[str]) -> Column:
+    return _required(query, lambda wanted: [_may_hold(text, lexeme) for lexeme in _query_lexemes(wanted, stop_words)])
+
+
+def _may_hold(text: Column, lexeme: str) -> Column:
+    """False only if the text can't have the lexeme. A letter may hide in an escape, so such texts always pass."""
+    if not lexeme.isascii():
+        return F.lit(True)
+    return text.contains("\\u") | F.lower(text).contains(common_start(lexeme))
+
+
+def _required(query: Words, conditions: Callable[[str], list[Column]]) -> Column:
+    holds_all = F.lit(True) if query.all_of is None else _every(conditions(query.all_of))
+    return holds_all if query.any_of is None else holds_all & _some(conditions(query.any_of))
+
+
+def _query_lexemes(text: str, stop_words: Collection[str]) -> list[str]:
+    """The longest comes first, being the likeliest to rule a row out."""
+    return sorted(set(plain_lexemes(text, stop_words)) - {None}, key=lambda lexeme: (-len(lexeme), lexeme))
+
+
+def _every(conditions: Iterable[Column]) -> Column:
+    """Whether there are conditions and all of them hold."""
+    return reduce(and_, list(conditions) or [F.lit(False)])
 
 
-def contains_text(column: str, text: str) -> Column:
-    """Whether a column contains the text anywhere, in any case."""
-    return F.lower(column).contains(F.lower(F.lit(text)))
+def _some(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))

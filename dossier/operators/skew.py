@@ -4,19 +4,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from dossier.schema import KEY
 from dossier.session import scratch_folder
 
+# Nothing is broadcast unless its counted, uncompressed size is within this bound.
 BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
 
 @dataclass(frozen=True)
 class Measured:
-    """A frame with its counted rows and uncompressed bytes; ``flagged`` counts rows that met a condition."""
+    """A frame of plain columns with its counted rows and bytes; ``flagged`` counts rows that met a condition."""
 
     frame: DataFrame
     rows: int
@@ -27,96 +27,100 @@ class Measured:
     def fits_broadcast(self) -> bool:
         return self.size <= BROADCAST_BYTES
 
-    def projected(self, *columns: str) -> "Measured":
+    def for_join(self) -> DataFrame:
+        """The frame, marked for a broadcast if it is small and for a sort-merge join if not."""
+        return F.broadcast(self.frame) if self.fits_broadcast else self.frame.hint("merge")
+
+    def select(self, *columns: Column | str) -> "Measured":
         """Some of the columns, possibly renamed. The measured size remains an upper bound."""
-        return replace(self, frame=self.frame.selectExpr(*columns))
+        return replace(self, frame=self.frame.select(*columns))
+
+    def where(self, condition: Column) -> "Measured":
+        """Some of the rows. The measures remain upper bounds."""
+        return replace(self, frame=self.frame.where(condition))
 
 
 def measure(frame: DataFrame) -> Measured:
     """Count a frame that is cheap to compute again."""
-    return Measured(frame, *frame.agg(*_measures(frame, "false")).first())
+    return Measured(frame, *frame.agg(*_size_measures(frame)).first())
+
 
+def materialize(frame: DataFrame, flag: str | None = None) -> Measured:
+    """Write a frame to the shared checkpoint folder, which cuts its lineage, and count it on the way.
 
-def materialize(frame: DataFrame, flag: str = "false") -> Measured:
-    """Write a frame to the shared checkpoint folder, which cuts its lineage, and count it on the way."""
+    ``flag`` names a boolean column whose true values are counted too.
+    """
     spark, observed = frame.sparkSession, Observation()
     location = scratch_folder(spark, "step")
-    frame.observe(observed, *_measures(frame, flag)).write.parquet(location)
+    flagged = [F.count_if(flag).alias("flagged")] if flag else []
+    frame.observe(observed, *_size_measures(frame), *flagged).write.parquet(location)
     return Measured(spark.read.schema(frame.schema).parquet(location), **observed.get)
 
 
-def _measures(frame: DataFrame, flag: str) -> list[Column]:
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in frame.dtypes if kind == "string"]
-    width = " + ".join([f"{_BYTES_PER_FIELD * len(frame.columns)}L", *texts])
-    totals = ("count(*) AS rows", f"coalesce(sum({width}), 0) AS size", f"count_if({flag}) AS flagged")
-    return [F.expr(total) for total in totals]
+def _size_measures(frame: DataFrame) -> list[Column]:
+    lengths = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind in ("string", "binary")]
+    width = " + ".join([f"{_BYTES_PER_FIELD * len(frame.columns)}L", *lengths])
+    return [F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({width}), 0) AS size")]
 
 
-def lookup_join(rows: DataFrame, table: Measured, on: Sequence[str], how: str, spread_by: str) -> DataFrame:
-    """Join rows with possibly hot keys to a table that has few rows per key (inner, left, semi or anti).
+def lookup_join(rows: DataFrame, table: Measured, on: Sequence[str], how: str, spread_by: Sequence[str]) -> DataFrame:
+    """Join rows with possibly hot or null keys to a table that has few rows per key (inner, left, semi or anti).
 
-    A small table is broadcast. Otherwise the rows are salted by the expression ``spread_by``, and each table row
-    is copied only to the salts that ask for it, so keys that aren't hot cost no extra copies.
+    A small table is broadcast. Otherwise the rows are salted by the columns ``spread_by``, and each table row is
+    copied only to the salts that ask for it, so keys that aren't hot cost no extra copies. Exact copies of a row
+    share a salt; both sides end in a plain shuffle, so adaptive execution can still split their partition.
     """
     if table.fits_broadcast:
-        return rows.join(F.broadcast(table.frame), list(on), how)
-    salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {_task_count(rows)}) AS salt")
-    asked_for = salted.selectExpr(*on, "salt").distinct().join(table.frame.hint("merge"), list(on))
+        return rows.join(table.for_join(), list(on), how)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), _task_count(rows)))
+    asked_for = salted.select(*on, "salt").distinct().join(table.for_join(), list(on))
     return salted.join(asked_for.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
-def join_on_key(rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
-    """Left, semi or anti join on ``original_id`` that reads ``rows`` once, however many have no key.
-
-    Null keys would all hash to one task, so each input partition gives its own a stand-in that matches nothing.
-    Joining on that derived column also puts a plain shuffle on both sides, the shape that adaptive execution
-    needs in order to split the partition of a key that repeats very often.
-    """
-    slot = f"concat('+', {KEY})"
-    left = rows.selectExpr("*", f"coalesce({slot}, concat('-', spark_partition_id())) AS slot")
-    right = other.where(f"{KEY} IS NOT NULL").selectExpr(f"{slot} AS slot", f"* EXCEPT ({KEY})")
-    return left.join(right, "slot", how).drop("slot")
-
-
-def range_cuts(rows: DataFrame, column: str) -> list[float]:
-    """Values that cut a numeric column into a few evenly filled ranges per task."""
-    ranges = 4 * _task_count(rows)
-    return sorted(set(rows.approxQuantile(column, [at / ranges for at in range(1, ranges)], 0.25 / ranges)))
+def hot_values(events: Measured, column: str) -> list:
+    """The values that hold over a quarter of one task's share of the rows, so fewer than four per task."""
+    threshold = events.rows / (4 * _task_count(events.frame))
+    counts = events.frame.groupBy(column).count().where(F.col("count") > max(threshold, 1))
+    return [row[column] for row in counts.collect()]
 
 
-def with_preceding(
-    events: DataFrame, value: str, name: str, key: str, order: str, cuts: Sequence[float], descending: bool = False
-) -> DataFrame:
-    """Add ``name``: the nearest non-null ``value`` among the earlier events of the same key.
+def with_preceding(events: Measured, value: Column, name: str, key: str, order: Column) -> DataFrame:
+    """Add ``name``: the nearest non-null ``value`` among the earlier events of the same, non-null ``key``.
 
-    A window over the key would put a hot key's whole history into one task. Instead the window runs within the
-    ranges of ``order`` that ``cuts`` mark, and each range inherits the last value of the ranges before it, which
-    takes one row per key and range. Events that tie in ``order`` don't precede each other if only one has a value.
+    A window over the key would put a hot key's whole history into one task. So the history of such a key is cut
+    into spans of the numeric ``order``, and each span is seeded with one extra row that holds the last value of
+    the spans before it. Every other key has a single span.
     """
-    splits = [float("-inf"), *(cuts or [0.0]), float("inf")]
-    ranged = Bucketizer(splits=splits, inputCol=order, outputCol="span").transform(events)
-    ranged = ranged.selectExpr("* EXCEPT (span)", "CAST(span AS int) AS span", f"{value} AS carried")
-    direction, last_by = ("DESC", "min_by") if descending else ("ASC", "max_by")
-    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-    closing = F.expr(f"{last_by}(carried, IF(carried IS NULL, NULL, {order})) AS closing")
-    across = f"last(closing, true) OVER (PARTITION BY {key} ORDER BY span {direction} {before})"
-    inherited = ranged.groupBy(key, "span").agg(closing).selectExpr(key, "span", f"{across} AS inherited")
-
-    sort = f"{order} {direction}, carried IS NOT NULL"
-    within = f"last(carried, true) OVER (PARTITION BY {key}, span ORDER BY {sort} {before})"
-    return ranged.join(inherited.hint("merge"), [key, "span"], "left").selectExpr(
-        "* EXCEPT (span, carried, inherited)", f"coalesce({within}, inherited) AS {name}"
-    )
-
-
-def top_per_group(counts: DataFrame, group: str, order: str, limit: int) -> DataFrame:
+    rows = events.frame.withColumns({"carried": value, "rank": order, "is_seed": F.lit(False)})
+    hot = hot_values(events, key)
+    rows = _with_seeded_spans(rows, key, hot) if hot else rows.withColumn("span", F.lit(0))
+    earlier = Window.partitionBy(key, "span").orderBy(F.asc_nulls_first("rank"))
+    nearest = F.last("carried", ignorenulls=True).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    return rows.withColumn(name, nearest).where(~F.col("is_seed")).drop("carried", "rank", "is_seed", "span")
+
+
+def _with_seeded_spans(rows: DataFrame, key: str, hot: list) -> DataFrame:
+    is_hot, spans = F.col(key).isin(hot), 4 * _task_count(rows)
+    cuts = rows.where(is_hot).approxQuantile("rank", [at / spans for at in range(1, spans)], 0.25 / spans)
+    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol="rank", outputCol="span").transform(rows)
+    spanned = bucketed.withColumn("span", F.when(is_hot, F.col("span").cast("int")).otherwise(0))
+
+    last_value = F.max_by("carried", F.when(F.isnotnull("carried"), F.col("rank")))
+    closings = spanned.where(is_hot).groupBy(key, "span").agg(last_value.alias("closing"))
+    earlier_spans = Window.partitionBy(key).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    inherited = F.last("closing", ignorenulls=True).over(earlier_spans)
+    seeds = closings.select(key, "span", inherited.alias("carried"), F.lit(True).alias("is_seed"))
+    return spanned.unionByName(seeds, allowMissingColumns=True)
+
+
+def top_per_group(counts: DataFrame, group: str, order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, numbered in ``position``.
 
     Spark applies such a limit in every map task before the shuffle, so no group is ever gathered whole.
     """
-    numbered = counts.selectExpr("*", f"row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS position")
-    return numbered.where(f"position <= {int(limit)}")
+    position = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return counts.withColumn("position", position).where(F.col("position") <= limit)
 
 
 def _task_count(rows: DataFrame) -> int:

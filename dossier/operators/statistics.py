@@ -1,15 +1,15 @@
 """Table statistics and monitoring figures: column profiles, common values, delays and the shape of documents."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dossier.functions.documents import json_type, member, with_document
 from dossier.functions.measures import fingerprint, seconds_between, time_literal
-from dossier.operators.skew import top_per_group
-from dossier.schema import TEXT_COLUMNS
+from dossier.operators.skew import lookup_join, materialize, top_per_group
+from dossier.schema import KEY, TEXT_COLUMNS
 
 CATEGORY_COLUMNS = ("current_title", "location", "gender", "current_company", "label")
 
@@ -22,112 +22,110 @@ TRACKED_VALUES = 3000
 COMMON_SHARE = 0.0075
 MAX_COMMON_VALUES = 200
 
+# A quantile's rank is off by at most this fraction's inverse of the rows.
 QUANTILE_ACCURACY = 10_000
-
-
-def _stack(cells: Sequence[str], names: str) -> str:
-    return f"stack({len(cells)}, {', '.join(cells)}) AS ({names})"
+LAG_QUANTILES = {"p50_lag": 0.5, "p95_lag": 0.95, "p99_lag": 0.99}
 
 
 def _cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    cells = rows.selectExpr(_stack([f"'{name}', {name}" for name in columns], "column_name, value"))
-    return cells.selectExpr("*", "octet_length(value) AS bytes", f"{fingerprint('value')} AS mark")
-
-
-def _frequencies(cells: DataFrame) -> DataFrame:
-    """Count values by fingerprint, so that long ones aren't shuffled."""
-    return cells.groupBy("column_name", "bytes", "mark").agg(F.expr("count(*) AS frequency"))
+    """One row per row and column. ``mark`` stands in for the value in shuffles, so that documents stay put."""
+    cells = rows.unpivot(F.col(KEY).alias("row_key"), list(columns), "column_name", "value")
+    return cells.withColumn("mark", fingerprint("value"))
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
     """Exact counts of rows, nulls, empty strings and distinct values per column, also for an empty table."""
-    every_column = _stack([f"'{name}', 0L" for name in columns], "column_name, frequency")
-    counted = _frequencies(_cells(rows, columns)).unionByName(
-        rows.sparkSession.sql(f"SELECT {every_column}"), allowMissingColumns=True
-    )
-    return counted.groupBy("column_name").agg(
-        F.expr("sum(frequency) AS row_count"),
-        F.expr("sum(IF(bytes IS NULL, frequency, 0)) AS null_count"),
-        F.expr("sum(IF(bytes = 0, frequency, 0)) AS empty_count"),
-        F.expr("count(bytes) AS distinct_count"),
-    )
+    values = _cells(rows, columns).groupBy("column_name", "mark", F.octet_length("value").alias("bytes")).count()
+    every_column = rows.sparkSession.tvf.explode(F.lit(list(columns))).toDF("column_name")
+    profiles = values.unionByName(every_column, allowMissingColumns=True).groupBy("column_name")
+    return profiles.agg(
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(F.isnull("bytes"), F.col("count"))).alias("null_count"),
+        F.sum(F.when(F.col("bytes") == 0, F.col("count"))).alias("empty_count"),
+        F.count("bytes").alias("distinct_count"),
+    ).fillna(0)
 
 
 def column_top_values(rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS, limit: int = 5) -> DataFrame:
     """The most frequent repeated values of each column; ties go to the smaller value.
 
-    The first pass counts fingerprints. The second fetches the texts of those that repeat, so the documents that
-    occur once, nearly all of them, are never shuffled.
+    The first pass counts fingerprints. The second fetches the texts of the leaders and of those that tie with them.
     """
-    cells = _cells(rows, columns).where("value IS NOT NULL")
-    ranked = _frequencies(cells).where("frequency > 1").selectExpr(
-        "*", "rank() OVER (PARTITION BY column_name ORDER BY frequency DESC) AS place"
-    )
-    contenders = cells.join(ranked.where(f"place <= {int(limit)}"), ["column_name", "bytes", "mark"])
-    values = contenders.selectExpr("column_name", "value", "frequency").distinct()
-    top = top_per_group(values, "column_name", "frequency DESC, value", limit)
-    return top.selectExpr("column_name", "position", "value", "frequency")
+    cells = _cells(rows, columns).where(F.isnotnull("value"))
+    counts = cells.groupBy("column_name", "mark").agg(F.count("*").alias("frequency")).where(F.col("frequency") > 1)
+    place = F.rank().over(Window.partitionBy("column_name").orderBy(F.desc("frequency")))
+    contenders = materialize(counts.withColumn("place", place).where(F.col("place") <= limit))
+    spelled_out = lookup_join(cells, contenders, ["column_name", "mark"], "inner", spread_by=["row_key"])
+    values = spelled_out.select("column_name", "value", "frequency").distinct()
+    top = top_per_group(values, "column_name", [F.desc("frequency"), "value"], limit)
+    return top.select("column_name", "position", "value", "frequency")
 
 
 def approximate_column_profile(rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
     """Row and null counts with an estimated distinct count per column. Tasks exchange only small sketches."""
 
-    def figures(name: str) -> str:
-        sketch = f"hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})), {DISTINCT_SKETCH_BITS})"
-        estimate = f"least(hll_sketch_estimate({sketch}), count({name}))"
-        return f"struct(count(*) - count({name}) AS null_count, {estimate} AS approx_distinct) AS {name}"
-
-    totals = rows.selectExpr("count(*) AS row_count", *map(figures, columns))
-    per_column = totals.selectExpr("row_count", _stack([f"'{name}', {name}" for name in columns], "column_name, own"))
-    return per_column.selectExpr("column_name", "row_count", "own.*")
+    def figures(name: str) -> Column:
+        # The sketch passes over empty strings, but not over their hash.
+        sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), DISTINCT_SKETCH_BITS)
+        return F.struct(F.count(name).alias("filled"), F.hll_sketch_estimate(sketch).alias("estimate")).alias(name)
+
+    totals = rows.agg(F.count("*").alias("row_count"), *map(figures, columns))
+    return totals.unpivot("row_count", list(columns), "column_name", "own").select(
+        "column_name",
+        "row_count",
+        (F.col("row_count") - F.col("own.filled")).alias("null_count"),
+        F.least("own.estimate", "own.filled").alias("approx_distinct"),
+    )
 
 
 def approximate_common_values(rows: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """The values that hold about a hundredth of the rows or more, from one frequent-items sketch per column."""
-    sketches = [f"approx_top_k({name}, {MAX_COMMON_VALUES}, {TRACKED_VALUES}) AS {name}" for name in columns]
+    sizes = F.lit(MAX_COMMON_VALUES), F.lit(TRACKED_VALUES)
+    sketches = [F.call_function("approx_top_k", name, *sizes).alias(name) for name in columns]
     return (
-        rows.selectExpr("count(*) AS row_count", *sketches)
-        .selectExpr("row_count", _stack([f"'{name}', {name}" for name in columns], "column_name, common"))
-        .selectExpr("column_name", "inline(common) AS (value, approx_frequency)", "row_count")
-        .where(f"value IS NOT NULL AND approx_frequency >= {COMMON_SHARE} * row_count")
+        rows.agg(F.count("*").alias("row_count"), *sketches)
+        .unpivot("row_count", list(columns), "column_name", "common")
+        .select("column_name", F.inline("common").alias("value", "approx_frequency"), "row_count")
+        .where(F.isnotnull("value") & (F.col("approx_frequency") >= COMMON_SHARE * F.col("row_count")))
     )
 
 
 def recent_update_latency(rows: DataFrame, now: datetime) -> DataFrame:
     """How many rows were updated since an hour before ``now``, and their mean seconds from creation to update."""
-    updated = rows.where(f"last_updated > {time_literal(now)} - INTERVAL 1 HOUR AND last_updated != created_at")
-    total = f"CAST(sum({seconds_between('created_at', 'last_updated')}) AS double)"
-    return updated.selectExpr(
-        "count(*) AS profiles_updated_last_hour", f"try_divide({total}, count(*)) AS avg_processing_time_seconds"
+    last_updated = F.col("last_updated")
+    updated = rows.where((last_updated > time_literal(now - timedelta(hours=1))) & (last_updated != F.col("created_at")))
+    seconds = F.sum(seconds_between("created_at", "last_updated")).cast("double")
+    return updated.agg(
+        F.count("*").alias("profiles_updated_last_hour"),
+        F.try_divide(seconds, F.count("*")).alias("avg_processing_time_seconds"),
     )
 
 
 def feed_lag_quantiles(changes: DataFrame) -> DataFrame:
     """Per day of commit: the estimated median and tail, and the exact maximum, of the seconds until the feed."""
-    lags = changes.where("logged_at IS NOT NULL").selectExpr(
+    lags = changes.where(F.isnotnull("logged_at")).select(
         "seq",
-        "CAST(changed_at AS date) AS change_date",
-        f"CAST({seconds_between('changed_at', 'logged_at')} AS double) AS lag",
-    )
-    days = lags.distinct().groupBy("change_date").agg(
-        F.expr("count(*) AS changes"),
-        F.expr(f"percentile_approx(lag, array(0.5, 0.95, 0.99), {QUANTILE_ACCURACY}) AS lags"),
-        F.expr("max(lag) AS max_lag"),
+        F.col("changed_at").cast("date").alias("change_date"),
+        seconds_between("changed_at", "logged_at").cast("double").alias("lag"),
     )
-    return days.selectExpr(
-        "change_date", "changes", "lags[0] AS p50_lag", "lags[1] AS p95_lag", "lags[2] AS p99_lag", "max_lag"
+    quantiles = F.percentile_approx("lag", list(LAG_QUANTILES.values()), QUANTILE_ACCURACY)
+    per_day = lags.distinct().groupBy("change_date")
+    return per_day.agg(
+        F.count("*").alias("changes"),
+        *(quantiles[at].alias(name) for at, name in enumerate(LAG_QUANTILES)),
+        F.max("lag").alias("max_lag"),
     )
 
 
 def member_census(source: DataFrame) -> DataFrame:
     """How many documents have each member with each JSON type, at the top level and inside ``candidate``."""
     scopes = {"top": "", "candidate": "candidate"}
-    objects = [f"'{scope}', {member(path, 'map<string, variant>')}" for scope, path in scopes.items()]
+    objects = [member(path, "map<string, variant>").alias(scope) for scope, path in scopes.items()]
     return (
         with_document(source, "profile")
-        .selectExpr(_stack(objects, "scope, members"))
-        .selectExpr("scope", "explode(members) AS (member, value)")
-        .selectExpr("scope", "member", f"{json_type('value')} AS json_type")
-        .groupBy("scope", "member", "json_type")
-        .agg(F.expr("count(*) AS documents"))
+        .select(*objects)
+        .unpivot([], list(scopes), "scope", "members")
+        .select("scope", F.explode("members").alias("member", "value"))
+        .groupBy("scope", "member", json_type(F.col("value")).alias("json_type"))
+        .agg(F.count("*").alias("documents"))
     )

@@ -6,13 +6,16 @@ from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dossier import schema
+from dossier.functions.documents import DOCUMENT
 from dossier.functions.measures import time_literal
 from dossier.operators.catalog import Backups
-from dossier.operators.changes import flatten_changes
 from dossier.operators.quality import integrity_checks
-from dossier.plans.load import merge_changes, quarantine_changes
+from dossier.operators.screening import screen
+from dossier.operators.search import with_search_coverage, with_search_vectors
+from dossier.plans.catch_up import merge_changes, quarantine_changes
 from dossier.session import cached, concurrently, utc_now
 from dossier.sources.backup_store import BackupStore
 from dossier.sources.inputs import read_parquet
@@ -48,10 +51,10 @@ def restore(spark: SparkSession, backups: Backups, name: str, target: str, stop_
     """Replace the wide table by the named backup. Raises UnknownBackup, with the table untouched, if there is none."""
     if not backups.lists(name):
         raise UnknownBackup(f"Restore refused: the catalog lists no backup named {name}")
-    table = WideTable(spark, target, stop_words)
-    previous, restored = concurrently(
-        spark, table.rows().count, lambda: table.start_over(backups.rows_of(name)).count()
-    )
+    table = WideTable(spark, target)
+    replaced, saved = table.rows(), with_search_vectors(backups.rows_of(name), stop_words)
+    table.forget_changes()
+    previous, restored = concurrently(spark, replaced.count, lambda: table.rewrite(saved).count())
     table.publish()
     message = f"Restored {restored} records from {name} (previous count: {previous})"
     log.info(message)
@@ -75,13 +78,13 @@ def recover_to_time(
 
     The result is published once, with its integrity checks, so readers never see the bare backup.
     """
-    table = WideTable(spark, target, stop_words)
+    table = WideTable(spark, target)
     table.forget_changes()
-    committed = read_parquet(spark, feed, schema.CHANGES).where(f"changed_at <= {time_literal(moment)}")
-    with cached(flatten_changes(committed)) as flattened:
-        newest, _ = concurrently(spark, backups.newest, lambda: quarantine_changes(table, flattened))
-        written = merge_changes(table, backups.rows_of(newest), flattened)
-    table.replace(INTEGRITY_CHECKS, integrity_checks(written))
+    committed = read_parquet(spark, feed, schema.CHANGES).where(F.col("changed_at") <= time_literal(moment))
+    with cached(screen(committed).drop(DOCUMENT)) as screened:
+        newest, _ = concurrently(spark, backups.newest, lambda: quarantine_changes(table, screened))
+        written = merge_changes(table, backups.rows_of(newest), screened, stop_words)
+    table.replace(INTEGRITY_CHECKS, integrity_checks(with_search_coverage(written, stop_words)))
     table.publish()
     return written
 

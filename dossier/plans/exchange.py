@@ -14,7 +14,7 @@ from dossier.operators.search import with_search_vectors
 from dossier.operators.skew import lookup_join, measure
 from dossier.session import cached, concurrently
 from dossier.sources.csv_files import parse_csv_files, refusals, write_csv
-from dossier.sources.dumps import BAD_FILE, split_dumps
+from dossier.sources.dumps import is_bad_file, split_dumps
 from dossier.sources.json_files import write_json
 from dossier.sources.landing import LandingFolder
 from dossier.sources.store import Store
@@ -40,7 +40,7 @@ def export_json(spark: SparkSession, target: str, destination: str) -> tuple[str
     """Export the wide table as compressed JSON Lines. Returns the folder and the number of records written."""
     store, written = Store(spark, destination), Observation()
     folder = store.new_part(EXPORT)
-    write_json(read_wide(spark, target).observe(written, F.expr("count(*) AS records")), folder)
+    write_json(read_wide(spark, target).observe(written, F.count("*").alias("records")), folder)
     store.assign(EXPORT, folder)
     store.publish()
     log.info("Exported %d records to %s", written.get["records"], folder)
@@ -57,9 +57,9 @@ def ingest_dumps(spark: SparkSession, landing: str, destination: str) -> Store:
     store = Store(spark, destination)
     files = unseen_files(store, LandingFolder(spark, landing).files())
     with cached(split_dumps(files)) as elements:
-        store.append(PROFILES, elements.where(f"NOT {BAD_FILE}"))
-        refused = elements.where(BAD_FILE).selectExpr("file_name", "label", "'bad_file' AS reason")
-        concurrently(spark, lambda: store.append(REFUSED_FILES, refused), lambda: mark_seen(store, files))
+        store.append(PROFILES, elements.where(~is_bad_file()))
+        refused = elements.where(is_bad_file()).select("file_name", "label", F.lit("bad_file").alias("reason"))
+        concurrently(spark, lambda: store.append(REFUSED_FILES, refused), lambda: mark_seen(store, elements))
     store.publish()
     return store
 
@@ -69,13 +69,10 @@ def import_csv(spark: SparkSession, landing: str, destination: str, stop_words:
     store = Store(spark, destination)
     files = unseen_files(store, LandingFolder(spark, landing).files())
     with cached(parse_csv_files(files)) as records:
-        refused, _ = concurrently(
-            spark, lambda: measure(store.append(REFUSED_FILES, refusals(records))), lambda: mark_seen(store, files)
-        )
-        accepted = lookup_join(
-            records.where("position > 0"), refused.projected("file_name"), ["file_name"], "left_anti", "position"
-        )
-        store.append(IMPORTED_ROWS, with_search_vectors(accepted.drop("problem"), stop_words))
+        refused = measure(store.append(REFUSED_FILES, refusals(records)).select("file_name"))
+        body = records.where(F.col("position") > 0).drop("problem")
+        accepted = with_search_vectors(lookup_join(body, refused, ["file_name"], "left_anti", ["position"]), stop_words)
+        concurrently(spark, lambda: store.append(IMPORTED_ROWS, accepted), lambda: mark_seen(store, records))
     store.publish()
     return store
 
@@ -85,5 +82,6 @@ def unseen_files(store: Store, files: DataFrame) -> DataFrame:
     return files.join(store.read(SEEN_FILES, "file_name string"), "file_name", "left_anti")
 
 
-def mark_seen(store: Store, files: DataFrame) -> None:
-    store.append(SEEN_FILES, files.selectExpr("file_name"))
+def mark_seen(store: Store, contents: DataFrame) -> None:
+    """Record the files that these rows came from as dealt with."""
+    store.append(SEEN_FILES, contents.select("file_name").distinct())

@@ -5,21 +5,21 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from dossier import schema
-from dossier.operators.index import answers, full_text_requests, index_matches, postings
+from dossier.operators.index import answers, full_text_requests, index_matches, posting_lists
 from dossier.operators.patterns import pattern_matches, pattern_requests
 from dossier.sources.inputs import read_parquet
 from dossier.sources.search_index import SearchIndex
 from dossier.sources.store import Store
-from dossier.sources.wide_table import read_searchable, read_wide
+from dossier.sources.wide_table import read_wide
 
 MATCHES = "matches"
 
 
 def build_index(spark: SparkSession, target: str, index: str, stop_words: Collection[str]) -> DataFrame:
-    """Index the documents and skills of the wide table, replacing any earlier index. Returns the postings."""
+    """Index the documents and skills of the wide table, replacing any earlier index. Returns its lists."""
     store = SearchIndex(spark, index)
-    store.rebuild(postings(read_searchable(spark, target, stop_words), stop_words))
-    return store.postings()
+    store.rebuild(posting_lists(read_wide(spark, target), stop_words))
+    return store.lists()
 
 
 def run_text_searches(
@@ -27,7 +27,7 @@ def run_text_searches(
 ) -> DataFrame:
     """Answer the full-text requests from the index. Publishes all matching keys and returns a row per request."""
     saved = full_text_requests(read_parquet(spark, requests, schema.SEARCH_REQUESTS))
-    matches = index_matches(SearchIndex(spark, index).postings(), saved, stop_words)
+    matches = index_matches(SearchIndex(spark, index).lists(), saved, stop_words)
     return answers(saved, _publish(spark, results, matches))
 
 

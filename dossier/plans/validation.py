@@ -4,13 +4,15 @@ from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dossier import schema
 from dossier.operators import quality, rankings
+from dossier.operators.search import with_search_coverage
 from dossier.session import concurrently
 from dossier.sources.inputs import read_parquet
 from dossier.sources.store import Store
-from dossier.sources.wide_table import read_searchable, read_wide
+from dossier.sources.wide_table import read_wide
 
 TABLE_COUNTS = (
     "missing_essential",
@@ -23,11 +25,21 @@ TABLE_COUNTS = (
     "without_search_text",
 )
 
+# The reports that need only the wide table, by the name under which they are published.
+TABLE_REPORTS = {
+    "nameless_rows": quality.nameless_rows,
+    "work_experience": quality.work_experience_rows,
+    "top_skills": rankings.top_skills,
+    "top_companies": rankings.top_companies,
+    "top_locations": rankings.top_locations,
+    "completeness": quality.completeness,
+}
+
 
 def validate(spark: SparkSession, source: str, target: str, reports: str, stop_words: Collection[str]) -> DataFrame:
     """Publish the counts, listings and rankings as one set of tables at ``reports``. Returns the counts.
 
-    The reports run side by side, each reading only its own columns, and the source is parsed once.
+    The reports run side by side, each reading only its own columns.
     """
     profiles, rows = read_parquet(spark, source, schema.SOURCE), read_wide(spark, target)
     store = Store(spark, reports)
@@ -35,21 +47,15 @@ def validate(spark: SparkSession, source: str, target: str, reports: str, stop_w
     def write_counts() -> DataFrame:
         missing = store.replace("missing_rows", quality.missing_rows(profiles, rows))
         totals = quality.side_by_side(
-            profiles.selectExpr("count(profile) AS source_count"),
-            missing.selectExpr("count(*) AS missing_count"),
-            quality.measure_table(read_searchable(spark, target, stop_words), "total_profiles", *TABLE_COUNTS),
+            quality.source_against_target(profiles, rows),
+            missing.agg(F.count("*").alias("missing_count")),
+            quality.measure_table(with_search_coverage(rows, stop_words), *TABLE_COUNTS),
         )
-        comparison = ("source_count", "total_profiles AS target_count", "source_count - total_profiles AS difference")
-        return store.replace("counts", totals.selectExpr(*comparison, "missing_count", *TABLE_COUNTS))
-
-    listings = {
-        "nameless_rows": quality.nameless_rows(rows),
-        "work_experience": quality.work_experience_rows(rows),
-        "top_skills": rankings.top_skills(rows),
-        "top_companies": rankings.top_companies(rows),
-        "top_locations": rankings.top_locations(rows),
-        "completeness": quality.completeness(rows),
-    }
-    counts, *_ = concurrently(spark, write_counts, *(partial(store.replace, *listing) for listing in listings.items()))
+        return store.replace("counts", totals)
+
+    def write_report(name: str) -> None:
+        store.replace(name, TABLE_REPORTS[name](rows))
+
+    counts, *_ = concurrently(spark, write_counts, *(partial(write_report, name) for name in TABLE_REPORTS))
     store.publish()
     return counts

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from dossier import schema
 from dossier.functions.measures import time_literal
 from dossier.operators.embedding import hashed_embedding
-from dossier.operators.queue import PENDING
-from dossier.operators.skew import join_on_key
+from dossier.operators.merge import with_keys
+from dossier.operators.queue import pending_jobs
+from dossier.operators.skew import lookup_join, measure
 from dossier.schema import KEY
 from dossier.session import utc_now
 from dossier.sources.store import Store
@@ -38,38 +39,34 @@ def work_off_queue(
     ``embedding`` to wide rows. Returns a row per profile worked on: ``status``, ``jobs_closed`` and ``embedding``.
     """
     store, moment = Store(spark, destination), time_literal(now or utc_now())
-    pending = jobs.where(f"status = '{PENDING}'").join(store.read(CLOSED_JOBS, schema.JOBS), "job_id", "left_anti")
-    pending = pending.selectExpr("job_id", f"profile_id AS {KEY}", "created_at")
-
-    due = join_on_key(read_wide(spark, target), pending.selectExpr(KEY).distinct(), "left_semi").dropDuplicates([KEY])
-    embedded = embed(due).selectExpr(
-        f"{KEY} AS profile_id",
-        "CAST(embedding AS array<float>)",
-        f"{moment} AS embedded_at",
-        f"{store.version + 1} AS run",
+    pending = pending_jobs(jobs).join(store.read(CLOSED_JOBS, schema.JOBS), "job_id", "left_anti")
+
+    due = with_keys(read_wide(spark, target), pending.withColumnRenamed("profile_id", KEY)).dropDuplicates([KEY])
+    embedded = embed(due).select(
+        F.col(KEY).alias("profile_id"),
+        F.col("embedding").cast("array<float>"),
+        moment.alias("embedded_at"),
+        F.lit(store.version + 1).alias("run"),
     )
     vectors = store.append(VECTORS, embedded, merge=_newest)
 
-    outcomes = join_on_key(pending, vectors.selectExpr(f"profile_id AS {KEY}", "true AS found"), "left").selectExpr(
-        "job_id",
-        f"{KEY} AS profile_id",
-        "IF(found, 'completed', 'failed') AS status",
-        "created_at",
-        f"{moment} AS updated_at",
+    found = lookup_join(pending, measure(vectors.select("profile_id", "run")), ["profile_id"], "left", ["job_id"])
+    status = F.when(F.isnotnull("run"), "completed").otherwise("failed").alias("status")
+    closed = store.append(
+        CLOSED_JOBS, found.select("job_id", "profile_id", status, "created_at", moment.alias("updated_at"))
     )
-    closed = store.append(CLOSED_JOBS, outcomes)
-    message = "IF(status = 'completed', 'Vector stored', 'Profile not found') AS message"
-    store.append(WORKER_LOG, closed.selectExpr("job_id", message, "updated_at AS created_at"))
+    message = F.when(F.col("status") == "completed", "Vector stored").otherwise("Profile not found")
+    store.append(WORKER_LOG, closed.select("job_id", message.alias("message"), moment.alias("created_at")))
     store.publish()
 
-    per_profile = closed.groupBy("profile_id", "status").agg(F.expr("count(*) AS jobs_closed"))
-    return per_profile.join(vectors.selectExpr("profile_id", "embedding"), "profile_id", "left")
+    per_profile = closed.groupBy("profile_id", "status").agg(F.count("*").alias("jobs_closed"))
+    return per_profile.join(vectors.select("profile_id", "embedding"), "profile_id", "left")
 
 
 def queue_state(spark: SparkSession, jobs: DataFrame, destination: str) -> DataFrame:
     """The queue with the worker's verdicts in place of the jobs it has closed."""
     closed = Store(spark, destination).read(CLOSED_JOBS, schema.JOBS)
-    return jobs.join(closed, "job_id", "left_anti").selectExpr(*closed.columns).union(closed)
+    return jobs.join(closed, "job_id", "left_anti").select(*closed.columns).unionByName(closed)
 
 
 def current_vectors(spark: SparkSession, destination: str) -> DataFrame:
@@ -78,5 +75,5 @@ def current_vectors(spark: SparkSession, destination: str) -> DataFrame:
 
 
 def _newest(vectors: DataFrame) -> DataFrame:
-    newest = vectors.groupBy("profile_id").agg(F.expr("max_by(struct(embedding, embedded_at, run), run) AS newest"))
-    return newest.selectExpr("profile_id", "newest.*")
+    newest = F.max_by(F.struct("embedding", "embedded_at", "run"), "run").alias("newest")
+    return vectors.groupBy("profile_id").agg(newest).select("profile_id", "newest.*")

@@ -5,6 +5,7 @@ from dataclasses import asdict
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dossier.operators.catalog import Backups
 from dossier.operators.reconcile import compare_with_backup
@@ -28,7 +29,7 @@ def backup_create(spark: SparkSession, data_dir: str, now: datetime = EXPORTED_A
     location = scratch_folder(spark, "backups")
     name, count = backups.create_backup(spark, table_location(data_dir, "profiles_flat"), location, now)
     written = BackupStore(spark, location).read(name, BACKUP_ROWS)
-    return written.selectExpr("backup_name", f"{count}L AS record_count", *WIDE_COLUMNS)
+    return written.select("backup_name", F.lit(count).cast("bigint").alias("record_count"), *WIDE_COLUMNS)
 
 
 def backup_restore(
@@ -41,7 +42,8 @@ def backup_restore(
     except backups.UnknownBackup as refusal:
         log.warning("%s", refusal)
         return empty_frame(spark, f"{WIDE}, previous_count bigint")
-    return read_wide(spark, target).selectExpr(*WIDE_COLUMNS, f"{done.previous_count}L AS previous_count")
+    previous_count = F.lit(done.previous_count).cast("bigint").alias("previous_count")
+    return read_wide(spark, target).select(*WIDE_COLUMNS, previous_count)
 
 
 def emergency_restore(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def recover_to_time(spark: SparkSession, data_dir: str, moment: datetime = datet
     feed, target = table_location(data_dir, "profile_changes"), scratch_folder(spark, "wide")
     stop_words = stop_words_of(spark, data_dir)
     recovered = backups.recover_to_time(spark, _given(spark, data_dir), feed, moment, target, stop_words)
-    return recovered.selectExpr(*TEXT_COLUMNS, "last_seq")
+    return recovered.select(*TEXT_COLUMNS, "last_seq")
 
 
 def backup_list(spark: SparkSession, data_dir: str) -> DataFrame:

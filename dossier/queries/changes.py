@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dossier.operators import history, identity, statistics
-from dossier.plans.load import apply_backlog
+from dossier.plans.catch_up import apply_backlog
 from dossier.queries.workspace import working_table
 from dossier.schema import TEXT_COLUMNS
 from dossier.session import scratch_folder
@@ -22,14 +22,14 @@ def _changes_and_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 def sync_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table after the stream of inserts, updates and deletes, with the change that last wrote each row."""
     synced = sync.sync(spark, _feed(data_dir), working_table(spark, data_dir), stop_words_of(spark, data_dir))
-    return synced.selectExpr(*TEXT_COLUMNS, "last_seq")
+    return synced.select(*TEXT_COLUMNS, "last_seq")
 
 
 def load_then_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table after going live from nothing: a load of the source, then the stream of changes."""
     source, target = table_location(data_dir, "profiles"), scratch_folder(spark, "wide")
     synced = sync.load_then_sync(spark, source, _feed(data_dir), target, stop_words_of(spark, data_dir))
-    return synced.selectExpr(*TEXT_COLUMNS, "last_seq")
+    return synced.select(*TEXT_COLUMNS, "last_seq")
 
 
 def sync_outcome_log(spark: SparkSession, data_dir: str) -> DataFrame:

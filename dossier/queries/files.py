@@ -1,9 +1,10 @@
 """Queries that export the wide table to files or take delivered files in."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dossier.operators.flatten import flatten
-from dossier.operators.screening import USABLE, screen
+from dossier.operators.flatten import scalar
+from dossier.operators.screening import is_usable, screen
 from dossier.plans import exchange
 from dossier.queries.workspace import landing_folder
 from dossier.schema import KEY, SOURCE, TEXT_COLUMNS, WIDE
@@ -24,7 +25,7 @@ def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports the wide table as compressed JSON and returns the rows read back, with the number written."""
     target = table_location(data_dir, "profiles_flat")
     folder, count = exchange.export_json(spark, target, scratch_folder(spark, "json"))
-    return read_json(spark, folder).selectExpr("*", f"{count}L AS record_count")
+    return read_json(spark, folder).withColumn("record_count", F.lit(count).cast("bigint"))
 
 
 def import_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +34,9 @@ def import_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     store = exchange.import_csv(spark, landing, destination, stop_words_of(spark, data_dir))
     imported = store.read(exchange.IMPORTED_ROWS, f"file_name string, position int, {WIDE}")
     refused = store.read(exchange.REFUSED_FILES, "file_name string")
-    return imported.selectExpr("file_name", "position", "'imported' AS status", *TEXT_COLUMNS).unionByName(
-        refused.selectExpr("file_name", "0 AS position", "'refused' AS status"), allowMissingColumns=True
-    )
+    records = imported.select("file_name", "position", F.lit("imported").alias("status"), *TEXT_COLUMNS)
+    refusals = refused.withColumns({"position": F.lit(0), "status": F.lit("refused")})
+    return records.unionByName(refusals, allowMissingColumns=True)
 
 
 def ingest_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,16 +45,9 @@ def ingest_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
     store = exchange.ingest_dumps(spark, landing, scratch_folder(spark, "source"))
     source = store.read(exchange.PROFILES, f"file_name string, position int, {SOURCE}")
     refused = store.read(exchange.REFUSED_FILES, "file_name string, label string, reason string")
-    elements = flatten(screen(source)).selectExpr(
-        "file_name",
-        "position",
-        KEY,
-        "status",
-        f"IF({USABLE}, full_name, NULL) AS full_name",
-        "label",
-        "full_json AS profile",
-    )
-    bad_files = refused.selectExpr("file_name", "0 AS position", "reason AS status", "label")
+    full_name = F.when(is_usable(), scalar("full_name")).alias("full_name")
+    elements = screen(source).select("file_name", "position", KEY, "status", full_name, "label", "profile")
+    bad_files = refused.withColumn("position", F.lit(0)).withColumnRenamed("reason", "status")
     return elements.unionByName(bad_files, allowMissingColumns=True)
 
 
@@ -61,4 +55,4 @@ def dump_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table kept from a watched folder of dump files: each key's newest document and where it came from."""
     landing, target = landing_folder(spark, data_dir, "profile_dumps"), scratch_folder(spark, "wide")
     rows = watch_dumps(spark, landing, target, stop_words_of(spark, data_dir))
-    return rows.selectExpr(*TEXT_COLUMNS, "last_dump.file_name", "last_dump.position")
+    return rows.select(*TEXT_COLUMNS, "last_dump.file_name", "last_dump.position")

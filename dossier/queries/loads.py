@@ -14,13 +14,13 @@ def bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table after the whole source is upserted into it, with what happened to each row."""
     source, target = table_location(data_dir, "profiles"), working_table(spark, data_dir)
     loaded = load.bulk_load(spark, source, target, stop_words_of(spark, data_dir), EXPORTED_AT)
-    return loaded.selectExpr(*TEXT_COLUMNS, "action")
+    return loaded.select(*TEXT_COLUMNS, "action")
 
 
 def bulk_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """A wide table built from the source alone: the first load, or a full refresh."""
     source, target = table_location(data_dir, "profiles"), scratch_folder(spark, "wide")
-    return load.rebuild(spark, source, target, stop_words_of(spark, data_dir), EXPORTED_AT).selectExpr(*TEXT_COLUMNS)
+    return load.rebuild(spark, source, target, stop_words_of(spark, data_dir), EXPORTED_AT).select(*TEXT_COLUMNS)
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,14 +33,14 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table after rows loaded without a label have taken theirs from the source."""
     source, target = table_location(data_dir, "profiles"), working_table(spark, data_dir)
-    return load.backfill_labels(spark, source, target, EXPORTED_AT).selectExpr(*TEXT_COLUMNS, "backfilled")
+    return load.backfill_labels(spark, source, target, EXPORTED_AT).select(*TEXT_COLUMNS, "backfilled")
 
 
 def upsert_partial(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table after hand edits have set names and documents and left the other columns alone."""
     edits, target = table_location(data_dir, "profile_edits"), working_table(spark, data_dir)
     edited = load.apply_edits(spark, edits, target, stop_words_of(spark, data_dir), EXPORTED_AT)
-    return edited.selectExpr(*TEXT_COLUMNS, "action")
+    return edited.select(*TEXT_COLUMNS, "action")
 
 
 def reconcile_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,4 +52,4 @@ def reconcile_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table after a gap in the sync is repaired: the source upserted, and what it lacks deleted."""
     source, target = table_location(data_dir, "profiles"), working_table(spark, data_dir)
     repaired = load.repair(spark, source, target, stop_words_of(spark, data_dir), EXPORTED_AT)
-    return repaired.selectExpr(*TEXT_COLUMNS, "action")
+    return repaired.select(*TEXT_COLUMNS, "action")

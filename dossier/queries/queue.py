@@ -12,8 +12,7 @@ from dossier.streaming.logs import queue_vector_jobs
 
 def vector_queue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job, log message and notification that the stream writes for every synced change."""
-    queued = queue_vector_jobs(spark, table_location(data_dir, "profile_changes"), scratch_folder(spark, "queue"))
-    return queued.selectExpr("seq", "* EXCEPT (seq)")
+    return queue_vector_jobs(spark, table_location(data_dir, "profile_changes"), scratch_folder(spark, "queue"))
 
 
 def queue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

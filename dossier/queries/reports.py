@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dossier.operators import labels, quality, rankings, statistics
-from dossier.operators.search import with_search_vectors
+from dossier.operators.search import with_search_coverage
 from dossier.plans.validation import validate
 from dossier.queries.workspace import EXPORTED_AT
 from dossier.schema import KEY
@@ -18,8 +18,8 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "profiles_flat")
 
 
-def _searchable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_search_vectors(_rows(spark, data_dir), stop_words_of(spark, data_dir))
+def _with_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_search_coverage(_rows(spark, data_dir), stop_words_of(spark, data_dir))
 
 
 def validation_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def validation_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restore_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five pass, warn or fail checks, to run after a restore."""
-    return quality.integrity_checks(_searchable(spark, data_dir))
+    return quality.integrity_checks(_with_coverage(spark, data_dir))
 
 
 def dq_source_target(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def dq_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_search_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many wide rows a full-text search can find at all."""
     coverage = ("total_profiles", "with_search_text", "without_search_text")
-    return quality.measure_table(_searchable(spark, data_dir), *coverage)
+    return quality.measure_table(_with_coverage(spark, data_dir), *coverage)
 
 
 def top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_filter(spark: SparkSession, data_dir: str, label: str = "Platform hiring round") -> DataFrame:
     """All profiles of one batch."""
-    return _rows(spark, data_dir).where(F.col("label") == label).selectExpr(KEY, "full_name", "current_title", "label")
+    return _rows(spark, data_dir).where(F.col("label") == label).select(KEY, "full_name", "current_title", "label")
 
 
 def label_suggest(spark: SparkSession, data_dir: str) -> DataFrame:

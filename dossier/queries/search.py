@@ -1,13 +1,15 @@
 """Search queries over the wide table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dossier.functions.text import lexeme_positions, lexemes
-from dossier.operators.index import key_summary
+from dossier.functions.text import lexeme_positions
+from dossier.operators import search
+from dossier.operators.index import lexeme_summary
 from dossier.operators.rankings import facets
-from dossier.operators.search import contains_text, has_phrase, has_words, with_search_vectors
+from dossier.operators.search import Words
 from dossier.plans.search import build_index, run_pattern_searches, run_text_searches
-from dossier.schema import KEY
+from dossier.schema import KEY, SEARCH_VECTOR
 from dossier.session import scratch_folder
 from dossier.sources.inputs import read_table, stop_words_of, table_location
 from dossier.streaming.views import maintain_index
@@ -19,81 +21,71 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "profiles_flat")
 
 
-def _hits(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
-    stop_words = stop_words_of(spark, data_dir)
-    return with_search_vectors(_rows(spark, data_dir), stop_words).where(has_words(query, stop_words))
+def _hits(spark: SparkSession, data_dir: str, query: Words) -> DataFrame:
+    return search.search_documents(_rows(spark, data_dir), query, stop_words_of(spark, data_dir))
 
 
 def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profile's English search vector: the distinct stems of its whole document, without stop words."""
-    searchable = with_search_vectors(_rows(spark, data_dir), stop_words_of(spark, data_dir))
-    return searchable.selectExpr(KEY, "search_vector AS lexemes")
+    searchable = search.with_search_vectors(_rows(spark, data_dir), stop_words_of(spark, data_dir))
+    return searchable.select(KEY, F.col(SEARCH_VECTOR).alias("lexemes"))
 
 
 def search_vectors_full_grammar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search vectors with word positions, in which mail addresses, URLs, versions and compounds are tokens too."""
     vector = lexeme_positions("full_json", stop_words_of(spark, data_dir))
-    return _rows(spark, data_dir).withColumn("vector", vector).selectExpr(
-        KEY, "vector.lexeme AS lexemes", "vector.positions AS positions"
-    )
+    positioned = _rows(spark, data_dir).withColumn("vector", vector)
+    return positioned.select(KEY, F.col("vector.lexeme").alias("lexemes"), "vector.positions")
 
 
 def search_fulltext(spark: SparkSession, data_dir: str, query: str = "software engineer postgresql") -> DataFrame:
     """Profiles whose document holds all words of the query, in any order and inflection."""
-    return _hits(spark, data_dir, query).selectExpr(*HIT_COLUMNS)
+    return _hits(spark, data_dir, Words(query)).select(*HIT_COLUMNS)
 
 
 def search_phrase(spark: SparkSession, data_dir: str, phrase: str = "software engineer") -> DataFrame:
     """Profiles whose document holds the words next to each other, which a search for all of them can't tell."""
-    stop_words = stop_words_of(spark, data_dir)
-    positioned = _rows(spark, data_dir).withColumn("vector", lexeme_positions("full_json", stop_words))
-    return positioned.where(has_phrase(phrase, stop_words, "vector")).selectExpr(*HIT_COLUMNS)
+    return search.search_phrase(_rows(spark, data_dir), phrase, stop_words_of(spark, data_dir)).select(*HIT_COLUMNS)
 
 
 def search_boolean(spark: SparkSession, data_dir: str) -> DataFrame:
     """A search that combines words with and, or and not: Python or JavaScript engineers who aren't trainees."""
-    stop_words = stop_words_of(spark, data_dir)
-    python, javascript, engineer, trainee = (
-        has_words(word, stop_words) for word in ("python", "javascript", "engineer", "trainee")
-    )
-    searchable = with_search_vectors(_rows(spark, data_dir), stop_words)
-    return searchable.where((python | javascript) & engineer & ~trainee).selectExpr(*HIT_COLUMNS)
+    query = Words(all_of="engineer", any_of="python javascript", none_of="trainee")
+    return _hits(spark, data_dir, query).select(*HIT_COLUMNS)
 
 
 def search_facets(spark: SparkSession, data_dir: str, query: str = "software engineer") -> DataFrame:
     """The hits of a full-text search broken down by company, location and skill."""
-    return facets(_hits(spark, data_dir, query))
+    return facets(_hits(spark, data_dir, Words(query)))
 
 
 def search_skills_fts(spark: SparkSession, data_dir: str, query: str = "JavaScript") -> DataFrame:
     """Profiles whose skills hold the query as whole words."""
-    stop_words = stop_words_of(spark, data_dir)
-    matches = has_words(query, stop_words, lexemes("skills", stop_words))
-    return _rows(spark, data_dir).where(matches).selectExpr(KEY, "full_name", "skills")
+    found = search.search_column(_rows(spark, data_dir), "skills", Words(query), stop_words_of(spark, data_dir))
+    return found.select(KEY, "full_name", "skills")
 
 
 def search_company(spark: SparkSession, data_dir: str, text: str = "quorvanix") -> DataFrame:
     """Profiles whose current company contains the text, in any case."""
-    return _rows(spark, data_dir).where(contains_text("current_company", text)).selectExpr(*HIT_COLUMNS)
+    return search.search_substring(_rows(spark, data_dir), "current_company", text).select(*HIT_COLUMNS)
 
 
 def search_skills_like(spark: SparkSession, data_dir: str, text: str = "JavaScript") -> DataFrame:
     """Profiles whose skills contain the text, in any case and also inside a longer word."""
-    found = _rows(spark, data_dir).where(contains_text("skills", text))
-    return found.selectExpr(KEY, "full_name", "current_company", "skills")
+    found = search.search_substring(_rows(spark, data_dir), "skills", text)
+    return found.select(KEY, "full_name", "current_company", "skills")
 
 
 def search_location(spark: SparkSession, data_dir: str, text: str = "New Velmarsk") -> DataFrame:
     """Profiles whose location contains the text, in any case."""
-    found = _rows(spark, data_dir).where(contains_text("location", text))
-    return found.selectExpr(KEY, "full_name", "current_title", "location")
+    found = search.search_substring(_rows(spark, data_dir), "location", text)
+    return found.select(KEY, "full_name", "current_title", "location")
 
 
 def search_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the index over documents and skills, and returns each lexeme's profile count and range of keys."""
     target, index = table_location(data_dir, "profiles_flat"), scratch_folder(spark, "index")
-    postings = build_index(spark, target, index, stop_words_of(spark, data_dir))
-    return key_summary(postings, "field", "lexeme", count="profile_count")
+    return lexeme_summary(build_index(spark, target, index, stop_words_of(spark, data_dir)))
 
 
 def search_by_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,5 +106,5 @@ def search_index_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keeps the document index current through the change feed, and returns each lexeme's count and range of keys."""
     feed, target = table_location(data_dir, "profile_changes"), table_location(data_dir, "profiles_flat")
     index = scratch_folder(spark, "index")
-    postings = maintain_index(spark, feed, target, index, stop_words_of(spark, data_dir), fields=["document"])
-    return key_summary(postings, "lexeme", count="profile_count")
+    lists = maintain_index(spark, feed, target, index, stop_words_of(spark, data_dir), fields=["document"])
+    return lexeme_summary(lists).drop("field")

@@ -10,17 +10,18 @@ WIDE_COLUMNS = (*TEXT_COLUMNS, *TIME_COLUMNS)
 
 WIDE = ", ".join([f"{name} string" for name in TEXT_COLUMNS] + [f"{name} timestamp_ntz" for name in TIME_COLUMNS])
 
-# A stored row also says which change, or which element of which dump file, last wrote it.
+# A stored row also has a search vector, and says which change, or which element of which dump file, last wrote it.
+SEARCH_VECTOR = "search_vector"
 ORIGIN = "last_seq bigint, last_dump struct<landed_at timestamp_ntz, file_name string, position int>"
 ORIGIN_COLUMNS = ("last_seq", "last_dump")
-STORED = f"{WIDE}, search_vector array<string>, {ORIGIN}"
-STORED_COLUMNS = (*WIDE_COLUMNS, "search_vector", *ORIGIN_COLUMNS)
+STORED = f"{WIDE}, {SEARCH_VECTOR} array<string>, {ORIGIN}"
 
 SOURCE = "id string, profile string, label string"
 CHANGES = (
     "seq bigint, op string, id string, old_id string, profile string, label string, "
     "changed_at timestamp_ntz, logged_at timestamp_ntz"
 )
+CHANGE_COLUMNS = tuple(column.split()[0] for column in CHANGES.split(", "))
 EDITS = "edit_id bigint, original_id string, full_name string, full_json string, edited_at timestamp_ntz"
 DUMP_FILES = "file_name string, label string, landed_at timestamp_ntz, content string"
 CSV_FILES = "file_name string, content string"

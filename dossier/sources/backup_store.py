@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dossier.functions.measures import time_literal
+from dossier.functions.measures import as_utc, time_literal
 from dossier.operators.catalog import BACKUP_PREFIX, Backups, backup_name
 from dossier.schema import BACKUP_CATALOG, BACKUP_ROWS, WIDE_COLUMNS
 from dossier.session import concurrently
@@ -19,6 +19,7 @@ class BackupStore(Store):
     """A backup and its catalog entry appear in the same version, so an unfinished backup is never listed."""
 
     def backups(self) -> Backups:
+        """The catalog and the rows of all backups."""
         parts = [part for name in self.names() if name != CATALOG for part in self.locations(name)]
         rows = self.spark.read.schema(BACKUP_ROWS).parquet(*parts) if parts else self.read(UNLISTED, BACKUP_ROWS)
         return Backups(self.read(CATALOG, BACKUP_CATALOG), rows)
@@ -28,12 +29,12 @@ class BackupStore(Store):
         name = backup_name(taken_at)
         if self.has(CATALOG) and self.backups().lists(name):
             return name, self.read(name, BACKUP_ROWS).count()
-        count = self.replace(name, rows.selectExpr(f"'{name}' AS backup_name", *WIDE_COLUMNS)).count()
-        entry = self.spark.sql(
-            f"""SELECT '{name}' AS table_name,
-                       'Backup of profiles_flat created on {taken_at:%Y-%m-%d %H:%M:%S}' AS description,
-                       {time_literal(taken_at)} AS created_at,
-                       {count}L AS record_count"""
+        count = self.replace(name, rows.select(F.lit(name).alias("backup_name"), *WIDE_COLUMNS)).count()
+        entry = self.spark.range(1, numPartitions=1).select(
+            F.lit(name).alias("table_name"),
+            F.lit(f"Backup of profiles_flat created on {as_utc(taken_at):%Y-%m-%d %H:%M:%S}").alias("description"),
+            time_literal(taken_at).alias("created_at"),
+            F.lit(count).cast("bigint").alias("record_count"),
         )
         self.append(CATALOG, entry)
         self.publish()
@@ -41,7 +42,7 @@ class BackupStore(Store):
 
     def copy_from(self, backups: Backups) -> None:
         """Fill a new store from backups kept in one table, splitting them into folders in one pass with no shuffle."""
-        names = [entry.table_name for entry in backups.entries().selectExpr("table_name").collect()]
+        names = [entry.table_name for entry in backups.entries().select("table_name").collect()]
         slot = F.coalesce(F.array_position(F.lit(names).cast("array<string>"), F.col("backup_name")), F.lit(0))
         part = self.new_part("copied")
         concurrently(

@@ -6,11 +6,11 @@ instead, because that reader quietly repairs broken quoting where an import has
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dossier.functions.documents import with_document
-from dossier.schema import KEY, TEXT_COLUMNS, TIME_COLUMNS, WIDE, WIDE_COLUMNS
+from dossier.functions.documents import DOCUMENT, with_document
+from dossier.schema import KEY, TIME_COLUMNS, WIDE, WIDE_COLUMNS
 
 _DIALECT = {
     "header": "true",
@@ -31,75 +31,86 @@ _FIELD = r'\G,("(?:[^"]++|"")*+"|[^",\r\n]*+)'
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    writer = rows.selectExpr(*WIDE_COLUMNS).write
+    """Write wide rows into a new folder, as files that each begin with a header."""
+    writer = rows.select(*WIDE_COLUMNS).write
     writer.options(**_DIALECT, nullValue="", emptyValue='""', maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark reads any text equal to its null marker as null, so the marker is set to one that no data holds."""
+    """Read what ``write_csv`` wrote.
+
+    Spark reads any text equal to its null marker as null, so the marker is set to one that no data holds.
+    """
     reader = spark.read.schema(WIDE).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return reader.csv(folder, nullValue=uuid.uuid4().hex)
 
 
-def _fields(record: str) -> str:
-    return f"regexp_extract_all(concat(',', {record}), r'{_FIELD}')"
-
-
-def _values(fields: str) -> str:
-    unquoted = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
-    return f"""transform({fields}, field -> IF(startswith(field, '"'), {unquoted}, nullif(field, '')))"""
-
-
 def parse_csv_files(files: DataFrame) -> DataFrame:
     """One row per record of each file's ``content``: ``position`` (0 is the header), the wide columns, ``problem``.
 
     A file's own task only finds the record ends and reads the header. The records are dealt out across tasks
     before they are parsed and checked.
     """
-    known = f"array({', '.join(map(repr, WIDE_COLUMNS))})"
-    header_problem = f"""CASE
-        WHEN header IS NULL THEN 'empty_file'
-        WHEN size(array_except(header, {known})) > 0 THEN 'unknown_column'
-        WHEN size(array_distinct(header)) < size(header) THEN 'repeated_column'
-    END"""
-    records = (
-        files.selectExpr("file_name", f"regexp_extract_all(content, r'{_RECORD}', 0) AS records")
-        .selectExpr("*", f"{_values(_fields('get(records, 0)'))} AS header")
-        .selectExpr("*", f"{header_problem} AS header_problem")
-        .selectExpr(
-            "* EXCEPT (records)", "posexplode(IF(header_problem IS NULL, records, array(''))) AS (position, record)"
-        )
-        .repartition("file_name", "position")
-        .selectExpr("*", f"{_fields('record')} AS fields")
-        .selectExpr("*", f"{_values('fields')} AS cells", "array_join(fields, ',') AS understood")
+    records = _split_records(files).repartition("file_name", "position").withColumn("fields", _fields(F.col("record")))
+
+    def cell(name: str) -> Column:
+        return F.get("cells", F.array_position("header", name).cast("int") - 1)
+
+    # The fields that the pattern understood must make up the whole record.
+    understood = F.array_join("fields", ",")
+    leftover = F.substr("record", F.length(understood) + 1)
+    problem = (
+        F.when(~leftover.isin("", "\n", "\r\n"), "broken_quoting")
+        .when(F.size("fields") != F.size("header"), "wrong_field_count")
+        .when(F.isnotnull("full_json") & F.isnull(DOCUMENT), "malformed_json")
     )
-
-    def cell(name: str) -> str:
-        return f"get(cells, CAST(array_position(header, '{name}') AS int) - 1)"
-
-    problem = r"""CASE
-        WHEN header_problem IS NOT NULL THEN header_problem
-        WHEN record NOT IN (understood, concat(understood, '\n'), concat(understood, '\r\n')) THEN 'broken_quoting'
-        WHEN size(fields) != size(header) THEN 'wrong_field_count'
-        WHEN full_json IS NOT NULL AND doc IS NULL THEN 'malformed_json'
-    END"""
-    named = records.selectExpr(
-        "*",
-        *(f"{cell(name)} AS {name}" for name in TEXT_COLUMNS),
-        *(f"try_cast({cell(name)} AS timestamp_ntz) AS {name}" for name in TIME_COLUMNS),
+    named = records.withColumn("cells", _values(F.col("fields"))).withColumns(
+        {name: cell(name).try_cast("timestamp_ntz") if name in TIME_COLUMNS else cell(name) for name in WIDE_COLUMNS}
+    )
+    return with_document(named, "full_json").select(
+        "file_name", "position", *WIDE_COLUMNS, F.coalesce("header_problem", problem).alias("problem")
     )
-    return with_document(named, "full_json").selectExpr("file_name", "position", *WIDE_COLUMNS, f"{problem} AS problem")
 
 
 def refusals(records: DataFrame) -> DataFrame:
     """The files that can't be imported, each with the ``reason`` and ``position`` of a record that is at fault."""
     repeated = (
-        records.where(f"position > 0 AND problem IS NULL AND {KEY} IS NOT NULL")
+        records.where((F.col("position") > 0) & F.isnull("problem") & F.isnotnull(KEY))
         .groupBy("file_name", KEY)
-        .agg(F.expr("count(*) AS records"), F.expr("max(position) AS position"))
-        .where("records > 1")
+        .agg(F.count("*").alias("records"), F.max("position").alias("position"))
+        .where(F.col("records") > 1)
+        .select("file_name", "position", F.lit("repeated_key").alias("reason"))
     )
-    faults = records.where("problem IS NOT NULL").selectExpr("file_name", "position", "problem AS reason")
-    faults = faults.union(repeated.selectExpr("file_name", "position", "'repeated_key'"))
-    first = faults.groupBy("file_name").agg(F.expr("min(struct(position, reason)) AS fault"))
-    return first.selectExpr("file_name", "fault.*")
+    faulty = records.where(F.isnotnull("problem")).select("file_name", "position", F.col("problem").alias("reason"))
+    faults = faulty.unionByName(repeated).groupBy("file_name")
+    return faults.agg(F.min("position").alias("position"), F.min_by("reason", "position").alias("reason"))
+
+
+def _split_records(files: DataFrame) -> DataFrame:
+    """Each raw ``record`` with its file's ``header``. A file with a ``header_problem`` gives just one empty record."""
+    header = F.col("header")
+    header_problem = (
+        F.when(header.isNull(), "empty_file")
+        .when(F.size(F.array_except(header, F.lit(list(WIDE_COLUMNS)))) > 0, "unknown_column")
+        .when(F.size(F.array_distinct(header)) < F.size(header), "repeated_column")
+    )
+    wanted = F.when(F.isnull("header_problem"), F.col("records")).otherwise(F.array(F.lit("")))
+    return (
+        files.select("file_name", F.regexp_extract_all("content", F.lit(_RECORD), 0).alias("records"))
+        .withColumn("header", _values(_fields(F.get("records", 0))))
+        .withColumn("header_problem", header_problem)
+        .select("file_name", "header", "header_problem", F.posexplode(wanted).alias("position", "record"))
+    )
+
+
+def _fields(record: Column) -> Column:
+    """The record's fields as they are written, up to the first that is malformed."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD))
+
+
+def _values(fields: Column) -> Column:
+    def value(field: Column) -> Column:
+        unquoted = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), unquoted).when(field != "", field)
+
+    return F.transform(fields, value)

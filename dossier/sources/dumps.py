@@ -1,26 +1,42 @@
 """Split JSON dump files, each an array of profile documents or a single one, into source rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from dossier.functions.documents import member, member_of, with_document
+from dossier.functions.documents import JSON_SPACE, allow_repeated_members, is_seal, member_of, sealed
 
-BAD_FILE = "position = 0"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def split_dumps(files: DataFrame) -> DataFrame:
     """One source row ``(id, profile)`` per element of each file's ``content``, with ``position`` from 1.
 
-    A file that isn't one complete JSON value gives a single row at position 0; nothing of it is salvaged. The
-    elements are then dealt out across tasks, so one huge file doesn't hold up the work on its documents.
+    A file that isn't one complete JSON value gives a single row at position 0; nothing of it is salvaged. Each
+    element is a variant of its own, since a whole file may exceed the size limit of one. The elements are dealt
+    out across tasks, so one huge file doesn't hold up the work on its documents.
     """
-    listed = f"coalesce({member(as_type='array<variant>')}, array({member(as_type='variant')}))"
-    elements = with_document(files, "content").selectExpr(
-        "* EXCEPT (content, doc)", "doc IS NULL AS is_bad", f"{listed} AS elements"
-    )
-    numbered = elements.selectExpr("* EXCEPT (elements)", "posexplode(elements) AS (offset, element)")
-    return numbered.repartition("file_name", "offset").selectExpr(
-        "* EXCEPT (is_bad, offset, element)",
-        "IF(is_bad, 0, offset + 1) AS position",
-        f"{member_of('element', '_id.$oid')} AS id",
-        "to_json(element) AS profile",
+    allow_repeated_members(files.sparkSession)
+    content, pair, element = F.col("content"), F.col("pair"), F.col("element")
+    is_array = content.rlike(rf"\A{JSON_SPACE}\[")
+    as_array = F.when(is_array, content).otherwise(F.concat(F.lit("["), content, F.lit("]")))
+    elements, seal = F.get(pair, 0), member_of(F.get(F.get(pair, 1), 0), as_type="bigint")
+    is_sound = is_seal(seal, as_array) & (is_array | (F.size(elements) == 1))
+    return (
+        files.withColumn("pair", F.from_json(sealed(as_array), "array<array<variant>>", _STRICT_JSON))
+        .select("*", F.posexplode(F.when(is_sound, elements).otherwise(F.array(F.lit(None)))).alias("offset", "element"))
+        .drop("content", "pair")
+        .repartition("file_name", "offset")
+        .withColumns(
+            {
+                "position": F.when(element.isNull(), 0).otherwise(F.col("offset") + 1),
+                "id": member_of(element, "_id.$oid"),
+                "profile": F.to_json(element),
+            }
+        )
+        .drop("offset", "element")
     )
+
+
+def is_bad_file() -> Column:
+    """Whether a row of ``split_dumps`` stands for a file that couldn't be read."""
+    return F.col("position") == 0

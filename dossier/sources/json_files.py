@@ -1,31 +1,35 @@
 """The wide table as compressed JSON Lines, with each row's document embedded as a JSON value.
 
-The document is spliced in as text and cut out again as text, so its numbers keep every digit.
+The document is spliced in as text, as the line's last member, and cut out again as text. So its numbers keep
+every digit, and it isn't serialized anew.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dossier.functions.documents import with_document
+from dossier.functions.documents import DOCUMENT, with_document
 from dossier.schema import WIDE, WIDE_COLUMNS
 
 # Compressed files can't be split for reading, so they are kept to a modest size.
 RECORDS_PER_FILE = 250_000
 
-_OPTIONS = """map('ignoreNullFields', 'false', 'timestampNTZFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")"""
+_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _PLAIN_COLUMNS = [name for name in WIDE_COLUMNS if name != "full_json"]
 _DOCUMENT_MEMBER = ',"full_json":'
 
 
 def write_json(rows: DataFrame, folder: str, compression: str = "gzip") -> None:
-    """Line breaks in valid JSON are mere spacing and become blanks. Text that isn't JSON is embedded as a string."""
-    parts = with_document(rows.selectExpr(*WIDE_COLUMNS), "full_json").selectExpr(
-        f"to_json(struct({', '.join(_PLAIN_COLUMNS)}), {_OPTIONS}) AS plain",
-        rf"""IF(doc IS NULL,
-                concat(',', substr(to_json(struct(full_json), {_OPTIONS}), 2)),
-                concat('{_DOCUMENT_MEMBER}', replace(replace(full_json, '\r', ' '), '\n', ' '), '}}')) AS closing""",
-    )
-    lines = parts.selectExpr("concat(left(plain, length(plain) - 1), closing)")
-    lines.write.option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder, compression=compression)
+    """Write wide rows into a new folder, one object per line.
+
+    Line breaks in valid JSON are mere spacing and become blanks. Text that isn't JSON is embedded as a string.
+    """
+    on_one_line = F.replace(F.replace("full_json", F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+    as_value = F.concat(F.lit(_DOCUMENT_MEMBER), on_one_line, F.lit("}"))
+    as_string = F.overlay(F.to_json(F.struct("full_json"), _OPTIONS), F.lit(","), 1)
+    opening = F.rtrim(F.to_json(F.struct(*_PLAIN_COLUMNS), _OPTIONS), F.lit("}"))
+    line = F.concat(opening, F.when(F.isnull(DOCUMENT), as_string).otherwise(as_value))
+    writer = with_document(rows, "full_json").select(line).write
+    writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder, compression=compression)
 
 
 def read_json(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,11 +37,11 @@ def read_json(spark: SparkSession, folder: str) -> DataFrame:
 
     Quotes inside strings are escaped, so the document's member name can't appear earlier in a line.
     """
-    lines = spark.read.text(folder, lineSep="\n").selectExpr("value", f"instr(value, '{_DOCUMENT_MEMBER}') AS cut")
-    start = f"cut + {len(_DOCUMENT_MEMBER)}"
-    halves = lines.selectExpr(
-        f"from_json(concat(left(value, cut - 1), '}}'), '{WIDE}', {_OPTIONS}) AS plain",
-        f"substr(value, {start}, length(value) - ({start})) AS document",
+    opening = F.substring_index("value", _DOCUMENT_MEMBER, 1)
+    start = F.octet_length(opening) + len(_DOCUMENT_MEMBER) + 1
+    document = F.substr(F.col("value").cast("binary"), start, F.octet_length("value") - start).cast("string")
+    halves = spark.read.text(folder, lineSep="\n").select(
+        F.from_json(F.concat(opening, F.lit("}")), WIDE, _OPTIONS).alias("plain"), document.alias("document")
     )
-    document = r"IF(btrim(document, ' \t') = 'null', NULL, document) AS full_json"
-    return halves.selectExpr(*(document if name == "full_json" else f"plain.{name}" for name in WIDE_COLUMNS))
+    full_json = F.when(F.btrim("document", F.lit(" \t")) != "null", F.col("document"))
+    return halves.select("plain.*", "document").withColumn("full_json", full_json).drop("document")

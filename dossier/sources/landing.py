@@ -6,11 +6,14 @@ drops into ``files/`` are read too, with no label and with their modification ti
 
 import uuid
 from collections.abc import Iterator
+from datetime import datetime
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from dossier.functions.measures import time_literal
 from dossier.schema import DUMP_FILES
 from dossier.sources.inputs import empty_frame
 from dossier.sources.store import Store
@@ -19,24 +22,27 @@ FILES, DELIVERIES = "files", "deliveries"
 DELIVERY_SCHEMA = "stored_as string, file_name string, label string, landed_at timestamp_ntz, is_empty boolean"
 RAW_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# A name that is unsafe as a path, or that Spark would take for a hidden file, is stored under its hash.
-_STORED_AS = r"""IF(file_name RLIKE r'\A[a-z0-9][a-z0-9._-]{0,200}[a-z0-9]\z',
-                    file_name, concat('x~', sha2(file_name, 256)))"""
+# A name that is unsafe as a path, or that Spark would take for a hidden file, is stored under its hash instead.
+_SAFE_NAME = r"\A[a-z0-9][a-z0-9._-]{0,200}[a-z0-9]\z"
 
 
 class LandingFolder(Store):
+    """A store with the table of ``deliveries``, and the delivered files beside it."""
+
     def deliver(self, files: DataFrame) -> None:
         """Lay out rows of ``file_name`` and ``content`` as files, from the executors. Null gives an empty file.
 
         The deliveries are published first, so a watcher never meets one of these files without its description.
         """
+        name = F.col("file_name")
+        stored_as = F.when(name.rlike(_SAFE_NAME), name).otherwise(F.concat(F.lit("x~"), F.sha2(name, 256)))
         described = empty_frame(self.spark, DUMP_FILES).unionByName(files, allowMissingColumns=True)
-        described = described.selectExpr(f"{_STORED_AS} AS stored_as", "*")
+        described = described.withColumns({"stored_as": stored_as, "is_empty": F.coalesce("content", F.lit("")) == ""})
         new = described.join(self.read(DELIVERIES, DELIVERY_SCHEMA), "stored_as", "left_anti")
-        self.append(DELIVERIES, new.selectExpr("* EXCEPT (content)", "coalesce(content = '', true) AS is_empty"))
+        self.append(DELIVERIES, new.drop("content"))
         self.publish()
         self.folder.create(FILES)
-        _write_files(described.selectExpr("stored_as", "CAST(content AS binary)"), self.folder.uri(FILES))
+        _write_files(described.select("stored_as", F.col("content").cast("binary")), self.folder.uri(FILES))
 
     def files(self) -> DataFrame:
         """All files in the folder: ``file_name``, ``label``, ``landed_at`` and ``content``."""
@@ -54,15 +60,16 @@ class LandingFolder(Store):
         Spark's file sources pass over empty files, so those are added from the deliveries table.
         """
         deliveries = self.read(DELIVERIES, DELIVERY_SCHEMA)
-        found = raw_files.selectExpr("substring_index(path, '/', -1) AS stored_as", "modificationTime", "content")
-        modified = "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
-        filled = found.join(deliveries, "stored_as", "left").selectExpr(
-            "coalesce(file_name, stored_as) AS file_name",
+        found = raw_files.withColumn("stored_as", F.substring_index("path", "/", -1))
+        modified = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), time_literal(datetime(1970, 1, 1)))
+        filled = found.join(deliveries, "stored_as", "left").select(
+            F.coalesce("file_name", "stored_as").alias("file_name"),
             "label",
-            f"IF(file_name IS NULL, {modified}, landed_at) AS landed_at",
-            "try_validate_utf8(CAST(content AS string)) AS content",
+            F.when(F.isnull("file_name"), modified).otherwise(F.col("landed_at")).alias("landed_at"),
+            F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
         )
-        return filled.union(deliveries.where("is_empty").selectExpr("file_name", "label", "landed_at", "''"))
+        empty = deliveries.where("is_empty").select("file_name", "label", "landed_at", F.lit("").alias("content"))
+        return filled.unionByName(empty)
 
 
 def _write_files(files: DataFrame, folder_uri: str) -> None:

@@ -3,53 +3,67 @@
 Every file is sorted by lexeme, so Parquet's page statistics skip what a search doesn't ask for. The index stays
 sharded by document: writing it needs no shuffle, and a very common word burdens all shards alike.
 
-An update appends the new postings, stamped with the change's ``seq``, and notes that ``seq`` as the key's latest
-version. Older postings of the key are then hidden from readers, and dropped when their folder is next merged.
+An update appends the lists of the changed documents under a new version, and notes that version for their keys.
+Those keys are then hidden in older lists, and dropped from them when their folder is next merged.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dossier.operators.changes import newer_than
+from dossier.operators.index import KEYS
+from dossier.operators.skew import measure
 from dossier.schema import KEY
 from dossier.sources.store import Store
 
-POSTINGS, VERSIONS = "postings", "versions"
-POSTING_SCHEMA = f"field string, lexeme string, {KEY} string, last_seq bigint"
-VERSION_SCHEMA = f"{KEY} string, last_seq bigint"
+POSTINGS, UPDATES = "postings", "updates"
+POSTING_SCHEMA = f"field string, lexeme string, {KEYS} array<string>, version int"
+UPDATE_SCHEMA = f"{KEY} string, last_seq bigint, version int"
 
 
 class SearchIndex(Store):
-    def postings(self) -> DataFrame:
-        """The current rows of ``field``, ``lexeme`` and key."""
-        return self._current(self.read(POSTINGS, POSTING_SCHEMA)).drop("last_seq")
-
-    def rebuild(self, postings: DataFrame) -> None:
-        """Publish these postings in place of everything before."""
-        self.clear(VERSIONS)
-        self.replace(POSTINGS, _sorted(postings))
+    """A store with the ``postings`` and, in ``updates``, the change and version that last touched each key."""
+
+    def lists(self) -> DataFrame:
+        """The current rows of ``field``, ``lexeme`` and ``original_ids``."""
+        postings = self.read(POSTINGS, POSTING_SCHEMA)
+        if not self.has(UPDATES):
+            return postings.drop("version")
+        is_newest = F.col("version") == self.version
+        surviving = self._surviving(postings.where(~is_newest)).select("field", "lexeme", F.array(KEY).alias(KEYS))
+        return surviving.unionByName(postings.where(is_newest).drop("version"))
+
+    def rebuild(self, lists: DataFrame) -> None:
+        """Publish these lists in place of everything before."""
+        self.clear(UPDATES)
+        self.replace(POSTINGS, self._versioned(lists).sortWithinPartitions("lexeme"))
         self.publish()
 
     def unapplied(self, changes: DataFrame) -> DataFrame:
         """The net changes that are newer than their key's indexed version."""
-        return newer_than(changes, self.read(VERSIONS, VERSION_SCHEMA)) if self.has(VERSIONS) else changes
+        return newer_than(changes, self.read(UPDATES, UPDATE_SCHEMA)) if self.has(UPDATES) else changes
 
-    def update(self, changes: DataFrame, postings: DataFrame) -> None:
-        """Publish ``postings`` in place of those of the changed keys; a deleted key simply has no new ones."""
-        self.append(VERSIONS, changes.selectExpr(KEY, "last_seq"), merge=_latest)
-        self.append(POSTINGS, _sorted(postings), merge=lambda old: _sorted(self._current(old)))
+    def update(self, changes: DataFrame, lists: DataFrame) -> None:
+        """Publish ``lists`` in place of the changed keys' entries; a deleted key simply has no new ones."""
+        self.append(UPDATES, self._versioned(changes.select(KEY, "last_seq")), merge=_latest)
+        self.append(POSTINGS, self._versioned(lists).sortWithinPartitions("lexeme"), merge=self._pruned)
         self.publish()
 
-    def _current(self, postings: DataFrame) -> DataFrame:
-        if not self.has(VERSIONS):
-            return postings
-        latest = _latest(self.read(VERSIONS, VERSION_SCHEMA)).toDF("changed_key", "latest_seq")
-        return postings.join(latest, F.expr(f"{KEY} = changed_key AND NOT last_seq <=> latest_seq"), "left_anti")
+    def _versioned(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("version", F.lit(self.version + 1))
 
+    def _surviving(self, postings: DataFrame) -> DataFrame:
+        """One row per listed key that no later version has touched."""
+        updates = measure(self.read(UPDATES, UPDATE_SCHEMA).toDF("updated_key", "last_seq", "updated_in").drop("last_seq"))
+        is_outdated = (F.col(KEY) == F.col("updated_key")) & (F.col("version") < F.col("updated_in"))
+        return postings.withColumn(KEY, F.explode(KEYS)).drop(KEYS).join(updates.for_join(), is_outdated, "left_anti")
 
-def _sorted(postings: DataFrame) -> DataFrame:
-    return postings.sortWithinPartitions("lexeme")
+    def _pruned(self, postings: DataFrame) -> DataFrame:
+        """The lists without their outdated keys. Each list is put together again alone, so none ever grows."""
+        surviving = self._surviving(postings.withColumn("list_name", F.get(KEYS, 0)))
+        lists = surviving.groupBy("lexeme", "field", "version", "list_name").agg(F.collect_list(KEY).alias(KEYS))
+        return lists.drop("list_name").sortWithinPartitions("lexeme")
 
 
-def _latest(versions: DataFrame) -> DataFrame:
-    return versions.groupBy(KEY).agg(F.expr("max(last_seq) AS last_seq"))
+def _latest(updates: DataFrame) -> DataFrame:
+    return updates.groupBy(KEY).agg(F.max("last_seq").alias("last_seq"), F.max("version").alias("version"))

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from dossier.sources.folders import Folder
 from dossier.sources.inputs import empty_frame
 
+VERSIONS_FOLDER = "_versions"
+
+# A table that is appended to is kept within this many folders.
 MAX_PARTS = 16
 
 
@@ -71,18 +74,24 @@ class Store:
         """Make ``rows`` the whole table, and return them as written."""
         return self._write(name, rows, after=[])
 
-    def append(self, name: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        columns: str | None = None,
+    ) -> DataFrame:
         """Add ``rows`` to a table, and return them as written.
 
-        So that a long stream doesn't pile up small files, the newest folders are now and then rewritten as one,
-        through ``merge`` if given. A folder takes part only once the newer ones outweigh it, which keeps the
-        number of times a row is rewritten logarithmic.
+        So that a long stream doesn't pile up small files, the newest folders are now and then rewritten as one.
+        They are read with the declared ``columns``, else with those of ``rows``, and go through ``merge`` if given.
+        A folder takes part only once the newer ones outweigh it, so a row is rewritten only a few times.
         """
         parts = self.locations(name)
         if len(parts) >= MAX_PARTS:
             sizes = [self.folder.size(part) for part in parts]
             start = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(parts) - 2)
-            newest = self.spark.read.schema(rows.schema).parquet(*parts[start:])
+            newest = self.spark.read.schema(columns or rows.schema).parquet(*parts[start:])
             self._write(name, merge(newest) if merge else newest, after=parts[:start])
             parts = self.locations(name)
         return self._write(name, rows, after=parts)
@@ -120,7 +129,7 @@ class Store:
 
 
 def _version_file(version: int) -> str:
-    return f"_versions/{version:010d}.json"
+    return f"{VERSIONS_FOLDER}/{version:010d}.json"
 
 
 def _holds_any(folder: str, locations: list[str]) -> bool:

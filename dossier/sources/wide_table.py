@@ -1,41 +1,38 @@
 """The published wide table.
 
-Batch jobs rewrite it. The sync only adds a layer of net changes per micro-batch, so its cost follows the batch
-and not the table. Readers lay the layers over the base rows, and the layers are folded in once they have grown.
+A job that touches most rows rewrites the table. One that touches few, such as a micro-batch of the sync, only adds
+a layer with those rows, so its cost follows the batch and not the table. Readers lay the layers over the base
+rows, and the layers are folded into the base once they have grown.
 """
 
-from collections.abc import Collection
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dossier.operators.changes import newer_than
-from dossier.operators.merge import with_stored
-from dossier.operators.search import with_search_vectors
-from dossier.operators.skew import join_on_key
-from dossier.schema import KEY, ORIGIN, ORIGIN_COLUMNS, STORED, STORED_COLUMNS, WIDE
+from dossier.operators.merge import upserted_rows, without_keys
+from dossier.schema import KEY, ORIGIN, ORIGIN_COLUMNS, SEARCH_VECTOR, STORED, WIDE
 from dossier.sources.folders import Folder
-from dossier.sources.inputs import empty_frame, read_parquet
-from dossier.sources.store import MAX_PARTS, Store
+from dossier.sources.inputs import read_parquet
+from dossier.sources.store import VERSIONS_FOLDER, Store
 
 ROWS, BARE_ROWS, LAYERS, APPLIED = "rows", "bare_rows", "layers", "applied"
 LAYER_SCHEMA = f"{STORED}, deleted boolean, recreated boolean, layer int"
+APPLIED_SCHEMA = f"{KEY} string, {ORIGIN}"
 
 # Layers are folded into the base once they reach this share of its size.
-FOLD_SHARE = 0.25
+FOLD_SHARE = 0.5
 
 
 class WideTable(Store):
     """A store with the base ``rows``, the ``layers`` not folded in yet, and quarantines beside them.
 
     ``applied`` remembers the last folded change of every key, deleted keys too, so that a late older change can
-    neither overwrite a row nor revive one. A base whose rows may lack search vectors goes by ``bare_rows``: an
-    adopted one, until a job that was given ``stop_words`` rewrites it.
+    neither overwrite a row nor revive one. A base without search vectors, such as an adopted one, goes by
+    ``bare_rows``.
     """
 
-    def __init__(self, spark: SparkSession, location: str, stop_words: Collection[str] | None = None):
+    def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.stop_words = stop_words
         if not self.version and (self.folder.is_file() or self.folder.matching("*.parquet")):
             raise ValueError(f"{location} holds plain Parquet. Adopt it into a new location to write to it.")
 
@@ -43,108 +40,93 @@ class WideTable(Store):
         """Start a new table from existing Parquet rows, which are neither copied nor ever changed."""
         if self.version:
             raise FileExistsError(f"{self.folder.location()} already holds a table.")
-        self.assign(BARE_ROWS, Folder(self.spark, parquet).location())
+        existing = Folder(self.spark, parquet)
+        if not existing.exists():
+            raise FileNotFoundError(existing.location())
+        self.assign(BARE_ROWS, existing.location())
         self.publish()
 
-    @property
-    def base_name(self) -> str:
-        return BARE_ROWS if self.has(BARE_ROWS) else ROWS
+    def base(self) -> DataFrame:
+        """The rows as of the last rewrite."""
+        return self.read(BARE_ROWS, STORED).drop(SEARCH_VECTOR) if self.has(BARE_ROWS) else self.read(ROWS, STORED)
 
-    def rows(self) -> DataFrame:
-        """The current rows."""
-        base = self.read(self.base_name, STORED)
-        return overlay(base, merge_layers(self.read(LAYERS, LAYER_SCHEMA))) if self.has(LAYERS) else base
+    def layers(self) -> DataFrame:
+        """The rows written and the keys ``deleted`` since then, each with the number of its ``layer``."""
+        return self.read(LAYERS, LAYER_SCHEMA)
 
-    def searchable_rows(self) -> DataFrame:
-        """The current rows, each with a search vector."""
-        return with_search_vectors(self.rows(), self.stop_words) if self.has(BARE_ROWS) else self.rows()
+    def rows(self) -> DataFrame:
+        """The current rows. They have the column ``search_vector`` unless the base is bare."""
+        base = self.base()
+        if not self.has(LAYERS):
+            return base
+        layers = self.layers()
+        newest = layers if len(self.locations(LAYERS)) == 1 else merge_layers(layers)
+        written = upserted_rows(newest.where(~F.col("deleted")), base)
+        return without_keys(base, layers).unionByName(written.select(*base.columns))
 
     def rewrite(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows``, derived from the current ones, the whole table. Returns them as written."""
+        """Make ``rows`` the whole table, and return them as written. Applied changes stay applied."""
         if self.has(LAYERS):
-            self.remember(self.read(LAYERS, LAYER_SCHEMA))
-            self.clear(LAYERS)
-        if self.stop_words is None:
-            return self.replace(self.base_name, rows)
-        self.clear(BARE_ROWS)
-        return self.replace(ROWS, with_search_vectors(rows, self.stop_words))
-
-    def start_over(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table and forget which changes were applied. Returns them as written."""
-        self.forget_changes()
-        return self.rewrite(rows)
+            self.remember(self.layers())
+        self.clear(LAYERS, BARE_ROWS, ROWS)
+        return self.replace(ROWS if SEARCH_VECTOR in rows.columns else BARE_ROWS, rows)
 
-    def forget_changes(self) -> None:
-        self.clear(LAYERS, APPLIED)
+    def extend(self, rows: DataFrame) -> DataFrame:
+        """Add rows with search vectors and other keys to a table just rewritten, and return them as written."""
+        return self.append(ROWS, rows, columns=STORED)
+
+    def add_layer(self, rows: DataFrame) -> DataFrame:
+        """Let rows replace the stored ones of their keys, or remove them if ``deleted``. Returns them as written."""
+        if self.needs_folding():
+            self.rewrite(self.rows())
+        defaults = {name: F.lit(False) for name in ("deleted", "recreated") if name not in rows.columns}
+        layer = rows.withColumns({**defaults, "layer": F.lit(self.version + 1)})
+        return self.append(LAYERS, layer, merge=merge_layers, columns=LAYER_SCHEMA)
+
+    def needs_folding(self) -> bool:
+        """Whether the layers have grown so that a rewrite pays off."""
+        return self.has(LAYERS) and self.size(LAYERS) >= FOLD_SHARE * (self.size(ROWS) + self.size(BARE_ROWS))
 
     def unapplied(self, changes: DataFrame, order: str = "last_seq") -> DataFrame:
         """The net changes that are newer than what the table has taken for their key."""
         applied = self.locations(APPLIED) + self.locations(LAYERS)
         if not applied:
             return changes
-        return newer_than(changes, self.spark.read.schema(f"{KEY} string, {ORIGIN}").parquet(*applied), order)
+        return newer_than(changes, self.spark.read.schema(APPLIED_SCHEMA).parquet(*applied), order)
 
-    def remember(self, changes: DataFrame) -> None:
-        """Record net changes as applied, for a job that merges them into the base rows itself."""
-        marks = _conformed(changes, LAYER_SCHEMA).selectExpr(KEY, *ORIGIN_COLUMNS)
-        self.append(APPLIED, marks, merge=_latest_marks)
+    def remember(self, changes: DataFrame) -> DataFrame:
+        """Record net changes as applied, for a job that merges them into the base itself. Returns that record."""
+        marks = changes.select(KEY, *(name for name in ORIGIN_COLUMNS if name in changes.columns))
+        return self.append(APPLIED, marks, merge=_latest_marks, columns=APPLIED_SCHEMA)
 
-    def add_layer(self, changes: DataFrame, order: str = "last_seq") -> None:
-        """Apply net changes, one per key, without reading or rewriting the base rows."""
-        if len(self.locations(LAYERS)) >= MAX_PARTS and self.size(LAYERS) >= FOLD_SHARE * self.size(self.base_name):
-            self.rewrite(self.rows())
-        layer = self.unapplied(changes, order).selectExpr("*", f"{self.version + 1} AS layer")
-        self.append(LAYERS, _conformed(with_search_vectors(layer, self.stop_words), LAYER_SCHEMA), merge=merge_layers)
+    def forget_changes(self) -> None:
+        """Prepare for a rewrite that starts the table's history anew, such as a restore."""
+        self.clear(LAYERS, APPLIED)
 
 
 def read_wide(spark: SparkSession, location: str) -> DataFrame:
     """Read a wide table, be it a published one or plain Parquet."""
-    return WideTable(spark, location).rows() if _is_published(spark, location) else read_parquet(spark, location, WIDE)
-
-
-def read_searchable(spark: SparkSession, location: str, stop_words: Collection[str]) -> DataFrame:
-    """Read a wide table with search vectors: the stored ones where there are any, else derived on the fly."""
-    if _is_published(spark, location):
-        return WideTable(spark, location, stop_words).searchable_rows()
-    return with_search_vectors(read_parquet(spark, location, WIDE), stop_words)
-
-
-def overlay(base: DataFrame, changes: DataFrame) -> DataFrame:
-    """The base rows after net changes, one per key. A change replaces or removes all base rows of its key."""
-    written = with_stored(changes.where("NOT deleted"), base, ["created_at"]).selectExpr(
-        "* EXCEPT (before, created_at, deleted, recreated)",
-        "IF(before IS NULL OR recreated, created_at, before.created_at) AS created_at",
-    )
-    untouched = join_on_key(base, changes.selectExpr(KEY), "left_anti")
-    return untouched.unionByName(written.drop("layer"), allowMissingColumns=True)
+    if Folder(spark, location).exists(VERSIONS_FOLDER):
+        return WideTable(spark, location).rows()
+    return read_parquet(spark, location, WIDE)
 
 
 def merge_layers(layers: DataFrame) -> DataFrame:
-    """Reduce several layers to one. A key comes at most once per layer, so its window is small.
+    """Reduce several layers to one. Each holds only net changes, so a key's window is as short as the pile.
 
     The newest layer supplies the row, and the one that began the row's present life supplies ``created_at``.
     """
-    history = f"PARTITION BY {KEY} ORDER BY layer"
-    marked = layers.selectExpr(
-        "*",
-        f"recreated OR lag(deleted, 1, true) OVER ({history}) AS begins_life",
-        f"lead(layer) OVER ({history}) IS NULL AS is_newest",
+    history = Window.partitionBy(KEY).orderBy("layer")
+    marked = layers.withColumns(
+        {
+            "begins_life": F.col("recreated") | F.lag("deleted", default=True).over(history),
+            "is_newest": F.col("layer") == F.max("layer").over(Window.partitionBy(KEY)),
+        }
     )
-    inherited = {
-        "created_at": f"last(IF(begins_life, created_at, NULL), true) OVER ({history}) AS created_at",
-        "recreated": f"bool_or(recreated) OVER ({history}) AS recreated",
-    }
-    columns = [inherited.get(name, name) for name in (*STORED_COLUMNS, "deleted", "recreated", "layer")]
-    return marked.selectExpr(*columns, "is_newest").where("is_newest").drop("is_newest")
+    born_at = F.last(F.when(F.col("begins_life"), F.col("created_at")), ignorenulls=True).over(history)
+    inherited = marked.withColumns({"created_at": born_at, "recreated": F.bool_or("recreated").over(history)})
+    return inherited.where("is_newest").drop("begins_life", "is_newest")
 
 
 def _latest_marks(marks: DataFrame) -> DataFrame:
-    return marks.groupBy(KEY).agg(*(F.expr(f"max({name}) AS {name}") for name in ORIGIN_COLUMNS))
-
-
-def _conformed(rows: DataFrame, columns: str) -> DataFrame:
-    return empty_frame(rows.sparkSession, columns).unionByName(rows, allowMissingColumns=True)
-
-
-def _is_published(spark: SparkSession, location: str) -> bool:
-    return Folder(spark, location).exists("_versions")
+    return marks.groupBy(KEY).agg(*(F.max(name).alias(name) for name in ORIGIN_COLUMNS))

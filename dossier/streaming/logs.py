@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from dossier import schema
 from dossier.functions.measures import hour_start
 from dossier.operators import queue
-from dossier.operators.changes import OUTCOME, flatten_changes, not_recorded, outcomes
+from dossier.operators.changes import not_recorded, outcome, outcomes
+from dossier.operators.flatten import scalar
 from dossier.operators.screening import screen
 from dossier.schema import KEY
 from dossier.session import cached, concurrently
@@ -17,7 +18,9 @@ OUTCOMES, EVENTS, HOURLY = "outcomes", "events", "hourly"
 QUEUE, QUEUE_LOG, NOTIFICATIONS = "queue", "log", "notifications"
 
 SCHEMAS = {
-    OUTCOMES: f"seq bigint, op string, {KEY} string, outcome string, reason string, full_name string, label_note string",
+    OUTCOMES: (
+        f"seq bigint, op string, {KEY} string, outcome string, reason string, full_name string, label_note string"
+    ),
     EVENTS: f"seq bigint, hour_start timestamp_ntz, outcome string, {KEY} string",
     HOURLY: "hour_start timestamp_ntz, outcome string, changes bigint, profile_count bigint",
     QUEUE: f"seq bigint, {schema.JOBS}",
@@ -31,7 +34,7 @@ def log_outcomes(spark: SparkSession, feed: str, destination: str, pace: Pace =
 
     def record(batch: DataFrame) -> None:
         store = Store(batch.sparkSession, destination)
-        _append_new(store, OUTCOMES, outcomes(flatten_changes(batch)))
+        _append_new(store, OUTCOMES, outcomes(screen(batch).withColumn("full_name", scalar("full_name"))))
         store.publish()
 
     follow_feed(spark, feed, destination, record, pace)
@@ -47,9 +50,8 @@ def count_activity(spark: SparkSession, feed: str, destination: str, pace: Pace
     def count(batch: DataFrame) -> None:
         store = Store(batch.sparkSession, destination)
         earlier = read_log(store, EVENTS)
-        events = screen(batch).selectExpr(
-            "seq", f"{hour_start('changed_at')} AS hour_start", f"{OUTCOME} AS outcome", KEY
-        )
+        hour = hour_start("changed_at").alias("hour_start")
+        events = screen(batch).select("seq", hour, outcome().alias("outcome"), KEY)
         new = _append_new(store, EVENTS, events.distinct())
         store.replace(HOURLY, _with_events_added(read_log(store, HOURLY), new, earlier))
         store.publish()
@@ -76,8 +78,10 @@ def queue_vector_jobs(spark: SparkSession, feed: str, destination: str, pace: Pa
 
     follow_feed(spark, feed, destination, enqueue, pace)
     store = Store(spark, destination)
-    messages = read_log(store, QUEUE_LOG).selectExpr("job_id", "message AS log_message")
-    return read_log(store, QUEUE).join(messages, "job_id").join(read_log(store, NOTIFICATIONS), "job_id")
+    messages = read_log(store, QUEUE_LOG).select("job_id", F.col("message").alias("log_message"))
+    queued = read_log(store, QUEUE)
+    joined = queued.join(messages, "job_id").join(read_log(store, NOTIFICATIONS), "job_id")
+    return joined.select(*queued.columns, "log_message", "channel", "payload")
 
 
 def read_log(store: Store, name: str) -> DataFrame:
@@ -94,17 +98,13 @@ def _append_new(store: Store, name: str, entries: DataFrame) -> DataFrame:
 
 
 def _with_events_added(hourly: DataFrame, new: DataFrame, earlier: DataFrame) -> DataFrame:
-    sighting = ["hour_start", "outcome", KEY]
-    same_hours = earlier.where(F.col("hour_start") >= new.selectExpr("min(hour_start)").scalar())
-    first_sightings = (
-        new.where(f"{KEY} IS NOT NULL")
-        .selectExpr(*sighting)
-        .distinct()
-        .join(same_hours.selectExpr(*sighting).distinct(), sighting, "left_anti")
-    )
-    increments = new.selectExpr("hour_start", "outcome", "1L", "0L").union(
-        first_sightings.selectExpr("hour_start", "outcome", "0L", "1L")
-    )
-    return hourly.union(increments).groupBy("hour_start", "outcome").agg(
-        F.expr("sum(changes) AS changes"), F.expr("sum(profile_count) AS profile_count")
+    group = ["hour_start", "outcome"]
+    same_hours = earlier.where(F.col("hour_start") >= new.agg(F.min("hour_start")).scalar())
+    sightings = new.where(F.isnotnull(KEY)).select(*group, KEY).distinct()
+    first_sightings = sightings.join(same_hours.select(*group, KEY).distinct(), [*group, KEY], "left_anti")
+    counted = hourly
+    for rows, count in ((new, "changes"), (first_sightings, "profile_count")):
+        counted = counted.unionByName(rows.select(*group, F.lit(1).alias(count)), allowMissingColumns=True)
+    return counted.groupBy(*group).agg(
+        F.sum("changes").alias("changes"), F.zeroifnull(F.sum("profile_count")).alias("profile_count")
     )

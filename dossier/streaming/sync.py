@@ -5,14 +5,17 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dossier.operators.changes import flatten_changes, net_changes
+from dossier.functions.documents import DOCUMENT
+from dossier.operators.changes import net_changes
 from dossier.operators.flatten import flatten
-from dossier.operators.screening import USABLE, screen
+from dossier.operators.screening import is_usable, screen
+from dossier.operators.search import with_search_vectors
+from dossier.plans.catch_up import quarantine_changes
 from dossier.plans.exchange import mark_seen, unseen_files
-from dossier.plans.load import quarantine_changes, rebuild
-from dossier.schema import KEY, VALUE_COLUMNS
+from dossier.plans.load import rebuild
+from dossier.schema import KEY
 from dossier.session import cached, concurrently
-from dossier.sources.dumps import BAD_FILE, split_dumps
+from dossier.sources.dumps import is_bad_file, split_dumps
 from dossier.sources.landing import LandingFolder
 from dossier.sources.wide_table import WideTable
 from dossier.streaming.feed import Pace, follow, follow_feed
@@ -21,13 +24,17 @@ REJECTED_ELEMENTS = "rejected_elements"
 
 
 def sync(spark: SparkSession, feed: str, target: str, stop_words: Collection[str], pace: Pace = Pace()) -> DataFrame:
-    """Apply inserts, updates and deletes to the wide table, publishing after every micro-batch. Returns the table."""
+    """Apply inserts, updates and deletes to the wide table, publishing after every micro-batch. Returns the table.
+
+    Every change is screened, but only the last of each key in a micro-batch is flattened and written.
+    """
 
     def apply(batch: DataFrame) -> None:
-        table = WideTable(batch.sparkSession, target, stop_words)
-        with cached(flatten_changes(batch)) as flattened:
-            quarantine_changes(table, flattened)
-            table.add_layer(net_changes(flattened))
+        table = WideTable(batch.sparkSession, target)
+        with cached(screen(batch).drop(DOCUMENT)) as screened:
+            quarantine_changes(table, screened)
+            news = table.unapplied(net_changes(screened))
+            table.add_layer(with_search_vectors(flatten(news), stop_words))
         table.publish()
 
     follow_feed(spark, feed, target, apply, pace)
@@ -50,15 +57,13 @@ def watch_dumps(
 
     def apply(batch: DataFrame) -> None:
         session = batch.sparkSession
-        table = WideTable(session, target, stop_words)
+        table = WideTable(session, target)
         files = unseen_files(table, LandingFolder(session, landing).described(batch))
-        with cached(flatten(screen(split_dumps(files)))) as elements:
+        with cached(screen(split_dumps(files)).drop(DOCUMENT)) as elements:
             table.append(REJECTED_ELEMENTS, _rejected_elements(elements))
-            concurrently(
-                session,
-                lambda: table.add_layer(_newest_elements(elements), order="last_dump"),
-                lambda: mark_seen(table, elements.selectExpr("file_name").distinct()),
-            )
+            news = table.unapplied(_newest_elements(elements), order="last_dump")
+            rows = with_search_vectors(flatten(news), stop_words)
+            concurrently(session, lambda: table.add_layer(rows), lambda: mark_seen(table, elements))
         table.publish()
 
     follow(LandingFolder(spark, landing).arrivals(pace.source_options()), apply, f"{target}/_checkpoints/dumps", pace)
@@ -66,18 +71,17 @@ def watch_dumps(
 
 
 def _rejected_elements(elements: DataFrame) -> DataFrame:
-    status = f"IF({BAD_FILE}, 'bad_file', status) AS status"
-    return elements.where(f"NOT {USABLE}").selectExpr(
-        "file_name", "position", KEY, status, "full_json AS profile", "label"
-    )
+    status = F.when(is_bad_file(), "bad_file").otherwise(F.col("status")).alias("status")
+    return elements.where(~is_usable()).select("file_name", "position", KEY, status, "profile", "label")
 
 
 def _newest_elements(elements: DataFrame) -> DataFrame:
     """Net changes in which the latest landing wins, then the greater file name, then the greater position."""
-    fields = ", ".join(["struct(landed_at, file_name, position) AS last_dump", *VALUE_COLUMNS])
-    per_key = elements.where(USABLE).groupBy(KEY).agg(
-        F.expr(f"max(struct({fields})) AS newest"),
-        F.expr("min(landed_at) AS created_at"),
-        F.expr("max(landed_at) AS last_updated"),
+    place = F.struct("landed_at", "file_name", "position")
+    per_key = elements.where(is_usable()).groupBy(KEY)
+    return per_key.agg(
+        F.max(place).alias("last_dump"),
+        F.min("landed_at").alias("created_at"),
+        F.max("landed_at").alias("last_updated"),
+        *(F.max_by(name, place).alias(name) for name in ("profile", "label")),
     )
-    return per_key.selectExpr("* EXCEPT (newest)", "newest.*", "false AS deleted", "false AS recreated")

@@ -5,18 +5,19 @@ Each starts from the wide table as it is on the first run, and from then on need
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dossier.operators.changes import flatten_changes, net_changes
-from dossier.operators.index import FIELDS, postings
+from dossier.operators.changes import net_changes
+from dossier.operators.flatten import flatten
+from dossier.operators.index import FIELDS, posting_lists
 from dossier.operators.rankings import COMPANY_LIMIT, leaders, value_counts
-from dossier.operators.search import with_search_vectors
+from dossier.operators.screening import screen
 from dossier.schema import KEY
 from dossier.session import cached, concurrently
 from dossier.sources.search_index import SearchIndex
 from dossier.sources.store import Store
-from dossier.sources.wide_table import read_searchable, read_wide
+from dossier.sources.wide_table import read_wide
 from dossier.streaming.feed import Pace, follow_feed
 
 STARTING_STAFF, MOVES, HEADCOUNTS, RANKING = "starting_staff", "moves", "headcounts", "ranking"
@@ -33,21 +34,19 @@ def maintain_index(
     pace: Pace = Pace(),
     fields: Sequence[str] = FIELDS,
 ) -> DataFrame:
-    """Keep the index of ``fields`` current; a micro-batch writes only its own documents. Returns the postings."""
+    """Keep the index of ``fields`` current; a micro-batch writes only its own documents. Returns its lists."""
     store = SearchIndex(spark, index)
     if not store.version:
-        store.rebuild(postings(read_searchable(spark, target, stop_words), stop_words, fields))
+        store.rebuild(posting_lists(read_wide(spark, target), stop_words, fields))
 
     def update(batch: DataFrame) -> None:
         live = SearchIndex(batch.sparkSession, index)
-        needed = ["full_json", "skills"] if "skills" in fields else ["full_json"]
-        with cached(net_changes(flatten_changes(batch), needed)) as net:
-            changes = live.unapplied(net)
-            documents = with_search_vectors(changes.where("NOT deleted"), stop_words)
-            live.update(changes, postings(documents, stop_words, fields, carry=["last_seq"]))
+        with cached(net_changes(screen(batch), carry=["profile"])) as net:
+            news = live.unapplied(net)
+            live.update(news, posting_lists(flatten(news.where(~F.col("deleted"))), stop_words, fields))
 
     follow_feed(spark, feed, index, update, pace)
-    return SearchIndex(spark, index).postings()
+    return SearchIndex(spark, index).lists()
 
 
 def rank_companies(
@@ -66,13 +65,11 @@ def rank_companies(
     def update(batch: DataFrame) -> None:
         store = Store(batch.sparkSession, destination)
         earlier = store.read(MOVES, STAFF_SCHEMA)
-        moves = net_changes(flatten_changes(batch), ["current_company"]).selectExpr(
-            KEY, "IF(deleted, NULL, current_company) AS current_company", "last_seq"
-        )
-        moves = store.append(MOVES, moves, merge=_latest_moves)
+        net = net_changes(flatten(screen(batch)), carry=["current_company"])
+        moves = store.append(MOVES, net.select(KEY, "current_company", "last_seq"), merge=_latest_moves)
         shifts = _headcount_shifts(moves, earlier, store.read(STARTING_STAFF, STAFF_SCHEMA))
-        counts = store.read(HEADCOUNTS, HEADCOUNT_SCHEMA).union(shifts).groupBy("current_company")
-        counts = counts.agg(F.expr("sum(employee_count) AS employee_count")).where("employee_count > 0")
+        per_company = store.read(HEADCOUNTS, HEADCOUNT_SCHEMA).unionByName(shifts).groupBy("current_company")
+        counts = per_company.agg(F.sum("employee_count").alias("employee_count")).where(F.col("employee_count") > 0)
         publish(store, store.replace(HEADCOUNTS, counts))
 
     first = Store(spark, destination)
@@ -81,7 +78,7 @@ def rank_companies(
         counts, _ = concurrently(
             spark,
             lambda: first.replace(HEADCOUNTS, value_counts(rows, "current_company", "employee_count")),
-            lambda: first.replace(STARTING_STAFF, rows.selectExpr(KEY, "current_company").dropna()),
+            lambda: first.replace(STARTING_STAFF, rows.select(KEY, "current_company").dropna()),
         )
         publish(first, counts)
     follow_feed(spark, feed, destination, update, pace)
@@ -90,14 +87,20 @@ def rank_companies(
 
 def _latest_moves(moves: DataFrame) -> DataFrame:
     return moves.groupBy(KEY).agg(
-        F.expr("max_by(current_company, last_seq) AS current_company"), F.expr("max(last_seq) AS last_seq")
+        F.max_by("current_company", "last_seq").alias("current_company"), F.max("last_seq").alias("last_seq")
     )
 
 
 def _headcount_shifts(moves: DataFrame, earlier: DataFrame, starting_staff: DataFrame) -> DataFrame:
     """Rows of company and +1 or -1. A move that is no newer than its key's last one shifts nothing."""
+
+    def shift(company: str, by: int) -> Column:
+        return F.struct(F.col(company).alias("current_company"), F.lit(by).alias("employee_count"))
+
+    is_first = F.isnull("former_seq")
     before = _latest_moves(earlier.join(moves, KEY, "left_semi")).toDF(KEY, "former_company", "former_seq")
-    news = moves.join(before, KEY, "left").where("former_seq IS NULL OR former_seq < last_seq")
-    first_leavers = starting_staff.join(news.where("former_seq IS NULL"), KEY, "left_semi")
-    shifts = news.selectExpr("stack(2, current_company, 1L, former_company, -1L) AS (company, shift)")
-    return shifts.union(first_leavers.selectExpr("current_company", "-1L")).where("company != ''")
+    news = moves.join(before, KEY, "left").where(is_first | (F.col("former_seq") < F.col("last_seq")))
+    first_leavers = starting_staff.join(news.where(is_first), KEY, "left_semi")
+    shifts = news.select(F.inline(F.array(shift("current_company", 1), shift("former_company", -1))))
+    shifts = shifts.unionByName(first_leavers.select("current_company", F.lit(-1).alias("employee_count")))
+    return shifts.where(F.col("current_company") != "")
