@@ -50,6 +50,27 @@ def label_moves(changes: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def versions(changes: DataFrame) -> DataFrame:
+    """Every row that the feed wrote, with its job, its label and the time for which it was the current one.
+
+    ``valid_to`` is the commit time of the key's next effective change, and ``ended_by`` says whether that was an
+    update or a deletion. Both are null for a row that is still current.
+    """
+    kept = ("current_company", "current_title_from_workexp", "label")
+    effective = flatten(screen(changes).where(is_effective()))
+    events = materialize(effective.select(KEY, "seq", "op", "changed_at", *kept).distinct())
+    ending = F.struct("changed_at", F.when(deletes(), "deletion").otherwise("update").alias("kind"))
+    followed = with_preceding(events, ending, "next", KEY, order=F.bitwise_not("seq"))
+    return followed.where(~deletes()).select(
+        KEY,
+        "seq",
+        *kept,
+        F.col("changed_at").alias("valid_from"),
+        F.col("next.changed_at").alias("valid_to"),
+        F.col("next.kind").alias("ended_by"),
+    )
+
+
 def stale_keys(changes: DataFrame, rows: DataFrame) -> DataFrame:
     """Rows that survive the sync although a later update of theirs was unusable or gave them another id.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dossier.functions.documents import member, with_document
 from dossier.functions.measures import percentage
 from dossier.operators.flatten import flatten
-from dossier.operators.screening import has_content, is_usable, resolve_keys, screen
+from dossier.operators.screening import has_content, is_usable, rejected_rows, resolve_keys, screen
 from dossier.operators.skew import lookup_join, measure
 from dossier.schema import KEY
 
@@ -134,6 +134,12 @@ def quality_by_label(source: DataFrame) -> DataFrame:
     )
 
 
+def rejections_by_label(source: DataFrame) -> DataFrame:
+    """Per batch and reason: the number of unusable source rows, and the smallest of their keys as an example."""
+    groups = rejected_rows(source).groupBy("label", "status")
+    return groups.agg(F.count("*").alias("rejected_rows"), F.min(KEY).alias("example_id"))
+
+
 def load_verdict(source: DataFrame, rejected: DataFrame, rows: DataFrame) -> DataFrame:
     """The closing report of a load. It warns if the source has more rows with content than the table has rows."""
     counts = side_by_side(

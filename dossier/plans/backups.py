@@ -39,6 +39,9 @@ class Restored:
     previous_count: int
     message: str
 
+    def __str__(self) -> str:
+        return self.message
+
 
 def create_backup(spark: SparkSession, target: str, backups: str, now: datetime | None = None) -> tuple[str, int]:
     """Copy the wide table into the backup store under a name made of ``now``. Returns name and record count."""

@@ -36,6 +36,11 @@ TABLE_REPORTS = {
 }
 
 
+def verify_integrity(spark: SparkSession, target: str, stop_words: Collection[str]) -> DataFrame:
+    """Run the five pass, warn or fail checks that should follow a restore."""
+    return quality.integrity_checks(with_search_coverage(read_wide(spark, target), stop_words))
+
+
 def validate(spark: SparkSession, source: str, target: str, reports: str, stop_words: Collection[str]) -> DataFrame:
     """Publish the counts, listings and rankings as one set of tables at ``reports``. Returns the counts.
 

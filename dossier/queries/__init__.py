@@ -3,3 +3,32 @@
 The inputs are only read. A query that writes does so in a fresh folder under the session's checkpoint
 directory. The ``*_sql`` modules state the same results in DuckDB SQL, for the tests to compare with.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = ("documents", "loads", "changes", "search", "reports", "backups", "files", "queue")
+
+
+def all_queries() -> dict[str, Query]:
+    """The public functions of the topic modules, by name."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def ready_made(name: str) -> Query:
+    """The query of this name. Raises LookupError, listing the names, if there is none."""
+    queries = all_queries()
+    if name not in queries:
+        raise LookupError(f"There is no query named {name}. Choose from: {', '.join(queries)}")
+    return queries[name]

@@ -1,11 +1,15 @@
 """Queries over the change feed: the streaming jobs, run until the feed is worked off, and the batch audits."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dossier.operators import history, identity, statistics
+from dossier.operators.changes import net_changes
+from dossier.operators.screening import screen
 from dossier.plans.catch_up import apply_backlog
+from dossier.plans.maintenance import compact, storage_report
 from dossier.queries.workspace import working_table
-from dossier.schema import TEXT_COLUMNS
+from dossier.schema import KEY, TEXT_COLUMNS
 from dossier.session import scratch_folder
 from dossier.sources.inputs import read_table, stop_words_of, table_location
 from dossier.streaming import logs, sync, views
@@ -48,6 +52,21 @@ def top_companies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.rank_companies(spark, _feed(data_dir), target, scratch_folder(spark, "companies"))
 
 
+def table_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Syncs the feed and then compacts the wide table. Returns its live and dead rows before and after."""
+    target, stop_words = working_table(spark, data_dir), stop_words_of(spark, data_dir)
+    sync.sync(spark, _feed(data_dir), target, stop_words)
+    before = storage_report(spark, target).select(F.lit("before").alias("stage"), "*")
+    compact(spark, target, stop_words)
+    return before.unionByName(storage_report(spark, target).withColumn("stage", F.lit("after")))
+
+
+def cdc_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed reduced to each key's last effective change, which is all that a new consumer needs."""
+    net = net_changes(screen(read_table(spark, data_dir, "profile_changes")))
+    return net.select(KEY, "last_seq", "deleted", "profile", "label")
+
+
 def cdc_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catches up on the whole feed in one merge, and returns the net effect on each key."""
     return apply_backlog(spark, _feed(data_dir), working_table(spark, data_dir), stop_words_of(spark, data_dir))
@@ -63,6 +82,11 @@ def cdc_label_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.label_moves(*_changes_and_rows(spark, data_dir))
 
 
+def profile_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each synced version of a profile with the time it was current, to answer what the table said when."""
+    return history.versions(read_table(spark, data_dir, "profile_changes"))
+
+
 def sync_stale_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide rows that the sync leaves outdated, because a later update was unusable or changed the id."""
     return history.stale_keys(*_changes_and_rows(spark, data_dir))

@@ -31,6 +31,19 @@ FROM outcomes GROUP BY ALL"""
 TOP_COMPANIES_STREAM = f"""WITH {FEED}, {synced("profiles_flat")}
 {ranking("synced", "current_company", "employee_count", 20)}"""
 
+TABLE_MAINTENANCE = f"""WITH {FEED}, {synced("profiles_flat")},
+counts AS (SELECT count(*) AS live_rows,
+                  (SELECT count(*) FROM profiles_flat) + (SELECT count(*) FROM last_changes) AS stored_rows FROM synced)
+SELECT 'before' AS stage, live_rows, stored_rows - live_rows AS dead_rows,
+       if(5 * dead_rows > stored_rows, 'Compact to drop dead rows', 'Compact to store search vectors') AS recommendation
+FROM counts
+UNION ALL SELECT 'after', live_rows, 0, 'Maintenance up to date' FROM counts"""
+
+CDC_LATEST = f"""WITH {FEED}
+SELECT original_id, seq AS last_seq, op = 'DELETE' AS deleted,
+       CASE WHEN NOT deleted THEN profile END AS profile, CASE WHEN NOT deleted THEN label END AS label
+FROM effective QUALIFY seq = max(seq) OVER (PARTITION BY original_id)"""
+
 CDC_APPLY = f"""WITH {FEED}
 SELECT e.original_id,
        CASE WHEN op = 'DELETE' AND f.original_id IS NULL THEN 'none' WHEN op = 'DELETE' THEN 'deleted'
@@ -51,6 +64,11 @@ SELECT earlier.label AS old_label, later.label AS new_label, count(*) AS moves,
        count(*) FILTER (earlier.full_json = later.full_json) AS label_only_moves
 FROM updates WHERE earlier.label IS DISTINCT FROM later.label GROUP BY ALL"""
 
+PROFILE_VERSIONS = f"""WITH {FEED}
+SELECT original_id, seq, current_company, current_title_from_workexp, label, changed_at AS valid_from,
+       lead(changed_at) OVER history AS valid_to, lead(if(op = 'DELETE', 'deletion', 'update')) OVER history AS ended_by
+FROM effective WINDOW history AS (PARTITION BY original_id ORDER BY seq) QUALIFY op <> 'DELETE'"""
+
 SYNC_STALE_KEYS = f"""WITH {FEED}, {synced("profiles_flat")},
 causes AS (
     SELECT original_id, seq, 'unusable_update' AS reason FROM feed WHERE op <> 'DELETE' AND status <> 'usable'

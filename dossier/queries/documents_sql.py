@@ -10,6 +10,10 @@ FROM source_documents"""
 
 SCREEN_PROFILES = f"WITH {SOURCE} SELECT original_id, status, profile, label FROM source"
 
+REJECTION_SUMMARY = f"""WITH {SOURCE}
+SELECT label, status, count(*) AS rejected_rows, min(original_id) AS example_id
+FROM source WHERE status <> 'usable' GROUP BY ALL"""
+
 FLATTEN_SCALARS = f"WITH {SOURCE} SELECT original_id, {SCALARS}, label FROM source WHERE status = 'usable'"
 
 FLATTEN_SKILLS = f"WITH {SOURCE} SELECT original_id, skills FROM source WHERE status = 'usable'"

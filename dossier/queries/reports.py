@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dossier.operators import labels, quality, rankings, statistics
 from dossier.operators.search import with_search_coverage
-from dossier.plans.validation import validate
+from dossier.plans.validation import validate, verify_integrity
 from dossier.queries.workspace import EXPORTED_AT
 from dossier.schema import KEY
 from dossier.session import scratch_folder
@@ -18,10 +18,6 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "profiles_flat")
 
 
-def _with_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_search_coverage(_rows(spark, data_dir), stop_words_of(spark, data_dir))
-
-
 def validation_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the whole health check of source against wide table, writes its reports and returns its counts."""
     source, target = table_location(data_dir, "profiles"), table_location(data_dir, "profiles_flat")
@@ -30,7 +26,7 @@ def validation_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restore_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five pass, warn or fail checks, to run after a restore."""
-    return quality.integrity_checks(_with_coverage(spark, data_dir))
+    return verify_integrity(spark, table_location(data_dir, "profiles_flat"), stop_words_of(spark, data_dir))
 
 
 def dq_source_target(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +39,11 @@ def dq_missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missing_rows(read_table(spark, data_dir, "profiles"), _rows(spark, data_dir))
 
 
+def dq_missing_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many source profiles have no row in the wide table."""
+    return dq_missing_rows(spark, data_dir).agg(F.count("*").alias("missing_count"))
+
+
 def dq_missing_essential_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide rows whose name is null or empty."""
     return quality.nameless_rows(_rows(spark, data_dir))
@@ -64,6 +65,11 @@ def dq_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.measure_table(_rows(spark, data_dir), "total_profiles", *present, "missing_essential")
 
 
+def dq_skills_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many wide rows list skills, and what share of all rows that is."""
+    return quality.measure_table(_rows(spark, data_dir), "with_skills", "total_profiles", "pct_with_skills")
+
+
 def dq_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many wide rows have no key of their own, because theirs is null or another row's too."""
     return quality.measure_table(_rows(spark, data_dir), "total_profiles", "duplicates")
@@ -71,8 +77,8 @@ def dq_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_search_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many wide rows a full-text search can find at all."""
-    coverage = ("total_profiles", "with_search_text", "without_search_text")
-    return quality.measure_table(_with_coverage(spark, data_dir), *coverage)
+    covered = with_search_coverage(_rows(spark, data_dir), stop_words_of(spark, data_dir))
+    return quality.measure_table(covered, "total_profiles", "with_search_text", "without_search_text")
 
 
 def top_skills(spark: SparkSession, data_dir: str) -> DataFrame:

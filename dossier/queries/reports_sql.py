@@ -40,6 +40,8 @@ FROM vectors"""
 
 DQ_MISSING_ROWS = f"WITH {SOURCE} {_MISSING}"
 
+DQ_MISSING_COUNT = f"WITH {SOURCE} SELECT count(*) AS missing_count FROM ({_MISSING})"
+
 DQ_MISSING_ESSENTIAL_ROWS = """
 SELECT original_id, full_name, current_company, current_title_from_workexp FROM profiles_flat
 WHERE coalesce(full_name, '') = ''"""
@@ -61,6 +63,11 @@ FROM profiles_flat"""
 
 DQ_PRESENCE = f"SELECT count(*) AS total_profiles, {_PRESENT}, {_NAMELESS} FROM profiles_flat"
 
+DQ_SKILLS_PCT = f"""
+SELECT count(nullif(skills, '')) AS with_skills, count(*) AS total_profiles,
+       {percent("skills <> ''")} AS pct_with_skills
+FROM profiles_flat"""
+
 DQ_DUPLICATES = f"SELECT count(*) AS total_profiles, {_DUPLICATES} FROM profiles_flat"
 
 DQ_SEARCH_TEXT = f"WITH {VECTORS} SELECT count(*) AS total_profiles, {_SEARCHABLE} FROM vectors"

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -51,6 +51,22 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings of the session inside the block, and put the earlier values back afterwards."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions together and return their results in order."""
     inherit = inheritable_thread_target(spark)

@@ -62,7 +62,7 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
     problem = (
         F.when(~leftover.isin("", "\n", "\r\n"), "broken_quoting")
         .when(F.size("fields") != F.size("header"), "wrong_field_count")
-        .when(F.isnotnull("full_json") & F.isnull(DOCUMENT), "malformed_json")
+        .when((F.col("position") > 0) & F.isnotnull("full_json") & F.isnull(DOCUMENT), "malformed_json")
     )
     named = records.withColumn("cells", _values(F.col("fields"))).withColumns(
         {name: cell(name).try_cast("timestamp_ntz") if name in TIME_COLUMNS else cell(name) for name in WIDE_COLUMNS}

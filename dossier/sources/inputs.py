@@ -1,5 +1,6 @@
 """Read input tables from Parquet, always with a declared schema."""
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from dossier import schema
@@ -50,6 +51,11 @@ def read_stop_words(spark: SparkSession, location: str) -> frozenset[str]:
     return frozenset(row.word for row in listed)
 
 
+def english_stop_words() -> frozenset[str]:
+    """The English stop list that comes with Spark."""
+    return frozenset(StopWordsRemover.loadDefaultStopWords("english"))
+
+
 def stop_words_of(spark: SparkSession, data_dir: str) -> frozenset[str]:
     """The stop list of a data folder."""
     return read_stop_words(spark, table_location(data_dir, "stop_words"))

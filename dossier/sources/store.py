@@ -49,11 +49,12 @@ class Store:
 
     def read(self, name: str, columns: str | None = None) -> DataFrame:
         """Read a Parquet table. With declared ``columns``, a table that was never written reads as empty."""
+        if self.has(name):
+            reader = self.spark.read.schema(columns) if columns else self.spark.read
+            return reader.parquet(*self.locations(name))
         if columns is None:
-            return self.spark.read.parquet(*self.locations(name))
-        if not self.has(name):
-            return empty_frame(self.spark, columns)
-        return self.spark.read.schema(columns).parquet(*self.locations(name))
+            raise LookupError(f"{self.folder.location()} has no table {name}, only: {', '.join(self.names())}")
+        return empty_frame(self.spark, columns)
 
     def new_part(self, name: str) -> str:
         """A fresh folder to write into; ``assign`` then makes it a table."""

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from dossier import schema
+from dossier.session import overridden
 from dossier.sources.folders import Folder
 
 # Spark's file source passes over files that are older than this, by a week unless told otherwise.
@@ -43,14 +44,20 @@ def read_feed(spark: SparkSession, feed: str, pace: Pace) -> DataFrame:
 
 
 def follow(stream: DataFrame, handle: Callable[[DataFrame], None], checkpoint: str, pace: Pace) -> None:
-    """Pass every micro-batch to ``handle``, resuming from ``checkpoint``."""
+    """Pass every micro-batch to ``handle``, resuming from ``checkpoint``.
+
+    Left alone, Spark would start one task per file of a micro-batch just to look at its size.
+    """
+    spark = stream.sparkSession
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(lambda batch, _: handle(batch)).trigger(**trigger)
-    query = writer.option("checkpointLocation", checkpoint).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    with overridden(spark, listing):
+        query = writer.option("checkpointLocation", checkpoint).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def follow_feed(spark: SparkSession, feed: str, output: str, handle: Callable[[DataFrame], None], pace: Pace) -> None:

@@ -1,9 +1,14 @@
 import os
+from contextlib import contextmanager
+from itertools import count
 
 import pytest
 
-from dossier.session import build_session
-from dossier.sources.inputs import SCHEMAS
+from dossier.operators import skew
+from dossier.plans.maintenance import adopt
+from dossier.session import build_session, overridden
+from dossier.sources.inputs import SCHEMAS, table_location
+from dossier.sources.store import Store
 from tests import awkward
 from tests.support import write_table
 
@@ -14,7 +19,8 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
@@ -45,18 +51,44 @@ def data_dir(request, data_dirs):
 
 
 @pytest.fixture
-def settings(spark):
-    """Change session settings for one test."""
-    earlier = {}
-
-    def change(values):
-        for name, value in values.items():
-            earlier.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+def given(data_dirs):
+    """The locations of the awkward tables, by name."""
+    return {table: table_location(data_dirs["awkward"], table) for table in SCHEMAS}
+
+
+@pytest.fixture
+def target(spark, given, tmp_path):
+    """The location of a published wide table that holds the awkward wide rows."""
+    location = str(tmp_path / "wide")
+    adopt(spark, given["profiles_flat"], location)
+    return location
+
+
+@pytest.fixture
+def stopped(monkeypatch):
+    """A context in which the job is cut short at its ``nth`` publication, either just before or just after it."""
+
+    @contextmanager
+    def stop(nth=1, published=False):
+        publish, calls = Store.publish, count(1)
+
+        def failing_publish(store):
+            fails = next(calls) == nth
+            if published or not fails:
+                publish(store)
+            if fails:
+                raise RuntimeError("power cut")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
+            patch.setattr(Store, "publish", failing_publish)
+            yield
+
+    return stop
+
+
+@pytest.fixture
+def nothing_is_small(spark, monkeypatch):
+    """Send every join down the way it takes on tables too large to broadcast."""
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield

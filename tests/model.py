@@ -2,7 +2,11 @@
 
 import json
 import re
+import unicodedata
+from datetime import datetime
+from itertools import groupby
 
+from dossier.functions.stemmer import stem
 from dossier.schema import TEXT_COLUMNS, WIDE_COLUMNS
 
 MISSING = object()
@@ -102,12 +106,30 @@ def flatten(row):
     }
 
 
+def lexemes(source, stop_words):
+    """The search vector of a raw document, found one character at a time."""
+    escapes = r'(\\u[0-9a-fA-F]{4})+|\\["\\/bfnrt]'
+    decoded = re.sub(escapes, lambda escape: json.loads(f'"{escape[0]}"'), source or "")
+    runs = groupby(decoded, lambda char: unicodedata.category(char) in ("Lu", "Ll", "Lt", "Lm", "Lo", "Nd"))
+    words = {"".join(run).lower() for is_word, run in runs if is_word} - set(stop_words)
+    return sorted({word if re.search(r"\d", word) else stem(word) for word in words})
+
+
+def without_tags(source):
+    return re.sub(r"</?[A-Za-z][^<>@]*>", " ", source or "")
+
+
+def takes_effect(change):
+    wide = flatten(change)
+    return wide["original_id"] is not None and (change["op"] == "DELETE" or wide["status"] == "usable")
+
+
 def replay(stored, changes):
     """The wide rows with ``last_seq`` after applying each distinct change once, in order."""
     rows = [{**{name: row.get(name) for name in TEXT_COLUMNS}, "last_seq": None} for row in stored]
     for seq, change in sorted({change["seq"]: change for change in changes}.items()):
         wide = flatten(change)
-        if wide["original_id"] is not None and (change["op"] == "DELETE" or wide["status"] == "usable"):
+        if takes_effect(change):
             rows = [row for row in rows if row["original_id"] != wide["original_id"]]
             if change["op"] != "DELETE":
                 rows.append({**{name: wide[name] for name in TEXT_COLUMNS}, "last_seq": seq})
@@ -126,8 +148,18 @@ def dump_elements(file):
     ]
 
 
-def csv_records(content):
-    """The records of a CSV file as dictionaries; None if the file must be refused."""
+def newest_from_dumps(files):
+    """Each key's usable element from the file that landed last."""
+    newest = {}
+    for file in sorted(files, key=lambda file: (file["landed_at"] or datetime.min, file["file_name"])):
+        for element in dump_elements(file) or []:
+            if element["status"] == "usable":
+                newest[element["original_id"]] = element | {"file_name": file["file_name"]}
+    return list(newest.values())
+
+
+def csv_cells(content):
+    """The records of a CSV file as lists, the header included; None if its quoting is broken."""
     records, record, rest = [], [], content
     while rest or record:
         field = re.match(r'(?:"((?:[^"]|"")*)"|([^",\r\n]*))(,|\r?\n|\Z)', rest)
@@ -137,6 +169,12 @@ def csv_records(content):
         rest = rest[field.end() :]
         if field[3] != ",":
             records, record = [*records, record], []
+    return records
+
+
+def csv_records(content):
+    """The records of a CSV file as dictionaries; None if the file must be refused."""
+    records = csv_cells(content)
     if not records:
         return None
     header, *body = records

@@ -1,5 +1,6 @@
 """Write small input tables and compare results."""
 
+import json
 from collections import Counter
 from pathlib import Path
 from reprlib import Repr
@@ -9,8 +10,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from dossier.sources.inputs import SCHEMAS, table_location
+from tests import model
 
 ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp_ntz": pa.timestamp("us")}
+SPARK_TYPES = {"VARCHAR": "string", "VARCHAR[]": "array<string>", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 GIVEN_SCHEMAS = {**SCHEMAS, "backup_catalog": "table_name string, description string"}
 
 
@@ -26,6 +29,11 @@ def write_table(folder, table, rows):
     return write_parquet(table_location(folder, table), table, rows)
 
 
+def frame_of(spark, table, rows):
+    """Dictionaries as a frame with the named input table's schema; columns left out are null."""
+    return spark.createDataFrame(rows, SCHEMAS[table]).coalesce(2)
+
+
 def load_table(folder, table):
     return pq.read_table(table_location(folder, table)).to_pylist()
 
@@ -35,11 +43,13 @@ def dicts(frame):
 
 
 def run_sql(sql, folder):
+    """The column names, their types as Spark spells them, and the rows of a DuckDB query over a data folder."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.read_parquet(table_location(folder, table)).create_view(table)
         result = connection.sql(sql)
-        return result.columns, [dict(zip(result.columns, row)) for row in result.fetchall()]
+        types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
+        return result.columns, types, [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
 def _hashable(value):
@@ -63,6 +73,20 @@ def only(rows, *columns):
     return [{name: row.get(name) for name in columns} for row in rows]
 
 
+def by_value(rows, column):
+    """The rows with the JSON text in a column brought to one spelling."""
+    return [row | {column: row[column] and json.dumps(json.loads(row[column]), sort_keys=True)} for row in rows]
+
+
+def by_key(frame):
+    return {row["original_id"]: row for row in dicts(frame)}
+
+
+def assert_fresh_vectors(frame, stop_words):
+    for row in frame.collect():
+        assert row.search_vector == model.lexemes(row.full_json, stop_words), row.original_id
+
+
 def final_plan(frame):
     """The physical plan as it ran, after adaptive execution."""
     frame.collect()
