@@ -1,8 +1,8 @@
 """The rules of the sync: which changes count, what became of each, and their net effect per key.
 
-The functions take changes that went through ``screen``. ``seq`` alone orders changes, and rows with the same
-``seq`` are copies. Since the change with the greatest ``seq`` decides a key, arrival order, lateness and repeated
-deliveries don't alter the result.
+``seq`` alone orders changes, and rows with the same ``seq`` are copies. Since the change with the greatest ``seq``
+decides a key, arrival order, lateness and repeated deliveries don't alter the result. Conditions that depend on
+the document expect changes that went through ``screen``.
 """
 
 from collections.abc import Sequence
@@ -11,8 +11,12 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dossier.operators.screening import is_usable
-from dossier.schema import CHANGE_COLUMNS, KEY
+from dossier.operators.flatten import scalar
+from dossier.operators.screening import is_usable, resolve_keys, screen
+from dossier.operators.skew import Measured
+from dossier.schema import KEY
+
+BEFORE_ALL_CHANGES = -(2**63)
 
 
 @cache
@@ -45,17 +49,31 @@ def outcome() -> Column:
     )
 
 
-def net_changes(screened: DataFrame, carry: Sequence[str] = ("profile", "label")) -> DataFrame:
+def effective_changes(changes: DataFrame, rejected: Measured | None = None) -> DataFrame:
+    """The changes that write or delete, with their key. Leaving out the others first, none can hide a good one.
+
+    A job that has already quarantined the others passes their ``seq`` values as ``rejected``. While those fit a
+    broadcast, they spare parsing every document again.
+    """
+    if rejected and rejected.fits_broadcast:
+        return resolve_keys(changes.join(rejected.for_join(), "seq", "left_anti"))
+    return screen(changes).where(is_effective())
+
+
+def rejected_changes(changes: DataFrame) -> DataFrame:
+    """The changes that have no effect, once each, as they arrived and with their key and status."""
+    return screen(changes).where(~is_effective()).select(*changes.columns, KEY, "status").distinct()
+
+
+def net_changes(effective: DataFrame, carry: Sequence[str] = ("profile", "label")) -> DataFrame:
     """One row per key: the ``carry`` columns of its last effective change, null if that is a deletion.
 
-    Unusable changes are dropped first, so they never hide an earlier good one. As an aggregate, this reduces a key
-    that changes very often in the map tasks. ``deleted`` says that the key ends up deleted, and ``recreated`` that
-    it was deleted at some point, so that a stored row's ``created_at`` is void.
+    As an aggregate, this reduces a key that changes very often in the map tasks. ``deleted`` says that the key ends
+    up deleted, and ``recreated`` that it was deleted at some point, so that a stored row's ``created_at`` is void.
     """
     recreated = F.bool_or(deletes())
     fresh_start = F.max(F.when(F.col("op").isin("INSERT", "DELETE"), F.col("changed_at")))
-    per_key = screened.where(is_effective()).groupBy(KEY)
-    return per_key.agg(
+    return effective.groupBy(KEY).agg(
         F.max("seq").alias("last_seq"),
         F.max_by(deletes(), "seq").alias("deleted"),
         recreated.alias("recreated"),
@@ -65,57 +83,61 @@ def net_changes(screened: DataFrame, carry: Sequence[str] = ("profile", "label")
     )
 
 
-def rejected_changes(screened: DataFrame) -> DataFrame:
-    """The changes that have no effect, once each, as they arrived and with their key and status."""
-    return screened.where(~is_effective()).select(*CHANGE_COLUMNS, KEY, "status").distinct()
+def change_tallies(effective: DataFrame) -> DataFrame:
+    """One row per key: the number of its distinct effective changes, the last of them, and whether that deletes."""
+    once_each = effective.select(KEY, "seq", deletes().alias("deleted")).distinct()
+    return once_each.groupBy(KEY).agg(
+        F.count("*").alias("effective_changes"),
+        F.max("seq").alias("last_seq"),
+        F.max_by("deleted", "seq").alias("deleted"),
+    )
 
 
-def outcomes(named: DataFrame) -> DataFrame:
-    """One log entry per distinct change, given screened changes with their ``full_name``."""
-    entries = named.select(
+def outcomes(changes: DataFrame) -> DataFrame:
+    """One log entry per distinct change: synced, deleted, skipped or failed, and why."""
+    entries = screen(changes).select(
         "seq",
         "op",
         KEY,
         outcome().alias("outcome"),
         F.when(~is_effective(), F.col("status")).alias("reason"),
-        F.when(syncs(), F.col("full_name")).alias("full_name"),
+        F.when(syncs(), scalar("full_name")).alias("full_name"),
         F.when(syncs(), F.coalesce("label", F.lit("none"))).alias("label_note"),
     )
     return entries.distinct()
 
 
-def net_effects(named: DataFrame, stored: DataFrame) -> DataFrame:
-    """What screened changes with their ``full_name`` do to each key of a table, and how many changes that took."""
-    effective = named.where(is_effective()).select(KEY, "seq", "op", "full_name", "label").distinct()
-    per_key = effective.groupBy(KEY).agg(
-        F.max("seq").alias("last_seq"),
-        F.count("*").alias("effective_changes"),
-        F.max_by(deletes(), "seq").alias("deleted"),
-        *(F.max_by(F.when(~deletes(), F.col(name)), "seq").alias(name) for name in ("full_name", "label")),
-    )
-    stored_keys = stored.select(KEY).distinct().withColumn("was_stored", F.lit(True))
+def net_effects(tallies: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """What a merge did to each of the tallied keys, given the wide rows before and after it."""
+    stored_keys = before.select(KEY).distinct().withColumn("was_stored", F.lit(True))
+    written = after.where(F.isnotnull("last_seq")).select(KEY, "full_name", "label")
     deleted, was_stored = F.col("deleted"), F.col("was_stored")
     effect = (
         F.when(deleted & was_stored, "deleted").when(deleted, "none").when(was_stored, "updated").otherwise("inserted")
     )
-    return per_key.join(stored_keys, KEY, "left").select(
-        KEY, effect.alias("effect"), "last_seq", "effective_changes", "full_name", "label"
+    return (
+        tallies.join(stored_keys, KEY, "left")
+        .join(written, KEY, "left")
+        .select(KEY, effect.alias("effect"), "last_seq", "effective_changes", "full_name", "label")
     )
 
 
-def not_recorded(arrivals: DataFrame, recorded: DataFrame) -> DataFrame:
-    """The arrivals whose ``seq`` a written log lacks.
+def earliest(arrivals: DataFrame, order: Column | str = "seq") -> Column:
+    """The smallest ``order`` among the arrivals, as a bound on what they need to be compared with.
 
-    Only entries from the earliest arrival on can match. That bound reaches the Parquet scan, so the cost follows
-    how late changes are and not how long the log has grown.
+    Such a bound reaches the Parquet scan of a written log, so the cost of recognising repeats follows how late
+    changes are and not how long the log has grown.
     """
-    recent = recorded.where(F.col("seq") >= arrivals.agg(F.min("seq")).scalar())
-    return arrivals.join(recent.select("seq"), "seq", "left_anti")
+    return arrivals.agg(F.min(order)).scalar()
+
+
+def not_recorded(entries: DataFrame, recorded: DataFrame, since: Column) -> DataFrame:
+    """The entries, none of them older than ``since``, whose ``seq`` a written log lacks."""
+    return entries.join(recorded.where(F.col("seq") >= since).select("seq"), "seq", "left_anti")
 
 
-def newer_than(changes: DataFrame, applied: DataFrame, order: str = "last_seq") -> DataFrame:
-    """The net changes that come later, by the column ``order``, than all those ``applied`` to their key."""
-    rivals = applied.where(F.col(order) >= changes.agg(F.min(order)).scalar())
-    rivals = rivals.select(F.col(KEY).alias("applied_key"), F.col(order).alias("applied_order"))
+def newer_than(changes: DataFrame, applied: DataFrame, since: Column, order: str = "last_seq") -> DataFrame:
+    """The net changes, none older than ``since``, that come later by ``order`` than all ``applied`` to their key."""
+    rivals = applied.where(F.col(order) >= since).select(KEY, order).toDF("applied_key", "applied_order")
     is_outranked = (F.col(KEY) == F.col("applied_key")) & (F.col(order) <= F.col("applied_order"))
     return changes.join(rivals, is_outranked, "left_anti")

@@ -4,6 +4,9 @@ Links are rows of ``node`` and ``target``. Each pass is written to the shared ch
 and a lost executor costs at most that pass. Many nodes may share a target, so every lookup is a ``lookup_join``.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,26 +43,52 @@ def follow_to_roots(pointers: DataFrame) -> Measured:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links with ``target < node``: each node's smallest connected node, as ``target``.
+    """Each node with the smallest node that it is connected to, as ``target``. That node itself gets no row.
 
-    The smallest node of a component gets no row. Nodes hook onto their smallest neighbour, the trees that this
-    forms shrink to their roots, and the links left between trees are treated the same way. A root that outlasts
-    two such steps has absorbed another, so the number of steps is logarithmic.
+    Nodes hook onto their smallest neighbour, the trees that this forms shrink to their roots, and the links left
+    between trees are treated the same way. A root that outlasts two such steps has absorbed another, so the number
+    of steps is logarithmic.
     """
-    roots = follow_to_roots(links.groupBy("node").agg(F.min("target").alias("target")))
-    between = _moved_to_roots(_moved_to_roots(links, roots, "node"), roots, "target")
-    remaining = materialize(
-        between.where(F.col("node") != F.col("target"))
-        .select(F.greatest("node", "target").alias("node"), F.least("node", "target").alias("target"))
-        .distinct()
-    )
-    trees = roots.frame.select("node", "target")
-    if not remaining.rows:
+    combined = materialize(_combined_per_task(links.where(F.col("node") != F.col("target")).distinct()))
+    if not combined.rows:
+        return combined.frame
+    roots = follow_to_roots(combined.frame.groupBy("node").agg(F.min("target").alias("target")))
+    between = _moved_to_roots(_moved_to_roots(combined.frame, roots, "node"), roots, "target")
+    trees, joined_trees = roots.frame.select("node", "target"), connected_components(between)
+    if joined_trees.isEmpty():
         return trees
-    merged = materialize(connected_components(remaining.frame))
+    merged = materialize(joined_trees)
     return _moved_to_roots(trees, merged, "target").unionByName(merged.frame)
 
 
+def _combined_per_task(links: DataFrame) -> DataFrame:
+    """Links that connect the same nodes, with every ``target`` the smallest node that its task could reach.
+
+    Like a map-side combine, this needs no shuffle and leaves less for the next one. It saves most of the late
+    steps, in which few links remain.
+    """
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parent = {}
+
+        def root(node):
+            while node in parent:
+                parent[node] = parent.get(parent[node], parent[node])
+                node = parent[node]
+            return node
+
+        for batch in batches:
+            for ends in zip(*batch.to_pydict().values()):
+                smaller, greater = sorted(map(root, ends))
+                if smaller != greater:
+                    parent[greater] = smaller
+        if parent:
+            yield pa.record_batch([list(parent), [root(node) for node in list(parent)]], schema=batch.schema)
+
+    pairs = links.select("node", "target")
+    return pairs.mapInArrow(combine, pairs.schema)
+
+
 def _moved_to_roots(links: DataFrame, roots: Measured, end: str) -> DataFrame:
     """Replace one end of every link by its root."""
     lookup = roots.select(F.col("node").alias(end), F.col("target").alias("root"))

@@ -6,14 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dossier.functions.measures import fingerprint, names_where
-from dossier.operators.changes import deletes, is_effective
+from dossier.operators.changes import BEFORE_ALL_CHANGES, deletes, effective_changes
 from dossier.operators.flatten import flatten
 from dossier.operators.screening import is_usable, screen
 from dossier.operators.skew import materialize, with_preceding
 from dossier.schema import KEY, VALUE_COLUMNS
 
-_BEFORE_ALL_CHANGES = -(2**63)
-
 
 def updates(changes: DataFrame, rows: DataFrame, watched: Mapping[str, Column]) -> DataFrame:
     """One row per change that overwrites a row: its ``seq``, its key and the ``watched`` values of the new row.
@@ -22,10 +20,10 @@ def updates(changes: DataFrame, rows: DataFrame, watched: Mapping[str, Column])
     enter the replay as events ahead of all changes.
     """
     values = [value.alias(name) for name, value in watched.items()]
-    written = flatten(screen(changes).where(is_effective())).select(KEY, "seq", deletes().alias("deleted"), *values)
+    written = flatten(effective_changes(changes)).select(KEY, "seq", deletes().alias("deleted"), *values)
     stored = rows.where(F.isnotnull(KEY)).select(KEY, F.lit(False).alias("deleted"), *values)
     events = materialize(written.distinct().unionByName(stored, allowMissingColumns=True))
-    order = F.coalesce("seq", F.lit(_BEFORE_ALL_CHANGES))
+    order = F.coalesce("seq", F.lit(BEFORE_ALL_CHANGES))
     replayed = with_preceding(events, F.struct("seq", "deleted", *watched), "before", KEY, order)
     return replayed.where(~F.col("before.deleted") & ~F.col("deleted"))
 
@@ -57,7 +55,7 @@ def versions(changes: DataFrame) -> DataFrame:
     update or a deletion. Both are null for a row that is still current.
     """
     kept = ("current_company", "current_title_from_workexp", "label")
-    effective = flatten(screen(changes).where(is_effective()))
+    effective = flatten(effective_changes(changes))
     events = materialize(effective.select(KEY, "seq", "op", "changed_at", *kept).distinct())
     ending = F.struct("changed_at", F.when(deletes(), "deletion").otherwise("update").alias("kind"))
     followed = with_preceding(events, ending, "next", KEY, order=F.bitwise_not("seq"))
@@ -97,5 +95,5 @@ def stale_keys(changes: DataFrame, rows: DataFrame) -> DataFrame:
         F.when(stale_seq == latest("id_changed"), "id_changed").otherwise("unusable_update").alias("reason"),
         F.when(latest("removal").isNull(), exists).otherwise(latest("write") > latest("removal")).alias("survives"),
     )
-    is_outdated = F.col("stale_seq") > F.coalesce("last_seq", F.lit(_BEFORE_ALL_CHANGES))
+    is_outdated = F.col("stale_seq") > F.coalesce("last_seq", F.lit(BEFORE_ALL_CHANGES))
     return verdicts.where(F.col("survives") & is_outdated).drop("survives")

@@ -49,8 +49,8 @@ def identity_clusters(source: DataFrame) -> DataFrame:
     with_mark = marked.where(F.isnotnull("mark"))
     extremes = with_mark.groupBy("mark").agg(F.min(KEY).alias("target"), F.max(KEY).alias("greatest"))
     shared = materialize(extremes.where(F.col("target") != F.col("greatest")).drop("greatest"))
-    tied = lookup_join(with_mark, shared, ["mark"], "inner", spread_by=[KEY]).where(F.col(KEY) != F.col("target"))
-    links = materialize(tied.select(F.col(KEY).alias("node"), "target").distinct()).frame
+    tied = lookup_join(with_mark, shared, ["mark"], "inner", spread_by=[KEY])
+    links = tied.select(F.col(KEY).alias("node"), "target")
 
     followers = connected_components(links).withColumnsRenamed({"node": KEY, "target": "cluster_id"})
     sizes = materialize(followers.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size")))

@@ -71,7 +71,8 @@ def edited_rows(stored: DataFrame, edits: DataFrame, columns: Sequence[str], now
     The rows come without a search vector, since the stored one may no longer fit.
     """
     edited_at = F.coalesce("edited_at", time_literal(now)).alias("last_updated")
-    latest = edits.where(F.isnotnull(KEY)).groupBy(KEY).agg(F.max_by(F.struct(edited_at, *columns), "edit_id").alias("edit"))
+    last_edit = F.max_by(F.struct(edited_at, *columns), "edit_id")
+    latest = edits.where(F.isnotnull(KEY)).groupBy(KEY).agg(last_edit.alias("edit"))
     before = with_keys(stored, edits).withColumn("was_stored", F.lit(True))
     edit, was_stored = F.col("edit"), F.col("was_stored")
     merged = latest.join(before, KEY, "left").withColumns(

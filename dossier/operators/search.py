@@ -38,8 +38,9 @@ def with_search_vectors(rows: DataFrame, stop_words: Collection[str]) -> DataFra
 
 def with_search_coverage(rows: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """Add ``is_searchable``: whether any full-text search can find the row."""
-    stored = SEARCH_VECTOR in rows.columns
-    return rows.withColumn("is_searchable", F.size(SEARCH_VECTOR) > 0 if stored else has_lexeme("full_json", stop_words))
+    if SEARCH_VECTOR in rows.columns:
+        return rows.withColumn("is_searchable", F.size(SEARCH_VECTOR) > 0)
+    return rows.withColumn("is_searchable", has_lexeme("full_json", stop_words))
 
 
 def search_documents(rows: DataFrame, query: Words, stop_words: Collection[str]) -> DataFrame:

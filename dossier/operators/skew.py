@@ -12,6 +12,7 @@ from dossier.session import scratch_folder
 # Nothing is broadcast unless its counted, uncompressed size is within this bound.
 BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
+_TASKS_PER_SPLIT = 8
 
 
 @dataclass(frozen=True)
@@ -25,6 +26,7 @@ class Measured:
 
     @property
     def fits_broadcast(self) -> bool:
+        """Whether the frame is small enough to be sent to every executor."""
         return self.size <= BROADCAST_BYTES
 
     def for_join(self) -> DataFrame:
@@ -63,6 +65,15 @@ def _size_measures(frame: DataFrame) -> list[Column]:
     return [F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({width}), 0) AS size")]
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a plain scan out over more tasks if it would leave most cores idle during costly work.
+
+    Documents compress so well that a few small splits can hold minutes of parsing. Large inputs stay as they are.
+    """
+    splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(min(cores, _TASKS_PER_SPLIT * splits)) if 0 < splits <= cores / 2 else scan
+
+
 def lookup_join(rows: DataFrame, table: Measured, on: Sequence[str], how: str, spread_by: Sequence[str]) -> DataFrame:
     """Join rows with possibly hot or null keys to a table that has few rows per key (inner, left, semi or anti).
 

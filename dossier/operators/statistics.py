@@ -92,8 +92,8 @@ def approximate_common_values(rows: DataFrame, columns: Sequence[str] = CATEGORY
 
 def recent_update_latency(rows: DataFrame, now: datetime) -> DataFrame:
     """How many rows were updated since an hour before ``now``, and their mean seconds from creation to update."""
-    last_updated = F.col("last_updated")
-    updated = rows.where((last_updated > time_literal(now - timedelta(hours=1))) & (last_updated != F.col("created_at")))
+    last_updated, an_hour_ago = F.col("last_updated"), time_literal(now - timedelta(hours=1))
+    updated = rows.where((last_updated > an_hour_ago) & (last_updated != F.col("created_at")))
     seconds = F.sum(seconds_between("created_at", "last_updated")).cast("double")
     return updated.agg(
         F.count("*").alias("profiles_updated_last_hour"),

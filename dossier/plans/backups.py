@@ -8,17 +8,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dossier import schema
-from dossier.functions.documents import DOCUMENT
 from dossier.functions.measures import time_literal
 from dossier.operators.catalog import Backups
 from dossier.operators.quality import integrity_checks
-from dossier.operators.screening import screen
 from dossier.operators.search import with_search_coverage, with_search_vectors
-from dossier.plans.catch_up import merge_changes, quarantine_changes
-from dossier.session import cached, concurrently, utc_now
+from dossier.plans.catch_up import merge_changes
+from dossier.session import concurrently, utc_now
 from dossier.sources.backup_store import BackupStore
-from dossier.sources.inputs import read_parquet
+from dossier.sources.profiles import read_changes
 from dossier.sources.wide_table import WideTable, read_wide
 
 log = logging.getLogger(__name__)
@@ -83,13 +80,11 @@ def recover_to_time(
     """
     table = WideTable(spark, target)
     table.forget_changes()
-    committed = read_parquet(spark, feed, schema.CHANGES).where(F.col("changed_at") <= time_literal(moment))
-    with cached(screen(committed).drop(DOCUMENT)) as screened:
-        newest, _ = concurrently(spark, backups.newest, lambda: quarantine_changes(table, screened))
-        written = merge_changes(table, backups.rows_of(newest), screened, stop_words)
-    table.replace(INTEGRITY_CHECKS, integrity_checks(with_search_coverage(written, stop_words)))
+    committed = read_changes(spark, feed).where(F.col("changed_at") <= time_literal(moment))
+    merge_changes(table, backups.rows_of(backups.newest()), committed, stop_words)
+    table.replace(INTEGRITY_CHECKS, integrity_checks(with_search_coverage(table.rows(), stop_words)))
     table.publish()
-    return written
+    return table.rows()
 
 
 def expire_backups(store: BackupStore, today: date, days_to_keep: int = 30) -> DataFrame:

@@ -5,52 +5,58 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dossier import schema
-from dossier.functions.documents import DOCUMENT
-from dossier.operators.changes import net_changes, net_effects, not_recorded, rejected_changes
-from dossier.operators.flatten import flatten, scalar
+from dossier.operators.changes import (
+    change_tallies,
+    earliest,
+    effective_changes,
+    net_changes,
+    net_effects,
+    not_recorded,
+    rejected_changes,
+)
+from dossier.operators.flatten import flatten
 from dossier.operators.merge import upserted_rows, without_keys
-from dossier.operators.screening import screen
 from dossier.operators.search import with_search_vectors
-from dossier.session import cached, concurrently
-from dossier.sources.inputs import read_parquet
+from dossier.operators.skew import measure
+from dossier.sources.profiles import read_changes
 from dossier.sources.wide_table import WideTable
 
-REJECTED_CHANGES, CHANGE_EFFECTS = "rejected_changes", "change_effects"
+REJECTED_CHANGES = "rejected_changes"
 
 
 def apply_backlog(spark: SparkSession, feed: str, target: str, stop_words: Collection[str]) -> DataFrame:
-    """Merge all changes at ``feed`` into the wide table at once. Returns the net effect on each key.
+    """Merge all changes of a feed into the wide table at once. Returns the net effect on each key.
 
-    Changes that the table has already taken, from this job or from the stream, are left out of the merge.
+    Keys whose last change the table has already taken, from this job or from the stream, are left alone.
     """
     table = WideTable(spark, target)
-    stored, changes = table.rows(), read_parquet(spark, feed, schema.CHANGES)
-    with cached(screen(changes).withColumn("full_name", scalar("full_name")).drop(DOCUMENT)) as screened:
-        quarantine_changes(table, screened)
-        effects, _ = concurrently(
-            spark,
-            lambda: table.replace(CHANGE_EFFECTS, net_effects(screened, stored)),
-            lambda: merge_changes(table, stored, screened, stop_words),
-        )
+    stored = table.rows()
+    tallies = merge_changes(table, stored, read_changes(spark, feed), stop_words)
     table.publish()
-    return effects
+    return net_effects(tallies, stored, table.rows())
 
 
-def merge_changes(table: WideTable, base: DataFrame, screened: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    """Rewrite the table as ``base`` with the changes merged in, unpublished. Returns the rows as written.
+def merge_changes(table: WideTable, base: DataFrame, changes: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    """Rewrite the table as ``base`` with the changes merged in, unpublished. Returns the tallies of the merged keys.
 
     Only the last change of each key is flattened.
     """
-    net = table.unapplied(net_changes(screened))
-    untouched = with_search_vectors(without_keys(base, table.remember(net)), stop_words)
-    written = with_search_vectors(flatten(upserted_rows(net.where(~F.col("deleted")), base)), stop_words)
-    return table.rewrite(untouched.unionByName(written.drop("deleted", "recreated", "action"), allowMissingColumns=True))
-
-
-def quarantine_changes(table: WideTable, screened: DataFrame) -> None:
-    """Add the changes that have no effect to the table's quarantine, unless they are there already."""
-    rejected = rejected_changes(screened)
-    if table.has(REJECTED_CHANGES):
-        rejected = not_recorded(rejected, table.read(REJECTED_CHANGES, "seq bigint"))
-    table.append(REJECTED_CHANGES, rejected)
+    effective, since = sort_out_changes(table, changes), earliest(changes)
+    writes = table.unapplied(net_changes(effective), since).where(~F.col("deleted"))
+    tallies = table.remember(table.unapplied(change_tallies(effective), since))
+
+    written = flatten(upserted_rows(writes, base)).drop("deleted", "recreated", "action")
+    untouched = with_search_vectors(without_keys(base, tallies), stop_words)
+    table.rewrite(untouched.unionByName(with_search_vectors(written, stop_words), allowMissingColumns=True))
+    return tallies
+
+
+def sort_out_changes(table: WideTable, changes: DataFrame) -> DataFrame:
+    """Add the changes that have no effect to the table's quarantine, unless they are there. Returns the others."""
+    rejected, since = rejected_changes(changes), earliest(changes)
+    if not table.has(REJECTED_CHANGES):
+        quarantined = table.append(REJECTED_CHANGES, rejected)
+    else:
+        table.append(REJECTED_CHANGES, not_recorded(rejected, table.read(REJECTED_CHANGES, "seq bigint"), since))
+        quarantined = table.read(REJECTED_CHANGES, "seq bigint").where(F.col("seq") >= since)
+    return effective_changes(changes, measure(quarantined.select("seq")))

@@ -17,12 +17,13 @@ from dossier.sources.csv_files import parse_csv_files, refusals, write_csv
 from dossier.sources.dumps import is_bad_file, split_dumps
 from dossier.sources.json_files import write_json
 from dossier.sources.landing import LandingFolder
+from dossier.sources.profiles import PROFILES
 from dossier.sources.store import Store
 from dossier.sources.wide_table import read_wide
 
 log = logging.getLogger(__name__)
 
-EXPORT, PROFILES, IMPORTED_ROWS = "export", "profiles", "rows"
+EXPORT, IMPORTED_ROWS = "export", "rows"
 SEEN_FILES, REFUSED_FILES = "seen_files", "refused_files"
 
 

@@ -6,11 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dossier import schema
 from dossier.operators import quality, rankings
 from dossier.operators.search import with_search_coverage
 from dossier.session import concurrently
-from dossier.sources.inputs import read_parquet
+from dossier.sources.profiles import read_source
 from dossier.sources.store import Store
 from dossier.sources.wide_table import read_wide
 
@@ -46,7 +45,7 @@ def validate(spark: SparkSession, source: str, target: str, reports: str, stop_w
 
     The reports run side by side, each reading only its own columns.
     """
-    profiles, rows = read_parquet(spark, source, schema.SOURCE), read_wide(spark, target)
+    profiles, rows = read_source(spark, source), read_wide(spark, target)
     store = Store(spark, reports)
 
     def write_counts() -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dossier.operators.catalog import Backups
 from dossier.operators.reconcile import compare_with_backup
 from dossier.plans import backups
-from dossier.queries.workspace import EXPORTED_AT, working_table
+from dossier.queries.workspace import EXPORTED_AT, rows_of, working_table
 from dossier.schema import BACKUP_ROWS, TEXT_COLUMNS, WIDE, WIDE_COLUMNS
 from dossier.session import scratch_folder
 from dossier.sources.backup_store import BackupStore
@@ -81,4 +81,4 @@ def backup_diff(
     spark: SparkSession, data_dir: str, name: str = "profiles_flat_backup_2025_02_27_02_00_00"
 ) -> DataFrame:
     """What restoring a backup would undo: the keys added, removed or changed since."""
-    return compare_with_backup(_given(spark, data_dir).rows_of(name), read_table(spark, data_dir, "profiles_flat"))
+    return compare_with_backup(_given(spark, data_dir).rows_of(name), rows_of(spark, data_dir))

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dossier.operators import history, identity, statistics
-from dossier.operators.changes import net_changes
-from dossier.operators.screening import screen
+from dossier.operators.changes import effective_changes, net_changes
 from dossier.plans.catch_up import apply_backlog
 from dossier.plans.maintenance import compact, storage_report
-from dossier.queries.workspace import working_table
+from dossier.queries.workspace import changes_of, rows_of, working_table
 from dossier.schema import KEY, TEXT_COLUMNS
 from dossier.session import scratch_folder
 from dossier.sources.inputs import read_table, stop_words_of, table_location
@@ -19,10 +18,6 @@ def _feed(data_dir: str) -> str:
     return table_location(data_dir, "profile_changes")
 
 
-def _changes_and_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "profile_changes"), read_table(spark, data_dir, "profiles_flat")
-
-
 def sync_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table after the stream of inserts, updates and deletes, with the change that last wrote each row."""
     synced = sync.sync(spark, _feed(data_dir), working_table(spark, data_dir), stop_words_of(spark, data_dir))
@@ -63,7 +58,7 @@ def table_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed reduced to each key's last effective change, which is all that a new consumer needs."""
-    net = net_changes(screen(read_table(spark, data_dir, "profile_changes")))
+    net = net_changes(effective_changes(changes_of(spark, data_dir)))
     return net.select(KEY, "last_seq", "deleted", "profile", "label")
 
 
@@ -74,22 +69,22 @@ def cdc_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_changed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail: for every update of a wide row, the columns it changed and the change it replaced."""
-    return history.changed_columns(*_changes_and_rows(spark, data_dir))
+    return history.changed_columns(changes_of(spark, data_dir), rows_of(spark, data_dir))
 
 
 def cdc_label_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How profiles move between batch labels, and how many of the moves changed nothing else."""
-    return history.label_moves(*_changes_and_rows(spark, data_dir))
+    return history.label_moves(changes_of(spark, data_dir), rows_of(spark, data_dir))
 
 
 def profile_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each synced version of a profile with the time it was current, to answer what the table said when."""
-    return history.versions(read_table(spark, data_dir, "profile_changes"))
+    return history.versions(changes_of(spark, data_dir))
 
 
 def sync_stale_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide rows that the sync leaves outdated, because a later update was unusable or changed the id."""
-    return history.stale_keys(*_changes_and_rows(spark, data_dir))
+    return history.stale_keys(changes_of(spark, data_dir), rows_of(spark, data_dir))
 
 
 def key_rename_chains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dossier.operators.reconcile import compare_with_source
 from dossier.plans import load
-from dossier.queries.workspace import EXPORTED_AT, working_table
+from dossier.queries.workspace import EXPORTED_AT, rows_of, source_of, working_table
 from dossier.schema import TEXT_COLUMNS
 from dossier.session import scratch_folder
-from dossier.sources.inputs import read_table, stop_words_of, table_location
+from dossier.sources.inputs import stop_words_of, table_location
 
 
 def bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def upsert_partial(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source against wide table, key by key: which rows are missing, orphaned, drifted or in sync."""
-    return compare_with_source(read_table(spark, data_dir, "profiles"), read_table(spark, data_dir, "profiles_flat"))
+    return compare_with_source(source_of(spark, data_dir), rows_of(spark, data_dir))
 
 
 def reconcile_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dossier.operators.queue import audit_log, backlog
 from dossier.plans.vectorize import work_off_queue
-from dossier.queries.workspace import EXPORTED_AT
+from dossier.queries.workspace import EXPORTED_AT, rows_of
 from dossier.session import scratch_folder
 from dossier.sources.inputs import read_table, table_location
 from dossier.streaming.logs import queue_vector_jobs
@@ -17,7 +17,7 @@ def vector_queue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def queue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending jobs collapsed into one work item per profile, since embedding it once serves them all."""
-    return backlog(read_table(spark, data_dir, "vector_jobs"), read_table(spark, data_dir, "profiles_flat"))
+    return backlog(read_table(spark, data_dir, "vector_jobs"), rows_of(spark, data_dir))
 
 
 def queue_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:

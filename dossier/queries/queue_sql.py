@@ -14,6 +14,7 @@ counted AS (
            count(*) FILTER (starts_with(message, 'Vectorization job queued for profile: ')) AS queued_rows
     FROM vector_jobs j FULL JOIN vector_logs l ON l.job_id = j.job_id GROUP BY ALL)
 SELECT job_id,
-       CASE WHEN is_unknown THEN 'unknown_job' WHEN queued_rows = 0 THEN 'not_logged' ELSE 'logged_twice' END AS problem,
+       CASE WHEN is_unknown THEN 'unknown_job' WHEN queued_rows = 0 THEN 'not_logged'
+            ELSE 'logged_twice' END AS problem,
        profile_id, log_rows, queued_rows
 FROM counted WHERE job_id IS NOT NULL AND (is_unknown OR queued_rows <> 1)"""

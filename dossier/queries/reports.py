@@ -8,14 +8,10 @@ from pyspark.sql import functions as F
 from dossier.operators import labels, quality, rankings, statistics
 from dossier.operators.search import with_search_coverage
 from dossier.plans.validation import validate, verify_integrity
-from dossier.queries.workspace import EXPORTED_AT
+from dossier.queries.workspace import EXPORTED_AT, rows_of, source_of
 from dossier.schema import KEY
 from dossier.session import scratch_folder
-from dossier.sources.inputs import read_table, stop_words_of, table_location
-
-
-def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "profiles_flat")
+from dossier.sources.inputs import stop_words_of, table_location
 
 
 def validation_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,12 +27,12 @@ def restore_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_source_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source documents against wide rows: the quickest sign that the sync has fallen behind."""
-    return quality.source_against_target(read_table(spark, data_dir, "profiles"), _rows(spark, data_dir))
+    return quality.source_against_target(source_of(spark, data_dir), rows_of(spark, data_dir))
 
 
 def dq_missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source profiles that have no row in the wide table."""
-    return quality.missing_rows(read_table(spark, data_dir, "profiles"), _rows(spark, data_dir))
+    return quality.missing_rows(source_of(spark, data_dir), rows_of(spark, data_dir))
 
 
 def dq_missing_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,97 +42,97 @@ def dq_missing_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_missing_essential_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide rows whose name is null or empty."""
-    return quality.nameless_rows(_rows(spark, data_dir))
+    return quality.nameless_rows(rows_of(spark, data_dir))
 
 
 def dq_work_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide rows with any work experience, flagged by whether they have past jobs."""
-    return quality.work_experience_rows(_rows(spark, data_dir))
+    return quality.work_experience_rows(rows_of(spark, data_dir))
 
 
 def dq_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How completely the main columns are filled, in percent."""
-    return quality.completeness(_rows(spark, data_dir))
+    return quality.completeness(rows_of(spark, data_dir))
 
 
 def dq_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many wide rows have a name, a current company, a current title and skills, and how many lack a name."""
     present = ("with_name", "with_current_company", "with_current_title", "with_skills")
-    return quality.measure_table(_rows(spark, data_dir), "total_profiles", *present, "missing_essential")
+    return quality.measure_table(rows_of(spark, data_dir), "total_profiles", *present, "missing_essential")
 
 
 def dq_skills_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many wide rows list skills, and what share of all rows that is."""
-    return quality.measure_table(_rows(spark, data_dir), "with_skills", "total_profiles", "pct_with_skills")
+    return quality.measure_table(rows_of(spark, data_dir), "with_skills", "total_profiles", "pct_with_skills")
 
 
 def dq_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many wide rows have no key of their own, because theirs is null or another row's too."""
-    return quality.measure_table(_rows(spark, data_dir), "total_profiles", "duplicates")
+    return quality.measure_table(rows_of(spark, data_dir), "total_profiles", "duplicates")
 
 
 def dq_search_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many wide rows a full-text search can find at all."""
-    covered = with_search_coverage(_rows(spark, data_dir), stop_words_of(spark, data_dir))
+    covered = with_search_coverage(rows_of(spark, data_dir), stop_words_of(spark, data_dir))
     return quality.measure_table(covered, "total_profiles", "with_search_text", "without_search_text")
 
 
 def top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most common skills."""
-    return rankings.top_skills(_rows(spark, data_dir))
+    return rankings.top_skills(rows_of(spark, data_dir))
 
 
 def top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most common current companies."""
-    return rankings.top_companies(_rows(spark, data_dir))
+    return rankings.top_companies(rows_of(spark, data_dir))
 
 
 def top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 most common locations."""
-    return rankings.top_locations(_rows(spark, data_dir))
+    return rankings.top_locations(rows_of(spark, data_dir))
 
 
 def label_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every wide row, whether it belongs to a labelled batch, and to which."""
-    return quality.label_status(_rows(spark, data_dir))
+    return quality.label_status(rows_of(spark, data_dir))
 
 
 def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of wide rows with and without a batch label."""
     counts = ("total_profiles", "profiles_with_labels", "profiles_without_labels")
-    return quality.measure_table(_rows(spark, data_dir), *counts)
+    return quality.measure_table(rows_of(spark, data_dir), *counts)
 
 
 def label_filter(spark: SparkSession, data_dir: str, label: str = "Platform hiring round") -> DataFrame:
     """All profiles of one batch."""
-    return _rows(spark, data_dir).where(F.col("label") == label).select(KEY, "full_name", "current_title", "label")
+    return rows_of(spark, data_dir).where(F.col("label") == label).select(KEY, "full_name", "current_title", "label")
 
 
 def label_suggest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested batch for every unlabelled profile, and for a held-out share of the labelled ones as a check."""
-    return labels.suggest_with_holdout(_rows(spark, data_dir))
+    return labels.suggest_with_holdout(rows_of(spark, data_dir))
 
 
 def sync_latency(spark: SparkSession, data_dir: str, now: datetime = EXPORTED_AT) -> DataFrame:
     """Rows updated in the last hour, and their mean time from creation to update."""
-    return statistics.recent_update_latency(_rows(spark, data_dir), now)
+    return statistics.recent_update_latency(rows_of(spark, data_dir), now)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, empty values and the exact number of distinct values of every text column."""
-    return statistics.column_profile(_rows(spark, data_dir))
+    return statistics.column_profile(rows_of(spark, data_dir))
 
 
 def column_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most common repeated values of every text column."""
-    return statistics.column_top_values(_rows(spark, data_dir))
+    return statistics.column_top_values(rows_of(spark, data_dir))
 
 
 def column_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct counts of every text column, cheap enough for routine statistics."""
-    return statistics.approximate_column_profile(_rows(spark, data_dir))
+    return statistics.approximate_column_profile(rows_of(spark, data_dir))
 
 
 def common_values_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dominant titles, locations, genders, companies and labels, estimated in one cheap pass."""
-    return statistics.approximate_common_values(_rows(spark, data_dir))
+    return statistics.approximate_common_values(rows_of(spark, data_dir))

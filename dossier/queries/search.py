@@ -8,33 +8,31 @@ from dossier.operators import search
 from dossier.operators.index import lexeme_summary
 from dossier.operators.rankings import facets
 from dossier.operators.search import Words
+from dossier.operators.skew import spread
 from dossier.plans.search import build_index, run_pattern_searches, run_text_searches
+from dossier.queries.workspace import rows_of
 from dossier.schema import KEY, SEARCH_VECTOR
 from dossier.session import scratch_folder
-from dossier.sources.inputs import read_table, stop_words_of, table_location
+from dossier.sources.inputs import stop_words_of, table_location
 from dossier.streaming.views import maintain_index
 
 HIT_COLUMNS = (KEY, "full_name", "current_title", "current_company")
 
 
-def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "profiles_flat")
-
-
 def _hits(spark: SparkSession, data_dir: str, query: Words) -> DataFrame:
-    return search.search_documents(_rows(spark, data_dir), query, stop_words_of(spark, data_dir))
+    return search.search_documents(rows_of(spark, data_dir), query, stop_words_of(spark, data_dir))
 
 
 def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profile's English search vector: the distinct stems of its whole document, without stop words."""
-    searchable = search.with_search_vectors(_rows(spark, data_dir), stop_words_of(spark, data_dir))
+    searchable = search.with_search_vectors(spread(rows_of(spark, data_dir)), stop_words_of(spark, data_dir))
     return searchable.select(KEY, F.col(SEARCH_VECTOR).alias("lexemes"))
 
 
 def search_vectors_full_grammar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search vectors with word positions, in which mail addresses, URLs, versions and compounds are tokens too."""
     vector = lexeme_positions("full_json", stop_words_of(spark, data_dir))
-    positioned = _rows(spark, data_dir).withColumn("vector", vector)
+    positioned = spread(rows_of(spark, data_dir)).withColumn("vector", vector)
     return positioned.select(KEY, F.col("vector.lexeme").alias("lexemes"), "vector.positions")
 
 
@@ -45,7 +43,7 @@ def search_fulltext(spark: SparkSession, data_dir: str, query: str = "software e
 
 def search_phrase(spark: SparkSession, data_dir: str, phrase: str = "software engineer") -> DataFrame:
     """Profiles whose document holds the words next to each other, which a search for all of them can't tell."""
-    return search.search_phrase(_rows(spark, data_dir), phrase, stop_words_of(spark, data_dir)).select(*HIT_COLUMNS)
+    return search.search_phrase(rows_of(spark, data_dir), phrase, stop_words_of(spark, data_dir)).select(*HIT_COLUMNS)
 
 
 def search_boolean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,24 +59,24 @@ def search_facets(spark: SparkSession, data_dir: str, query: str = "software eng
 
 def search_skills_fts(spark: SparkSession, data_dir: str, query: str = "JavaScript") -> DataFrame:
     """Profiles whose skills hold the query as whole words."""
-    found = search.search_column(_rows(spark, data_dir), "skills", Words(query), stop_words_of(spark, data_dir))
+    found = search.search_column(rows_of(spark, data_dir), "skills", Words(query), stop_words_of(spark, data_dir))
     return found.select(KEY, "full_name", "skills")
 
 
 def search_company(spark: SparkSession, data_dir: str, text: str = "quorvanix") -> DataFrame:
     """Profiles whose current company contains the text, in any case."""
-    return search.search_substring(_rows(spark, data_dir), "current_company", text).select(*HIT_COLUMNS)
+    return search.search_substring(rows_of(spark, data_dir), "current_company", text).select(*HIT_COLUMNS)
 
 
 def search_skills_like(spark: SparkSession, data_dir: str, text: str = "JavaScript") -> DataFrame:
     """Profiles whose skills contain the text, in any case and also inside a longer word."""
-    found = search.search_substring(_rows(spark, data_dir), "skills", text)
+    found = search.search_substring(rows_of(spark, data_dir), "skills", text)
     return found.select(KEY, "full_name", "current_company", "skills")
 
 
 def search_location(spark: SparkSession, data_dir: str, text: str = "New Velmarsk") -> DataFrame:
     """Profiles whose location contains the text, in any case."""
-    found = search.search_substring(_rows(spark, data_dir), "location", text)
+    found = search.search_substring(rows_of(spark, data_dir), "location", text)
     return found.select(KEY, "full_name", "current_title", "location")
 
 

@@ -23,16 +23,19 @@ def text(value: str, path: str = "") -> str:
 
 
 def parsed(column: str) -> str:
+    """A text as JSON, or null if it isn't JSON."""
     return f"CASE WHEN json_valid({column}) THEN {column}::JSON END"
 
 
 def percent(condition: str, among: str = "true") -> str:
+    """The share of the rows ``among`` that meet a condition, in percent with two decimals."""
     part, whole = f"count(*) FILTER ({among} AND {condition})", f"count(*) FILTER ({among})"
     return f"floor({part} * 10000 / nullif({whole}, 0) + 0.5) / 100"
 
 
 def differing(left: str, right: str, columns: str) -> str:
-    names = [f"CASE WHEN {left}.{name} IS DISTINCT FROM {right}.{name} THEN '{name}' END" for name in columns.split(", ")]
+    """The sorted names of the columns in which two rows differ."""
+    names = [f"if({left}.{name} IS DISTINCT FROM {right}.{name}, '{name}', NULL)" for name in columns.split(", ")]
     return f"list_sort(list_filter([{', '.join(names)}], lambda name: name IS NOT NULL))"
 
 
@@ -53,7 +56,8 @@ def flattening(source: str, name: str) -> str:
            {text("item", "duration.start_date.$date")} AS start_date,
            {text("item", "duration.end_date.$date")} AS end_date,
            lower(regexp_replace({text("item", "duration.to_present")}, '^[\s\v]+|[\s\v]+$', '', 'g')) AS flag,
-           coalesce(flag SIMILAR TO 'on|1|t(r(ue?)?)?|y(es?)?', false) OR {at("item", "duration.end_date")} IS NULL AS is_current
+           coalesce(flag SIMILAR TO 'on|1|t(r(ue?)?)?|y(es?)?', false)
+               OR {at("item", "duration.end_date")} IS NULL AS is_current
     FROM {name}_elements WHERE {at("item", "duration")} IS NOT NULL
     UNION ALL
     SELECT row_id, position, 'legacy', {text("item", "company")}, {text("item", "title")},
@@ -115,11 +119,13 @@ synced AS (
 
 
 def ranking(rows: str, column: str, count: str, limit: int) -> str:
+    """The commonest non-empty values of a column."""
     return f"""SELECT {column}, count(*) AS {count} FROM {rows} WHERE {column} <> ''
                GROUP BY {column} ORDER BY {count} DESC, {column} LIMIT {limit}"""
 
 
 def skills_of(rows: str) -> str:
+    """One row per mention of a skill."""
     return f"(SELECT trim(unnest(string_split(skills, ',')), ' ') AS skill FROM {rows})"
 
 
@@ -131,7 +137,8 @@ def _stemming_steps() -> list[str]:
     def suffixes(rules: list[tuple[str, str, str]]) -> str:
         ending = f"regexp_extract(w, '({'|'.join(listed for listed, _, _ in rules)})$')"
         cases = " ".join(
-            f"WHEN ending SIMILAR TO '{listed}' AND {condition} THEN rest || '{new}'" for listed, new, condition in rules
+            f"WHEN ending SIMILAR TO '{listed}' AND {condition} THEN rest || '{new}'"
+            for listed, new, condition in rules
         )
         choice = f"list_transform([left(w, length(w) - length(ending))], lambda rest: CASE {cases} ELSE w END)[1]"
         return f"list_transform([{ending}], lambda ending: {choice})[1]"
@@ -152,7 +159,8 @@ def _stemming_steps() -> list[str]:
                 ("tional", "tion", in_1), ("enci", "ence", in_1), ("anci", "ance", in_1), ("abli", "able", in_1),
                 ("entli", "ent", in_1), ("izer|ization", "ize", in_1), ("ational|ation|ator", "ate", in_1),
                 ("alism|aliti|alli", "al", in_1), ("fulness|fulli", "ful", in_1), ("ousli|ousness", "ous", in_1),
-                ("iveness|iviti", "ive", in_1), ("biliti|bli", "ble", in_1), ("ogi", "og", f"{in_1} AND rest SIMILAR TO '.*l'"),
+                ("iveness|iviti", "ive", in_1), ("biliti|bli", "ble", in_1),
+                ("ogi", "og", f"{in_1} AND rest SIMILAR TO '.*l'"),
                 ("lessli", "less", in_1), ("li", "", f"{in_1} AND rest SIMILAR TO '.*[cdeghkmnrt]'"),
             ]
         ),
@@ -169,7 +177,8 @@ def _stemming_steps() -> list[str]:
             ]
         ),
         f"""CASE WHEN w SIMILAR TO '.*(e|ll)' AND length(w) > r2 THEN left(w, -1)
-                 WHEN w SIMILAR TO '.*e' AND length(w) > r1 AND NOT regexp_matches(left(w, -1), {short}) THEN left(w, -1)
+                 WHEN w SIMILAR TO '.*e' AND length(w) > r1 AND NOT regexp_matches(left(w, -1), {short})
+                 THEN left(w, -1)
                  ELSE w END""",
     ]
 
@@ -197,7 +206,8 @@ def analysis(rows: str, column: str, name: str, escapes: bool = False) -> str:
                    FROM {name}_rows)
     ANTI JOIN stop_words USING (word)),
 {name}_stems AS MATERIALIZED (
-    SELECT word, CASE WHEN length(word) < 3 OR word SIMILAR TO '.*\p{{Nd}}.*|sky|news|howe|atlas|cosmos|bias|andes' THEN word
+    SELECT word, CASE WHEN length(word) < 3 OR word SIMILAR TO '.*\p{{Nd}}.*' THEN word
+                      WHEN word SIMILAR TO 'sky|news|howe|atlas|cosmos|bias|andes' THEN word
                       WHEN word = 'skis' THEN 'ski' WHEN word = 'skies' THEN 'sky'
                       WHEN word SIMILAR TO '[dlt]ying' THEN word[1] || 'ie'
                       WHEN word SIMILAR TO 'idly|gently|singly' THEN left(word, -1)

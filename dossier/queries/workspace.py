@@ -2,21 +2,37 @@
 
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from dossier.plans.maintenance import adopt
 from dossier.session import scratch_folder
 from dossier.sources.inputs import read_table, table_location
 from dossier.sources.landing import LandingFolder
-from dossier.sources.wide_table import WideTable
+from dossier.sources.profiles import read_changes, read_source
 
 # The moment at which the input tables were exported, which the queries take as the present.
 EXPORTED_AT = datetime(2025, 3, 1)
 
 
+def source_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source table of a data folder."""
+    return read_source(spark, table_location(data_dir, "profiles"))
+
+
+def changes_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed of a data folder, for a query that reads its documents."""
+    return read_changes(spark, table_location(data_dir, "profile_changes"))
+
+
+def rows_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide table of a data folder."""
+    return read_table(spark, data_dir, "profiles_flat")
+
+
 def working_table(spark: SparkSession, data_dir: str) -> str:
     """The location of a new wide table that starts as ``profiles_flat``, whose files stay where and as they are."""
     location = scratch_folder(spark, "wide")
-    WideTable(spark, location).adopt(table_location(data_dir, "profiles_flat"))
+    adopt(spark, table_location(data_dir, "profiles_flat"), location)
     return location
 
 

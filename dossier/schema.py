@@ -21,7 +21,6 @@ CHANGES = (
     "seq bigint, op string, id string, old_id string, profile string, label string, "
     "changed_at timestamp_ntz, logged_at timestamp_ntz"
 )
-CHANGE_COLUMNS = tuple(column.split()[0] for column in CHANGES.split(", "))
 EDITS = "edit_id bigint, original_id string, full_name string, full_json string, edited_at timestamp_ntz"
 DUMP_FILES = "file_name string, label string, landed_at timestamp_ntz, content string"
 CSV_FILES = "file_name string, content string"

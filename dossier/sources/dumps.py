@@ -21,9 +21,10 @@ def split_dumps(files: DataFrame) -> DataFrame:
     as_array = F.when(is_array, content).otherwise(F.concat(F.lit("["), content, F.lit("]")))
     elements, seal = F.get(pair, 0), member_of(F.get(F.get(pair, 1), 0), as_type="bigint")
     is_sound = is_seal(seal, as_array) & (is_array | (F.size(elements) == 1))
+    wanted = F.when(is_sound, elements).otherwise(F.array(F.lit(None)))
     return (
         files.withColumn("pair", F.from_json(sealed(as_array), "array<array<variant>>", _STRICT_JSON))
-        .select("*", F.posexplode(F.when(is_sound, elements).otherwise(F.array(F.lit(None)))).alias("offset", "element"))
+        .select("*", F.posexplode(wanted).alias("offset", "element"))
         .drop("content", "pair")
         .repartition("file_name", "offset")
         .withColumns(

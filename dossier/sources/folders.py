@@ -18,15 +18,19 @@ class Folder:
         return self._new_path(self._root, name) if name else self._root
 
     def location(self, name: str = "") -> str:
+        """The full location, as Spark's readers and writers take it."""
         return self._path(name).toString()
 
     def uri(self, name: str = "") -> str:
+        """The location as a percent-encoded URI."""
         return self._path(name).toUri().toASCIIString()
 
     def exists(self, name: str = "") -> bool:
+        """Whether there is a file or folder."""
         return self._files.exists(self._path(name))
 
     def is_file(self, name: str = "") -> bool:
+        """Whether there is a plain file."""
         return self._files.isFile(self._path(name))
 
     def size(self, name: str = "") -> int:
@@ -38,9 +42,11 @@ class Folder:
         return [status.getPath().toString() for status in self._files.globStatus(self._path(pattern)) or []]
 
     def create(self, name: str = "") -> None:
+        """Make a folder, and any missing ones above it."""
         self._files.mkdirs(self._path(name))
 
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._files.open(self._path(name))
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -7,7 +7,7 @@ An update appends the lists of the changed documents under a new version, and no
 Those keys are then hidden in older lists, and dropped from them when their folder is next merged.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dossier.operators.changes import newer_than
@@ -39,9 +39,9 @@ class SearchIndex(Store):
         self.replace(POSTINGS, self._versioned(lists).sortWithinPartitions("lexeme"))
         self.publish()
 
-    def unapplied(self, changes: DataFrame) -> DataFrame:
-        """The net changes that are newer than their key's indexed version."""
-        return newer_than(changes, self.read(UPDATES, UPDATE_SCHEMA)) if self.has(UPDATES) else changes
+    def unapplied(self, changes: DataFrame, since: Column) -> DataFrame:
+        """The net changes, none older than ``since``, that are newer than their key's indexed version."""
+        return newer_than(changes, self.read(UPDATES, UPDATE_SCHEMA), since) if self.has(UPDATES) else changes
 
     def update(self, changes: DataFrame, lists: DataFrame) -> None:
         """Publish ``lists`` in place of the changed keys' entries; a deleted key simply has no new ones."""
@@ -54,7 +54,7 @@ class SearchIndex(Store):
 
     def _surviving(self, postings: DataFrame) -> DataFrame:
         """One row per listed key that no later version has touched."""
-        updates = measure(self.read(UPDATES, UPDATE_SCHEMA).toDF("updated_key", "last_seq", "updated_in").drop("last_seq"))
+        updates = measure(self.read(UPDATES, UPDATE_SCHEMA).select(KEY, "version").toDF("updated_key", "updated_in"))
         is_outdated = (F.col(KEY) == F.col("updated_key")) & (F.col("version") < F.col("updated_in"))
         return postings.withColumn(KEY, F.explode(KEYS)).drop(KEYS).join(updates.for_join(), is_outdated, "left_anti")
 

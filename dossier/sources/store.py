@@ -1,8 +1,9 @@
 """All-or-nothing publication of a job's output tables on plain files.
 
 A job writes into fresh folders under ``parts/`` and then creates one small file under ``_versions/`` that lists
-the folders of every table. Readers follow the newest list, so they see all of a job's output or none of it, and
-a job that stops midway leaves the last version as it was. Nothing is overwritten. One job writes at a time.
+the folders of every table with their sizes. Readers follow the newest list, so they see all of a job's output or
+none of it, and a job that stops midway leaves the last version as it was. Nothing is overwritten. One job writes
+to a location at a time.
 """
 
 import json
@@ -31,13 +32,16 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, location)
         self.version = self._newest_version()
-        self._tables = json.loads(self.folder.read_text(_version_file(self.version))) if self.version else {}
+        listed = json.loads(self.folder.read_text(_version_file(self.version))) if self.version else {}
+        self._tables: dict[str, dict[str, int]] = listed
         self._made_here = set()
 
     def names(self) -> list[str]:
+        """The names of the tables."""
         return sorted(self._tables)
 
     def has(self, name: str) -> bool:
+        """Whether there is a table of this name, even one without rows."""
         return name in self._tables
 
     def locations(self, name: str) -> list[str]:
@@ -45,7 +49,8 @@ class Store:
         return [self.folder.location(part) for part in self._tables.get(name, [])]
 
     def size(self, name: str) -> int:
-        return sum(self.folder.size(part) for part in self._tables.get(name, []))
+        """The bytes that a table's files hold."""
+        return sum(self._tables.get(name, {}).values())
 
     def read(self, name: str, columns: str | None = None) -> DataFrame:
         """Read a Parquet table. With declared ``columns``, a table that was never written reads as empty."""
@@ -64,10 +69,12 @@ class Store:
 
     def assign(self, name: str, *locations: str) -> None:
         """Let a table consist of files that are already written, here or elsewhere. They aren't copied."""
-        own = self.folder.location() + "/"
-        self._tables[name] = [location.removeprefix(own) for location in locations]
+        known, own = self._tables.get(name, {}), self.folder.location() + "/"
+        parts = [location.removeprefix(own) for location in locations]
+        self._tables[name] = {part: known[part] if part in known else self.folder.size(part) for part in parts}
 
     def clear(self, *names: str) -> None:
+        """Take tables out of the store. Their files stay, for readers of earlier versions."""
         for name in names:
             self._tables.pop(name, None)
 
@@ -90,7 +97,7 @@ class Store:
         """
         parts = self.locations(name)
         if len(parts) >= MAX_PARTS:
-            sizes = [self.folder.size(part) for part in parts]
+            sizes = list(self._tables[name].values())
             start = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(parts) - 2)
             newest = self.spark.read.schema(columns or rows.schema).parquet(*parts[start:])
             self._write(name, merge(newest) if merge else newest, after=parts[:start])
@@ -99,7 +106,7 @@ class Store:
 
     def publish(self) -> None:
         """Show all changes at once. Raises FileExistsError if another job has published in the meantime."""
-        self.folder.write_once(_version_file(self.version + 1), json.dumps(self._tables, indent=1, sort_keys=True))
+        self.folder.write_once(_version_file(self.version + 1), json.dumps(self._tables, indent=1))
         self.version += 1
 
     def retired_parts(self) -> list[str]:
@@ -129,6 +136,11 @@ class Store:
         return found
 
 
+def is_published(spark: SparkSession, location: str) -> bool:
+    """Whether a location holds a store rather than plain files."""
+    return Folder(spark, location).exists(VERSIONS_FOLDER)
+
+
 def _version_file(version: int) -> str:
     return f"{VERSIONS_FOLDER}/{version:010d}.json"
 

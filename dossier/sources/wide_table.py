@@ -5,7 +5,7 @@ a layer with those rows, so its cost follows the batch and not the table. Reader
 rows, and the layers are folded into the base once they have grown.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dossier.operators.changes import newer_than
@@ -13,7 +13,7 @@ from dossier.operators.merge import upserted_rows, without_keys
 from dossier.schema import KEY, ORIGIN, ORIGIN_COLUMNS, SEARCH_VECTOR, STORED, WIDE
 from dossier.sources.folders import Folder
 from dossier.sources.inputs import read_parquet
-from dossier.sources.store import VERSIONS_FOLDER, Store
+from dossier.sources.store import Store, is_published
 
 ROWS, BARE_ROWS, LAYERS, APPLIED = "rows", "bare_rows", "layers", "applied"
 LAYER_SCHEMA = f"{STORED}, deleted boolean, recreated boolean, layer int"
@@ -67,7 +67,7 @@ class WideTable(Store):
     def rewrite(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written. Applied changes stay applied."""
         if self.has(LAYERS):
-            self.remember(self.layers())
+            self.remember(self.layers().select(KEY, *ORIGIN_COLUMNS))
         self.clear(LAYERS, BARE_ROWS, ROWS)
         return self.replace(ROWS if SEARCH_VECTOR in rows.columns else BARE_ROWS, rows)
 
@@ -87,17 +87,19 @@ class WideTable(Store):
         """Whether the layers have grown so that a rewrite pays off."""
         return self.has(LAYERS) and self.size(LAYERS) >= FOLD_SHARE * (self.size(ROWS) + self.size(BARE_ROWS))
 
-    def unapplied(self, changes: DataFrame, order: str = "last_seq") -> DataFrame:
-        """The net changes that are newer than what the table has taken for their key."""
+    def unapplied(self, changes: DataFrame, since: Column, order: str = "last_seq") -> DataFrame:
+        """The net changes, none older than ``since``, that are newer than what the table has taken for their key."""
         applied = self.locations(APPLIED) + self.locations(LAYERS)
         if not applied:
             return changes
-        return newer_than(changes, self.spark.read.schema(APPLIED_SCHEMA).parquet(*applied), order)
+        return newer_than(changes, self.spark.read.schema(APPLIED_SCHEMA).parquet(*applied), since, order)
 
-    def remember(self, changes: DataFrame) -> DataFrame:
-        """Record net changes as applied, for a job that merges them into the base itself. Returns that record."""
-        marks = changes.select(KEY, *(name for name in ORIGIN_COLUMNS if name in changes.columns))
-        return self.append(APPLIED, marks, merge=_latest_marks, columns=APPLIED_SCHEMA)
+    def remember(self, marks: DataFrame) -> DataFrame:
+        """Record each key's last change as applied, for a job that merges changes into the base itself.
+
+        Returns the marks as written, with any further columns they have.
+        """
+        return self.append(APPLIED, marks.sortWithinPartitions("last_seq"), _latest_marks, APPLIED_SCHEMA)
 
     def forget_changes(self) -> None:
         """Prepare for a rewrite that starts the table's history anew, such as a restore."""
@@ -106,7 +108,7 @@ class WideTable(Store):
 
 def read_wide(spark: SparkSession, location: str) -> DataFrame:
     """Read a wide table, be it a published one or plain Parquet."""
-    if Folder(spark, location).exists(VERSIONS_FOLDER):
+    if is_published(spark, location):
         return WideTable(spark, location).rows()
     return read_parquet(spark, location, WIDE)
 
@@ -129,4 +131,5 @@ def merge_layers(layers: DataFrame) -> DataFrame:
 
 
 def _latest_marks(marks: DataFrame) -> DataFrame:
-    return marks.groupBy(KEY).agg(*(F.max(name).alias(name) for name in ORIGIN_COLUMNS))
+    latest = marks.groupBy(KEY).agg(*(F.max(name).alias(name) for name in ORIGIN_COLUMNS))
+    return latest.sortWithinPartitions("last_seq")

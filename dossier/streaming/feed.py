@@ -8,15 +8,21 @@ so a micro-batch that is run again after a stop changes nothing.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dossier import schema
+from dossier.operators.changes import BEFORE_ALL_CHANGES
+from dossier.operators.skew import spread
 from dossier.session import overridden
 from dossier.sources.folders import Folder
 
 # Spark's file source passes over files that are older than this, by a week unless told otherwise.
 _ANY_AGE = "36500d"
 
+# A handler gets a micro-batch and a ``seq`` that none of its changes precedes, which bounds the search for repeats.
+FeedHandler = Callable[[DataFrame, Column], None]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -31,6 +37,7 @@ class Pace:
     interval: str | None = None
 
     def source_options(self) -> dict[str, int | str]:
+        """The options for a file stream that goes at this pace."""
         bound = {"maxFilesPerTrigger": self.max_files} if self.max_files else {"maxBytesPerTrigger": self.max_bytes}
         return {**bound, "maxFileAge": _ANY_AGE}
 
@@ -43,14 +50,14 @@ def read_feed(spark: SparkSession, feed: str, pace: Pace) -> DataFrame:
     return spark.readStream.schema(schema.CHANGES).options(**pace.source_options()).parquet(location)
 
 
-def follow(stream: DataFrame, handle: Callable[[DataFrame], None], checkpoint: str, pace: Pace) -> None:
-    """Pass every micro-batch to ``handle``, resuming from ``checkpoint``.
+def follow(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, pace: Pace) -> None:
+    """Pass every micro-batch and its number to ``handle``, resuming from ``checkpoint``.
 
     Left alone, Spark would start one task per file of a micro-batch just to look at its size.
     """
     spark = stream.sparkSession
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(lambda batch, _: handle(batch)).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
     with overridden(spark, listing):
         query = writer.option("checkpointLocation", checkpoint).start()
@@ -60,6 +67,11 @@ def follow(stream: DataFrame, handle: Callable[[DataFrame], None], checkpoint: s
             query.stop()
 
 
-def follow_feed(spark: SparkSession, feed: str, output: str, handle: Callable[[DataFrame], None], pace: Pace) -> None:
+def follow_feed(spark: SparkSession, feed: str, output: str, handle: FeedHandler, pace: Pace) -> None:
     """Follow the change feed, keeping the position in it beside the job's ``output``."""
-    follow(read_feed(spark, feed, pace), handle, f"{output}/_checkpoints/feed", pace)
+
+    def take(batch: DataFrame, number: int) -> None:
+        since = batch.agg(F.min("seq")).first()[0] if number else BEFORE_ALL_CHANGES
+        handle(spread(batch), F.lit(since))
+
+    follow(read_feed(spark, feed, pace), take, f"{output}/_checkpoints/feed", pace)

@@ -1,16 +1,15 @@
 """Streams that record something once per change: the outcome log, hourly activity and the vectorization queue."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dossier import schema
 from dossier.functions.measures import hour_start
 from dossier.operators import queue
-from dossier.operators.changes import not_recorded, outcome, outcomes
-from dossier.operators.flatten import scalar
+from dossier.operators.changes import earliest, not_recorded, outcome, outcomes
 from dossier.operators.screening import screen
 from dossier.schema import KEY
-from dossier.session import cached, concurrently
+from dossier.session import concurrently
 from dossier.sources.store import Store
 from dossier.streaming.feed import Pace, follow_feed
 
@@ -32,9 +31,9 @@ SCHEMAS = {
 def log_outcomes(spark: SparkSession, feed: str, destination: str, pace: Pace = Pace()) -> DataFrame:
     """Append what the sync does with each change to the table ``outcomes``. Returns that log."""
 
-    def record(batch: DataFrame) -> None:
+    def record(batch: DataFrame, since: Column) -> None:
         store = Store(batch.sparkSession, destination)
-        _append_new(store, OUTCOMES, outcomes(screen(batch).withColumn("full_name", scalar("full_name"))))
+        _append_new(store, OUTCOMES, outcomes(batch), since)
         store.publish()
 
     follow_feed(spark, feed, destination, record, pace)
@@ -47,12 +46,12 @@ def count_activity(spark: SparkSession, feed: str, destination: str, pace: Pace
     A micro-batch adds its own changes to the counts, and those of its keys that are new to their hour and outcome.
     """
 
-    def count(batch: DataFrame) -> None:
+    def count(batch: DataFrame, since: Column) -> None:
         store = Store(batch.sparkSession, destination)
         earlier = read_log(store, EVENTS)
         hour = hour_start("changed_at").alias("hour_start")
         events = screen(batch).select("seq", hour, outcome().alias("outcome"), KEY)
-        new = _append_new(store, EVENTS, events.distinct())
+        new = _append_new(store, EVENTS, events.distinct(), since)
         store.replace(HOURLY, _with_events_added(read_log(store, HOURLY), new, earlier))
         store.publish()
 
@@ -66,9 +65,9 @@ def queue_vector_jobs(spark: SparkSession, feed: str, destination: str, pace: Pa
     Returns the jobs with their ``log_message``, ``channel`` and ``payload``.
     """
 
-    def enqueue(batch: DataFrame) -> None:
+    def enqueue(batch: DataFrame, since: Column) -> None:
         store = Store(batch.sparkSession, destination)
-        jobs = _append_new(store, QUEUE, queue.jobs_for_changes(batch))
+        jobs = _append_new(store, QUEUE, queue.jobs_for_changes(batch), since)
         concurrently(
             store.spark,
             lambda: store.append(QUEUE_LOG, queue.queued_log_rows(jobs)),
@@ -89,17 +88,14 @@ def read_log(store: Store, name: str) -> DataFrame:
     return store.read(name, SCHEMAS[name])
 
 
-def _append_new(store: Store, name: str, entries: DataFrame) -> DataFrame:
-    """Append the entries whose ``seq`` the table lacks, and return them."""
-    if not store.has(name):
-        return store.append(name, entries)
-    with cached(entries):
-        return store.append(name, not_recorded(entries, read_log(store, name)))
+def _append_new(store: Store, name: str, entries: DataFrame, since: Column) -> DataFrame:
+    """Append those of a batch's entries whose ``seq`` the table lacks, and return them."""
+    return store.append(name, not_recorded(entries, read_log(store, name), since))
 
 
 def _with_events_added(hourly: DataFrame, new: DataFrame, earlier: DataFrame) -> DataFrame:
     group = ["hour_start", "outcome"]
-    same_hours = earlier.where(F.col("hour_start") >= new.agg(F.min("hour_start")).scalar())
+    same_hours = earlier.where(F.col("hour_start") >= earliest(new, "hour_start"))
     sightings = new.where(F.isnotnull(KEY)).select(*group, KEY).distinct()
     first_sightings = sightings.join(same_hours.select(*group, KEY).distinct(), [*group, KEY], "left_anti")
     counted = hourly

@@ -2,15 +2,15 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dossier.functions.documents import DOCUMENT
-from dossier.operators.changes import net_changes
+from dossier.operators.changes import earliest, net_changes
 from dossier.operators.flatten import flatten
 from dossier.operators.screening import is_usable, screen
 from dossier.operators.search import with_search_vectors
-from dossier.plans.catch_up import quarantine_changes
+from dossier.plans.catch_up import sort_out_changes
 from dossier.plans.exchange import mark_seen, unseen_files
 from dossier.plans.load import rebuild
 from dossier.schema import KEY
@@ -29,12 +29,10 @@ def sync(spark: SparkSession, feed: str, target: str, stop_words: Collection[str
     Every change is screened, but only the last of each key in a micro-batch is flattened and written.
     """
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, since: Column) -> None:
         table = WideTable(batch.sparkSession, target)
-        with cached(screen(batch).drop(DOCUMENT)) as screened:
-            quarantine_changes(table, screened)
-            news = table.unapplied(net_changes(screened))
-            table.add_layer(with_search_vectors(flatten(news), stop_words))
+        news = table.unapplied(net_changes(sort_out_changes(table, batch)), since)
+        table.add_layer(with_search_vectors(flatten(news), stop_words))
         table.publish()
 
     follow_feed(spark, feed, target, apply, pace)
@@ -55,13 +53,13 @@ def watch_dumps(
 ) -> DataFrame:
     """Keep the newest usable document of every key in the dump files as its wide row. Returns the table."""
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _number: int) -> None:
         session = batch.sparkSession
         table = WideTable(session, target)
         files = unseen_files(table, LandingFolder(session, landing).described(batch))
         with cached(screen(split_dumps(files)).drop(DOCUMENT)) as elements:
             table.append(REJECTED_ELEMENTS, _rejected_elements(elements))
-            news = table.unapplied(_newest_elements(elements), order="last_dump")
+            news = table.unapplied(_newest_elements(elements), earliest(elements, _place()), order="last_dump")
             rows = with_search_vectors(flatten(news), stop_words)
             concurrently(session, lambda: table.add_layer(rows), lambda: mark_seen(table, elements))
         table.publish()
@@ -75,9 +73,14 @@ def _rejected_elements(elements: DataFrame) -> DataFrame:
     return elements.where(~is_usable()).select("file_name", "position", KEY, status, "profile", "label")
 
 
+def _place() -> Column:
+    """Where an element stands among all: by landing time with null first, then by file name, then by position."""
+    return F.struct("landed_at", "file_name", "position")
+
+
 def _newest_elements(elements: DataFrame) -> DataFrame:
-    """Net changes in which the latest landing wins, then the greater file name, then the greater position."""
-    place = F.struct("landed_at", "file_name", "position")
+    """Net changes in which each key's usable element with the last place wins."""
+    place = _place()
     per_key = elements.where(is_usable()).groupBy(KEY)
     return per_key.agg(
         F.max(place).alias("last_dump"),

@@ -8,11 +8,10 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dossier.operators.changes import net_changes
+from dossier.operators.changes import effective_changes, net_changes
 from dossier.operators.flatten import flatten
 from dossier.operators.index import FIELDS, posting_lists
 from dossier.operators.rankings import COMPANY_LIMIT, leaders, value_counts
-from dossier.operators.screening import screen
 from dossier.schema import KEY
 from dossier.session import cached, concurrently
 from dossier.sources.search_index import SearchIndex
@@ -39,11 +38,12 @@ def maintain_index(
     if not store.version:
         store.rebuild(posting_lists(read_wide(spark, target), stop_words, fields))
 
-    def update(batch: DataFrame) -> None:
+    def update(batch: DataFrame, since: Column) -> None:
         live = SearchIndex(batch.sparkSession, index)
-        with cached(net_changes(screen(batch), carry=["profile"])) as net:
-            news = live.unapplied(net)
-            live.update(news, posting_lists(flatten(news.where(~F.col("deleted"))), stop_words, fields))
+        with cached(live.unapplied(net_changes(effective_changes(batch), ["profile"]), since)) as news:
+            written = news.where(~F.col("deleted"))
+            rows = flatten(written) if "skills" in fields else written.withColumnRenamed("profile", "full_json")
+            live.update(news, posting_lists(rows, stop_words, fields))
 
     follow_feed(spark, feed, index, update, pace)
     return SearchIndex(spark, index).lists()
@@ -62,10 +62,10 @@ def rank_companies(
         store.replace(RANKING, leaders(counts, "current_company", "employee_count", limit))
         store.publish()
 
-    def update(batch: DataFrame) -> None:
+    def update(batch: DataFrame, _since: Column) -> None:
         store = Store(batch.sparkSession, destination)
         earlier = store.read(MOVES, STAFF_SCHEMA)
-        net = net_changes(flatten(screen(batch)), carry=["current_company"])
+        net = net_changes(flatten(effective_changes(batch)), carry=["current_company"])
         moves = store.append(MOVES, net.select(KEY, "current_company", "last_seq"), merge=_latest_moves)
         shifts = _headcount_shifts(moves, earlier, store.read(STARTING_STAFF, STAFF_SCHEMA))
         per_company = store.read(HEADCOUNTS, HEADCOUNT_SCHEMA).unionByName(shifts).groupBy("current_company")

@@ -37,7 +37,12 @@ _OBJECTS = [
     {"work_experience": [nested_job("A", "B", to_present="")]},
     {"work_experience": [nested_job("A", "B", to_present=[True])]},
     {"work_experience": [7, "duration", None, ["duration"], {"company": "Too late"}]},
-    {"work_experience": [{"end_date": " "}, {"title": "T", "company": {"name": "C"}, "start_date": "", "end_date": 2020}]},
+    {
+        "work_experience": [
+            {"end_date": " "},
+            {"title": "T", "company": {"name": "C"}, "start_date": "", "end_date": 2020},
+        ]
+    },
     {"work_experience": [{"company": "Quorvanix", "end_date": end} for end in ("2020", "Presently", "", "ONGOING")]},
     {"name": "Zoë 通訳 🙂", "headline": "Software ENGINEERS", "skills": ["PostgreSQL", "Python", "100%", "tool_kit"]},
     {"headline": "Trainees in software engineering", "skills": ["JavaScript"], "location": "Greater NEW VELMARSK Area"},
@@ -73,7 +78,8 @@ def _wide_row(key):
     row = model.flatten({"id": "any", "profile": _pick(DOCUMENTS), "label": _pick(LABELS)})
     if row.pop("status") != "usable":
         row = {name: _pick(CELLS) for name in TEXT_COLUMNS} | {"full_json": _pick(DOCUMENTS)}
-    times = [None, datetime(2025, 2, 28, 23), datetime(2025, 2, 28, 23, 0, 0, 1), datetime(2025, 3, 9, 2, 30, 5, 999999)]
+    an_hour_ago = datetime(2025, 2, 28, 23)
+    times = [None, an_hour_ago, an_hour_ago.replace(microsecond=1), datetime(2025, 3, 9, 2, 30, 5, 999999)]
     return row | {"original_id": key, "created_at": _pick(times), "last_updated": _pick(times)}
 
 
@@ -107,9 +113,12 @@ WIDE_ROWS = (
 CHANGES = [_change(seq) for seq in [-3, *range(0, 800, 5), 2**62, 2**62 + 1]]
 CHANGES = random.Random(1).sample(CHANGES + CHANGES[::9], k=len(CHANGES) + len(CHANGES[::9]))
 
+_BACKUP_STAMPS = [
+    "2025_02_27_02_00_00", "2025_02_14_02_00_00", "2025_01_29_23_59_59",
+    "2025_01_30", "2024_02_30_00", "0/../'by hand", "1_backup_2020_01_011",
+]
 _BACKUP_NAMES = [
-    *(f"profiles_flat_backup_{stamp}" for stamp in ("2025_02_27_02_00_00", "2025_02_14_02_00_00", "2025_01_29_23_59_59")),
-    *(f"profiles_flat_backup_{stamp}" for stamp in ("2025_01_30", "2024_02_30_00", "0/../'by hand", "1_backup_2020_01_011")),
+    *(f"profiles_flat_backup_{stamp}" for stamp in _BACKUP_STAMPS),
     "PROFILES_FLAT_BACKUP_2020_01_01",
     "profiles_flat",
 ]
@@ -146,8 +155,8 @@ TABLES = {
     "profiles_flat": WIDE_ROWS,
     "profile_changes": CHANGES,
     "profile_edits": [
-        {"edit_id": 7 * number % 31, "original_id": _pick(KEYS), "full_name": _pick(CELLS), "full_json": _pick(DOCUMENTS)}
-        for number in range(30)
+        {"edit_id": 7 * at % 31, "original_id": _pick(KEYS), "full_name": _pick(CELLS), "full_json": _pick(DOCUMENTS)}
+        for at in range(30)
     ],
     "profile_dumps": [
         {"file_name": _file_name(number), "label": _pick(LABELS), "landed_at": _pick(_JOB_TIMES), "content": content}

@@ -79,7 +79,7 @@ def test_a_recovery_appears_at_once_and_with_its_checks(spark, given, given_back
         recover()
     assert_holds_the_first_rows(spark, target)
     recovered = recover()
-    checks = {row.check_name: row.row_count for row in WideTable(spark, target).read(backups.INTEGRITY_CHECKS).collect()}
+    checks = dict(WideTable(spark, target).read(backups.INTEGRITY_CHECKS).select("check_name", "row_count").collect())
     assert len(checks) == 5 and checks["Record Count"] == recovered.count()
     assert_fresh_vectors(read_wide(spark, target), STOP_WORDS)
 

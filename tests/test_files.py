@@ -64,7 +64,8 @@ def test_csv_export_suits_other_readers_and_a_rerun_replaces_it(spark, given, tm
 
     smaller = write_parquet(tmp_path / "smaller.parquet", "profiles_flat", [{"original_id": "only"}])
     exchange.export_csv(spark, smaller, destination)
-    assert [row.original_id for row in read_csv(spark, exchange.current_export(spark, destination)).collect()] == ["only"]
+    current = read_csv(spark, exchange.current_export(spark, destination))
+    assert [row.original_id for row in current.collect()] == ["only"]
 
 
 def test_csv_import_takes_each_file_whole_or_refuses_it(spark, data_dir):

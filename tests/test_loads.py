@@ -64,8 +64,8 @@ def test_load_quarantines_each_unusable_row_and_gives_kept_rows_vectors(spark, g
 def test_edits_without_a_key_are_quarantined(spark, given, target):
     JOBS["edit"](spark, given, target)
     expected = [edit["edit_id"] for edit in awkward.TABLES["profile_edits"] if edit["original_id"] is None]
-    assert expected
-    assert sorted(row.edit_id for row in WideTable(spark, target).read(load.REJECTED_EDITS).collect()) == sorted(expected)
+    quarantined = WideTable(spark, target).read(load.REJECTED_EDITS).collect()
+    assert expected and sorted(row.edit_id for row in quarantined) == sorted(expected)
 
 
 def test_nothing_is_left_to_reconcile_after_a_repair(spark, given, target):
@@ -90,7 +90,8 @@ def test_catching_up_equals_a_replay_and_a_second_run_changes_nothing(spark, giv
         table = WideTable(spark, target)
         states.append(dicts(table.rows()) + dicts(table.read(catch_up.REJECTED_CHANGES)))
     assert_same_rows(*states)
-    assert_same_rows(dicts(table.rows().select(*TEXT_COLUMNS, "last_seq")), model.replay(awkward.WIDE_ROWS, awkward.CHANGES))
+    replayed = model.replay(awkward.WIDE_ROWS, awkward.CHANGES)
+    assert_same_rows(dicts(table.rows().select(*TEXT_COLUMNS, "last_seq")), replayed)
     assert_fresh_vectors(table.rows(), STOP_WORDS)
 
 

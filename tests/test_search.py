@@ -69,7 +69,8 @@ def test_full_grammar_tokens(text, expected):
 
 
 def documents(spark, *texts):
-    return frame_of(spark, "profiles_flat", [{"original_id": str(at), "full_json": text} for at, text in enumerate(texts)])
+    rows = [{"original_id": str(at), "full_json": text} for at, text in enumerate(texts)]
+    return frame_of(spark, "profiles_flat", rows)
 
 
 def found(rows):
@@ -79,15 +80,13 @@ def found(rows):
 def test_vectors_and_index_do_not_depend_on_the_batches(spark):
     texts = [*awkward.DOCUMENTS, *awkward.CELLS, "lone \\ud83d surrogate", "ΟΔΟΣ \\\\u0041"]
     rows = documents(spark, *texts)
-    expected = [
-        {"lexeme": lexeme, "key": str(at)} for at, text in enumerate(texts) for lexeme in model.lexemes(text, STOP_WORDS)
-    ]
+    expected = sorted((word, str(at)) for at, text in enumerate(texts) for word in model.lexemes(text, STOP_WORDS))
     for batch_rows in (1, 7):
         with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
             assert_fresh_vectors(search.with_search_vectors(rows, STOP_WORDS), STOP_WORDS)
             lists = posting_lists(rows, STOP_WORDS).collect()
         assert max(len(entry.original_ids) for entry in lists) <= batch_rows
-        assert_same_rows([{"lexeme": entry.lexeme, "key": key} for entry in lists for key in entry.original_ids], expected)
+        assert sorted((entry.lexeme, key) for entry in lists for key in entry.original_ids) == expected
 
 
 @pytest.mark.parametrize(

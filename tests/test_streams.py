@@ -71,7 +71,8 @@ def test_sync(spark, feed, target, despite_stops):
     assert_fresh_vectors(rows, STOP_WORDS)
 
     quarantined = [row.seq for row in WideTable(spark, target).read(catch_up.REJECTED_CHANGES).collect()]
-    assert sorted(quarantined) == sorted({change["seq"] for change in awkward.CHANGES if not model.takes_effect(change)})
+    without_effect = {change["seq"] for change in awkward.CHANGES if not model.takes_effect(change)}
+    assert sorted(quarantined) == sorted(without_effect)
 
 
 def test_outcome_log(spark, feed, tmp_path, data_dirs, despite_stops):

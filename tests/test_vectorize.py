@@ -45,7 +45,8 @@ def test_later_runs_take_only_new_jobs_and_renew_their_vectors(spark, tmp_path,
     def work(title, *jobs):
         profiles = [{"original_id": key, "current_title": title} for key in "ab"]
         target = write_parquet(tmp_path / f"{title}.parquet", "profiles_flat", profiles)
-        queue = frame_of(spark, "vector_jobs", [{"job_id": job, "profile_id": job[0], "status": "pending"} for job in jobs])
+        pending = [{"job_id": job, "profile_id": job[0], "status": "pending"} for job in jobs]
+        queue = frame_of(spark, "vector_jobs", pending)
         worked = vectorize.work_off_queue(spark, queue, target, destination)
         return queue, {row.profile_id: row.embedding for row in worked.collect()}
 
