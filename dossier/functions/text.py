@@ -1,4 +1,4 @@
-"""Search vectors and posting lists. Spark has no stemmer, so this is the one place where Python sees the text.
+"""Search vectors and posting lists. Spark has no stemmer, so here Python sees the text.
 
 The work is done on whole Arrow batches: a batch is cut at ASCII separators and dictionary-encoded, so Python
 looks at each distinct piece once rather than at every word. Nothing is shuffled. Splitting in Spark and joining

@@ -12,7 +12,7 @@ from dossier.functions.documents import member, with_document
 from dossier.functions.measures import percentage
 from dossier.operators.flatten import flatten
 from dossier.operators.screening import has_content, is_usable, rejected_rows, resolve_keys, screen
-from dossier.operators.skew import lookup_join, measure
+from dossier.operators.skew import lookup_join, materialize, measure
 from dossier.schema import KEY
 
 # The columns of the completeness overview, by the name under which it reports them.
@@ -83,13 +83,20 @@ def source_against_target(source: DataFrame, rows: DataFrame) -> DataFrame:
 def missing_rows(source: DataFrame, rows: DataFrame) -> DataFrame:
     """Source rows with a key and some content that the wide table lacks. A null key there hides nothing.
 
-    Only the documents that are missing, or that hold their row's key, are parsed.
+    While the stored keys fit a broadcast, only the missing documents are parsed for their name. Beyond that the
+    names are extracted first, so that no document is shuffled.
     """
-    keyed = resolve_keys(source.where(has_content())).where(F.isnotnull(KEY))
-    missing = lookup_join(keyed, measure(rows.select(KEY)), [KEY], "left_anti", spread_by=["profile"])
-    return with_document(missing, "profile").select(
-        F.col(KEY).alias("missing_original_id"), member("name").alias("profile_name")
-    )
+
+    def named(profiles: DataFrame) -> DataFrame:
+        name, content = member("name").alias("profile_name"), F.xxhash64("profile").alias("content")
+        return with_document(profiles, "profile").select(KEY, name, content)
+
+    keyed, stored = resolve_keys(source.where(has_content())).where(F.isnotnull(KEY)), measure(rows.select(KEY))
+    if stored.fits_broadcast:
+        missing = named(keyed.join(stored.for_join(), KEY, "left_anti"))
+    else:
+        missing = lookup_join(materialize(named(keyed)).frame, stored, [KEY], "left_anti", spread_by=["content"])
+    return missing.select(F.col(KEY).alias("missing_original_id"), "profile_name")
 
 
 def nameless_rows(rows: DataFrame) -> DataFrame:

@@ -12,6 +12,10 @@ from dossier.session import scratch_folder
 # Nothing is broadcast unless its counted, uncompressed size is within this bound.
 BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
+
+# A key with no more rows than this is never worth splitting.
+MIN_HOT_ROWS = 1000
+
 _TASKS_PER_SPLIT = 8
 
 
@@ -68,10 +72,10 @@ def _size_measures(frame: DataFrame) -> list[Column]:
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a plain scan out over more tasks if it would leave most cores idle during costly work.
 
-    Documents compress so well that a few small splits can hold minutes of parsing. Large inputs stay as they are.
+    Documents compress so well that a small split can hold much parsing. Large inputs stay as they are.
     """
     splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(min(cores, _TASKS_PER_SPLIT * splits)) if 0 < splits <= cores / 2 else scan
+    return scan.repartition(min(cores, _TASKS_PER_SPLIT * splits)) if 0 < splits <= cores / 4 else scan
 
 
 def lookup_join(rows: DataFrame, table: Measured, on: Sequence[str], how: str, spread_by: Sequence[str]) -> DataFrame:
@@ -90,8 +94,10 @@ def lookup_join(rows: DataFrame, table: Measured, on: Sequence[str], how: str, s
 
 def hot_values(events: Measured, column: str) -> list:
     """The values that hold over a quarter of one task's share of the rows, so fewer than four per task."""
-    threshold = events.rows / (4 * _task_count(events.frame))
-    counts = events.frame.groupBy(column).count().where(F.col("count") > max(threshold, 1))
+    if events.rows <= MIN_HOT_ROWS:
+        return []
+    threshold = max(events.rows / (4 * _task_count(events.frame)), MIN_HOT_ROWS)
+    counts = events.frame.groupBy(column).count().where(F.col("count") > threshold)
     return [row[column] for row in counts.collect()]
 
 

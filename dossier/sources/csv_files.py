@@ -39,10 +39,11 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 def read_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read what ``write_csv`` wrote.
 
-    Spark reads any text equal to its null marker as null, so the marker is set to one that no data holds.
+    Spark reads any text equal to its null marker as null, so the marker is set to one that no data holds. And
+    unless told which character escapes the escape, its parser takes NUL for that and drops it from quoted fields.
     """
     reader = spark.read.schema(WIDE).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(folder, nullValue=uuid.uuid4().hex)
+    return reader.csv(folder, nullValue=uuid.uuid4().hex, charToEscapeQuoteEscaping='"')
 
 
 def parse_csv_files(files: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
     """The zone has a clock change inside the test data's dates, so any reliance on the session's zone shows."""
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
             "spark.sql.shuffle.partitions": "8",
@@ -88,7 +88,8 @@ def stopped(monkeypatch):
 
 @pytest.fixture
 def nothing_is_small(spark, monkeypatch):
-    """Send every join down the way it takes on tables too large to broadcast."""
+    """Send every join and window down the way it takes on large tables."""
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         yield

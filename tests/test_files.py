@@ -3,8 +3,11 @@
 import csv
 import gzip
 import json
+import random
 from pathlib import Path
 
+import pytest
+
 from dossier.plans import exchange
 from dossier.queries import files
 from dossier.schema import TEXT_COLUMNS, WIDE_COLUMNS
@@ -21,6 +24,7 @@ from tests.support import (
     load_table,
     only,
     write_parquet,
+    write_table,
 )
 
 
@@ -34,6 +38,38 @@ def exported_files(folder):
     return Path(folder.removeprefix("file:")).glob("part-*")
 
 
+# Pieces that tend to break file formats. The texts made of them below are random and mean nothing.
+TRICKY = [*'a1 ,"\'\\\r\n\t\0#{}[]:\x1a\x7f\x85\u2028\ufeff\uffff🙂', '""', "\r\n", "null", "\\N", "\\u0041"]
+
+
+@pytest.fixture(scope="module")
+def fuzzed_dir(tmp_path_factory):
+    folder, chance = tmp_path_factory.mktemp("fuzzed"), random.Random(11)
+
+    def text(pieces=TRICKY, most=5):
+        return "".join(chance.choices(pieces, k=chance.randrange(most + 1)))
+
+    def files_of(start, pieces):
+        contents = (start + text(pieces, most=9) for _ in range(400))
+        return [{"file_name": f"f{number}", "content": content} for number, content in enumerate(contents)]
+
+    rows = [{name: chance.choice([None, text(), text()]) for name in TEXT_COLUMNS} for _ in range(4000)]
+    write_table(folder, "profiles_flat", rows)
+    write_table(folder, "stop_words", [])
+    write_table(folder, "csv_files", files_of("original_id,label\n", [*'ab,,""\n\r\0é', '"",', "\r\n", "x,y\n"]))
+    write_table(folder, "profile_dumps", files_of("[", [*"],,[ 1", '{"id":"k"}', '{"id":7}]', '"s",', "null]"]))
+    return str(folder)
+
+
+@pytest.fixture(params=["sample", "awkward", "empty", "fuzzed"])
+def data_dir(request, data_dirs, fuzzed_dir):
+    return data_dirs.get(request.param, fuzzed_dir)
+
+
+def test_csv_export_round_trip(spark, data_dir):
+    assert_same_rows(dicts(files.export_csv(spark, data_dir)), load_table(data_dir, "profiles_flat"))
+
+
 def test_json_export_round_trip(spark, data_dir):
     rows = load_table(data_dir, "profiles_flat")
     values = [embedded(row["full_json"]) for row in rows]
