@@ -4,7 +4,8 @@ Links are rows of ``node`` and ``target``. Each pass is written to the shared ch
 and a lost executor costs at most that pass. Many nodes may share a target, so every lookup is a ``lookup_join``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,6 +16,9 @@ from dossier.operators.skew import Measured, lookup_join, materialize
 # While the pointers fit a broadcast, lookups need no shuffle and several are worth doing in one pass.
 BROADCAST_LOOKUPS_PER_PASS = 5
 
+# A task holds at most this many Arrow batches of links in memory at a time.
+COMBINED_BATCHES = 32
+
 
 def follow_to_roots(pointers: DataFrame) -> Measured:
     """Resolve a forest given as one link per node that isn't a root.
@@ -68,7 +72,7 @@ def _combined_per_task(links: DataFrame) -> DataFrame:
     steps, in which few links remain.
     """
 
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def combine(batches: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
         parent = {}
 
         def root(node):
@@ -82,11 +86,10 @@ def _combined_per_task(links: DataFrame) -> DataFrame:
                 smaller, greater = sorted(map(root, ends))
                 if smaller != greater:
                     parent[greater] = smaller
-        if parent:
-            yield pa.record_batch([list(parent), [root(node) for node in list(parent)]], schema=batch.schema)
+        return pa.record_batch([list(parent), [root(node) for node in list(parent)]], schema=batches[0].schema)
 
     pairs = links.select("node", "target")
-    return pairs.mapInArrow(combine, pairs.schema)
+    return pairs.mapInArrow(lambda batches: map(combine, batched(batches, COMBINED_BATCHES)), pairs.schema)
 
 
 def _moved_to_roots(links: DataFrame, roots: Measured, end: str) -> DataFrame:

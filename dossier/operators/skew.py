@@ -16,6 +16,7 @@ _BYTES_PER_FIELD = 16
 # A key with no more rows than this is never worth splitting.
 MIN_HOT_ROWS = 1000
 
+_SAMPLED_PER_SPAN = 100
 _TASKS_PER_SPLIT = 8
 
 
@@ -110,16 +111,18 @@ def with_preceding(events: Measured, value: Column, name: str, key: str, order:
     """
     rows = events.frame.withColumns({"carried": value, "rank": order, "is_seed": F.lit(False)})
     hot = hot_values(events, key)
-    rows = _with_seeded_spans(rows, key, hot) if hot else rows.withColumn("span", F.lit(0))
+    rows = _with_seeded_spans(rows, key, hot, events.rows) if hot else rows.withColumn("span", F.lit(0))
     earlier = Window.partitionBy(key, "span").orderBy(F.asc_nulls_first("rank"))
     nearest = F.last("carried", ignorenulls=True).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     return rows.withColumn(name, nearest).where(~F.col("is_seed")).drop("carried", "rank", "is_seed", "span")
 
 
-def _with_seeded_spans(rows: DataFrame, key: str, hot: list) -> DataFrame:
+def _with_seeded_spans(rows: DataFrame, key: str, hot: list, row_count: int) -> DataFrame:
+    """Any cuts give the same result, and even ones balance the tasks, so a sample is enough to choose them."""
     is_hot, spans = F.col(key).isin(hot), 4 * _task_count(rows)
-    cuts = rows.where(is_hot).approxQuantile("rank", [at / spans for at in range(1, spans)], 0.25 / spans)
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    sample = rows.where(is_hot).select("rank").sample(min(1.0, _SAMPLED_PER_SPAN * spans / row_count), seed=0)
+    cuts = sample.approxQuantile("rank", [at / spans for at in range(1, spans)], 0.25 / spans)
+    splits = sorted({float("-inf"), 0.0, *cuts, float("inf")})
     bucketed = Bucketizer(splits=splits, inputCol="rank", outputCol="span").transform(rows)
     spanned = bucketed.withColumn("span", F.when(is_hot, F.col("span").cast("int")).otherwise(0))
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from dossier.functions.documents import json_type, member, with_document
@@ -22,8 +22,11 @@ TRACKED_VALUES = 3000
 COMMON_SHARE = 0.0075
 MAX_COMMON_VALUES = 200
 
-# A quantile's rank is off by at most this fraction's inverse of the rows.
-QUANTILE_ACCURACY = 10_000
+# Sketches are merged in this many groups first, so that no single task receives those of all others.
+SKETCH_GROUPS = 256
+
+# An estimated quantile is off by at most one rank in this many.
+QUANTILE_ACCURACY = 2000
 LAG_QUANTILES = {"p50_lag": 0.5, "p95_lag": 0.95, "p99_lag": 0.99}
 
 
@@ -53,23 +56,33 @@ def column_top_values(rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS, li
     """
     cells = _cells(rows, columns).where(F.isnotnull("value"))
     counts = cells.groupBy("column_name", "mark").agg(F.count("*").alias("frequency")).where(F.col("frequency") > 1)
-    place = F.rank().over(Window.partitionBy("column_name").orderBy(F.desc("frequency")))
-    contenders = materialize(counts.withColumn("place", place).where(F.col("place") <= limit))
+    leaders = top_per_group(counts, "column_name", [F.desc("frequency")], limit)
+    bar_per_column = F.broadcast(leaders.groupBy("column_name").agg(F.min("frequency").alias("bar")))
+    contenders = materialize(counts.join(bar_per_column, "column_name").where(F.col("frequency") >= F.col("bar")))
     spelled_out = lookup_join(cells, contenders, ["column_name", "mark"], "inner", spread_by=["row_key"])
     values = spelled_out.select("column_name", "value", "frequency").distinct()
     top = top_per_group(values, "column_name", [F.desc("frequency"), "value"], limit)
     return top.select("column_name", "position", "value", "frequency")
 
 
+def _sketch_groups(rows: DataFrame) -> GroupedData:
+    return rows.withColumn("sketch_group", F.spark_partition_id() % SKETCH_GROUPS).groupBy("sketch_group")
+
+
 def approximate_column_profile(rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
     """Row and null counts with an estimated distinct count per column. Tasks exchange only small sketches."""
 
-    def figures(name: str) -> Column:
+    def sketched(name: str) -> Column:
         # The sketch passes over empty strings, but not over their hash.
         sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), DISTINCT_SKETCH_BITS)
-        return F.struct(F.count(name).alias("filled"), F.hll_sketch_estimate(sketch).alias("estimate")).alias(name)
+        return F.struct(F.count(name).alias("filled"), sketch.alias("sketch")).alias(name)
+
+    def merged(name: str) -> Column:
+        estimate = F.hll_sketch_estimate(F.hll_union_agg(f"{name}.sketch"))
+        return F.struct(F.zeroifnull(F.sum(f"{name}.filled")).alias("filled"), estimate.alias("estimate")).alias(name)
 
-    totals = rows.agg(F.count("*").alias("row_count"), *map(figures, columns))
+    groups = _sketch_groups(rows).agg(F.count("*").alias("row_count"), *map(sketched, columns))
+    totals = groups.agg(F.zeroifnull(F.sum("row_count")).alias("row_count"), *map(merged, columns))
     return totals.unpivot("row_count", list(columns), "column_name", "own").select(
         "column_name",
         "row_count",
@@ -80,10 +93,18 @@ def approximate_column_profile(rows: DataFrame, columns: Sequence[str] = TEXT_CO
 
 def approximate_common_values(rows: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """The values that hold about a hundredth of the rows or more, from one frequent-items sketch per column."""
-    sizes = F.lit(MAX_COMMON_VALUES), F.lit(TRACKED_VALUES)
-    sketches = [F.call_function("approx_top_k", name, *sizes).alias(name) for name in columns]
+
+    def sketched(name: str) -> Column:
+        return F.call_function("approx_top_k_accumulate", name, F.lit(TRACKED_VALUES)).alias(name)
+
+    def merged(name: str) -> Column:
+        sketch = F.call_function("approx_top_k_combine", name, F.lit(TRACKED_VALUES))
+        return F.call_function("approx_top_k_estimate", sketch, F.lit(MAX_COMMON_VALUES)).alias(name)
+
+    groups = _sketch_groups(rows).agg(F.count("*").alias("row_count"), *map(sketched, columns))
     return (
-        rows.agg(F.count("*").alias("row_count"), *sketches)
+        groups.groupBy(F.lit("no group without rows"))
+        .agg(F.sum("row_count").alias("row_count"), *map(merged, columns))
         .unpivot("row_count", list(columns), "column_name", "common")
         .select("column_name", F.inline("common").alias("value", "approx_frequency"), "row_count")
         .where(F.isnotnull("value") & (F.col("approx_frequency") >= COMMON_SHARE * F.col("row_count")))

@@ -19,9 +19,7 @@ from dossier.operators.merge import upserted_rows, without_keys
 from dossier.operators.search import with_search_vectors
 from dossier.operators.skew import measure
 from dossier.sources.profiles import read_changes
-from dossier.sources.wide_table import WideTable
-
-REJECTED_CHANGES = "rejected_changes"
+from dossier.sources.wide_table import REJECTED_CHANGES, WideTable
 
 
 def apply_backlog(spark: SparkSession, feed: str, target: str, stop_words: Collection[str]) -> DataFrame:

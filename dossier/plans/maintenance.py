@@ -42,10 +42,22 @@ def storage_report(spark: SparkSession, target: str) -> DataFrame:
 def compact(spark: SparkSession, target: str, stop_words: Collection[str]) -> None:
     """Rewrite the wide table without dead rows and with a search vector in every row. No value changes."""
     table = WideTable(spark, target)
-    table.rewrite(with_search_vectors(table.rows(), stop_words))
+    fold(table, stop_words)
     table.publish()
 
 
+def fold(table: WideTable, stop_words: Collection[str]) -> None:
+    """Fold the layers into the base, unpublished. An adopted base gets its search vectors on the way."""
+    table.rewrite(with_search_vectors(table.rows(), stop_words))
+
+
+def write_layer(table: WideTable, rows: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    """Add rows, with fresh search vectors, as a layer, after folding the earlier ones if that is due."""
+    if table.needs_folding():
+        fold(table, stop_words)
+    return table.add_layer(with_search_vectors(rows, stop_words))
+
+
 def refresh_vectors(spark: SparkSession, target: str, stop_words: Collection[str]) -> None:
     """Compute all stored search vectors anew, as is needed after the stop list has changed."""
     table = WideTable(spark, target)

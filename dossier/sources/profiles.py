@@ -12,9 +12,12 @@ PROFILES = "profiles"
 
 def read_source(spark: SparkSession, location: str) -> DataFrame:
     """Rows of ``id``, ``profile`` and ``label``, from plain Parquet or as the ingest of dump files published them."""
-    if is_published(spark, location):
-        return spread(Store(spark, location).read(PROFILES).select("id", "profile", "label"))
-    return spread(read_parquet(spark, location, schema.SOURCE))
+    if not is_published(spark, location):
+        return spread(read_parquet(spark, location, schema.SOURCE))
+    store = Store(spark, location)
+    if not store.has(PROFILES):
+        raise LookupError(f"{location} holds no source table.")
+    return spread(store.read(PROFILES, schema.SOURCE))
 
 
 def read_changes(spark: SparkSession, location: str) -> DataFrame:

@@ -16,6 +16,7 @@ from dossier.sources.inputs import read_parquet
 from dossier.sources.store import Store, is_published
 
 ROWS, BARE_ROWS, LAYERS, APPLIED = "rows", "bare_rows", "layers", "applied"
+REJECTED_CHANGES = "rejected_changes"
 LAYER_SCHEMA = f"{STORED}, deleted boolean, recreated boolean, layer int"
 APPLIED_SCHEMA = f"{KEY} string, {ORIGIN}"
 
@@ -77,8 +78,6 @@ class WideTable(Store):
 
     def add_layer(self, rows: DataFrame) -> DataFrame:
         """Let rows replace the stored ones of their keys, or remove them if ``deleted``. Returns them as written."""
-        if self.needs_folding():
-            self.rewrite(self.rows())
         defaults = {name: F.lit(False) for name in ("deleted", "recreated") if name not in rows.columns}
         layer = rows.withColumns({**defaults, "layer": F.lit(self.version + 1)})
         return self.append(LAYERS, layer, merge=merge_layers, columns=LAYER_SCHEMA)
@@ -103,7 +102,7 @@ class WideTable(Store):
 
     def forget_changes(self) -> None:
         """Prepare for a rewrite that starts the table's history anew, such as a restore."""
-        self.clear(LAYERS, APPLIED)
+        self.clear(LAYERS, APPLIED, REJECTED_CHANGES)
 
 
 def read_wide(spark: SparkSession, location: str) -> DataFrame:

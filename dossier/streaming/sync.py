@@ -9,10 +9,10 @@ from dossier.functions.documents import DOCUMENT
 from dossier.operators.changes import earliest, net_changes
 from dossier.operators.flatten import flatten
 from dossier.operators.screening import is_usable, screen
-from dossier.operators.search import with_search_vectors
 from dossier.plans.catch_up import sort_out_changes
 from dossier.plans.exchange import mark_seen, unseen_files
 from dossier.plans.load import rebuild
+from dossier.plans.maintenance import write_layer
 from dossier.schema import KEY
 from dossier.session import cached, concurrently
 from dossier.sources.dumps import is_bad_file, split_dumps
@@ -32,7 +32,7 @@ def sync(spark: SparkSession, feed: str, target: str, stop_words: Collection[str
     def apply(batch: DataFrame, since: Column) -> None:
         table = WideTable(batch.sparkSession, target)
         news = table.unapplied(net_changes(sort_out_changes(table, batch)), since)
-        table.add_layer(with_search_vectors(flatten(news), stop_words))
+        write_layer(table, flatten(news), stop_words)
         table.publish()
 
     follow_feed(spark, feed, target, apply, pace)
@@ -60,8 +60,8 @@ def watch_dumps(
         with cached(screen(split_dumps(files)).drop(DOCUMENT)) as elements:
             table.append(REJECTED_ELEMENTS, _rejected_elements(elements))
             news = table.unapplied(_newest_elements(elements), earliest(elements, _place()), order="last_dump")
-            rows = with_search_vectors(flatten(news), stop_words)
-            concurrently(session, lambda: table.add_layer(rows), lambda: mark_seen(table, elements))
+            rows = flatten(news)
+            concurrently(session, lambda: write_layer(table, rows, stop_words), lambda: mark_seen(table, elements))
         table.publish()
 
     follow(LandingFolder(spark, landing).arrivals(pace.source_options()), apply, f"{target}/_checkpoints/dumps", pace)

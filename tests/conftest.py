@@ -21,7 +21,10 @@ def spark(tmp_path_factory):
             "spark.master": "local[*,2]",
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+            "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from dossier.operators import labels, statistics
 from dossier.queries import changes, reports
 from dossier.schema import TEXT_COLUMNS
-from dossier.sources.inputs import read_table
-from tests.support import assert_same_rows, dicts, load_table, write_table
+from dossier.sources.inputs import read_table, table_location
+from tests.support import assert_same_rows, dicts, load_table, write_parquet, write_table
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +32,8 @@ def crowded_dir(tmp_path_factory):
         {"seq": seq, "changed_at": start, "logged_at": start + timedelta(seconds=chance.lognormvariate(1, 2))}
         for seq in range(60_000)
     ]
-    write_table(folder, "profiles_flat", rows)
+    for part in range(2):
+        write_parquet(f"{table_location(folder, 'profiles_flat')}/{part}.parquet", "profiles_flat", rows[part::2])
     write_table(folder, "profile_changes", lags + [lags[0]] * 30_000)
     return str(folder)
 

@@ -9,10 +9,10 @@ import pytest
 from dossier.operators.reconcile import compare_with_source
 from dossier.plans import catch_up, load, maintenance
 from dossier.schema import TEXT_COLUMNS, WIDE_COLUMNS
-from dossier.sources.wide_table import WideTable, read_wide
+from dossier.sources.wide_table import REJECTED_CHANGES, WideTable, read_wide
 from tests import awkward, model
 from tests.awkward import STOP_WORDS
-from tests.support import assert_fresh_vectors, assert_same_rows, by_key, dicts, frame_of, only
+from tests.support import assert_fresh_vectors, assert_same_rows, by_key, dicts, frame_of, only, write_parquet
 
 NOW = datetime(2025, 3, 9, 2, 30)
 
@@ -88,13 +88,21 @@ def test_catching_up_equals_a_replay_and_a_second_run_changes_nothing(spark, giv
     for _ in range(2):
         catch_up.apply_backlog(spark, given["profile_changes"], target, STOP_WORDS)
         table = WideTable(spark, target)
-        states.append(dicts(table.rows()) + dicts(table.read(catch_up.REJECTED_CHANGES)))
+        states.append(dicts(table.rows()) + dicts(table.read(REJECTED_CHANGES)))
     assert_same_rows(*states)
     replayed = model.replay(awkward.WIDE_ROWS, awkward.CHANGES)
     assert_same_rows(dicts(table.rows().select(*TEXT_COLUMNS, "last_seq")), replayed)
     assert_fresh_vectors(table.rows(), STOP_WORDS)
 
 
+def test_a_rebuilt_table_takes_a_feed_that_numbers_its_changes_anew(spark, given, target, tmp_path):
+    for name, profile in (("old", "{}"), ("new", '{"name": "Anew"}')):
+        change = {"seq": 1, "op": "INSERT", "id": "fresh", "profile": profile, "changed_at": NOW}
+        JOBS["rebuild"](spark, given, target)
+        catch_up.apply_backlog(spark, write_parquet(tmp_path / name, "profile_changes", [change]), target, STOP_WORDS)
+    assert by_key(read_wide(spark, target))["fresh"]["full_name"] == "Anew"
+
+
 def test_refreshed_vectors_follow_a_new_stop_list_and_nothing_else_changes(spark, target):
     maintenance.compact(spark, target, STOP_WORDS)
     maintenance.refresh_vectors(spark, target, {"name", "skills"})

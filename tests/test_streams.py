@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 
 from dossier.operators.index import lexeme_summary
-from dossier.plans import catch_up, maintenance
+from dossier.plans import maintenance
 from dossier.queries import changes_sql, queue, search_sql
 from dossier.schema import TEXT_COLUMNS
 from dossier.sources import store, wide_table
@@ -65,12 +65,11 @@ def stated(statement, data_dirs):
 
 
 def test_sync(spark, feed, target, despite_stops):
-    maintenance.compact(spark, target, STOP_WORDS)
     rows = despite_stops(lambda: sync.sync(spark, feed, target, STOP_WORDS, FILE_BY_FILE))
     assert_same_rows(dicts(rows.select(*TEXT_COLUMNS, "last_seq")), model.replay(awkward.WIDE_ROWS, awkward.CHANGES))
     assert_fresh_vectors(rows, STOP_WORDS)
 
-    quarantined = [row.seq for row in WideTable(spark, target).read(catch_up.REJECTED_CHANGES).collect()]
+    quarantined = [row.seq for row in WideTable(spark, target).read(wide_table.REJECTED_CHANGES).collect()]
     without_effect = {change["seq"] for change in awkward.CHANGES if not model.takes_effect(change)}
     assert sorted(quarantined) == sorted(without_effect)
 
