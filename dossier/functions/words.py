@@ -51,7 +51,8 @@ def plain_words(text: str) -> Iterator[str]:
 
 def plain_lexemes(text: str, stop_words: Collection[str]) -> list[str | None]:
     """One entry per plain word, in order."""
-    return [lexeme_of(word, stop_words) for word in plain_words(text)]
+    is_one_word = text.isascii() and text.isalnum()
+    return [lexeme_of(word, stop_words) for word in ([text] if is_one_word else plain_words(text))]
 
 
 def common_start(lexeme: str) -> str:

@@ -3,15 +3,19 @@
 Every trait (the exact job title, a title word, a skill, a past job title) votes for its commonest training label,
 with a weight that grows with how reliably the trait has meant that label. The model is a table of one row per
 trait, so training is an aggregation and scoring is a join, however many labels there are.
+
+Where labels follow the job title alone, the other traits only add noise. Training checks for that and then keeps
+just the titles.
 """
 
 from collections.abc import Sequence
 from functools import cache
+from math import sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dossier.operators.skew import Measured, lookup_join, materialize
+from dossier.operators.skew import Measured, lookup_join, materialize, top_per_group
 from dossier.schema import KEY
 
 # A trait's reliability counts this many unseen rows against it, so that one lucky row proves little.
@@ -20,39 +24,30 @@ PRIOR_ROWS = 2
 # Weights are whole numbers of this unit, so their sums don't depend on the order of adding.
 WEIGHT_UNIT = 10_000
 
-# Every row has this trait, whose faint vote decides when no other trait is known.
-ANY_ROW = "any"
+# All traits are kept if they beat the titles alone by this many standard errors.
+REQUIRED_LEAD = 2
 
+# Every row has the first trait, whose faint vote decides when no other is known. Exact titles begin with the second.
+ANY_ROW, TITLE = "any", "title "
 
-def train_votes(labelled: DataFrame) -> Measured:
-    """One row per trait: the label it votes for, the vote's ``weight``, and ``backing``, its reliable part.
 
-    An exact title whose rows mostly agree votes once per such row, so a well-known title outweighs weaker hints.
-    """
-    tallies = labelled.select("label", F.explode(_traits()).alias("trait")).groupBy("trait", "label").count()
-    per_trait = tallies.groupBy("trait").agg(
-        F.min(F.struct(-F.col("count"), "label"))["label"].alias("vote"),
-        F.max("count").alias("agreeing"),
-        (F.max("count") / (F.sum("count") + PRIOR_ROWS)).alias("reliability"),
-    )
-    trait, reliability = F.col("trait"), F.col("reliability")
-    ballots = F.when(trait.startswith("title ") & (reliability > 0.5), F.col("agreeing")).otherwise(1)
-    weight = F.when(trait == ANY_ROW, 1).otherwise(F.ceil(WEIGHT_UNIT * reliability * reliability) * ballots)
-    backing = F.floor(weight * reliability)
-    return materialize(per_trait.select("trait", "vote", weight.alias("weight"), backing.alias("backing")))
+def train(labelled: DataFrame) -> Measured:
+    """The model: per trait, its ``rows`` and its ``first`` and ``second`` commonest label with their counts."""
+    counts = _with_traits(labelled, ["label"]).groupBy("trait", "label").count()
+    leaders = top_per_group(counts, "trait", [F.desc("count"), "label"], 2)
 
+    def leader(position: int) -> Column:
+        return F.max(F.when(F.col("position") == position, F.struct("label", "count")))
 
-def suggest_labels(rows: DataFrame, votes: Measured, carry: Sequence[str] = ()) -> DataFrame:
+    ranked = leaders.groupBy("trait").agg(leader(1).alias("first"), leader(2).alias("second"))
+    model = materialize(ranked.join(counts.groupBy("trait").agg(F.sum("count").alias("rows")), "trait"))
+    return model if _beats_titles(labelled, model) else model.where(_is_title_trait())
+
+
+def suggest_labels(rows: DataFrame, model: Measured, carry: Sequence[str] = ()) -> DataFrame:
     """Each key's ``suggested_label``, with ``confidence`` as the reliable share of all votes that went to it."""
-    traits = rows.select(KEY, *carry, F.explode(_traits()).alias("trait"))
-    ballots = lookup_join(traits, votes, ["trait"], "left", spread_by=[KEY])
-    per_label = ballots.groupBy(KEY, *carry, "vote").agg(
-        F.sum("weight").alias("weight"), F.sum("backing").alias("backing")
-    )
-    winner = F.min(F.when(F.isnotnull("vote"), F.struct(-F.col("weight"), "vote", "backing")))
-    return per_label.groupBy(KEY, *carry).agg(
-        winner["vote"].alias("suggested_label"), (winner["backing"] / F.sum("weight")).alias("confidence")
-    )
+    known = lookup_join(_with_traits(rows, carry), model, ["trait"], "left", spread_by=[KEY])
+    return _elected(known, F.col("first"), F.col("rows"), carry).drop("by_title")
 
 
 def suggest_with_holdout(rows: DataFrame, held_out_endings: str = "012") -> DataFrame:
@@ -61,7 +56,54 @@ def suggest_with_holdout(rows: DataFrame, held_out_endings: str = "012") -> Data
     ends_so = F.right(KEY, F.lit(1)).isin(*held_out_endings)
     split = rows.where(F.isnotnull(KEY)).withColumn("held_out", labelled & ends_so)
     trains = labelled & ~F.col("held_out")
-    return suggest_labels(split.where(~trains), train_votes(split.where(trains)), carry=["held_out"])
+    return suggest_labels(split.where(~trains), train(split.where(trains)), carry=["held_out"])
+
+
+def _beats_titles(labelled: DataFrame, model: Measured) -> bool:
+    """Leave-one-out validation: every training row is judged by the counts as they would be without it."""
+
+    def without_own_row(place: str) -> Column:
+        label, count = F.col(f"{place}.label"), F.col(f"{place}.count")
+        left = count - (label == F.col("label")).cast("int")
+        return F.when(left > 0, F.struct((-left).alias("order"), label.alias("label"), left.alias("count")))
+
+    known = lookup_join(_with_traits(labelled, ["label"]), model, ["trait"], "inner", spread_by=[KEY])
+    judged = _elected(known, F.least(without_own_row("first"), without_own_row("second")), F.col("rows") - 1, ["label"])
+    by_all, by_title = (F.col(name).eqNullSafe(F.col("label")) for name in ("suggested_label", "by_title"))
+    wins, losses = judged.agg(F.count_if(by_all & ~by_title), F.count_if(by_title & ~by_all)).first()
+    return wins - losses > REQUIRED_LEAD * sqrt(wins + losses)
+
+
+def _elected(traits: DataFrame, favourite: Column, rows: Column, carry: Sequence[str]) -> DataFrame:
+    """Let each trait vote for its ``favourite``, a label with the count of the trait's ``rows`` that carry it.
+
+    An exact title whose rows mostly agree votes once per such row, so a well-known title outweighs weaker hints.
+    """
+    trait, reliability = F.col("trait"), favourite["count"] / (rows + PRIOR_ROWS)
+    ballots = F.when(trait.startswith(TITLE) & (reliability > 0.5), favourite["count"]).otherwise(1)
+    weight = F.when(trait == ANY_ROW, 1).otherwise(1 + F.ceil(WEIGHT_UNIT * reliability * reliability) * ballots)
+    per_label = traits.groupBy(KEY, *carry, favourite["label"].alias("vote")).agg(
+        F.sum(weight).alias("weight"),
+        F.sum(F.floor(weight * reliability)).alias("backing"),
+        F.sum(F.when(_is_title_trait(), weight)).alias("title_weight"),
+    )
+
+    def winner(by: str) -> Column:
+        return F.min(F.when(F.isnotnull("vote") & F.isnotnull(by), F.struct(-F.col(by), "vote", "backing")))
+
+    return per_label.groupBy(KEY, *carry).agg(
+        winner("weight")["vote"].alias("suggested_label"),
+        (winner("weight")["backing"] / F.sum("weight")).alias("confidence"),
+        winner("title_weight")["vote"].alias("by_title"),
+    )
+
+
+def _is_title_trait() -> Column:
+    return (F.col("trait") == ANY_ROW) | F.col("trait").startswith(TITLE)
+
+
+def _with_traits(rows: DataFrame, carry: Sequence[str]) -> DataFrame:
+    return rows.select(KEY, *carry, F.explode(_traits()).alias("trait"))
 
 
 @cache
@@ -73,7 +115,7 @@ def _traits() -> Column:
     titles = F.lower(F.concat_ws(" ", "current_title_from_workexp", "current_title"))
     past_jobs = F.split(F.lower("past_experience"), ";")
     traits = F.concat(
-        F.array(F.lit(ANY_ROW), F.concat(F.lit("title "), "current_title_from_workexp")),
+        F.array(F.lit(ANY_ROW), F.concat(F.lit(TITLE), "current_title_from_workexp")),
         tagged("word ", F.regexp_extract_all(titles, F.lit(r"[\p{L}\p{Nd}]+"), 0)),
         tagged("skill ", F.split(F.lower("skills"), ",")),
         tagged("past ", F.transform(past_jobs, lambda job: F.substring_index(job, " at ", 1))),

@@ -83,19 +83,20 @@ def source_against_target(source: DataFrame, rows: DataFrame) -> DataFrame:
 def missing_rows(source: DataFrame, rows: DataFrame) -> DataFrame:
     """Source rows with a key and some content that the wide table lacks. A null key there hides nothing.
 
-    While the stored keys fit a broadcast, only the missing documents are parsed for their name. Beyond that the
-    names are extracted first, so that no document is shuffled.
+    The keys are compared first. While the missing ones fit a broadcast, as in a healthy table of any size, only
+    their documents are parsed for a name. Beyond that all names are extracted, so that no document is shuffled.
     """
 
     def named(profiles: DataFrame) -> DataFrame:
         name, content = member("name").alias("profile_name"), F.xxhash64("profile").alias("content")
         return with_document(profiles, "profile").select(KEY, name, content)
 
-    keyed, stored = resolve_keys(source.where(has_content())).where(F.isnotnull(KEY)), measure(rows.select(KEY))
-    if stored.fits_broadcast:
-        missing = named(keyed.join(stored.for_join(), KEY, "left_anti"))
+    keyed = resolve_keys(source.where(has_content())).where(F.isnotnull(KEY))
+    missing_keys = materialize(keyed.select(KEY).distinct().join(rows.select(KEY).distinct(), KEY, "left_anti"))
+    if missing_keys.fits_broadcast:
+        missing = named(keyed.join(missing_keys.for_join(), KEY, "left_semi"))
     else:
-        missing = lookup_join(materialize(named(keyed)).frame, stored, [KEY], "left_anti", spread_by=["content"])
+        missing = lookup_join(materialize(named(keyed)).frame, missing_keys, [KEY], "left_semi", spread_by=["content"])
     return missing.select(F.col(KEY).alias("missing_original_id"), "profile_name")
 
 

@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import add
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from dossier.session import scratch_folder
 
@@ -22,7 +25,7 @@ _TASKS_PER_SPLIT = 8
 
 @dataclass(frozen=True)
 class Measured:
-    """A frame of plain columns with its counted rows and bytes; ``flagged`` counts rows that met a condition."""
+    """A frame with its counted rows and bytes; ``flagged`` counts rows that met a condition."""
 
     frame: DataFrame
     rows: int
@@ -65,9 +68,16 @@ def materialize(frame: DataFrame, flag: str | None = None) -> Measured:
 
 
 def _size_measures(frame: DataFrame) -> list[Column]:
-    lengths = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind in ("string", "binary")]
-    width = " + ".join([f"{_BYTES_PER_FIELD * len(frame.columns)}L", *lengths])
-    return [F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({width}), 0) AS size")]
+    return [F.count("*").alias("rows"), F.zeroifnull(F.sum(_bytes_of(frame, frame.schema))).alias("size")]
+
+
+def _bytes_of(value: Column | DataFrame, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return reduce(add, (_bytes_of(value[field.name], field.dataType) for field in kind))
+    if isinstance(kind, (ArrayType, MapType)):
+        raise TypeError(f"Can't measure values of type {kind.simpleString()}")
+    fixed = F.lit(_BYTES_PER_FIELD).cast("bigint")
+    return fixed + F.zeroifnull(F.octet_length(value)) if isinstance(kind, (StringType, BinaryType)) else fixed
 
 
 def spread(scan: DataFrame) -> DataFrame:

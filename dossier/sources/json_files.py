@@ -29,7 +29,8 @@ def write_json(rows: DataFrame, folder: str, compression: str = "gzip") -> None:
     opening = F.rtrim(F.to_json(F.struct(*_PLAIN_COLUMNS), _OPTIONS), F.lit("}"))
     line = F.concat(opening, F.when(F.isnull(DOCUMENT), as_string).otherwise(as_value))
     writer = with_document(rows, "full_json").select(line).write
-    writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder, compression=compression)
+    writer = writer.option("maxRecordsPerFile", RECORDS_PER_FILE).option("zlib.compress.level", "BEST_SPEED")
+    writer.text(folder, compression=compression)
 
 
 def read_json(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,11 +84,10 @@ def commonest_label(rows):
     return min(Counter(row["label"] for row in rows).items(), key=lambda entry: (-entry[1], entry[0]))[0]
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_suggestions_are_as_good_as_going_by_the_job_title(spark, scale):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+def accuracies(spark, folder):
+    """The shares of held-out rows that the suggestions, and the commonest label of each job title, get right."""
     labelled = [row for row in load_table(folder, "profiles_flat") if row["label"] and row["original_id"] is not None]
-    suggestions = {row.original_id: row for row in reports.label_suggest(spark, folder).collect()}
+    suggestions = {row.original_id: row.suggested_label for row in reports.label_suggest(spark, folder).collect()}
     held_out = [row for row in labelled if row["original_id"] in suggestions]
     training = [row for row in labelled if row["original_id"] not in suggestions]
 
@@ -96,9 +96,24 @@ def test_suggestions_are_as_good_as_going_by_the_job_title(spark, scale):
         peers = [peer for peer in training if title is not None and peer["current_title_from_workexp"] == title]
         return commonest_label(peers or training)
 
-    suggested = sum(suggestions[row["original_id"]].suggested_label == row["label"] for row in held_out)
-    assert suggested >= sum(by_title(row) == row["label"] for row in held_out)
-    assert suggested > len(held_out) / 2
+    suggested = mean(suggestions[row["original_id"]] == row["label"] for row in held_out)
+    return suggested, mean(by_title(row) == row["label"] for row in held_out)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_suggestions_are_better_than_going_by_the_job_title(spark, scale):
+    suggested, by_title = accuracies(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale))
+    assert suggested > max(by_title, 0.5)
+
+
+def test_suggestions_lose_nothing_where_only_the_job_title_matters(spark, data_dirs, tmp_path):
+    chance, rows = random.Random(8), load_table(data_dirs["sample"], "profiles_flat")
+    label_of = defaultdict(lambda: chance.choice("abcdef"))
+    for row in rows:
+        row["label"] = label_of[row["current_title_from_workexp"] if chance.random() < 0.8 else row["original_id"]]
+    write_table(tmp_path, "profiles_flat", rows)
+    suggested, by_title = accuracies(spark, str(tmp_path))
+    assert suggested >= by_title
 
 
 def test_every_open_row_gets_a_training_label(spark, data_dir):
