@@ -147,6 +147,7 @@ OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose subcommands and help texts come from the jobs' signatures and docstrings."""
     parser = argparse.ArgumentParser(prog="dossier", description="Keep a wide table of JSON profiles, on Spark.")
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
@@ -186,7 +187,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("dossier").setLevel(logging.INFO)
-    with build_session() as spark:
+    with build_session(dict(setting.split("=", 1) for setting in arguments.conf)) as spark:
         return run(spark, arguments)
 
 

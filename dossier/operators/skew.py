@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from dossier.session import scratch_folder
 
 # Nothing is broadcast unless its counted, uncompressed size is within this bound.
-BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
 # A key with no more rows than this is never worth splitting.

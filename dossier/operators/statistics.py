@@ -102,9 +102,10 @@ def approximate_common_values(rows: DataFrame, columns: Sequence[str] = CATEGORY
         return F.call_function("approx_top_k_estimate", sketch, F.lit(MAX_COMMON_VALUES)).alias(name)
 
     groups = _sketch_groups(rows).agg(F.count("*").alias("row_count"), *map(sketched, columns))
+    # Merging no sketches at all fails, so an empty table must give no group rather than one of nothing.
+    all_groups = groups.groupBy(F.lit(True))
     return (
-        groups.groupBy(F.lit("no group without rows"))
-        .agg(F.sum("row_count").alias("row_count"), *map(merged, columns))
+        all_groups.agg(F.sum("row_count").alias("row_count"), *map(merged, columns))
         .unpivot("row_count", list(columns), "column_name", "common")
         .select("column_name", F.inline("common").alias("value", "approx_frequency"), "row_count")
         .where(F.isnotnull("value") & (F.col("approx_frequency") >= COMMON_SHARE * F.col("row_count")))

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dossier.operators.changes import (
@@ -39,7 +39,8 @@ def merge_changes(table: WideTable, base: DataFrame, changes: DataFrame, stop_wo
 
     Only the last change of each key is flattened.
     """
-    effective, since = sort_out_changes(table, changes), earliest(changes)
+    since = earliest(changes)
+    effective = sort_out_changes(table, changes, since)
     writes = table.unapplied(net_changes(effective), since).where(~F.col("deleted"))
     tallies = table.remember(table.unapplied(change_tallies(effective), since))
 
@@ -49,12 +50,15 @@ def merge_changes(table: WideTable, base: DataFrame, changes: DataFrame, stop_wo
     return tallies
 
 
-def sort_out_changes(table: WideTable, changes: DataFrame) -> DataFrame:
-    """Add the changes that have no effect to the table's quarantine, unless they are there. Returns the others."""
-    rejected, since = rejected_changes(changes), earliest(changes)
-    if not table.has(REJECTED_CHANGES):
-        quarantined = table.append(REJECTED_CHANGES, rejected)
-    else:
-        table.append(REJECTED_CHANGES, not_recorded(rejected, table.read(REJECTED_CHANGES, "seq bigint"), since))
-        quarantined = table.read(REJECTED_CHANGES, "seq bigint").where(F.col("seq") >= since)
-    return effective_changes(changes, measure(quarantined.select("seq")))
+def sort_out_changes(table: WideTable, changes: DataFrame, since: Column) -> DataFrame:
+    """Add the changes that have no effect to the table's quarantine, unless they are there. Returns the others.
+
+    No change may be older than ``since``. The changes are read again rather than cached: the second reading can go
+    by the quarantine instead of parsing, which makes it cheaper than building a cache.
+    """
+
+    def quarantine() -> DataFrame:
+        return table.read(REJECTED_CHANGES, "seq bigint")
+
+    table.append(REJECTED_CHANGES, not_recorded(rejected_changes(changes), quarantine(), since))
+    return effective_changes(changes, measure(quarantine().where(F.col("seq") >= since)))

@@ -31,7 +31,7 @@ def sync(spark: SparkSession, feed: str, target: str, stop_words: Collection[str
 
     def apply(batch: DataFrame, since: Column) -> None:
         table = WideTable(batch.sparkSession, target)
-        news = table.unapplied(net_changes(sort_out_changes(table, batch)), since)
+        news = table.unapplied(net_changes(sort_out_changes(table, batch, since)), since)
         write_layer(table, flatten(news), stop_words)
         table.publish()
 

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from dossier.plans import exchange
+from dossier.plans import exchange, load
 from dossier.queries import files
 from dossier.schema import TEXT_COLUMNS, WIDE_COLUMNS
 from dossier.sources.csv_files import read_csv
@@ -18,6 +18,7 @@ from tests.awkward import STOP_WORDS
 from tests.support import (
     assert_fresh_vectors,
     assert_same_rows,
+    by_key,
     by_value,
     dicts,
     frame_of,
@@ -157,7 +158,7 @@ def test_dump_files_become_screened_source_rows(spark, data_dir):
     assert_same_rows(by_value(dicts(result), "profile"), by_value(only(expected, *result.columns), "profile"))
 
 
-def test_dump_ingest_takes_no_file_twice(spark, tmp_path):
+def test_dump_ingest_takes_no_file_twice_and_feeds_a_load(spark, tmp_path):
     landing, destination, dumps = str(tmp_path / "landing"), str(tmp_path / "source"), awkward.TABLES["profile_dumps"]
     for delivery in (dumps[::2], dumps):
         LandingFolder(spark, landing).deliver(frame_of(spark, "profile_dumps", delivery))
@@ -166,6 +167,9 @@ def test_dump_ingest_takes_no_file_twice(spark, tmp_path):
     assert store.read(exchange.PROFILES).count() == sum(len(listed or []) for listed in elements)
     assert store.read(exchange.REFUSED_FILES).count() == elements.count(None)
 
+    loaded = load.rebuild(spark, destination, str(tmp_path / "wide"), STOP_WORDS)
+    assert set(by_key(loaded)) == {element["original_id"] for element in model.newest_from_dumps(dumps)}
+
 
 def test_watched_folder_keeps_the_newest_document_of_each_key(spark, data_dir):
     result = files.dump_ingest_stream(spark, data_dir)

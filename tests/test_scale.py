@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -48,9 +49,17 @@ def test_a_hot_key_is_spread_in_a_window(events):
     assert largest_partition(found) < ROWS / 3
 
 
-def test_size_counts_the_bytes_of_texts(spark):
-    wide = skew.measure(spark.range(40).select(F.repeat(F.lit("é"), 500_000).alias("text")))
-    assert wide.rows == 40 and not wide.fits_broadcast
+def test_size_counts_the_bytes_of_texts_also_inside_structs(spark):
+    a_tenth = F.repeat(F.lit("é"), skew.BROADCAST_BYTES // 20)
+    for value in (a_tenth, F.struct(a_tenth.alias("inner"))):
+        small, large = (skew.measure(spark.range(rows).select(value.alias("value"))) for rows in (9, 11))
+        assert small.fits_broadcast and not large.fits_broadcast
+
+
+def test_only_scans_with_few_splits_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 100)
+    scans = [spark.range(1000, numPartitions=splits) for splits in (1, 20, 60)]
+    assert [skew.spread(scan).rdd.getNumPartitions() for scan in scans] == [8, 100, 60]
 
 
 def test_a_long_chain_takes_few_passes(spark, nothing_is_small, monkeypatch):
