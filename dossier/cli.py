@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from dossier.operators.catalog import Backups
@@ -39,27 +40,28 @@ def _search(
 
 def _list_backups(spark: SparkSession, backups: str) -> DataFrame:
     """List the backups, newest first."""
-    return BackupStore(spark, backups).backups().listing().orderBy("position")
+    return BackupStore.existing(spark, backups).backups().listing().orderBy("position")
 
 
 def _expire_backups(spark: SparkSession, backups: str, today: date | None = None, days_to_keep: int = 30) -> DataFrame:
     """Drop the backups that are older than the retention period."""
-    return expire_backups(BackupStore(spark, backups), today or utc_now().date(), days_to_keep)
+    return expire_backups(BackupStore.existing(spark, backups), today or utc_now().date(), days_to_keep)
 
 
 def _vectorize(spark: SparkSession, queue: str, target: str, destination: str) -> DataFrame:
     """Embed the profiles with pending jobs in the queue, and close those jobs."""
-    return vectorize.work_off_queue(spark, logs.read_log(Store(spark, queue), logs.QUEUE), target, destination)
+    jobs = logs.read_log(Store.existing(spark, queue), logs.QUEUE)
+    return vectorize.work_off_queue(spark, jobs, target, destination)
 
 
 def _show(spark: SparkSession, store: str, table: str) -> DataFrame:
     """Show a table that a job published beside its output, such as a quarantine or a report."""
-    return Store(spark, store).read(table)
+    return Store.existing(spark, store).read(table)
 
 
 def _retired(spark: SparkSession, store: str) -> str:
     """List the folders at a location that its newest version no longer uses."""
-    return "\n".join(Store(spark, store).retired_parts())
+    return "\n".join(Store.existing(spark, store).retired_parts())
 
 
 def _query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
@@ -170,7 +172,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     job = COMMANDS[arguments.command]
     try:
         result = job(spark, **_job_arguments(spark, job, arguments))
-    except (LookupError, ValueError, OSError) as refusal:
+    except (LookupError, ValueError, OSError, AnalysisException) as refusal:
         print(f"dossier {arguments.command}: {refusal}", file=sys.stderr)
         return 1
     if isinstance(result, DataFrame) and arguments.output:
@@ -198,7 +200,7 @@ def _job_arguments(spark: SparkSession, job: Callable, arguments: argparse.Names
         listed = given.get("stop_words")
         given["stop_words"] = read_stop_words(spark, listed) if listed else english_stop_words()
     if "backups" in parameters and parameters["backups"].annotation is Backups:
-        given["backups"] = BackupStore(spark, given["backups"]).backups()
+        given["backups"] = BackupStore.existing(spark, given["backups"]).backups()
     if "pace" in parameters:
         given["pace"] = Pace(max_files=arguments.max_files, interval=arguments.interval)
     return given

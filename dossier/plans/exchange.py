@@ -50,7 +50,7 @@ def export_json(spark: SparkSession, target: str, destination: str) -> tuple[str
 
 def current_export(spark: SparkSession, destination: str) -> str:
     """The folder of the latest finished export."""
-    return Store(spark, destination).locations(EXPORT)[0]
+    return Store.existing(spark, destination).locations(EXPORT)[0]
 
 
 def ingest_dumps(spark: SparkSession, landing: str, destination: str) -> Store:

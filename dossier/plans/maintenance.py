@@ -24,7 +24,7 @@ def storage_report(spark: SparkSession, target: str) -> DataFrame:
 
     Dead rows are those that a later change replaced or deleted, and the markers of the deletions.
     """
-    table = WideTable(spark, target)
+    table = WideTable.existing(spark, target)
     rows = table.rows()
     counts = side_by_side(
         rows.agg(F.count("*").alias("live_rows")),
@@ -41,7 +41,7 @@ def storage_report(spark: SparkSession, target: str) -> DataFrame:
 
 def compact(spark: SparkSession, target: str, stop_words: Collection[str]) -> None:
     """Rewrite the wide table without dead rows and with a search vector in every row. No value changes."""
-    table = WideTable(spark, target)
+    table = WideTable.existing(spark, target)
     fold(table, stop_words)
     table.publish()
 
@@ -60,6 +60,6 @@ def write_layer(table: WideTable, rows: DataFrame, stop_words: Collection[str])
 
 def refresh_vectors(spark: SparkSession, target: str, stop_words: Collection[str]) -> None:
     """Compute all stored search vectors anew, as is needed after the stop list has changed."""
-    table = WideTable(spark, target)
+    table = WideTable.existing(spark, target)
     table.rewrite(with_search_vectors(table.rows().drop(SEARCH_VECTOR), stop_words))
     table.publish()

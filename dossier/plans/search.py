@@ -27,7 +27,7 @@ def run_text_searches(
 ) -> DataFrame:
     """Answer the full-text requests from the index. Publishes all matching keys and returns a row per request."""
     saved = full_text_requests(read_parquet(spark, requests, schema.SEARCH_REQUESTS))
-    matches = index_matches(SearchIndex(spark, index).lists(), saved, stop_words)
+    matches = index_matches(SearchIndex.existing(spark, index).lists(), saved, stop_words)
     return answers(saved, _publish(spark, results, matches))
 
 

@@ -43,8 +43,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame for the writes inside the block. Its lineage stays, so lost blocks are recomputed."""
-    frame.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    """Keep a frame for the writes inside the block. Its lineage stays, so lost blocks are recomputed.
+
+    Adaptive execution may merge its partitions, so that a small batch isn't written as thousands of files.
+    """
+    with overridden(frame.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        frame.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         yield frame
     finally:

@@ -9,6 +9,7 @@ to a location at a time.
 import json
 import uuid
 from collections.abc import Callable
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +37,14 @@ class Store:
         self._tables: dict[str, dict[str, int]] = listed
         self._made_here = set()
 
+    @classmethod
+    def existing(cls, spark: SparkSession, location: str) -> Self:
+        """Open a store that must be there already, so that a mistyped location doesn't pass for an empty one."""
+        store = cls(spark, location)
+        if not store.version:
+            raise FileNotFoundError(f"Nothing is published at {store.folder.location()}")
+        return store
+
     def names(self) -> list[str]:
         """The names of the tables."""
         return sorted(self._tables)

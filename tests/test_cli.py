@@ -48,6 +48,15 @@ def test_life_of_a_table(spark, dossier, given, data_dirs, tmp_path):
     assert "employee_count" in dossier("show", store=tmp_path / "reports", table="top_companies")
 
 
+def test_mistyped_locations_are_refused(dossier, given, target, tmp_path):
+    typo = tmp_path / "typo"
+    assert "Nothing is published" in dossier("compact", status=1, target=typo)
+    assert "does not exist" in dossier("backup", status=1, target=typo, backups=tmp_path / "backups")
+    recovery = {"feed": given["profile_changes"], "moment": "2025-03-08", "target": target}
+    assert "Nothing is published" in dossier("recover", status=1, backups=typo, **recovery)
+    assert not typo.exists()
+
+
 def test_queued_jobs_reach_the_worker(dossier, given, target, tmp_path):
     dossier("queue-jobs", feed=given["profile_changes"], destination=tmp_path / "queue")
     assert "completed" in dossier("vectorize", queue=tmp_path / "queue", target=target, destination=tmp_path / "out")
