@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from dossier.operators.catalog import Backups
-from dossier.operators.search import Words, search_documents
+from dossier.operators.search import Words, search_documents, search_substring
 from dossier.plans import catch_up, exchange, load, maintenance, search, validation, vectorize
 from dossier.plans.backups import create_backup, emergency_restore, expire_backups, recover_to_time, restore
 from dossier.queries import ready_made
@@ -35,7 +35,12 @@ def _search(
 ) -> DataFrame:
     """Find the profiles whose document holds all, any and none of the given words."""
     hits = search_documents(read_wide(spark, target), Words(all_of, any_of, none_of), stop_words)
-    return hits.select(KEY, *DERIVED_COLUMNS)
+    return hits.select(KEY, *DERIVED_COLUMNS, "label")
+
+
+def _find(spark: SparkSession, target: str, column: str, text: str) -> DataFrame:
+    """Find the profiles in which a column, such as the company, contains a text in any case."""
+    return search_substring(read_wide(spark, target), column, text).select(KEY, *DERIVED_COLUMNS, "label")
 
 
 def _list_backups(spark: SparkSession, backups: str) -> DataFrame:
@@ -54,6 +59,11 @@ def _vectorize(spark: SparkSession, queue: str, target: str, destination: str) -
     return vectorize.work_off_queue(spark, jobs, target, destination)
 
 
+def _tables(spark: SparkSession, store: str) -> Store:
+    """List the tables at a location with their sizes."""
+    return Store.existing(spark, store)
+
+
 def _show(spark: SparkSession, store: str, table: str) -> DataFrame:
     """Show a table that a job published beside its output, such as a quarantine or a report."""
     return Store.existing(spark, store).read(table)
@@ -89,6 +99,7 @@ COMMANDS: dict[str, Callable] = {
     "queue-jobs": logs.queue_vector_jobs,
     "vectorize": _vectorize,
     "search": _search,
+    "find": _find,
     "build-index": search.build_index,
     "maintain-index": views.maintain_index,
     "text-searches": search.run_text_searches,
@@ -104,10 +115,12 @@ COMMANDS: dict[str, Callable] = {
     "export-csv": exchange.export_csv,
     "export-json": exchange.export_json,
     "import-csv": exchange.import_csv,
+    "merge-imported": exchange.merge_imported,
     "ingest-dumps": exchange.ingest_dumps,
     "storage-report": maintenance.storage_report,
     "compact": maintenance.compact,
     "refresh-vectors": maintenance.refresh_vectors,
+    "tables": _tables,
     "show": _show,
     "retired": _retired,
     "query": _query,
@@ -126,6 +139,7 @@ OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "index": (str, "location of the search index"),
     "backups": (str, "location of the backups"),
     "queue": (str, "location that queue-jobs writes to"),
+    "imported": (str, "location that import-csv writes to"),
     "store": (str, "location that a job has published to"),
     "destination": (str, "where to publish the output"),
     "quarantine": (str, "where to publish the unusable rows"),
@@ -135,6 +149,8 @@ OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "name": (str, "name of the backup or query"),
     "table": (str, "name of the table"),
     "profile_id": (str, "id of the source row"),
+    "column": (str, "name of a text column"),
+    "text": (str, "what the column must contain"),
     "all_of": (str, "words that must all occur"),
     "any_of": (str, "words of which one must occur"),
     "none_of": (str, "words that must not occur"),

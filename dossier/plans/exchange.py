@@ -6,25 +6,30 @@ An import remembers the names of the files it has dealt with, so running it agai
 
 import logging
 from collections.abc import Collection
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from dossier.operators.merge import stamped
 from dossier.operators.search import with_search_vectors
 from dossier.operators.skew import lookup_join, measure
-from dossier.session import cached, concurrently
+from dossier.plans.maintenance import write_layer
+from dossier.schema import KEY, SEARCH_VECTOR, VALUE_COLUMNS, WIDE
+from dossier.session import cached, concurrently, utc_now
 from dossier.sources.csv_files import parse_csv_files, refusals, write_csv
 from dossier.sources.dumps import is_bad_file, split_dumps
 from dossier.sources.json_files import write_json
 from dossier.sources.landing import LandingFolder
 from dossier.sources.profiles import PROFILES
 from dossier.sources.store import Store
-from dossier.sources.wide_table import read_wide
+from dossier.sources.wide_table import WideTable, read_wide
 
 log = logging.getLogger(__name__)
 
 EXPORT, IMPORTED_ROWS = "export", "rows"
-SEEN_FILES, REFUSED_FILES = "seen_files", "refused_files"
+SEEN_FILES, REFUSED_FILES, REJECTED_RECORDS = "seen_files", "refused_files", "rejected_records"
+IMPORTED_SCHEMA = f"file_name string, position int, {WIDE}, {SEARCH_VECTOR} array<string>"
 
 
 def export_csv(spark: SparkSession, target: str, destination: str) -> str:
@@ -78,6 +83,26 @@ def import_csv(spark: SparkSession, landing: str, destination: str, stop_words:
     return store
 
 
+def merge_imported(
+    spark: SparkSession, imported: str, target: str, stop_words: Collection[str], now: datetime | None = None
+) -> DataFrame:
+    """Upsert the records that CSV imports have accepted into the wide table. Returns the table.
+
+    Of several records with one key, that of the greatest file name wins. Records without a key are quarantined,
+    since running the job again would add them twice.
+    """
+    table, records = WideTable(spark, target), Store.existing(spark, imported).read(IMPORTED_ROWS, IMPORTED_SCHEMA)
+    winner = F.max_by(F.struct(*VALUE_COLUMNS, SEARCH_VECTOR), "file_name").alias("winner")
+    winners = records.where(F.isnotnull(KEY)).groupBy(KEY).agg(winner).select(KEY, "winner.*")
+    concurrently(
+        spark,
+        lambda: write_layer(table, stamped(winners, now or utc_now()), stop_words),
+        lambda: table.replace(REJECTED_RECORDS, records.where(F.isnull(KEY))),
+    )
+    table.publish()
+    return table.rows()
+
+
 def unseen_files(store: Store, files: DataFrame) -> DataFrame:
     """The files that no earlier run into this store has dealt with."""
     return files.join(store.read(SEEN_FILES, "file_name string"), "file_name", "left_anti")

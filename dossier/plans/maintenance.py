@@ -52,7 +52,7 @@ def fold(table: WideTable, stop_words: Collection[str]) -> None:
 
 
 def write_layer(table: WideTable, rows: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    """Add rows, with fresh search vectors, as a layer, after folding the earlier ones if that is due."""
+    """Add rows, with their search vectors, as a layer, after folding the earlier ones if that is due."""
     if table.needs_folding():
         fold(table, stop_words)
     return table.add_layer(with_search_vectors(rows, stop_words))

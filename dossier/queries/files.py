@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from dossier.operators.flatten import scalar
 from dossier.operators.screening import is_usable, screen
 from dossier.plans import exchange
-from dossier.queries.workspace import landing_folder
-from dossier.schema import KEY, SOURCE, TEXT_COLUMNS, WIDE
+from dossier.queries.workspace import EXPORTED_AT, landing_folder, working_table
+from dossier.schema import KEY, SOURCE, TEXT_COLUMNS
 from dossier.session import scratch_folder
 from dossier.sources.csv_files import read_csv
 from dossier.sources.inputs import stop_words_of, table_location
@@ -32,13 +32,21 @@ def import_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imports the waiting CSV files, each whole or not at all. A refused file shows as one row at position 0."""
     landing, destination = landing_folder(spark, data_dir, "csv_files"), scratch_folder(spark, "imported")
     store = exchange.import_csv(spark, landing, destination, stop_words_of(spark, data_dir))
-    imported = store.read(exchange.IMPORTED_ROWS, f"file_name string, position int, {WIDE}")
+    imported = store.read(exchange.IMPORTED_ROWS, exchange.IMPORTED_SCHEMA)
     refused = store.read(exchange.REFUSED_FILES, "file_name string")
     records = imported.select("file_name", "position", F.lit("imported").alias("status"), *TEXT_COLUMNS)
     refusals = refused.withColumns({"position": F.lit(0), "status": F.lit("refused")})
     return records.unionByName(refusals, allowMissingColumns=True)
 
 
+def import_csv_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide table after the accepted records of the waiting CSV files are upserted into it."""
+    stop_words, imported = stop_words_of(spark, data_dir), scratch_folder(spark, "imported")
+    exchange.import_csv(spark, landing_folder(spark, data_dir, "csv_files"), imported, stop_words)
+    merged = exchange.merge_imported(spark, imported, working_table(spark, data_dir), stop_words, EXPORTED_AT)
+    return merged.select(*TEXT_COLUMNS)
+
+
 def ingest_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reads the dump files into source rows and returns each, screened. A bad file shows as one row at position 0."""
     landing = landing_folder(spark, data_dir, "profile_dumps")

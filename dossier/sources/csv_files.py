@@ -75,16 +75,17 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
 
 def refusals(records: DataFrame) -> DataFrame:
     """The files that can't be imported, each with the ``reason`` and ``position`` of a record that is at fault."""
-    repeated = (
-        records.where((F.col("position") > 0) & F.isnull("problem") & F.isnotnull(KEY))
-        .groupBy("file_name", KEY)
-        .agg(F.count("*").alias("records"), F.max("position").alias("position"))
-        .where(F.col("records") > 1)
-        .select("file_name", "position", F.lit("repeated_key").alias("reason"))
-    )
-    faulty = records.where(F.isnotnull("problem")).select("file_name", "position", F.col("problem").alias("reason"))
-    faults = faulty.unionByName(repeated).groupBy("file_name")
-    return faults.agg(F.min("position").alias("position"), F.min_by("reason", "position").alias("reason"))
+
+    def fault(position: Column, reason: Column) -> Column:
+        return F.struct(position.alias("position"), reason.alias("reason"))
+
+    position = F.col("position")
+    key = F.when(position > 0, F.col(KEY))
+    in_a_record = F.min(F.when(F.isnotnull("problem"), fault(position, F.col("problem"))))
+    between_records = F.when(F.count(key) > 1, fault(F.max(position), F.lit("repeated_key")))
+    per_key = records.groupBy("file_name", key).agg(F.least(in_a_record, between_records).alias("fault"))
+    per_file = per_key.where(F.isnotnull("fault")).groupBy("file_name").agg(F.min("fault").alias("fault"))
+    return per_file.select("file_name", "fault.*")
 
 
 def _split_records(files: DataFrame) -> DataFrame:

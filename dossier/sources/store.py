@@ -37,6 +37,10 @@ class Store:
         self._tables: dict[str, dict[str, int]] = listed
         self._made_here = set()
 
+    def __str__(self) -> str:
+        tables = (f"  {name}: {self.size(name):,} bytes" for name in self.names())
+        return "\n".join([f"{self.folder.location()}, version {self.version}", *tables])
+
     @classmethod
     def existing(cls, spark: SparkSession, location: str) -> Self:
         """Open a store that must be there already, so that a mistyped location doesn't pass for an empty one."""

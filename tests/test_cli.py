@@ -34,6 +34,7 @@ def test_life_of_a_table(spark, dossier, given, data_dirs, tmp_path):
     vault = {"backups": tmp_path / "backups"}
     dossier("go-live", **table, source=given["profiles"], feed=given["profile_changes"], max_files=1)
     assert "Software ENGINEERS" in dossier("search", **table, all_of="engineering", none_of="trainee")
+    assert "Software ENGINEERS" in dossier("find", **table, column="current_title", text="WARE engineers")
     assert "profiles_flat_backup_2025_03_15_00_00_00" in dossier("backup", **table, **vault, now="2025-03-15")
     dossier("apply-edits", **table, edits=given["profile_edits"], stop_words=given["stop_words"])
 
@@ -45,6 +46,7 @@ def test_life_of_a_table(spark, dossier, given, data_dirs, tmp_path):
     assert_same_rows(dicts(read_wide(spark, str(table["target"])).select(*TEXT_COLUMNS)), expected)
 
     dossier("validate", **table, source=given["profiles"], reports=tmp_path / "reports")
+    assert "top_companies: " in dossier("tables", store=tmp_path / "reports")
     assert "employee_count" in dossier("show", store=tmp_path / "reports", table="top_companies")
 
 

@@ -118,6 +118,14 @@ def test_csv_import_takes_each_file_whole_or_refuses_it(spark, data_dir):
     assert_same_rows(dicts(result), only(expected, *result.columns))
 
 
+def test_accepted_csv_records_are_upserted_into_the_wide_table(spark, data_dir):
+    in_order = sorted(load_table(data_dir, "csv_files"), key=lambda file: file["file_name"])
+    records = [record for file in in_order for record in model.csv_records(file["content"]) or []]
+    winners = {record["original_id"]: record for record in records if record.get("original_id") is not None}
+    kept = [row for row in load_table(data_dir, "profiles_flat") if row["original_id"] not in winners]
+    assert_same_rows(dicts(files.import_csv_merge(spark, data_dir)), only([*kept, *winners.values()], *TEXT_COLUMNS))
+
+
 def test_csv_import_gives_reasons_and_takes_no_file_twice(spark, tmp_path):
     # The files are made up, and all but the first are corrupted on purpose.
     contents = {
