@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from dossier.operators.catalog import Backups
-from dossier.operators.search import Words, search_documents, search_substring
+from dossier.operators.search import Words, search_substring
 from dossier.plans import catch_up, exchange, load, maintenance, search, validation, vectorize
 from dossier.plans.backups import create_backup, emergency_restore, expire_backups, recover_to_time, restore
 from dossier.queries import ready_made
@@ -32,9 +32,10 @@ def _search(
     all_of: str | None = None,
     any_of: str | None = None,
     none_of: str = "",
+    index: str | None = None,
 ) -> DataFrame:
     """Find the profiles whose document holds all, any and none of the given words."""
-    hits = search_documents(read_wide(spark, target), Words(all_of, any_of, none_of), stop_words)
+    hits = search.find_profiles(spark, target, Words(all_of, any_of, none_of), stop_words, index)
     return hits.select(KEY, *DERIVED_COLUMNS, "label")
 
 
@@ -45,7 +46,7 @@ def _find(spark: SparkSession, target: str, column: str, text: str) -> DataFrame
 
 def _list_backups(spark: SparkSession, backups: str) -> DataFrame:
     """List the backups, newest first."""
-    return BackupStore.existing(spark, backups).backups().listing().orderBy("position")
+    return BackupStore.existing(spark, backups).listing().orderBy("position")
 
 
 def _expire_backups(spark: SparkSession, backups: str, today: date | None = None, days_to_keep: int = 30) -> DataFrame:
@@ -216,7 +217,7 @@ def _job_arguments(spark: SparkSession, job: Callable, arguments: argparse.Names
         listed = given.get("stop_words")
         given["stop_words"] = read_stop_words(spark, listed) if listed else english_stop_words()
     if "backups" in parameters and parameters["backups"].annotation is Backups:
-        given["backups"] = BackupStore.existing(spark, given["backups"]).backups()
+        given["backups"] = BackupStore.existing(spark, given["backups"])
     if "pace" in parameters:
         given["pace"] = Pace(max_files=arguments.max_files, interval=arguments.interval)
     return given

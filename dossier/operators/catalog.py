@@ -1,7 +1,8 @@
 """Questions about backups, answered from the catalog of stored tables and the backed-up rows."""
 
+from abc import ABC, abstractmethod
 from datetime import date, datetime, timedelta
-from typing import NamedTuple
+from typing import override
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,15 +18,24 @@ def backup_name(taken_at: datetime) -> str:
     return f"{BACKUP_PREFIX}{as_utc(taken_at):%Y_%m_%d_%H_%M_%S}"
 
 
-class Backups(NamedTuple):
-    """A ``catalog`` with one row per stored table, and the ``rows`` of all backups under their ``backup_name``."""
+class Backups(ABC):
+    """A set of backups, however it is kept."""
 
-    catalog: DataFrame
-    rows: DataFrame
+    @abstractmethod
+    def catalog(self) -> DataFrame:
+        """One row per stored table, be it a backup or not. Its ``record_count`` is null if nobody noted it."""
+
+    @abstractmethod
+    def rows_of(self, name: str | None) -> DataFrame:
+        """The wide rows of one backup; none for None."""
+
+    @abstractmethod
+    def uncounted_rows(self) -> DataFrame:
+        """Rows with their ``backup_name``, covering at least all backups without a noted ``record_count``."""
 
     def entries(self) -> DataFrame:
         """The catalog rows that are backups of the wide table."""
-        return self.catalog.where(F.col("table_name").startswith(BACKUP_PREFIX))
+        return self.catalog().where(F.col("table_name").startswith(BACKUP_PREFIX))
 
     def lists(self, name: str) -> bool:
         """Whether there is a backup of this name. Other tables of the catalog aren't backups."""
@@ -36,18 +46,11 @@ class Backups(NamedTuple):
         found = self.entries().orderBy(F.desc("table_name")).first()
         return found.table_name if found else None
 
-    def rows_of(self, name: str | None) -> DataFrame:
-        """The wide rows of one backup; none for None."""
-        return self.rows.where(F.col("backup_name") == F.lit(name)).select(*WIDE_COLUMNS)
-
     def sized(self) -> DataFrame:
-        """Every backup with its description and the number of rows that it really holds."""
-        counts = self.rows.groupBy(F.col("backup_name").alias("table_name")).count()
-        return (
-            self.entries()
-            .join(counts, "table_name", "left")
-            .select("table_name", "description", F.zeroifnull("count").alias("record_count"))
-        )
+        """Every backup with its description and its number of rows."""
+        counts = self.uncounted_rows().groupBy(F.col("backup_name").alias("table_name")).count()
+        record_count = F.coalesce("record_count", "count", F.lit(0)).alias("record_count")
+        return self.entries().join(counts, "table_name", "left").select("table_name", "description", record_count)
 
     def listing(self) -> DataFrame:
         """The backups numbered from the newest. Only the catalog, one row per backup, is sorted."""
@@ -65,3 +68,22 @@ class Backups(NamedTuple):
         return self.sized().select(
             "table_name", backup_date.alias("backup_date"), action.alias("action"), "record_count"
         )
+
+
+class BackupTables(Backups):
+    """Backups kept as two tables: the catalog, and the rows of all backups under their ``backup_name``."""
+
+    def __init__(self, catalog: DataFrame, rows: DataFrame):
+        self._catalog, self.rows = catalog, rows
+
+    @override
+    def catalog(self) -> DataFrame:
+        return self._catalog
+
+    @override
+    def rows_of(self, name: str | None) -> DataFrame:
+        return self.rows.where(F.col("backup_name") == F.lit(name)).select(*WIDE_COLUMNS)
+
+    @override
+    def uncounted_rows(self) -> DataFrame:
+        return self.rows

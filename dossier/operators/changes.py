@@ -49,6 +49,11 @@ def outcome() -> Column:
     )
 
 
+def latest_first() -> Column:
+    """A number that falls as ``seq`` rises. Unlike a negation, it can't overflow."""
+    return F.bitwise_not("seq")
+
+
 def effective_changes(changes: DataFrame, rejected: Measured | None = None) -> DataFrame:
     """The changes that write or delete, with their key. Leaving out the others first, none can hide a good one.
 

@@ -86,7 +86,7 @@ def _document_parts() -> dict[str, Column]:
     return {
         "members": member(as_type=f"struct<candidate: struct<{nested}>, {legacy}, current_company: string>"),
         "jobs": F.transform(experience_list(_ITEM_TYPE), _job),
-        "skill_list": F.array_compact(member("skills", "array<string>")),
+        "skill_list": member("skills", "array<string>"),
     }
 
 
@@ -97,7 +97,8 @@ def _derived_columns() -> dict[str, Column]:
         column: F.coalesce(members["candidate"][nested], members[legacy])
         for column, (nested, legacy) in SCALAR_MEMBERS.items()
     }
-    skills = F.when(skill_list.isNull(), member("skills")).when(F.size(skill_list) > 0, F.array_join(skill_list, ", "))
+    lists_a_skill = F.array_max(skill_list).isNotNull()
+    skills = F.when(skill_list.isNull(), member("skills")).when(lists_a_skill, F.array_join(skill_list, ", "))
     current_job = F.get(F.filter("jobs", lambda job: job["is_current"]), 0)
     past_entries = F.transform(F.filter("jobs", lambda job: ~job["is_current"]), _past_entry)
     return {

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dossier.functions.measures import fingerprint, names_where
-from dossier.operators.changes import BEFORE_ALL_CHANGES, deletes, effective_changes
+from dossier.operators.changes import BEFORE_ALL_CHANGES, deletes, effective_changes, latest_first
 from dossier.operators.flatten import flatten
 from dossier.operators.screening import is_usable, screen
 from dossier.operators.skew import materialize, with_preceding
@@ -14,37 +14,38 @@ from dossier.schema import KEY, VALUE_COLUMNS
 
 
 def updates(changes: DataFrame, rows: DataFrame, watched: Mapping[str, Column]) -> DataFrame:
-    """One row per change that overwrites a row: its ``seq``, its key and the ``watched`` values of the new row.
+    """One row per change that overwrites a row: the key, and structs of the row ``before`` and ``after``.
 
-    The struct ``before`` holds the same for the replaced row; its ``seq`` is null for a stored row. Stored rows
+    Each struct holds the ``watched`` values and the ``seq`` that wrote the row, null for a stored row. Stored rows
     enter the replay as events ahead of all changes.
     """
     values = [value.alias(name) for name, value in watched.items()]
     written = flatten(effective_changes(changes)).select(KEY, "seq", deletes().alias("deleted"), *values)
     stored = rows.where(F.isnotnull(KEY)).select(KEY, F.lit(False).alias("deleted"), *values)
     events = materialize(written.distinct().unionByName(stored, allowMissingColumns=True))
-    order = F.coalesce("seq", F.lit(BEFORE_ALL_CHANGES))
-    replayed = with_preceding(events, F.struct("seq", "deleted", *watched), "before", KEY, order)
-    return replayed.where(~F.col("before.deleted") & ~F.col("deleted"))
+    states = events.select(KEY, F.struct("seq", "deleted", *watched).alias("after"))
+    replayed = with_preceding(states, "after", "before", KEY, order=F.coalesce("after.seq", F.lit(BEFORE_ALL_CHANGES)))
+    return replayed.where(~F.col("before.deleted") & ~F.col("after.deleted"))
 
 
 def changed_columns(changes: DataFrame, rows: DataFrame) -> DataFrame:
     """For every update of a wide row, the columns it changed. Only fingerprints of the values are shuffled."""
-    differing = names_where({name: F.col(name) != F.col(f"before.{name}") for name in VALUE_COLUMNS})
+    before, after = F.col("before"), F.col("after")
+    differing = names_where({name: before[name] != after[name] for name in VALUE_COLUMNS})
     return updates(changes, rows, {name: fingerprint(name) for name in VALUE_COLUMNS}).select(
-        "seq", KEY, F.col("before.seq").alias("previous_seq"), differing.alias("changed_columns")
+        "after.seq", KEY, before["seq"].alias("previous_seq"), differing.alias("changed_columns")
     )
 
 
 def label_moves(changes: DataFrame, rows: DataFrame) -> DataFrame:
     """Per pair of labels: the updates that moved a row between them, and those that left its document alone."""
     replayed = updates(changes, rows, {"label": F.col("label"), "document": fingerprint("full_json")})
-    old_label, new_label = F.col("before.label"), F.col("label")
-    moves = replayed.where(~old_label.eqNullSafe(new_label))
-    return moves.groupBy(old_label.alias("old_label"), new_label.alias("new_label")).agg(
+    before, after = F.col("before"), F.col("after")
+    moves = replayed.where(~before["label"].eqNullSafe(after["label"]))
+    return moves.groupBy(before["label"].alias("old_label"), after["label"].alias("new_label")).agg(
         F.count("*").alias("moves"),
         F.count_distinct(KEY).alias("profile_count"),
-        F.count_if(F.col("document") == F.col("before.document")).alias("label_only_moves"),
+        F.count_if(before["document"] == after["document"]).alias("label_only_moves"),
     )
 
 
@@ -56,9 +57,9 @@ def versions(changes: DataFrame) -> DataFrame:
     """
     kept = ("current_company", "current_title_from_workexp", "label")
     effective = flatten(effective_changes(changes))
-    events = materialize(effective.select(KEY, "seq", "op", "changed_at", *kept).distinct())
     ending = F.struct("changed_at", F.when(deletes(), "deletion").otherwise("update").alias("kind"))
-    followed = with_preceding(events, ending, "next", KEY, order=F.bitwise_not("seq"))
+    events = materialize(effective.select(KEY, "seq", "op", "changed_at", *kept).distinct().withColumn("own", ending))
+    followed = with_preceding(events, "own", "next", KEY, order=latest_first())
     return followed.where(~deletes()).select(
         KEY,
         "seq",

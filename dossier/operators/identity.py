@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dossier.functions.documents import member
-from dossier.operators.changes import deletes
+from dossier.operators.changes import deletes, latest_first
 from dossier.operators.flatten import flatten
 from dossier.operators.graph import connected_components, follow_to_roots
 from dossier.operators.screening import usable_rows
@@ -18,13 +18,13 @@ def rename_chains(changes: DataFrame) -> DataFrame:
     A rename leaves one id and arrives at another. Its successor is the next rename that leaves the id it arrived at.
     """
 
-    def visit(place: str, leaves: bool) -> Column:
-        return F.struct(F.col(place).alias("place"), F.lit(leaves).alias("leaves"))
+    def visit(place: str, departure: Column) -> Column:
+        return F.struct(F.col(place).alias("place"), departure.cast("bigint").alias("departure"))
 
-    renames = changes.where(~deletes() & (F.col("old_id") != F.col("id"))).select("seq", "old_id", "id").distinct()
-    visits = materialize(renames.select("seq", F.inline(F.array(visit("old_id", True), visit("id", False)))))
-    seq, place, leaves = F.col("seq"), F.col("place"), F.col("leaves")
-    onward = with_preceding(visits, F.when(leaves, seq), "target", "place", order=F.bitwise_not(seq))
+    seq, place, leaves = F.col("seq"), F.col("place"), F.isnotnull("departure")
+    renames = changes.where(~deletes() & (F.col("old_id") != F.col("id"))).select(seq, "old_id", "id").distinct()
+    visits = materialize(renames.select(seq, F.inline(F.array(visit("old_id", seq), visit("id", F.lit(None))))))
+    onward = with_preceding(visits, "departure", "target", "place", order=latest_first())
     paths = follow_to_roots(onward.where(~leaves & F.isnotnull("target")).select(seq.alias("node"), "target"))
 
     followed = visits.frame.where(leaves).join(paths.for_join(), seq == F.col("node"), "left")

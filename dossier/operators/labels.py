@@ -32,22 +32,30 @@ ANY_ROW, TITLE = "any", "title "
 
 
 def train(labelled: DataFrame) -> Measured:
-    """The model: per trait, its ``rows`` and its ``first`` and ``second`` commonest label with their counts."""
+    """The model: each trait's number of ``rows``, its ``vote`` and how many rows are ``agreeing`` with that.
+
+    The ``rival``, the second commonest label, and the rows ``dissenting`` for it are kept for validation.
+    """
     counts = _with_traits(labelled, ["label"]).groupBy("trait", "label").count()
     leaders = top_per_group(counts, "trait", [F.desc("count"), "label"], 2)
 
-    def leader(position: int) -> Column:
-        return F.max(F.when(F.col("position") == position, F.struct("label", "count")))
+    def of_leader(position: int, column: str) -> Column:
+        return F.max(F.when(F.col("position") == position, F.col(column)))
 
-    ranked = leaders.groupBy("trait").agg(leader(1).alias("first"), leader(2).alias("second"))
+    ranked = leaders.groupBy("trait").agg(
+        of_leader(1, "label").alias("vote"),
+        of_leader(1, "count").alias("agreeing"),
+        of_leader(2, "label").alias("rival"),
+        of_leader(2, "count").alias("dissenting"),
+    )
     model = materialize(ranked.join(counts.groupBy("trait").agg(F.sum("count").alias("rows")), "trait"))
     return model if _beats_titles(labelled, model) else model.where(_is_title_trait())
 
 
 def suggest_labels(rows: DataFrame, model: Measured, carry: Sequence[str] = ()) -> DataFrame:
     """Each key's ``suggested_label``, with ``confidence`` as the reliable share of all votes that went to it."""
-    known = lookup_join(_with_traits(rows, carry), model, ["trait"], "left", spread_by=[KEY])
-    return _elected(known, F.col("first"), F.col("rows"), carry).drop("by_title")
+    votes = lookup_join(_with_traits(rows, carry), model, ["trait"], "left", spread_by=[KEY])
+    return _elected(votes, carry).drop("by_title")
 
 
 def suggest_with_holdout(rows: DataFrame, held_out_endings: str = "012") -> DataFrame:
@@ -61,28 +69,30 @@ def suggest_with_holdout(rows: DataFrame, held_out_endings: str = "012") -> Data
 
 def _beats_titles(labelled: DataFrame, model: Measured) -> bool:
     """Leave-one-out validation: every training row is judged by the counts as they would be without it."""
-
-    def without_own_row(place: str) -> Column:
-        label, count = F.col(f"{place}.label"), F.col(f"{place}.count")
-        left = count - (label == F.col("label")).cast("int")
-        return F.when(left > 0, F.struct((-left).alias("order"), label.alias("label"), left.alias("count")))
-
-    known = lookup_join(_with_traits(labelled, ["label"]), model, ["trait"], "inner", spread_by=[KEY])
-    judged = _elected(known, F.least(without_own_row("first"), without_own_row("second")), F.col("rows") - 1, ["label"])
+    rival, dissenting = F.col("rival"), F.zeroifnull("dissenting")
+    left = F.col("agreeing") - (F.col("vote") == F.col("label")).cast("int")
+    is_overtaken = (left == 0) | (left < dissenting) | ((left == dissenting) & (rival < F.col("vote")))
+    without_own_row = {
+        "vote": F.when(is_overtaken, rival).otherwise(F.col("vote")),
+        "agreeing": F.greatest(left, dissenting),
+        "rows": F.col("rows") - 1,
+    }
+    votes = lookup_join(_with_traits(labelled, ["label"]), model, ["trait"], "inner", spread_by=[KEY])
+    judged = _elected(votes.withColumns(without_own_row), ["label"])
     by_all, by_title = (F.col(name).eqNullSafe(F.col("label")) for name in ("suggested_label", "by_title"))
     wins, losses = judged.agg(F.count_if(by_all & ~by_title), F.count_if(by_title & ~by_all)).first()
     return wins - losses > REQUIRED_LEAD * sqrt(wins + losses)
 
 
-def _elected(traits: DataFrame, favourite: Column, rows: Column, carry: Sequence[str]) -> DataFrame:
-    """Let each trait vote for its ``favourite``, a label with the count of the trait's ``rows`` that carry it.
+def _elected(votes: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """Count each key's votes, once with all traits and once ``by_title`` alone.
 
     An exact title whose rows mostly agree votes once per such row, so a well-known title outweighs weaker hints.
     """
-    trait, reliability = F.col("trait"), favourite["count"] / (rows + PRIOR_ROWS)
-    ballots = F.when(trait.startswith(TITLE) & (reliability > 0.5), favourite["count"]).otherwise(1)
+    trait, reliability = F.col("trait"), F.col("agreeing") / (F.col("rows") + PRIOR_ROWS)
+    ballots = F.when(trait.startswith(TITLE) & (reliability > 0.5), F.col("agreeing")).otherwise(1)
     weight = F.when(trait == ANY_ROW, 1).otherwise(1 + F.ceil(WEIGHT_UNIT * reliability * reliability) * ballots)
-    per_label = traits.groupBy(KEY, *carry, favourite["label"].alias("vote")).agg(
+    per_label = votes.groupBy(KEY, *carry, "vote").agg(
         F.sum(weight).alias("weight"),
         F.sum(F.floor(weight * reliability)).alias("backing"),
         F.sum(F.when(_is_title_trait(), weight)).alias("title_weight"),

@@ -1,11 +1,11 @@
-"""Single searches over wide rows.
+"""Single searches over wide rows or their index.
 
 Rows of a published table bring their search vectors. For other rows they are derived on the fly, and then only
 for those that pass a cheap test which no match can fail.
 """
 
 from collections.abc import Callable, Collection, Iterable
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import reduce
 from operator import and_, or_
 
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from dossier.functions.text import has_lexeme, lexeme_positions, lexemes
 from dossier.functions.words import common_start, grammar_lexemes, plain_lexemes
-from dossier.schema import SEARCH_VECTOR
+from dossier.operators.index import KEYS
+from dossier.schema import KEY, SEARCH_VECTOR
 
 
 @dataclass(frozen=True)
@@ -50,6 +51,16 @@ def search_documents(rows: DataFrame, query: Words, stop_words: Collection[str])
     return with_search_vectors(rows, stop_words).where(_matches(F.col(SEARCH_VECTOR), query, stop_words))
 
 
+def search_index(index: DataFrame, query: Words, stop_words: Collection[str], field: str = "document") -> DataFrame:
+    """The keys that match the query in one field of an index. Only the lists of the query's own words are read."""
+    if query.all_of is None and query.any_of is None:
+        raise ValueError("An index can only answer a query that requires some word.")
+    wanted = _query_lexemes(" ".join(text or "" for text in astuple(query)), stop_words)
+    lists = index.where((F.col("field") == field) & F.col("lexeme").isin(wanted))
+    held = lists.select("lexeme", F.explode(KEYS).alias(KEY)).groupBy(KEY).agg(F.collect_set("lexeme").alias("held"))
+    return held.where(_matches(F.col("held"), query, stop_words)).select(KEY)
+
+
 def search_column(rows: DataFrame, column: str, query: Words, stop_words: Collection[str]) -> DataFrame:
     """The rows in which one text column, such as ``skills``, matches the query."""
     candidates = rows.where(_may_match(F.col(column), query, stop_words))

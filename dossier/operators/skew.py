@@ -112,36 +112,40 @@ def hot_values(events: Measured, column: str) -> list:
     return [row[column] for row in counts.collect()]
 
 
-def with_preceding(events: Measured, value: Column, name: str, key: str, order: Column) -> DataFrame:
+def with_preceding(events: Measured, value: str, name: str, key: str, order: Column) -> DataFrame:
     """Add ``name``: the nearest non-null ``value`` among the earlier events of the same, non-null ``key``.
 
     A window over the key would put a hot key's whole history into one task. So the history of such a key is cut
     into spans of the numeric ``order``, and each span is seeded with one extra row that holds the last value of
-    the spans before it. Every other key has a single span.
+    the spans before it. Seeds have no ``rank``, so they sort first. Every other key has a single span.
     """
-    rows = events.frame.withColumns({"carried": value, "rank": order, "is_seed": F.lit(False)})
+    rows = events.frame.withColumn("rank", order)
     hot = hot_values(events, key)
-    rows = _with_seeded_spans(rows, key, hot, events.rows) if hot else rows.withColumn("span", F.lit(0))
-    earlier = Window.partitionBy(key, "span").orderBy(F.asc_nulls_first("rank"))
-    nearest = F.last("carried", ignorenulls=True).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    return rows.withColumn(name, nearest).where(~F.col("is_seed")).drop("carried", "rank", "is_seed", "span")
-
-
-def _with_seeded_spans(rows: DataFrame, key: str, hot: list, row_count: int) -> DataFrame:
+    if hot:
+        is_hot = F.col(key).isin(hot)
+        rows = _with_spans(rows, is_hot, events.rows)
+        rows = rows.unionByName(_seeds(rows.where(is_hot), key, value), allowMissingColumns=True)
+    else:
+        rows = rows.withColumn("span", F.lit(0))
+    earlier = Window.partitionBy(key, "span").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
+    found = rows.withColumn(name, F.last(value, ignorenulls=True).over(earlier))
+    return found.where(F.isnotnull("rank")).drop("rank", "span")
+
+
+def _with_spans(rows: DataFrame, is_hot: Column, row_count: int) -> DataFrame:
     """Any cuts give the same result, and even ones balance the tasks, so a sample is enough to choose them."""
-    is_hot, spans = F.col(key).isin(hot), 4 * _task_count(rows)
+    spans = 4 * _task_count(rows)
     sample = rows.where(is_hot).select("rank").sample(min(1.0, _SAMPLED_PER_SPAN * spans / row_count), seed=0)
     cuts = sample.approxQuantile("rank", [at / spans for at in range(1, spans)], 0.25 / spans)
-    splits = sorted({float("-inf"), 0.0, *cuts, float("inf")})
-    bucketed = Bucketizer(splits=splits, inputCol="rank", outputCol="span").transform(rows)
-    spanned = bucketed.withColumn("span", F.when(is_hot, F.col("span").cast("int")).otherwise(0))
+    bucketizer = Bucketizer(splits=sorted({float("-inf"), 0.0, *cuts, float("inf")}), inputCol="rank", outputCol="span")
+    return bucketizer.transform(rows).withColumn("span", F.when(is_hot, F.col("span").cast("int")).otherwise(0))
+
 
-    last_value = F.max_by("carried", F.when(F.isnotnull("carried"), F.col("rank")))
-    closings = spanned.where(is_hot).groupBy(key, "span").agg(last_value.alias("closing"))
+def _seeds(spanned: DataFrame, key: str, value: str) -> DataFrame:
+    last_value = F.max_by(value, F.when(F.isnotnull(value), F.col("rank")))
+    closings = spanned.groupBy(key, "span").agg(last_value.alias(value))
     earlier_spans = Window.partitionBy(key).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = F.last("closing", ignorenulls=True).over(earlier_spans)
-    seeds = closings.select(key, "span", inherited.alias("carried"), F.lit(True).alias("is_seed"))
-    return spanned.unionByName(seeds, allowMissingColumns=True)
+    return closings.withColumn(value, F.last(value, ignorenulls=True).over(earlier_spans))
 
 
 def top_per_group(counts: DataFrame, group: str, order: Sequence[Column | str], limit: int) -> DataFrame:

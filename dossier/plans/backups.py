@@ -89,7 +89,7 @@ def recover_to_time(
 
 def expire_backups(store: BackupStore, today: date, days_to_keep: int = 30) -> DataFrame:
     """Drop the backups dated more than ``days_to_keep`` before ``today``. Returns the decision on every backup."""
-    retention = store.backups().retention(today, days_to_keep)
+    retention = store.retention(today, days_to_keep)
     decisions = retention.toArrow()
     dropped = [decision["table_name"] for decision in decisions.to_pylist() if decision["action"] == "dropped"]
     if dropped:

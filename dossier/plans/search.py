@@ -1,4 +1,4 @@
-"""Build the search index and answer batches of saved searches."""
+"""Build the search index, and answer single searches and batches of saved ones."""
 
 from collections.abc import Collection
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dossier import schema
 from dossier.operators.index import answers, full_text_requests, index_matches, posting_lists
+from dossier.operators.merge import with_keys
 from dossier.operators.patterns import pattern_matches, pattern_requests
+from dossier.operators.search import Words, search_documents, search_index
 from dossier.sources.inputs import read_parquet
 from dossier.sources.search_index import SearchIndex
 from dossier.sources.store import Store
@@ -22,6 +24,16 @@ def build_index(spark: SparkSession, target: str, index: str, stop_words: Collec
     return store.lists()
 
 
+def find_profiles(
+    spark: SparkSession, target: str, query: Words, stop_words: Collection[str], index: str | None = None
+) -> DataFrame:
+    """The wide rows whose document matches. With an ``index``, no search vector is read and only keyed rows count."""
+    rows = read_wide(spark, target)
+    if index is None:
+        return search_documents(rows, query, stop_words)
+    return with_keys(rows, search_index(SearchIndex.existing(spark, index).lists(), query, stop_words))
+
+
 def run_text_searches(
     spark: SparkSession, requests: str, index: str, results: str, stop_words: Collection[str]
 ) -> DataFrame:

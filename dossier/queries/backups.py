@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dossier.operators.catalog import Backups
+from dossier.operators.catalog import BackupTables
 from dossier.operators.reconcile import compare_with_backup
 from dossier.plans import backups
 from dossier.queries.workspace import EXPORTED_AT, rows_of, working_table
@@ -20,8 +20,8 @@ from dossier.sources.wide_table import read_wide
 log = logging.getLogger(__name__)
 
 
-def _given(spark: SparkSession, data_dir: str) -> Backups:
-    return Backups(read_table(spark, data_dir, "backup_catalog"), read_table(spark, data_dir, "profile_backups"))
+def _given(spark: SparkSession, data_dir: str) -> BackupTables:
+    return BackupTables(read_table(spark, data_dir, "backup_catalog"), read_table(spark, data_dir, "profile_backups"))
 
 
 def backup_create(spark: SparkSession, data_dir: str, now: datetime = EXPORTED_AT) -> DataFrame:

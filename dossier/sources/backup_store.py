@@ -2,33 +2,43 @@
 
 from collections.abc import Collection
 from datetime import datetime
+from typing import override
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dossier.functions.measures import as_utc, time_literal
-from dossier.operators.catalog import BACKUP_PREFIX, Backups, backup_name
-from dossier.schema import BACKUP_CATALOG, BACKUP_ROWS, WIDE_COLUMNS
+from dossier.operators.catalog import BACKUP_PREFIX, Backups, BackupTables, backup_name
+from dossier.schema import BACKUP_CATALOG, BACKUP_ROWS, WIDE, WIDE_COLUMNS
 from dossier.session import concurrently
+from dossier.sources.inputs import empty_frame
 from dossier.sources.store import Store
 
 CATALOG, UNLISTED = "catalog", "unlisted"
 
 
-class BackupStore(Store):
+class BackupStore(Store, Backups):
     """A backup and its catalog entry appear in the same version, so an unfinished backup is never listed."""
 
-    def backups(self) -> Backups:
-        """The catalog and the rows of all backups."""
-        parts = [part for name in self.names() if name != CATALOG for part in self.locations(name)]
-        rows = self.spark.read.schema(BACKUP_ROWS).parquet(*parts) if parts else self.read(UNLISTED, BACKUP_ROWS)
-        return Backups(self.read(CATALOG, BACKUP_CATALOG), rows)
+    @override
+    def catalog(self) -> DataFrame:
+        return self.read(CATALOG, BACKUP_CATALOG)
+
+    @override
+    def rows_of(self, name: str | None) -> DataFrame:
+        return self.read(name, WIDE) if name else empty_frame(self.spark, WIDE)
+
+    @override
+    def uncounted_rows(self) -> DataFrame:
+        uncounted = self.entries().where(F.isnull("record_count")).select("table_name").collect()
+        parts = [part for entry in uncounted for part in self.locations(entry.table_name)]
+        return self.spark.read.schema(BACKUP_ROWS).parquet(*parts) if parts else empty_frame(self.spark, BACKUP_ROWS)
 
     def add(self, rows: DataFrame, taken_at: datetime) -> tuple[str, int]:
         """Back up wide rows and return the name and the record count. A finished backup of that name is kept."""
         name = backup_name(taken_at)
-        if self.has(CATALOG) and self.backups().lists(name):
-            return name, self.read(name, BACKUP_ROWS).count()
+        if self.has(CATALOG) and self.lists(name):
+            return name, self.rows_of(name).count()
         count = self.replace(name, rows.select(F.lit(name).alias("backup_name"), *WIDE_COLUMNS)).count()
         entry = self.spark.range(1, numPartitions=1).select(
             F.lit(name).alias("table_name"),
@@ -40,16 +50,13 @@ class BackupStore(Store):
         self.publish()
         return name, count
 
-    def copy_from(self, backups: Backups) -> None:
+    def copy_from(self, backups: BackupTables) -> None:
         """Fill a new store from backups kept in one table, splitting them into folders in one pass with no shuffle."""
         names = [entry.table_name for entry in backups.entries().select("table_name").collect()]
         slot = F.coalesce(F.array_position(F.lit(names).cast("array<string>"), F.col("backup_name")), F.lit(0))
         part = self.new_part("copied")
-        concurrently(
-            self.spark,
-            lambda: backups.rows.withColumn("slot", slot).write.partitionBy("slot").parquet(part),
-            lambda: self.replace(CATALOG, backups.catalog),
-        )
+        writer = backups.rows.withColumn("slot", slot).write.options(**self.parquet_options).partitionBy("slot")
+        concurrently(self.spark, lambda: writer.parquet(part), lambda: self.replace(CATALOG, backups.catalog()))
         for number, name in enumerate([UNLISTED, *names]):
             if self.folder.exists(f"{part}/slot={number}"):
                 self.assign(name, f"{part}/slot={number}")

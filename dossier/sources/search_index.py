@@ -24,6 +24,9 @@ UPDATE_SCHEMA = f"{KEY} string, last_seq bigint, version int"
 class SearchIndex(Store):
     """A store with the ``postings`` and, in ``updates``, the change and version that last touched each key."""
 
+    # A file repeats each of its keys about a hundred times, so the dictionary needs room for all of them.
+    parquet_options = {**Store.parquet_options, "parquet.dictionary.page.size": 16 * 1024 * 1024}
+
     def lists(self) -> DataFrame:
         """The current rows of ``field``, ``lexeme`` and ``original_ids``."""
         postings = self.read(POSTINGS, POSTING_SCHEMA)

@@ -7,6 +7,7 @@ to a location at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable
 from typing import Self
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dossier.sources.folders import Folder
 from dossier.sources.inputs import empty_frame
 
+log = logging.getLogger(__name__)
+
 VERSIONS_FOLDER = "_versions"
 
 # A table that is appended to is kept within this many folders.
@@ -29,6 +32,9 @@ class Store:
     ``publish``.
     """
 
+    # On documents, the lowest zstd level is as fast as Spark's default codec and gives far smaller files.
+    parquet_options = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
+
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = Folder(spark, location)
@@ -121,6 +127,7 @@ class Store:
         """Show all changes at once. Raises FileExistsError if another job has published in the meantime."""
         self.folder.write_once(_version_file(self.version + 1), json.dumps(self._tables, indent=1))
         self.version += 1
+        log.info("Published version %d of %s", self.version, self.folder.location())
 
     def retired_parts(self) -> list[str]:
         """Folders that this version doesn't use. They can be deleted once no job or reader is running."""
@@ -129,7 +136,7 @@ class Store:
 
     def _write(self, name: str, rows: DataFrame, after: list[str]) -> DataFrame:
         part = self.new_part(name)
-        rows.write.parquet(part)
+        rows.write.options(**self.parquet_options).parquet(part)
         self.assign(name, *after, part)
         return self.spark.read.schema(rows.schema).parquet(part)
 

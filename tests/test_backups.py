@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from dossier.operators.catalog import Backups
+from dossier.operators.catalog import BackupTables
 from dossier.plans import backups, catch_up, load
 from dossier.schema import TEXT_COLUMNS, WIDE_COLUMNS
 from dossier.sources.backup_store import BackupStore
@@ -24,7 +24,7 @@ def vault(tmp_path):
 
 
 def listed(spark, vault):
-    return {row.table_name: row.record_count for row in BackupStore(spark, vault).backups().listing().collect()}
+    return {row.table_name: row.record_count for row in BackupStore(spark, vault).listing().collect()}
 
 
 def assert_holds_the_first_rows(spark, target):
@@ -50,7 +50,7 @@ def test_a_restore_undoes_later_changes_and_lets_them_be_applied_again(spark, gi
     catch_up.apply_backlog(spark, given["profile_changes"], target, STOP_WORDS)
     replayed = model.replay(awkward.WIDE_ROWS, awkward.CHANGES)
 
-    done = backups.emergency_restore(spark, BackupStore(spark, vault).backups(), target, STOP_WORDS)
+    done = backups.emergency_restore(spark, BackupStore(spark, vault), target, STOP_WORDS)
     assert (done.backup_name, done.restored_count, done.previous_count) == (name, count, len(replayed))
     assert_holds_the_first_rows(spark, target)
     assert_fresh_vectors(read_wide(spark, target), STOP_WORDS)
@@ -61,7 +61,8 @@ def test_a_restore_undoes_later_changes_and_lets_them_be_applied_again(spark, gi
 
 @pytest.fixture
 def given_backups(spark, data_dirs):
-    return Backups(*(read_table(spark, data_dirs["awkward"], name) for name in ("backup_catalog", "profile_backups")))
+    tables = (read_table(spark, data_dirs["awkward"], name) for name in ("backup_catalog", "profile_backups"))
+    return BackupTables(*tables)
 
 
 @pytest.mark.parametrize("name", ["unlisted", "profiles_flat"])
@@ -109,4 +110,4 @@ def test_expiry_deletes_the_files_that_its_own_run_wrote(spark, given_backups, v
     assert {row.action for row in decisions} == {"dropped", "kept", "unparsable"}
     for decision in decisions:
         assert folders[decision.table_name].exists() == (decision.action != "dropped")
-    assert BackupStore(spark, vault).backups().catalog.where("table_name = 'profiles_flat'").count() == 1
+    assert BackupStore(spark, vault).catalog().where("table_name = 'profiles_flat'").count() == 1

@@ -59,6 +59,13 @@ def test_mistyped_locations_are_refused(dossier, given, target, tmp_path):
     assert not typo.exists()
 
 
+def test_a_search_can_go_through_the_index(dossier, target, tmp_path):
+    index = {"target": target, "index": tmp_path / "index"}
+    dossier("build-index", **index)
+    assert "Software ENGINEERS" in dossier("search", **index, all_of="engineering")
+    assert "requires some word" in dossier("search", status=1, **index, none_of="trainee")
+
+
 def test_queued_jobs_reach_the_worker(dossier, given, target, tmp_path):
     dossier("queue-jobs", feed=given["profile_changes"], destination=tmp_path / "queue")
     assert "completed" in dossier("vectorize", queue=tmp_path / "queue", target=target, destination=tmp_path / "out")

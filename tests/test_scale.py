@@ -8,12 +8,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dossier.operators import graph, skew
-from dossier.operators.search import Words, search_documents
+from dossier.operators.search import Words, search_documents, search_index
 from dossier.plans import maintenance
 from dossier.queries import all_queries
 from dossier.session import overridden
 from dossier.sources.wide_table import read_wide
 from dossier.streaming.sync import sync
+from dossier.streaming.views import maintain_index
 from tests.awkward import STOP_WORDS
 from tests.support import final_plan
 
@@ -41,10 +42,10 @@ def test_a_hot_key_is_spread_in_a_join(spark, events, nothing_is_small):
 
 
 def test_a_hot_key_is_spread_in_a_window(events):
-    now_and_then = F.when((F.col("id") % 5000).isin(1, 2, 4), F.col("id"))
-    found = skew.with_preceding(skew.measure(events), now_and_then, "before", "key", F.col("id"))
+    events = events.withColumn("rare", F.when((F.col("id") % 5000).isin(1, 2, 4), F.col("id")))
+    found = skew.with_preceding(skew.measure(events), "rare", "before", "key", F.col("id"))
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    expected = events.withColumn("before", F.last(now_and_then, ignorenulls=True).over(earlier))
+    expected = events.withColumn("before", F.last("rare", ignorenulls=True).over(earlier))
     assert sorted(found.collect()) == sorted(expected.collect())
     assert largest_partition(found) < ROWS / 3
 
@@ -115,3 +116,11 @@ def test_searching_a_synced_table_needs_neither_python_nor_a_shuffle(spark, give
     sync(spark, given["profile_changes"], target, STOP_WORDS)
     plan = final_plan(search_documents(read_wide(spark, target), Words("engineer"), STOP_WORDS).select("full_name"))
     assert "Python" not in plan and "hashpartitioning" not in plan
+
+
+def test_a_search_reads_only_its_own_words_from_a_live_index(spark, given, target, tmp_path):
+    lists = maintain_index(spark, given["profile_changes"], target, str(tmp_path / "index"), STOP_WORDS)
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        plan = final_plan(search_index(lists, Words("software engineers"), STOP_WORDS))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "original_ids" in line]
+    assert scans and all("In(lexeme, [engin,softwar])" in scan for scan in scans)

@@ -102,10 +102,12 @@ def test_vectors_and_index_do_not_depend_on_the_batches(spark):
         (Words(none_of="engineer"), [2, 3, 4, 5]),
     ],
 )
-def test_search_finds_the_same_with_and_without_stored_vectors(spark, query, expected):
+def test_search_finds_the_same_in_raw_rows_stored_vectors_and_the_index(spark, query, expected):
     rows = documents(spark, "Engineers dying", "\\u0065ngineering", "reengineer", "Kelvin", "ΟΔΟΣ.Α", None)
     assert found(search.search_documents(rows, query, STOP_WORDS)) == expected
     assert found(search.search_documents(search.with_search_vectors(rows, STOP_WORDS), query, STOP_WORDS)) == expected
+    if query.all_of or query.any_of:
+        assert found(search.search_index(posting_lists(rows, STOP_WORDS), query, STOP_WORDS)) == expected
 
 
 @pytest.mark.parametrize(
