@@ -68,7 +68,7 @@ def suggest_with_holdout(rows: DataFrame, held_out_endings: str = "012") -> Data
 
 
 def _beats_titles(labelled: DataFrame, model: Measured) -> bool:
-    """Leave-one-out validation: every training row is judged by the counts as they would be without it."""
+    """Leave-one-out validation: every training row is scored by the counts as they would be without it."""
     rival, dissenting = F.col("rival"), F.zeroifnull("dissenting")
     left = F.col("agreeing") - (F.col("vote") == F.col("label")).cast("int")
     is_overtaken = (left == 0) | (left < dissenting) | ((left == dissenting) & (rival < F.col("vote")))
@@ -78,9 +78,9 @@ def _beats_titles(labelled: DataFrame, model: Measured) -> bool:
         "rows": F.col("rows") - 1,
     }
     votes = lookup_join(_with_traits(labelled, ["label"]), model, ["trait"], "inner", spread_by=[KEY])
-    judged = _elected(votes.withColumns(without_own_row), ["label"])
+    scored = _elected(votes.withColumns(without_own_row), ["label"])
     by_all, by_title = (F.col(name).eqNullSafe(F.col("label")) for name in ("suggested_label", "by_title"))
-    wins, losses = judged.agg(F.count_if(by_all & ~by_title), F.count_if(by_title & ~by_all)).first()
+    wins, losses = scored.agg(F.count_if(by_all & ~by_title), F.count_if(by_title & ~by_all)).first()
     return wins - losses > REQUIRED_LEAD * sqrt(wins + losses)
 
 

@@ -69,8 +69,8 @@ class BackupStore(Store, Backups):
         """
         names = [name for name in names if name.startswith(BACKUP_PREFIX)]
         folders = [part for name in names for part in self.locations(name)]
-        self.replace(CATALOG, self.read(CATALOG, BACKUP_CATALOG).where(~F.col("table_name").isin(names)))
+        self.replace(CATALOG, self.catalog().where(~F.col("table_name").isin(names)))
         self.clear(*names)
         self.publish()
         for folder in folders:
-            self._discard(folder)
+            self.folder.discard(folder)

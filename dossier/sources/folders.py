@@ -13,6 +13,7 @@ class Folder:
         path = self._new_path(str(location))
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._files.makeQualified(path)
+        self._made_here: set[str] = set()
 
     def _path(self, name: str):
         return self._new_path(self._root, name) if name else self._root
@@ -66,6 +67,18 @@ class Folder:
             self._files.delete(draft, False)
             raise FileExistsError(target.toString())
 
-    def remove(self, name: str) -> None:
-        """Delete a subfolder that the caller has written itself during this run."""
-        self._files.delete(self._new_path(self._root, name), True)
+    def fresh(self, prefix: str) -> str:
+        """Make up the location of a new subfolder to write into."""
+        location = self.location(f"{prefix}-{uuid.uuid4().hex[:12]}")
+        self._made_here.add(location)
+        return location
+
+    def discard(self, location: str) -> None:
+        """Delete a folder if it is, or lies in, one that ``fresh`` made on this object. Any other is left alone."""
+        if any(lies_in(location, own) for own in self._made_here):
+            self._files.delete(self._path(location), True)
+
+
+def lies_in(location: str, folder: str) -> bool:
+    """Whether a full location is the folder or something below it."""
+    return f"{location}/".startswith(f"{folder}/")

@@ -8,13 +8,12 @@ to a location at a time.
 
 import json
 import logging
-import uuid
 from collections.abc import Callable
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dossier.sources.folders import Folder
+from dossier.sources.folders import Folder, lies_in
 from dossier.sources.inputs import empty_frame
 
 log = logging.getLogger(__name__)
@@ -41,7 +40,6 @@ class Store:
         self.version = self._newest_version()
         listed = json.loads(self.folder.read_text(_version_file(self.version))) if self.version else {}
         self._tables: dict[str, dict[str, int]] = listed
-        self._made_here = set()
 
     def __str__(self) -> str:
         tables = (f"  {name}: {self.size(name):,} bytes" for name in self.names())
@@ -82,9 +80,7 @@ class Store:
 
     def new_part(self, name: str) -> str:
         """A fresh folder to write into; ``assign`` then makes it a table."""
-        part = self.folder.location(f"parts/{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}")
-        self._made_here.add(part)
-        return part
+        return self.folder.fresh(f"parts/{name}/{self.version + 1:06d}")
 
     def assign(self, name: str, *locations: str) -> None:
         """Let a table consist of files that are already written, here or elsewhere. They aren't copied."""
@@ -131,8 +127,8 @@ class Store:
 
     def retired_parts(self) -> list[str]:
         """Folders that this version doesn't use. They can be deleted once no job or reader is running."""
-        used = [location + "/" for name in self._tables for location in self.locations(name)]
-        return [part for part in self.folder.matching("parts/*/*") if not _holds_any(part, used)]
+        used = [location for name in self._tables for location in self.locations(name)]
+        return [part for part in self.folder.matching("parts/*/*") if not any(lies_in(own, part) for own in used)]
 
     def _write(self, name: str, rows: DataFrame, after: list[str]) -> DataFrame:
         part = self.new_part(name)
@@ -140,11 +136,6 @@ class Store:
         self.assign(name, *after, part)
         return self.spark.read.schema(rows.schema).parquet(part)
 
-    def _discard(self, location: str) -> None:
-        """Delete a folder that is no longer in use if this object wrote it. Any other just stays retired."""
-        if any(_holds_any(part, [location + "/"]) for part in self._made_here):
-            self.folder.remove(location)
-
     def _newest_version(self) -> int:
         """Versions are numbered without gaps, so a few probes find the last one and nothing is listed."""
         found, step = 0, 1
@@ -163,7 +154,3 @@ def is_published(spark: SparkSession, location: str) -> bool:
 
 def _version_file(version: int) -> str:
     return f"{VERSIONS_FOLDER}/{version:010d}.json"
-
-
-def _holds_any(folder: str, locations: list[str]) -> bool:
-    return any(location.startswith(folder + "/") for location in locations)
