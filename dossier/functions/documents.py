@@ -14,6 +14,7 @@ TRUE_SPELLINGS = ("1", "on", "t", "tr", "tru", "true", "y", "ye", "yes")
 FALSE_SPELLINGS = ("0", "of", "off", "f", "fa", "fal", "fals", "false", "n", "no")
 
 JSON_SPACE = r"[ \t\r\n]*"
+_BROKEN_UNICODE_ESCAPE = r"\\(?<!\\\\)(?:\\\\)*+u(?![0-9a-fA-F]{4})"
 
 
 def allow_repeated_members(spark: SparkSession) -> None:
@@ -22,17 +23,18 @@ def allow_repeated_members(spark: SparkSession) -> None:
 
 
 def sealed(text: Column | str) -> Column:
-    """The JSON text ``[text, [seal]]``, where the seal is the text's own hash; see ``is_seal``."""
+    """The JSON text ``[text, [seal]]``, where the seal is the text's own hash; see ``is_strict_json``."""
     return F.concat(F.lit("["), text, F.lit(",["), F.xxhash64(text).cast("string"), F.lit("]]"))
 
 
-def is_seal(found: Column, text: Column | str) -> Column:
-    """Whether the number ``found`` in second place of the parsed ``sealed(text)`` is the seal.
+def is_strict_json(text: Column | str, found_seal: Column) -> Column:
+    """Whether the text is exactly one JSON value, given the number in second place of the parsed ``sealed(text)``.
 
     Spark's parsers ignore whatever follows the first JSON value, so they would accept ``{"a": 1} junk``. Only a
-    lone, complete value leaves the seal in its place.
+    lone, complete value leaves the seal in its place. They also take some non-ASCII characters for hex digits.
     """
-    return found == F.xxhash64(text)
+    has_broken_escape = F.contains(text, F.lit("\\u")) & F.rlike(text, F.lit(_BROKEN_UNICODE_ESCAPE))
+    return (found_seal == F.xxhash64(text)) & ~has_broken_escape
 
 
 def with_document(rows: DataFrame, text: Column | str) -> DataFrame:
@@ -42,7 +44,7 @@ def with_document(rows: DataFrame, text: Column | str) -> DataFrame:
     """
     allow_repeated_members(rows.sparkSession)
     parsed = rows.withColumn("pair", F.try_parse_json(sealed(text)))
-    is_whole = is_seal(F.try_variant_get("pair", "$[1][0]", "bigint"), text)
+    is_whole = is_strict_json(text, F.try_variant_get("pair", "$[1][0]", "bigint"))
     return parsed.withColumn(DOCUMENT, F.explode_outer(F.when(is_whole, F.array("pair")))).drop("pair")
 
 

@@ -61,7 +61,7 @@ def current_export(spark: SparkSession, destination: str) -> str:
 def ingest_dumps(spark: SparkSession, landing: str, destination: str) -> Store:
     """Add the documents of new dump files to the source table ``profiles``, and bad files to ``refused_files``."""
     store = Store(spark, destination)
-    files = unseen_files(store, LandingFolder(spark, landing).files())
+    files = LandingFolder(spark, landing).files(known=seen_files(store))
     with cached(split_dumps(files)) as elements:
         store.append(PROFILES, elements.where(~is_bad_file()))
         refused = elements.where(is_bad_file()).select("file_name", "label", F.lit("bad_file").alias("reason"))
@@ -73,7 +73,7 @@ def ingest_dumps(spark: SparkSession, landing: str, destination: str) -> Store:
 def import_csv(spark: SparkSession, landing: str, destination: str, stop_words: Collection[str]) -> Store:
     """Add the records of new CSV files to the table ``rows``. A file with any fault goes to ``refused_files`` whole."""
     store = Store(spark, destination)
-    files = unseen_files(store, LandingFolder(spark, landing).files())
+    files = LandingFolder(spark, landing).files(known=seen_files(store))
     with cached(parse_csv_files(files)) as records:
         refused = measure(store.append(REFUSED_FILES, refusals(records)).select("file_name"))
         body = records.where(F.col("position") > 0).drop("problem")
@@ -103,9 +103,9 @@ def merge_imported(
     return table.rows()
 
 
-def unseen_files(store: Store, files: DataFrame) -> DataFrame:
-    """The files that no earlier run into this store has dealt with."""
-    return files.join(store.read(SEEN_FILES, "file_name string"), "file_name", "left_anti")
+def seen_files(store: Store) -> DataFrame | None:
+    """The names of the files that earlier runs into this store have dealt with; None if this is the first."""
+    return store.read(SEEN_FILES, "file_name string") if store.has(SEEN_FILES) else None
 
 
 def mark_seen(store: Store, contents: DataFrame) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dossier.functions.documents import JSON_SPACE, allow_repeated_members, is_seal, member_of, sealed
+from dossier.functions.documents import JSON_SPACE, allow_repeated_members, is_strict_json, member_of, sealed
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -20,7 +20,7 @@ def split_dumps(files: DataFrame) -> DataFrame:
     is_array = content.rlike(rf"\A{JSON_SPACE}\[")
     as_array = F.when(is_array, content).otherwise(F.concat(F.lit("["), content, F.lit("]")))
     elements, seal = F.get(pair, 0), member_of(F.get(F.get(pair, 1), 0), as_type="bigint")
-    is_sound = is_seal(seal, as_array) & (is_array | (F.size(elements) == 1))
+    is_sound = is_strict_json(as_array, seal) & (is_array | (F.size(elements) == 1))
     wanted = F.when(is_sound, elements).otherwise(F.array(F.lit(None)))
     return (
         files.withColumn("pair", F.from_json(sealed(as_array), "array<array<variant>>", _STRICT_JSON))

@@ -20,6 +20,7 @@ from dossier.sources.store import Store
 
 FILES, DELIVERIES = "files", "deliveries"
 DELIVERY_SCHEMA = "stored_as string, file_name string, label string, landed_at timestamp_ntz, is_empty boolean"
+_DESCRIPTION = ("file_name", "label", "landed_at")
 RAW_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # A name that is unsafe as a path, or that Spark would take for a hidden file, is stored under its hash instead.
@@ -38,15 +39,23 @@ class LandingFolder(Store):
         stored_as = F.when(name.rlike(_SAFE_NAME), name).otherwise(F.concat(F.lit("x~"), F.sha2(name, 256)))
         described = empty_frame(self.spark, DUMP_FILES).unionByName(files, allowMissingColumns=True)
         described = described.withColumns({"stored_as": stored_as, "is_empty": F.coalesce("content", F.lit("")) == ""})
-        new = described.join(self.read(DELIVERIES, DELIVERY_SCHEMA), "stored_as", "left_anti")
+        new = described.join(self._deliveries(), "stored_as", "left_anti")
         self.append(DELIVERIES, new.drop("content"))
         self.publish()
         self.folder.create(FILES)
         _write_files(described.select("stored_as", F.col("content").cast("binary")), self.folder.uri(FILES))
 
-    def files(self) -> DataFrame:
-        """All files in the folder: ``file_name``, ``label``, ``landed_at`` and ``content``."""
-        return self.described(self.spark.read.format("binaryFile").load(self.folder.location(FILES)))
+    def files(self, known: DataFrame | None = None) -> DataFrame:
+        """The ``file_name``, ``label``, ``landed_at`` and ``content`` of the files whose name isn't ``known``.
+
+        Files older than the oldest of those aren't opened, so a rerun costs little however full the folder is.
+        """
+        raw_files = self.spark.read.format("binaryFile").load(self.folder.location(FILES))
+        if known is not None:
+            new = self._with_deliveries(raw_files).join(known, "file_name", "left_anti")
+            oldest = new.agg(F.min(F.unix_micros("modificationTime"))).first()[0]
+            raw_files = raw_files.where(F.col("modificationTime") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
+        return self.described(raw_files, known)
 
     def arrivals(self, options: dict[str, int | str]) -> DataFrame:
         """The raw files as a stream; pass its micro-batches to ``described``."""
@@ -54,22 +63,29 @@ class LandingFolder(Store):
         reader = self.spark.readStream.format("binaryFile").schema(RAW_FILE_SCHEMA).options(**options)
         return reader.load(self.folder.location(FILES))
 
-    def described(self, raw_files: DataFrame) -> DataFrame:
-        """Join raw files to their deliveries. Content that isn't UTF-8 reads as null.
+    def described(self, raw_files: DataFrame, known: DataFrame | None = None) -> DataFrame:
+        """Raw files in the form that ``files`` gives. Content that isn't UTF-8 reads as null.
 
         Spark's file sources pass over empty files, so those are added from the deliveries table.
         """
-        deliveries = self.read(DELIVERIES, DELIVERY_SCHEMA)
+        content = F.try_validate_utf8(F.col("content").cast("string"))
+        filled = self._with_deliveries(raw_files).select(*_DESCRIPTION, content.alias("content"))
+        empty = self._deliveries().where("is_empty").select(*_DESCRIPTION, F.lit("").alias("content"))
+        files = filled.unionByName(empty)
+        return files if known is None else files.join(known, "file_name", "left_anti")
+
+    def _deliveries(self) -> DataFrame:
+        return self.read(DELIVERIES, DELIVERY_SCHEMA)
+
+    def _with_deliveries(self, raw_files: DataFrame) -> DataFrame:
         found = raw_files.withColumn("stored_as", F.substring_index("path", "/", -1))
         modified = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), time_literal(datetime(1970, 1, 1)))
-        filled = found.join(deliveries, "stored_as", "left").select(
-            F.coalesce("file_name", "stored_as").alias("file_name"),
-            "label",
-            F.when(F.isnull("file_name"), modified).otherwise(F.col("landed_at")).alias("landed_at"),
-            F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
+        return found.join(self._deliveries(), "stored_as", "left").withColumns(
+            {
+                "file_name": F.coalesce("file_name", "stored_as"),
+                "landed_at": F.when(F.isnull("file_name"), modified).otherwise(F.col("landed_at")),
+            }
         )
-        empty = deliveries.where("is_empty").select("file_name", "label", "landed_at", F.lit("").alias("content"))
-        return filled.unionByName(empty)
 
 
 def _write_files(files: DataFrame, folder_uri: str) -> None:

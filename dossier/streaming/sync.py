@@ -10,7 +10,7 @@ from dossier.operators.changes import earliest, net_changes
 from dossier.operators.flatten import flatten
 from dossier.operators.screening import is_usable, screen
 from dossier.plans.catch_up import sort_out_changes
-from dossier.plans.exchange import mark_seen, unseen_files
+from dossier.plans.exchange import mark_seen, seen_files
 from dossier.plans.load import rebuild
 from dossier.plans.maintenance import write_layer
 from dossier.schema import KEY
@@ -56,7 +56,7 @@ def watch_dumps(
     def apply(batch: DataFrame, _number: int) -> None:
         session = batch.sparkSession
         table = WideTable(session, target)
-        files = unseen_files(table, LandingFolder(session, landing).described(batch))
+        files = LandingFolder(session, landing).described(batch, known=seen_files(table))
         with cached(screen(split_dumps(files)).drop(DOCUMENT)) as elements:
             table.append(REJECTED_ELEMENTS, _rejected_elements(elements))
             news = table.unapplied(_newest_elements(elements), earliest(elements, _place()), order="last_dump")

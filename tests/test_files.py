@@ -168,7 +168,7 @@ def test_dump_files_become_screened_source_rows(spark, data_dir):
 
 def test_dump_ingest_takes_no_file_twice_and_feeds_a_load(spark, tmp_path):
     landing, destination, dumps = str(tmp_path / "landing"), str(tmp_path / "source"), awkward.TABLES["profile_dumps"]
-    for delivery in (dumps[::2], dumps):
+    for delivery in (dumps[::2], dumps, []):
         LandingFolder(spark, landing).deliver(frame_of(spark, "profile_dumps", delivery))
         store = exchange.ingest_dumps(spark, landing, destination)
     elements = [model.dump_elements(file) for file in dumps]

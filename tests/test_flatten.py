@@ -7,6 +7,7 @@ import pytest
 
 from dossier.operators.flatten import flatten
 from dossier.operators.screening import screen
+from dossier.sources.dumps import is_bad_file, split_dumps
 from tests import model
 from tests.awkward import ENDED, nested_job
 from tests.support import dicts, frame_of
@@ -89,7 +90,8 @@ def test_rule(flattened, rule):
     assert {name: flattened[rule][name] for name in expected} == expected
 
 
-_LEAVES = [None, "", " ", "x", "é🙂\n", "Current", "2020-01", "yes", "OFF", 1, 0, -7, True, False, [], {}, {"k": [1]}]
+_LEAVES = [None, "", " ", "x", "é🙂\n", "Current", "2020-01", "yes", "OFF"]
+_LEAVES += [1, 0, -7, 10**20, 10**38 - 1, True, False, [], {}, {"k": [10**20, "/é🙂\t"]}]
 _DATE = {"$date": None}
 _ITEM = {
     "company": {"name": None},
@@ -132,3 +134,24 @@ def test_generated_documents_flatten_as_the_model_does(spark):
     for result in results:
         expected = model.flatten(rows[int(result["label"])])
         assert {name: result[name] for name in expected} == expected
+
+
+def test_corrupted_documents_are_refused_exactly_when_a_strict_parser_refuses_them(spark):
+    # Sound texts, damaged at random on purpose.
+    chance = random.Random(4)
+    sound = [r'{"a": [1, -20.5e3, true, null], "b": "x\né"}', '[{"a": {}}, "", 0]', '"text"', "false", "-0.5"]
+    sound.append(r'"\\A\\us"')
+    characters = "{}[]\":,\\/'0123.eE+-_ux \t\n\r\0\v\f\x7f\xa0﻿ é٣"
+    pieces = [*characters, "", "NaN", "Infinity", "null", "//", "/**/"]
+
+    def damaged(text):
+        at = chance.randrange(len(text) + 1)
+        return text[:at] + chance.choice(pieces) + text[at + chance.randrange(2) :]
+
+    texts = {damaged(chance.choice([text, damaged(text)])) for text in sound * 4000}
+    malformed = {text for text in texts if model.parse(text) is model.MISSING}
+
+    screened = screen(frame_of(spark, "profiles", [{"id": text, "profile": text} for text in texts]))
+    assert {row.id for row in screened.where("status = 'malformed_json'").select("id").collect()} == malformed
+    elements = split_dumps(frame_of(spark, "profile_dumps", [{"file_name": text, "content": text} for text in texts]))
+    assert {row.file_name for row in elements.where(is_bad_file()).collect()} == malformed
