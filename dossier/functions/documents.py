@@ -68,8 +68,8 @@ def is_object(value: Column) -> Column:
 
 
 def is_empty_object(text: Column) -> Column:
-    """Whether the text is ``{}``, however spaced. This needs no parse."""
-    return text.rlike(rf"\A{JSON_SPACE}\{{{JSON_SPACE}\}}{JSON_SPACE}\z")
+    """Whether the text is ``{}``, however spaced. This needs no parse, and for most documents no pattern either."""
+    return ~text.startswith('{"') & text.rlike(rf"\A{JSON_SPACE}\{{{JSON_SPACE}\}}{JSON_SPACE}\z")
 
 
 def json_type(value: Column) -> Column:

@@ -4,6 +4,7 @@ Rows of a published table bring their search vectors. For other rows they are de
 for those that pass a cheap test which no match can fail.
 """
 
+import re
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import astuple, dataclass
 from functools import reduce
@@ -17,6 +18,9 @@ from dossier.functions.words import common_start, grammar_lexemes, plain_lexemes
 from dossier.operators.index import KEYS
 from dossier.schema import KEY, SEARCH_VECTOR
 
+# The only two ASCII letters that a non-ASCII character turns into in lower case.
+_WITH_FOREIGN_CAPITAL = {"i": "[i\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}]", "k": "[k\N{KELVIN SIGN}]"}
+
 
 @dataclass(frozen=True)
 class Words:
@@ -105,7 +109,8 @@ def _may_hold(text: Column, lexeme: str) -> Column:
     """False only if the text can't have the lexeme. A letter may hide in an escape, so such texts always pass."""
     if not lexeme.isascii():
         return F.lit(True)
-    return text.contains("\\u") | F.lower(text).contains(common_start(lexeme))
+    start = "".join(_WITH_FOREIGN_CAPITAL.get(letter, re.escape(letter)) for letter in common_start(lexeme))
+    return text.rlike(f"(?i){start}") | text.contains("\\u")
 
 
 def _required(query: Words, conditions: Callable[[str], list[Column]]) -> Column:

@@ -29,12 +29,12 @@ class SearchIndex(Store):
 
     def lists(self) -> DataFrame:
         """The current rows of ``field``, ``lexeme`` and ``original_ids``."""
-        postings = self.read(POSTINGS, POSTING_SCHEMA)
         if not self.has(UPDATES):
-            return postings.drop("version")
-        is_newest = F.col("version") == self.version
-        surviving = self._surviving(postings.where(~is_newest)).select("field", "lexeme", F.array(KEY).alias(KEYS))
-        return surviving.unionByName(postings.where(is_newest).drop("version"))
+            return self.read(POSTINGS, POSTING_SCHEMA).drop("version")
+        *older, newest = self.locations(POSTINGS)
+        read = self.spark.read.schema(POSTING_SCHEMA).parquet
+        surviving = self._surviving(read(*older)).select("field", "lexeme", F.array(KEY).alias(KEYS))
+        return surviving.unionByName(read(newest).drop("version"))
 
     def rebuild(self, lists: DataFrame) -> None:
         """Publish these lists in place of everything before."""

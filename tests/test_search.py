@@ -103,7 +103,7 @@ def test_vectors_and_index_do_not_depend_on_the_batches(spark):
     ],
 )
 def test_search_finds_the_same_in_raw_rows_stored_vectors_and_the_index(spark, query, expected):
-    rows = documents(spark, "Engineers dying", "\\u0065ngineering", "reengineer", "Kelvin", "ΟΔΟΣ.Α", None)
+    rows = documents(spark, "Engineers dying", "\\u0065ngineering", "reengineer", "\u212aelvin", "ΟΔΟΣ.Α", None)
     assert found(search.search_documents(rows, query, STOP_WORDS)) == expected
     assert found(search.search_documents(search.with_search_vectors(rows, STOP_WORDS), query, STOP_WORDS)) == expected
     if query.all_of or query.any_of:
