@@ -127,7 +127,7 @@ def net_effects(tallies: DataFrame, before: DataFrame, after: DataFrame) -> Data
     )
 
 
-def earliest(arrivals: DataFrame, order: Column | str = "seq") -> Column:
+def earliest(arrivals: DataFrame, order: Column | str) -> Column:
     """The smallest ``order`` among the arrivals, as a bound on what they need to be compared with.
 
     Such a bound reaches the Parquet scan of a written log, so the cost of recognising repeats follows how late
@@ -136,6 +136,11 @@ def earliest(arrivals: DataFrame, order: Column | str = "seq") -> Column:
     return arrivals.agg(F.min(order)).scalar()
 
 
+def first_seq(changes: DataFrame) -> Column:
+    """The ``earliest`` of some changes as a constant, so that a job which uses it often computes it once."""
+    return F.lit(changes.agg(F.min("seq")).first()[0]).cast("bigint")
+
+
 def not_recorded(entries: DataFrame, recorded: DataFrame, since: Column) -> DataFrame:
     """The entries, none of them older than ``since``, whose ``seq`` a written log lacks."""
     return entries.join(recorded.where(F.col("seq") >= since).select("seq"), "seq", "left_anti")

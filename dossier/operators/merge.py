@@ -55,9 +55,9 @@ def upserted_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     return merged.drop("stored_at", "was_stored")
 
 
-def without_keys(stored: DataFrame, keyed: DataFrame) -> DataFrame:
+def without_keys(stored: DataFrame, keyed: DataFrame, spread_by: Sequence[Column | str] = _ROW_TRAITS) -> DataFrame:
     """The stored rows whose key ``keyed`` doesn't have, null keys included. ``keyed`` is read twice."""
-    return lookup_join(stored, measure(keyed.select(KEY)), [KEY], "left_anti", spread_by=_ROW_TRAITS)
+    return lookup_join(stored, measure(keyed.select(KEY)), [KEY], "left_anti", spread_by)
 
 
 def with_keys(stored: DataFrame, keyed: DataFrame) -> DataFrame:

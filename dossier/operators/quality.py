@@ -88,15 +88,15 @@ def missing_rows(source: DataFrame, rows: DataFrame) -> DataFrame:
     """
 
     def named(profiles: DataFrame) -> DataFrame:
-        name, content = member("name").alias("profile_name"), F.xxhash64("profile").alias("content")
-        return with_document(profiles, "profile").select(KEY, name, content)
+        return with_document(profiles, "profile").select(KEY, member("name").alias("profile_name"))
 
     keyed = resolve_keys(source.where(has_content())).where(F.isnotnull(KEY))
     missing_keys = materialize(keyed.select(KEY).distinct().join(rows.select(KEY).distinct(), KEY, "left_anti"))
     if missing_keys.fits_broadcast:
         missing = named(keyed.join(missing_keys.for_join(), KEY, "left_semi"))
     else:
-        missing = lookup_join(materialize(named(keyed)).frame, missing_keys, [KEY], "left_semi", spread_by=["content"])
+        names = materialize(named(keyed)).frame
+        missing = lookup_join(names, missing_keys, [KEY], "left_semi", spread_by=[F.spark_partition_id()])
     return missing.select(F.col(KEY).alias("missing_original_id"), "profile_name")
 
 

@@ -19,6 +19,7 @@ _BYTES_PER_FIELD = 16
 # A key with no more rows than this is never worth splitting.
 MIN_HOT_ROWS = 1000
 
+_SAMPLED_PER_HOT_KEY = 20
 _SAMPLED_PER_SPAN = 100
 _TASKS_PER_SPLIT = 8
 
@@ -89,27 +90,47 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(min(cores, _TASKS_PER_SPLIT * splits)) if 0 < splits <= cores / 4 else scan
 
 
-def lookup_join(rows: DataFrame, table: Measured, on: Sequence[str], how: str, spread_by: Sequence[str]) -> DataFrame:
-    """Join rows with possibly hot or null keys to a table that has few rows per key (inner, left, semi or anti).
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, list[int]]:
+    """The hashes of the hot keys, by the number of pieces that such a key's rows should be cut into.
 
-    A small table is broadcast. Otherwise the rows are salted by the columns ``spread_by``, and each table row is
-    copied only to the salts that ask for it, so keys that aren't hot cost no extra copies. Exact copies of a row
-    share a salt; both sides end in a plain shuffle, so adaptive execution can still split their partition.
+    A piece is a quarter of one task's share of the rows, so there are fewer than four hot keys per task, whatever
+    the data. Which keys count as hot affects the balance and never a result, so a sample decides it.
     """
-    if table.fits_broadcast:
-        return rows.join(table.for_join(), list(on), how)
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), _task_count(rows)))
-    asked_for = salted.select(*on, "salt").distinct().join(table.for_join(), list(on))
-    return salted.join(asked_for.hint("merge"), [*on, "salt"], how).drop("salt")
+    share = min(1.0, _SAMPLED_PER_HOT_KEY / MIN_HOT_ROWS)
+    counts = rows.select(_key_hash(on).alias("key_hash")).sample(share, seed=0).groupBy("key_hash").count()
+    piece = F.greatest(counts.agg(F.sum("count")).scalar() / (4 * _task_count(rows)), F.lit(share * MIN_HOT_ROWS))
+    sized = counts.select("key_hash", F.ceil(F.col("count") / piece).alias("pieces"))
+    hot = {}
+    for key_hash, pieces in sized.where(F.col("pieces") > 1).collect():
+        hot.setdefault(pieces, []).append(key_hash)
+    return hot
+
+
+def _key_hash(on: Sequence[str]) -> Column:
+    """Keys are hashed as text, so that integers of different widths that join also hash alike."""
+    return F.xxhash64(*(F.col(name).cast("string") for name in on))
+
 
+def _pieces(on: Sequence[str], hot: dict[int, list[int]]) -> Column:
+    key_hash = _key_hash(on)
+    return F.coalesce(*(F.when(key_hash.isin(hashes), pieces) for pieces, hashes in hot.items()), F.lit(1))
 
-def hot_values(events: Measured, column: str) -> list:
-    """The values that hold over a quarter of one task's share of the rows, so fewer than four per task."""
-    if events.rows <= MIN_HOT_ROWS:
-        return []
-    threshold = max(events.rows / (4 * _task_count(events.frame)), MIN_HOT_ROWS)
-    counts = events.frame.groupBy(column).count().where(F.col("count") > threshold)
-    return [row[column] for row in counts.collect()]
+
+def lookup_join(
+    rows: DataFrame, table: Measured, on: Sequence[str], how: str, spread_by: Sequence[Column | str]
+) -> DataFrame:
+    """Join rows with possibly hot or null keys to a table that has few rows per key (inner, left, semi or anti).
+
+    A small table is broadcast. Otherwise each side is shuffled once: the rows of a hot key are salted by
+    ``spread_by`` and its table rows are copied to every salt, while all other keys are joined as they are.
+    """
+    hot = {} if table.fits_broadcast else hot_keys(rows, on)
+    if not hot:
+        return rows.join(table.for_join(), list(on), how)
+    pieces = _pieces(on, hot)
+    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), pieces))
+    copies = table.frame.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
 def with_preceding(events: Measured, value: str, name: str, key: str, order: Column) -> DataFrame:
@@ -120,9 +141,9 @@ def with_preceding(events: Measured, value: str, name: str, key: str, order: Col
     the spans before it. Seeds have no ``rank``, so they sort first. Every other key has a single span.
     """
     rows = events.frame.withColumn("rank", order)
-    hot = hot_values(events, key)
+    hot = hot_keys(rows, [key]) if events.rows > MIN_HOT_ROWS else {}
     if hot:
-        is_hot = F.col(key).isin(hot)
+        is_hot = _pieces([key], hot) > 1
         rows = _with_spans(rows, is_hot, events.rows)
         rows = rows.unionByName(_seeds(rows.where(is_hot), key, value), allowMissingColumns=True)
     else:

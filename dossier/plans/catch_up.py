@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from dossier.operators.changes import (
     change_tallies,
-    earliest,
     effective_changes,
+    first_seq,
     net_changes,
     net_effects,
     not_recorded,
@@ -37,15 +37,16 @@ def apply_backlog(spark: SparkSession, feed: str, target: str, stop_words: Colle
 def merge_changes(table: WideTable, base: DataFrame, changes: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """Rewrite the table as ``base`` with the changes merged in, unpublished. Returns the tallies of the merged keys.
 
-    Only the last change of each key is flattened.
+    Only the last change of each key is flattened. A backup may hold one row any number of times, so the rows of a
+    hot key are told apart by the split they are read from.
     """
-    since = earliest(changes)
+    since = first_seq(changes)
     effective = sort_out_changes(table, changes, since)
     writes = table.unapplied(net_changes(effective), since).where(~F.col("deleted"))
     tallies = table.remember(table.unapplied(change_tallies(effective), since))
 
     written = flatten(upserted_rows(writes, base)).drop("deleted", "recreated", "action")
-    untouched = with_search_vectors(without_keys(base, tallies), stop_words)
+    untouched = with_search_vectors(without_keys(base, tallies, [F.spark_partition_id()]), stop_words)
     table.rewrite(untouched.unionByName(with_search_vectors(written, stop_words), allowMissingColumns=True))
     return tallies
 

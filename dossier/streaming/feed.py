@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dossier import schema
-from dossier.operators.changes import BEFORE_ALL_CHANGES
+from dossier.operators.changes import BEFORE_ALL_CHANGES, first_seq
 from dossier.operators.skew import spread
 from dossier.session import overridden
 from dossier.sources.folders import Folder
@@ -71,7 +71,6 @@ def follow_feed(spark: SparkSession, feed: str, output: str, handle: FeedHandler
     """Follow the change feed, keeping the position in it beside the job's ``output``."""
 
     def take(batch: DataFrame, number: int) -> None:
-        since = batch.agg(F.min("seq")).first()[0] if number else BEFORE_ALL_CHANGES
-        handle(spread(batch), F.lit(since))
+        handle(spread(batch), first_seq(batch) if number else F.lit(BEFORE_ALL_CHANGES))
 
     follow(read_feed(spark, feed, pace), take, f"{output}/_checkpoints/feed", pace)

@@ -1,6 +1,7 @@
 """The shapes that matter on large tables: hot keys are split, long chains take few passes, and plans stay lean."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark import SparkContext
@@ -41,6 +42,31 @@ def test_a_hot_key_is_spread_in_a_join(spark, events, nothing_is_small):
     assert largest_partition(joined) < ROWS / 3
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_copies_of_a_row_and_null_keys_are_spread_in_a_join(spark, nothing_is_small, how):
+    key = F.when(F.col("id") % 5 < 2, 7).when(F.col("id") % 5 == 2, F.col("id")).cast("int")
+    rows = spark.range(ROWS, numPartitions=32).select(key.alias("key"))
+    entries = [(7, "a"), (7, "b"), (12, "c"), (None, "d")]
+    table = skew.measure(spark.createDataFrame(entries, "key bigint, found string"))
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = skew.lookup_join(rows, table, ["key"], how, spread_by=[F.spark_partition_id()])
+        assert Counter(joined.collect()) == Counter(rows.join(table.frame, "key", how).collect())
+        assert largest_partition(joined) < joined.count() / 2
+
+
+def test_only_the_table_rows_of_hot_keys_are_copied(events):
+    ((pieces, hashes),) = skew.hot_keys(events, ["key"]).items()
+    assert hashes == list(events.select(F.xxhash64(F.lit("hot"))).first()) and 8 < pieces < 32
+
+
+def test_a_filter_on_a_large_synced_table_is_applied_before_any_shuffle(spark, given, target, nothing_is_small):
+    rows = sync(spark, given["profile_changes"], target, STOP_WORDS)
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        plan = final_plan(rows.where(F.col("label") == "Écoles").select("full_name"))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "profiles_flat" in line]
+    assert len(scans) == 1 and "EqualTo(label," in scans[0]
+
+
 def test_a_hot_key_is_spread_in_a_window(events):
     events = events.withColumn("rare", F.when((F.col("id") % 5000).isin(1, 2, 4), F.col("id")))
     found = skew.with_preceding(skew.measure(events), "rare", "before", "key", F.col("id"))
