@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from dossier.operators.catalog import Backups
 from dossier.operators.search import Words, search_substring
 from dossier.plans import catch_up, exchange, load, maintenance, search, validation, vectorize
-from dossier.plans.backups import create_backup, emergency_restore, expire_backups, recover_to_time, restore
+from dossier.plans.backups import (
+    changes_since,
+    create_backup,
+    emergency_restore,
+    expire_backups,
+    recover_to_time,
+    restore,
+)
 from dossier.queries import ready_made
 from dossier.schema import DERIVED_COLUMNS, KEY
 from dossier.session import build_session, utc_now
@@ -21,6 +28,7 @@ from dossier.sources.backup_store import BackupStore
 from dossier.sources.inputs import english_stop_words, read_stop_words
 from dossier.sources.store import Store
 from dossier.sources.wide_table import read_wide
+from dossier.sql import run_statement
 from dossier.streaming import logs, sync, views
 from dossier.streaming.feed import Pace
 
@@ -101,15 +109,19 @@ COMMANDS: dict[str, Callable] = {
     "vectorize": _vectorize,
     "search": _search,
     "find": _find,
+    "sql": run_statement,
     "build-index": search.build_index,
     "maintain-index": views.maintain_index,
     "text-searches": search.run_text_searches,
     "pattern-searches": search.run_pattern_searches,
     "validate": validation.validate,
+    "report": validation.report,
+    "reconcile": validation.reconcile,
     "verify": validation.verify_integrity,
     "backup": create_backup,
     "list-backups": _list_backups,
     "expire-backups": _expire_backups,
+    "diff-backup": changes_since,
     "restore": restore,
     "emergency-restore": emergency_restore,
     "recover": recover_to_time,
@@ -129,10 +141,10 @@ COMMANDS: dict[str, Callable] = {
 
 # The job parameters that are options, with their type and meaning. Any other keeps its default.
 OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
-    "source": (str, "Parquet rows of id, profile and label"),
-    "feed": (str, "Parquet folder or file of changes to the source"),
-    "edits": (str, "Parquet rows of hand edits"),
-    "requests": (str, "Parquet rows of saved searches"),
+    "source": (str, "rows of id, profile and label, as Parquet or table:NAME"),
+    "feed": (str, "changes to the source, as Parquet or table:NAME"),
+    "edits": (str, "hand edits, as Parquet or table:NAME"),
+    "requests": (str, "saved searches, as Parquet or table:NAME"),
     "parquet": (str, "existing Parquet rows of a wide table"),
     "landing": (str, "landing folder, with the delivered files under files/"),
     "data_dir": (str, "folder with one NAME.parquet per input table"),
@@ -146,8 +158,9 @@ OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "quarantine": (str, "where to publish the unusable rows"),
     "reports": (str, "where to publish the reports"),
     "results": (str, "where to publish the matching keys"),
-    "stop_words": (str, "Parquet stop list with the column word; Spark's English list if left out"),
-    "name": (str, "name of the backup or query"),
+    "stop_words": (str, "stop list with the column word, as Parquet or table:NAME; English if left out"),
+    "name": (str, "name of the backup, report or query"),
+    "statement": (str, "a Spark SQL query"),
     "table": (str, "name of the table"),
     "profile_id": (str, "id of the source row"),
     "column": (str, "name of a text column"),

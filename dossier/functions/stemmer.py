@@ -27,6 +27,9 @@ STEP_4 = dict.fromkeys("al ance ence er ic able ible ant ement ment ent ism ate
 # Suffixes that only count after one of these letters.
 ONLY_AFTER = {"ogi": "l", "li": "cdeghkmnrt", "ion": "st"}
 
+# The last letters of all endings that any step looks at. A word that ends otherwise is its own stem.
+_ENDING_LETTERS = frozenset("cdegilmnrsty")
+
 # While a word is being stemmed, a y that acts as a consonant is written Y.
 _CONSONANT_Y = re.compile(r"(^|[aeiouy])y")
 _VOWEL = re.compile(r"[aeiouy]")
@@ -40,7 +43,7 @@ _FINAL_Y = re.compile(r"(?<=.[^aeiouy])[yY]$")
 
 def stem(word: str) -> str:
     """Reduce a lower-case word to its stem: ``engineers`` and ``engineering`` both give ``engin``."""
-    if len(word) < 3 or word in IRREGULAR:
+    if len(word) < 3 or word[-1] not in _ENDING_LETTERS or word in IRREGULAR:
         return IRREGULAR.get(word, word)
     if "y" in word:
         word = _CONSONANT_Y.sub(r"\1Y", word)

@@ -34,6 +34,11 @@ def lexemes(text: Column | str, stop_words: Collection[str], *, json_escapes: bo
 
     With ``json_escapes`` the text's JSON escapes are decoded first, as befits a raw document.
     """
+    return lexeme_function(stop_words, json_escapes=json_escapes)(text)
+
+
+def lexeme_function(stop_words: Collection[str], *, json_escapes: bool = False) -> Callable[[Column | str], Column]:
+    """The UDF behind ``lexemes``, which can also be registered for SQL."""
 
     def vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         analyze = _remembering(words.plain_lexemes, stop_words)
@@ -42,7 +47,7 @@ def lexemes(text: Column | str, stop_words: Collection[str], *, json_escapes: bo
             rows, ranks = _distinct_pairs(found.rows, found.ranks)
             yield _lists(rows, found.vocabulary.take(ranks), len(texts))
 
-    return F.arrow_udf(vectors, "array<string>")(text)
+    return F.arrow_udf(vectors, "array<string>")
 
 
 def has_lexeme(document: Column | str, stop_words: Collection[str]) -> Column:

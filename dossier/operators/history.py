@@ -13,19 +13,40 @@ from dossier.operators.skew import materialize, with_preceding
 from dossier.schema import KEY, VALUE_COLUMNS
 
 
-def updates(changes: DataFrame, rows: DataFrame, watched: Mapping[str, Column]) -> DataFrame:
-    """One row per change that overwrites a row: the key, and structs of the row ``before`` and ``after``.
+def replay(changes: DataFrame, rows: DataFrame, watched: Mapping[str, Column]) -> DataFrame:
+    """One row per effective change: the key, the change as ``after``, and the key's event ``before`` it, if any.
 
-    Each struct holds the ``watched`` values and the ``seq`` that wrote the row, null for a stored row. Stored rows
-    enter the replay as events ahead of all changes.
+    Both are structs of ``seq``, ``op`` and the ``watched`` values. Stored rows enter the replay as inserts without a
+    ``seq``, ahead of all changes.
     """
     values = [value.alias(name) for name, value in watched.items()]
-    written = flatten(effective_changes(changes)).select(KEY, "seq", deletes().alias("deleted"), *values)
-    stored = rows.where(F.isnotnull(KEY)).select(KEY, F.lit(False).alias("deleted"), *values)
+    written = flatten(effective_changes(changes)).select(KEY, "seq", "op", *values)
+    stored = rows.where(F.isnotnull(KEY)).select(KEY, F.lit("INSERT").alias("op"), *values)
     events = materialize(written.distinct().unionByName(stored, allowMissingColumns=True))
-    states = events.select(KEY, F.struct("seq", "deleted", *watched).alias("after"))
+    states = events.select(KEY, F.struct("seq", "op", *watched).alias("after"))
     replayed = with_preceding(states, "after", "before", KEY, order=F.coalesce("after.seq", F.lit(BEFORE_ALL_CHANGES)))
-    return replayed.where(~F.col("before.deleted") & ~F.col("after.deleted"))
+    return replayed.where(F.isnotnull("after.seq"))
+
+
+def updates(changes: DataFrame, rows: DataFrame, watched: Mapping[str, Column]) -> DataFrame:
+    """The part of the ``replay`` in which a change overwrites a row."""
+    return replay(changes, rows, watched).where(_leaves_a_row("before") & _leaves_a_row("after"))
+
+
+def _leaves_a_row(event: str) -> Column:
+    return F.coalesce(F.col(event)["op"] != "DELETE", F.lit(False))
+
+
+def conflicts(changes: DataFrame, rows: DataFrame) -> DataFrame:
+    """The changes that don't fit the table they meet: inserts onto a row, and updates or deletes without one.
+
+    The sync takes them all the same, but each shows that an earlier change was lost or unusable, or that the table
+    was already out of step. ``previous_seq`` is the key's effective change before it, if any.
+    """
+    had_row, inserts = _leaves_a_row("before"), F.col("after.op") == "INSERT"
+    conflict = F.when(had_row, "row_exists").otherwise("row_missing").alias("conflict")
+    unfitting = replay(changes, rows, {}).where(had_row == inserts)
+    return unfitting.select("after.seq", KEY, "after.op", conflict, F.col("before.seq").alias("previous_seq"))
 
 
 def changed_columns(changes: DataFrame, rows: DataFrame) -> DataFrame:

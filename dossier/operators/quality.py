@@ -43,6 +43,8 @@ def table_measures() -> dict[str, Column]:
     return {
         "total_profiles": total,
         "missing_essential": F.count_if(is_nameless()),
+        "missing_document": total - F.count("full_json"),
+        "latest_update": F.max("last_updated"),
         "with_name": F.count("full_name"),
         "with_current_company": F.count("current_company"),
         "with_current_title": F.count("current_title_from_workexp"),
@@ -66,6 +68,14 @@ def completeness(rows: DataFrame) -> DataFrame:
     return measure_table(rows, "total_profiles", *COMPLETENESS)
 
 
+def backup_health(entries: DataFrame, backup_rows: DataFrame) -> DataFrame:
+    """For each listed backup, the defects that restoring it would bring back and how recent its data is."""
+    counts = ["total_profiles", "duplicates", "missing_essential", "missing_document"]
+    measures = [table_measures()[name].alias(name) for name in (*counts, "latest_update")]
+    per_backup = backup_rows.groupBy(F.col("backup_name").alias("table_name")).agg(*measures)
+    return entries.select("table_name").join(per_backup, "table_name", "left").fillna(0, counts)
+
+
 def side_by_side(*totals: DataFrame) -> DataFrame:
     """Put one-row frames next to each other."""
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), totals)

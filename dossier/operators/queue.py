@@ -9,7 +9,7 @@ from dossier.operators.screening import screen
 from dossier.schema import KEY
 
 # The texts that queue consumers look for.
-PENDING = "pending"
+PENDING, PROCESSING, COMPLETED, FAILED = "pending", "processing", "completed", "failed"
 QUEUED_MESSAGE = "Vectorization job queued for profile: "
 CHANNEL = "vectorization_request"
 ACTION = "vectorize"
@@ -63,6 +63,31 @@ def backlog(jobs: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def vector_gaps(jobs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The profiles whose vector is missing or outdated, and that no open job will embed.
+
+    The ``gap`` is never_queued, as after a bulk load; never_completed; or outdated, if the row was updated after its
+    last completed job was queued.
+    """
+    status = F.col("status")
+    per_profile = jobs.groupBy(F.col("profile_id").alias(KEY)).agg(
+        F.bool_or(status.isin(PENDING, PROCESSING)).alias("is_open"),
+        F.count_if(status == COMPLETED).alias("completed_jobs"),
+        F.max(F.when(status == COMPLETED, F.col("created_at"))).alias("embedded_as_of"),
+    )
+    gap = (
+        F.when(F.isnull("completed_jobs"), "never_queued")
+        .when(F.col("completed_jobs") == 0, "never_completed")
+        .when(F.col("embedded_as_of") < F.col("last_updated"), "outdated")
+    )
+    return (
+        rows.where(F.isnotnull(KEY))
+        .join(per_profile, KEY, "left")
+        .where(gap.isNotNull() & ~F.col("is_open").eqNullSafe(True))
+        .select(KEY, gap.alias("gap"), "last_updated", "embedded_as_of")
+    )
+
+
 def audit_log(jobs: DataFrame, log: DataFrame) -> DataFrame:
     """The job ids whose queueing wasn't logged exactly once, and those that only the log knows."""
     per_job = log.where(F.isnotnull("job_id")).groupBy("job_id")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dossier.functions.measures import time_literal
 from dossier.operators.catalog import Backups
 from dossier.operators.quality import integrity_checks
+from dossier.operators.reconcile import compare_with_backup
 from dossier.operators.search import with_search_coverage, with_search_vectors
 from dossier.plans.catch_up import merge_changes
 from dossier.session import concurrently, utc_now
@@ -47,6 +48,13 @@ def create_backup(spark: SparkSession, target: str, backups: str, now: datetime
     return name, count
 
 
+def changes_since(spark: SparkSession, backups: Backups, name: str, target: str) -> DataFrame:
+    """List the keys added, removed or changed since the named backup, which is what restoring it would undo."""
+    if not backups.lists(name):
+        raise UnknownBackup(f"The catalog lists no backup named {name}")
+    return compare_with_backup(backups.rows_of(name), read_wide(spark, target))
+
+
 def restore(spark: SparkSession, backups: Backups, name: str, target: str, stop_words: Collection[str]) -> Restored:
     """Replace the wide table by the named backup. Raises UnknownBackup, with the table untouched, if there is none."""
     if not backups.lists(name):

@@ -65,7 +65,7 @@ def ingest_dumps(spark: SparkSession, landing: str, destination: str) -> Store:
     with cached(split_dumps(files)) as elements:
         store.append(PROFILES, elements.where(~is_bad_file()))
         refused = elements.where(is_bad_file()).select("file_name", "label", F.lit("bad_file").alias("reason"))
-        concurrently(spark, lambda: store.append(REFUSED_FILES, refused), lambda: mark_seen(store, elements))
+        concurrently(spark, lambda: store.append(REFUSED_FILES, refused), lambda: mark_seen(store, files))
     store.publish()
     return store
 
@@ -109,5 +109,5 @@ def seen_files(store: Store) -> DataFrame | None:
 
 
 def mark_seen(store: Store, contents: DataFrame) -> None:
-    """Record the files that these rows came from as dealt with."""
+    """Record the files that these rows name as dealt with."""
     store.append(SEEN_FILES, contents.select("file_name").distinct())

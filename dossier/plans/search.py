@@ -9,7 +9,7 @@ from dossier.operators.index import answers, full_text_requests, index_matches,
 from dossier.operators.merge import with_keys
 from dossier.operators.patterns import pattern_matches, pattern_requests
 from dossier.operators.search import Words, search_documents, search_index
-from dossier.sources.inputs import read_parquet
+from dossier.sources.inputs import read_input
 from dossier.sources.search_index import SearchIndex
 from dossier.sources.store import Store
 from dossier.sources.wide_table import read_wide
@@ -38,14 +38,14 @@ def run_text_searches(
     spark: SparkSession, requests: str, index: str, results: str, stop_words: Collection[str]
 ) -> DataFrame:
     """Answer the full-text requests from the index. Publishes all matching keys and returns a row per request."""
-    saved = full_text_requests(read_parquet(spark, requests, schema.SEARCH_REQUESTS))
+    saved = full_text_requests(read_input(spark, requests, schema.SEARCH_REQUESTS))
     matches = index_matches(SearchIndex.existing(spark, index).lists(), saved, stop_words)
     return answers(saved, _publish(spark, results, matches))
 
 
 def run_pattern_searches(spark: SparkSession, requests: str, target: str, results: str) -> DataFrame:
     """Answer the wildcard requests from the wide table. Publishes all matching keys and returns a row per request."""
-    saved = pattern_requests(read_parquet(spark, requests, schema.SEARCH_REQUESTS))
+    saved = pattern_requests(read_input(spark, requests, schema.SEARCH_REQUESTS))
     return answers(saved, _publish(spark, results, pattern_matches(read_wide(spark, target), saved)))
 
 

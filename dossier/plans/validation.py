@@ -1,4 +1,4 @@
-"""The health check of source against wide table."""
+"""The health check of source against wide table, and single reports on either."""
 
 from collections.abc import Collection
 from functools import partial
@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dossier.operators import quality, rankings
+from dossier.operators import labels, quality, rankings, statistics
+from dossier.operators.reconcile import compare_with_source
 from dossier.operators.search import with_search_coverage
 from dossier.session import concurrently
 from dossier.sources.profiles import read_source
@@ -34,6 +35,30 @@ TABLE_REPORTS = {
     "completeness": quality.completeness,
 }
 
+# All reports on the wide table. Those beyond the health check are run only on request.
+REPORTS = {
+    **TABLE_REPORTS,
+    "label_status": quality.label_status,
+    "label_suggestions": labels.suggest_with_holdout,
+    "column_profile": statistics.column_profile,
+    "column_top_values": statistics.column_top_values,
+    "column_estimates": statistics.approximate_column_profile,
+    "common_values": statistics.approximate_common_values,
+}
+
+
+def report(spark: SparkSession, name: str, target: str) -> DataFrame:
+    """Run one report on the wide table, such as top_skills or column_profile. Nothing is published."""
+    if name not in REPORTS:
+        raise LookupError(f"There is no report named {name}. Choose from: {', '.join(REPORTS)}")
+    return REPORTS[name](read_wide(spark, target))
+
+
+def reconcile(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """List the keys on which the wide table and its source disagree, and how."""
+    states = compare_with_source(read_source(spark, source), read_wide(spark, target))
+    return states.where(F.col("state") != "in_sync")
+
 
 def verify_integrity(spark: SparkSession, target: str, stop_words: Collection[str]) -> DataFrame:
     """Run the five pass, warn or fail checks that should follow a restore."""

@@ -14,7 +14,7 @@ from dossier import schema
 from dossier.functions.measures import time_literal
 from dossier.operators.embedding import hashed_embedding
 from dossier.operators.merge import with_keys
-from dossier.operators.queue import pending_jobs
+from dossier.operators.queue import COMPLETED, FAILED, pending_jobs
 from dossier.operators.skew import lookup_join, measure
 from dossier.schema import KEY
 from dossier.session import utc_now
@@ -51,11 +51,11 @@ def work_off_queue(
     vectors = store.append(VECTORS, embedded, merge=_newest)
 
     found = lookup_join(pending, measure(vectors.select("profile_id", "run")), ["profile_id"], "left", ["job_id"])
-    status = F.when(F.isnotnull("run"), "completed").otherwise("failed").alias("status")
+    status = F.when(F.isnotnull("run"), COMPLETED).otherwise(FAILED).alias("status")
     closed = store.append(
         CLOSED_JOBS, found.select("job_id", "profile_id", status, "created_at", moment.alias("updated_at"))
     )
-    message = F.when(F.col("status") == "completed", "Vector stored").otherwise("Profile not found")
+    message = F.when(F.col("status") == COMPLETED, "Vector stored").otherwise("Profile not found")
     store.append(WORKER_LOG, closed.select("job_id", message.alias("message"), moment.alias("created_at")))
     store.publish()
 

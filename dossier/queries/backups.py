@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dossier.operators import quality
 from dossier.operators.catalog import BackupTables
 from dossier.operators.reconcile import compare_with_backup
 from dossier.plans import backups
@@ -68,6 +69,12 @@ def backup_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return _given(spark, data_dir).listing()
 
 
+def backup_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, defects and latest update of every backup, to pick a sound one before a restore rather than after it."""
+    given = _given(spark, data_dir)
+    return quality.backup_health(given.entries(), given.rows)
+
+
 def backup_cleanup(
     spark: SparkSession, data_dir: str, today: date = EXPORTED_AT.date(), days_to_keep: int = 30
 ) -> DataFrame:

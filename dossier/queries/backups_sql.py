@@ -32,6 +32,12 @@ SELECT * FROM synced"""
 BACKUP_LIST = f"""WITH {_BACKUPS}
 SELECT *, row_number() OVER (ORDER BY table_name DESC)::INTEGER AS position FROM backups"""
 
+BACKUP_HEALTH = f"""WITH {_BACKUPS}
+SELECT table_name, record_count AS total_profiles, record_count - count(DISTINCT original_id) AS duplicates,
+       count(backup_name) FILTER (coalesce(full_name, '') = '') AS missing_essential,
+       count(backup_name) FILTER (full_json IS NULL) AS missing_document, max(last_updated) AS latest_update
+FROM backups LEFT JOIN profile_backups ON backup_name = table_name GROUP BY table_name, record_count"""
+
 BACKUP_CLEANUP = rf"""WITH {_BACKUPS}
 SELECT table_name,
        try_strptime(regexp_extract(table_name, 'backup_(\d{{4}}_\d\d_\d\d)', 1), '%Y_%m_%d')::DATE AS backup_date,

@@ -77,6 +77,11 @@ def cdc_label_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.label_moves(changes_of(spark, data_dir), rows_of(spark, data_dir))
 
 
+def cdc_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inserts that meet a row, and updates and deletes that meet none: the traces of changes that got lost."""
+    return history.conflicts(changes_of(spark, data_dir), rows_of(spark, data_dir))
+
+
 def profile_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each synced version of a profile with the time it was current, to answer what the table said when."""
     return history.versions(changes_of(spark, data_dir))

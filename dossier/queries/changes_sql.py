@@ -64,6 +64,15 @@ SELECT earlier.label AS old_label, later.label AS new_label, count(*) AS moves,
        count(*) FILTER (earlier.full_json = later.full_json) AS label_only_moves
 FROM updates WHERE earlier.label IS DISTINCT FROM later.label GROUP BY ALL"""
 
+CDC_CONFLICTS = f"""WITH {FEED},
+met AS (
+    SELECT seq, original_id, op, lag(seq) OVER history AS previous_seq,
+           coalesce(lag(op) OVER history <> 'DELETE',
+                    EXISTS (FROM profiles_flat f WHERE f.original_id = e.original_id)) AS had_row
+    FROM effective e WINDOW history AS (PARTITION BY original_id ORDER BY seq))
+SELECT seq, original_id, op, if(had_row, 'row_exists', 'row_missing') AS conflict, previous_seq
+FROM met WHERE (op = 'INSERT' AND had_row) OR (op <> 'INSERT' AND NOT had_row)"""
+
 PROFILE_VERSIONS = f"""WITH {FEED}
 SELECT original_id, seq, current_company, current_title_from_workexp, label, changed_at AS valid_from,
        lead(changed_at) OVER history AS valid_to, lead(if(op = 'DELETE', 'deletion', 'update')) OVER history AS ended_by

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dossier.operators.queue import audit_log, backlog
+from dossier.operators.queue import audit_log, backlog, vector_gaps
 from dossier.plans.vectorize import work_off_queue
 from dossier.queries.workspace import EXPORTED_AT, rows_of
 from dossier.session import scratch_folder
@@ -20,6 +20,11 @@ def queue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog(read_table(spark, data_dir, "vector_jobs"), rows_of(spark, data_dir))
 
 
+def queue_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles that need a new vector but have no open job, so that working off the queue would leave them out."""
+    return vector_gaps(read_table(spark, data_dir, "vector_jobs"), rows_of(spark, data_dir))
+
+
 def queue_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs that weren't logged exactly once when queued, and log rows that name an unknown job."""
     return audit_log(read_table(spark, data_dir, "vector_jobs"), read_table(spark, data_dir, "vector_logs"))

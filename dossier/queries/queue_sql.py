@@ -7,6 +7,21 @@ SELECT profile_id, count(*) OVER (PARTITION BY profile_id) AS pending_jobs,
 FROM vector_jobs WHERE status = 'pending' AND profile_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY profile_id ORDER BY created_at NULLS LAST, job_id) = 1"""
 
+QUEUE_GAPS = """WITH
+judged AS (
+    SELECT original_id, last_updated,
+           EXISTS (FROM vector_jobs WHERE profile_id = original_id) AS was_queued,
+           EXISTS (FROM vector_jobs WHERE profile_id = original_id AND status = 'completed') AS was_completed,
+           (SELECT max(j.created_at) FROM vector_jobs j
+            WHERE profile_id = original_id AND status = 'completed') AS embedded_as_of
+    FROM profiles_flat
+    WHERE original_id IS NOT NULL
+      AND NOT EXISTS (FROM vector_jobs WHERE profile_id = original_id AND status IN ('pending', 'processing')))
+SELECT original_id,
+       CASE WHEN was_completed THEN 'outdated' WHEN was_queued THEN 'never_completed' ELSE 'never_queued' END AS gap,
+       last_updated, embedded_as_of
+FROM judged WHERE NOT was_completed OR embedded_as_of < last_updated"""
+
 QUEUE_LOG_AUDIT = """WITH
 counted AS (
     SELECT coalesce(j.job_id, l.job_id) AS job_id, j.job_id IS NULL AS is_unknown, profile_id,

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dossier.operators.skew import spread
 from dossier.plans.maintenance import adopt
 from dossier.session import scratch_folder
 from dossier.sources.inputs import read_table, table_location
@@ -39,5 +40,5 @@ def working_table(spark: SparkSession, data_dir: str) -> str:
 def landing_folder(spark: SparkSession, data_dir: str, name: str) -> str:
     """The location of a new landing folder with the files that the named table holds."""
     location = scratch_folder(spark, "landing")
-    LandingFolder(spark, location).deliver(read_table(spark, data_dir, name))
+    LandingFolder(spark, location).deliver(spread(read_table(spark, data_dir, name)))
     return location

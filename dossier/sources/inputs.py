@@ -1,7 +1,8 @@
-"""Read input tables from Parquet, always with a declared schema."""
+"""Read input tables from Parquet or from a catalog, always with a declared schema."""
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from dossier import schema
 
@@ -22,20 +23,31 @@ SCHEMAS = {
 
 MAX_STOP_WORDS = 100_000
 
+# Words that Spark's English stop list has, besides contractions, beyond the classic one of full-text search.
+_SEARCHABLE_WORDS = frozenset({"cannot", "could", "ought", "would"})
+
 
 def table_location(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named input table."""
     return f"{data_dir}/{name}.parquet"
 
 
-def read_parquet(spark: SparkSession, location: str, columns: str) -> DataFrame:
-    """Read the declared columns by name; any that the files lack are null."""
+def catalog_name(location: str) -> str | None:
+    """The catalog table that a location of the form ``table:NAME`` stands for; None for a path."""
+    scheme, _, name = str(location).partition(":")
+    return name if scheme == "table" else None
+
+
+def read_input(spark: SparkSession, location: str, columns: str) -> DataFrame:
+    """Read the declared columns of Parquet files or a catalog table by name; any that are lacking are null."""
+    if name := catalog_name(location):
+        return spark.table(name).to(StructType.fromDDL(columns))
     return spark.read.schema(columns).parquet(str(location))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the input tables of a data folder."""
-    return read_parquet(spark, table_location(data_dir, name), SCHEMAS[name])
+    return read_input(spark, table_location(data_dir, name), SCHEMAS[name])
 
 
 def empty_frame(spark: SparkSession, columns: str) -> DataFrame:
@@ -45,15 +57,16 @@ def empty_frame(spark: SparkSession, columns: str) -> DataFrame:
 
 def read_stop_words(spark: SparkSession, location: str) -> frozenset[str]:
     """Load a language's stop list. It is sent along with every task, so a table too long to be one is refused."""
-    listed = spark.read.schema(schema.STOP_WORDS).parquet(str(location)).take(MAX_STOP_WORDS + 1)
+    listed = read_input(spark, location, schema.STOP_WORDS).take(MAX_STOP_WORDS + 1)
     if len(listed) > MAX_STOP_WORDS:
         raise ValueError(f"{location} holds more than {MAX_STOP_WORDS} words, too many for a stop list.")
     return frozenset(row.word for row in listed)
 
 
 def english_stop_words() -> frozenset[str]:
-    """The English stop list that comes with Spark."""
-    return frozenset(StopWordsRemover.loadDefaultStopWords("english"))
+    """The classic English stop list of 127 words, taken from the longer one that comes with Spark."""
+    listed = StopWordsRemover.loadDefaultStopWords("english")
+    return frozenset(filter(str.isalpha, listed)) - _SEARCHABLE_WORDS
 
 
 def stop_words_of(spark: SparkSession, data_dir: str) -> frozenset[str]:

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dossier import schema
 from dossier.operators.skew import spread
-from dossier.sources.inputs import read_parquet
+from dossier.sources.inputs import read_input
 from dossier.sources.store import Store, is_published
 
 PROFILES = "profiles"
 
 
 def read_source(spark: SparkSession, location: str) -> DataFrame:
-    """Rows of ``id``, ``profile`` and ``label``, from plain Parquet or as the ingest of dump files published them."""
+    """Rows of ``id``, ``profile`` and ``label``, from an input table or as the ingest of dumps published them."""
     if not is_published(spark, location):
-        return spread(read_parquet(spark, location, schema.SOURCE))
+        return spread(read_input(spark, location, schema.SOURCE))
     store = Store(spark, location)
     if not store.has(PROFILES):
         raise LookupError(f"{location} holds no source table.")
@@ -22,4 +22,4 @@ def read_source(spark: SparkSession, location: str) -> DataFrame:
 
 def read_changes(spark: SparkSession, location: str) -> DataFrame:
     """All changes of a feed at once."""
-    return spread(read_parquet(spark, location, schema.CHANGES))
+    return spread(read_input(spark, location, schema.CHANGES))

@@ -14,7 +14,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from dossier.sources.folders import Folder, lies_in
-from dossier.sources.inputs import empty_frame
+from dossier.sources.inputs import catalog_name, empty_frame
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +35,8 @@ class Store:
     parquet_options = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
 
     def __init__(self, spark: SparkSession, location: str):
+        if catalog_name(location):
+            raise ValueError(f"{location} is a catalog table, which can only be read. Name a folder instead.")
         self.spark = spark
         self.folder = Folder(spark, location)
         self.version = self._newest_version()
@@ -148,8 +150,8 @@ class Store:
 
 
 def is_published(spark: SparkSession, location: str) -> bool:
-    """Whether a location holds a store rather than plain files."""
-    return Folder(spark, location).exists(VERSIONS_FOLDER)
+    """Whether a location holds a store rather than plain files or a catalog table."""
+    return not catalog_name(location) and Folder(spark, location).exists(VERSIONS_FOLDER)
 
 
 def _version_file(version: int) -> str:

@@ -12,7 +12,7 @@ from dossier.operators.changes import newer_than
 from dossier.operators.merge import upserted_rows, without_keys
 from dossier.schema import KEY, ORIGIN, ORIGIN_COLUMNS, SEARCH_VECTOR, STORED, WIDE
 from dossier.sources.folders import Folder
-from dossier.sources.inputs import read_parquet
+from dossier.sources.inputs import read_input
 from dossier.sources.store import Store, is_published
 
 ROWS, BARE_ROWS, LAYERS, APPLIED = "rows", "bare_rows", "layers", "applied"
@@ -106,10 +106,10 @@ class WideTable(Store):
 
 
 def read_wide(spark: SparkSession, location: str) -> DataFrame:
-    """Read a wide table, be it a published one or plain Parquet."""
+    """Read a wide table, be it a published one, plain Parquet or a catalog table."""
     if is_published(spark, location):
         return WideTable(spark, location).rows()
-    return read_parquet(spark, location, WIDE)
+    return read_input(spark, location, WIDE)
 
 
 def merge_layers(layers: DataFrame) -> DataFrame:

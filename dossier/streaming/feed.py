@@ -10,12 +10,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dossier import schema
 from dossier.operators.changes import BEFORE_ALL_CHANGES, first_seq
 from dossier.operators.skew import spread
 from dossier.session import overridden
 from dossier.sources.folders import Folder
+from dossier.sources.inputs import catalog_name
 
 # Spark's file source passes over files that are older than this, by a week unless told otherwise.
 _ANY_AGE = "36500d"
@@ -43,11 +45,13 @@ class Pace:
 
 
 def read_feed(spark: SparkSession, feed: str, pace: Pace) -> DataFrame:
-    """Stream the changes in a folder of Parquet files, or in a single file, which Spark only accepts as a pattern."""
+    """Stream the changes in a catalog table, a folder of Parquet files or one file, which Spark takes as a pattern."""
+    reader = spark.readStream.options(**pace.source_options())
+    if table := catalog_name(feed):
+        return reader.table(table).to(StructType.fromDDL(schema.CHANGES))
     folder = Folder(spark, feed)
     parent, _, name = folder.location().rpartition("/")
-    location = f"{parent}/{{{name}}}" if folder.is_file() else folder.location()
-    return spark.readStream.schema(schema.CHANGES).options(**pace.source_options()).parquet(location)
+    return reader.schema(schema.CHANGES).parquet(f"{parent}/{{{name}}}" if folder.is_file() else folder.location())
 
 
 def follow(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, pace: Pace) -> None:

@@ -37,6 +37,7 @@ def test_life_of_a_table(spark, dossier, given, data_dirs, tmp_path):
     assert "Software ENGINEERS" in dossier("find", **table, column="current_title", text="WARE engineers")
     assert "profiles_flat_backup_2025_03_15_00_00_00" in dossier("backup", **table, **vault, now="2025-03-15")
     dossier("apply-edits", **table, edits=given["profile_edits"], stop_words=given["stop_words"])
+    assert "full_json" in dossier("diff-backup", **table, **vault, name="profiles_flat_backup_2025_03_15_00_00_00")
 
     assert "Restore refused" in dossier("restore", status=1, **table, **vault, name="nothing")
     assert "Emergency restore completed" in dossier("emergency-restore", **table, **vault)
@@ -71,6 +72,26 @@ def test_queued_jobs_reach_the_worker(dossier, given, target, tmp_path):
     assert "completed" in dossier("vectorize", queue=tmp_path / "queue", target=target, destination=tmp_path / "out")
 
 
+def test_reports_and_sql_run_on_a_published_table(dossier, given, target):
+    assert "distinct_count" in dossier("report", name="column_profile", target=target)
+    assert "top_skills" in dossier("report", status=1, name="best_skills", target=target)
+    disagreements = dossier("reconcile", source=given["profiles"], target=target, preview=1000)
+    assert "orphan" in disagreements and "in_sync" not in disagreements
+    statement = "SELECT current_title FROM profiles_flat WHERE matches(search_vector, 'engineer')"
+    assert "Software ENGINEERS" in dossier("sql", statement=statement, target=target)
+
+
+def test_inputs_may_be_catalog_tables(spark, dossier, given, data_dirs, tmp_path):
+    source = spark.read.parquet(given["profiles"])
+    source.selectExpr("label", "1 AS unknown", "profile", "id").write.saveAsTable("crawled")
+    spark.read.parquet(given["profile_changes"]).drop("logged_at").write.saveAsTable("crawled_changes")
+    dossier("go-live", source="table:crawled", feed="table:crawled_changes", target=tmp_path / "wide")
+
+    expected = only(run_sql(changes_sql.LOAD_THEN_SYNC, data_dirs["awkward"])[-1], *TEXT_COLUMNS)
+    assert_same_rows(dicts(read_wide(spark, str(tmp_path / "wide")).select(*TEXT_COLUMNS)), expected)
+    assert "can only be read" in dossier("rebuild", status=1, source="table:crawled", target="table:wide")
+
+
 def test_a_query_is_written_out(spark, dossier, data_dirs, tmp_path):
     dossier("query", name="top_locations", data_dir=data_dirs["sample"], output=tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 15

@@ -174,6 +174,7 @@ def test_dump_ingest_takes_no_file_twice_and_feeds_a_load(spark, tmp_path):
     elements = [model.dump_elements(file) for file in dumps]
     assert store.read(exchange.PROFILES).count() == sum(len(listed or []) for listed in elements)
     assert store.read(exchange.REFUSED_FILES).count() == elements.count(None)
+    assert_same_rows(dicts(store.read(exchange.SEEN_FILES)), only(dumps, "file_name"))
 
     loaded = load.rebuild(spark, destination, str(tmp_path / "wide"), STOP_WORDS)
     assert set(by_key(loaded)) == {element["original_id"] for element in model.newest_from_dumps(dumps)}
