@@ -6,7 +6,9 @@ from collections.abc import Collection, Iterator
 
 from dossier.functions.stemmer import stem
 
-_ESCAPES = re.compile(r'(?:\\u[0-9a-fA-F]{4}|\\["\\/bfnrt])+')
+# A run of JSON escapes. Spelling out the first one lets the search skip from backslash to backslash.
+_ESCAPE = r'\\(?:u[0-9a-fA-F]{4}|["\\/bfnrt])'
+_ESCAPES = re.compile(f"{_ESCAPE}(?:{_ESCAPE})*")
 _ALPHANUMERIC_RUN = re.compile(r"[^\W_]+")
 
 # The token kinds of the full grammar; at each place the first that fits wins. The length bounds are those of
@@ -37,7 +39,8 @@ def lexeme_of(word: str, stop_words: Collection[str]) -> str | None:
     word = word.lower()
     if word in stop_words:
         return None
-    return word if any(map(str.isdecimal, word)) else stem(word)
+    has_digit = not word.isalpha() and any(map(str.isdecimal, word))
+    return word if has_digit else stem(word)
 
 
 def plain_words(text: str) -> Iterator[str]:
