@@ -75,15 +75,21 @@ def net_changes(effective: DataFrame, carry: Sequence[str] = ("profile", "label"
 
     As an aggregate, this reduces a key that changes very often in the map tasks. ``deleted`` says that the key ends
     up deleted, and ``recreated`` that it was deleted at some point, so that a stored row's ``created_at`` is void.
+    The row then dates from the insert that followed the deletion or, without one, from its last write.
     """
-    recreated = F.bool_or(deletes())
-    fresh_start = F.max(F.when(F.col("op").isin("INSERT", "DELETE"), F.col("changed_at")))
+    inserts_at, deletes_at = (F.when(F.col("op") == op, F.col("seq")) for op in ("INSERT", "DELETE"))
+    recreated, last_updated = F.max(deletes_at).isNotNull(), F.max_by("changed_at", "seq")
+    created_at = (
+        F.when(~recreated, F.min("changed_at"))
+        .when(F.max(inserts_at) > F.max(deletes_at), F.max_by("changed_at", inserts_at))
+        .otherwise(last_updated)
+    )
     return effective.groupBy(KEY).agg(
         F.max("seq").alias("last_seq"),
         F.max_by(deletes(), "seq").alias("deleted"),
         recreated.alias("recreated"),
-        F.when(recreated, fresh_start).otherwise(F.min("changed_at")).alias("created_at"),
-        F.max_by("changed_at", "seq").alias("last_updated"),
+        created_at.alias("created_at"),
+        last_updated.alias("last_updated"),
         *(F.max_by(F.when(~deletes(), F.col(name)), "seq").alias(name) for name in carry),
     )
 

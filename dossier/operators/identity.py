@@ -8,7 +8,7 @@ from dossier.operators.changes import deletes, latest_first
 from dossier.operators.flatten import flatten
 from dossier.operators.graph import connected_components, follow_to_roots
 from dossier.operators.screening import usable_rows
-from dossier.operators.skew import lookup_join, materialize, with_preceding
+from dossier.operators.skew import lookup_join, materialize, own_split, with_preceding
 from dossier.schema import KEY
 
 
@@ -49,7 +49,7 @@ def identity_clusters(source: DataFrame) -> DataFrame:
     with_mark = marked.where(F.isnotnull("mark"))
     extremes = with_mark.groupBy("mark").agg(F.min(KEY).alias("target"), F.max(KEY).alias("greatest"))
     shared = materialize(extremes.where(F.col("target") != F.col("greatest")).drop("greatest"))
-    tied = lookup_join(with_mark, shared, ["mark"], "inner", spread_by=[KEY])
+    tied = lookup_join(with_mark, shared, ["mark"], "inner", spread_by=[KEY, own_split()])
     links = tied.select(F.col(KEY).alias("node"), "target")
 
     followers = connected_components(links).withColumnsRenamed({"node": KEY, "target": "cluster_id"})

@@ -9,7 +9,7 @@ meet patterns on the pieces they contain, and only those pairs are checked with
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dossier.operators.skew import lookup_join, measure
+from dossier.operators.skew import lookup_join, measure, own_split
 from dossier.schema import KEY
 
 # The column that each kind of wildcard request searches.
@@ -49,7 +49,7 @@ def _joined_on_anchors(values: DataFrame, patterns: DataFrame) -> DataFrame:
         "anchor", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), *pieces)))
     )
     anchored = measure(patterns.withColumn("anchor", _anchor(F.col("pattern"))))
-    candidates = lookup_join(offered, anchored, ["kind", "anchor"], "inner", spread_by=[KEY, "value"])
+    candidates = lookup_join(offered, anchored, ["kind", "anchor"], "inner", spread_by=[KEY, "value", own_split()])
     return candidates.where(F.like("value", "pattern")).select("request_id", KEY)
 
 

@@ -12,7 +12,7 @@ from dossier.functions.documents import member, with_document
 from dossier.functions.measures import percentage
 from dossier.operators.flatten import flatten
 from dossier.operators.screening import has_content, is_usable, rejected_rows, resolve_keys, screen
-from dossier.operators.skew import lookup_join, materialize
+from dossier.operators.skew import lookup_join, materialize, own_split
 from dossier.schema import KEY
 
 # The columns of the completeness overview, by the name under which it reports them.
@@ -106,7 +106,7 @@ def missing_rows(source: DataFrame, rows: DataFrame) -> DataFrame:
         missing = named(keyed.join(missing_keys.for_join(), KEY, "left_semi"))
     else:
         names = materialize(named(keyed)).frame
-        missing = lookup_join(names, missing_keys, [KEY], "left_semi", spread_by=[F.spark_partition_id()])
+        missing = lookup_join(names, missing_keys, [KEY], "left_semi", spread_by=[own_split()])
     return missing.select(F.col(KEY).alias("missing_original_id"), "profile_name")
 
 

@@ -116,6 +116,11 @@ def _pieces(on: Sequence[str], hot: dict[int, list[int]]) -> Column:
     return F.coalesce(*(F.when(key_hash.isin(hashes), pieces) for pieces, hashes in hot.items()), F.lit(1))
 
 
+def own_split() -> Column:
+    """The split that a row is read from, also on a retry. Spark pushes no later filter past it."""
+    return F.spark_partition_id()
+
+
 def lookup_join(
     rows: DataFrame, table: Measured, on: Sequence[str], how: str, spread_by: Sequence[Column | str]
 ) -> DataFrame:
@@ -123,6 +128,7 @@ def lookup_join(
 
     A small table is broadcast. Otherwise each side is shuffled once: the rows of a hot key are salted by
     ``spread_by`` and its table rows are copied to every salt, while all other keys are joined as they are.
+    Where rows may be exact copies, add ``own_split()`` to ``spread_by``.
     """
     hot = {} if table.fits_broadcast else hot_keys(rows, on)
     if not hot:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dossier.functions.documents import json_type, member, with_document
 from dossier.functions.measures import fingerprint, seconds_between, time_literal
-from dossier.operators.skew import lookup_join, materialize, top_per_group
+from dossier.operators.skew import lookup_join, materialize, own_split, top_per_group
 from dossier.schema import KEY, TEXT_COLUMNS
 
 CATEGORY_COLUMNS = ("current_title", "location", "gender", "current_company", "label")
@@ -59,14 +59,14 @@ def column_top_values(rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS, li
     leaders = top_per_group(counts, "column_name", [F.desc("frequency")], limit)
     bar_per_column = F.broadcast(leaders.groupBy("column_name").agg(F.min("frequency").alias("bar")))
     contenders = materialize(counts.join(bar_per_column, "column_name").where(F.col("frequency") >= F.col("bar")))
-    spelled_out = lookup_join(cells, contenders, ["column_name", "mark"], "inner", spread_by=["row_key"])
+    spelled_out = lookup_join(cells, contenders, ["column_name", "mark"], "inner", spread_by=["row_key", own_split()])
     values = spelled_out.select("column_name", "value", "frequency").distinct()
     top = top_per_group(values, "column_name", [F.desc("frequency"), "value"], limit)
     return top.select("column_name", "position", "value", "frequency")
 
 
 def _sketch_groups(rows: DataFrame) -> GroupedData:
-    return rows.withColumn("sketch_group", F.spark_partition_id() % SKETCH_GROUPS).groupBy("sketch_group")
+    return rows.withColumn("sketch_group", own_split() % SKETCH_GROUPS).groupBy("sketch_group")
 
 
 def approximate_column_profile(rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:

@@ -17,7 +17,7 @@ from dossier.operators.changes import (
 from dossier.operators.flatten import flatten
 from dossier.operators.merge import upserted_rows, without_keys
 from dossier.operators.search import with_search_vectors
-from dossier.operators.skew import measure
+from dossier.operators.skew import measure, own_split
 from dossier.sources.profiles import read_changes
 from dossier.sources.wide_table import REJECTED_CHANGES, WideTable
 
@@ -46,7 +46,7 @@ def merge_changes(table: WideTable, base: DataFrame, changes: DataFrame, stop_wo
     tallies = table.remember(table.unapplied(change_tallies(effective), since))
 
     written = flatten(upserted_rows(writes, base)).drop("deleted", "recreated", "action")
-    untouched = with_search_vectors(without_keys(base, tallies, [F.spark_partition_id()]), stop_words)
+    untouched = with_search_vectors(without_keys(base, tallies, [own_split()]), stop_words)
     table.rewrite(untouched.unionByName(with_search_vectors(written, stop_words), allowMissingColumns=True))
     return tallies
 

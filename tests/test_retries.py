@@ -3,7 +3,7 @@
 import pytest
 from pyspark import TaskContext
 
-from dossier.operators import history, identity
+from dossier.operators import history, identity, skew
 from dossier.plans.catch_up import merge_changes
 from dossier.schema import TEXT_COLUMNS
 from dossier.session import overridden
@@ -44,6 +44,13 @@ def test_operators_that_write_their_steps(spark, flaky, operator, table):
     assert_same_rows(dicts(operator(flaky(table))), dicts(operator(frame_of(spark, table, awkward.TABLES[table]))))
 
 
+def test_a_salted_join(spark, flaky, nothing_is_small):
+    changes, keys = (frame_of(spark, table, awkward.TABLES[table]) for table in ("profile_changes", "profiles"))
+    table = skew.measure(keys.groupBy("id").count())
+    joined = skew.lookup_join(flaky("profile_changes"), table, ["id"], "left", spread_by=[skew.own_split()])
+    assert_same_rows(dicts(joined), dicts(changes.join(table.frame, "id", "left")))
+
+
 def test_delivery_of_files(spark, flaky, tmp_path):
     landing = LandingFolder(spark, tmp_path)
     landing.deliver(flaky("csv_files"))

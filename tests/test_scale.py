@@ -49,7 +49,7 @@ def test_copies_of_a_row_and_null_keys_are_spread_in_a_join(spark, nothing_is_sm
     entries = [(7, "a"), (7, "b"), (12, "c"), (None, "d")]
     table = skew.measure(spark.createDataFrame(entries, "key bigint, found string"))
     with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = skew.lookup_join(rows, table, ["key"], how, spread_by=[F.spark_partition_id()])
+        joined = skew.lookup_join(rows, table, ["key"], how, spread_by=[skew.own_split()])
         assert Counter(joined.collect()) == Counter(rows.join(table.frame, "key", how).collect())
         assert largest_partition(joined) < joined.count() / 2
 

@@ -174,3 +174,18 @@ def test_times_and_deletions_hold_across_batches(spark, tmp_path, monkeypatch, f
         "reborn": (day(8), day(9)),
         "new": (day(5), day(10)),
     }
+
+
+def test_a_row_deleted_and_written_again_in_one_batch_dates_from_after_the_deletion(spark, tmp_path):
+    histories = {
+        "inserted": [(1, "UPDATE"), (3, "DELETE"), (5, "INSERT"), (7, "UPDATE")],
+        "only updated": [(2, "INSERT"), (4, "DELETE"), (6, "UPDATE")],
+    }
+    changes = [
+        {"seq": seq, "op": op, "id": key, "profile": "[]", "changed_at": day(seq)}
+        for key, history in histories.items()
+        for seq, op in history
+    ]
+    feed = write_parquet(tmp_path / "feed.parquet", "profile_changes", changes)
+    rows = sync.sync(spark, feed, str(tmp_path / "wide"), STOP_WORDS)
+    assert {key: row["created_at"] for key, row in by_key(rows).items()} == {"inserted": day(5), "only updated": day(6)}
