@@ -98,7 +98,7 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, list[int]]:
     """
     share = min(1.0, _SAMPLED_PER_HOT_KEY / MIN_HOT_ROWS)
     counts = rows.select(_key_hash(on).alias("key_hash")).sample(share, seed=0).groupBy("key_hash").count()
-    piece = F.greatest(counts.agg(F.sum("count")).scalar() / (4 * _task_count(rows)), F.lit(share * MIN_HOT_ROWS))
+    piece = F.greatest(counts.agg(F.sum("count")).scalar() / (4 * task_count(rows)), F.lit(share * MIN_HOT_ROWS))
     sized = counts.select("key_hash", F.ceil(F.col("count") / piece).alias("pieces"))
     hot = {}
     for key_hash, pieces in sized.where(F.col("pieces") > 1).collect():
@@ -161,7 +161,7 @@ def with_preceding(events: Measured, value: str, name: str, key: str, order: Col
 
 def _with_spans(rows: DataFrame, is_hot: Column, row_count: int) -> DataFrame:
     """Any cuts give the same result, and even ones balance the tasks, so a sample is enough to choose them."""
-    spans = 4 * _task_count(rows)
+    spans = 4 * task_count(rows)
     sample = rows.where(is_hot).select("rank").sample(min(1.0, _SAMPLED_PER_SPAN * spans / row_count), seed=0)
     cuts = sample.approxQuantile("rank", [at / spans for at in range(1, spans)], 0.25 / spans)
     bucketizer = Bucketizer(splits=sorted({float("-inf"), 0.0, *cuts, float("inf")}), inputCol="rank", outputCol="span")
@@ -184,5 +184,6 @@ def top_per_group(counts: DataFrame, group: str, order: Sequence[Column | str],
     return counts.withColumn("position", position).where(F.col("position") <= limit)
 
 
-def _task_count(rows: DataFrame) -> int:
+def task_count(rows: DataFrame) -> int:
+    """The number of tasks that the session shuffles to."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

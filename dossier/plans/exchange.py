@@ -18,9 +18,10 @@ from dossier.plans.maintenance import write_layer
 from dossier.schema import KEY, SEARCH_VECTOR, VALUE_COLUMNS, WIDE
 from dossier.session import cached, concurrently, utc_now
 from dossier.sources.csv_files import parse_csv_files, refusals, write_csv
-from dossier.sources.dumps import is_bad_file, split_dumps
+from dossier.sources.dumps import all_or_nothing, is_bad_file, split_dumps
 from dossier.sources.json_files import write_json
 from dossier.sources.landing import LandingFolder
+from dossier.sources.large_files import CSV_RECORDS, JSON_ELEMENTS
 from dossier.sources.profiles import PROFILES
 from dossier.sources.store import Store
 from dossier.sources.wide_table import WideTable, read_wide
@@ -61,11 +62,12 @@ def current_export(spark: SparkSession, destination: str) -> str:
 def ingest_dumps(spark: SparkSession, landing: str, destination: str) -> Store:
     """Add the documents of new dump files to the source table ``profiles``, and bad files to ``refused_files``."""
     store = Store(spark, destination)
-    files = LandingFolder(spark, landing).files(known=seen_files(store))
-    with cached(split_dumps(files)) as elements:
+    files = LandingFolder(spark, landing).files(seen_files(store), JSON_ELEMENTS)
+    with cached(split_dumps(files)) as split:
+        elements = all_or_nothing(split)
         store.append(PROFILES, elements.where(~is_bad_file()))
         refused = elements.where(is_bad_file()).select("file_name", "label", F.lit("bad_file").alias("reason"))
-        concurrently(spark, lambda: store.append(REFUSED_FILES, refused), lambda: mark_seen(store, files))
+        concurrently(spark, lambda: store.append(REFUSED_FILES, refused), lambda: mark_seen(store, split))
     store.publish()
     return store
 
@@ -73,7 +75,7 @@ def ingest_dumps(spark: SparkSession, landing: str, destination: str) -> Store:
 def import_csv(spark: SparkSession, landing: str, destination: str, stop_words: Collection[str]) -> Store:
     """Add the records of new CSV files to the table ``rows``. A file with any fault goes to ``refused_files`` whole."""
     store = Store(spark, destination)
-    files = LandingFolder(spark, landing).files(known=seen_files(store))
+    files = LandingFolder(spark, landing).files(seen_files(store), CSV_RECORDS)
     with cached(parse_csv_files(files)) as records:
         refused = measure(store.append(REFUSED_FILES, refusals(records)).select("file_name"))
         body = records.where(F.col("position") > 0).drop("problem")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dossier.functions.documents import DOCUMENT, with_document
 from dossier.schema import KEY, TIME_COLUMNS, WIDE, WIDE_COLUMNS
+from dossier.sources.large_files import records_before
 
 _DIALECT = {
     "header": "true",
@@ -49,8 +50,8 @@ def read_csv(spark: SparkSession, folder: str) -> DataFrame:
 def parse_csv_files(files: DataFrame) -> DataFrame:
     """One row per record of each file's ``content``: ``position`` (0 is the header), the wide columns, ``problem``.
 
-    A file's own task only finds the record ends and reads the header. The records are dealt out across tasks
-    before they are parsed and checked.
+    The task that holds a file, or a piece of one, only finds the record ends and reads the header. The records are
+    dealt out across tasks before they are parsed and checked.
     """
     records = _split_records(files).repartition("file_name", "position").withColumn("fields", _fields(F.col("record")))
 
@@ -92,16 +93,20 @@ def _split_records(files: DataFrame) -> DataFrame:
     """Each raw ``record`` with its file's ``header``. A file with a ``header_problem`` gives just one empty record."""
     header = F.col("header")
     header_problem = (
-        F.when(header.isNull(), "empty_file")
+        F.when(F.isnull("records"), "unreadable_file")
+        .when(header.isNull(), "empty_file")
         .when(F.size(F.array_except(header, F.lit(list(WIDE_COLUMNS)))) > 0, "unknown_column")
         .when(F.size(F.array_distinct(header)) < F.size(header), "repeated_column")
     )
     wanted = F.when(F.isnull("header_problem"), F.col("records")).otherwise(F.array(F.lit("")))
+    skipped = F.greatest(records_before(files) - 1, F.lit(0)).alias("skipped")
+    position = F.when(F.col("offset") > 0, F.col("offset") + F.col("skipped")).otherwise(0).alias("position")
     return (
-        files.select("file_name", F.regexp_extract_all("content", F.lit(_RECORD), 0).alias("records"))
+        files.select("file_name", skipped, F.regexp_extract_all("content", F.lit(_RECORD), 0).alias("records"))
         .withColumn("header", _values(_fields(F.get("records", 0))))
         .withColumn("header_problem", header_problem)
-        .select("file_name", "header", "header_problem", F.posexplode(wanted).alias("position", "record"))
+        .select("file_name", "header", "header_problem", "skipped", F.posexplode(wanted).alias("offset", "record"))
+        .select("file_name", "header", "header_problem", position, "record")
     )
 
 

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dossier.functions.documents import JSON_SPACE, allow_repeated_members, is_strict_json, member_of, sealed
+from dossier.operators.skew import lookup_join, measure
+from dossier.sources.large_files import RECORDS_BEFORE, records_before
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -11,9 +13,9 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def split_dumps(files: DataFrame) -> DataFrame:
     """One source row ``(id, profile)`` per element of each file's ``content``, with ``position`` from 1.
 
-    A file that isn't one complete JSON value gives a single row at position 0; nothing of it is salvaged. Each
-    element is a variant of its own, since a whole file may exceed the size limit of one. The elements are dealt
-    out across tasks, so one huge file doesn't hold up the work on its documents.
+    Content that isn't one complete JSON value gives a single row at position 0; nothing of it is salvaged. An empty
+    array gives a single row without a position. Each element is a variant of its own, since a whole file may exceed
+    the size limit of one. The elements are dealt out across tasks, which evens out the sizes of the files.
     """
     allow_repeated_members(files.sparkSession)
     content, pair, element = F.col("content"), F.col("pair"), F.col("element")
@@ -22,18 +24,14 @@ def split_dumps(files: DataFrame) -> DataFrame:
     elements, seal = F.get(pair, 0), member_of(F.get(F.get(pair, 1), 0), as_type="bigint")
     is_sound = is_strict_json(as_array, seal) & (is_array | (F.size(elements) == 1))
     wanted = F.when(is_sound, elements).otherwise(F.array(F.lit(None)))
+    offset = F.col("offset")
+    position = F.when(element.isNotNull(), records_before(files) + offset + 1).when(offset.isNotNull(), 0)
     return (
         files.withColumn("pair", F.from_json(sealed(as_array), "array<array<variant>>", _STRICT_JSON))
-        .select("*", F.posexplode(wanted).alias("offset", "element"))
+        .select("*", F.posexplode_outer(wanted).alias("offset", "element"))
         .drop("content", "pair")
         .repartition("file_name", "offset")
-        .withColumns(
-            {
-                "position": F.when(element.isNull(), 0).otherwise(F.col("offset") + 1),
-                "id": member_of(element, "_id.$oid"),
-                "profile": F.to_json(element),
-            }
-        )
+        .withColumns({"position": position, "id": member_of(element, "_id.$oid"), "profile": F.to_json(element)})
         .drop("offset", "element")
     )
 
@@ -41,3 +39,13 @@ def split_dumps(files: DataFrame) -> DataFrame:
 def is_bad_file() -> Column:
     """Whether a row of ``split_dumps`` stands for a file that couldn't be read."""
     return F.col("position") == 0
+
+
+def all_or_nothing(elements: DataFrame) -> DataFrame:
+    """Where files were cut into pieces, let one bad piece make its whole file bad. ``elements`` is read repeatedly."""
+    if RECORDS_BEFORE not in elements.columns:
+        return elements
+    elements = elements.drop(RECORDS_BEFORE)
+    bad_files = elements.where(is_bad_file()).distinct()
+    sound = lookup_join(elements, measure(bad_files.select("file_name")), ["file_name"], "left_anti", ["position"])
+    return sound.unionByName(bad_files)

@@ -9,13 +9,13 @@ from collections.abc import Iterator
 from datetime import datetime
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dossier.functions.measures import time_literal
 from dossier.schema import DUMP_FILES
 from dossier.sources.inputs import empty_frame
+from dossier.sources.large_files import RECORDS_BEFORE, Layout, arrow_file_system, is_large, pieces
 from dossier.sources.store import Store
 
 FILES, DELIVERIES = "files", "deliveries"
@@ -45,34 +45,40 @@ class LandingFolder(Store):
         self.folder.create(FILES)
         _write_files(described.select("stored_as", F.col("content").cast("binary")), self.folder.uri(FILES))
 
-    def files(self, known: DataFrame | None = None) -> DataFrame:
+    def files(self, known: DataFrame | None = None, layout: Layout | None = None) -> DataFrame:
         """The ``file_name``, ``label``, ``landed_at`` and ``content`` of the files whose name isn't ``known``.
 
         Files older than the oldest of those aren't opened, so a rerun costs little however full the folder is.
+        Given their ``layout``, large files come as several pieces, each with the number of ``records_before`` it.
         """
         raw_files = self.spark.read.format("binaryFile").load(self.folder.location(FILES))
         if known is not None:
-            new = self._with_deliveries(raw_files).join(known, "file_name", "left_anti")
+            new = _unknown(self._with_deliveries(raw_files), known)
             oldest = new.agg(F.min(F.unix_micros("modificationTime"))).first()[0]
             raw_files = raw_files.where(F.col("modificationTime") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
-        return self.described(raw_files, known)
+        return self.described(raw_files, known, layout)
 
     def arrivals(self, options: dict[str, int | str]) -> DataFrame:
-        """The raw files as a stream; pass its micro-batches to ``described``."""
+        """The raw files as a stream, large ones unread; pass its micro-batches to ``described`` with a layout."""
         self.folder.create(FILES)
         reader = self.spark.readStream.format("binaryFile").schema(RAW_FILE_SCHEMA).options(**options)
-        return reader.load(self.folder.location(FILES))
+        raw_files = reader.load(self.folder.location(FILES))
+        unread = raw_files.where(is_large()).drop("content")
+        return raw_files.where(~is_large()).unionByName(unread, allowMissingColumns=True)
 
-    def described(self, raw_files: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    def described(self, raw_files: DataFrame, known: DataFrame | None, layout: Layout | None) -> DataFrame:
         """Raw files in the form that ``files`` gives. Content that isn't UTF-8 reads as null.
 
         Spark's file sources pass over empty files, so those are added from the deliveries table.
         """
-        content = F.try_validate_utf8(F.col("content").cast("string"))
-        filled = self._with_deliveries(raw_files).select(*_DESCRIPTION, content.alias("content"))
-        empty = self._deliveries().where("is_empty").select(*_DESCRIPTION, F.lit("").alias("content"))
-        files = filled.unionByName(empty)
-        return files if known is None else files.join(known, "file_name", "left_anti")
+        found = _unknown(self._with_deliveries(raw_files), known)
+        columns = [*_DESCRIPTION, F.try_validate_utf8(F.col("content").cast("string")).alias("content")]
+        files = _unknown(self._deliveries().where("is_empty"), known).select(*_DESCRIPTION, F.lit("").alias("content"))
+        if layout and raw_files.where(is_large()).count():
+            large = found.where(is_large()).select(*_DESCRIPTION, "stored_as", "length")
+            cut = pieces(large, self.folder.uri(FILES), layout).select(*columns, RECORDS_BEFORE)
+            files, found = files.unionByName(cut, allowMissingColumns=True), found.where(~is_large())
+        return files.unionByName(found.select(*columns), allowMissingColumns=True)
 
     def _deliveries(self) -> DataFrame:
         return self.read(DELIVERIES, DELIVERY_SCHEMA)
@@ -88,11 +94,15 @@ class LandingFolder(Store):
         )
 
 
+def _unknown(files: DataFrame, known: DataFrame | None) -> DataFrame:
+    return files if known is None else files.join(known, "file_name", "left_anti")
+
+
 def _write_files(files: DataFrame, folder_uri: str) -> None:
     """Each file appears whole, by a rename, and one that is there is left alone, so tasks can be retried."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, folder = FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
+        file_system, folder = arrow_file_system(folder_uri)
         draft = f"{folder}/.draft-{uuid.uuid4().hex}"
         for batch in batches:
             for name, content in zip(*batch.to_pydict().values()):

@@ -15,8 +15,9 @@ from dossier.plans.load import rebuild
 from dossier.plans.maintenance import write_layer
 from dossier.schema import KEY
 from dossier.session import cached, concurrently
-from dossier.sources.dumps import is_bad_file, split_dumps
+from dossier.sources.dumps import all_or_nothing, is_bad_file, split_dumps
 from dossier.sources.landing import LandingFolder
+from dossier.sources.large_files import JSON_ELEMENTS
 from dossier.sources.wide_table import WideTable
 from dossier.streaming.feed import Pace, follow, follow_feed
 
@@ -56,12 +57,13 @@ def watch_dumps(
     def apply(batch: DataFrame, _number: int) -> None:
         session = batch.sparkSession
         table = WideTable(session, target)
-        files = LandingFolder(session, landing).described(batch, known=seen_files(table))
-        with cached(screen(split_dumps(files)).drop(DOCUMENT)) as elements:
+        files = LandingFolder(session, landing).described(batch, seen_files(table), JSON_ELEMENTS)
+        with cached(screen(split_dumps(files)).drop(DOCUMENT)) as split:
+            elements = all_or_nothing(split).where(F.isnotnull("position"))
             table.append(REJECTED_ELEMENTS, _rejected_elements(elements))
             news = table.unapplied(_newest_elements(elements), earliest(elements, _place()), order="last_dump")
             rows = flatten(news)
-            concurrently(session, lambda: write_layer(table, rows, stop_words), lambda: mark_seen(table, elements))
+            concurrently(session, lambda: write_layer(table, rows, stop_words), lambda: mark_seen(table, split))
         table.publish()
 
     follow(LandingFolder(spark, landing).arrivals(pace.source_options()), apply, f"{target}/_checkpoints/dumps", pace)

@@ -11,6 +11,8 @@ import pytest
 from dossier.plans import exchange, load
 from dossier.queries import files
 from dossier.schema import TEXT_COLUMNS, WIDE_COLUMNS
+from dossier.session import overridden
+from dossier.sources import large_files
 from dossier.sources.csv_files import read_csv
 from dossier.sources.landing import LandingFolder
 from tests import awkward, model
@@ -184,3 +186,43 @@ def test_watched_folder_keeps_the_newest_document_of_each_key(spark, data_dir):
     result = files.dump_ingest_stream(spark, data_dir)
     expected = only(model.newest_from_dumps(load_table(data_dir, "profile_dumps")), *result.columns)
     assert_same_rows(by_value(dicts(result), "full_json"), by_value(expected, "full_json"))
+
+
+@pytest.mark.parametrize(("folder", "block_bytes"), [("sample", 1500), ("awkward", 7), ("fuzzed", 2)])
+@pytest.mark.parametrize(
+    "check",
+    [
+        test_csv_import_takes_each_file_whole_or_refuses_it,
+        test_dump_files_become_screened_source_rows,
+        test_watched_folder_keeps_the_newest_document_of_each_key,
+    ],
+    ids=["csv", "dumps", "watched dumps"],
+)
+def test_files_that_are_cut_into_pieces_give_the_same(
+    spark, data_dirs, fuzzed_dir, monkeypatch, check, folder, block_bytes
+):
+    monkeypatch.setattr(large_files, "BLOCK_BYTES", block_bytes)
+    with overridden(spark, {"spark.sql.sources.binaryFile.maxLength": block_bytes}):
+        check(spark, data_dirs.get(folder, fuzzed_dir))
+
+
+def test_a_dump_is_cut_between_its_elements_whatever_their_texts_hold(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_files, "BLOCK_BYTES", 1)
+    elements = ["\\", '\\\\",', {"],[": ["{", 1]}, [[], ","], '"', "é🙂"]
+    landing = LandingFolder(spark, tmp_path)
+    landing.deliver(frame_of(spark, "csv_files", [{"file_name": "dump", "content": json.dumps(elements)}]))
+    cut = landing.files(layout=large_files.JSON_ELEMENTS).collect()
+    assert {piece.records_before: json.loads(piece.content) for piece in cut} == {
+        at: [element] for at, element in enumerate(elements)
+    }
+
+
+def test_a_file_with_an_endless_record_is_refused_unread(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_files, "BLOCK_BYTES", 10)
+    monkeypatch.setattr(large_files, "MAX_PIECE_BYTES", 100)
+    # The stray quote is made up for the test.
+    endless = {"file_name": "endless", "content": 'label\nsound\n"stray\n' + "more\n" * 50}
+    LandingFolder(spark, tmp_path / "landing").deliver(frame_of(spark, "csv_files", [endless]))
+    store = exchange.import_csv(spark, str(tmp_path / "landing"), str(tmp_path / "imported"), STOP_WORDS)
+    assert [row.reason for row in store.read(exchange.REFUSED_FILES).collect()] == ["unreadable_file"]
+    assert store.read(exchange.IMPORTED_ROWS).isEmpty()
