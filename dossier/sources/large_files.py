@@ -19,12 +19,13 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dossier.operators.skew import task_count
+from dossier.operators.skew import materialize, task_count
 
 # This module travels inside the tasks, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Files up to this size are read whole, and larger ones in blocks of this size.
+# Cutting costs two more readings, so a file of up to the first size is read whole. Larger ones are read in blocks.
+MAX_WHOLE_BYTES = 64 * 1024 * 1024
 BLOCK_BYTES = 8 * 1024 * 1024
 
 # A stray quote hides all record ends after it. A stretch this long without one makes its file unreadable.
@@ -66,7 +67,7 @@ JSON_ELEMENTS = Layout(
 
 def is_large() -> Column:
     """Whether a listed file is to be cut."""
-    return F.col("length") > BLOCK_BYTES
+    return F.col("length") > MAX_WHOLE_BYTES
 
 
 def records_before(files: DataFrame) -> Column:
@@ -104,7 +105,7 @@ def pieces(files: DataFrame, folder_uri: str, layout: Layout) -> DataFrame:
         so_far(F.min("first_end")).alias("first_record_bytes"),
         so_far(F.sum("records")).alias(RECORDS_BEFORE),
     )
-    return reading(spans.where(stop.isNotNull()), _read_piece, "binary", "content")
+    return reading(materialize(spans.where(stop.isNotNull())).frame, _read_piece, "binary", "content")
 
 
 def arrow_file_system(folder_uri: str) -> tuple[FileSystem, str]:

@@ -188,6 +188,12 @@ def test_watched_folder_keeps_the_newest_document_of_each_key(spark, data_dir):
     assert_same_rows(by_value(dicts(result), "full_json"), by_value(expected, "full_json"))
 
 
+def cut_at(monkeypatch, block_bytes):
+    """Let every file of more than one small block count as large."""
+    monkeypatch.setattr(large_files, "MAX_WHOLE_BYTES", block_bytes)
+    monkeypatch.setattr(large_files, "BLOCK_BYTES", block_bytes)
+
+
 @pytest.mark.parametrize(("folder", "block_bytes"), [("sample", 1500), ("awkward", 7), ("fuzzed", 2)])
 @pytest.mark.parametrize(
     "check",
@@ -201,13 +207,13 @@ def test_watched_folder_keeps_the_newest_document_of_each_key(spark, data_dir):
 def test_files_that_are_cut_into_pieces_give_the_same(
     spark, data_dirs, fuzzed_dir, monkeypatch, check, folder, block_bytes
 ):
-    monkeypatch.setattr(large_files, "BLOCK_BYTES", block_bytes)
+    cut_at(monkeypatch, block_bytes)
     with overridden(spark, {"spark.sql.sources.binaryFile.maxLength": block_bytes}):
         check(spark, data_dirs.get(folder, fuzzed_dir))
 
 
 def test_a_dump_is_cut_between_its_elements_whatever_their_texts_hold(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(large_files, "BLOCK_BYTES", 1)
+    cut_at(monkeypatch, 1)
     elements = ["\\", '\\\\",', {"],[": ["{", 1]}, [[], ","], '"', "é🙂"]
     landing = LandingFolder(spark, tmp_path)
     landing.deliver(frame_of(spark, "csv_files", [{"file_name": "dump", "content": json.dumps(elements)}]))
@@ -218,7 +224,7 @@ def test_a_dump_is_cut_between_its_elements_whatever_their_texts_hold(spark, tmp
 
 
 def test_a_file_with_an_endless_record_is_refused_unread(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(large_files, "BLOCK_BYTES", 10)
+    cut_at(monkeypatch, 10)
     monkeypatch.setattr(large_files, "MAX_PIECE_BYTES", 100)
     # The stray quote is made up for the test.
     endless = {"file_name": "endless", "content": 'label\nsound\n"stray\n' + "more\n" * 50}
