@@ -8,7 +8,7 @@ from operator import add
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from dossier.session import scratch_folder
 
@@ -64,7 +64,7 @@ def materialize(frame: DataFrame, flag: str | None = None) -> Measured:
     spark, observed = frame.sparkSession, Observation()
     location = scratch_folder(spark, "step")
     flagged = [F.count_if(flag).alias("flagged")] if flag else []
-    frame.observe(observed, *_size_measures(frame), *flagged).write.parquet(location)
+    frame.observe(observed, *_size_measures(frame), *flagged).write.parquet(location, compression="zstd")
     return Measured(spark.read.schema(frame.schema).parquet(location), **observed.get)
 
 
@@ -75,9 +75,13 @@ def _size_measures(frame: DataFrame) -> list[Column]:
 def _bytes_of(value: Column | DataFrame, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return reduce(add, (_bytes_of(value[field.name], field.dataType) for field in kind))
-    if isinstance(kind, (ArrayType, MapType)):
+    if isinstance(kind, MapType):
         raise TypeError(f"Can't measure values of type {kind.simpleString()}")
     fixed = F.lit(_BYTES_PER_FIELD).cast("bigint")
+    if isinstance(kind, ArrayType):
+        if isinstance(kind.elementType, NumericType):
+            return fixed * (1 + F.zeroifnull(F.array_size(value)))
+        return F.coalesce(F.aggregate(value, fixed, lambda size, item: size + _bytes_of(item, kind.elementType)), fixed)
     return fixed + F.zeroifnull(F.octet_length(value)) if isinstance(kind, (StringType, BinaryType)) else fixed
 
 

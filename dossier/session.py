@@ -1,6 +1,5 @@
 """Session set-up, shared scratch space and small helpers for running jobs."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -32,15 +31,13 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a fresh folder that every executor can reach, under ``spark.checkpoint.dir``.
 
-    Only a local session may leave that setting out, and then gets a temporary folder.
+    Where that setting is unset, the folder lies in the session's warehouse, which executors share too.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="dossier-"))
-        root = context.getCheckpointDir()
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
+    )
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 

@@ -54,13 +54,13 @@ class Folder:
         finally:
             stream.close()
 
-    def write_once(self, name: str, text: str) -> None:
+    def write_once(self, name: str, content: str | bytes) -> None:
         """Make a small file appear whole, by a rename. Raises FileExistsError rather than replace a file."""
         target = self._path(name)
         draft = self._new_path(target.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
