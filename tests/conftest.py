@@ -36,6 +36,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def sample_dir():
+    """The folder of sample tables. Tests that need it are skipped unless TEST_DATA_DIR says where it is."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.01.")
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
     """Folders of input tables by name: the sample data, hand-made awkward rows, and tables without rows."""
