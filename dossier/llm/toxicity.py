@@ -28,8 +28,8 @@ PREFIX_BYTES = (4, 5, 6, 7, 8)
 BUCKET_BITS = 21
 
 # A cue is at least this many times more frequent in toxic texts, beyond doubt by this log-likelihood ratio.
-MIN_LIFT = 8.0
-MIN_SUPPORT = 9.0
+MIN_LIFT = 40.0
+MIN_SUPPORT = 6.0
 
 _RIDGE = 0.01
 _NEWTON_STEPS = 40
