@@ -142,9 +142,10 @@ def _segments(batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int)
         changes = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
         cuts = np.sort(np.concatenate([changes, strings.offsets[:-1], overhangs]))
         again = np.flatnonzero(hashes[len(hashes) - len(anchors) + 1 :] == anchors[:-1]) + 1
+        since_cut = again - cuts[np.searchsorted(cuts, again, "right") - 1]
         # One cut per window's length is enough, and keeps a text of one repeated character from falling into bytes.
-        lap = again - (again - cuts[np.searchsorted(cuts, again, "right") - 1]) % window
-        cuts = np.sort(np.concatenate([cuts, again[np.diff(lap, prepend=-1) != 0]]))
+        again, laps = again[since_cut > 0], (again - since_cut % window)[since_cut > 0]
+        cuts = np.sort(np.concatenate([cuts, again[np.diff(laps, prepend=-1) != 0]]))
         rows = strings.row_at(cuts[:-1])
         real = (cuts[:-1] < cuts[1:]) & (cuts[:-1] < overhangs[rows])
         rows, starts, ends = rows[real], cuts[:-1][real], cuts[1:][real]
