@@ -1,5 +1,6 @@
 """Steps that the corpus operators share: written tables, joins that leave most texts unshuffled, running totals."""
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -10,9 +11,6 @@ from dossier.llm.arrays import SLICE_BYTES, slices
 from dossier.llm.bloom import filter_of
 from dossier.operators.skew import Measured, lookup_join, materialize
 
-# Executors also hold batches of text and Python workers here, so less is broadcast than in other jobs.
-BROADCAST_BYTES = 16 * 1024 * 1024
-
 Kernel = Callable[[pa.Array], pa.Array]
 
 
@@ -21,7 +19,10 @@ class Step(Measured):
 
     @property
     def fits_broadcast(self) -> bool:
-        return self.size <= BROADCAST_BYTES
+        """Executors also hold batches of text and Python workers here, so the session's own limit applies as well."""
+        setting = self.frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+        return super().fits_broadcast and self.size <= int(number) * 1024 ** " kmgtp".index(unit or " ")
 
 
 def written(frame: DataFrame) -> Step:
@@ -60,14 +61,18 @@ def matching(rows: DataFrame, table: Measured, on: str, spread_by: Sequence[str]
     return lookup_join(rows, table, [on], "inner", spread_by) if spread_by else rows.join(table.for_join(), on)
 
 
+def annotated(rows: DataFrame, table: Measured, on: str, how: str = "left") -> DataFrame:
+    """A left or anti join that doesn't shuffle most of the rows without a match, at the price of reading all twice."""
+    if table.fits_broadcast:
+        return rows.join(table.for_join(), on, how)
+    likely, others = filter_of(table, F.xxhash64(on)).split(rows, F.xxhash64(on))
+    return likely.join(table.for_join(), on, how).unionByName(others, allowMissingColumns=True)
+
+
 def without(docs: DataFrame, key: Column, unwanted: Measured) -> DataFrame:
-    """The rows whose key isn't in the one-column table ``unwanted``. Most of those that stay are never shuffled."""
-    unwanted = unwanted.select(F.col(unwanted.frame.columns[0]).alias("key"))
+    """The rows, with all their columns, whose key isn't in the one-column table ``unwanted``."""
     keyed = docs.select(F.struct("*").alias("doc"), key.alias("key"))
-    if unwanted.fits_broadcast:
-        return keyed.join(unwanted.for_join(), "key", "anti").select("doc.*")
-    suspects, others = filter_of(unwanted, F.xxhash64("key")).split(keyed, F.xxhash64("key"))
-    return suspects.join(unwanted.for_join(), "key", "anti").unionByName(others).select("doc.*")
+    return annotated(keyed, unwanted.select(unwanted.frame[0].alias("key")), "key", "anti").select("doc.*")
 
 
 def with_total_before(rows: DataFrame, name: str, amount: Column, group: Column, order: Sequence[str]) -> DataFrame:

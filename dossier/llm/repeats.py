@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dossier.llm.arrays import GOLDEN, LOW_BYTES, Ragged, bytes_of, eight_bytes, mix, offsets_of, runs, sliced
-from dossier.llm.frames import Step, matching, row_key, written
+from dossier.llm.frames import Step, annotated, matching, row_key, written
 from dossier.llm.induced_sorting import blocks, disk_array, mapped, spill_file, suffix_array
 from dossier.operators.skew import lookup_join, task_count
 
@@ -53,7 +53,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_BYTES, shard_
     per_row = written(found.groupBy("key.row").agg(F.array_sort(F.collect_set(covered)).alias("covered")))
     cut = F.arrow_udf(_cut_out, "struct<removed: array<struct<start: bigint, end: bigint>>, kept: binary>")
     return (
-        texts.join(per_row.for_join(), "row", "left")
+        annotated(texts, per_row, "row")
         .select("doc_id", F.octet_length("data").cast("bigint").alias("n_bytes"), cut("data", "covered").alias("cut"))
         .select("doc_id", "n_bytes", "cut.*")
     )

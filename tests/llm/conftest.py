@@ -1,14 +1,13 @@
 import pytest
 from tokenizers import Tokenizer
 
-from dossier.llm import bloom, frames
+from dossier.llm import bloom
 from dossier.llm.queries import tokenizer_file
 
 
 @pytest.fixture
 def everything_is_large(nothing_is_small, monkeypatch):
     """No table may be broadcast, and Bloom filters are folded onto a single page."""
-    monkeypatch.setattr(frames, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(bloom, "MAX_WORDS", bloom.PAGE_WORDS)
 
 
