@@ -108,7 +108,8 @@ def _repeats_in_pieces(distinct: Step, window: int, anchor_bytes: int, shard_byt
     """Ranges of repeated windows by ``digest`` of their piece.
 
     A passage that very many documents share, each with other text around it, would crowd the homes of its anchors.
-    The pieces of such homes are dealt out once more, with every window as its own anchor.
+    The pieces of such homes are dealt out again by anchors nearly as long as the window, and if that isn't enough, by
+    whole windows, which leaves one distinct piece per anchor.
     """
     pieces, fair_share = distinct.frame, max(shard_bytes, distinct.size // task_count(distinct.frame))
     if anchor_bytes < window and distinct.size > fair_share:
@@ -118,7 +119,8 @@ def _repeats_in_pieces(distinct: Step, window: int, anchor_bytes: int, shard_byt
             crowd, others = pieces.where(F.col("home").isin(crowded)), pieces.where(~F.col("home").isin(crowded))
             twice_at_most = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(2))))
             strings = crowd.withColumn("copy", twice_at_most).select(F.struct("digest", "copy").alias("key"), "data")
-            found = _repeated_windows(strings, window, window, shard_bytes).select("key.digest", "first", "last")
+            longer = nearly_whole if (nearly_whole := window - window // 16) > anchor_bytes else window
+            found = _repeated_windows(strings, window, longer, shard_bytes).select("key.digest", "first", "last")
             return found.distinct().unionByName(_sorted_in_shards(others, window, shard_bytes))
     return _sorted_in_shards(pieces, window, shard_bytes)
 

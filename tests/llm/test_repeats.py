@@ -94,7 +94,7 @@ def test_a_crowded_home_is_dealt_out_again(spark, everything_is_large):
     rows = [(n, f"{n * 7919 % 1000:03}{shared}{n * 31 % 1000:03}") for n in range(600)] * 2
     with mock.patch.object(repeats, "_pieces", wraps=repeats._pieces) as pieces:
         assert_as_brute_force(spark, rows[:700], 60, shard_bytes=2000)
-    assert [call.args[2] for call in pieces.call_args_list] == [20, 60]
+    assert [call.args[2] for call in pieces.call_args_list] == [20, 57, 60]
 
 
 def test_empty_table(spark):
