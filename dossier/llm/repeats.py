@@ -20,7 +20,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dossier.llm.arrays import GOLDEN, LOW_BYTES, Ragged, bytes_of, eight_bytes, mix, offsets_of, runs, sliced
@@ -87,15 +87,9 @@ def _pieces(strings: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     homes = written(anchors.where(F.col("count") > 1).select("anchor", home.alias("home")))
 
     shared = matching(segments, homes, "anchor", spread_by=["key", "first"])
-    listed = shared.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("first", "last", "home"))).alias("list"))
-
-    def apart(one, following):
-        return ~((one["last"] + 1).eqNullSafe(following["first"]) & one["home"].eqNullSafe(following["home"]))
-
-    openers = F.filter("list", lambda segment, at: apart(F.get("list", at - 1), segment))
-    closers = F.filter("list", lambda segment, at: apart(segment, F.get("list", at + 1)))
-    joined = F.zip_with(openers, closers, lambda opener, closer: opener.withField("last", closer["last"]))
-    stretches = matching(strings, written(listed.select("key", joined.alias("stretches"))), "key")
+    in_order = F.sort_array(F.collect_set(F.struct("first", "last", "home", "anchor")))
+    listed = shared.groupBy("key").agg(in_order.alias("segments"))
+    stretches = matching(strings, written(listed.select("key", _stretches("segments").alias("stretches"))), "key")
     piece = F.substring("data", (F.col("first") + 1).cast("int"), (F.col("last") - F.col("first") + window).cast("int"))
     return (
         stretches.select("key", "data", F.inline("stretches"))
@@ -104,6 +98,18 @@ def _pieces(strings: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     )
 
 
+def _stretches(segments: str) -> Column:
+    """Join neighbouring segments of one home. The laps of a periodic run stay apart, so that they can collapse."""
+
+    def apart(one: Column, following: Column) -> Column:
+        touching = (one["last"] + 1 == following["first"]) & (one["home"] == following["home"])
+        return ~(touching & (one["anchor"] != following["anchor"])).eqNullSafe(True)
+
+    openers = F.filter(segments, lambda segment, at: apart(F.get(segments, at - 1), segment))
+    closers = F.filter(segments, lambda segment, at: apart(segment, F.get(segments, at + 1)))
+    return F.zip_with(openers, closers, lambda first, last: first.withField("last", last["last"]).dropFields("anchor"))
+
+
 def _repeats_in_pieces(distinct: Step, window: int, anchor_bytes: int, shard_bytes: int) -> DataFrame:
     """Ranges of repeated windows by ``digest`` of their piece.
 
