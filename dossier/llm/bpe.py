@@ -5,7 +5,7 @@ executor fetches and maps. Encoding then needs no shuffle: the distinct words of
 only those that it lacks are merged. The lexicon affects the speed alone; the ids are always those of exact BPE.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -40,13 +40,13 @@ class Codec:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text; none for a null or empty one. A special token that the text spells gets its own id."""
-        return self._encoded(text, Ragged.to_lists, "array<int>")
+        return self._encoded(text, lambda ids, _: ids.to_lists(), "array<int>")
 
     def encode_packed(self, text: Column | str, dtype: str = "<u4") -> Column:
         """The same ids as one binary value, each in the given numpy type."""
         if self.vocabulary.size - 1 > np.iinfo(dtype).max:
             raise ValueError(f"{self.vocabulary.size} ids don't fit the type {dtype}.")
-        return self._encoded(text, lambda ids: Ragged(ids.values.astype(dtype), ids.offsets).to_binary(), "binary")
+        return self._encoded(text, lambda ids, _: Ragged(ids.values.astype(dtype), ids.offsets).to_binary(), "binary")
 
     def decode(self, ids: Column | str) -> Column:
         """The text that an array of ids spells, special tokens included. Null and unknown ids spell nothing."""
@@ -57,12 +57,20 @@ class Codec:
 
         return by_slices(F.coalesce(ids, F.array()), lambda: spell, "string")
 
-    def _encoded(self, text: Column | str, to_arrow, returns: str) -> Column:
+    def round_trip(self, text: Column | str) -> Column:
+        """The ``ids`` of a text and what they are ``decoded`` to. This takes one Python worker instead of two."""
+
+        def both(ids: Ragged, vocabulary: Vocabulary) -> pa.Array:
+            return pa.StructArray.from_arrays([ids.to_lists(), vocabulary.spell(ids)], ["ids", "decoded"])
+
+        return self._encoded(text, both, "struct<ids: array<int>, decoded: string>")
+
+    def _encoded(self, text: Column | str, finish: Callable[[Ragged, Vocabulary], pa.Array], returns: str) -> Column:
         shared, name = self.shared_vocabulary, self.lexicon_name
 
         def prepare() -> Kernel:
             vocabulary, lexicon = Vocabulary(*shared.value), open_lexicon(SparkFiles.get(name))
-            return lambda texts: to_arrow(encode_texts(texts, vocabulary, lexicon))
+            return lambda texts: finish(encode_texts(texts, vocabulary, lexicon), vocabulary)
 
         return by_slices(readable(text), prepare, returns, _SLICE_BYTES)
 
@@ -83,8 +91,8 @@ def load_codec(
 
 def encode_documents(docs: DataFrame, codec: Codec) -> DataFrame:
     """For every row, repeated or not, ``doc_id``, the token ``ids``, ``n_tokens`` and the text ``decoded`` from the ids."""
-    encoded = docs.select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.withColumns({"n_tokens": F.size("ids").cast("bigint"), "decoded": codec.decode("ids")})
+    coded = docs.select("doc_id", codec.round_trip("text").alias("coded"))
+    return coded.select("doc_id", "coded.ids", F.size("coded.ids").cast("bigint").alias("n_tokens"), "coded.decoded")
 
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary, lexicon: Lexicon) -> Ragged:

@@ -80,6 +80,7 @@ def test_odd_rows(spark, tokenizer):
     encoded = [(doc_id, tokenizer.encode(text or "").ids, text or "") for doc_id, text in ODD_ROWS]
     codec = load_codec(spark, queries.tokenizer_file(), docs, max_words=500)
     assert tuples(encode_documents(docs, codec)) == in_order((key, ids, len(ids), text) for key, ids, text in encoded)
+    assert tuples(docs, codec.decode(codec.encode("text"))) == in_order((text,) for _, _, text in encoded)
     lists = spark.createDataFrame([(None,), ([64, None, -5, 65],)], "ids array<int>")
     assert tuples(lists, codec.decode("ids")) == [("",), ("ab",)]
 
