@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from dossier.llm.arrays import SPACE, Ragged, bytes_of, character_kinds, offsets_of, ranges, shifted
+from dossier.llm.arrays import GOLDEN, SPACE, Ragged, bytes_of, character_kinds, offsets_of, ranges, shifted
 
 # What the byte-level pre-tokenizer joins to an apostrophe.
 CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
@@ -17,13 +17,15 @@ CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 # Words up to this length are merged together, one step at a time; a longer one is merged alone, with a heap.
 SHORT_WORD_BYTES = 24
 
+_FREE = -1
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
 
 class Vocabulary(NamedTuple):
-    """Tokens and merges as arrays. ``pairs`` holds ``left << 32 | right`` in ascending order, with ``ranks`` beside it.
+    """Tokens and merges as arrays. ``merged`` holds the id that the merge of each rank gives.
 
-    Both end with an entry that stands for every pair that doesn't merge. ``merged`` is indexed by rank.
+    ``pairs`` is a hash table of ``left << 32 | right`` with linear probing, and ``ranks`` lies beside it. A free slot
+    has a rank beyond all merges.
     """
 
     token_bytes: np.ndarray
@@ -86,16 +88,22 @@ class Vocabulary(NamedTuple):
             for row in np.flatnonzero(pc.equal(spelled, token)):
                 ids[words.offsets[row] : words.offsets[row + 1]] = [special_id] + [-1] * (len(token) - 1)
                 ordinary[row] = False
-        for row in np.flatnonzero(ordinary & (words.sizes > SHORT_WORD_BYTES)):
-            self._merge_alone(ids[words.offsets[row] : words.offsets[row + 1]])
+        if len(long := np.flatnonzero(ordinary & (words.sizes > SHORT_WORD_BYTES))):
+            rank_of = dict(zip(*(column[self.pairs != _FREE].tolist() for column in (self.pairs, self.ranks))))
+            for row in long:
+                self._merge_alone(ids[words.offsets[row] : words.offsets[row + 1]], rank_of)
         short = ordinary & (words.sizes <= SHORT_WORD_BYTES) & (words.sizes > 1)
         self._merge_together(ids, words.offsets[:-1][short], words.sizes[short])
         return Ragged(ids.astype(np.int32), words.offsets).keep(ids >= 0)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left << 32 | right
-        at = self.pairs.searchsorted(pairs)
-        return self.ranks[np.where(self.pairs[at] == pairs, at, -1)]
+        slots = _first_slots(pairs, len(self.pairs))
+        probing = np.flatnonzero(self.pairs[slots] != pairs)
+        while len(probing := probing[self.pairs[slots[probing]] != _FREE]):
+            slots[probing] -= 1
+            probing = probing[self.pairs[slots[probing]] != pairs[probing]]
+        return self.ranks[slots]
 
     def _merge_together(self, ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
         """Merge in place, one pair of every word per step. An id that was merged into its left neighbour becomes -1."""
@@ -115,23 +123,24 @@ class Vocabulary(NamedTuple):
             following[left], preceding[following[right]] = following[right], left
             changed = np.concatenate([preceding[left][preceding[left] >= 0], left[following[left] >= 0]])
 
-    def _merge_alone(self, ids: np.ndarray) -> None:
-        """Merge one word in place, in time n log n."""
-        never, tokens = len(self.merged), [*ids.tolist(), -1]
+    def _merge_alone(self, ids: np.ndarray, rank_of: dict[int, int]) -> None:
+        """Merge one word in place, in time n log n. An offer on the heap is void once either of its ids has changed."""
+        tokens, offers = [*ids.tolist(), -1], []
         following, preceding = list(range(1, len(ids) + 1)), list(range(-1, len(ids)))
-        first_ranks = self._rank(ids[:-1], ids[1:]).tolist()
-        heap = [(rank, at, tokens[at], tokens[at + 1]) for at, rank in enumerate(first_ranks) if rank < never]
-        heapq.heapify(heap)
-        while heap:
-            rank, at, left, right = heapq.heappop(heap)
-            if tokens[at] != left or tokens[gone := following[at]] != right:
-                continue
-            tokens[at], tokens[gone] = self.merged.item(rank), -1
-            following[at], preceding[following[gone]] = following[gone], at
-            for one, other in ((preceding[at], at), (at, following[at])):
-                pair = tokens[one] << 32 | tokens[other]
-                if self.pairs.item(found := self.pairs.searchsorted(pair)) == pair:
-                    heapq.heappush(heap, (self.ranks.item(found), one, tokens[one], tokens[other]))
+
+        def offer(left: int, right: int) -> None:
+            if (rank := rank_of.get(tokens[left] << 32 | tokens[right])) is not None:
+                heapq.heappush(offers, (rank, left, tokens[left], tokens[right]))
+
+        for at in range(len(ids) - 1):
+            offer(at, at + 1)
+        while offers:
+            rank, at, *pair = heapq.heappop(offers)
+            if [tokens[at], tokens[gone := following[at]]] == pair:
+                tokens[at], tokens[gone] = self.merged.item(rank), -1
+                following[at], preceding[following[gone]] = following[gone], at
+                offer(preceding[at], at)
+                offer(at, following[at])
         ids[:] = tokens[:-1]
 
     def spell(self, ids: Ragged) -> pa.Array:
@@ -166,10 +175,24 @@ def parse_vocabulary(tokenizer_json: str) -> Vocabulary:
     tokens = bytes_of(pa.array([spellings.get(number, b"") for number in range(max(spellings) + 1)]))
     merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
     rank_of = {ids[left] << 32 | ids[right]: rank for rank, (left, right) in enumerate(merges)}
-    pairs, ranks = np.array(sorted({**rank_of, np.iinfo(np.int64).max: len(merges)}.items())).T.copy()
     byte_ids = np.array([ids[character] for character in sorted(byte_of, key=byte_of.get)])
     merged = np.array([ids[left + right] for left, right in merges], np.int64)
-    return Vocabulary(*tokens, byte_ids, pairs, ranks, merged, special_ids)
+    return Vocabulary(*tokens, byte_ids, *_rank_table(rank_of, len(merges)), merged, special_ids)
+
+
+def _rank_table(rank_of: dict[int, int], never: int) -> tuple[np.ndarray, np.ndarray]:
+    size = 4 << len(rank_of).bit_length()
+    pairs, ranks = np.full(size, _FREE), np.full(size, never)
+    for slot, (pair, rank) in zip(_first_slots(np.array([*rank_of], np.int64), size).tolist(), rank_of.items()):
+        while pairs[slot] != _FREE:
+            slot -= 1
+        pairs[slot], ranks[slot] = pair, rank
+    return pairs, ranks
+
+
+def _first_slots(pairs: np.ndarray, size: int) -> np.ndarray:
+    """Probing goes downwards from here, so that negative indexes wrap it around."""
+    return (pairs.view(np.uint64) * GOLDEN >> (65 - size.bit_length())).view(np.int64)
 
 
 def _byte_alphabet() -> dict[str, int]:
