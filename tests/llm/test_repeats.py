@@ -89,12 +89,13 @@ def test_random_overlaps_in_small_blocks_and_shards(spark, monkeypatch, window):
     assert_as_brute_force(spark, rows, window, shard_bytes=700)
 
 
-def test_a_crowded_home_is_dealt_out_again(spark, everything_is_large):
-    shared = prose("shared", 10)[:58]
+@pytest.mark.parametrize("window, anchor_lengths", [(60, [20, 57]), (15, [5, 15])])
+def test_a_crowded_home_is_dealt_out_again(spark, everything_is_large, window, anchor_lengths):
+    shared = prose("shared", 10)[: window - 2]
     rows = [(n, f"{n * 7919 % 1000:03}{shared}{n * 31 % 1000:03}") for n in range(600)] * 2
     with mock.patch.object(repeats, "_pieces", wraps=repeats._pieces) as pieces:
-        assert_as_brute_force(spark, rows[:700], 60, shard_bytes=2000)
-    assert [call.args[2] for call in pieces.call_args_list] == [20, 57, 60]
+        assert_as_brute_force(spark, rows[:700], window, shard_bytes=2000)
+    assert [call.args[2] for call in pieces.call_args_list] == anchor_lengths
 
 
 def test_empty_table(spark):
