@@ -35,7 +35,7 @@ def screen(source: DataFrame) -> DataFrame:
 
 
 def usable_rows(source: DataFrame) -> DataFrame:
-    """The screened rows that can be flattened."""
+    """The screened rows that give a wide row."""
     return screen(source).where(is_usable())
 
 
@@ -45,7 +45,7 @@ def rejected_rows(source: DataFrame) -> DataFrame:
 
 
 def is_usable() -> Column:
-    """Whether a screened row can be flattened."""
+    """Whether a screened row gives a wide row."""
     return F.col("status") == "usable"
 
 

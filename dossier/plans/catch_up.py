@@ -37,7 +37,7 @@ def apply_backlog(spark: SparkSession, feed: str, target: str, stop_words: Colle
 def merge_changes(table: WideTable, base: DataFrame, changes: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """Rewrite the table as ``base`` with the changes merged in, unpublished. Returns the tallies of the merged keys.
 
-    Only the last change of each key is flattened. A backup may hold one row any number of times, so the rows of a
+    Only the last change of each key becomes a row. A backup may hold one row any number of times, so the rows of a
     hot key are told apart by the split they are read from.
     """
     since = first_seq(changes)

@@ -40,7 +40,7 @@ def differing(left: str, right: str, columns: str) -> str:
 
 
 def flattening(source: str, name: str) -> str:
-    """Common table expressions: ``name`` has the source's rows screened and flattened, ``name_items`` their jobs."""
+    """Common table expressions: ``name`` has the source's rows screened and made wide, ``name_items`` their jobs."""
     return rf"""
 {name}_documents AS MATERIALIZED (
     SELECT *, row_number() OVER () AS row_id, {parsed("profile")} AS doc,

@@ -27,7 +27,7 @@ REJECTED_ELEMENTS = "rejected_elements"
 def sync(spark: SparkSession, feed: str, target: str, stop_words: Collection[str], pace: Pace = Pace()) -> DataFrame:
     """Apply inserts, updates and deletes to the wide table, publishing after every micro-batch. Returns the table.
 
-    Every change is screened, but only the last of each key in a micro-batch is flattened and written.
+    Every change is screened, but only the last of each key in a micro-batch is written.
     """
 
     def apply(batch: DataFrame, since: Column) -> None:

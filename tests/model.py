@@ -137,7 +137,7 @@ def replay(stored, changes):
 
 
 def dump_elements(file):
-    """The flattened elements of a dump file with their position and JSON value; None for a bad file."""
+    """The wide rows of a dump file with their position and JSON value; None for a bad file."""
     content = parse(file.get("content"))
     if content is MISSING:
         return None

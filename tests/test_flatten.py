@@ -76,7 +76,7 @@ RULES = {
 
 
 @pytest.fixture(scope="module")
-def flattened(spark):
+def wide_rows(spark):
     rows = [
         {"id": rule, "profile": document if isinstance(document, str) else json.dumps(document)}
         for rule, (document, _) in RULES.items()
@@ -85,9 +85,9 @@ def flattened(spark):
 
 
 @pytest.mark.parametrize("rule", RULES)
-def test_rule(flattened, rule):
+def test_rule(wide_rows, rule):
     expected = RULES[rule][1]
-    assert {name: flattened[rule][name] for name in expected} == expected
+    assert {name: wide_rows[rule][name] for name in expected} == expected
 
 
 _LEAVES = [None, "", " ", "x", "é🙂\n", "Current", "2020-01", "yes", "OFF"]
