@@ -16,6 +16,23 @@ FALSE_SPELLINGS = ("0", "of", "off", "f", "fa", "fal", "fals", "false", "n", "no
 JSON_SPACE = r"[ \t\r\n]*"
 _BROKEN_UNICODE_ESCAPE = r"\\(?<!\\\\)(?:\\\\)*+u(?![0-9a-fA-F]{4})"
 
+# Spark builds a variant by recursion, so the nesting must leave room on a task's stack.
+MAX_DEPTH = 2000
+
+_ANY_SIZE = {"maxStringLen": str(2**31 - 1), "maxNestingDepth": str(MAX_DEPTH + 1)}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# A variant holds 38 digits, and makes a double of any number with an exponent. These start a number that it may round.
+_MANY_DIGITS = r"-?+(?:[\d.]{39}|[\d.]{16,}+[eE]|[\d.]++[eE][-+]?+\d{3})"
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?+\d++)?+"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NEXT_LONG_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|(?!{_MANY_DIGITS}){_NUMBER})*+)({_NUMBER})(?={JSON_SPACE}[,\]}}])'
+
+# The parser refuses a member name of over 50,000 UTF-16 units, and has no option for that.
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_LONG_NAME = rf'("{_CHARACTER}{{25000}}+){_CHARACTER}*+"(?={JSON_SPACE}:)'
+_NEXT_LONG_NAME = rf'\G((?:[^"]++|(?!{_LONG_NAME}){_STRING})*+){_LONG_NAME}'
+
 
 def allow_repeated_members(spark: SparkSession) -> None:
     """Let the last of two members with one name count. Spark offers this only as a setting of the session."""
@@ -37,13 +54,28 @@ def is_strict_json(text: Column | str, found_seal: Column) -> Column:
     return (found_seal == F.xxhash64(text)) & ~has_broken_escape
 
 
+def parse_any_size(text: Column, as_type: str) -> Column:
+    """Parse strict JSON without the parser's usual bounds on strings and nesting."""
+    return F.from_json(text, as_type, _STRICT | _ANY_SIZE)
+
+
+def _parsed(text: Column) -> Column:
+    """A JSON array as a variant. The few that the usual parser refuses or would round get a second, slower reading.
+
+    In that one, long numbers are read as strings of their digits, and overlong member names are shortened.
+    """
+    usual = F.when(~text.rlike(rf"[:,\[]{JSON_SPACE}+{_MANY_DIGITS}"), F.try_parse_json(text))
+    tamed = F.regexp_replace(F.regexp_replace(text, _NEXT_LONG_NUMBER, '$1"$2"'), _NEXT_LONG_NAME, '$1$3"')
+    return F.coalesce(usual, parse_any_size(tamed, "variant"))
+
+
 def with_document(rows: DataFrame, text: Column | str) -> DataFrame:
     """Add the parsed ``text`` as the column ``doc``; it is null unless the text is exactly one JSON value.
 
     The value passes through a generator, which keeps the optimizer from copying the parse into every filter.
     """
     allow_repeated_members(rows.sparkSession)
-    parsed = rows.withColumn("pair", F.try_parse_json(sealed(text)))
+    parsed = rows.withColumn("pair", _parsed(sealed(text)))
     is_whole = is_strict_json(text, F.try_variant_get("pair", "$[1][0]", "bigint"))
     return parsed.withColumn(DOCUMENT, F.explode_outer(F.when(is_whole, F.array("pair")))).drop("pair")
 

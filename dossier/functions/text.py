@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dossier.functions import stemmer, words
+from dossier.functions.documents import parse_any_size
 
 # These modules travel inside the UDFs, so executors don't need the package installed.
 for _module in (stemmer, words, sys.modules[__name__]):
@@ -25,6 +26,7 @@ for _module in (stemmer, words, sys.modules[__name__]):
 
 REMEMBERED_PIECES = 200_000
 MARKUP_TAG = r"</?[A-Za-z][^<>@]*+>"
+_WORD_CHARACTERS = r"\p{L}\p{Nd}"
 
 Analyzer = Callable[[str], list[str | None]]
 
@@ -51,13 +53,20 @@ def lexeme_function(stop_words: Collection[str], *, json_escapes: bool = False)
 
 
 def has_lexeme(document: Column | str, stop_words: Collection[str]) -> Column:
-    """Whether a raw document's search vector would hold anything. This needs no stemming."""
+    """Whether a raw document's search vector would hold anything. This needs no stemming, and so no Python.
 
-    def check(texts: pa.Array) -> pa.Array:
-        readings = (words.plain_words(words.decode_escapes(text or "")) for text in texts.to_pylist())
-        return pa.array([any(word.lower() not in stop_words for word in reading) for reading in readings], pa.bool_())
+    The first word nearly always settles it. Only where it doesn't are the escapes decoded and all words looked at.
+    """
+
+    def counts(word: Column) -> Column:
+        return ~F.lower(word).isin(["", *sorted(filter(None, stop_words))])
 
-    return F.arrow_udf(check, "boolean")(document)
+    first_word = F.regexp_extract(document, rf"\A[^\\{_WORD_CHARACTERS}]*+([{_WORD_CHARACTERS}]++)(?!\\)", 1)
+    # With all else that JSON gives a meaning to blanked out, the text is a JSON string whose escapes Spark can decode.
+    blanked = F.regexp_replace(document, r'\\["\\/bfnrt]|\\(?!u\p{XDigit}{4})|["\p{Cntrl}]', " ")
+    decoded = parse_any_size(F.concat(F.lit('["'), blanked, F.lit('"]')), "array<string>")[0]
+    all_words = F.regexp_extract_all(decoded, F.lit(f"[{_WORD_CHARACTERS}]++"), 0)
+    return F.isnotnull(document) & (counts(first_word) | F.exists(all_words, counts))
 
 
 def lexeme_positions(document: Column | str, stop_words: Collection[str]) -> Column:

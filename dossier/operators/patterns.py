@@ -1,15 +1,19 @@
 """Answer a batch of wildcard searches in one scan of the wide table.
 
-A few patterns are simply written into the query, where Spark turns most of them into plain substring tests. Many
-patterns are joined to the rows instead, without trying each on every row: a value can only match a pattern if it
-contains the pattern's literal text. So each pattern is filed under a short piece of that text, its anchor; values
-meet patterns on the pieces they contain, and only those pairs are checked with LIKE.
+A few patterns are simply written into the query. Many are joined to the distinct values instead, without trying each
+on every value: a match must contain the pattern's literal text and be long enough for it. Such a condition is an
+anchor. Each pattern is filed under its anchor that the fewest values offer, and only those values are checked.
+
+Spark's LIKE backtracks, which takes minutes for a few ``%`` on a repetitive value. So the pieces between the ``%`` are
+matched from left to right, each at its first place, which takes time in proportion to the value's length.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dossier.operators.skew import lookup_join, measure, own_split
+from dossier.operators.skew import lookup_join, materialize, measure, own_split
 from dossier.schema import KEY
 
 # The column that each kind of wildcard request searches.
@@ -18,6 +22,9 @@ COLUMN_OF_KIND = {"company": "current_company", "skills": "skills", "location":
 MAX_INLINED_PATTERNS = 200
 ANCHOR_LENGTH = 3
 
+# Spark turns a LIKE of this form into a plain comparison or substring test.
+_PLAIN_PATTERN = re.compile(r"%?[^%_\\]+%?")
+
 
 def pattern_requests(requests: DataFrame) -> DataFrame:
     """The saved searches that are wildcard patterns."""
@@ -31,31 +38,71 @@ def pattern_matches(rows: DataFrame, requests: DataFrame) -> DataFrame:
     pattern that ends in a lone one matches nothing.
     """
     ends_in_lone_backslash = F.replace("query_text", F.lit("\\\\")).endswith("\\")
-    # LIKE refuses a backslash before an ordinary character, so those are dropped.
-    pattern = F.regexp_replace(F.lower("query_text"), r"(?s)(\\[%_\\])|\\(.)", "$1$2").alias("pattern")
-    patterns = pattern_requests(requests).where(~ends_in_lone_backslash).select("request_id", "kind", pattern)
+    patterns = pattern_requests(requests).where(~ends_in_lone_backslash).withColumn("pattern", F.lower("query_text"))
+    patterns = patterns.select("request_id", "kind", "pattern", _as_regex("pattern").alias("regex"))
     values = rows.select(KEY, *(F.lower(column).alias(kind) for kind, column in COLUMN_OF_KIND.items()))
 
     listed = patterns.take(MAX_INLINED_PATTERNS + 1)
     if len(listed) > MAX_INLINED_PATTERNS:
         return _joined_on_anchors(values, patterns)
-    fitting = F.array(*(F.when(F.col(kind).like(pattern), request_id) for request_id, kind, pattern in listed))
+    fitting = F.array(*(F.when(_fits(F.col(kind), *pattern), request_id) for request_id, kind, *pattern in listed))
     return values.select(F.explode(F.array_compact(fitting.cast("array<bigint>"))).alias("request_id"), KEY)
 
 
+def _fits(value: Column, pattern: str, regex: str) -> Column:
+    return value.like(pattern) if _PLAIN_PATTERN.fullmatch(pattern) else value.rlike(regex)
+
+
+def _symbols(pattern: str) -> Column:
+    """A pattern's characters, each with its backslash if it has one."""
+    return F.regexp_extract_all(pattern, F.lit(r"(?s)\\?."), 0)
+
+
+def _as_regex(pattern: str) -> Column:
+    """Every ``%`` opens an atomic group, so a piece that has been found is never looked for again."""
+
+    def translated(symbol: Column) -> Column:
+        literal = F.concat(F.lit(r"\Q"), F.right(symbol, F.lit(1)), F.lit(r"\E"))
+        return F.when(symbol == "%", ")(?>.*?").when(symbol == "_", ".").otherwise(literal)
+
+    return F.concat(F.lit(r"(?s)\A(?>"), F.array_join(F.transform(_symbols(pattern), translated), ""), F.lit(r"\z)"))
+
+
 def _joined_on_anchors(values: DataFrame, patterns: DataFrame) -> DataFrame:
-    pieces = [F.regexp_extract_all("value", F.lit(f"(?s)(?=(.{{{n}}}))")) for n in range(1, ANCHOR_LENGTH + 1)]
-    offered = values.unpivot(KEY, list(COLUMN_OF_KIND), "kind", "value").withColumn(
-        "anchor", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), *pieces)))
-    )
-    anchored = measure(patterns.withColumn("anchor", _anchor(F.col("pattern"))))
-    candidates = lookup_join(offered, anchored, ["kind", "anchor"], "inner", spread_by=[KEY, "value", own_split()])
-    return candidates.where(F.like("value", "pattern")).select("request_id", KEY)
+    """Values go by a digest while they meet the anchors, so that no value is copied once per anchor."""
+    cells = values.unpivot(KEY, list(COLUMN_OF_KIND), "kind", "value").where(F.isnotnull("value"))
+    cells = cells.withColumn("digest", F.unhex(F.sha2(F.concat("kind", "value"), 256)))
+    distinct, on = materialize(cells.drop(KEY).distinct()), ["kind", "anchor"]
+    offered = distinct.frame.select("digest", "kind", F.explode(_offered_anchors("value")).alias("anchor"))
+    required = materialize(patterns.withColumn("anchor", F.explode(_required_anchors("pattern"))))
+    held = materialize(lookup_join(offered, measure(required.frame.select(on).distinct()), on, "semi", ["digest"])).frame
+
+    counted = lookup_join(required.frame, measure(held.groupBy(on).count()), on, "inner", ["request_id"])
+    rarest = F.min_by("anchor", F.struct("count", "anchor")).alias("anchor")
+    filed = materialize(counted.groupBy("request_id", "kind", "regex").agg(rarest))
+    candidates = lookup_join(held, filed, on, "inner", ["digest"]).join(distinct.for_join(), "digest")
+    fitting = materialize(candidates.where(F.rlike("value", "regex")).select("digest", "request_id"))
+    found = lookup_join(cells.select(KEY, "digest"), fitting, ["digest"], "inner", spread_by=[KEY, own_split()])
+    return found.select("request_id", KEY)
+
+
+def _grams(text: Column | str, length: int) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))"))
+
+
+def _length_anchor(binary_digits: Column) -> Column:
+    """Stands for "the length plus one has so many binary digits or more". It is longer than any piece of text."""
+    return F.format_string("digits %d", binary_digits)
+
+
+def _offered_anchors(value: str) -> Column:
+    lengths = F.transform(F.sequence(F.lit(1), F.length(F.bin(F.length(value) + 1))), _length_anchor)
+    return F.array_distinct(F.concat(lengths, *(_grams(value, length) for length in range(1, ANCHOR_LENGTH + 1))))
 
 
-def _anchor(pattern: Column) -> Column:
-    """The start of the pattern's longest literal run; empty if it has none."""
+def _required_anchors(pattern: str) -> Column:
     escaped_runs = F.regexp_extract_all(pattern, F.lit(r"(?s)(?:[^%_\\]|\\.)++"), 0)
     runs = F.transform(escaped_runs, lambda run: F.regexp_replace(run, r"(?s)\\(.)", "$1"))
-    longest = F.array_max(F.transform(runs, lambda run: F.struct(F.length(run), run.alias("text"))))
-    return F.coalesce(F.left(longest["text"], F.lit(ANCHOR_LENGTH)), F.lit(""))
+    pieces = F.transform(runs, lambda run: F.array_append(_grams(run, ANCHOR_LENGTH), run.substr(1, ANCHOR_LENGTH)))
+    least_length = F.size(F.array_remove(_symbols(pattern), "%"))
+    return F.array_distinct(F.array_append(F.flatten(pieces), _length_anchor(F.length(F.bin(least_length + 1)))))

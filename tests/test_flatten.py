@@ -5,10 +5,11 @@ import random
 
 import pytest
 
+from dossier.functions.documents import member
 from dossier.operators.flatten import flatten
 from dossier.operators.screening import screen
 from dossier.sources.dumps import is_bad_file, split_dumps
-from tests import model
+from tests import awkward, model
 from tests.awkward import ENDED, nested_job
 from tests.support import dicts, frame_of
 
@@ -155,3 +156,28 @@ def test_corrupted_documents_are_refused_exactly_when_a_strict_parser_refuses_th
     assert {row.id for row in screened.where("status = 'malformed_json'").select("id").collect()} == malformed
     elements = split_dumps(frame_of(spark, "profile_dumps", [{"file_name": text, "content": text} for text in texts]))
     assert {row.file_name for row in elements.where(is_bad_file()).collect()} == malformed
+
+
+def screened(spark, documents):
+    return screen(frame_of(spark, "profiles", [{"profile": document} for document in documents]))
+
+
+def test_valid_documents_are_usable_whatever_their_size(spark):
+    rows = flatten(screened(spark, awkward.LARGE_DOCUMENTS.values()).where("status = 'usable'"))
+    lengths = dict(rows.selectExpr("original_id", "length(about_me)").collect())
+    assert lengths == {"long string": 21_000_000, "long name": None, "long number": 1001, "deep": None}
+
+
+def test_long_numbers_keep_their_digits(spark):
+    keys = ["1" * 40, "1" * 39 + "2", "-" + "3" * 39, "0." + "4" * 45, "1e400", "2e400", "1.2345678901234567891e3"]
+    documents = [f'{{"note": "\\":1e999,", "short": [-1.5e3, true], "id": {key} }}' for key in keys]
+    found = screened(spark, documents).select("original_id", member("note"), member("short"))
+    assert found.collect() == [(key, '":1e999,', "[-1500.0,true]") for key in keys]
+
+
+def test_the_second_reading_is_as_strict_as_the_first(spark):
+    # These documents are corrupted on purpose.
+    long = "1" * 40
+    broken = [f"{{{long}: 1}}", f"[0{long}]", f"[{long}.]", f"[{long}] x", f"[{long}, NaN]", f"[{long}, 'a']"]
+    broken += [f'{{"{"n" * 60_000}\\x": 1}}', f'{{"{"n" * 60_000}\n": 1}}', f"[{long},]", f"[+{long}]"]
+    assert screened(spark, broken).where("doc IS NOT NULL").count() == 0

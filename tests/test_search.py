@@ -1,14 +1,16 @@
 """Words, stems, search vectors and single searches. All texts and addresses here are made up."""
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dossier.functions import stemmer
 from dossier.functions.stemmer import stem
-from dossier.functions.text import lexeme_positions
+from dossier.functions.text import has_lexeme, lexeme_positions
 from dossier.functions.words import common_start, decode_escapes, grammar_lexemes, plain_lexemes
-from dossier.operators import search
+from dossier.operators import patterns, search
 from dossier.operators.index import posting_lists
 from dossier.operators.search import Words
 from dossier.queries import search as queries
@@ -16,7 +18,7 @@ from dossier.session import overridden
 from dossier.sources.inputs import stop_words_of
 from tests import awkward, model
 from tests.awkward import STOP_WORDS
-from tests.support import assert_fresh_vectors, assert_same_rows, dicts, frame_of, load_table
+from tests.support import assert_fresh_vectors, assert_same_rows, dicts, final_plan, frame_of, load_table
 
 # Words with the stems that the published algorithm gives them.
 STEMS = """
@@ -137,3 +139,32 @@ def test_positions_and_phrases_match_a_reading_of_each_whole_document(spark, dat
             hits.append({name: row[name] for name in queries.HIT_COLUMNS})
     assert_same_rows(dicts(queries.search_vectors_full_grammar(spark, data_dir)), vectors)
     assert_same_rows(dicts(queries.search_phrase(spark, data_dir)), hits)
+
+
+@pytest.mark.parametrize("most_inlined", [100, 0], ids=["inlined", "joined"])
+def test_many_wildcards_on_a_repetitive_value_do_not_backtrack(spark, monkeypatch, most_inlined):
+    monkeypatch.setattr(patterns, "MAX_INLINED_PATTERNS", most_inlined)
+    values = {"ends": "a" * 10_000 + "b", "starts": "b" + "a" * 10_000, "empty": "", "signs": "\\E.%😀"}
+    rows = frame_of(spark, "profiles_flat", [{"original_id": key, "skills": value} for key, value in values.items()])
+    texts = ["%a%a%a%a%b", "%a%a_%a%a%", "", "_____", "%%", "\\\\e\\.\\%_", "______%"]
+    asked = [{"request_id": number, "kind": "skills", "query_text": text} for number, text in enumerate(texts)]
+    found = patterns.pattern_matches(rows, frame_of(spark, "search_requests", asked)).collect()
+    assert [sorted(key for number, key in found if number == asked_for) for asked_for in range(len(texts))] == [
+        ["ends"],
+        ["ends", "starts"],
+        ["empty"],
+        ["signs"],
+        sorted(values),
+        ["signs"],
+        ["ends", "starts"],
+    ]
+
+
+def test_whether_a_document_has_a_lexeme_is_decided_without_python(spark):
+    pieces = [*' "\\\n_²é7', "the", "THE", "he", "\\n", "\\t", "\\u0074", "\\u0020", "\\u00", "\\ud835", "\\udc00"]
+    chance = random.Random(5)
+    texts = [None, *("".join(chance.choices(pieces, k=chance.randrange(5))) for _ in range(3000))]
+    found = frame_of(spark, "profiles_flat", [{"full_json": text} for text in texts])
+    found = found.select("full_json", has_lexeme("full_json", STOP_WORDS))
+    assert dict(found.collect()) == {text: any(plain_lexemes(decode_escapes(text or ""), STOP_WORDS)) for text in texts}
+    assert "Python" not in final_plan(found)
