@@ -62,7 +62,7 @@ def current_export(spark: SparkSession, destination: str) -> str:
 def ingest_dumps(spark: SparkSession, landing: str, destination: str) -> Store:
     """Add the documents of new dump files to the source table ``profiles``, and bad files to ``refused_files``."""
     store = Store(spark, destination)
-    files = LandingFolder(spark, landing).files(seen_files(store), JSON_ELEMENTS)
+    files = LandingFolder(spark, landing).files(JSON_ELEMENTS, seen_files(store))
     with cached(split_dumps(files)) as split:
         elements = all_or_nothing(split)
         store.append(PROFILES, elements.where(~is_bad_file()))
@@ -75,7 +75,7 @@ def ingest_dumps(spark: SparkSession, landing: str, destination: str) -> Store:
 def import_csv(spark: SparkSession, landing: str, destination: str, stop_words: Collection[str]) -> Store:
     """Add the records of new CSV files to the table ``rows``. A file with any fault goes to ``refused_files`` whole."""
     store = Store(spark, destination)
-    files = LandingFolder(spark, landing).files(seen_files(store), CSV_RECORDS)
+    files = LandingFolder(spark, landing).files(CSV_RECORDS, seen_files(store))
     with cached(parse_csv_files(files)) as records:
         refused = measure(store.append(REFUSED_FILES, refusals(records)).select("file_name"))
         body = records.where(F.col("position") > 0).drop("problem")

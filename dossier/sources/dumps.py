@@ -1,39 +1,58 @@
 """Split JSON dump files, each an array of profile documents or a single one, into source rows."""
 
+import json
+import re
+import sys
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dossier.functions.documents import JSON_SPACE, allow_repeated_members, is_strict_json, member_of, sealed
+from dossier.functions.documents import DOCUMENT, JSON_SPACE, member, with_document
 from dossier.operators.skew import lookup_join, measure
 from dossier.sources.large_files import RECORDS_BEFORE, records_before
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# This module travels inside the tasks, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_NEXT_MARK = re.compile(f"{JSON_SPACE}(.?){JSON_SPACE}")
 
 
 def split_dumps(files: DataFrame) -> DataFrame:
     """One source row ``(id, profile)`` per element of each file's ``content``, with ``position`` from 1.
 
-    Content that isn't one complete JSON value gives a single row at position 0; nothing of it is salvaged. An empty
-    array gives a single row without a position. Each element is a variant of its own, since a whole file may exceed
-    the size limit of one. The elements are dealt out across tasks, which evens out the sizes of the files.
+    A profile is its element's text exactly as the file has it. Content that isn't one complete JSON value gives a
+    single row at position 0; nothing of it is salvaged. An empty array gives a single row without a position. The
+    elements are dealt out across tasks, which evens out the sizes of the files.
     """
-    allow_repeated_members(files.sparkSession)
-    content, pair, element = F.col("content"), F.col("pair"), F.col("element")
-    is_array = content.rlike(rf"\A{JSON_SPACE}\[")
-    as_array = F.when(is_array, content).otherwise(F.concat(F.lit("["), content, F.lit("]")))
-    elements, seal = F.get(pair, 0), member_of(F.get(F.get(pair, 1), 0), as_type="bigint")
-    is_sound = is_strict_json(as_array, seal) & (is_array | (F.size(elements) == 1))
-    wanted = F.when(is_sound, elements).otherwise(F.array(F.lit(None)))
+    wanted = F.coalesce(F.arrow_udf(_split_all, "array<string>")("content"), F.array(F.lit(None)))
     offset = F.col("offset")
-    position = F.when(element.isNotNull(), records_before(files) + offset + 1).when(offset.isNotNull(), 0)
-    return (
-        files.withColumn("pair", F.from_json(sealed(as_array), "array<array<variant>>", _STRICT_JSON))
-        .select("*", F.posexplode_outer(wanted).alias("offset", "element"))
-        .drop("content", "pair")
-        .repartition("file_name", "offset")
-        .withColumns({"position": position, "id": member_of(element, "_id.$oid"), "profile": F.to_json(element)})
-        .drop("offset", "element")
-    )
+    position = F.when(F.isnotnull("profile"), records_before(files) + offset + 1).when(offset.isNotNull(), 0)
+    elements = files.select("*", F.posexplode_outer(wanted).alias("offset", "profile")).drop("content")
+    parsed = with_document(elements.repartition("file_name", "offset"), "profile")
+    return parsed.withColumns({"position": position, "id": member("_id.$oid")}).drop("offset", DOCUMENT)
+
+
+def _split_all(contents: pa.Array) -> pa.Array:
+    return pa.array((_elements(content.as_py() or "") for content in contents), pa.list_(pa.string()))
+
+
+def _elements(content: str) -> list[str] | None:
+    """The texts of an array's elements or of a lone value; None for anything else. Spark's parsers would rewrite them."""
+    # The values are only stepped over. Made integers, NaN and Infinity raise as all else does that isn't JSON.
+    decoder = json.JSONDecoder(object_pairs_hook=len, parse_int=len, parse_float=len, parse_constant=int)
+    mark, elements = _NEXT_MARK.match(content), []
+    try:
+        if mark[1] != "[" or content.startswith("]", mark.end()):
+            return [] if decoder.decode(content) == [] else [content.strip()]
+        while not elements or mark[1] == ",":
+            end = decoder.raw_decode(content, mark.end())[1]
+            elements.append(content[mark.end() : end])
+            mark = _NEXT_MARK.match(content, end)
+    except (ValueError, RecursionError):
+        return None
+    return elements if (mark[1], mark.end()) == ("]", len(content)) else None
 
 
 def is_bad_file() -> Column:

@@ -1,9 +1,21 @@
 """The few file operations that the jobs need, on whichever Hadoop file system a location names."""
 
 import uuid
+from urllib.parse import unquote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# Hadoop's settings for S3, by the names that Arrow has for them.
+_S3_SETTINGS = {
+    "access_key": "access.key",
+    "secret_key": "secret.key",
+    "session_token": "session.token",
+    "role_arn": "assumed.role.arn",
+    "endpoint_override": "endpoint",
+    "region": "endpoint.region",
+}
+
 
 class Folder:
     """A location. Names passed to its methods are resolved against it, so full locations work too."""
@@ -22,9 +34,10 @@ class Folder:
         """The full location, as Spark's readers and writers take it."""
         return self._path(name).toString()
 
-    def uri(self, name: str = "") -> str:
-        """The location as a percent-encoded URI."""
-        return self._path(name).toUri().toASCIIString()
+    def for_arrow(self, name: str = "") -> tuple[fs.FileSystem, str]:
+        """The file system and path through which Python reaches an existing folder. Both can be sent to tasks."""
+        uri = self._files.resolvePath(self._path(name)).toUri().toASCIIString()
+        return arrow_file_system(uri, self._files.getConf())
 
     def exists(self, name: str = "") -> bool:
         """Whether there is a file or folder."""
@@ -82,3 +95,13 @@ class Folder:
 def lies_in(location: str, folder: str) -> bool:
     """Whether a full location is the folder or something below it."""
     return f"{location}/".startswith(f"{folder}/")
+
+
+def arrow_file_system(uri: str, hadoop_settings) -> tuple[fs.FileSystem, str]:
+    """Arrow's counterpart of a Hadoop location, with the session's S3 endpoint and credentials."""
+    scheme, _, path = uri.partition("://")
+    if scheme not in ("s3", "s3a"):
+        return fs.FileSystem.from_uri(uri)
+    prefixes = "fs.s3a.", f"fs.s3a.bucket.{path.partition('/')[0]}."
+    given = ((option, hadoop_settings.get(prefix + name)) for prefix in prefixes for option, name in _S3_SETTINGS.items())
+    return fs.S3FileSystem(**{option: value for option, value in given if value}), unquote(path)

@@ -1,7 +1,8 @@
 """A landing folder: delivered files under ``files/``, and a table of ``deliveries`` that describes them.
 
 A file can't carry its batch label or the time it landed, so the deliveries table does. Files that someone simply
-drops into ``files/`` are read too, with no label and with their modification time.
+drops into ``files/`` are read too, with no label and with their modification time. Only names that mark an
+unfinished upload are passed over: those with a leading dot, and those that Hadoop is still copying.
 """
 
 import uuid
@@ -9,19 +10,21 @@ from collections.abc import Iterator
 from datetime import datetime
 
 import pyarrow as pa
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dossier.functions.measures import time_literal
 from dossier.schema import DUMP_FILES
 from dossier.sources.inputs import empty_frame
-from dossier.sources.large_files import RECORDS_BEFORE, Layout, arrow_file_system, is_large, pieces
+from dossier.sources.large_files import RECORDS_BEFORE, Layout, is_large, pieces
 from dossier.sources.store import Store
 
 FILES, DELIVERIES = "files", "deliveries"
-DELIVERY_SCHEMA = "stored_as string, file_name string, label string, landed_at timestamp_ntz, is_empty boolean"
+DELIVERY_SCHEMA = "stored_as string, file_name string, label string, landed_at timestamp_ntz"
 _DESCRIPTION = ("file_name", "label", "landed_at")
 RAW_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING = pa.schema({"path": pa.string(), "modificationTime": pa.timestamp("us", "UTC"), "length": pa.int64()})
 
 # A name that is unsafe as a path, or that Spark would take for a hidden file, is stored under its hash instead.
 _SAFE_NAME = r"\A[a-z0-9][a-z0-9._-]{0,200}[a-z0-9]\z"
@@ -38,18 +41,18 @@ class LandingFolder(Store):
         name = F.col("file_name")
         stored_as = F.when(name.rlike(_SAFE_NAME), name).otherwise(F.concat(F.lit("x~"), F.sha2(name, 256)))
         described = empty_frame(self.spark, DUMP_FILES).unionByName(files, allowMissingColumns=True)
-        described = described.withColumns({"stored_as": stored_as, "is_empty": F.coalesce("content", F.lit("")) == ""})
+        described = described.withColumn("stored_as", stored_as)
         new = described.join(self._deliveries(), "stored_as", "left_anti")
         self.append(DELIVERIES, new.drop("content"))
         self.publish()
         self.folder.create(FILES)
-        _write_files(described.select("stored_as", F.col("content").cast("binary")), self.folder.uri(FILES))
+        _write_files(described.select("stored_as", F.col("content").cast("binary")), *self.folder.for_arrow(FILES))
 
-    def files(self, known: DataFrame | None = None, layout: Layout | None = None) -> DataFrame:
+    def files(self, layout: Layout, known: DataFrame | None = None) -> DataFrame:
         """The ``file_name``, ``label``, ``landed_at`` and ``content`` of the files whose name isn't ``known``.
 
         Files older than the oldest of those aren't opened, so a rerun costs little however full the folder is.
-        Given their ``layout``, large files come as several pieces, each with the number of ``records_before`` it.
+        Large files come as several pieces in their ``layout``, each with the number of ``records_before`` it.
         """
         raw_files = self.spark.read.format("binaryFile").load(self.folder.location(FILES))
         if known is not None:
@@ -66,20 +69,36 @@ class LandingFolder(Store):
         unread = raw_files.where(is_large()).drop("content")
         return raw_files.where(~is_large()).unionByName(unread, allowMissingColumns=True)
 
-    def described(self, raw_files: DataFrame, known: DataFrame | None, layout: Layout | None) -> DataFrame:
-        """Raw files in the form that ``files`` gives. Content that isn't UTF-8 reads as null.
-
-        Spark's file sources pass over empty files, so those are added from the deliveries table.
-        """
-        found = _unknown(self._with_deliveries(raw_files), known)
+    def described(self, raw_files: DataFrame, known: DataFrame | None, layout: Layout) -> DataFrame:
+        """Raw files and those that Spark overlooks, as ``files`` gives them. Content that isn't UTF-8 reads as null."""
+        found = _unknown(self._with_deliveries(raw_files), known).where(~F.col("stored_as").startswith("_"))
+        listing = self._overlooked_listing()
+        overlooked = self._listed(listing, known)
         columns = [*_DESCRIPTION, F.try_validate_utf8(F.col("content").cast("string")).alias("content")]
-        files = _unknown(self._deliveries().where("is_empty"), known).select(*_DESCRIPTION, F.lit("").alias("content"))
-        if layout and raw_files.where(is_large()).count():
-            large = found.where(is_large()).select(*_DESCRIPTION, "stored_as", "length")
-            cut = pieces(large, self.folder.uri(FILES), layout).select(*columns, RECORDS_BEFORE)
+        files = overlooked.where(F.col("length") == 0).select(*_DESCRIPTION, F.lit("").alias("content"))
+        if any(file.size for file in listing) or raw_files.where(is_large()).count():
+            unread = found.where(is_large()).select(overlooked.columns).union(overlooked.where(F.col("length") > 0))
+            cut = pieces(unread, self.folder.for_arrow(FILES), layout).select(*columns, RECORDS_BEFORE)
             files, found = files.unionByName(cut, allowMissingColumns=True), found.where(~is_large())
         return files.unionByName(found.select(*columns), allowMissingColumns=True)
 
+    def has_overlooked(self, known: DataFrame | None) -> bool:
+        """Whether there are new files that no stream of ``arrivals`` will ever announce."""
+        listing = self._overlooked_listing()
+        return bool(listing) and not self._listed(listing, known).isEmpty()
+
+    def _overlooked_listing(self) -> list[FileInfo]:
+        """Spark's file sources pass over empty files, and over those whose name starts with an underscore."""
+        file_system, folder = self.folder.for_arrow(FILES)
+        files = (file for file in file_system.get_file_info(FileSelector(folder)) if file.is_file)
+        finished = (file for file in files if not file.base_name.startswith(".") and file.extension != "_COPYING_")
+        return [file for file in finished if not file.size or file.base_name.startswith("_")]
+
+    def _listed(self, listing: list[FileInfo], known: DataFrame | None) -> DataFrame:
+        rows = [{"path": file.path, "modificationTime": file.mtime, "length": file.size} for file in listing]
+        files = self._with_deliveries(self.spark.createDataFrame(pa.Table.from_pylist(rows, _LISTING)))
+        return _unknown(files, known).select(*_DESCRIPTION, "stored_as", "length")
+
     def _deliveries(self) -> DataFrame:
         return self.read(DELIVERIES, DELIVERY_SCHEMA)
 
@@ -98,11 +117,10 @@ def _unknown(files: DataFrame, known: DataFrame | None) -> DataFrame:
     return files if known is None else files.join(known, "file_name", "left_anti")
 
 
-def _write_files(files: DataFrame, folder_uri: str) -> None:
+def _write_files(files: DataFrame, file_system: FileSystem, folder: str) -> None:
     """Each file appears whole, by a rename, and one that is there is left alone, so tasks can be retried."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, folder = arrow_file_system(folder_uri)
         draft = f"{folder}/.draft-{uuid.uuid4().hex}"
         for batch in batches:
             for name, content in zip(*batch.to_pydict().values()):

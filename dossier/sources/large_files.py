@@ -28,7 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_WHOLE_BYTES = 64 * 1024 * 1024
 BLOCK_BYTES = 8 * 1024 * 1024
 
-# A stray quote hides all record ends after it. A stretch this long without one makes its file unreadable.
+# No task can hold a longer stretch without a record end. If the file's quotes or brackets don't pair up, a stray one has
+# hidden the ends and the file is broken. Otherwise the job fails, so that a sound file is never refused for its size.
 MAX_PIECE_BYTES = 1024 * 1024 * 1024
 
 RECORDS_BEFORE = "records_before"
@@ -75,7 +76,7 @@ def records_before(files: DataFrame) -> Column:
     return F.zeroifnull(RECORDS_BEFORE).cast("int") if RECORDS_BEFORE in files.columns else F.lit(0)
 
 
-def pieces(files: DataFrame, folder_uri: str, layout: Layout) -> DataFrame:
+def pieces(files: DataFrame, folder: tuple[FileSystem, str], layout: Layout) -> DataFrame:
     """The ``content`` and ``records_before`` of each piece of the files, given by ``stored_as`` and ``length``.
 
     The windows see one short row per block. The file is sound exactly if all of its pieces are.
@@ -87,7 +88,7 @@ def pieces(files: DataFrame, folder_uri: str, layout: Layout) -> DataFrame:
         return F.zeroifnull(aggregate.over(earlier))
 
     def reading(spans: DataFrame, work: Callable, kind: str, *columns: str) -> DataFrame:
-        return _read_spans(spans, folder_uri, partial(work, layout), dict.fromkeys(columns, kind))
+        return _read_spans(spans, *folder, partial(work, layout), dict.fromkeys(columns, kind))
 
     blocks = files.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1, F.lit(BLOCK_BYTES))))
     blocks = blocks.withColumn("stop", F.least(start + BLOCK_BYTES, length))
@@ -95,11 +96,14 @@ def pieces(files: DataFrame, folder_uri: str, layout: Layout) -> DataFrame:
 
     opened = F.when(F.col("is_quoted"), F.col("opened_if_quoted")).otherwise(F.col("opened_if_unquoted"))
     placed = counted.withColumn("is_quoted", so_far(F.sum("quotes")) % 2 == 1)
-    placed = placed.withColumn("depth", so_far(F.sum(opened)))
+    whole = Window.partitionBy("stored_as")
+    is_balanced = (F.sum("quotes").over(whole) % 2 == 0) & (F.sum(opened).over(whole) == 0)
+    placed = placed.withColumns({"depth": so_far(F.sum(opened)), "is_balanced": is_balanced})
     ended = reading(placed, _find_record_ends, "bigint", "records", "first_end", "last_end")
 
     spans = ended.select(
         *files.columns,
+        "is_balanced",
         so_far(F.max("last_end")).alias("start"),
         F.when(stop == length, length).otherwise(F.col("last_end")).alias("stop"),
         so_far(F.min("first_end")).alias("first_record_bytes"),
@@ -108,16 +112,12 @@ def pieces(files: DataFrame, folder_uri: str, layout: Layout) -> DataFrame:
     return reading(materialize(spans.where(stop.isNotNull())).frame, _read_piece, "binary", "content")
 
 
-def arrow_file_system(folder_uri: str) -> tuple[FileSystem, str]:
-    """The file system and path through which a task's Python side reaches a folder."""
-    return FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
-
-
-def _read_spans(spans: DataFrame, folder_uri: str, work: Callable, columns: Mapping[str, str]) -> DataFrame:
+def _read_spans(
+    spans: DataFrame, file_system: FileSystem, folder: str, work: Callable, columns: Mapping[str, str]
+) -> DataFrame:
     """Deal out spans of files, and add the columns that ``work`` reads from each. A task holds one span at a time."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, folder = arrow_file_system(folder_uri)
         for batch in batches:
             for at, span in enumerate(batch.to_pylist()):
                 row = batch.slice(at, 1)
@@ -176,5 +176,7 @@ def _find_record_ends(layout: Layout, file: pa.NativeFile, block: dict) -> tuple
 def _read_piece(layout: Layout, file: pa.NativeFile, piece: dict) -> tuple[bytes | None]:
     size = piece["stop"] - piece["start"]
     if size + piece["first_record_bytes"] > MAX_PIECE_BYTES:
+        if piece["is_balanced"]:
+            raise ValueError(f"{piece['stored_as']} has a record too long to hold, after byte {piece['start']}.")
         return (None,)
     return (layout.frame(file, piece, file.read_at(size, piece["start"])),)

@@ -16,7 +16,8 @@ from dossier.plans.maintenance import write_layer
 from dossier.schema import KEY
 from dossier.session import cached, concurrently
 from dossier.sources.dumps import all_or_nothing, is_bad_file, split_dumps
-from dossier.sources.landing import LandingFolder
+from dossier.sources.inputs import empty_frame
+from dossier.sources.landing import RAW_FILE_SCHEMA, LandingFolder
 from dossier.sources.large_files import JSON_ELEMENTS
 from dossier.sources.wide_table import WideTable
 from dossier.streaming.feed import Pace, follow, follow_feed
@@ -52,7 +53,11 @@ def load_then_sync(
 def watch_dumps(
     spark: SparkSession, landing: str, target: str, stop_words: Collection[str], pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the newest usable document of every key in the dump files as its wide row. Returns the table."""
+    """Keep the newest usable document of every key in the dump files as its wide row. Returns the table.
+
+    Empty files and those named with a leading underscore start no micro-batch. They are taken with the next one, or
+    at the end of the run.
+    """
 
     def apply(batch: DataFrame, _number: int) -> None:
         session = batch.sparkSession
@@ -67,6 +72,8 @@ def watch_dumps(
         table.publish()
 
     follow(LandingFolder(spark, landing).arrivals(pace.source_options()), apply, f"{target}/_checkpoints/dumps", pace)
+    if LandingFolder(spark, landing).has_overlooked(seen_files(WideTable(spark, target))):
+        apply(empty_frame(spark, RAW_FILE_SCHEMA), 0)
     return WideTable(spark, target).rows()
 
 

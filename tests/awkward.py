@@ -196,3 +196,11 @@ TABLES = {
     ],
     "stop_words": [{"word": word} for word in sorted(STOP_WORDS)],
 }
+
+# Valid documents beyond the usual bounds of Spark's JSON parser, by their key.
+LARGE_DOCUMENTS = {
+    "long string": f'{{"id": "long string", "summary": "{"x" * 21_000_000}"}}',
+    "long name": f'{{"a\\"": ":", "{"n" * 50_001}": 1, "{"m" * 60_000}" : 2, "id": "long name"}}',
+    "long number": f'{{"id": "long number", "summary": {"9" * 1001}}}',
+    "deep": f'{{"id": "x", "id": "deep", "nest": {"[" * 1999}{"]" * 1999}}}',
+}

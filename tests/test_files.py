@@ -3,10 +3,12 @@
 import csv
 import gzip
 import json
+import pickle
 import random
 from pathlib import Path
 
 import pytest
+from pyarrow.fs import S3FileSystem
 
 from dossier.plans import exchange, load
 from dossier.queries import files
@@ -14,7 +16,9 @@ from dossier.schema import TEXT_COLUMNS, WIDE_COLUMNS
 from dossier.session import overridden
 from dossier.sources import large_files
 from dossier.sources.csv_files import read_csv
+from dossier.sources.folders import arrow_file_system
 from dossier.sources.landing import LandingFolder
+from dossier.streaming.sync import watch_dumps
 from tests import awkward, model
 from tests.awkward import STOP_WORDS
 from tests.support import (
@@ -232,3 +236,57 @@ def test_a_file_with_an_endless_record_is_refused_unread(spark, tmp_path, monkey
     store = exchange.import_csv(spark, str(tmp_path / "landing"), str(tmp_path / "imported"), STOP_WORDS)
     assert [row.reason for row in store.read(exchange.REFUSED_FILES).collect()] == ["unreadable_file"]
     assert store.read(exchange.IMPORTED_ROWS).isEmpty()
+
+
+def test_a_sound_record_that_no_task_can_hold_fails_the_job_instead_of_its_file(spark, tmp_path, monkeypatch):
+    cut_at(monkeypatch, 10)
+    sound = {"file_name": "sound", "content": f'label\n"{"long " * 50}"\n'}
+    LandingFolder(spark, tmp_path / "landing").deliver(frame_of(spark, "csv_files", [sound]))
+    locations = str(tmp_path / "landing"), str(tmp_path / "imported")
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="sound has a record too long"):
+        patch.setattr(large_files, "MAX_PIECE_BYTES", 100)
+        exchange.import_csv(spark, *locations, STOP_WORDS)
+    assert exchange.import_csv(spark, *locations, STOP_WORDS).read(exchange.IMPORTED_ROWS).count() == 1
+
+
+def drop_by_hand(folder, contents):
+    (folder / "files").mkdir(parents=True, exist_ok=True)
+    for name, content in contents.items():
+        (folder / "files" / name).write_text(content)
+    return str(folder)
+
+
+def test_empty_and_underscored_files_are_not_lost(spark, tmp_path):
+    contents = {"empty.json": "", "_x.json": '[{"id": "x"}]', "_a=b": '{"id": "y"}', ".partial": "[", "z._COPYING_": ""}
+    landing = drop_by_hand(tmp_path / "dumps", contents)
+    for _ in range(2):
+        store = exchange.ingest_dumps(spark, landing, str(tmp_path / "source"))
+        assert sorted(row.file_name for row in store.read(exchange.PROFILES).collect()) == ["_a=b", "_x.json"]
+        assert [row.file_name for row in store.read(exchange.REFUSED_FILES).collect()] == ["empty.json"]
+    assert set(by_key(watch_dumps(spark, landing, str(tmp_path / "wide"), STOP_WORDS))) == {"x", "y"}
+    drop_by_hand(tmp_path / "dumps", {"_later.json": '{"id": "z"}'})
+    assert set(by_key(watch_dumps(spark, landing, str(tmp_path / "wide"), STOP_WORDS))) == {"x", "y", "z"}
+
+    landing = drop_by_hand(tmp_path / "csv", {"empty.csv": "", "_x.csv": "original_id\nx\n"})
+    store = exchange.import_csv(spark, landing, str(tmp_path / "imported"), STOP_WORDS)
+    assert set(by_key(store.read(exchange.IMPORTED_ROWS))) == {"x"}
+    assert [row.reason for row in store.read(exchange.REFUSED_FILES).collect()] == ["empty_file"]
+
+
+def test_dump_elements_keep_their_text_whatever_their_size(spark, tmp_path):
+    elements = ['{"id": "a", "n": [1e400, 1.2345678901234567891e3, 1.50]}', *awkward.LARGE_DOCUMENTS.values()]
+    elements.append(f'{{"_id": {{"$oid": {"7" * 40}}}}}')
+    landing = drop_by_hand(tmp_path / "dumps", {"dump.json": f" [ {' , '.join(elements)} ] "})
+    store = exchange.ingest_dumps(spark, landing, str(tmp_path / "source"))
+    rows = sorted(store.read(exchange.PROFILES).select("position", "profile", "id").collect())
+    assert [row.profile == element for row, element in zip(rows, elements)] == [True] * len(elements)
+    assert rows[-1].id == "7" * 40
+
+
+def test_tasks_reach_s3_with_the_settings_of_the_session():
+    # The endpoints and credentials are made up for the test, and nothing connects to them.
+    settings = {"endpoint": "all.invalid", "bucket.lake.endpoint": "lake.invalid", "endpoint.region": "nowhere-1"}
+    settings |= {"access.key": "name", "secret.key": "word"}
+    file_system, path = arrow_file_system("s3a://lake/new%20files", {f"fs.s3a.{k}": v for k, v in settings.items()})
+    expected = S3FileSystem(access_key="name", secret_key="word", endpoint_override="lake.invalid", region="nowhere-1")
+    assert pickle.loads(pickle.dumps(file_system)) == expected and path == "lake/new files"

@@ -8,6 +8,7 @@ from dossier.plans.catch_up import merge_changes
 from dossier.schema import TEXT_COLUMNS
 from dossier.session import overridden
 from dossier.sources.landing import LandingFolder
+from dossier.sources.large_files import CSV_RECORDS
 from dossier.sources.wide_table import WideTable
 from tests import awkward, model
 from tests.support import assert_same_rows, dicts, frame_of, only
@@ -55,4 +56,4 @@ def test_delivery_of_files(spark, flaky, tmp_path):
     landing = LandingFolder(spark, tmp_path)
     landing.deliver(flaky("csv_files"))
     expected = [file | {"content": file["content"] or ""} for file in awkward.TABLES["csv_files"]]
-    assert_same_rows(only(dicts(landing.files()), "file_name", "content"), expected)
+    assert_same_rows(only(dicts(landing.files(CSV_RECORDS)), "file_name", "content"), expected)
