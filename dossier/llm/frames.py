@@ -2,14 +2,16 @@
 
 import re
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dossier.llm.arrays import SLICE_BYTES, slices
 from dossier.llm.bloom import filter_of
 from dossier.operators.skew import Measured, lookup_join, materialize
+from dossier.session import overridden
 
 Kernel = Callable[[pa.Array], pa.Array]
 
@@ -27,7 +29,13 @@ class Step(Measured):
 
 def written(frame: DataFrame) -> Step:
     """Compute a frame once and keep it where the loss of an executor can't touch it."""
-    return Step(**vars(materialize(frame)))
+    with freeing_shuffles(frame.sparkSession):
+        return Step(**vars(materialize(frame)))
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Inside this block, a write frees its shuffle files when it ends, and not at some later garbage collection."""
+    return overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
 def readable(text: Column | str = "text") -> Column:

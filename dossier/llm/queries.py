@@ -17,7 +17,7 @@ from dossier.llm.arrays import items_of
 from dossier.llm.bpe import encode_documents, load_codec
 from dossier.llm.decontamination import find_contamination
 from dossier.llm.exact_dedup import find_exact_copies
-from dossier.llm.frames import by_slices
+from dossier.llm.frames import by_slices, row_key
 from dossier.llm.jaccard import group_near_copies
 from dossier.llm.language import fit_language_model
 from dossier.llm.quality import fit_quality_model
@@ -98,8 +98,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the documents as token shards in training order, and list every stored sequence with a digest."""
-    docs, location = read_corpus_table(spark, data_dir), scratch_folder(spark, "tokens")
+    """Write the documents as token shards in training order, and list every stored sequence with a digest.
+
+    The documents are sorted first, so that the result is the same on any cluster.
+    """
+    docs, location = read_corpus_table(spark, data_dir).orderBy(row_key()), scratch_folder(spark, "tokens")
     write_token_shards(docs, load_codec(spark, tokenizer_file()), location, TRAINING_ORDER_KEY)
     return read_sequences(spark, location).withColumn("tokens_sha256", F.sha2("tokens", 256)).drop("tokens")
 

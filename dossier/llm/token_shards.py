@@ -1,9 +1,9 @@
 """Write a corpus as binary token sequences that already lie in training order.
 
-The documents are tokenized, each closed by an end token, strung together in the order of their ids and cut into sequences
-of equal length. A keyed permutation gives every sequence its *slot*, and each shard holds a range of slots at a fixed
-stride. So a trainer reads the shards from front to back, and resumes at any slot with one seek. The bytes depend on the
-documents and the key alone, not on how Spark partitions the work.
+The documents are tokenized, each closed by an end token, strung together and cut into sequences of equal length. A keyed
+permutation gives every sequence its *slot*, and each shard holds a range of slots at a fixed stride. So a trainer reads
+the shards from front to back, and resumes at any slot with one seek. The bytes depend on the key and on the order of the
+rows, not on where Spark cuts them into partitions. Every token is shuffled once.
 
     location/shards/shard=N/part-*   records of little-endian ids, each followed by one id of zero bytes
     location/documents/              Parquet: where each document's tokens lie in the unpermuted stream
@@ -14,7 +14,6 @@ reaches every file system that the session does.
 """
 
 import json
-import math
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 
 from dossier.llm.arrays import SLICE_BYTES, Ragged, bytes_of, offsets_of, ranges, sliced
 from dossier.llm.bpe import Codec
-from dossier.llm.frames import with_total_before, written
+from dossier.llm.frames import freeing_shuffles, written
 from dossier.llm.permutation import Permutation
 from dossier.operators.skew import task_count
 from dossier.sources.folders import Folder
@@ -35,6 +34,9 @@ from dossier.sources.inputs import empty_frame
 
 END_TOKEN = "<|endoftext|>"
 
+# The shards are written in so many rounds, each of which needs room on the executors' disks for only its share.
+WAVES = 4
+
 _SEQUENCES = "slot bigint, sequence_id bigint, shard bigint, byte_offset bigint, n_tokens bigint, tokens binary"
 
 
@@ -84,28 +86,22 @@ def write_token_shards(
 ) -> Layout:
     """Write all rows to a new ``location``, in the order that ``key`` selects. An existing output is never replaced.
 
-    A null or empty text gives just the end token, and a long one runs on over many sequences. Null ids come first, rows
-    with the same id are ordered by a hash of their text, and repeated rows are written each time. An empty table gives
-    a layout without shards.
+    Documents are strung together in the order of the frame; sort it to be independent of how its files are laid out.
+    A null or empty text gives just the end token, and a long one runs on over many sequences. Repeated rows are written
+    each time, and so are rows without an id. An empty table gives a layout without shards.
     """
-    folder, dtype = Folder(docs.sparkSession, location), "<u2" if codec.vocabulary.size <= 1 << 16 else "<u4"
-    end = np.array(codec.vocabulary.special_ids[end_token.encode()], dtype).tobytes()
-    tokenized = docs.select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), F.concat(codec.encode_packed("text", dtype), F.lit(end)).alias("ids")
-    )
-    n_tokens = (F.octet_length("ids") / len(end)).cast("bigint")
-    tokenized = written(tokenized.withColumns({"row": F.monotonically_increasing_id(), "n_tokens": n_tokens})).frame
-    places = with_total_before(tokenized.drop("ids"), "first_token", F.col("n_tokens"), F.lit(0), ["doc_id", "text_hash", "row"])
-    places = written(places.drop("text_hash"))
-    places.frame.select("doc_id", "first_token", "n_tokens").write.parquet(folder.location("documents"))
-
-    total = places.frame.agg(F.zeroifnull(F.sum("n_tokens"))).first()[0]
+    spark, dtype = docs.sparkSession, "<u2" if codec.vocabulary.size <= 1 << 16 else "<u4"
+    folder, end = Folder(spark, location), np.array(codec.vocabulary.special_ids[end_token.encode()], dtype).tobytes()
+    closed = F.concat(codec.encode_packed("text", dtype), F.lit(end))
+    stream, total = _strung_together(docs.select(F.col("doc_id").cast("bigint"), closed.alias("ids")), len(end))
+    stream.select("doc_id", "first_token", "n_tokens").write.parquet(folder.location("documents"))
+
     layout = Layout(total, sequence_length, sequences_per_shard, dtype, key)
-    placed = tokenized.select("row", "ids").join(places.select("row", "first_token").for_join(), "row")
-    fragments = placed.mapInArrow(partial(_fragments, layout=layout), "slot bigint, start bigint, ids binary")
-    _records(fragments, layout, end).write.partitionBy("shard").options(maxRecordsPerFile=0).text(
-        folder.location("shards"), compression="none", lineSep="\0" * len(end)
-    )
+    for wave in filter(len, np.array_split(np.arange(layout.n_shards), WAVES)):
+        records = _records(stream, layout, range(wave[0], wave[-1] + 1), end)
+        writer = records.write.mode("append").partitionBy("shard").options(maxRecordsPerFile=0)
+        with freeing_shuffles(spark):
+            writer.text(folder.location("shards"), compression="none", lineSep="\0" * len(end))
     folder.write_once("layout.json", json.dumps(layout._asdict()))
     return layout
 
@@ -139,8 +135,27 @@ def stream_sequences(uri: str, from_slot: int = 0) -> Iterator[np.ndarray]:
                 yield np.frombuffer(record, layout.dtype, layout.sequence_length)
 
 
-def _fragments(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
-    """Cut documents where sequences end, and address each fragment to the slot of its sequence."""
+def _strung_together(tokenized: DataFrame, id_bytes: int) -> tuple[DataFrame, int]:
+    """The documents with their ``first_token`` in the stream, and its length. One number per task is collected."""
+
+    def count_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passed = 0
+        for batch in batches:
+            offsets = passed + bytes_of(batch["ids"]).offsets // id_bytes
+            passed = offsets[-1]
+            yield batch.append_column("before", pa.array(offsets[:-1])).append_column("n_tokens", pa.array(np.diff(offsets)))
+
+    counted = tokenized.mapInArrow(count_up, "doc_id bigint, ids binary, before bigint, n_tokens bigint")
+    counted = written(counted.withColumn("task", F.spark_partition_id())).frame
+    totals = counted.groupBy("task").agg(F.sum("n_tokens").alias("total")).toArrow().sort_by("task")
+    starts = offsets_of(totals["total"].to_numpy())
+    openings = tokenized.sparkSession.createDataFrame(pa.table({"task": totals["task"], "opening": starts[:-1]}))
+    stream = counted.join(F.broadcast(openings), "task").withColumn("first_token", F.col("opening") + F.col("before"))
+    return stream, int(starts[-1])
+
+
+def _fragments(batches: Iterator[pa.RecordBatch], layout: Layout, shards: range) -> Iterator[pa.RecordBatch]:
+    """Cut documents where sequences end, and address the fragments that belong in the given shards to their slots."""
     length = layout.sequence_length
     for part in sliced(batches, "ids", 8 * SLICE_BYTES):
         packed, firsts = bytes_of(part["ids"]), part["first_token"].to_numpy()
@@ -150,15 +165,19 @@ def _fragments(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa
         starts = np.maximum(sequences * length, np.repeat(firsts, counts))
         sizes = np.minimum((sequences + 1) * length, np.repeat(ends, counts)) - starts
         ids = Ragged(packed.values, offsets_of(sizes * layout.id_bytes)).to_binary()
-        yield pa.record_batch({"slot": layout.order.apply(sequences), "start": starts, "ids": ids})
-
-
-def _records(fragments: DataFrame, layout: Layout, end: bytes) -> DataFrame:
-    """Assemble the sequences in one shuffle. Slots are evenly filled, so the ranges are known without sampling."""
-    shards_per_task = max(math.ceil(layout.n_shards / task_count(fragments)), 1)
-    tasks = max(math.ceil(layout.n_shards / shards_per_task), 1)
-    addressed = fragments.withColumn("shard", F.expr(f"slot div {layout.sequences_per_shard}"))
-    ranged = addressed.withColumn("task", F.expr(f"int(shard div {shards_per_task})")).repartitionById(tasks, "task")
+        slots = layout.order.apply(sequences)
+        homes = slots // layout.sequences_per_shard
+        fragments = pa.record_batch({"shard": homes, "slot": slots, "start": starts, "ids": ids})
+        yield fragments.filter((homes >= shards.start) & (homes < shards.stop))
+
+
+def _records(stream: DataFrame, layout: Layout, shards: range, end: bytes) -> DataFrame:
+    """The sequences of some shards, in order. Slots are evenly filled, so the ranges are known without sampling."""
+    cut = partial(_fragments, layout=layout, shards=shards)
+    fragments = stream.select("first_token", "ids").mapInArrow(cut, "shard bigint, slot bigint, start bigint, ids binary")
+    tasks = min(len(shards), task_count(stream))
+    task = F.floor((F.col("shard") - shards.start) * tasks / len(shards)).cast("int")
+    ranged = fragments.withColumn("task", task).repartitionById(tasks, "task")
     # Spark joins and writes strings as the bytes they are, whether or not they are UTF-8.
     pieces = F.sort_array(F.collect_list(F.struct("start", F.col("ids").cast("string").alias("ids"))))
     joined = ranged.groupBy("task", "shard", "slot").agg(F.array_join(pieces["ids"], "").alias("ids"))
