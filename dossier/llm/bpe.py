@@ -5,8 +5,9 @@ executor fetches and maps. Encoding then needs no shuffle: the distinct words of
 only those that it lacks are merged. The lexicon affects the speed alone; the ids are always those of exact BPE.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -38,15 +39,16 @@ class Codec:
     shared_vocabulary: Broadcast
     lexicon_name: str
 
-    def encode(self, text: Column | str) -> Column:
-        """The ids of a whole text; none for a null or empty one. A special token that the text spells gets its own id."""
-        return self._encoded(text, lambda ids, _: ids.to_lists(), "array<int>")
+    def encode(self, text: Column | str, packed_as: str | None = None) -> Column:
+        """The ids of a whole text; none for a null or empty one. A special token that the text spells gets its own id.
 
-    def encode_packed(self, text: Column | str, dtype: str = "<u4") -> Column:
-        """The same ids as one binary value, each in the given numpy type."""
-        if self.vocabulary.size - 1 > np.iinfo(dtype).max:
-            raise ValueError(f"{self.vocabulary.size} ids don't fit the type {dtype}.")
-        return self._encoded(text, lambda ids, _: Ragged(ids.values.astype(dtype), ids.offsets).to_binary(), "binary")
+        The ids are an array or, given a numpy type such as ``<u2`` to be ``packed_as``, one binary value.
+        """
+        return self._coded(text, packed_as, decoding=False)["ids"]
+
+    def round_trip(self, text: Column | str, packed_as: str | None = None) -> Column:
+        """A struct of those ``ids``, ``n_tokens`` and the text ``decoded`` from them, made by one Python worker."""
+        return self._coded(text, packed_as, decoding=True)
 
     def decode(self, ids: Column | str) -> Column:
         """The text that an array of ids spells, special tokens included. Null and unknown ids spell nothing."""
@@ -57,22 +59,22 @@ class Codec:
 
         return by_slices(F.coalesce(ids, F.array()), lambda: spell, "string")
 
-    def round_trip(self, text: Column | str) -> Column:
-        """The ``ids`` of a text and what they are ``decoded`` to. This takes one Python worker instead of two."""
-
-        def both(ids: Ragged, vocabulary: Vocabulary) -> pa.Array:
-            return pa.StructArray.from_arrays([ids.to_lists(), vocabulary.spell(ids)], ["ids", "decoded"])
-
-        return self._encoded(text, both, "struct<ids: array<int>, decoded: string>")
-
-    def _encoded(self, text: Column | str, finish: Callable[[Ragged, Vocabulary], pa.Array], returns: str) -> Column:
+    def _coded(self, text: Column | str, packed_as: str | None, decoding: bool) -> Column:
+        if packed_as and self.vocabulary.size - 1 > np.iinfo(packed_as).max:
+            raise ValueError(f"{self.vocabulary.size} ids don't fit the type {packed_as}.")
         shared, name = self.shared_vocabulary, self.lexicon_name
 
+        def code(texts: pa.Array, vocabulary: Vocabulary, lexicon: Lexicon) -> pa.Array:
+            ids = encode_texts(texts, vocabulary, lexicon)
+            stored = Ragged(ids.values.astype(packed_as), ids.offsets).to_binary() if packed_as else ids.to_lists()
+            decoded = vocabulary.spell(ids) if decoding else pa.nulls(len(texts), pa.string())
+            return pa.StructArray.from_arrays([stored, ids.sizes, decoded], ["ids", "n_tokens", "decoded"])
+
         def prepare() -> Kernel:
-            vocabulary, lexicon = Vocabulary(*shared.value), open_lexicon(SparkFiles.get(name))
-            return lambda texts: finish(encode_texts(texts, vocabulary, lexicon), vocabulary)
+            return partial(code, vocabulary=Vocabulary(*shared.value), lexicon=open_lexicon(SparkFiles.get(name)))
 
-        return by_slices(readable(text), prepare, returns, _SLICE_BYTES)
+        fields = f"struct<ids: {'binary' if packed_as else 'array<int>'}, n_tokens: bigint, decoded: string>"
+        return by_slices(readable(text), prepare, fields, _SLICE_BYTES)
 
 
 def load_codec(
@@ -89,10 +91,12 @@ def load_codec(
     return Codec(vocabulary, shared, location.rpartition("/")[2])
 
 
-def encode_documents(docs: DataFrame, codec: Codec) -> DataFrame:
-    """For every row, repeated or not, ``doc_id``, the token ``ids``, ``n_tokens`` and the text ``decoded`` from the ids."""
-    coded = docs.select("doc_id", codec.round_trip("text").alias("coded"))
-    return coded.select("doc_id", "coded.ids", F.size("coded.ids").cast("bigint").alias("n_tokens"), "coded.decoded")
+def encode_documents(docs: DataFrame, codec: Codec, packed_as: str | None = None) -> DataFrame:
+    """For every row ``doc_id``, the token ``ids``, ``n_tokens`` and the text ``decoded`` from the ids.
+
+    A null or empty text has no ids and decodes to the empty text. Repeated rows are encoded each time.
+    """
+    return docs.select("doc_id", codec.round_trip("text", packed_as).alias("coded")).select("doc_id", "coded.*")
 
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary, lexicon: Lexicon) -> Ragged:

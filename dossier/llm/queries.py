@@ -5,19 +5,16 @@ text). Each classifier learns without one fold of the documents and marks that f
 that its accuracy can be measured. Tokenizers are read from the folder in the environment variable TOKENIZER_DIR.
 """
 
-import hashlib
 import os
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dossier.llm.arrays import items_of
 from dossier.llm.bpe import encode_documents, load_codec
 from dossier.llm.decontamination import find_contamination
 from dossier.llm.exact_dedup import find_exact_copies
-from dossier.llm.frames import by_slices, row_key
+from dossier.llm.frames import row_key
 from dossier.llm.jaccard import group_near_copies
 from dossier.llm.language import fit_language_model
 from dossier.llm.quality import fit_quality_model
@@ -110,12 +107,9 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of BPE tokens, with digests of the ids and of the text that they decode to."""
     docs = read_corpus_table(spark, data_dir)
-    return encode_documents(docs, load_codec(spark, tokenizer_file(), docs)).select(
-        "doc_id",
-        "n_tokens",
-        by_slices(F.col("ids"), lambda: _id_digests, "string").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    coded = encode_documents(docs, load_codec(spark, tokenizer_file(), docs), packed_as="<u4")
+    digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
+    return coded.select("doc_id", "n_tokens", *digests)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +126,3 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def _decided(scores: DataFrame, fold: Fold) -> DataFrame:
     predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int")
     return scores.select("doc_id", fold.holds().alias("held_out"), "score", predicted.alias("predicted"))
-
-
-def _id_digests(lists: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in items_of(lists, for_null=0).split()])
