@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dossier.llm.arrays import Ragged, bytes_of, items_of, sliced
-from dossier.llm.frames import Kernel, by_slices, readable
+from dossier.llm.frames import Kernel, by_slices, most_frequent, readable
 from dossier.llm.lexicon import Lexicon, compile_lexicon, open_lexicon
 from dossier.llm.vocabulary import Vocabulary, parse_vocabulary
 from dossier.session import scratch_folder
@@ -80,7 +80,7 @@ class Codec:
 def load_codec(
     spark: SparkSession, tokenizer_file: str, docs: DataFrame | None = None, max_words: int = MAX_LEXICON_WORDS
 ) -> Codec:
-    """A codec for a local tokenizer file, whose lexicon holds the ``max_words`` most frequent words of ``docs``."""
+    """A codec for a local tokenizer file, whose lexicon holds up to ``max_words`` frequent words of ``docs``."""
     vocabulary = parse_vocabulary(Path(tokenizer_file).read_text(encoding="utf-8"))
     shared = spark.sparkContext.broadcast(tuple(vocabulary))
     words = pa.array([], pa.binary()) if docs is None else _frequent_words(docs, shared, max_words)
@@ -121,7 +121,6 @@ def _frequent_words(docs: DataFrame, shared_vocabulary: Broadcast, limit: int) -
             words = [vocabulary.split(bytes_of(part["text"])).to_binary() for part in sliced([batch], "text")]
             yield pa.RecordBatch.from_struct_array(pc.value_counts(pa.chunked_array(words, pa.binary())))
 
-    partial = docs.select(readable().alias("text")).mapInArrow(count_words, "values binary, counts bigint")
-    short = partial.toDF("word", "count").where(F.octet_length("word") <= LONGEST_LEXICON_WORD)
-    repeated = short.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1")
-    return repeated.orderBy(F.desc("count"), "word").limit(limit).toArrow()["word"].combine_chunks()
+    counts = docs.select(readable().alias("text")).mapInArrow(count_words, "values binary, counts bigint")
+    short = counts.toDF("word", "count").where(F.octet_length("word") <= LONGEST_LEXICON_WORD)
+    return most_frequent(short, "word", limit)

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -102,3 +103,16 @@ def with_total_before(rows: DataFrame, name: str, amount: Column, group: Column,
     earlier = Window.partitionBy("range", "group").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     before = F.zeroifnull("carried") + F.zeroifnull(F.sum("amount").over(earlier))
     return ranged.join(F.broadcast(openings), ["range", "group"], "left").select(*rows.columns, before.alias(name))
+
+
+def most_frequent(partial_counts: DataFrame, item: str, limit: int) -> pa.Array:
+    """At most ``limit`` items with the greatest sums of ``count``, leaving out those that occur once.
+
+    A sort with a limit would send that many rows from every task to a single one. Instead the sums are put in classes
+    an eighth of an octave wide, and as many whole classes are taken as fit.
+    """
+    sums = partial_counts.groupBy(item).agg(F.sum("count").alias("count")).where("count > 1")
+    classed = written(sums.select(item, F.floor(8 * F.log2("count")).alias("class"))).frame
+    sizes = sorted(classed.groupBy("class").count().collect(), reverse=True)
+    taken = [row["class"] for row, total in zip(sizes, accumulate(row["count"] for row in sizes)) if total <= limit]
+    return classed.where(F.col("class").isin(taken)).toArrow()[item].combine_chunks()

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dossier.llm.arrays import mix, sliced, tally
-from dossier.llm.frames import Step, by_slices, matching, readable, without, written
+from dossier.llm.frames import Step, by_slices, matching, most_frequent, readable, without, written
 from dossier.llm.shingles import Similarity, blocking_keys, shingle_sets, similar_in_tile
 from dossier.operators.graph import connected_components
 from dossier.operators.skew import lookup_join, task_count
@@ -198,8 +198,7 @@ def _common_shingles(texts: DataFrame, words: int) -> np.ndarray:
             often = counts >= _COMMON_IN_BATCH
             yield pa.record_batch({"shingle": shingles[often].astype(np.int64), "count": counts[often]})
 
-    counted = texts.select("text").mapInArrow(recurring, "shingle bigint, count bigint").groupBy("shingle")
-    commonest = counted.agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "shingle").limit(MAX_COMMON_SHINGLES)
+    counts = texts.select("text").mapInArrow(recurring, "shingle bigint, count bigint")
     table = np.zeros(_COMMON_TABLE_SIZE, np.bool_)
-    table[commonest.toArrow()["shingle"].to_numpy() % _COMMON_TABLE_SIZE] = True
+    table[most_frequent(counts, "shingle", MAX_COMMON_SHINGLES).to_numpy() % _COMMON_TABLE_SIZE] = True
     return table
