@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dossier.operators.catalog import Backups
 from dossier.operators.search import Words, search_substring
-from dossier.plans import catch_up, exchange, load, maintenance, search, validation, vectorize
+from dossier.plans import catch_up, exchange, followers, load, maintenance, search, validation, vectorize
 from dossier.plans.backups import (
     changes_since,
     create_backup,
@@ -21,15 +21,17 @@ from dossier.plans.backups import (
     recover_to_time,
     restore,
 )
+from dossier.plans.fetch import fetch_rows
 from dossier.queries import ready_made
 from dossier.schema import DERIVED_COLUMNS, KEY
 from dossier.session import build_session, utc_now
 from dossier.sources.backup_store import BackupStore
-from dossier.sources.inputs import english_stop_words, read_stop_words
+from dossier.sources.inputs import english_stop_words, read_input, read_stop_words
+from dossier.sources.job_queue import JobQueue
 from dossier.sources.store import Store
 from dossier.sources.wide_table import read_wide
 from dossier.sql import run_statement
-from dossier.streaming import logs, sync, views
+from dossier.streaming import logs, sync, vectors, views
 from dossier.streaming.feed import Pace
 
 
@@ -64,8 +66,14 @@ def _expire_backups(spark: SparkSession, backups: str, today: date | None = None
 
 def _vectorize(spark: SparkSession, queue: str, target: str, destination: str) -> DataFrame:
     """Embed the profiles with pending jobs in the queue, and close those jobs."""
-    jobs = logs.read_log(Store.existing(spark, queue), logs.QUEUE)
-    return vectorize.work_off_queue(spark, jobs, target, destination)
+    return vectorize.work_off_queue(spark, JobQueue.existing(spark, queue).jobs(), target, destination)
+
+
+def _fetch(spark: SparkSession, target: str, key: Sequence[str] = (), keys: str | None = None) -> DataFrame:
+    """Show the stored rows of some keys, or of all keys in a table, in key order."""
+    if bool(key) == bool(keys):
+        raise ValueError("Give either --key or --keys.")
+    return fetch_rows(spark, target, key or read_input(spark, keys, f"{KEY} string")).orderBy("position")
 
 
 def _tables(spark: SparkSession, store: str) -> Store:
@@ -106,12 +114,16 @@ COMMANDS: dict[str, Callable] = {
     "count-activity": logs.count_activity,
     "rank-companies": views.rank_companies,
     "queue-jobs": logs.queue_vector_jobs,
+    "queue-writes": followers.attach_queue,
     "vectorize": _vectorize,
+    "sync-vectors": vectors.sync_and_vectorize,
+    "fetch": _fetch,
     "search": _search,
     "find": _find,
     "sql": run_statement,
     "build-index": search.build_index,
     "maintain-index": views.maintain_index,
+    "update-followers": followers.update_followers,
     "text-searches": search.run_text_searches,
     "pattern-searches": search.run_pattern_searches,
     "validate": validation.validate,
@@ -130,7 +142,6 @@ COMMANDS: dict[str, Callable] = {
     "import-csv": exchange.import_csv,
     "merge-imported": exchange.merge_imported,
     "ingest-dumps": exchange.ingest_dumps,
-    "storage-report": maintenance.storage_report,
     "compact": maintenance.compact,
     "refresh-vectors": maintenance.refresh_vectors,
     "tables": _tables,
@@ -151,7 +162,7 @@ OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "target": (str, "location of the wide table"),
     "index": (str, "location of the search index"),
     "backups": (str, "location of the backups"),
-    "queue": (str, "location that queue-jobs writes to"),
+    "queue": (str, "location of the vectorization queue"),
     "imported": (str, "location that import-csv writes to"),
     "store": (str, "location that a job has published to"),
     "destination": (str, "where to publish the output"),
@@ -162,6 +173,8 @@ OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "name": (str, "name of the backup, report or query"),
     "statement": (str, "a Spark SQL query"),
     "table": (str, "name of the table"),
+    "key": (str, "one or more keys"),
+    "keys": (str, "keys in the column original_id, as Parquet or table:NAME"),
     "profile_id": (str, "id of the source row"),
     "column": (str, "name of a text column"),
     "text": (str, "what the column must contain"),
@@ -188,7 +201,8 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in (parameters[option] for option in parameters if option in OPTIONS):
             kind, meaning = OPTIONS[parameter.name]
             required = parameter.default is parameter.empty and parameter.name != "stop_words"
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", type=kind, required=required, help=meaning)
+            flag, count = f"--{parameter.name.replace('_', '-')}", "+" if parameter.default == () else None
+            command.add_argument(flag, type=kind, nargs=count, required=required, help=meaning)
         if "pace" in parameters:
             command.add_argument("--interval", help='keep running and look for input this often, e.g. "1 minute"')
             command.add_argument("--max-files", type=int, help="files per micro-batch")

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dossier.operators.flatten import scalar
-from dossier.operators.screening import is_usable, resolve_keys, screen
-from dossier.operators.skew import Measured
+from dossier.operators.screening import is_usable, screen
+from dossier.operators.skew import Measured, lookup_join
 from dossier.schema import KEY
 
 BEFORE_ALL_CHANGES = -(2**63)
@@ -54,53 +54,68 @@ def latest_first() -> Column:
     return F.bitwise_not("seq")
 
 
-def effective_changes(changes: DataFrame, rejected: Measured | None = None) -> DataFrame:
-    """The changes that write or delete, with their key. Leaving out the others first, none can hide a good one.
-
-    A job that has already quarantined the others passes their ``seq`` values as ``rejected``. While those fit a
-    broadcast, they spare parsing every document again.
-    """
-    if rejected and rejected.fits_broadcast:
-        return resolve_keys(changes.join(rejected.for_join(), "seq", "left_anti"))
+def effective_changes(changes: DataFrame) -> DataFrame:
+    """The changes that write or delete, with their key. Leaving out the others first, none can hide a good one."""
     return screen(changes).where(is_effective())
 
 
-def rejected_changes(changes: DataFrame) -> DataFrame:
-    """The changes that have no effect, once each, as they arrived and with their key and status."""
-    return screen(changes).where(~is_effective()).select(*changes.columns, KEY, "status").distinct()
-
-
 def net_changes(effective: DataFrame, carry: Sequence[str] = ("profile", "label")) -> DataFrame:
-    """One row per key: the ``carry`` columns of its last effective change, null if that is a deletion.
+    """One row per key: whether it ends up ``deleted``, and else the ``carry`` columns of its last effective change.
 
-    As an aggregate, this reduces a key that changes very often in the map tasks. ``deleted`` says that the key ends
-    up deleted, and ``recreated`` that it was deleted at some point, so that a stored row's ``created_at`` is void.
-    The row then dates from the insert that followed the deletion or, without one, from its last write.
+    As an aggregate, this reduces a key that changes very often in the map tasks.
     """
-    inserts_at, deletes_at = (F.when(F.col("op") == op, F.col("seq")) for op in ("INSERT", "DELETE"))
-    recreated, last_updated = F.max(deletes_at).isNotNull(), F.max_by("changed_at", "seq")
-    created_at = (
-        F.when(~recreated, F.min("changed_at"))
-        .when(F.max(inserts_at) > F.max(deletes_at), F.max_by("changed_at", inserts_at))
-        .otherwise(last_updated)
-    )
     return effective.groupBy(KEY).agg(
         F.max("seq").alias("last_seq"),
         F.max_by(deletes(), "seq").alias("deleted"),
-        recreated.alias("recreated"),
-        created_at.alias("created_at"),
-        last_updated.alias("last_updated"),
         *(F.max_by(F.when(~deletes(), F.col(name)), "seq").alias(name) for name in carry),
     )
 
 
-def change_tallies(effective: DataFrame) -> DataFrame:
-    """One row per key: the number of its distinct effective changes, the last of them, and whether that deletes."""
-    once_each = effective.select(KEY, "seq", deletes().alias("deleted")).distinct()
-    return once_each.groupBy(KEY).agg(
-        F.count("*").alias("effective_changes"),
+def change_events(effective: DataFrame) -> DataFrame:
+    """The distinct effective changes without their documents."""
+    return effective.select(KEY, "seq", deletes().alias("deleted"), "changed_at").distinct()
+
+
+def change_tallies(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """For each key with ``new`` events: their number, its last event and whether that is new, and its last deletion."""
+    events = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+    tallies = events.groupBy(KEY).agg(
+        F.count_if("is_new").alias("effective_changes"),
         F.max("seq").alias("last_seq"),
-        F.max_by("deleted", "seq").alias("deleted"),
+        F.max_by("changed_at", "seq").alias("last_updated"),
+        *(F.max_by(name, "seq").alias(name) for name in ("deleted", "is_new")),
+        F.max(F.when(F.col("deleted"), F.col("seq"))).alias("deleted_by"),
+    )
+    return tallies.where(F.col("effective_changes") > 0)
+
+
+def settled(tallies: Measured, events: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give the tallied keys their ``created_at``, and the ``effect`` of their last event if that is new.
+
+    A row dates from the first write after its key's last deletion, which is its ``first_seq``; one that no change
+    created or deleted keeps its date. ``events`` need reach back only to the oldest new one, since the ``stored`` row
+    sums up what came before. A row ``is_redated`` if a late event alters nothing but its date.
+    """
+    writes = lookup_join(events.where("NOT deleted"), tallies.select(KEY, "deleted_by"), [KEY], "inner", ["seq"])
+    births = writes.where("deleted_by IS NULL OR seq > deleted_by").groupBy(KEY)
+    births = births.agg(F.min("seq").alias("born_by"), F.min_by("changed_at", "seq").alias("born_at"))
+    before = stored.groupBy(KEY).agg(
+        F.min("created_at").alias("stored_at"), F.min("first_seq").alias("stored_by"), F.lit(True).alias("was_stored")
+    )
+    deleted, was_stored, is_new = F.col("deleted"), F.col("was_stored"), F.col("is_new")
+    outlives_deletions = F.isnull("deleted_by") | (F.col("stored_by") > F.col("deleted_by"))
+    is_first = F.isnull("stored_by") | (F.col("stored_by") <= F.col("born_by"))
+    keeps_date = (was_stored & outlives_deletions & is_first).eqNullSafe(True)
+    effect = (
+        F.when(deleted & was_stored, "deleted").when(deleted, "none").when(was_stored, "updated").otherwise("inserted")
+    )
+    joined = tallies.frame.join(births, KEY, "left").join(before, KEY, "left")
+    return joined.select(
+        *(KEY, "effective_changes", "last_seq", "last_updated", "deleted"),
+        F.when(keeps_date, F.col("stored_at")).otherwise(F.col("born_at")).alias("created_at"),
+        F.when(keeps_date, F.col("stored_by")).otherwise(F.col("born_by")).alias("first_seq"),
+        F.when(is_new, effect).alias("effect"),
+        (~is_new & ~deleted & was_stored & ~keeps_date).alias("is_redated"),
     )
 
 
@@ -118,21 +133,6 @@ def outcomes(changes: DataFrame) -> DataFrame:
     return entries.distinct()
 
 
-def net_effects(tallies: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """What a merge did to each of the tallied keys, given the wide rows before and after it."""
-    stored_keys = before.select(KEY).distinct().withColumn("was_stored", F.lit(True))
-    written = after.where(F.isnotnull("last_seq")).select(KEY, "full_name", "label")
-    deleted, was_stored = F.col("deleted"), F.col("was_stored")
-    effect = (
-        F.when(deleted & was_stored, "deleted").when(deleted, "none").when(was_stored, "updated").otherwise("inserted")
-    )
-    return (
-        tallies.join(stored_keys, KEY, "left")
-        .join(written, KEY, "left")
-        .select(KEY, effect.alias("effect"), "last_seq", "effective_changes", "full_name", "label")
-    )
-
-
 def earliest(arrivals: DataFrame, order: Column | str) -> Column:
     """The smallest ``order`` among the arrivals, as a bound on what they need to be compared with.
 

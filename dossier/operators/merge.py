@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dossier.functions.measures import time_literal
-from dossier.operators.skew import lookup_join, measure
+from dossier.operators.skew import Measured, lookup_join, measure
 from dossier.schema import DERIVED_COLUMNS, KEY, SEARCH_VECTOR
 
 # Narrow columns that tell apart wide rows which share a key or have none.
@@ -40,40 +40,45 @@ def stamped(rows: DataFrame, now: datetime) -> DataFrame:
 def upserted_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``incoming`` rows, one per key, with ``action`` inserted or updated.
 
-    A row that replaces a stored one takes over its ``created_at``, unless it is marked as ``recreated``. Only the
-    key and that time are read from the stored table.
+    A row that replaces a stored one takes over its ``created_at``. Only the key and that time are read from the
+    stored table.
     """
     before = stored.groupBy(KEY).agg(F.min("created_at").alias("stored_at"), F.lit(True).alias("was_stored"))
     was_stored = F.col("was_stored")
-    lives_on = was_stored & ~F.col("recreated") if "recreated" in incoming.columns else was_stored
     merged = incoming.join(before, KEY, "left").withColumns(
         {
-            "created_at": F.when(lives_on, F.col("stored_at")).otherwise(F.col("created_at")),
+            "created_at": F.when(was_stored, F.col("stored_at")).otherwise(F.col("created_at")),
             "action": F.when(was_stored, "updated").otherwise("inserted"),
         }
     )
     return merged.drop("stored_at", "was_stored")
 
 
-def without_keys(stored: DataFrame, keyed: DataFrame, spread_by: Sequence[Column | str] = _ROW_TRAITS) -> DataFrame:
+def without_keys(stored: DataFrame, keyed: DataFrame) -> DataFrame:
     """The stored rows whose key ``keyed`` doesn't have, null keys included. ``keyed`` is read twice."""
-    return lookup_join(stored, measure(keyed.select(KEY)), [KEY], "left_anti", spread_by)
+    return lookup_join(stored, measure(keyed.select(KEY)), [KEY], "left_anti", _ROW_TRAITS)
 
 
-def with_keys(stored: DataFrame, keyed: DataFrame) -> DataFrame:
-    """The stored rows whose key ``keyed`` has, however often. ``keyed`` is read twice."""
-    return lookup_join(stored, measure(keyed.select(KEY).distinct()), [KEY], "left_semi", spread_by=_ROW_TRAITS)
+def having_keys(stored: DataFrame, keys: Measured) -> DataFrame:
+    """The stored rows that have one of the keys."""
+    return lookup_join(stored, keys, [KEY], "left_semi", spread_by=_ROW_TRAITS)
 
 
-def edited_rows(stored: DataFrame, edits: DataFrame, columns: Sequence[str], now: datetime) -> DataFrame:
+def keys_of(keyed: DataFrame) -> Measured:
+    """The distinct keys of some rows, which are read once to count them and again for every use."""
+    return measure(keyed.select(KEY).distinct())
+
+
+def edited_rows(edited: DataFrame, edits: DataFrame, columns: Sequence[str], now: datetime) -> DataFrame:
     """The rows that edits write: ``columns`` from the key's edit with the greatest ``edit_id``, the rest as stored.
 
-    The rows come without a search vector, since the stored one may no longer fit.
+    ``edited`` holds the stored rows of the edits' keys. The rows come without a search vector,
+    since the stored one may no longer fit.
     """
     edited_at = F.coalesce("edited_at", time_literal(now)).alias("last_updated")
     last_edit = F.max_by(F.struct(edited_at, *columns), "edit_id")
     latest = edits.where(F.isnotnull(KEY)).groupBy(KEY).agg(last_edit.alias("edit"))
-    before = with_keys(stored, edits).withColumn("was_stored", F.lit(True))
+    before = edited.withColumn("was_stored", F.lit(True))
     edit, was_stored = F.col("edit"), F.col("was_stored")
     merged = latest.join(before, KEY, "left").withColumns(
         {

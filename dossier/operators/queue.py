@@ -1,9 +1,11 @@
 """The vectorization queue: making jobs with their log rows and notifications, and checking up on them."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dossier.functions.measures import name_based_uuid
+from dossier.functions.measures import name_based_uuid, time_literal
 from dossier.operators.changes import syncs
 from dossier.operators.screening import screen
 from dossier.schema import KEY
@@ -29,6 +31,17 @@ def jobs_for_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+def jobs_for_rows(rows: DataFrame, stage: str, now: datetime) -> DataFrame:
+    """One pending job per wide row that a batch job wrote, also for null and repeated keys. Write it before use."""
+    return rows.select(
+        F.lit(stage).alias("stage"),
+        F.uuid().alias("job_id"),
+        F.col(KEY).alias("profile_id"),
+        F.lit(PENDING).alias("status"),
+        *(time_literal(now).alias(name) for name in ("created_at", "updated_at")),
+    )
+
+
 def queued_log_rows(jobs: DataFrame) -> DataFrame:
     """The log row that records the queueing of each job."""
     return jobs.select("job_id", F.concat(F.lit(QUEUED_MESSAGE), "profile_id").alias("message"), "created_at")
@@ -36,7 +49,7 @@ def queued_log_rows(jobs: DataFrame) -> DataFrame:
 
 def notifications(jobs: DataFrame) -> DataFrame:
     """The message that tells a worker about each job: a channel and a JSON payload."""
-    payload = F.to_json(F.struct("profile_id", "job_id", F.lit(ACTION).alias("action")))
+    payload = F.to_json(F.struct("profile_id", "job_id", F.lit(ACTION).alias("action")), {"ignoreNullFields": "false"})
     return jobs.select("job_id", F.lit(CHANNEL).alias("channel"), payload.alias("payload"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dossier.functions.text import has_lexeme, lexeme_positions, lexemes
 from dossier.functions.words import common_start, grammar_lexemes, plain_lexemes
 from dossier.operators.index import KEYS
-from dossier.schema import KEY, SEARCH_VECTOR
+from dossier.schema import KEY, SEARCH_VECTOR, WITH_GAPS
 
 # The only two ASCII letters that a non-ASCII character turns into in lower case.
 _WITH_FOREIGN_CAPITAL = {"i": "[i\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}]", "k": "[k\N{KELVIN SIGN}]"}
@@ -35,23 +35,28 @@ class Words:
 
 
 def with_search_vectors(rows: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    """Give rows a ``search_vector``, the lexemes of the whole document, unless they have that column."""
-    if SEARCH_VECTOR in rows.columns:
+    """Give a ``search_vector``, the lexemes of the whole document, to the rows that lack one."""
+    if _has_all_vectors(rows):
         return rows
-    return rows.withColumn(SEARCH_VECTOR, lexemes("full_json", stop_words, json_escapes=True))
+    stored = _stored_vector(rows)
+    derived = lexemes(F.when(stored.isNull(), F.col("full_json")), stop_words, json_escapes=True)
+    return rows.withColumn(SEARCH_VECTOR, F.coalesce(stored, derived))
 
 
 def with_search_coverage(rows: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """Add ``is_searchable``: whether any full-text search can find the row."""
-    if SEARCH_VECTOR in rows.columns:
-        return rows.withColumn("is_searchable", F.size(SEARCH_VECTOR) > 0)
-    return rows.withColumn("is_searchable", has_lexeme("full_json", stop_words))
+    is_searchable = F.array_size(_stored_vector(rows)) > 0
+    if not _has_all_vectors(rows):
+        is_searchable = F.coalesce(is_searchable, has_lexeme("full_json", stop_words))
+    return rows.withColumn("is_searchable", is_searchable)
 
 
 def search_documents(rows: DataFrame, query: Words, stop_words: Collection[str]) -> DataFrame:
     """The rows whose whole document, member names included, matches the query."""
-    if SEARCH_VECTOR not in rows.columns:
-        rows = rows.where(_may_match(F.col("full_json"), query, stop_words))
+    if not _has_all_vectors(rows):
+        stored = _stored_vector(rows)
+        by_text = F.when(stored.isNull(), _may_match(F.col("full_json"), query, stop_words))
+        rows = rows.where(by_text.otherwise(_matches(stored, query, stop_words)))
     return with_search_vectors(rows, stop_words).where(_matches(F.col(SEARCH_VECTOR), query, stop_words))
 
 
@@ -94,6 +99,14 @@ def search_substring(rows: DataFrame, column: str, text: str) -> DataFrame:
     return rows.where(F.lower(column).contains(F.lower(F.lit(text))))
 
 
+def _has_all_vectors(rows: DataFrame) -> bool:
+    return SEARCH_VECTOR in rows.columns and rows.schema[SEARCH_VECTOR].metadata != WITH_GAPS
+
+
+def _stored_vector(rows: DataFrame) -> Column:
+    return F.col(SEARCH_VECTOR) if SEARCH_VECTOR in rows.columns else F.lit(None).cast("array<string>")
+
+
 def _matches(vector: Column, query: Words, stop_words: Collection[str]) -> Column:
     def held(text: str) -> list[Column]:
         return [F.array_contains(vector, lexeme) for lexeme in _query_lexemes(text, stop_words)]

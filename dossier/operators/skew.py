@@ -1,6 +1,7 @@
 """Joins, windows and rankings that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import add
@@ -10,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
-from dossier.session import scratch_folder
+from dossier.session import scratch_folder, scratch_root
+from dossier.sources.folders import Folder
 
 # Nothing is broadcast unless its counted, uncompressed size is within this bound.
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -56,18 +58,29 @@ def measure(frame: DataFrame) -> Measured:
     return Measured(frame, *frame.agg(*_size_measures(frame)).first())
 
 
-def materialize(frame: DataFrame, flag: str | None = None) -> Measured:
+def materialize(frame: DataFrame, flag: str | None = None, location: str | None = None) -> Measured:
     """Write a frame to the shared checkpoint folder, which cuts its lineage, and count it on the way.
 
     ``flag`` names a boolean column whose true values are counted too.
     """
     spark, observed = frame.sparkSession, Observation()
-    location = scratch_folder(spark, "step")
+    location = location or scratch_folder(spark, "step")
     flagged = [F.count_if(flag).alias("flagged")] if flag else []
     frame.observe(observed, *_size_measures(frame), *flagged).write.parquet(location, compression="zstd")
     return Measured(spark.read.schema(frame.schema).parquet(location), **observed.get)
 
 
+@contextmanager
+def temporary(frame: DataFrame, flag: str | None = None) -> Iterator[Measured]:
+    """Materialize a frame for the writes inside the block, and delete it afterwards, as a stream has to."""
+    folder = Folder(frame.sparkSession, scratch_root(frame.sparkSession))
+    location = folder.fresh("step")
+    try:
+        yield materialize(frame, flag, location)
+    finally:
+        folder.discard(location)
+
+
 def _size_measures(frame: DataFrame) -> list[Column]:
     return [F.count("*").alias("rows"), F.zeroifnull(F.sum(_bytes_of(frame, frame.schema))).alias("size")]
 
@@ -120,6 +133,11 @@ def _pieces(on: Sequence[str], hot: dict[int, list[int]]) -> Column:
     return F.coalesce(*(F.when(key_hash.isin(hashes), pieces) for pieces, hashes in hot.items()), F.lit(1))
 
 
+def is_hot(on: Sequence[str], hot: dict[int, list[int]]) -> Column:
+    """Whether a row has one of the ``hot_keys``."""
+    return _pieces(on, hot) > 1
+
+
 def own_split() -> Column:
     """The split that a row is read from, also on a retry. Spark pushes no later filter past it."""
     return F.spark_partition_id()
@@ -153,9 +171,8 @@ def with_preceding(events: Measured, value: str, name: str, key: str, order: Col
     rows = events.frame.withColumn("rank", order)
     hot = hot_keys(rows, [key]) if events.rows > MIN_HOT_ROWS else {}
     if hot:
-        is_hot = _pieces([key], hot) > 1
-        rows = _with_spans(rows, is_hot, events.rows)
-        rows = rows.unionByName(_seeds(rows.where(is_hot), key, value), allowMissingColumns=True)
+        rows = _with_spans(rows, is_hot([key], hot), events.rows)
+        rows = rows.unionByName(_seeds(rows.where(is_hot([key], hot)), key, value), allowMissingColumns=True)
     else:
         rows = rows.withColumn("span", F.lit(0))
     earlier = Window.partitionBy(key, "span").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
@@ -163,13 +180,13 @@ def with_preceding(events: Measured, value: str, name: str, key: str, order: Col
     return found.where(F.isnotnull("rank")).drop("rank", "span")
 
 
-def _with_spans(rows: DataFrame, is_hot: Column, row_count: int) -> DataFrame:
+def _with_spans(rows: DataFrame, is_cut: Column, row_count: int) -> DataFrame:
     """Any cuts give the same result, and even ones balance the tasks, so a sample is enough to choose them."""
     spans = 4 * task_count(rows)
-    sample = rows.where(is_hot).select("rank").sample(min(1.0, _SAMPLED_PER_SPAN * spans / row_count), seed=0)
+    sample = rows.where(is_cut).select("rank").sample(min(1.0, _SAMPLED_PER_SPAN * spans / row_count), seed=0)
     cuts = sample.approxQuantile("rank", [at / spans for at in range(1, spans)], 0.25 / spans)
     bucketizer = Bucketizer(splits=sorted({float("-inf"), 0.0, *cuts, float("inf")}), inputCol="rank", outputCol="span")
-    return bucketizer.transform(rows).withColumn("span", F.when(is_hot, F.col("span").cast("int")).otherwise(0))
+    return bucketizer.transform(rows).withColumn("span", F.when(is_cut, F.col("span").cast("int")).otherwise(0))
 
 
 def _seeds(spanned: DataFrame, key: str, value: str) -> DataFrame:
@@ -179,6 +196,25 @@ def _seeds(spanned: DataFrame, key: str, value: str) -> DataFrame:
     return closings.withColumn(value, F.last(value, ignorenulls=True).over(earlier_spans))
 
 
+def numbered(rows: DataFrame, name: str, key: str, like: Measured) -> DataFrame:
+    """Number the rows from 1 by a non-null key. They are read twice, and nothing is written.
+
+    The keys are cut into spans, whose counts give each span its first number. Any cuts give the same result, so they
+    come from a sample of ``like``, a table whose keys are spread like those of the rows.
+    """
+    spans = min(task_count(rows), like.rows // MIN_HOT_ROWS + 1)
+    size = _SAMPLED_PER_SPAN * spans
+    sample = like.frame.select(key).sample(min(1.0, size / like.rows), seed=0).take(2 * size) if spans > 1 else []
+    cuts = sorted(value for (value,) in sample)[:: len(sample) // spans + 1]
+    bounds = F.lit(cuts).cast(ArrayType(rows.schema[key].dataType))
+    halvings = F.lit([1 << power for power in range(len(cuts).bit_length(), -1, -1)])
+    span = F.aggregate(halvings, F.lit(0), lambda at, by: F.when(F.get(bounds, at + by) <= F.col(key), at + by).otherwise(at))
+    spanned, earlier = rows.withColumn("span", span), Window.orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    starts = spanned.groupBy("span").count().select("span", F.zeroifnull(F.sum("count").over(earlier)).alias("before"))
+    number = F.col("before") + F.row_number().over(Window.partitionBy("span").orderBy(key))
+    return spanned.join(F.broadcast(starts), "span").withColumn(name, number).drop("span", "before")
+
+
 def top_per_group(counts: DataFrame, group: str, order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, numbered in ``position``.
 

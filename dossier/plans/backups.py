@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from dossier.functions.measures import time_literal
 from dossier.operators.catalog import Backups
+from dossier.operators.changes import BEFORE_ALL_CHANGES
 from dossier.operators.quality import integrity_checks
 from dossier.operators.reconcile import compare_with_backup
 from dossier.operators.search import with_search_coverage, with_search_vectors
 from dossier.plans.catch_up import merge_changes
+from dossier.plans.followers import publish_write
 from dossier.session import concurrently, utc_now
 from dossier.sources.backup_store import BackupStore
 from dossier.sources.profiles import read_changes
@@ -55,7 +57,14 @@ def changes_since(spark: SparkSession, backups: Backups, name: str, target: str)
     return compare_with_backup(backups.rows_of(name), read_wide(spark, target))
 
 
-def restore(spark: SparkSession, backups: Backups, name: str, target: str, stop_words: Collection[str]) -> Restored:
+def restore(
+    spark: SparkSession,
+    backups: Backups,
+    name: str,
+    target: str,
+    stop_words: Collection[str],
+    now: datetime | None = None,
+) -> Restored:
     """Replace the wide table by the named backup. Raises UnknownBackup, with the table untouched, if there is none."""
     if not backups.lists(name):
         raise UnknownBackup(f"Restore refused: the catalog lists no backup named {name}")
@@ -63,7 +72,7 @@ def restore(spark: SparkSession, backups: Backups, name: str, target: str, stop_
     replaced, saved = table.rows(), with_search_vectors(backups.rows_of(name), stop_words)
     table.forget_changes()
     previous, restored = concurrently(spark, replaced.count, lambda: table.rewrite(saved).count())
-    table.publish()
+    publish_write(table, "restore", now)
     message = f"Restored {restored} records from {name} (previous count: {previous})"
     log.info(message)
     return Restored(name, restored, previous, message)
@@ -89,9 +98,10 @@ def recover_to_time(
     table = WideTable(spark, target)
     table.forget_changes()
     committed = read_changes(spark, feed).where(F.col("changed_at") <= time_literal(moment))
-    merge_changes(table, backups.rows_of(backups.newest()), committed, stop_words)
+    table.rewrite(with_search_vectors(backups.rows_of(backups.newest()), stop_words))
+    merge_changes(table, committed, F.lit(BEFORE_ALL_CHANGES), stop_words)
     table.replace(INTEGRITY_CHECKS, integrity_checks(with_search_coverage(table.rows(), stop_words)))
-    table.publish()
+    publish_write(table, "recover")
     return table.rows()
 
 

@@ -1,65 +1,82 @@
-"""Merge a backlog of changes into the wide table in one batch, by the same rules as the stream."""
+"""Merge changes into the wide table: a micro-batch of the stream, or a whole backlog at once."""
 
 from collections.abc import Collection
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dossier.operators.changes import (
-    change_tallies,
-    effective_changes,
-    first_seq,
-    net_changes,
-    net_effects,
-    not_recorded,
-    rejected_changes,
-)
+from dossier import schema
+from dossier.functions.documents import DOCUMENT
+from dossier.operators.changes import change_events, change_tallies, first_seq, is_effective, not_recorded, settled
 from dossier.operators.flatten import flatten
-from dossier.operators.merge import upserted_rows, without_keys
+from dossier.operators.screening import screen
 from dossier.operators.search import with_search_vectors
-from dossier.operators.skew import measure, own_split
+from dossier.operators.skew import Measured, lookup_join, own_split, temporary
+from dossier.plans.followers import publish_write
+from dossier.plans.maintenance import write_layer
+from dossier.schema import KEY
+from dossier.session import concurrently
+from dossier.sources.inputs import read_input
 from dossier.sources.profiles import read_changes
-from dossier.sources.wide_table import REJECTED_CHANGES, WideTable
+from dossier.sources.wide_table import FEED_WRITE, REJECTED_CHANGES, WRITTEN, WideTable
+
+EFFECTS = "effects"
+EFFECT_SCHEMA = f"{KEY} string, effect string, last_seq bigint, effective_changes bigint, full_name string, label string"
 
 
 def apply_backlog(spark: SparkSession, feed: str, target: str, stop_words: Collection[str]) -> DataFrame:
     """Merge all changes of a feed into the wide table at once. Returns the net effect on each key.
 
-    Keys whose last change the table has already taken, from this job or from the stream, are left alone.
+    Keys whose last change the table has already taken, from this job or from the stream, are left alone. The effects
+    are published with the table, so a rerun that finds nothing left to do returns them again.
     """
-    table = WideTable(spark, target)
-    stored = table.rows()
-    tallies = merge_changes(table, stored, read_changes(spark, feed), stop_words)
-    table.publish()
-    return net_effects(tallies, stored, table.rows())
+    table, numbers = WideTable(spark, target), read_input(spark, feed, schema.CHANGES).select("seq")
+    has_written = merge_changes(table, read_changes(spark, feed), first_seq(numbers), stop_words)
+    if has_written:
+        table.assign(EFFECTS, *table.locations(WRITTEN))
+    publish_write(table, FEED_WRITE)
+    effects = table.read(EFFECTS, EFFECT_SCHEMA).where(F.isnotnull("effect"))
+    return effects if has_written else effects.join(numbers, F.col("last_seq") == F.col("seq"), "left_semi")
 
 
-def merge_changes(table: WideTable, base: DataFrame, changes: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    """Rewrite the table as ``base`` with the changes merged in, unpublished. Returns the tallies of the merged keys.
+def merge_changes(table: WideTable, changes: DataFrame, since: Column, stop_words: Collection[str]) -> bool:
+    """Add a layer, unpublished, with the rows that changes from ``since`` on alter. Returns whether any was new.
 
-    Only the last change of each key becomes a row. A backup may hold one row any number of times, so the rows of a
-    hot key are told apart by the split they are read from.
+    The changes are read and screened once. Those without effect go to the quarantine and the others, without their
+    documents, to the table's history, which decides what becomes of each key. Only a key's last change becomes a row.
     """
-    since = first_seq(changes)
-    effective = sort_out_changes(table, changes, since)
-    writes = table.unapplied(net_changes(effective), since).where(~F.col("deleted"))
-    tallies = table.remember(table.unapplied(change_tallies(effective), since))
-
-    written = flatten(upserted_rows(writes, base)).drop("deleted", "recreated", "action")
-    untouched = with_search_vectors(without_keys(base, tallies, [own_split()]), stop_words)
-    table.rewrite(untouched.unionByName(with_search_vectors(written, stop_words), allowMissingColumns=True))
-    return tallies
+    with ExitStack() as steps:
+        screened = steps.enter_context(temporary(screen(changes).drop(DOCUMENT))).frame
+        effective, earlier = screened.where(is_effective()), table.history().where(F.col("seq") >= since)
+        quarantine = table.read(REJECTED_CHANGES, "seq bigint")
+        rejected = not_recorded(screened.where(~is_effective()).distinct(), quarantine, since)
+        new, _ = concurrently(
+            table.spark,
+            lambda: table.remember(not_recorded(change_events(effective), earlier, since)),
+            lambda: table.append(REJECTED_CHANGES, rejected),
+        )
+        tallies = steps.enter_context(temporary(change_tallies(new, earlier)))
+        if not tallies.rows:
+            return False
+        outcomes = settled(tallies, new.unionByName(earlier), table.rows(having=tallies.select(KEY)))
+        outcomes = steps.enter_context(temporary(outcomes, flag="is_redated"))
+        rows = with_search_vectors(_winning_rows(effective, outcomes), stop_words)
+        if outcomes.flagged:
+            rows = rows.unionByName(_redated_rows(table, outcomes, stop_words), allowMissingColumns=True)
+        write_layer(table, rows, stop_words)
+    return True
 
 
-def sort_out_changes(table: WideTable, changes: DataFrame, since: Column) -> DataFrame:
-    """Add the changes that have no effect to the table's quarantine, unless they are there. Returns the others.
-
-    No change may be older than ``since``. The changes are read again rather than cached: the second reading can go
-    by the quarantine instead of parsing, which makes it cheaper than building a cache.
-    """
+def _winning_rows(effective: DataFrame, outcomes: Measured) -> DataFrame:
+    contents = (F.when(F.col("op") != "DELETE", F.col(name)).alias(name) for name in ("profile", "label"))
+    deliveries = effective.select(F.col("seq").alias("last_seq"), *contents)
+    winners = lookup_join(deliveries, outcomes.where(F.isnotnull("effect")), ["last_seq"], "inner", [own_split()])
+    return flatten(winners.drop("is_redated").distinct())
 
-    def quarantine() -> DataFrame:
-        return table.read(REJECTED_CHANGES, "seq bigint")
 
-    table.append(REJECTED_CHANGES, not_recorded(rejected_changes(changes), quarantine(), since))
-    return effective_changes(changes, measure(quarantine().where(F.col("seq") >= since)))
+def _redated_rows(table: WideTable, outcomes: Measured, stop_words: Collection[str]) -> DataFrame:
+    """Rows that a late change doesn't replace, but shows to have been created at another time."""
+    dates = outcomes.where(F.col("is_redated")).select(KEY, "created_at", "first_seq", "deleted")
+    stored = with_search_vectors(table.rows(having=dates.select(KEY)), stop_words)
+    return stored.drop("created_at", "first_seq").join(dates.for_join(), KEY)

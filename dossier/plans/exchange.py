@@ -11,9 +11,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from dossier.operators.merge import stamped
+from dossier.operators.merge import keys_of, stamped, upserted_rows
 from dossier.operators.search import with_search_vectors
 from dossier.operators.skew import lookup_join, measure
+from dossier.plans.followers import publish_write
 from dossier.plans.maintenance import write_layer
 from dossier.schema import KEY, SEARCH_VECTOR, VALUE_COLUMNS, WIDE
 from dossier.session import cached, concurrently, utc_now
@@ -86,22 +87,30 @@ def import_csv(spark: SparkSession, landing: str, destination: str, stop_words:
 
 
 def merge_imported(
-    spark: SparkSession, imported: str, target: str, stop_words: Collection[str], now: datetime | None = None
+    spark: SparkSession,
+    imported: str,
+    target: str,
+    stop_words: Collection[str],
+    now: datetime | None = None,
+    add_keyless: bool = False,
 ) -> DataFrame:
     """Upsert the records that CSV imports have accepted into the wide table. Returns the table.
 
     Of several records with one key, that of the greatest file name wins. Records without a key are quarantined,
-    since running the job again would add them twice.
+    since running the job again would add them twice. Ask to ``add_keyless`` where the job is sure to run once.
     """
     table, records = WideTable(spark, target), Store.existing(spark, imported).read(IMPORTED_ROWS, IMPORTED_SCHEMA)
-    winner = F.max_by(F.struct(*VALUE_COLUMNS, SEARCH_VECTOR), "file_name").alias("winner")
-    winners = records.where(F.isnotnull(KEY)).groupBy(KEY).agg(winner).select(KEY, "winner.*")
+    winner, keyless = F.max_by(F.struct(*VALUE_COLUMNS, SEARCH_VECTOR), "file_name"), records.where(F.isnull(KEY))
+    rows = records.where(F.isnotnull(KEY)).groupBy(KEY).agg(winner.alias("winner")).select(KEY, "winner.*")
+    now = now or utc_now()
+    added = stamped(keyless.where(F.lit(add_keyless)).select(*rows.columns), now)
+    upserted = upserted_rows(stamped(rows, now), table.rows(having=keys_of(records))).drop("action")
     concurrently(
         spark,
-        lambda: write_layer(table, stamped(winners, now or utc_now()), stop_words),
-        lambda: table.replace(REJECTED_RECORDS, records.where(F.isnull(KEY))),
+        lambda: write_layer(table, upserted.unionByName(added), stop_words),
+        lambda: table.replace(REJECTED_RECORDS, keyless.where(F.lit(not add_keyless))),
     )
-    table.publish()
+    publish_write(table, "import", now)
     return table.rows()
 
 

@@ -1,46 +1,21 @@
-"""Upkeep of the wide table: take over existing data, see how much dead weight it carries, and shed that."""
+"""Upkeep of the wide table: take over existing data, fold its layers in, and renew its search vectors."""
 
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dossier.operators.quality import side_by_side
 from dossier.operators.search import with_search_vectors
 from dossier.schema import SEARCH_VECTOR
 from dossier.sources.wide_table import WideTable
 
-# Compaction is recommended once this share of the stored rows is dead.
-DEAD_SHARE = 0.2
-
 
 def adopt(spark: SparkSession, parquet: str, target: str) -> None:
     """Start a wide table from existing Parquet rows. They stay where they are and are never changed."""
     WideTable(spark, target).adopt(parquet)
 
 
-def storage_report(spark: SparkSession, target: str) -> DataFrame:
-    """Count the live rows and the dead ones that every read has to pass over, and say whether to compact.
-
-    Dead rows are those that a later change replaced or deleted, and the markers of the deletions.
-    """
-    table = WideTable.existing(spark, target)
-    rows = table.rows()
-    counts = side_by_side(
-        rows.agg(F.count("*").alias("live_rows")),
-        table.base().select().union(table.layers().select()).agg(F.count("*").alias("stored_rows")),
-    )
-    dead_rows = F.col("stored_rows") - F.col("live_rows")
-    recommendation = (
-        F.when(dead_rows > DEAD_SHARE * F.col("stored_rows"), "Compact to drop dead rows")
-        .when(F.lit(SEARCH_VECTOR not in rows.columns), "Compact to store search vectors")
-        .otherwise("Maintenance up to date")
-    )
-    return counts.select("live_rows", dead_rows.alias("dead_rows"), recommendation.alias("recommendation"))
-
-
 def compact(spark: SparkSession, target: str, stop_words: Collection[str]) -> None:
-    """Rewrite the wide table without dead rows and with a search vector in every row. No value changes."""
+    """Rewrite the wide table in one piece, with a search vector in every row. No value changes."""
     table = WideTable.existing(spark, target)
     fold(table, stop_words)
     table.publish()
@@ -48,18 +23,21 @@ def compact(spark: SparkSession, target: str, stop_words: Collection[str]) -> No
 
 def fold(table: WideTable, stop_words: Collection[str]) -> None:
     """Fold the layers into the base, unpublished. An adopted base gets its search vectors on the way."""
-    table.rewrite(with_search_vectors(table.rows(), stop_words))
+    table.fold(with_search_vectors(table.rows(), stop_words))
 
 
 def write_layer(table: WideTable, rows: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    """Add rows, with their search vectors, as a layer, after folding the earlier ones if that is due."""
+    """Add rows, with their search vectors, as a layer, and fold the layers when that is due."""
     if table.needs_folding():
         fold(table, stop_words)
-    return table.add_layer(with_search_vectors(rows, stop_words))
+    written = table.add_layer(with_search_vectors(rows, stop_words))
+    if table.needs_buckets():
+        fold(table, stop_words)
+    return written
 
 
 def refresh_vectors(spark: SparkSession, target: str, stop_words: Collection[str]) -> None:
     """Compute all stored search vectors anew, as is needed after the stop list has changed."""
     table = WideTable.existing(spark, target)
-    table.rewrite(with_search_vectors(table.rows().drop(SEARCH_VECTOR), stop_words))
+    table.fold(with_search_vectors(table.rows().drop(SEARCH_VECTOR), stop_words))
     table.publish()

@@ -5,22 +5,28 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from dossier import schema
-from dossier.operators.index import answers, full_text_requests, index_matches, posting_lists
-from dossier.operators.merge import with_keys
+from dossier.operators.index import answers, full_text_requests, index_matches
 from dossier.operators.patterns import pattern_matches, pattern_requests
 from dossier.operators.search import Words, search_documents, search_index
+from dossier.operators.skew import measure
+from dossier.plans.followers import INDEXES, attach
 from dossier.sources.inputs import read_input
 from dossier.sources.search_index import SearchIndex
-from dossier.sources.store import Store
-from dossier.sources.wide_table import read_wide
+from dossier.sources.store import Store, is_published
+from dossier.sources.wide_table import WideTable, read_wide
 
 MATCHES = "matches"
 
 
 def build_index(spark: SparkSession, target: str, index: str, stop_words: Collection[str]) -> DataFrame:
-    """Index the documents and skills of the wide table, replacing any earlier index. Returns its lists."""
+    """Index the documents and skills of the wide table, replacing any earlier index. Returns its lists.
+
+    From then on, every job that writes to a published table keeps the index current.
+    """
     store = SearchIndex(spark, index)
-    store.rebuild(posting_lists(read_wide(spark, target), stop_words))
+    store.build(target, stop_words)
+    if is_published(spark, target):
+        attach(WideTable(spark, target), INDEXES, store)
     return store.lists()
 
 
@@ -28,10 +34,10 @@ def find_profiles(
     spark: SparkSession, target: str, query: Words, stop_words: Collection[str], index: str | None = None
 ) -> DataFrame:
     """The wide rows whose document matches. With an ``index``, no search vector is read and only keyed rows count."""
-    rows = read_wide(spark, target)
     if index is None:
-        return search_documents(rows, query, stop_words)
-    return with_keys(rows, search_index(SearchIndex.existing(spark, index).lists(), query, stop_words))
+        return search_documents(read_wide(spark, target), query, stop_words)
+    found = search_index(SearchIndex.existing(spark, index).lists(), query, stop_words)
+    return read_wide(spark, target, having=measure(found))
 
 
 def run_text_searches(

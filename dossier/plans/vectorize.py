@@ -6,23 +6,26 @@ log and the vectors in a store of its own and publishes them together: a job is
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dossier import schema
 from dossier.functions.measures import time_literal
+from dossier.operators.changes import earliest
 from dossier.operators.embedding import hashed_embedding
-from dossier.operators.merge import with_keys
+from dossier.operators.merge import keys_of
 from dossier.operators.queue import COMPLETED, FAILED, pending_jobs
 from dossier.operators.skew import lookup_join, measure
 from dossier.schema import KEY
 from dossier.session import utc_now
-from dossier.sources.store import Store
-from dossier.sources.wide_table import read_wide
+from dossier.sources.inputs import empty_frame
+from dossier.sources.store import Store, is_published
+from dossier.sources.wide_table import WideTable, read_wide
 
 VECTORS, CLOSED_JOBS, WORKER_LOG = "vectors", "closed_jobs", "log"
-VECTOR_SCHEMA = "profile_id string, embedding array<float>, embedded_at timestamp_ntz, run int"
+VECTOR_SCHEMA = "profile_id string, embedding array<float>, vector_seq bigint, embedded_at timestamp_ntz, run int"
 
 
 def work_off_queue(
@@ -35,20 +38,29 @@ def work_off_queue(
 ) -> DataFrame:
     """Embed each profile with pending jobs once, however many it has, and close those jobs.
 
-    A job is completed if its profile is in the wide table and failed if not. ``embed`` adds the column
-    ``embedding`` to wide rows. Returns a row per profile worked on: ``status``, ``jobs_closed`` and ``embedding``.
+    A job with the ``seq`` of a change stays pending until the wide table has taken that change. Then it is completed if
+    its profile is in the table and failed if not. ``embed`` adds the column ``embedding`` to wide rows. Profiles that
+    were deleted lose their vector. Returns a row per profile worked on: ``status``, ``jobs_closed`` and ``embedding``.
     """
     store, moment = Store(spark, destination), time_literal(now or utc_now())
+    table = WideTable(spark, target) if is_published(spark, target) else None
     pending = pending_jobs(jobs).join(store.read(CLOSED_JOBS, schema.JOBS), "job_id", "left_anti")
+    if table and "seq" in jobs.columns:
+        taken = table.history().where(F.col("seq") >= earliest(pending, "seq"))
+        pending = pending.where(F.isnull("seq")).unionByName(pending.join(taken, "seq", "left_semi"))
 
-    due = with_keys(read_wide(spark, target), pending.withColumnRenamed("profile_id", KEY)).dropDuplicates([KEY])
-    embedded = embed(due).select(
+    keys = keys_of(pending.withColumnRenamed("profile_id", KEY))
+    due = table.rows(keys) if table else read_wide(spark, target, keys).withColumn("last_seq", F.lit(None))
+    embedded = embed(due.dropDuplicates([KEY])).select(
         F.col(KEY).alias("profile_id"),
         F.col("embedding").cast("array<float>"),
-        moment.alias("embedded_at"),
-        F.lit(store.version + 1).alias("run"),
+        F.col("last_seq").cast("bigint").alias("vector_seq"),
     )
-    vectors = store.append(VECTORS, embedded, merge=_newest)
+    if table:
+        embedded = embedded.unionByName(_deleted_since_last_run(store, table), allowMissingColumns=True)
+        store.notes["write"] = table.version
+    stamped = embedded.withColumns({"embedded_at": moment, "run": F.lit(store.version + 1)})
+    vectors = store.append(VECTORS, stamped, merge=_newest).where(F.isnotnull("embedding"))
 
     found = lookup_join(pending, measure(vectors.select("profile_id", "run")), ["profile_id"], "left", ["job_id"])
     status = F.when(F.isnotnull("run"), COMPLETED).otherwise(FAILED).alias("status")
@@ -70,10 +82,22 @@ def queue_state(spark: SparkSession, jobs: DataFrame, destination: str) -> DataF
 
 
 def current_vectors(spark: SparkSession, destination: str) -> DataFrame:
-    """The latest stored vector of every profile."""
-    return _newest(Store(spark, destination).read(VECTORS, VECTOR_SCHEMA)).drop("run")
+    """The latest vector of every profile, with the change that wrote the embedded row as ``vector_seq``."""
+    return _newest(Store(spark, destination).read(VECTORS, VECTOR_SCHEMA)).where(F.isnotnull("embedding")).drop("run")
+
+
+def _deleted_since_last_run(store: Store, table: WideTable) -> DataFrame:
+    """The profiles that may have a vector and are gone from the table. A vector of null marks them."""
+    writes = table.written_since(store.notes.get("write", 0)) if store.has(VECTORS) else []
+    if not writes:
+        return empty_frame(store.spark, "profile_id string")
+    if any(then.last_write().rewrote for then in writes):
+        suspects = keys_of(store.read(VECTORS, VECTOR_SCHEMA).withColumnRenamed("profile_id", KEY))
+    else:
+        suspects = keys_of(reduce(DataFrame.union, (then.written_rows().where("deleted") for then in writes)))
+    return suspects.frame.join(table.rows(suspects), KEY, "left_anti").toDF("profile_id")
 
 
 def _newest(vectors: DataFrame) -> DataFrame:
-    newest = F.max_by(F.struct("embedding", "embedded_at", "run"), "run").alias("newest")
+    newest = F.max_by(F.struct("embedding", "vector_seq", "embedded_at", "run"), "run").alias("newest")
     return vectors.groupBy("profile_id").agg(newest).select("profile_id", "newest.*")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = ("documents", "loads", "changes", "search", "reports", "backups", "files", "queue")
+TOPICS = ("documents", "loads", "changes", "search", "reports", "backups", "files", "queue", "writes")
 
 
 def all_queries() -> dict[str, Query]:

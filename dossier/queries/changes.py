@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from dossier.operators import history, identity, statistics
 from dossier.operators.changes import effective_changes, net_changes
 from dossier.plans.catch_up import apply_backlog
-from dossier.plans.maintenance import compact, storage_report
+from dossier.plans.maintenance import compact
 from dossier.queries.workspace import changes_of, rows_of, working_table
-from dossier.schema import KEY, TEXT_COLUMNS
+from dossier.schema import KEY, SEARCH_VECTOR, TEXT_COLUMNS
 from dossier.session import scratch_folder
 from dossier.sources.inputs import read_table, stop_words_of, table_location
+from dossier.sources.wide_table import read_wide
 from dossier.streaming import logs, sync, views
 
 
@@ -48,12 +49,11 @@ def top_companies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Syncs the feed and then compacts the wide table. Returns its live and dead rows before and after."""
+    """Syncs the feed and compacts the wide table. Returns its rows, which are unchanged and all have a search vector."""
     target, stop_words = working_table(spark, data_dir), stop_words_of(spark, data_dir)
     sync.sync(spark, _feed(data_dir), target, stop_words)
-    before = storage_report(spark, target).select(F.lit("before").alias("stage"), "*")
     compact(spark, target, stop_words)
-    return before.unionByName(storage_report(spark, target).withColumn("stage", F.lit("after")))
+    return read_wide(spark, target).select(*TEXT_COLUMNS, "last_seq", F.isnotnull(SEARCH_VECTOR).alias("has_vector"))
 
 
 def cdc_latest(spark: SparkSession, data_dir: str) -> DataFrame:

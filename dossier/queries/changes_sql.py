@@ -31,13 +31,7 @@ FROM outcomes GROUP BY ALL"""
 TOP_COMPANIES_STREAM = f"""WITH {FEED}, {synced("profiles_flat")}
 {ranking("synced", "current_company", "employee_count", 20)}"""
 
-TABLE_MAINTENANCE = f"""WITH {FEED}, {synced("profiles_flat")},
-counts AS (SELECT count(*) AS live_rows,
-                  (SELECT count(*) FROM profiles_flat) + (SELECT count(*) FROM last_changes) AS stored_rows FROM synced)
-SELECT 'before' AS stage, live_rows, stored_rows - live_rows AS dead_rows,
-       if(5 * dead_rows > stored_rows, 'Compact to drop dead rows', 'Compact to store search vectors') AS recommendation
-FROM counts
-UNION ALL SELECT 'after', live_rows, 0, 'Maintenance up to date' FROM counts"""
+TABLE_MAINTENANCE = f"WITH {FEED}, {synced('profiles_flat')} SELECT *, true AS has_vector FROM synced"
 
 CDC_LATEST = f"""WITH {FEED}
 SELECT original_id, seq AS last_seq, op = 'DELETE' AS deleted,

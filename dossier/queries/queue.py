@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dossier.operators.queue import audit_log, backlog, vector_gaps
 from dossier.plans.vectorize import work_off_queue
-from dossier.queries.workspace import EXPORTED_AT, rows_of
+from dossier.queries.workspace import EXPORTED_AT, rows_of, working_table
 from dossier.session import scratch_folder
-from dossier.sources.inputs import read_table, table_location
+from dossier.sources.inputs import read_table, stop_words_of, table_location
 from dossier.streaming.logs import queue_vector_jobs
+from dossier.streaming.vectors import sync_and_vectorize
 
 
 def vector_queue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +35,10 @@ def vectorize_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Works off the queue and returns each pending profile's outcome, the jobs closed for it and its vector."""
     jobs, target = read_table(spark, data_dir, "vector_jobs"), table_location(data_dir, "profiles_flat")
     return work_off_queue(spark, jobs, target, scratch_folder(spark, "vectors"), now=EXPORTED_AT)
+
+
+def vector_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs sync, queue and worker over the feed. Returns each queued key's jobs and the vector of its latest row."""
+    feed, target = table_location(data_dir, "profile_changes"), working_table(spark, data_dir)
+    queue, vectors = scratch_folder(spark, "queue"), scratch_folder(spark, "vectors")
+    return sync_and_vectorize(spark, feed, target, queue, vectors, stop_words_of(spark, data_dir))

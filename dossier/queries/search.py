@@ -9,11 +9,12 @@ from dossier.operators.index import lexeme_summary
 from dossier.operators.rankings import facets
 from dossier.operators.search import Words
 from dossier.operators.skew import spread
+from dossier.plans.fetch import fetch_rows
 from dossier.plans.search import build_index, run_pattern_searches, run_text_searches
 from dossier.queries.workspace import rows_of
 from dossier.schema import KEY, SEARCH_VECTOR
 from dossier.session import scratch_folder
-from dossier.sources.inputs import stop_words_of, table_location
+from dossier.sources.inputs import read_table, stop_words_of, table_location
 from dossier.streaming.views import maintain_index
 
 HIT_COLUMNS = (KEY, "full_name", "current_title", "current_company")
@@ -106,3 +107,8 @@ def search_index_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     index = scratch_folder(spark, "index")
     lists = maintain_index(spark, feed, target, index, stop_words_of(spark, data_dir), fields=["document"])
     return lexeme_summary(lists).drop("field")
+
+
+def fetch_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored wide rows of the keys that the hand edits name, numbered in key order, to see what they will alter."""
+    return fetch_rows(spark, table_location(data_dir, "profiles_flat"), read_table(spark, data_dir, "profile_edits"))

@@ -65,3 +65,6 @@ SEARCH_INDEX_STREAM = f"""WITH {FEED}, {synced("profiles_flat")},
 {analysis("synced", "full_json", "vectors", escapes=True)}
 SELECT lexeme, count(*) AS profile_count, {_KEY_RANGE}
 FROM (SELECT unnest(lexemes) AS lexeme, original_id FROM vectors WHERE original_id IS NOT NULL) GROUP BY ALL"""
+
+FETCH_BY_KEYS = """SELECT row_number() OVER (ORDER BY original_id) AS position, *
+FROM profiles_flat WHERE original_id IN (SELECT original_id FROM profile_edits)"""

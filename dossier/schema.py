@@ -10,12 +10,15 @@ WIDE_COLUMNS = (*TEXT_COLUMNS, *TIME_COLUMNS)
 
 WIDE = ", ".join([f"{name} string" for name in TEXT_COLUMNS] + [f"{name} timestamp_ntz" for name in TIME_COLUMNS])
 
-# A stored row also has a search vector, and says which change, or which element of which dump file, last wrote it.
+# A stored row also has a search vector. It says which change created it, and which change or which element of which
+# dump file last wrote it; each of these is null if it was something else.
 SEARCH_VECTOR = "search_vector"
-ORIGIN = "last_seq bigint, last_dump struct<landed_at timestamp_ntz, file_name string, position int>"
-ORIGIN_COLUMNS = ("last_seq", "last_dump")
+ORIGIN = "first_seq bigint, last_seq bigint, last_dump struct<landed_at timestamp_ntz, file_name string, position int>"
 STORED = f"{WIDE}, {SEARCH_VECTOR} array<string>, {ORIGIN}"
 
+# The metadata of a search vector column in which some rows still have null.
+WITH_GAPS = {"has_gaps": True}
+
 SOURCE = "id string, profile string, label string"
 CHANGES = (
     "seq bigint, op string, id string, old_id string, profile string, label string, "

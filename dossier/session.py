@@ -28,17 +28,15 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("dossier").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a fresh folder that every executor can reach, under ``spark.checkpoint.dir``.
+def scratch_root(spark: SparkSession) -> str:
+    """The folder in ``spark.checkpoint.dir`` or, where that is unset, one in the warehouse. Executors share both."""
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return named.rstrip("/") if named else f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
 
-    Where that setting is unset, the folder lies in the session's warehouse, which executors share too.
-    """
-    root = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
-    )
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Name a fresh folder that every executor can reach."""
+    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager

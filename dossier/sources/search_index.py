@@ -4,69 +4,103 @@ Every file is sorted by lexeme, so Parquet's page statistics skip what a search
 sharded by document: writing it needs no shuffle, and a very common word burdens all shards alike.
 
 An update appends the lists of the changed documents under a new version, and notes that version for their keys.
-Those keys are then hidden in older lists, and dropped from them when their folder is next merged.
+Those keys are then hidden in older lists. Once they outgrow a broadcast and the updates are a fair share of the index,
+the lists are pruned and the hidden keys forgotten, so that a read doesn't pay for all changes that ever were.
 """
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dossier.operators.changes import newer_than
-from dossier.operators.index import KEYS
-from dossier.operators.skew import measure
+from dossier.operators.index import FIELDS, KEYS, posting_lists
+from dossier.operators.skew import Measured, measure
 from dossier.schema import KEY
-from dossier.sources.store import Store
+from dossier.sources.store import Store, is_published
+from dossier.sources.wide_table import WideTable, read_wide
 
-POSTINGS, UPDATES = "postings", "updates"
+POSTINGS, HIDDEN, APPLIED = "postings", "hidden", "applied"
 POSTING_SCHEMA = f"field string, lexeme string, {KEYS} array<string>, version int"
-UPDATE_SCHEMA = f"{KEY} string, last_seq bigint, version int"
+HIDDEN_SCHEMA = f"{KEY} string, version int"
+APPLIED_SCHEMA = f"{KEY} string, last_seq bigint"
+
+PRUNE_SHARE = 0.05
+
+
+class StaleIndex(LookupError):
+    """The wide table was written after the index last took it in."""
 
 
 class SearchIndex(Store):
-    """A store with the ``postings`` and, in ``updates``, the change and version that last touched each key."""
+    """A store with the ``postings``, the ``hidden`` keys and, if it follows the feed, each key's ``applied`` change."""
 
     # A file repeats each of its keys about a hundred times, so the dictionary needs room for all of them.
     parquet_options = {**Store.parquet_options, "parquet.dictionary.page.size": 16 * 1024 * 1024}
 
     def lists(self) -> DataFrame:
-        """The current rows of ``field``, ``lexeme`` and ``original_ids``."""
-        if not self.has(UPDATES):
+        """The current rows of ``field``, ``lexeme`` and ``original_ids``. Raises StaleIndex rather than mislead."""
+        if target := self.notes.get("table"):
+            if WideTable(self.spark, target).written_since(self.notes["write"], batch_jobs_only=self.has(APPLIED)):
+                raise StaleIndex(f"The index is behind {target}. Update the table's followers or build it again.")
+        if not self.has(HIDDEN):
             return self.read(POSTINGS, POSTING_SCHEMA).drop("version")
         *older, newest = self.locations(POSTINGS)
         read = self.spark.read.schema(POSTING_SCHEMA).parquet
         surviving = self._surviving(read(*older)).select("field", "lexeme", F.array(KEY).alias(KEYS))
         return surviving.unionByName(read(newest).drop("version"))
 
+    def build(self, target: str, stop_words: Collection[str], fields: Sequence[str] = FIELDS) -> None:
+        """Publish an index of a wide table as it is now. For a published table, note the version that this is."""
+        self.notes = {"stop_words": sorted(filter(None, stop_words)), "fields": list(fields)}
+        if is_published(self.spark, target):
+            table = WideTable(self.spark, target)
+            self.notes |= {"table": table.folder.location(), "write": table.version}
+        self.rebuild(posting_lists(read_wide(self.spark, target), stop_words, fields))
+
     def rebuild(self, lists: DataFrame) -> None:
         """Publish these lists in place of everything before."""
-        self.clear(UPDATES)
+        self.clear(HIDDEN, APPLIED)
         self.replace(POSTINGS, self._versioned(lists).sortWithinPartitions("lexeme"))
         self.publish()
 
     def unapplied(self, changes: DataFrame, since: Column) -> DataFrame:
         """The net changes, none older than ``since``, that are newer than their key's indexed version."""
-        return newer_than(changes, self.read(UPDATES, UPDATE_SCHEMA), since) if self.has(UPDATES) else changes
+        return newer_than(changes, self.read(APPLIED, APPLIED_SCHEMA), since) if self.has(APPLIED) else changes
+
+    def update(self, changed: DataFrame, lists: DataFrame) -> None:
+        """Publish ``lists`` in place of the changed keys' entries; a deleted key simply has no new ones.
 
-    def update(self, changes: DataFrame, lists: DataFrame) -> None:
-        """Publish ``lists`` in place of the changed keys' entries; a deleted key simply has no new ones."""
-        self.append(UPDATES, self._versioned(changes.select(KEY, "last_seq")), merge=_latest)
+        Changes of the feed come with their ``last_seq``, which is remembered.
+        """
+        if "last_seq" in changed.columns:
+            self.append(APPLIED, changed.select(KEY, "last_seq"), merge=_latest)
+        self.append(HIDDEN, self._versioned(changed.select(KEY)), merge=_latest)
         self.append(POSTINGS, self._versioned(lists).sortWithinPartitions("lexeme"), merge=self._pruned)
+        updated_share = 1 - self.folder.size(self.locations(POSTINGS)[0]) / self.size(POSTINGS)
+        if updated_share >= PRUNE_SHARE and not self._hidden().fits_broadcast:
+            self.replace(POSTINGS, self._pruned(self.read(POSTINGS, POSTING_SCHEMA)))
+            self.clear(HIDDEN)
         self.publish()
 
     def _versioned(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("version", F.lit(self.version + 1))
 
+    def _hidden(self) -> Measured:
+        return measure(self.read(HIDDEN, HIDDEN_SCHEMA).toDF("updated_key", "updated_in"))
+
     def _surviving(self, postings: DataFrame) -> DataFrame:
         """One row per listed key that no later version has touched."""
-        updates = measure(self.read(UPDATES, UPDATE_SCHEMA).select(KEY, "version").toDF("updated_key", "updated_in"))
         is_outdated = (F.col(KEY) == F.col("updated_key")) & (F.col("version") < F.col("updated_in"))
-        return postings.withColumn(KEY, F.explode(KEYS)).drop(KEYS).join(updates.for_join(), is_outdated, "left_anti")
+        listed = postings.withColumn(KEY, F.explode(KEYS)).drop(KEYS)
+        return listed.join(self._hidden().for_join(), is_outdated, "left_anti")
 
     def _pruned(self, postings: DataFrame) -> DataFrame:
         """The lists without their outdated keys. Each list is put together again alone, so none ever grows."""
         surviving = self._surviving(postings.withColumn("list_name", F.get(KEYS, 0)))
-        lists = surviving.groupBy("lexeme", "field", "version", "list_name").agg(F.collect_list(KEY).alias(KEYS))
+        lists = surviving.groupBy("lexeme", "field", "version", "list_name").agg(F.collect_set(KEY).alias(KEYS))
         return lists.drop("list_name").sortWithinPartitions("lexeme")
 
 
-def _latest(updates: DataFrame) -> DataFrame:
-    return updates.groupBy(KEY).agg(F.max("last_seq").alias("last_seq"), F.max("version").alias("version"))
+def _latest(marks: DataFrame) -> DataFrame:
+    return marks.groupBy(KEY).agg(F.max(marks.columns[1]).alias(marks.columns[1]))

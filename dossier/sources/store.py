@@ -19,28 +19,30 @@ from dossier.sources.inputs import catalog_name, empty_frame
 log = logging.getLogger(__name__)
 
 VERSIONS_FOLDER = "_versions"
+_NOTES = "_notes"
 
 # A table that is appended to is kept within this many folders.
 MAX_PARTS = 16
 
 
 class Store:
-    """The tables at a location, as of the version that was newest when it was opened.
+    """The tables at a location, as of the given version or the one that was newest when it was opened.
 
     ``replace``, ``append``, ``assign`` and ``clear`` take effect on this object at once, and for everyone else on
-    ``publish``.
+    ``publish``. So do changes to ``notes``, a few small values that are kept with the list of tables.
     """
 
     # On documents, the lowest zstd level is as fast as Spark's default codec and gives far smaller files.
     parquet_options = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, version: int | None = None):
         if catalog_name(location):
             raise ValueError(f"{location} is a catalog table, which can only be read. Name a folder instead.")
         self.spark = spark
         self.folder = Folder(spark, location)
-        self.version = self._newest_version()
+        self.version = self._newest_version() if version is None else version
         listed = json.loads(self.folder.read_text(_version_file(self.version))) if self.version else {}
+        self.notes: dict = listed.pop(_NOTES, {})
         self._tables: dict[str, dict[str, int]] = listed
 
     def __str__(self) -> str:
@@ -123,7 +125,8 @@ class Store:
 
     def publish(self) -> None:
         """Show all changes at once. Raises FileExistsError if another job has published in the meantime."""
-        self.folder.write_once(_version_file(self.version + 1), json.dumps(self._tables, indent=1))
+        listed = json.dumps({**self._tables, _NOTES: self.notes}, indent=1)
+        self.folder.write_once(_version_file(self.version + 1), listed)
         self.version += 1
         log.info("Published version %d of %s", self.version, self.folder.location())
 

@@ -1,41 +1,61 @@
 """The published wide table.
 
 A job that touches most rows rewrites the table. One that touches few, such as a micro-batch of the sync, only adds
-a layer with those rows, so its cost follows the batch and not the table. Readers lay the layers over the base
-rows, and the layers are folded into the base once they have grown.
+a layer with those rows, complete with their times. Readers drop the layers' keys from the base rows and add the layers,
+which are folded into the base once they have grown. The base is never shuffled for that: it is put in buckets as soon
+as the layers' keys outgrow a broadcast.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from datetime import datetime
+from typing import NamedTuple, Self
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dossier.operators.changes import newer_than
-from dossier.operators.merge import upserted_rows, without_keys
-from dossier.schema import KEY, ORIGIN, ORIGIN_COLUMNS, SEARCH_VECTOR, STORED, WIDE
+from dossier.functions.measures import as_utc
+from dossier.operators.merge import having_keys
+from dossier.operators.skew import Measured, measure
+from dossier.schema import KEY, SEARCH_VECTOR, STORED, WIDE, WITH_GAPS
 from dossier.sources.folders import Folder
 from dossier.sources.inputs import read_input
-from dossier.sources.store import Store, is_published
+from dossier.sources.keyed_store import KeyedStore
+from dossier.sources.store import is_published
 
-ROWS, BARE_ROWS, LAYERS, APPLIED = "rows", "bare_rows", "layers", "applied"
+ROWS, BARE_ROWS, LAYERS, HISTORY, WRITTEN = "rows", "bare_rows", "layers", "history", "written"
 REJECTED_CHANGES = "rejected_changes"
-LAYER_SCHEMA = f"{STORED}, deleted boolean, recreated boolean, layer int"
-APPLIED_SCHEMA = f"{KEY} string, {ORIGIN}"
+LAYER_SCHEMA = f"{STORED}, deleted boolean, layer int"
+HISTORY_SCHEMA = f"{KEY} string, seq bigint, deleted boolean, changed_at timestamp_ntz"
+
+# The name of a write that applies changes of the feed. All others are those of batch jobs.
+FEED_WRITE = "feed"
 
 # Layers are folded into the base once they reach this share of its size.
 FOLD_SHARE = 0.5
 
 
-class WideTable(Store):
+class Write(NamedTuple):
+    """What a job did in one version of the table. ``follows`` is the version of the batch job before it, or 0."""
+
+    version: int
+    name: str
+    at: str
+    rewrote: bool
+    follows: int
+
+
+class WideTable(KeyedStore):
     """A store with the base ``rows``, the ``layers`` not folded in yet, and quarantines beside them.
 
-    ``applied`` remembers the last folded change of every key, deleted keys too, so that a late older change can
-    neither overwrite a row nor revive one. A base without search vectors, such as an adopted one, goes by
-    ``bare_rows``.
+    ``history`` lists the changes that the table has taken, without their documents, so that a late one can neither
+    overwrite a row nor revive one. ``written`` names the rows of the last write. A base without search vectors, such as
+    an adopted one, goes by ``bare_rows``.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location)
+    def __init__(self, spark: SparkSession, location: str, version: int | None = None):
+        super().__init__(spark, location, version)
         if not self.version and (self.folder.is_file() or self.folder.matching("*.parquet")):
             raise ValueError(f"{location} holds plain Parquet. Adopt it into a new location to write to it.")
+        self._is_rewritten = self._has_new_layer = False
 
     def adopt(self, parquet: str) -> None:
         """Start a new table from existing Parquet rows, which are neither copied nor ever changed."""
@@ -47,88 +67,118 @@ class WideTable(Store):
         self.assign(BARE_ROWS, existing.location())
         self.publish()
 
-    def base(self) -> DataFrame:
-        """The rows as of the last rewrite."""
-        return self.read(BARE_ROWS, STORED).drop(SEARCH_VECTOR) if self.has(BARE_ROWS) else self.read(ROWS, STORED)
+    def rows(self, having: Measured | None = None) -> DataFrame:
+        """The current rows, or those ``having`` one of some keys. A bare base gives them no ``search_vector`` or null."""
+        is_bare, layered = self.has(BARE_ROWS), self._layered_keys()
+        base = self.read_keyed(BARE_ROWS if is_bare else ROWS, STORED, having, lacking=layered)
+        if not layered:
+            return base.drop(SEARCH_VECTOR) if is_bare else base
+        written = self.read_keyed(LAYERS, LAYER_SCHEMA, having)
+        if len(self.locations(LAYERS)) > 1:
+            written = _newest(written, layered.fits_broadcast)
+        written = written.where(~F.col("deleted")).select(*base.columns)
+        if is_bare:
+            return written.unionByName(base.drop(SEARCH_VECTOR), True).withMetadata(SEARCH_VECTOR, WITH_GAPS)
+        return base.unionByName(written)
 
-    def layers(self) -> DataFrame:
-        """The rows written and the keys ``deleted`` since then, each with the number of its ``layer``."""
-        return self.read(LAYERS, LAYER_SCHEMA)
+    def history(self) -> DataFrame:
+        """The effective changes that the table has taken."""
+        return self.read(HISTORY, HISTORY_SCHEMA)
 
-    def rows(self) -> DataFrame:
-        """The current rows. They have the column ``search_vector`` unless the base is bare."""
-        base = self.base()
-        if not self.has(LAYERS):
-            return base
-        layers = self.layers()
-        newest = layers if len(self.locations(LAYERS)) == 1 else merge_layers(layers)
-        written = upserted_rows(newest.where(~F.col("deleted")), base)
-        return without_keys(base, layers).unionByName(written.select(*base.columns))
+    def remember(self, events: DataFrame) -> DataFrame:
+        """Add changes to the history, and return them as written."""
+
+        def in_order(rows: DataFrame) -> DataFrame:
+            return rows.sortWithinPartitions("seq")
+
+        return self.append(HISTORY, in_order(events), merge=in_order)
+
+    def forget_changes(self) -> None:
+        """Prepare for a rewrite that starts the table's history anew, such as a restore."""
+        self.clear(LAYERS, HISTORY, REJECTED_CHANGES)
 
     def rewrite(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as written. Applied changes stay applied."""
-        if self.has(LAYERS):
-            self.remember(self.layers().select(KEY, *ORIGIN_COLUMNS))
-        self.clear(LAYERS, BARE_ROWS, ROWS)
-        return self.replace(ROWS if SEARCH_VECTOR in rows.columns else BARE_ROWS, rows)
+        """Make ``rows``, with their search vectors, the whole table, and return them as written."""
+        self.clear(LAYERS, BARE_ROWS)
+        written, self._is_rewritten = self.replace(ROWS, rows), True
+        self.assign(WRITTEN, *self.locations(ROWS))
+        return written
 
     def extend(self, rows: DataFrame) -> DataFrame:
-        """Add rows with search vectors and other keys to a table just rewritten, and return them as written."""
+        """Carry untouched rows with search vectors over into a table just rewritten, and return them as written."""
         return self.append(ROWS, rows, columns=STORED)
 
     def add_layer(self, rows: DataFrame) -> DataFrame:
         """Let rows replace the stored ones of their keys, or remove them if ``deleted``. Returns them as written."""
-        defaults = {name: F.lit(False) for name in ("deleted", "recreated") if name not in rows.columns}
-        layer = rows.withColumns({**defaults, "layer": F.lit(self.version + 1)})
-        return self.append(LAYERS, layer, merge=merge_layers, columns=LAYER_SCHEMA)
+        earlier, deleted = self._layered_keys(), F.col("deleted") if "deleted" in rows.columns else F.lit(False)
+        layer = rows.withColumns({"deleted": deleted, "layer": F.lit(self.version + 1)})
+        written = self.append(LAYERS, layer, merge=_newest, columns=LAYER_SCHEMA)
+        measures = list(filter(None, [earlier, measure(written.select(KEY))]))
+        self.notes["layered keys"] = [sum(keys.rows for keys in measures), sum(keys.size for keys in measures)]
+        self._has_new_layer = True
+        if self._is_rewritten:
+            self.clear(WRITTEN)
+        else:
+            self.assign(WRITTEN, self.locations(LAYERS)[-1])
+        return written
+
+    def fold(self, rows: DataFrame) -> None:
+        """Store the current ``rows``, with their search vectors, as a base in buckets. This counts as no write."""
+        self.replace_in_buckets(ROWS, rows)
+        self.clear(LAYERS, BARE_ROWS)
 
     def needs_folding(self) -> bool:
         """Whether the layers have grown so that a rewrite pays off."""
         return self.has(LAYERS) and self.size(LAYERS) >= FOLD_SHARE * (self.size(ROWS) + self.size(BARE_ROWS))
 
-    def unapplied(self, changes: DataFrame, since: Column, order: str = "last_seq") -> DataFrame:
-        """The net changes, none older than ``since``, that are newer than what the table has taken for their key."""
-        applied = self.locations(APPLIED) + self.locations(LAYERS)
-        if not applied:
-            return changes
-        return newer_than(changes, self.spark.read.schema(APPLIED_SCHEMA).parquet(*applied), since, order)
-
-    def remember(self, marks: DataFrame) -> DataFrame:
-        """Record each key's last change as applied, for a job that merges changes into the base itself.
-
-        Returns the marks as written, with any further columns they have.
-        """
-        return self.append(APPLIED, marks.sortWithinPartitions("last_seq"), _latest_marks, APPLIED_SCHEMA)
-
-    def forget_changes(self) -> None:
-        """Prepare for a rewrite that starts the table's history anew, such as a restore."""
-        self.clear(LAYERS, APPLIED, REJECTED_CHANGES)
+    def needs_buckets(self) -> bool:
+        """Whether readers would have to shuffle the base."""
+        return self.has(LAYERS) and not self._layered_keys().fits_broadcast and not self.buckets(ROWS)
+
+    def note_write(self, name: str, at: datetime) -> None:
+        """Mark the coming version as a write by the named job, if that has written any rows."""
+        if self._is_rewritten or self._has_new_layer:
+            last = self.last_write()
+            follows = (last.follows if last.name == FEED_WRITE else last.version) if last else 0
+            self.notes["write"] = Write(self.version + 1, name, as_utc(at).isoformat(), self._is_rewritten, follows)
+
+    def last_write(self) -> Write | None:
+        """The write that made the rows what they are; None for a table that was only adopted."""
+        return Write(*self.notes["write"]) if "write" in self.notes else None
+
+    def written_rows(self) -> DataFrame:
+        """The rows that the last write wrote, and the keys that it marked as ``deleted``."""
+        return self.read(WRITTEN, LAYER_SCHEMA) if self.has(WRITTEN) else self.rows()
+
+    def written_since(self, version: int, batch_jobs_only: bool = False) -> list[Self]:
+        """The table as each write after a version left it, oldest first."""
+        found, then = [], self
+        while (write := then.last_write()) and write.version > version:
+            if not (batch_jobs_only and write.name == FEED_WRITE):
+                found.insert(0, self._as_of(write.version))
+            then = self._as_of(write.follows if batch_jobs_only else write.version - 1)
+        return found
+
+    def _as_of(self, version: int) -> Self:
+        return type(self)(self.spark, self.folder.location(), version)
+
+    def _layered_keys(self) -> Measured | None:
+        if not self.has(LAYERS):
+            return None
+        return Measured(self.read(LAYERS, f"{KEY} string"), *self.notes["layered keys"])
 
 
-def read_wide(spark: SparkSession, location: str) -> DataFrame:
-    """Read a wide table, be it a published one, plain Parquet or a catalog table."""
+def read_wide(spark: SparkSession, location: str, having: Measured | None = None) -> DataFrame:
+    """Read a published, plain Parquet or catalog wide table: all its rows, or those ``having`` one of some keys."""
     if is_published(spark, location):
-        return WideTable(spark, location).rows()
-    return read_input(spark, location, WIDE)
+        return WideTable(spark, location).rows(having)
+    rows = read_input(spark, location, WIDE)
+    return having_keys(rows, having) if having else rows
 
 
-def merge_layers(layers: DataFrame) -> DataFrame:
-    """Reduce several layers to one. Each holds only net changes, so a key's window is as short as the pile.
-
-    The newest layer supplies the row, and the one that began the row's present life supplies ``created_at``.
-    """
-    history = Window.partitionBy(KEY).orderBy("layer")
-    marked = layers.withColumns(
-        {
-            "begins_life": F.col("recreated") | F.lag("deleted", default=True).over(history),
-            "is_newest": F.col("layer") == F.max("layer").over(Window.partitionBy(KEY)),
-        }
-    )
-    born_at = F.last(F.when(F.col("begins_life"), F.col("created_at")), ignorenulls=True).over(history)
-    inherited = marked.withColumns({"created_at": born_at, "recreated": F.bool_or("recreated").over(history)})
-    return inherited.where("is_newest").drop("begins_life", "is_newest")
-
-
-def _latest_marks(marks: DataFrame) -> DataFrame:
-    latest = marks.groupBy(KEY).agg(*(F.max(name).alias(name) for name in ORIGIN_COLUMNS))
-    return latest.sortWithinPartitions("last_seq")
+def _newest(layers: DataFrame, keys_fit_broadcast: bool = False) -> DataFrame:
+    """The rows of several layers that no later one replaces."""
+    per_key = layers.groupBy(F.col(KEY).alias("repeated_key"))
+    repeated = per_key.agg(F.min("layer").alias("first"), F.max("layer").alias("last")).where("first < last").drop("first")
+    is_replaced = (F.col(KEY) == F.col("repeated_key")) & (F.col("layer") < F.col("last"))
+    return layers.join(F.broadcast(repeated) if keys_fit_broadcast else repeated, is_replaced, "left_anti")

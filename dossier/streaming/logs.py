@@ -1,20 +1,20 @@
 """Streams that record something once per change: the outcome log, hourly activity and the vectorization queue."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dossier import schema
 from dossier.functions.measures import hour_start
-from dossier.operators import queue
 from dossier.operators.changes import earliest, not_recorded, outcome, outcomes
+from dossier.operators.queue import jobs_for_changes
 from dossier.operators.screening import screen
 from dossier.schema import KEY
-from dossier.session import concurrently
+from dossier.sources.job_queue import JobQueue
 from dossier.sources.store import Store
 from dossier.streaming.feed import Pace, follow_feed
 
 OUTCOMES, EVENTS, HOURLY = "outcomes", "events", "hourly"
-QUEUE, QUEUE_LOG, NOTIFICATIONS = "queue", "log", "notifications"
 
 SCHEMAS = {
     OUTCOMES: (
@@ -22,9 +22,6 @@ SCHEMAS = {
     ),
     EVENTS: f"seq bigint, hour_start timestamp_ntz, outcome string, {KEY} string",
     HOURLY: "hour_start timestamp_ntz, outcome string, changes bigint, profile_count bigint",
-    QUEUE: f"seq bigint, {schema.JOBS}",
-    QUEUE_LOG: schema.JOB_LOG,
-    NOTIFICATIONS: "job_id string, channel string, payload string",
 }
 
 
@@ -64,23 +61,15 @@ def queue_vector_jobs(spark: SparkSession, feed: str, destination: str, pace: Pa
 
     Returns the jobs with their ``log_message``, ``channel`` and ``payload``.
     """
+    follow_feed(spark, feed, destination, partial(queue_batch, destination=destination), pace)
+    return JobQueue(spark, destination).announced().drop("stage")
 
-    def enqueue(batch: DataFrame, since: Column) -> None:
-        store = Store(batch.sparkSession, destination)
-        jobs = _append_new(store, QUEUE, queue.jobs_for_changes(batch), since)
-        concurrently(
-            store.spark,
-            lambda: store.append(QUEUE_LOG, queue.queued_log_rows(jobs)),
-            lambda: store.append(NOTIFICATIONS, queue.notifications(jobs)),
-        )
-        store.publish()
 
-    follow_feed(spark, feed, destination, enqueue, pace)
-    store = Store(spark, destination)
-    messages = read_log(store, QUEUE_LOG).select("job_id", F.col("message").alias("log_message"))
-    queued = read_log(store, QUEUE)
-    joined = queued.join(messages, "job_id").join(read_log(store, NOTIFICATIONS), "job_id")
-    return joined.select(*queued.columns, "log_message", "channel", "payload")
+def queue_batch(batch: DataFrame, since: Column, destination: str) -> None:
+    """Publish the jobs for those changes of a micro-batch, none older than ``since``, that have none yet."""
+    queue = JobQueue(batch.sparkSession, destination)
+    queue.add(not_recorded(jobs_for_changes(batch), queue.jobs(), since))
+    queue.publish()
 
 
 def read_log(store: Store, name: str) -> DataFrame:

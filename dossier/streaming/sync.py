@@ -1,16 +1,19 @@
 """Keep the wide table in step with the change feed, or with a folder of arriving dump files."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dossier.functions.documents import DOCUMENT
-from dossier.operators.changes import earliest, net_changes
+from dossier.operators.changes import earliest, newer_than
 from dossier.operators.flatten import flatten
+from dossier.operators.merge import keys_of, upserted_rows
 from dossier.operators.screening import is_usable, screen
-from dossier.plans.catch_up import sort_out_changes
+from dossier.plans.catch_up import merge_changes
 from dossier.plans.exchange import mark_seen, seen_files
+from dossier.plans.followers import publish_write
 from dossier.plans.load import rebuild
 from dossier.plans.maintenance import write_layer
 from dossier.schema import KEY
@@ -19,7 +22,7 @@ from dossier.sources.dumps import all_or_nothing, is_bad_file, split_dumps
 from dossier.sources.inputs import empty_frame
 from dossier.sources.landing import RAW_FILE_SCHEMA, LandingFolder
 from dossier.sources.large_files import JSON_ELEMENTS
-from dossier.sources.wide_table import WideTable
+from dossier.sources.wide_table import FEED_WRITE, WideTable
 from dossier.streaming.feed import Pace, follow, follow_feed
 
 REJECTED_ELEMENTS = "rejected_elements"
@@ -30,15 +33,15 @@ def sync(spark: SparkSession, feed: str, target: str, stop_words: Collection[str
 
     Every change is screened, but only the last of each key in a micro-batch is written.
     """
+    follow_feed(spark, feed, target, partial(sync_batch, target=target, stop_words=stop_words), pace)
+    return WideTable(spark, target).rows()
 
-    def apply(batch: DataFrame, since: Column) -> None:
-        table = WideTable(batch.sparkSession, target)
-        news = table.unapplied(net_changes(sort_out_changes(table, batch, since)), since)
-        write_layer(table, flatten(news), stop_words)
-        table.publish()
 
-    follow_feed(spark, feed, target, apply, pace)
-    return WideTable(spark, target).rows()
+def sync_batch(batch: DataFrame, since: Column, target: str, stop_words: Collection[str]) -> None:
+    """Apply and publish one micro-batch of changes, none older than ``since``."""
+    table = WideTable(batch.sparkSession, target)
+    merge_changes(table, batch, since, stop_words)
+    publish_write(table, FEED_WRITE)
 
 
 def load_then_sync(
@@ -66,10 +69,11 @@ def watch_dumps(
         with cached(screen(split_dumps(files)).drop(DOCUMENT)) as split:
             elements = all_or_nothing(split).where(F.isnotnull("position"))
             table.append(REJECTED_ELEMENTS, _rejected_elements(elements))
-            news = table.unapplied(_newest_elements(elements), earliest(elements, _place()), order="last_dump")
-            rows = flatten(news)
+            stored = table.rows(having=keys_of(elements.where(is_usable())))
+            news = newer_than(_newest_elements(elements), stored, earliest(elements, _place()), order="last_dump")
+            rows = flatten(upserted_rows(news, stored).drop("action"))
             concurrently(session, lambda: write_layer(table, rows, stop_words), lambda: mark_seen(table, split))
-        table.publish()
+        publish_write(table, "dumps")
 
     follow(LandingFolder(spark, landing).arrivals(pace.source_options()), apply, f"{target}/_checkpoints/dumps", pace)
     if LandingFolder(spark, landing).has_overlooked(seen_files(WideTable(spark, target))):

@@ -12,8 +12,10 @@ from dossier.operators.changes import effective_changes, net_changes
 from dossier.operators.flatten import flatten
 from dossier.operators.index import FIELDS, posting_lists
 from dossier.operators.rankings import COMPANY_LIMIT, leaders, value_counts
+from dossier.operators.skew import Measured, temporary
 from dossier.schema import KEY
 from dossier.session import cached, concurrently
+from dossier.sources.keyed_store import KeyedStore
 from dossier.sources.search_index import SearchIndex
 from dossier.sources.store import Store
 from dossier.sources.wide_table import read_wide
@@ -36,7 +38,7 @@ def maintain_index(
     """Keep the index of ``fields`` current; a micro-batch writes only its own documents. Returns its lists."""
     store = SearchIndex(spark, index)
     if not store.version:
-        store.rebuild(posting_lists(read_wide(spark, target), stop_words, fields))
+        store.build(target, stop_words, fields)
 
     def update(batch: DataFrame, since: Column) -> None:
         live = SearchIndex(batch.sparkSession, index)
@@ -63,14 +65,17 @@ def rank_companies(
         store.publish()
 
     def update(batch: DataFrame, _since: Column) -> None:
-        store = Store(batch.sparkSession, destination)
-        earlier = store.read(MOVES, STAFF_SCHEMA)
+        store = KeyedStore(batch.sparkSession, destination)
         net = net_changes(flatten(effective_changes(batch)), carry=["current_company"])
-        moves = store.append(MOVES, net.select(KEY, "current_company", "last_seq"), merge=_latest_moves)
-        shifts = _headcount_shifts(moves, earlier, store.read(STARTING_STAFF, STAFF_SCHEMA))
+        with temporary(net.select(KEY, "current_company", "last_seq")) as moves:
+            earlier, starting_staff = (_staff_of(store, name, moves.select(KEY)) for name in (MOVES, STARTING_STAFF))
+            count(store, _headcount_shifts(moves.frame, earlier, starting_staff), moves.frame)
+
+    def count(store: Store, shifts: DataFrame, moves: DataFrame) -> None:
         per_company = store.read(HEADCOUNTS, HEADCOUNT_SCHEMA).unionByName(shifts).groupBy("current_company")
         counts = per_company.agg(F.sum("employee_count").alias("employee_count")).where(F.col("employee_count") > 0)
-        publish(store, store.replace(HEADCOUNTS, counts))
+        writes = lambda: store.replace(HEADCOUNTS, counts), lambda: store.append(MOVES, moves, merge=_latest_moves)
+        publish(store, concurrently(store.spark, *writes)[0])
 
     first = Store(spark, destination)
     if not first.version:
@@ -85,6 +90,13 @@ def rank_companies(
     return Store(spark, destination).read(RANKING, HEADCOUNT_SCHEMA)
 
 
+def _staff_of(store: KeyedStore, name: str, keys: Measured) -> DataFrame:
+    """What one of the remembered tables says about some keys. It is put in buckets when they outgrow a broadcast."""
+    if not keys.fits_broadcast and store.has(name) and not store.buckets(name):
+        store.replace_in_buckets(name, store.read(name, STAFF_SCHEMA))
+    return store.read_keyed(name, STAFF_SCHEMA, having=keys)
+
+
 def _latest_moves(moves: DataFrame) -> DataFrame:
     return moves.groupBy(KEY).agg(
         F.max_by("current_company", "last_seq").alias("current_company"), F.max("last_seq").alias("last_seq")
@@ -98,7 +110,7 @@ def _headcount_shifts(moves: DataFrame, earlier: DataFrame, starting_staff: Data
         return F.struct(F.col(company).alias("current_company"), F.lit(by).alias("employee_count"))
 
     is_first = F.isnull("former_seq")
-    before = _latest_moves(earlier.join(moves, KEY, "left_semi")).toDF(KEY, "former_company", "former_seq")
+    before = _latest_moves(earlier).toDF(KEY, "former_company", "former_seq")
     news = moves.join(before, KEY, "left").where(is_first | (F.col("former_seq") < F.col("last_seq")))
     first_leavers = starting_staff.join(news.where(is_first), KEY, "left_semi")
     shifts = news.select(F.inline(F.array(shift("current_company", 1), shift("former_company", -1))))

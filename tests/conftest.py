@@ -36,18 +36,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+class DataFolders(dict):
+    def __missing__(self, name):
+        pytest.skip(f"Set TEST_DATA_DIR to the folder that holds sf0.01 to test on the {name} tables.")
+
+
 @pytest.fixture(scope="session")
-def sample_dir():
-    """The folder of sample tables. Tests that need it are skipped unless TEST_DATA_DIR says where it is."""
-    if "TEST_DATA_DIR" not in os.environ:
-        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.01.")
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def sample_dir(data_dirs):
+    return data_dirs["sample"]
 
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
-    """Folders of input tables by name: the sample data, hand-made awkward rows, and tables without rows."""
-    folders = {"sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")}
+    """Folders of input tables by name: the sample data if there is any, awkward rows, and tables without rows."""
+    folders = DataFolders()
+    if "TEST_DATA_DIR" in os.environ:
+        folders["sample"] = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     for name, tables in (("awkward", awkward.TABLES), ("empty", {})):
         folder = tmp_path_factory.mktemp(name)
         for table in SCHEMAS:

@@ -69,7 +69,20 @@ def test_a_search_can_go_through_the_index(dossier, target, tmp_path):
 
 def test_queued_jobs_reach_the_worker(dossier, given, target, tmp_path):
     dossier("queue-jobs", feed=given["profile_changes"], destination=tmp_path / "queue")
-    assert "completed" in dossier("vectorize", queue=tmp_path / "queue", target=target, destination=tmp_path / "out")
+    worker = {"queue": tmp_path / "queue", "target": target, "destination": tmp_path / "out"}
+    assert "completed" not in dossier("vectorize", **worker)
+    dossier("sync", feed=given["profile_changes"], target=target)
+    assert "completed" in dossier("vectorize", **worker)
+    dossier("queue-writes", target=target, queue=tmp_path / "queue")
+    dossier("apply-edits", edits=given["profile_edits"], target=target)
+    assert "completed" in dossier("vectorize", **worker)
+
+
+def test_rows_are_fetched_by_key_or_by_a_table_of_keys(dossier, given, target):
+    assert "Software ENGINEERS" in dossier("fetch", target=target, keys=given["profiles_flat"], preview=1000)
+    dossier("load", source=given["profiles"], target=target)
+    assert "tie" in dossier("fetch", target=target, key="tie")
+    assert "either" in dossier("fetch", status=1, target=target)
 
 
 def test_reports_and_sql_run_on_a_published_table(dossier, given, target):

@@ -70,7 +70,7 @@ def fuzzed_dir(tmp_path_factory):
 
 @pytest.fixture(params=["sample", "awkward", "empty", "fuzzed"])
 def data_dir(request, data_dirs, fuzzed_dir):
-    return data_dirs.get(request.param, fuzzed_dir)
+    return fuzzed_dir if request.param == "fuzzed" else data_dirs[request.param]
 
 
 def test_csv_export_round_trip(spark, data_dir):
@@ -213,7 +213,7 @@ def test_files_that_are_cut_into_pieces_give_the_same(
 ):
     cut_at(monkeypatch, block_bytes)
     with overridden(spark, {"spark.sql.sources.binaryFile.maxLength": block_bytes}):
-        check(spark, data_dirs.get(folder, fuzzed_dir))
+        check(spark, fuzzed_dir if folder == "fuzzed" else data_dirs[folder])
 
 
 def test_a_dump_is_cut_between_its_elements_whatever_their_texts_hold(spark, tmp_path, monkeypatch):

@@ -9,6 +9,7 @@ import pytest
 from dossier.operators.reconcile import compare_with_source
 from dossier.plans import catch_up, load, maintenance
 from dossier.schema import TEXT_COLUMNS, WIDE_COLUMNS
+from dossier.sources.store import Store
 from dossier.sources.wide_table import REJECTED_CHANGES, WideTable, read_wide
 from tests import awkward, model
 from tests.awkward import STOP_WORDS
@@ -84,11 +85,13 @@ def test_backfill_brings_labels_to_a_table_without_the_column(spark, given, tmp_
 
 
 def test_catching_up_equals_a_replay_and_a_second_run_changes_nothing(spark, given, target):
+    maintenance.compact(spark, target, STOP_WORDS)
     states = []
     for _ in range(2):
-        catch_up.apply_backlog(spark, given["profile_changes"], target, STOP_WORDS)
+        effects = dicts(catch_up.apply_backlog(spark, given["profile_changes"], target, STOP_WORDS))
         table = WideTable(spark, target)
-        states.append(dicts(table.rows()) + dicts(table.read(REJECTED_CHANGES)))
+        states.append(effects + dicts(table.rows()) + dicts(table.read(REJECTED_CHANGES)))
+    assert effects
     assert_same_rows(*states)
     replayed = model.replay(awkward.WIDE_ROWS, awkward.CHANGES)
     assert_same_rows(dicts(table.rows().select(*TEXT_COLUMNS, "last_seq")), replayed)
@@ -114,3 +117,9 @@ def test_refreshed_vectors_follow_a_new_stop_list_and_nothing_else_changes(spark
 def test_plain_parquet_is_never_written_to(spark, given):
     with pytest.raises(ValueError, match="Adopt"):
         JOBS["load"](spark, given, given["profiles_flat"])
+
+
+def test_screening_publishes_each_unusable_row_with_its_status(spark, given, tmp_path):
+    load.screen_source(spark, given["profiles"], str(tmp_path))
+    expected = [row for source in awkward.PROFILES if (row := source | model.flatten(source))["status"] != "usable"]
+    assert_same_rows(dicts(Store(spark, tmp_path).read(load.REJECTED_PROFILES)), expected)

@@ -2,8 +2,10 @@
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from dossier.operators import history, identity, skew
+from dossier.operators.changes import BEFORE_ALL_CHANGES
 from dossier.plans.catch_up import merge_changes
 from dossier.schema import TEXT_COLUMNS
 from dossier.session import overridden
@@ -33,7 +35,7 @@ def flaky(spark):
 
 def test_merge(spark, flaky, target):
     table = WideTable(spark, target)
-    merge_changes(table, table.rows(), flaky("profile_changes"), awkward.STOP_WORDS)
+    merge_changes(table, flaky("profile_changes"), F.lit(BEFORE_ALL_CHANGES), awkward.STOP_WORDS)
     merged = dicts(table.rows().select(*TEXT_COLUMNS, "last_seq"))
     assert_same_rows(merged, model.replay(awkward.WIDE_ROWS, awkward.CHANGES))
 

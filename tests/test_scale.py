@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark import SparkContext
@@ -10,14 +11,16 @@ from pyspark.sql import functions as F
 
 from dossier.operators import graph, skew
 from dossier.operators.search import Words, search_documents, search_index
-from dossier.plans import maintenance
+from dossier.plans import catch_up, maintenance
 from dossier.queries import all_queries
-from dossier.session import overridden
-from dossier.sources.wide_table import read_wide
+from dossier.session import overridden, scratch_root
+from dossier.sources import wide_table
+from dossier.sources.folders import Folder
+from dossier.sources.wide_table import WideTable, read_wide
 from dossier.streaming.sync import sync
 from dossier.streaming.views import maintain_index
 from tests.awkward import STOP_WORDS
-from tests.support import final_plan
+from tests.support import final_plan, write_parquet
 
 ROWS = 30_000
 
@@ -59,12 +62,56 @@ def test_only_the_table_rows_of_hot_keys_are_copied(events):
     assert hashes == list(events.select(F.xxhash64(F.lit("hot"))).first()) and 8 < pieces < 32
 
 
-def test_a_filter_on_a_large_synced_table_is_applied_before_any_shuffle(spark, given, target, nothing_is_small):
-    rows = sync(spark, given["profile_changes"], target, STOP_WORDS)
+def one_change(tmp_path, seq, key="tie"):
+    change = {"seq": seq, "op": "UPDATE", "id": key, "profile": '{"name": "Zyx"}', "changed_at": datetime(2025, 4, 1)}
+    return write_parquet(tmp_path / f"{seq}.parquet", "profile_changes", [change])
+
+
+def shuffled_scans(plan):
+    """The scans of a plan whose rows go through a shuffle."""
+    above, found = [], []
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [*(entry for entry in above if entry[0] < depth), (depth, "Exchange hashpartitioning" in line)]
+        if "FileScan" in line and any(is_shuffle for _, is_shuffle in above):
+            found.append(line)
+    return found
+
+
+def test_a_large_synced_table_is_read_without_shuffling_its_base(spark, given, tmp_path, nothing_is_small):
+    target = str(tmp_path / "wide")
+    sync(spark, given["profile_changes"], target, STOP_WORDS)
+    catch_up.apply_backlog(spark, one_change(tmp_path, 10**6), target, STOP_WORDS)
+    table = WideTable(spark, target)
     with overridden(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
-        plan = final_plan(rows.where(F.col("label") == "Écoles").select("full_name"))
-    scans = [line for line in plan.splitlines() if "FileScan" in line and "profiles_flat" in line]
-    assert len(scans) == 1 and "EqualTo(label," in scans[0]
+        whole, filtered = final_plan(table.rows()), final_plan(table.rows().where(F.col("label") == "Écoles"))
+    base = table.locations(wide_table.ROWS)[0]
+    assert whole.count(base) == 1 and shuffled_scans(whole) and base not in "".join(shuffled_scans(whole))
+    assert all("EqualTo(label," in line for line in filtered.splitlines() if base in line)
+    assert not [entry.name for entry in spark.catalog.listTables() if not entry.isTemporary]
+
+
+def test_a_small_backlog_is_screened_once_and_writes_only_its_rows(spark, target, tmp_path):
+    maintenance.compact(spark, target, STOP_WORDS)
+    table, passed = WideTable(spark, target), spark.sparkContext.accumulator(0)
+    base, changes = table.locations(wide_table.ROWS), spark.read.parquet(one_change(tmp_path, 1))
+    counted = changes.mapInArrow(lambda batches: (passed.add(len(batch)) or batch for batch in batches), changes.schema)
+    steps = set(Folder(spark, scratch_root(spark)).matching("*"))
+    catch_up.merge_changes(table, counted, F.lit(0), STOP_WORDS)
+    assert passed.value == table.written_rows().count() == 1 and table.locations(wide_table.ROWS) == base
+    assert set(Folder(spark, scratch_root(spark)).matching("*")) == steps
+
+
+def test_a_pruned_index_is_read_without_a_join(spark, given, target, tmp_path, nothing_is_small):
+    lists = maintain_index(spark, given["profile_changes"], target, str(tmp_path / "index"), STOP_WORDS)
+    assert "Join" not in final_plan(lists)
+
+
+def test_rows_are_numbered_across_spans(spark, events):
+    keys = events.select(F.md5(F.col("id").cast("string")).alias("key"))
+    found = skew.numbered(keys, "position", "key", like=skew.measure(keys))
+    assert [row.position for row in sorted(found.collect())] == list(range(1, ROWS + 1))
+    assert largest_partition(found) < ROWS / 2
 
 
 def test_a_hot_key_is_spread_in_a_window(events):

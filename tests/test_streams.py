@@ -1,15 +1,18 @@
 """The streams give the same whatever the batch cuts, and survive a stop on either side of a publication."""
 
 import json
+import random
 import uuid
 from datetime import datetime
+from itertools import product
 
 import pytest
 
 from dossier.operators.index import lexeme_summary
+from dossier.operators.search import with_search_vectors
 from dossier.plans import maintenance
 from dossier.queries import changes_sql, queue, search_sql
-from dossier.schema import TEXT_COLUMNS
+from dossier.schema import TEXT_COLUMNS, WIDE_COLUMNS
 from dossier.sources import store, wide_table
 from dossier.sources.landing import LandingFolder
 from dossier.sources.wide_table import WideTable
@@ -189,3 +192,32 @@ def test_a_row_deleted_and_written_again_in_one_batch_dates_from_after_the_delet
     feed = write_parquet(tmp_path / "feed.parquet", "profile_changes", changes)
     rows = sync.sync(spark, feed, str(tmp_path / "wide"), STOP_WORDS)
     assert {key: row["created_at"] for key, row in by_key(rows).items()} == {"inserted": day(5), "only updated": day(6)}
+
+
+@pytest.mark.parametrize("batches, fold_share, is_large", [(1, 1000, False), (5, 1000, False), (3, 0, False), (3, 1000, True)])
+def test_all_columns_are_the_same_whatever_the_arrival_order(spark, tmp_path, monkeypatch, request, batches, fold_share, is_large):
+    monkeypatch.setattr(wide_table, "FOLD_SHARE", fold_share)
+    if is_large:
+        request.getfixturevalue("nothing_is_small")
+    histories = [(is_stored, ops) for is_stored in (True, False) for ops in product(["UPDATE", "DELETE"], repeat=5)] * 4
+    stored = [{"original_id": str(key), "created_at": day(1)} for key, (is_stored, _) in enumerate(histories) if is_stored]
+    expected, changes, chance = {row["original_id"]: row for row in stored}, [], random.Random(batches)
+    for key, (_, ops) in enumerate(histories):
+        for op in ops:
+            change = {"seq": len(changes), "op": op, "id": str(key), "changed_at": day(chance.randint(2, 28))}
+            changes.append(change | {"profile": f'{{"name": "{len(changes)}"}}', "label": None})
+            created_at = expected.pop(str(key), {}).get("created_at", change["changed_at"])
+            if op != "DELETE":
+                expected[str(key)] = model.flatten(changes[-1]) | {"created_at": created_at, "last_updated": change["changed_at"]}
+    deliveries = chance.sample(changes + changes[::9], len(changes) + len(changes[::9]))
+    for number in range(batches):
+        write_parquet(tmp_path / f"feed/{number}.parquet", "profile_changes", deliveries[number::batches])
+    maintenance.adopt(spark, write_parquet(tmp_path / "stored.parquet", "profiles_flat", stored), str(tmp_path / "wide"))
+    rows = sync.sync(spark, str(tmp_path / "feed"), str(tmp_path / "wide"), STOP_WORDS, FILE_BY_FILE)
+    assert_same_rows(dicts(rows.select(*WIDE_COLUMNS)), only(expected.values(), *WIDE_COLUMNS))
+
+
+def test_vectors_that_the_sync_stored_show_on_an_adopted_table(spark, given, target):
+    rows = sync.sync(spark, given["profile_changes"], target, STOP_WORDS)
+    assert_fresh_vectors(rows.where("last_seq IS NOT NULL"), STOP_WORDS)
+    assert_fresh_vectors(with_search_vectors(rows, STOP_WORDS), STOP_WORDS)

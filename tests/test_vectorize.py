@@ -1,14 +1,24 @@
 """The queue worker embeds every pending profile once and closes each job once. The profiles here are made up."""
 
 from collections import Counter
+from datetime import datetime
+from functools import partial
 
 import numpy as np
 import pytest
 
 from dossier.operators.embedding import DIMENSIONS, hashed_embedding
-from dossier.plans import vectorize
-from dossier.queries.queue import vectorize_profiles
-from tests.support import frame_of, load_table, write_parquet
+from dossier.plans import load, vectorize
+from dossier.queries.queue import vector_store_stream, vectorize_profiles
+from dossier.schema import TEXT_COLUMNS
+from dossier.sources.job_queue import JobQueue
+from dossier.streaming.feed import Pace
+from dossier.streaming.logs import queue_vector_jobs
+from dossier.streaming.sync import sync
+from dossier.streaming.vectors import sync_and_vectorize
+from tests import awkward, model
+from tests.awkward import STOP_WORDS
+from tests.support import by_key, frame_of, load_table, only, write_parquet
 
 
 def test_every_pending_job_is_closed(spark, data_dir):
@@ -60,3 +70,53 @@ def test_later_runs_take_only_new_jobs_and_renew_their_vectors(spark, tmp_path,
     assert vectors == {"a": second["a"], "b": first["b"]}
     state = sorted((job.job_id, job.status) for job in vectorize.queue_state(spark, queue, destination).collect())
     assert state == [("a1", "completed"), ("a2", "completed"), ("b1", "completed"), ("x1", "failed")]
+
+
+def test_a_worker_that_runs_ahead_of_the_sync_ends_with_the_new_vectors(spark, target, tmp_path):
+    feed, queue, destination = (str(tmp_path / name) for name in ("feed", "queue", "vectors"))
+
+    def arrive(*changes):
+        fixed = {"profile": '{"headline": "Glassblower"}', "changed_at": datetime(2025, 4, 1)}
+        rows = [{"seq": seq, "op": op, "id": key, **fixed} for seq, op, key in changes]
+        write_parquet(f"{feed}/{changes[0][0]}.parquet", "profile_changes", rows)
+        queue_vector_jobs(spark, feed, queue)
+
+    def work():
+        vectorize.work_off_queue(spark, JobQueue(spark, queue).jobs(), target, destination)
+        return dict(vectorize.current_vectors(spark, destination).select("profile_id", "vector_seq").collect())
+
+    arrive((1, "UPDATE", "tie"), (2, "INSERT", "newcomer"))
+    assert work() == {}
+    sync(spark, feed, target, STOP_WORDS)
+    assert work() == {"tie": 1, "newcomer": 2}
+    arrive((3, "DELETE", "newcomer"))
+    sync(spark, feed, target, STOP_WORDS)
+    assert work() == {"tie": 1}
+    load.rebuild(spark, write_parquet(tmp_path / "nobody.parquet", "profiles", []), target, STOP_WORDS)
+    assert work() == {}
+
+
+def assert_latest_vectors(spark, result, stored, changes):
+    synced = {change["seq"]: change for change in changes if change["op"] != "DELETE" and model.takes_effect(change)}
+    counts = Counter(model.flatten(change)["original_id"] for change in synced.values())
+    rows = model.replay(stored, changes)
+    embedded = by_key(hashed_embedding(frame_of(spark, "profiles_flat", only(rows, *TEXT_COLUMNS))))
+    latest = {row["original_id"]: (row["last_seq"], embedded[row["original_id"]]["embedding"]) for row in rows}
+    assert result.columns == ["original_id", "job_count", "closed_jobs", "vector_seq", "embedding"]
+    assert sorted(result.collect()) == sorted((key, n, n, *latest.get(key, (None, None))) for key, n in counts.items())
+
+
+def test_sync_queue_and_worker_together(spark, data_dir):
+    tables = (load_table(data_dir, name) for name in ("profiles_flat", "profile_changes"))
+    assert_latest_vectors(spark, vector_store_stream(spark, data_dir), *tables)
+
+
+def test_together_they_survive_a_stop_at_any_of_their_publications(spark, target, tmp_path, stopped):
+    for number in range(3):
+        write_parquet(tmp_path / f"feed/{number}.parquet", "profile_changes", awkward.CHANGES[number::3])
+    feed, queue, vectors = (str(tmp_path / name) for name in ("feed", "queue", "vectors"))
+    run = partial(sync_and_vectorize, spark, feed, target, queue, vectors, STOP_WORDS, Pace(max_files=1))
+    for nth, published in ((5, False), (3, False), (3, True)):
+        with stopped(nth, published):
+            run()
+    assert_latest_vectors(spark, run(), awkward.WIDE_ROWS, awkward.CHANGES)
