@@ -64,6 +64,11 @@ def _expire_backups(spark: SparkSession, backups: str, today: date | None = None
     return expire_backups(BackupStore.existing(spark, backups), today or utc_now().date(), days_to_keep)
 
 
+def _expired_folders(spark: SparkSession, backups: str) -> str:
+    """List the folders of dropped backups that are still to be deleted."""
+    return "\n".join(BackupStore.existing(spark, backups).expired_folders())
+
+
 def _vectorize(spark: SparkSession, queue: str, target: str, destination: str) -> DataFrame:
     """Embed the profiles with pending jobs in the queue, and close those jobs."""
     return vectorize.work_off_queue(spark, JobQueue.existing(spark, queue).jobs(), target, destination)
@@ -133,6 +138,7 @@ COMMANDS: dict[str, Callable] = {
     "backup": create_backup,
     "list-backups": _list_backups,
     "expire-backups": _expire_backups,
+    "expired-folders": _expired_folders,
     "diff-backup": changes_since,
     "restore": restore,
     "emergency-restore": emergency_restore,

@@ -106,11 +106,16 @@ def recover_to_time(
 
 
 def expire_backups(store: BackupStore, today: date, days_to_keep: int = 30) -> DataFrame:
-    """Drop the backups dated more than ``days_to_keep`` before ``today``. Returns the decision on every backup."""
+    """Drop the backups dated more than ``days_to_keep`` before ``today``. Returns the decision on every backup.
+
+    No job deletes what an earlier run wrote, so every run warns of the expired folders that are still on disk.
+    """
     retention = store.retention(today, days_to_keep)
     decisions = retention.toArrow()
     dropped = [decision["table_name"] for decision in decisions.to_pylist() if decision["action"] == "dropped"]
     if dropped:
         store.drop(dropped)
     log.info("Dropped %d backups older than %d days", len(dropped), days_to_keep)
+    if remaining := store.discard_expired():
+        log.warning("Expired backups are still on disk. Delete these folders: %s", " ".join(remaining))
     return store.spark.createDataFrame(decisions, retention.schema)

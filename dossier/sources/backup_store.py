@@ -65,12 +65,20 @@ class BackupStore(Store, Backups):
     def drop(self, names: Collection[str]) -> None:
         """Take backups and their catalog entries out of the store in one step. Other tables are never dropped.
 
-        Files that this run wrote are deleted. Those of earlier runs become ``retired_parts``.
+        The same step lists their folders as expired, so that none is forgotten if the job stops.
         """
         names = [name for name in names if name.startswith(BACKUP_PREFIX)]
-        folders = [part for name in names for part in self.locations(name)]
+        self.notes["expired"] = self.expired_folders() + [part for name in names for part in self.locations(name)]
         self.replace(CATALOG, self.catalog().where(~F.col("table_name").isin(names)))
         self.clear(*names)
         self.publish()
-        for folder in folders:
+
+    def expired_folders(self) -> list[str]:
+        """The folders of dropped backups that are still on disk."""
+        return [folder for folder in self.notes.get("expired", []) if self.folder.exists(folder)]
+
+    def discard_expired(self) -> list[str]:
+        """Delete the expired folders that this run wrote. Returns the others, which are the operator's to delete."""
+        for folder in self.expired_folders():
             self.folder.discard(folder)
+        return self.expired_folders()

@@ -111,3 +111,15 @@ def test_expiry_deletes_the_files_that_its_own_run_wrote(spark, given_backups, v
     for decision in decisions:
         assert folders[decision.table_name].exists() == (decision.action != "dropped")
     assert BackupStore(spark, vault).catalog().where("table_name = 'profiles_flat'").count() == 1
+
+
+def test_a_stop_after_publishing_leaves_no_expired_folder_unaccounted_for(spark, target, vault, stopped, caplog):
+    earlier, _ = backups.create_backup(spark, target, vault, JANUARY)
+    store = BackupStore(spark, vault)
+    own, _ = store.add(read_wide(spark, target), JANUARY.replace(second=59))
+    earlier_folders, own_folders = store.locations(earlier), store.locations(own)
+    with stopped(published=True):
+        backups.expire_backups(store, MARCH.date())
+    assert sorted(BackupStore(spark, vault).expired_folders()) == sorted(earlier_folders + own_folders)
+    backups.expire_backups(store, MARCH.date())
+    assert BackupStore(spark, vault).expired_folders() == earlier_folders and earlier_folders[0] in caplog.text
