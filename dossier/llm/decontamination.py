@@ -10,9 +10,7 @@ Tokens are the runs of letters and digits, in lower case, so punctuation and lay
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +29,9 @@ SIEVE_CELLS_PER_SEED = 512
 
 _SEEDS_PER_BATCH = 1 << 15
 
+# How an alignment marks each pair of tokens.
+_SAME, _CHANGED, _BEYOND = "=x-"
+
 
 @dataclass(frozen=True)
 class OverlapRule:
@@ -145,25 +146,14 @@ def _seeds(texts: DataFrame, key: Column, rule: OverlapRule, sieve: Broadcast |
 def _verified_windows(hits: DataFrame, rule: OverlapRule) -> DataFrame:
     """The windows around each hit that lie inside both texts and differ little enough, by their ``start``."""
 
-    def bit_set(tests: Iterator[Column]) -> Column:
-        return reduce(add, (test.cast("bigint") * (1 << place) for place, test in enumerate(tests)))
-
-    def count_in_window(name: str) -> Column:
-        ones = F.call_function("shiftleft", F.lit(1).cast("bigint"), length.cast("int")) - 1
-        return F.bit_count(F.call_function("shiftright", F.col(name), F.col("shift")).bitwiseAND(ones))
-
-    length = F.col("length")
-    aligned = [(F.col("around")[place], F.col("expected")[place]) for place in range(rule.lead + rule.window)]
-    compared = hits.select(
-        "key",
-        "item_id",
-        "position",
-        "length",
-        bit_set((found != 0) & (expected != 0) for found, expected in aligned).alias("present"),
-        bit_set(found != expected for found, expected in aligned).alias("changed"),
-    )
-    windows = compared.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(rule.lead)))).withColumns(
-        {"start": F.col("position") - rule.lead + F.col("shift"), "substitutions": count_in_window("changed")}
+    def mark(found: Column, expected: Column) -> Column:
+        return F.when((found == 0) | (expected == 0), _BEYOND).when(found == expected, _SAME).otherwise(_CHANGED)
+
+    length, shift, marks = F.col("length"), F.col("shift"), F.col("marks")
+    alignment = F.array_join(F.zip_with("around", "expected", mark), "").alias("alignment")
+    aligned = hits.select("key", "item_id", "position", "length", alignment)
+    windows = aligned.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(rule.lead)))).withColumns(
+        {"start": F.col("position") - rule.lead + shift, "marks": F.substring("alignment", shift + 1, length.cast("int"))}
     )
-    allowed = F.when(length == rule.window, rule.substitutions).otherwise(0)
-    return windows.where((count_in_window("present") == length) & (F.col("substitutions") <= allowed))
+    counted = windows.where(~marks.contains(_BEYOND)).withColumn("substitutions", F.length(F.replace(marks, F.lit(_SAME))))
+    return counted.where(F.col("substitutions") <= F.when(length == rule.window, rule.substitutions).otherwise(0))
