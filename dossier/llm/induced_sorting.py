@@ -69,11 +69,14 @@ class DiskQueue:
     def __bool__(self) -> bool:
         return bool(self._arrived[self.popped])
 
-    def push(self, kinds: np.ndarray, positions: np.ndarray, commons: np.ndarray | int) -> None:
-        """Add tuples, which must be sorted by kind."""
-        slots = self._tails[kinds] + (np.arange(len(kinds)) - kinds.searchsorted(kinds))
-        self._positions[slots], self._commons[slots], self._arrived[slots] = positions, commons, True
-        self._tails[kinds] = slots + 1
+    def push(self, kinds: np.ndarray, positions: np.ndarray, commons: np.ndarray | None) -> None:
+        """Add tuples, which must be sorted by kind. Without ``commons``, these are zero."""
+        places = np.arange(len(kinds))
+        places[1:] -= np.maximum.accumulate(places[1:] * (kinds[1:] != kinds[:-1]))
+        slots = self._tails[kinds] + places
+        self._positions[slots], self._arrived[slots], self._tails[kinds] = positions, True, slots + 1
+        if commons is not None:
+            self._commons[slots] = commons
 
     def pop(self) -> Tuples:
         """Take up to a block of the first tuples."""
@@ -228,8 +231,8 @@ class _Text:
             kinds = self.kinds[positions]
             (sources,) = ((kinds & 1 == rising) & (positions >= 0)).nonzero()
             sources = sources[kinds[sources].argsort(kind="stable")]
-            kinds = kinds[sources]
-            queue.push(kinds, positions[sources], prefixes.induce(commons, sources, kinds) if limit else 0)
+            kinds = kinds[sources].astype(np.int64)
+            queue.push(kinds, positions[sources], prefixes.induce(commons, sources, kinds) if limit else None)
 
 
 def suffix_array(data: np.ndarray, limit: int) -> Iterator[Tuples]:

@@ -89,21 +89,25 @@ def _pieces(strings: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     shared = matching(segments, homes, "anchor", spread_by=["key", "first"])
     in_order = F.sort_array(F.collect_set(F.struct("first", "last", "home", "anchor")))
     listed = shared.groupBy("key").agg(in_order.alias("segments"))
-    stretches = matching(strings, written(listed.select("key", _stretches("segments").alias("stretches"))), "key")
+    joined = written(listed.select("key", _stretches("segments", window).alias("stretches")))
     piece = F.substring("data", (F.col("first") + 1).cast("int"), (F.col("last") - F.col("first") + window).cast("int"))
     return (
-        stretches.select("key", "data", F.inline("stretches"))
+        matching(strings, joined, "key")
+        .select("key", "data", F.inline("stretches"))
         .select("key", F.col("first").alias("start"), "home", piece.alias("data"))
         .withColumn("digest", F.unhex(F.sha2("data", 256)))
     )
 
 
-def _stretches(segments: str) -> Column:
-    """Join neighbouring segments of one home. The laps of a periodic run stay apart, so that they can collapse."""
+def _stretches(segments: str, window: int) -> Column:
+    """Join the segments of one home whose bytes overlap. The laps of a periodic run stay apart, so that they collapse.
+
+    Windows that lie between two such segments have no shared anchor, so taking them along changes nothing.
+    """
 
     def apart(one: Column, following: Column) -> Column:
-        touching = (one["last"] + 1 == following["first"]) & (one["home"] == following["home"])
-        return ~(touching & (one["anchor"] != following["anchor"])).eqNullSafe(True)
+        overlapping = (one["last"] + window >= following["first"]) & (one["home"] == following["home"])
+        return ~(overlapping & (one["anchor"] != following["anchor"])).eqNullSafe(True)
 
     openers = F.filter(segments, lambda segment, at: apart(F.get(segments, at - 1), segment))
     closers = F.filter(segments, lambda segment, at: apart(segment, F.get(segments, at + 1)))
