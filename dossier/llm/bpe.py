@@ -1,8 +1,9 @@
 """Byte-level BPE encoding and decoding of a corpus, with a transducer lexicon of its frequent words.
 
-Spark counts the words of the corpus. The most frequent ones are merged once and compiled into a lexicon file, which every
-executor fetches and maps. Encoding then needs no shuffle: the distinct words of a slice walk the transducer together, and
-only those that it lacks are merged. The lexicon affects the speed alone; the ids are always those of exact BPE.
+Spark counts the words of the corpus. The most frequent ones are merged once and compiled into a lexicon file, which
+every executor fetches and maps. Encoding then needs no shuffle: the distinct words of a slice walk the transducer
+together, and only those that it lacks are merged. The lexicon affects the speed alone; the ids are always those of
+exact BPE.
 """
 
 from collections.abc import Iterator
@@ -33,7 +34,7 @@ _SLICE_BYTES = 1 << 22
 
 @dataclass(frozen=True)
 class Codec:
-    """Column functions between texts and ids. They agree with the ``tokenizers`` library when it adds no special tokens."""
+    """Column functions between texts and ids, as in the ``tokenizers`` library when it adds no special tokens."""
 
     vocabulary: Vocabulary
     shared_vocabulary: Broadcast

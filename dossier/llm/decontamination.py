@@ -71,12 +71,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     """For every row ``doc_id``, whether it is ``contaminated``, and ``n_items``, the benchmark items that it overlaps.
 
     For the closest of them, of equally close ones the smallest, there follow ``item_id``, the fewest ``substitutions``
-    in a window, and the ``first_token`` and ``last_token`` of the document that its windows cover, counted from 0. These
-    are null for a clean row. Where items read alike all around a seed, the smallest ``item_id`` stands for them. Null
-    and empty texts, on either side, overlap nothing. Repeated rows get the same answer.
+    in a window, and the ``first_token`` and ``last_token`` of the document that its windows cover, counted from 0.
+    These are null for a clean row. Where items read alike all around a seed, the smallest ``item_id`` stands for them.
+    Null and empty texts, on either side, overlap nothing. Repeated rows get the same answer.
     """
     closest = F.min(F.struct("substitutions", "item_id", "first_token", "last_token"))
-    per_row = _overlaps(docs, benchmark, rule).groupBy("key").agg(F.count("*").alias("n_items"), closest.alias("closest"))
+    overlaps = _overlaps(docs, benchmark, rule)
+    per_row = overlaps.groupBy("key").agg(F.count("*").alias("n_items"), closest.alias("closest"))
     keys = docs.select("doc_id", row_key().alias("key"))
     return keys.join(written(per_row).for_join(), "key", "left").select(
         "doc_id",
@@ -153,7 +154,8 @@ def _verified_windows(hits: DataFrame, rule: OverlapRule) -> DataFrame:
     alignment = F.array_join(F.zip_with("around", "expected", mark), "").alias("alignment")
     aligned = hits.select("key", "item_id", "position", "length", alignment)
     windows = aligned.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(rule.lead)))).withColumns(
-        {"start": F.col("position") - rule.lead + shift, "marks": F.substring("alignment", shift + 1, length.cast("int"))}
+        {"start": F.col("position") - rule.lead + shift, "marks": F.substr("alignment", shift + 1, length.cast("int"))}
     )
-    counted = windows.where(~marks.contains(_BEYOND)).withColumn("substitutions", F.length(F.replace(marks, F.lit(_SAME))))
+    substitutions = F.length(F.replace(marks, F.lit(_SAME)))
+    counted = windows.where(~marks.contains(_BEYOND)).withColumn("substitutions", substitutions)
     return counted.where(F.col("substitutions") <= F.when(length == rule.window, rule.substitutions).otherwise(0))

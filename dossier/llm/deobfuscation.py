@@ -46,8 +46,8 @@ REPETITION_COST = 2.0
 SPACING_COST = 0.2
 DIGIT_COST = math.log(10)
 
-# The model predicts a symbol from the three before it. The 32 symbols are a gap between words, a to z, a digit, and four
-# classes of other letters, so its table has a fixed size of 4 MB.
+# The model predicts a symbol from the three before it. The 32 symbols are a gap between words, a to z, a digit, and
+# four classes of other letters, so its table has a fixed size of 4 MB.
 ORDER = 4
 _BITS = 5
 _GAP, _DIGIT, _OTHER_LETTERS = 0, 27, 28
@@ -60,7 +60,7 @@ Reading = tuple[str, bytes, float]
 
 
 def fit_character_model(docs: DataFrame) -> np.ndarray:
-    """The cost of each symbol after each context, from all texts, with Witten-Bell smoothing. No text gives even costs."""
+    """The cost of each symbol after each context in all texts, smoothed as by Witten and Bell; even without texts."""
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(_CONTEXTS << _BITS, np.int64)
@@ -140,7 +140,8 @@ def readings(run: str) -> list[Reading]:
         found[""] = SPACING_COST + LOOKALIKE_COST * (character == "*")
     for letter in character if character.isalpha() else LOOKALIKES.get(character, ""):
         for count in range(1, min(len(run), 2) + 1):
-            found.setdefault(letter * count, LOOKALIKE_COST * (letter != character) + REPETITION_COST * (count < len(run)))
+            cost = LOOKALIKE_COST * (letter != character) + REPETITION_COST * (count < len(run))
+            found.setdefault(letter * count, cost)
     return [(text, _symbols(np.frombuffer(text.encode(), np.uint8)).tobytes(), cost) for text, cost in found.items()]
 
 
@@ -167,7 +168,7 @@ def _symbols(data: np.ndarray) -> np.ndarray:
 
 
 def _suspect_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Words with a sign or joiner among their letters or a letter three times in a row, and words spelled l i k e this."""
+    """Words with a sign or joiner among their letters or with a tripled letter, and words spelled l i k e this."""
     letter, sign = character_kinds(data) == LETTER, is_any_of(data, "".join(LOOKALIKES).encode())
     glyph = letter | sign
     after_glyph, before_glyph = shifted(glyph, -1), shifted(glyph, 1)

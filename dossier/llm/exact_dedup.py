@@ -39,7 +39,8 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """One row of every group of equal texts, with all its columns. A large group shrinks in the map tasks."""
     repeats = filter_of_repeats(written(docs.select(F.xxhash64(_squeezed()).alias("hash"))), F.col("hash"))
     suspects, singles = repeats.split(docs, F.xxhash64(_squeezed()))
-    ranked = suspects.select(F.struct("*").alias("doc"), _digest().alias("digest"), F.struct(*_preference()).alias("rank"))
+    rank = F.struct(*_preference())
+    ranked = suspects.select(F.struct("*").alias("doc"), _digest().alias("digest"), rank.alias("rank"))
     return ranked.groupBy("digest").agg(F.min_by("doc", "rank").alias("doc")).select("doc.*").union(singles)
 
 

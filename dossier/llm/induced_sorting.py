@@ -94,9 +94,9 @@ class DiskQueue:
 class _PrefixInducer:
     """Derives the common prefixes of the tuples that one sweep pushes.
 
-    Two neighbours of the same kind have one more in common than the suffixes that induced them, and those have in common
-    the minimum over all that was popped between them. Of earlier pops only those matter that have less in common than
-    all later ones, which are at most ``limit``.
+    Two neighbours of the same kind have one more in common than the suffixes that induced them, and those have in
+    common the minimum over all that was popped between them. Of earlier pops only those matter that have less in common
+    than all later ones, which are at most ``limit``.
     """
 
     def __init__(self, alphabet: int, text_size: int, limit: int):
@@ -157,7 +157,7 @@ class _Text:
         return self._induce(self.extended(self._sorted_valleys(limit), limit), limit)
 
     def extended(self, tuples: Iterable[Tuples], limit: int, on_symbols: bool = False) -> Iterator[Tuples]:
-        """Make lower bounds of the common prefixes exact. The first tuple is the closing suffix, and is left as it is."""
+        """Make lower bounds of the common prefixes exact. The first tuple is the closing suffix, and stays as it is."""
         last = self.size - 1
         for positions, commons in tuples:
             before = np.append(last, positions[:-1])

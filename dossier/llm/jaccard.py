@@ -42,7 +42,11 @@ _LINKS_PER_BATCH = 10_000
 
 
 def group_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """For every row ``doc_id``, ``n_shingles`` and ``component_id``: the smallest id that a chain of similar texts reaches."""
+    """For every row ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that a chain of links reaches.
+
+    A null or empty text has no shingles and is its own group. A row without an id gets a null ``component_id``.
+    Repeated rows each get the same answer.
+    """
     join = _Join.prepare(docs, similarity)
     components = join.components().select(F.col("node").alias("doc_id"), "target")
     return join.sketches.join(components.for_join(), "doc_id", "left").select(
@@ -99,13 +103,15 @@ class _Join:
         identity = ["hash", "second_hash", "size"]
         sets = self.sketches.where("size > 0 AND doc_id IS NOT NULL").select(F.col("doc_id").alias("node"), *identity)
         firsts = sets.groupBy(*identity).agg(F.min("node").alias("target"), F.count("*").alias("count"))
-        return lookup_join(sets, written(firsts.where("count > 1")), identity, "inner", ["node"]).select("node", "target")
+        repeated = written(firsts.where("count > 1"))
+        return lookup_join(sets, repeated, identity, "inner", spread_by=["node"]).select("node", "target")
 
     def components(self) -> Step:
         """Each document that isn't the first of its group as ``node``, with that first one as ``target``.
 
         Every block is first compared with itself. In a large cell of near copies that already connects nearly all
-        members, and those of its heaviest group need not meet again, so the work doesn't grow with the square of the cell.
+        members, and those of its heaviest group need not meet again, so the work doesn't grow with the square of the
+        cell.
         """
         own_block = F.xxhash64("cell", _block_among(F.col("blocks")))
         within = self.members.select("doc_id", own_block.alias("tile"), F.lit(0).alias("side"))
@@ -171,7 +177,8 @@ def _all_tiles(members: DataFrame, loose: Column, bound: Column, is_bound: Colum
     partners = F.sequence(F.lit(0), F.when(is_bound, loose).otherwise(loose + bound) - 1)
     meetings = members.select("cell", "doc_id", block.alias("block"), F.explode(partners).alias("partner"))
     tile = F.xxhash64("cell", F.least("block", "partner"), F.greatest("block", "partner"))
-    return meetings.select("doc_id", tile.alias("tile"), F.sign(F.col("block") - F.col("partner")).cast("int").alias("side"))
+    side = F.sign(F.col("block") - F.col("partner")).cast("int")
+    return meetings.select("doc_id", tile.alias("tile"), side.alias("side"))
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -185,7 +192,8 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return pa.StructArray.from_arrays([sets.sizes, *hashes, keys], ["size", "hash", "second_hash", "keys"])
 
     fields = "struct<size: bigint, hash: bigint, second_hash: bigint, keys: array<bigint>>"
-    return texts.select("doc_id", by_slices(F.col("text"), lambda: sketch, fields).alias("set")).select("doc_id", "set.*")
+    sketched = by_slices(F.col("text"), lambda: sketch, fields)
+    return texts.select("doc_id", sketched.alias("set")).select("doc_id", "set.*")
 
 
 def _common_shingles(texts: DataFrame, words: int) -> np.ndarray:

@@ -1,7 +1,7 @@
 """A minimal acyclic transducer from words to their token ids, stored as flat arrays that can be memory-mapped.
 
-Words share their prefixes as in a trie. Ids are emitted as early as they are certain, so that words with the same ending
-also have the same ids left to emit, and equal endings are then stored once (Mihov and Maurel, 2001).
+Words share their prefixes as in a trie. Ids are emitted as early as they are certain, so that words with the same
+ending also have the same ids left to emit, and equal endings are then stored once (Mihov and Maurel, 2001).
 """
 
 import mmap
@@ -34,7 +34,8 @@ class Lexicon(NamedTuple):
         sizes, walking = words.sizes, np.arange(words.height if len(self.arcs) else 0)
         states = np.repeat(self.arcs[-1:] // _LABELS, len(walking))
         paths, known = words.offsets + np.arange(words.height + 1), np.zeros(words.height, np.bool_)
-        labels, taken, depth = np.insert(words.values.astype(np.int32), words.offsets[1:], _END_OF_WORD), np.zeros(paths[-1], np.int64), 0
+        labels = np.insert(words.values.astype(np.int32), words.offsets[1:], _END_OF_WORD)
+        taken, depth = np.zeros(len(labels), np.int64), 0
         while len(walking):
             at = paths[walking] + depth
             wanted = states * _LABELS + labels[at]
@@ -64,7 +65,7 @@ def compile_lexicon(entries: Mapping[bytes, Sequence[int]]) -> bytes:
         return states.setdefault(arcs, len(states)), certain
 
     compile_state(sorted(entries), 0)
-    arcs = [(state * _LABELS + label, target, ids) for leaving, state in states.items() for label, target, ids in leaving]
+    arcs = [(state * _LABELS + label, *rest) for leaving, state in states.items() for label, *rest in leaving]
     keys, targets, outputs = zip(*arcs) if arcs else ((), (), ())
     ids = [token for output in outputs for token in output]
     return np.array([len(arcs), *keys, *targets, *offsets_of([*map(len, outputs)]).tolist(), *ids], "<i4").tobytes()

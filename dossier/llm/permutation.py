@@ -1,4 +1,4 @@
-"""A keyed pseudo-random permutation of ``0 .. size - 1`` that needs no table, so any task can evaluate any part of it."""
+"""A keyed pseudo-random permutation of ``0 .. size - 1``. It needs no table, so any task can evaluate any part."""
 
 import hashlib
 from typing import NamedTuple
@@ -11,8 +11,10 @@ ROUNDS = 8
 
 
 class Permutation(NamedTuple):
-    """A Feistel network permutes the numbers of an even count of bits. Where it leads beyond ``size`` it is applied again
-    (cycle-walking), which must come back into range and takes fewer than four steps on average.
+    """A Feistel network with cycle-walking.
+
+    The network permutes all numbers of an even count of bits. Where it leads beyond ``size`` it is applied again,
+    which must come back into range and takes fewer than four steps on average.
     """
 
     size: int

@@ -11,8 +11,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from dossier.llm.arrays import LETTER, NUMBER, OTHER, SPACE, Ragged, bytes_of, character_kinds, is_any_of
-from dossier.llm.arrays import pattern_hashes, runs, span_hashes, tally
+from dossier.llm.arrays import (
+    LETTER,
+    NUMBER,
+    OTHER,
+    SPACE,
+    Ragged,
+    bytes_of,
+    character_kinds,
+    is_any_of,
+    pattern_hashes,
+    runs,
+    span_hashes,
+    tally,
+)
 from dossier.llm.boosting import Boosting, Forest, fit_forest
 from dossier.llm.frames import by_slices, readable
 from dossier.llm.labels import known_labels, training_sample

@@ -57,7 +57,8 @@ def tokenizer_file(folder: str | None = None) -> str:
 
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     """A model of ``docs``, learned from the folder's labels outside the held-out fold."""
-    return fit_toxicity_model(docs, read_corpus_table(docs.sparkSession, data_dir, "labels").where(~TOXICITY_FOLD.holds()))
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+    return fit_toxicity_model(docs, labels.where(~TOXICITY_FOLD.holds()))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Turn messages that quote each other, as in mail and forums, into conversations for chat training.
 
 No thread ids or reply headers are needed. Each message is parsed into its own text and its levels of quotation, and all
-of these into passages, which are hashed without regard to case, punctuation and line wrapping. A quoted passage leads to
-the latest earlier message that has it as its own text. A message replies to the one that supplies most of its shallowest
-level that can be traced, so if the parent is missing from the archive, the nested quotes still lead to the grandparent.
+of these into passages, which are hashed without regard to case, punctuation and line wrapping. A quoted passage leads
+to the latest earlier message that has it as its own text. A message replies to the one that supplies most of its
+shallowest level that can be traced, so if the parent is missing from the archive, the nested quotes still lead to the
+grandparent.
 """
 
 import re
@@ -20,6 +21,9 @@ from dossier.operators.skew import measure, with_preceding
 
 MAX_MESSAGES_PER_ROW = 64
 
+# One turn in ChatML, from its role and its content.
+CHAT_TURN = "<|im_start|>%s\n%s<|im_end|>\n"
+
 # An original must supply this share of a level's characters; a greeting or a signature in common makes no reply.
 MIN_SHARE = 0.3
 
@@ -56,12 +60,12 @@ def parse_message(text: str) -> tuple[str, list[tuple[int, str]]]:
 def link_replies(messages: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """Place each row of ``message_id``, ``sent_at``, ``role`` and ``text`` in its conversation.
 
-    Returns ``message_id``, ``role``, the ``content`` without quotes, the ``parent_id`` that it replies to, its ``depth``
-    below the first message, and its ``turn``: by depth and then by time, so that a reply always follows its parent.
-    ``conversation`` is a number that is the same for all messages of one, within this result.
+    Returns ``message_id``, ``role``, the ``content`` without quotes, the ``parent_id`` that it replies to, its
+    ``depth`` below the first message, and its ``turn``: by depth and then by time, so that a reply always follows its
+    parent. ``conversation`` is a number that is the same for all messages of one, within this result.
 
-    Every row is one message, also a repeated one or one with null in any column. A null ``sent_at`` is earliest, and ties
-    go by id, role and text. A null text is empty. A message whose quotes can't be traced starts a conversation.
+    Every row is one message, also a repeated one or one with null in any column. A null ``sent_at`` is earliest, and
+    ties go by id, role and text. A null text is empty. A message whose quotes can't be traced starts a conversation.
     """
     in_order = messages.select("message_id", "sent_at", "role", readable().alias("text"))
     in_order = in_order.orderBy("sent_at", "message_id", "role", F.xxhash64("text"))
@@ -69,7 +73,11 @@ def link_replies(messages: DataFrame, min_share: float = MIN_SHARE) -> DataFrame
     parsed = in_order.select("message_id", "role", by_slices(F.col("text"), lambda: _parse_all, fields).alias("parsed"))
     hashed = F.transform(
         "parsed.passages",
-        lambda one: F.struct(one["level"].alias("level"), F.xxhash64(one["words"]).alias("passage"), F.length(one["words"]).alias("size")),
+        lambda passage: F.struct(
+            passage["level"].alias("level"),
+            F.xxhash64(passage["words"]).alias("passage"),
+            F.length(passage["words"]).alias("size"),
+        ),
     )
     number = F.monotonically_increasing_id().alias("node")
     numbered = written(parsed.select(number, "message_id", "role", "parsed.content", hashed.alias("passages"))).frame
@@ -77,21 +85,26 @@ def link_replies(messages: DataFrame, min_share: float = MIN_SHARE) -> DataFrame
     parents = written(_parents(numbered, min_share)).frame
     paths = follow_to_roots(parents.select("node", "target")).frame.withColumnRenamed("target", "root")
     tree = numbered.select("node").join(paths, "node", "left").join(parents.drop("target"), "node", "left")
-    tree = tree.select("node", "parent_id", F.coalesce("root", "node").alias("conversation"), F.zeroifnull("distance").alias("depth"))
+    conversation, depth = F.coalesce("root", "node"), F.zeroifnull("distance")
+    tree = tree.select("node", "parent_id", conversation.alias("conversation"), depth.alias("depth"))
     turns = with_total_before(written(tree).frame, "turn", F.lit(1), F.col("conversation"), ["depth", "node"])
-    return numbered.join(turns, "node").select("conversation", "turn", "depth", "message_id", "parent_id", "role", "content")
+    placed = numbered.join(turns, "node")
+    return placed.select("conversation", "turn", "depth", "message_id", "parent_id", "role", "content")
 
 
-def build_conversations(messages: DataFrame, max_messages: int = MAX_MESSAGES_PER_ROW, min_share: float = MIN_SHARE) -> DataFrame:
+def build_conversations(
+    messages: DataFrame, max_messages: int = MAX_MESSAGES_PER_ROW, min_share: float = MIN_SHARE
+) -> DataFrame:
     """The conversations of ``link_replies`` as lists of ``messages`` in reply order, and as ``chat`` text in ChatML.
 
-    A conversation with more than ``max_messages`` goes on in further rows, numbered by ``part``, whose messages still name
-    their parents. ``first_id`` is the id of a row's first message. In the chat text, a null role is ``user``.
+    A conversation with more than ``max_messages`` goes on in further rows, numbered by ``part``, whose messages still
+    name their parents. ``first_id`` is the id of a row's first message. In the chat text, a null role is ``user``.
     """
     message = F.struct("turn", "message_id", "parent_id", "role", "content")
-    parts = link_replies(messages, min_share).groupBy("conversation", F.floor(F.col("turn") / max_messages).alias("part"))
+    part = F.floor(F.col("turn") / max_messages)
+    parts = link_replies(messages, min_share).groupBy("conversation", part.alias("part"))
     turns = F.transform(
-        "messages", lambda one: F.format_string("<|im_start|>%s\n%s<|im_end|>\n", F.coalesce(one["role"], F.lit("user")), one["content"])
+        "messages", lambda one: F.format_string(CHAT_TURN, F.coalesce(one["role"], F.lit("user")), one["content"])
     )
     return parts.agg(F.sort_array(F.collect_list(message)).alias("messages")).select(
         F.col("messages")[0]["message_id"].alias("first_id"),
@@ -107,7 +120,7 @@ def _parse_all(texts: pa.Array) -> pa.Array:
 
 
 def _parents(numbered: DataFrame, min_share: float) -> DataFrame:
-    """Each reply as ``node``, with its parent as ``target`` and ``parent_id``. Of equally good originals the latest wins.
+    """Each reply as ``node``, with its parent as ``target`` and ``parent_id``. Of equally good ones the latest wins.
 
     Joining quotes to all messages with the same passage would be quadratic for a common one. Instead the uses of a
     passage are put in order of time, and each quote takes the nearest original before it.

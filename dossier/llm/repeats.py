@@ -1,13 +1,13 @@
 """Remove the passages that occur more than once in a corpus, using suffix arrays of shards.
 
-A *window* is a run of so many bytes of a text's UTF-8. A byte is removed if a window that covers it also starts anywhere
-else, in the same document or another; all occurrences go.
+A *window* is a run of so many bytes of a text's UTF-8. A byte is removed if a window that covers it also starts
+anywhere else, in the same document or another; all occurrences go.
 
 Suffixes are sorted shard by shard, so equal windows must meet in one shard:
 
 1. A window's *anchor* is the smallest hash among its shorter substrings. Equal windows have the same anchor, and so do
    most neighbouring ones, which form a *segment*. A segment whose anchor occurs once can't hold a repeat.
-2. Every other anchor gets a *home*. Rare anchors live with one of the blocks of text that hold them, so a copied passage
+2. Every other anchor gets a *home*. Rare anchors live with one of the blocks that hold them, so a copied passage
    travels in long pieces. A frequent anchor is its own home, so the many copies of its segments collapse into one.
 3. The pieces of each home go to the same shard, whose suffix array shows which windows repeat.
 
@@ -48,7 +48,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_BYTES, shard_
     texts = docs.select("doc_id", row_key().alias("row"), F.coalesce("text", F.lit("")).cast("binary").alias("data"))
     found = _repeated_windows(_blocks(texts, window), window, max(window // 3, 1), shard_bytes)
     covered = F.struct(
-        (F.col("key.offset") + F.col("first")).alias("start"), (F.col("key.offset") + F.col("last") + window).alias("end")
+        (F.col("key.offset") + F.col("first")).alias("start"),
+        (F.col("key.offset") + F.col("last") + window).alias("end"),
     )
     per_row = written(found.groupBy("key.row").agg(F.array_sort(F.collect_set(covered)).alias("covered")))
     cut = F.arrow_udf(_cut_out, "struct<removed: array<struct<start: bigint, end: bigint>>, kept: binary>")
@@ -64,7 +65,8 @@ def _blocks(texts: DataFrame, window: int) -> DataFrame:
     last_window = F.octet_length("data") - window
     offsets = F.when(last_window >= 0, F.sequence(F.lit(0), last_window, F.lit(BLOCK_WINDOWS)))
     block = F.substring("data", F.col("offset") + 1, BLOCK_WINDOWS + window - 1)
-    return texts.withColumn("offset", F.explode(offsets)).select(F.struct("row", "offset").alias("key"), block.alias("data"))
+    key = F.struct("row", "offset")
+    return texts.withColumn("offset", F.explode(offsets)).select(key.alias("key"), block.alias("data"))
 
 
 def _repeated_windows(strings: DataFrame, window: int, anchor_bytes: int, shard_bytes: int) -> DataFrame:
@@ -73,7 +75,8 @@ def _repeated_windows(strings: DataFrame, window: int, anchor_bytes: int, shard_
     distinct = written(pieces.frame.groupBy("home", "digest", "data").agg(F.count("*").alias("copies")))
     found = _repeats_in_pieces(distinct, window, anchor_bytes, shard_bytes)
     per_piece = written(found.groupBy("digest").agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
-    placed = lookup_join(pieces.frame.select("key", "start", "digest"), per_piece, ["digest"], "inner", ["key", "start"])
+    occurrences = pieces.frame.select("key", "start", "digest")
+    placed = lookup_join(occurrences, per_piece, ["digest"], "inner", spread_by=["key", "start"])
     ranges = placed.select("key", "start", F.inline("ranges"))
     return ranges.select("key", *((F.col("start") + F.col(end)).alias(end) for end in ("first", "last")))
 
@@ -121,18 +124,24 @@ def _repeats_in_pieces(distinct: Step, window: int, anchor_bytes: int, shard_byt
     The pieces of such homes are dealt out again by anchors nearly as long as the window, and if that isn't enough, by
     whole windows, which leaves one distinct piece per anchor.
     """
-    pieces, fair_share = distinct.frame, max(shard_bytes, distinct.size // task_count(distinct.frame))
-    if anchor_bytes < window and distinct.size > fair_share:
-        loads = pieces.groupBy("home").agg(F.sum(F.octet_length("data")).alias("load"))
-        # Fewer homes than there are tasks can exceed a task's share.
-        if crowded := [row.home for row in loads.where(F.col("load") > fair_share).collect()]:
-            crowd, others = pieces.where(F.col("home").isin(crowded)), pieces.where(~F.col("home").isin(crowded))
-            twice_at_most = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(2))))
-            strings = crowd.withColumn("copy", twice_at_most).select(F.struct("digest", "copy").alias("key"), "data")
-            longer = nearly_whole if (nearly_whole := window - window // 16) > anchor_bytes else window
-            found = _repeated_windows(strings, window, longer, shard_bytes).select("key.digest", "first", "last")
-            return found.distinct().unionByName(_sorted_in_shards(others, window, shard_bytes))
-    return _sorted_in_shards(pieces, window, shard_bytes)
+    pieces = distinct.frame
+    crowded = _crowded_homes(pieces, shard_bytes) if anchor_bytes < window and distinct.size > shard_bytes else []
+    found = _sorted_in_shards(pieces.where(~F.col("home").isin(crowded)), window, shard_bytes)
+    if not crowded:
+        return found
+    twice_at_most = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(2))))
+    crowd = pieces.where(F.col("home").isin(crowded)).withColumn("copy", twice_at_most)
+    strings = crowd.select(F.struct("digest", "copy").alias("key"), "data")
+    longer = nearly_whole if (nearly_whole := window - window // 16) > anchor_bytes else window
+    in_crowd = _repeated_windows(strings, window, longer, shard_bytes).where(F.col("key.copy") == 1)
+    return found.unionByName(in_crowd.select("key.digest", "first", "last"))
+
+
+def _crowded_homes(pieces: DataFrame, shard_bytes: int) -> list[int]:
+    """The homes that exceed both a shard and a task's share of the bytes. There are fewer of them than tasks."""
+    loads = pieces.groupBy("home").agg(F.sum(F.octet_length("data")).alias("load"))
+    fair_share = loads.agg(F.sum("load")).scalar() / task_count(pieces)
+    return [row.home for row in loads.where(F.col("load") > F.greatest(fair_share, F.lit(shard_bytes))).collect()]
 
 
 def _sorted_in_shards(pieces: DataFrame, window: int, shard_bytes: int) -> DataFrame:
@@ -145,7 +154,7 @@ def _sorted_in_shards(pieces: DataFrame, window: int, shard_bytes: int) -> DataF
 
 
 def _segments(batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The runs of windows with the same anchor. A run whose anchor comes round again is cut, so that it counts twice."""
+    """The runs of windows with one anchor. A run whose anchor comes round again is cut, so that it counts twice."""
     for part in sliced(batches, "data", _HASHED_BYTES):
         strings = bytes_of(part["data"])
         hashes = _substring_hashes(strings.values, anchor_bytes)
@@ -205,7 +214,7 @@ def _numbered_by_shard(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> I
 
 
 def _search_shard(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Suffixes that agree for a whole window are neighbours in the suffix array, but for those that leave their piece."""
+    """Suffixes that agree for a window are neighbours in the suffix array, but for those that leave their piece."""
     digests, sizes, copies = [], [], []
     with spill_file() as file:
         for batch in batches:
@@ -233,9 +242,8 @@ def _search_shard(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         borders = shard.offsets[slice(*np.searchsorted(shard.offsets, [block.start, block.stop]))]
         starts, ends = (at + block.start for at in runs(states[block] == _REPEATED, borders - block.start))
         rows = shard.row_at(starts)
-        yield pa.record_batch(
-            {"digest": digests.take(rows), "first": starts - shard.offsets[rows], "last": ends - 1 - shard.offsets[rows]}
-        )
+        first, last = starts - shard.offsets[rows], ends - 1 - shard.offsets[rows]
+        yield pa.record_batch({"digest": digests.take(rows), "first": first, "last": last})
 
 
 def _cut_out(texts: pa.Array, covered: pa.Array) -> pa.Array:

@@ -9,12 +9,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from dossier.llm.arrays import Ragged, bytes_of, is_any_of, mix, offsets_of, pattern_hashes, ranges, shifted, word_hashes
+from dossier.llm.arrays import (
+    Ragged,
+    bytes_of,
+    is_any_of,
+    mix,
+    offsets_of,
+    pattern_hashes,
+    ranges,
+    shifted,
+    word_hashes,
+)
 
 WORD_SEPARATORS = b" \t\n\v\f\r"
 
 BITMAP_BITS_PER_SHINGLE = 2
 
+_PARTS_PER_KEY = 2
+_WORTH_OF_A_RARE_SHINGLE = 16
+
 
 class Similarity(NamedTuple):
     """Two texts are similar if the Jaccard index of their shingles of ``words`` words is at least ``threshold``."""
@@ -24,7 +37,7 @@ class Similarity(NamedTuple):
 
     @property
     def ratio(self) -> tuple[int, int]:
-        """The threshold as the fraction that its digits spell, so that a pair that just meets it is never rounded away."""
+        """The threshold as the fraction that its digits spell, so that no pair that just meets it is rounded away."""
         return Fraction(str(self.threshold)).limit_denominator().as_integer_ratio()
 
     def smallest_partner(self, sizes):
@@ -65,28 +78,40 @@ def blocking_keys(sets: Ragged, is_common: np.ndarray, similarity: Similarity) -
     their parts by the same rule, one of the first ``d + 1`` is the same in both. Parts with many shingles that aren't
     ``is_common`` come first, so that texts which only share boilerplate rarely share a key.
     """
-    filled = np.flatnonzero(sets.sizes)
-    lowest, highest = (np.frexp(size)[1] for size in (similarity.smallest_partner(sets.sizes[filled]), sets.sizes[filled]))
-    owners, bands = np.repeat(filled, highest - lowest + 1), ranges(lowest, highest - lowest + 1)
+    owners, bands = _bands_of(sets.sizes, similarity)
     entries = sets.take(owners)
     largest_in_band = (1 << bands) + similarity.most_differences(1 << bands)
-    part_counts, key_counts = 2 * (similarity.most_differences(largest_in_band) + 1), similarity.most_differences(entries.sizes) + 1
-    first_parts = offsets_of(part_counts)
-
-    upper_halves = (entries.values >> 32).view(np.int64)
-    parts = (upper_halves * np.repeat(part_counts, entries.sizes) >> 32) + np.repeat(first_parts[:-1], entries.sizes)
-    contents = np.zeros(first_parts[-1], np.uint64)
-    np.add.at(contents, parts, entries.values)
-    worth = np.bincount(parts, np.where(is_common[(entries.values & (len(is_common) - 1)).view(np.int64)], 1, 16), len(contents))
-    standing = np.repeat(np.arange(len(owners)) << 8, part_counts) | (255 - np.minimum(worth, 255).astype(np.int64))
-    ranked = np.sort(standing << 32 | np.arange(len(contents)))
-    chosen = ranked[ranges(first_parts[:-1], key_counts)] & 0xFFFFFFFF
-
-    numbers = (chosen - np.repeat(first_parts[:-1], key_counts)).view(np.uint64)
-    keys = mix(contents[chosen] + numbers).view(np.int64) << 6 | np.repeat(bands, key_counts)
+    part_counts = _PARTS_PER_KEY * (similarity.most_differences(largest_in_band) + 1)
+    key_counts = similarity.most_differences(entries.sizes) + 1
+    parts, worth = _split_into_parts(entries, part_counts, is_common)
+
+    # One sort ranks the parts of all sets: by set, then by falling worth, then by position.
+    ranked = np.sort((parts.rows() << 8 | 255 - np.minimum(worth, 255)) << 32 | np.arange(len(worth)))
+    chosen = ranked[ranges(parts.offsets[:-1], key_counts)] & 0xFFFFFFFF
+    numbers = chosen - np.repeat(parts.offsets[:-1], key_counts)
+    keys = mix(parts.values[chosen] + numbers.view(np.uint64)).view(np.int64) << 6 | np.repeat(bands, key_counts)
     return Ragged(keys, offsets_of(key_counts)[np.searchsorted(owners, np.arange(sets.height + 1))])
 
 
+def _bands_of(sizes: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a non-empty set and a band: its own, and the lower ones in which it may have a partner."""
+    filled = np.flatnonzero(sizes)
+    _, lowest = np.frexp(similarity.smallest_partner(sizes[filled]))
+    _, highest = np.frexp(sizes[filled])
+    return np.repeat(filled, highest - lowest + 1), ranges(lowest, highest - lowest + 1)
+
+
+def _split_into_parts(sets: Ragged, part_counts: np.ndarray, is_common: np.ndarray) -> tuple[Ragged, np.ndarray]:
+    """Each set's parts as the sums of their shingles, and how well each part tells sets apart."""
+    offsets, upper_halves = offsets_of(part_counts), (sets.values >> 32).view(np.int64)
+    homes = np.repeat(offsets[:-1], sets.sizes) + (upper_halves * np.repeat(part_counts, sets.sizes) >> 32)
+    common = is_common[(sets.values & (len(is_common) - 1)).view(np.int64)]
+    sums, worth = np.zeros(offsets[-1], np.uint64), np.zeros(offsets[-1], np.int64)
+    np.add.at(sums, homes, sets.values)
+    np.add.at(worth, homes, np.where(common, 1, _WORTH_OF_A_RARE_SHINGLE))
+    return Ragged(sums, offsets), worth
+
+
 def similar_in_tile(
     sets: list[np.ndarray], sides: np.ndarray, similarity: Similarity, spanning: bool
 ) -> Iterator[tuple[int, int, float]]:
@@ -95,8 +120,8 @@ def similar_in_tile(
     Only sets whose ``sides`` add up to zero are compared. With ``spanning``, a pair is skipped if earlier pairs already
     connect it, which leaves the groups as they are and needs less than one pair per set.
 
-    Each set has a bitmap of its shingles' hashes. A bit that is on in only one of two bitmaps proves a shingle that is in
-    only one of the sets, so counting such bits bounds the overlap from above, and few pairs need to be intersected.
+    Each set has a bitmap of its shingles' hashes. A bit that is on in only one of two bitmaps proves a shingle that is
+    in only one of the sets, so counting such bits bounds the overlap from above, and few pairs need to be intersected.
     """
     part, whole = similarity.ratio
     sizes, bitmaps, groups = np.array([len(members) for members in sets]), _bitmaps(sets), np.arange(len(sets))

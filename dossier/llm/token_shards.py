@@ -1,16 +1,16 @@
 """Write a corpus as binary token sequences that already lie in training order.
 
-The documents are tokenized, each closed by an end token, strung together and cut into sequences of equal length. A keyed
-permutation gives every sequence its *slot*, and each shard holds a range of slots at a fixed stride. So a trainer reads
-the shards from front to back, and resumes at any slot with one seek. The bytes depend on the key and on the order of the
-rows, not on where Spark cuts them into partitions. Every token is shuffled once.
+The documents are tokenized, each closed by an end token, strung together and cut into sequences of equal length. A
+keyed permutation gives every sequence its *slot*, and each shard holds a range of slots at a fixed stride. So a trainer
+reads the shards from front to back, and resumes at any slot with one seek. The bytes depend on the key and on the order
+of the rows, not on where Spark cuts them into partitions. Every token is shuffled once.
 
     location/shards/shard=N/part-*   records of little-endian ids, each followed by one id of zero bytes
     location/documents/              Parquet: where each document's tokens lie in the unpermuted stream
     location/layout.json             written last, so that it marks the output as complete
 
-Spark's own text writer makes the shards, with the zero id as its line end. It commits files only from finished tasks, and
-reaches every file system that the session does.
+Spark's own text writer makes the shards, with the zero id as its line end. It commits files only from finished tasks,
+and reaches every file system that the session does.
 """
 
 import json
@@ -92,7 +92,7 @@ def write_token_shards(
     """
     spark, dtype = docs.sparkSession, "<u2" if codec.vocabulary.size <= 1 << 16 else "<u4"
     folder, end = Folder(spark, location), np.array(codec.vocabulary.special_ids[end_token.encode()], dtype).tobytes()
-    closed = F.concat(codec.encode_packed("text", dtype), F.lit(end))
+    closed = F.concat(codec.encode("text", packed_as=dtype), F.lit(end))
     stream, total = _strung_together(docs.select(F.col("doc_id").cast("bigint"), closed.alias("ids")), len(end))
     stream.select("doc_id", "first_token", "n_tokens").write.parquet(folder.location("documents"))
 
@@ -107,7 +107,7 @@ def write_token_shards(
 
 
 def read_sequences(spark: SparkSession, location: str, from_slot: int = 0) -> DataFrame:
-    """The stored sequences from a slot on: where each lies, its ``sequence_id`` in the stream, and its packed ``tokens``.
+    """The stored sequences from a slot on: where each lies, its ``sequence_id`` in the stream, and its ``tokens``.
 
     ``n_tokens`` doesn't count the filling of the stream's last sequence. Earlier shards aren't opened.
     """
@@ -121,7 +121,7 @@ def read_sequences(spark: SparkSession, location: str, from_slot: int = 0) -> Da
 
 
 def stream_sequences(uri: str, from_slot: int = 0) -> Iterator[np.ndarray]:
-    """The ids of each sequence in training order, for a trainer without Spark. Pass the number already read to resume."""
+    """The ids of each sequence in training order, for a trainer without Spark. To resume, pass the number read."""
     files, root = fs.FileSystem.from_uri(uri)
     with files.open_input_stream(f"{root}/layout.json") as stream:
         layout = Layout(**json.loads(stream.read()))
@@ -143,7 +143,8 @@ def _strung_together(tokenized: DataFrame, id_bytes: int) -> tuple[DataFrame, in
         for batch in batches:
             offsets = passed + bytes_of(batch["ids"]).offsets // id_bytes
             passed = offsets[-1]
-            yield batch.append_column("before", pa.array(offsets[:-1])).append_column("n_tokens", pa.array(np.diff(offsets)))
+            batch = batch.append_column("before", pa.array(offsets[:-1]))
+            yield batch.append_column("n_tokens", pa.array(np.diff(offsets)))
 
     counted = tokenized.mapInArrow(count_up, "doc_id bigint, ids binary, before bigint, n_tokens bigint")
     counted = written(counted.withColumn("task", F.spark_partition_id())).frame
@@ -174,14 +175,16 @@ def _fragments(batches: Iterator[pa.RecordBatch], layout: Layout, shards: range)
 def _records(stream: DataFrame, layout: Layout, shards: range, end: bytes) -> DataFrame:
     """The sequences of some shards, in order. Slots are evenly filled, so the ranges are known without sampling."""
     cut = partial(_fragments, layout=layout, shards=shards)
-    fragments = stream.select("first_token", "ids").mapInArrow(cut, "shard bigint, slot bigint, start bigint, ids binary")
+    columns = "shard bigint, slot bigint, start bigint, ids binary"
+    fragments = stream.select("first_token", "ids").mapInArrow(cut, columns)
     tasks = min(len(shards), task_count(stream))
     task = F.floor((F.col("shard") - shards.start) * tasks / len(shards)).cast("int")
     ranged = fragments.withColumn("task", task).repartitionById(tasks, "task")
     # Spark joins and writes strings as the bytes they are, whether or not they are UTF-8.
     pieces = F.sort_array(F.collect_list(F.struct("start", F.col("ids").cast("string").alias("ids"))))
     joined = ranged.groupBy("task", "shard", "slot").agg(F.array_join(pieces["ids"], "").alias("ids"))
-    filling = F.repeat(F.lit(end).cast("string"), (layout.sequence_length - F.octet_length("ids") / len(end)).cast("int"))
+    lacking = layout.sequence_length - F.octet_length("ids") / len(end)
+    filling = F.repeat(F.lit(end).cast("string"), lacking.cast("int"))
     return joined.sortWithinPartitions("shard", "slot").select("shard", F.concat("ids", filling).alias("record"))
 
 

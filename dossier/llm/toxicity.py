@@ -15,8 +15,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dossier.llm.arrays import GOLDEN, LETTER, LOW_BYTES, Ragged, bytes_of, character_kinds, eight_bytes, runs, sliced
-from dossier.llm.arrays import span_hashes
+from dossier.llm.arrays import (
+    GOLDEN,
+    LETTER,
+    LOW_BYTES,
+    Ragged,
+    bytes_of,
+    character_kinds,
+    eight_bytes,
+    runs,
+    sliced,
+    span_hashes,
+)
 from dossier.llm.deobfuscation import Restorer, fit_character_model
 from dossier.llm.frames import Kernel, by_slices, readable
 from dossier.llm.labels import known_labels, labelled_texts, probability, training_sample
@@ -55,7 +65,11 @@ class ToxicityModel:
         A null or empty text scores like any other without cues. A model that saw no label answers 0.5.
         """
         coefficients = self.coefficients
-        return _from_features(text, self.costs, self.cue_weights, lambda rows: pa.array(probability(rows @ coefficients)), "double")
+
+        def scores(features: np.ndarray) -> pa.Array:
+            return pa.array(probability(features @ coefficients))
+
+        return _from_features(text, self.costs, self.cue_weights, scores, "double")
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``score`` for every row."""
@@ -66,7 +80,9 @@ class ToxicityModel:
         return docs.where(self.toxicity("text") < threshold)
 
 
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_calibration_rows: int = MAX_CALIBRATION_ROWS) -> ToxicityModel:
+def fit_toxicity_model(
+    docs: DataFrame, labels: DataFrame, max_calibration_rows: int = MAX_CALIBRATION_ROWS
+) -> ToxicityModel:
     """Learn ``labels.toxic``.
 
     The character model is counted on all documents and the cues on all labelled ones, where repeated rows count each
@@ -76,11 +92,12 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_calibration_rows:
     costs = broadcast(fit_character_model(docs))
     cue_weights = broadcast(weigh_cues(_cue_counts(labelled_texts(docs, known), costs)))
     features = _from_features("text", costs, cue_weights, lambda rows: pa.array(rows.tolist()), "array<double>")
-    return ToxicityModel(costs, cue_weights, fit_logistic(*training_sample(docs, known, features, max_calibration_rows)))
+    sample = training_sample(docs, known, features, max_calibration_rows)
+    return ToxicityModel(costs, cue_weights, fit_logistic(*sample))
 
 
 def _cues(texts: pa.Array) -> tuple[Ragged, list[tuple[np.ndarray, np.ndarray]]]:
-    """The hashes of each text's words and, for whole words and each length of prefix, which words fall in which bucket."""
+    """The hashes of each text's words and, for whole words and each prefix length, which word falls in which bucket."""
     data = bytes_of(texts)
     starts, ends = runs(character_kinds(data.values) == LETTER, data.offsets)
     words = Ragged(span_hashes(data.values, starts, ends), np.searchsorted(starts, data.offsets))
@@ -110,7 +127,8 @@ def _cue_counts(examples: DataFrame, costs: Broadcast) -> np.ndarray:
         seen = np.flatnonzero(counts.any(axis=0))
         yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
-    partial = examples.select(readable().alias("text"), "label").mapInArrow(count, "bucket bigint, clean bigint, toxic bigint")
+    texts = examples.select(readable().alias("text"), "label")
+    partial = texts.mapInArrow(count, "bucket bigint, clean bigint, toxic bigint")
     summed = partial.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow()
     counts = np.zeros((2, 1 << BUCKET_BITS), np.int64)
     counts[:, summed["bucket"].to_numpy()] = summed["clean"].to_numpy(), summed["toxic"].to_numpy()
@@ -131,7 +149,7 @@ def weigh_cues(counts: np.ndarray) -> np.ndarray:
 
 
 def cue_features(texts: pa.Array, cue_weights: np.ndarray) -> np.ndarray:
-    """A constant, the log weight of the cues and the log length of each restored text. A word counts by its best cue."""
+    """A constant, the log weight of the cues and the log length of each restored text. A word has its best cue."""
     words, cues = _cues(texts)
     best = np.zeros(len(words.values), np.float32)
     for which, buckets in cues:

@@ -44,8 +44,8 @@ class Vocabulary(NamedTuple):
     def split(self, texts: Ragged) -> Ragged:
         """The words of all texts, one per row, over the same bytes.
 
-        A word is a special token, a contraction, or a run of letters, of numbers or of other signs with at most one blank
-        before it. Remaining white space forms words too, but leaves its last character to what follows.
+        A word is a special token, a contraction, or a run of letters, of numbers or of other signs with at most one
+        blank before it. Remaining white space forms words too, but leaves its last character to what follows.
         """
         data, borders, specials = texts.values, texts.offsets, self._special_spans(texts)
         kinds, is_border = character_kinds(data), np.zeros(len(data) + 3, np.bool_)
@@ -170,7 +170,8 @@ def parse_vocabulary(tokenizer_json: str) -> Vocabulary:
 
     byte_of, ids = _byte_alphabet(), model["vocab"]
     special_ids = {token["content"].encode(): token["id"] for token in added}
-    spellings = {number: bytes(map(byte_of.get, token)) for token, number in ids.items() if byte_of.keys() >= set(token)}
+    ordinary = {number: token for token, number in ids.items() if byte_of.keys() >= set(token)}
+    spellings = {number: bytes(map(byte_of.get, token)) for number, token in ordinary.items()}
     spellings |= {number: token for token, number in special_ids.items()}
     tokens = bytes_of(pa.array([spellings.get(number, b"") for number in range(max(spellings) + 1)]))
     merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]

@@ -16,8 +16,10 @@ from dossier.llm.lexicon import compile_lexicon, open_lexicon
 from dossier.llm.vocabulary import parse_vocabulary
 from tests.llm.corpus import ODD_ROWS, corpus, in_order, tuples
 
-PIECES = [*"'' \n\t\r\x1c\x85\xa0　́aZé東1½.!😀\0", "  ", *"s t re ve m ll d S the <|endoftext|> <| endoftext |>".split()]
-TEXTS = st.lists(st.one_of(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), st.text(), st.text("ant", min_size=20)))
+PIECES = [*"'' \n\t\r\x1c\x85\xa0\N{IDEOGRAPHIC SPACE}\N{COMBINING ACUTE ACCENT}aZé東1½.!😀\0", "  "]
+PIECES += "s t re ve m ll d S the <|endoftext|> <| endoftext |>".split()
+TRICKY_TEXTS = st.lists(st.sampled_from(PIECES), max_size=25).map("".join)
+TEXTS = st.lists(st.one_of(TRICKY_TEXTS, st.text(), st.text("ant", min_size=20)))
 
 
 @pytest.fixture(scope="module")

@@ -64,5 +64,6 @@ def test_held_out_answers_are_never_learned(spark, sample_dir, tmp_path, query,
     falsified = {"documents": {"lang": F.lit("xx")}, "labels": {name: 1 - F.col(name) for name in ("quality", "toxic")}}
     for table, columns in falsified.items():
         changes = {name: F.when(fold.holds(), wrong).otherwise(F.col(name)) for name, wrong in columns.items()}
-        queries.read_corpus_table(spark, sample_dir, table).withColumns(changes).write.parquet(f"{tmp_path}/{table}.parquet")
+        rows = queries.read_corpus_table(spark, sample_dir, table)
+        rows.withColumns(changes).write.parquet(f"{tmp_path}/{table}.parquet")
     assert tuples(query(spark, str(tmp_path))) == tuples(query(spark, sample_dir))

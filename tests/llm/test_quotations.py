@@ -8,7 +8,7 @@ COLUMNS = "message_id bigint, sent_at int, role string, text string"
 MAILBOX = [
     (1, 10, "user", "How do I prune a pear tree? It has grown far too tall.\n\nThanks."),
     (2, 11, "user", "Which glue holds on glass?\n\nThanks."),
-    (3, 20, "assistant", "On Monday, Kim wrote:\r\n> HOW do I prune\r\n> a pear tree?\r\n\r\nCut it back in late winter."),
+    (3, 20, "assistant", "Today, Kim wrote:\r\n> HOW do I prune\r\n> a pear tree?\r\n\r\nCut it back in late winter."),
     (4, 21, "assistant", "Try a clear epoxy.\n> Which glue holds on glass?\n>\n> Thanks."),
     (5, 30, "user", ">> How do I prune a pear tree?\n> Cut it back in late winter.\nBy how much?"),
     (6, 40, None, "> It has grown far too tall.\nMine too."),
@@ -61,7 +61,8 @@ def test_deep_and_wide_threads_with_a_common_line_are_cut_into_parts(spark, ever
 
     parents = {number: 0 if number >= 40 else number - 1 for number in range(1, 400)}
     rows = [(number, number, "user", f"> {said(parent)}\n{said(number)}") for number, parent in parents.items()]
-    parts = build_conversations(spark.createDataFrame([(0, 0, "user", said(0)), *rows], COLUMNS), 150).orderBy("part").collect()
+    mailbox = spark.createDataFrame([(0, 0, "user", said(0)), *rows], COLUMNS)
+    parts = build_conversations(mailbox, max_messages=150).orderBy("part").collect()
     assert [part.n_messages for part in parts] == [150, 150, 100]
     messages = [message for part in parts for message in part.messages]
     assert [message.message_id for message in messages] == [0, 1, *range(40, 400), *range(2, 40)]
