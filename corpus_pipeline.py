@@ -1,4 +1,4 @@
-"""Turn raw documents into token ids for training: drop toxic texts, copies, near copies and benchmark leaks, then encode.
+"""Turn raw documents into token ids: drop toxic texts, copies, near copies and benchmark leaks, and encode the rest.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder, which also holds the
 ``labels`` and the ``benchmark``. All but the last return the documents that stay, with their columns unchanged.
@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared checkpoint folder and read again."""
+    """Apply all stages to the folder's documents. Each result is written to the checkpoint folder and read again."""
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
         location = scratch_folder(spark, name)
