@@ -57,8 +57,8 @@ def index_matches(index: DataFrame, requests: DataFrame, stop_words: Collection[
         index = index.where(F.col("lexeme").isin(sorted({term.lexeme for term in terms.frame.collect()})))
     found = lookup_join(index, terms, ["field", "lexeme"], "inner", spread_by=[KEYS])
     # A key that the table holds several times is listed as often, so the lexemes must be told apart.
-    per_key = found.select("request_id", "needed", "lexeme", F.explode(KEYS).alias(KEY)).groupBy("request_id", KEY, "needed")
-    held = per_key.agg(F.count_distinct("lexeme").alias("count"))
+    listed = found.select("request_id", "needed", "lexeme", F.explode(KEYS).alias(KEY))
+    held = listed.groupBy("request_id", KEY, "needed").agg(F.count_distinct("lexeme").alias("count"))
     return held.where(F.col("count") == F.col("needed")).select("request_id", KEY)
 
 

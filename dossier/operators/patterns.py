@@ -75,7 +75,8 @@ def _joined_on_anchors(values: DataFrame, patterns: DataFrame) -> DataFrame:
     distinct, on = materialize(cells.drop(KEY).distinct()), ["kind", "anchor"]
     offered = distinct.frame.select("digest", "kind", F.explode(_offered_anchors("value")).alias("anchor"))
     required = materialize(patterns.withColumn("anchor", F.explode(_required_anchors("pattern"))))
-    held = materialize(lookup_join(offered, measure(required.frame.select(on).distinct()), on, "semi", ["digest"])).frame
+    wanted = measure(required.frame.select(on).distinct())
+    held = materialize(lookup_join(offered, wanted, on, "left_semi", ["digest"])).frame
 
     counted = lookup_join(required.frame, measure(held.groupBy(on).count()), on, "inner", ["request_id"])
     rarest = F.min_by("anchor", F.struct("count", "anchor")).alias("anchor")

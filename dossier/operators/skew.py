@@ -208,7 +208,11 @@ def numbered(rows: DataFrame, name: str, key: str, like: Measured) -> DataFrame:
     cuts = sorted(value for (value,) in sample)[:: len(sample) // spans + 1]
     bounds = F.lit(cuts).cast(ArrayType(rows.schema[key].dataType))
     halvings = F.lit([1 << power for power in range(len(cuts).bit_length(), -1, -1)])
-    span = F.aggregate(halvings, F.lit(0), lambda at, by: F.when(F.get(bounds, at + by) <= F.col(key), at + by).otherwise(at))
+
+    def advance(at: Column, by: Column) -> Column:
+        return F.when(F.get(bounds, at + by) <= F.col(key), at + by).otherwise(at)
+
+    span = F.aggregate(halvings, F.lit(0), advance)
     spanned, earlier = rows.withColumn("span", span), Window.orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
     starts = spanned.groupBy("span").count().select("span", F.zeroifnull(F.sum("count").over(earlier)).alias("before"))
     number = F.col("before") + F.row_number().over(Window.partitionBy("span").orderBy(key))

@@ -22,7 +22,9 @@ from dossier.sources.profiles import read_changes
 from dossier.sources.wide_table import FEED_WRITE, REJECTED_CHANGES, WRITTEN, WideTable
 
 EFFECTS = "effects"
-EFFECT_SCHEMA = f"{KEY} string, effect string, last_seq bigint, effective_changes bigint, full_name string, label string"
+EFFECT_SCHEMA = (
+    f"{KEY} string, effect string, last_seq bigint, effective_changes bigint, full_name string, label string"
+)
 
 
 def apply_backlog(spark: SparkSession, feed: str, target: str, stop_words: Collection[str]) -> DataFrame:

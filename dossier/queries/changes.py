@@ -49,7 +49,7 @@ def top_companies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Syncs the feed and compacts the wide table. Returns its rows, which are unchanged and all have a search vector."""
+    """Syncs the feed and compacts the wide table. Returns its rows, unchanged and all with a search vector."""
     target, stop_words = working_table(spark, data_dir), stop_words_of(spark, data_dir)
     sync.sync(spark, _feed(data_dir), target, stop_words)
     compact(spark, target, stop_words)

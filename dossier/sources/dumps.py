@@ -39,7 +39,7 @@ def _split_all(contents: pa.Array) -> pa.Array:
 
 
 def _elements(content: str) -> list[str] | None:
-    """The texts of an array's elements or of a lone value; None for anything else. Spark's parsers would rewrite them."""
+    """The texts of an array's elements or of a lone value, else None. Spark's own parsers would rewrite them."""
     # The values are only stepped over. Made integers, NaN and Infinity raise as all else does that isn't JSON.
     decoder = json.JSONDecoder(object_pairs_hook=len, parse_int=len, parse_float=len, parse_constant=int)
     mark, elements = _NEXT_MARK.match(content), []

@@ -103,5 +103,6 @@ def arrow_file_system(uri: str, hadoop_settings) -> tuple[fs.FileSystem, str]:
     if scheme not in ("s3", "s3a"):
         return fs.FileSystem.from_uri(uri)
     prefixes = "fs.s3a.", f"fs.s3a.bucket.{path.partition('/')[0]}."
-    given = ((option, hadoop_settings.get(prefix + name)) for prefix in prefixes for option, name in _S3_SETTINGS.items())
+    names = ((option, prefix + name) for prefix in prefixes for option, name in _S3_SETTINGS.items())
+    given = ((option, hadoop_settings.get(name)) for option, name in names)
     return fs.S3FileSystem(**{option: value for option, value in given if value}), unquote(path)

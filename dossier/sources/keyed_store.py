@@ -1,8 +1,8 @@
 """Published tables that are filtered by sets of keys without shuffling their own rows.
 
 A small set of keys is broadcast. For a large one the table must have been written in Spark's buckets, and then only the
-keys are shuffled. Spark knows buckets only for catalog tables, so a folder is entered in the catalog under a random name
-while a write or a read is set up. The entry is external, and dropping it leaves the files alone.
+keys are shuffled. Spark knows buckets only for catalog tables, so a folder is entered in the catalog under a random
+name while a write or a read is set up. The entry is external, and dropping it leaves the files alone.
 """
 
 import uuid
@@ -22,7 +22,7 @@ class KeyedStore(Store):
     """A store whose notes say, for a table in buckets, which folder that is and how many buckets it has."""
 
     def replace_in_buckets(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. Those of hot keys, null included, would fill a bucket and get a plain folder."""
+        """Make ``rows`` the whole table. Hot keys, null included, would fill a bucket and get a plain folder."""
         hot, part, count = hot_keys(rows, [KEY]), self.new_part(name), task_count(rows)
         writer = rows.where(~is_hot([KEY], hot)).repartition(count, KEY).write.bucketBy(count, KEY).sortBy(KEY)
         with _catalog_entry(self.spark) as entry:

@@ -28,8 +28,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_WHOLE_BYTES = 64 * 1024 * 1024
 BLOCK_BYTES = 8 * 1024 * 1024
 
-# No task can hold a longer stretch without a record end. If the file's quotes or brackets don't pair up, a stray one has
-# hidden the ends and the file is broken. Otherwise the job fails, so that a sound file is never refused for its size.
+# No task can hold a longer stretch without a record end. If the file's quotes or brackets don't pair up, a stray one
+# has hidden the ends and the file is broken. Otherwise the job fails, so that a sound file is never refused for its
+# size.
 MAX_PIECE_BYTES = 1024 * 1024 * 1024
 
 RECORDS_BEFORE = "records_before"

@@ -68,7 +68,7 @@ class WideTable(KeyedStore):
         self.publish()
 
     def rows(self, having: Measured | None = None) -> DataFrame:
-        """The current rows, or those ``having`` one of some keys. A bare base gives them no ``search_vector`` or null."""
+        """The current rows, or those ``having`` one of some keys. Those of a bare base have no ``search_vector``."""
         is_bare, layered = self.has(BARE_ROWS), self._layered_keys()
         base = self.read_keyed(BARE_ROWS if is_bare else ROWS, STORED, having, lacking=layered)
         if not layered:
@@ -179,6 +179,7 @@ def read_wide(spark: SparkSession, location: str, having: Measured | None = None
 def _newest(layers: DataFrame, keys_fit_broadcast: bool = False) -> DataFrame:
     """The rows of several layers that no later one replaces."""
     per_key = layers.groupBy(F.col(KEY).alias("repeated_key"))
-    repeated = per_key.agg(F.min("layer").alias("first"), F.max("layer").alias("last")).where("first < last").drop("first")
+    spans = per_key.agg(F.min("layer").alias("first"), F.max("layer").alias("last"))
+    repeated = spans.where(F.col("first") < F.col("last")).drop("first")
     is_replaced = (F.col(KEY) == F.col("repeated_key")) & (F.col("layer") < F.col("last"))
     return layers.join(F.broadcast(repeated) if keys_fit_broadcast else repeated, is_replaced, "left_anti")

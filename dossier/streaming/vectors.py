@@ -29,12 +29,15 @@ def sync_and_vectorize(
     """Keep the wide table, the queue and the vectors current, so that a changed profile has its latest row's vector.
 
     Each of the three steps recognises what it has already done, so a micro-batch can stop anywhere and be run again.
-    Returns per queued key its ``job_count``, its ``closed_jobs``, and the ``vector_seq`` and ``embedding`` stored for it.
+    Returns per queued key its ``job_count``, its ``closed_jobs``, and the ``vector_seq`` and ``embedding`` stored for
+    it.
     """
 
     def advance(batch: DataFrame, since: Column) -> None:
         session = batch.sparkSession
-        concurrently(session, lambda: sync_batch(batch, since, target, stop_words), lambda: queue_batch(batch, since, queue))
+        concurrently(
+            session, lambda: sync_batch(batch, since, target, stop_words), lambda: queue_batch(batch, since, queue)
+        )
         work_off_queue(session, JobQueue(session, queue).jobs(), target, destination, embed)
 
     follow_feed(spark, feed, destination, advance, pace)

@@ -194,13 +194,13 @@ def test_a_row_deleted_and_written_again_in_one_batch_dates_from_after_the_delet
     assert {key: row["created_at"] for key, row in by_key(rows).items()} == {"inserted": day(5), "only updated": day(6)}
 
 
-@pytest.mark.parametrize("batches, fold_share, is_large", [(1, 1000, False), (5, 1000, False), (3, 0, False), (3, 1000, True)])
-def test_all_columns_are_the_same_whatever_the_arrival_order(spark, tmp_path, monkeypatch, request, batches, fold_share, is_large):
+@pytest.mark.parametrize(("batches", "fold_share", "size"), [(1, 99, ""), (5, 99, ""), (3, 0, ""), (3, 99, "large")])
+def test_no_column_depends_on_arrival(spark, tmp_path, monkeypatch, request, batches, fold_share, size):
     monkeypatch.setattr(wide_table, "FOLD_SHARE", fold_share)
-    if is_large:
+    if size == "large":
         request.getfixturevalue("nothing_is_small")
     histories = [(is_stored, ops) for is_stored in (True, False) for ops in product(["UPDATE", "DELETE"], repeat=5)] * 4
-    stored = [{"original_id": str(key), "created_at": day(1)} for key, (is_stored, _) in enumerate(histories) if is_stored]
+    stored = [{"original_id": str(key), "created_at": day(1)} for key, history in enumerate(histories) if history[0]]
     expected, changes, chance = {row["original_id"]: row for row in stored}, [], random.Random(batches)
     for key, (_, ops) in enumerate(histories):
         for op in ops:
@@ -208,11 +208,13 @@ def test_all_columns_are_the_same_whatever_the_arrival_order(spark, tmp_path, mo
             changes.append(change | {"profile": f'{{"name": "{len(changes)}"}}', "label": None})
             created_at = expected.pop(str(key), {}).get("created_at", change["changed_at"])
             if op != "DELETE":
-                expected[str(key)] = model.flatten(changes[-1]) | {"created_at": created_at, "last_updated": change["changed_at"]}
+                times = {"created_at": created_at, "last_updated": change["changed_at"]}
+                expected[str(key)] = model.flatten(changes[-1]) | times
     deliveries = chance.sample(changes + changes[::9], len(changes) + len(changes[::9]))
     for number in range(batches):
         write_parquet(tmp_path / f"feed/{number}.parquet", "profile_changes", deliveries[number::batches])
-    maintenance.adopt(spark, write_parquet(tmp_path / "stored.parquet", "profiles_flat", stored), str(tmp_path / "wide"))
+    start = write_parquet(tmp_path / "stored.parquet", "profiles_flat", stored)
+    maintenance.adopt(spark, start, str(tmp_path / "wide"))
     rows = sync.sync(spark, str(tmp_path / "feed"), str(tmp_path / "wide"), STOP_WORDS, FILE_BY_FILE)
     assert_same_rows(dicts(rows.select(*WIDE_COLUMNS)), only(expected.values(), *WIDE_COLUMNS))
 
