@@ -45,8 +45,8 @@ def dicts(frame):
 def run_sql(sql, folder):
     """The column names, their types as Spark spells them, and the rows of a DuckDB query over a data folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.read_parquet(table_location(folder, table)).create_view(table)
+        for table in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         result = connection.sql(sql)
         types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return result.columns, types, [dict(zip(result.columns, row)) for row in result.fetchall()]
