@@ -1,14 +1,14 @@
 """Byte-level BPE encoding and decoding of a corpus, with a transducer lexicon of its frequent words.
 
 Spark counts the words of the corpus. The most frequent ones are merged once and compiled into a lexicon file, which
-every executor fetches and maps. Encoding then needs no shuffle: the distinct words of a slice walk the transducer
+every executor fetches and maps. Encoding then needs no shuffle: the distinct words of a batch walk the transducer
 together, and only those that it lacks are merged. The lexicon affects the speed alone; the ids are always those of
 exact BPE.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,8 +18,8 @@ from pyspark import Broadcast, SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dossier.llm.arrays import Ragged, bytes_of, items_of, sliced
-from dossier.llm.frames import Kernel, by_slices, most_frequent, readable
+from dossier.llm.arrays import Ragged, bytes_of, items_of, sliced, slices
+from dossier.llm.frames import by_slices, most_frequent, readable
 from dossier.llm.lexicon import Lexicon, compile_lexicon, open_lexicon
 from dossier.llm.vocabulary import Vocabulary, parse_vocabulary
 from dossier.session import scratch_folder
@@ -28,9 +28,6 @@ from dossier.sources.folders import Folder
 MAX_LEXICON_WORDS = 200_000
 LONGEST_LEXICON_WORD = 48
 
-# Each distinct word of a slice is encoded once, so larger slices than usual pay off.
-_SLICE_BYTES = 1 << 22
-
 
 @dataclass(frozen=True)
 class Codec:
@@ -60,22 +57,24 @@ class Codec:
 
         return by_slices(F.coalesce(ids, F.array()), lambda: spell, "string")
 
+    def encoder(self) -> Callable[[pa.Array], Iterator[Ragged]]:
+        """``encode_texts`` with this vocabulary and lexicon, to be sent to tasks."""
+        shared, name = self.shared_vocabulary, self.lexicon_name
+        return lambda texts: encode_texts(texts, Vocabulary(*shared.value), open_lexicon(SparkFiles.get(name)))
+
     def _coded(self, text: Column | str, packed_as: str | None, decoding: bool) -> Column:
         if packed_as and self.vocabulary.size - 1 > np.iinfo(packed_as).max:
             raise ValueError(f"{self.vocabulary.size} ids don't fit the type {packed_as}.")
-        shared, name = self.shared_vocabulary, self.lexicon_name
-
-        def code(texts: pa.Array, vocabulary: Vocabulary, lexicon: Lexicon) -> pa.Array:
-            ids = encode_texts(texts, vocabulary, lexicon)
-            stored = Ragged(ids.values.astype(packed_as), ids.offsets).to_binary() if packed_as else ids.to_lists()
-            decoded = vocabulary.spell(ids) if decoding else pa.nulls(len(texts), pa.string())
-            return pa.StructArray.from_arrays([stored, ids.sizes, decoded], ["ids", "n_tokens", "decoded"])
+        encode, shared = self.encoder(), self.shared_vocabulary
 
-        def prepare() -> Kernel:
-            return partial(code, vocabulary=Vocabulary(*shared.value), lexicon=open_lexicon(SparkFiles.get(name)))
+        def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in chain.from_iterable(map(encode, batches)):
+                stored = Ragged(ids.values.astype(packed_as), ids.offsets).to_binary() if packed_as else ids.to_lists()
+                decoded = Vocabulary(*shared.value).spell(ids) if decoding else pa.nulls(ids.height, pa.string())
+                yield pa.StructArray.from_arrays([stored, ids.sizes, decoded], ["ids", "n_tokens", "decoded"])
 
         fields = f"struct<ids: {'binary' if packed_as else 'array<int>'}, n_tokens: bigint, decoded: string>"
-        return by_slices(readable(text), prepare, fields, _SLICE_BYTES)
+        return F.arrow_udf(code, fields)(readable(text))
 
 
 def load_codec(
@@ -100,19 +99,27 @@ def encode_documents(docs: DataFrame, codec: Codec, packed_as: str | None = None
     return docs.select("doc_id", codec.round_trip("text", packed_as).alias("coded")).select("doc_id", "coded.*")
 
 
-def encode_texts(texts: pa.Array, vocabulary: Vocabulary, lexicon: Lexicon) -> Ragged:
-    """The ids of each text."""
-    data = bytes_of(texts)
-    words = vocabulary.split(data)
-    numbered = words.to_binary().dictionary_encode()
-    distinct = bytes_of(numbered.dictionary)
-    known = lexicon.look_up(distinct)
-    unseen = np.flatnonzero(known.sizes == 0)
-    spellings = pa.concat_arrays([known.to_binary(), vocabulary.merge(distinct.take(unseen)).to_binary()])
-    rows = np.arange(distinct.height)
-    rows[unseen] = distinct.height + np.arange(len(unseen))
-    ids = bytes_of(spellings.take(rows).take(numbered.indices))
-    return Ragged(ids.values.view(np.int32), ids.offsets[np.searchsorted(words.offsets, data.offsets)] // 4)
+def encode_texts(texts: pa.Array, vocabulary: Vocabulary, lexicon: Lexicon) -> Iterator[Ragged]:
+    """The ids of a batch of texts, slice by slice. Each distinct word of the whole batch is encoded once."""
+    words, first_words = [], []
+    for data in (bytes_of(texts[part]) for part in slices(texts)):
+        split = vocabulary.split(data)
+        words.append(split.to_binary())
+        first_words.append(np.searchsorted(split.offsets, data.offsets))
+    numbered = pa.chunked_array(words, pa.binary()).dictionary_encode().combine_chunks()
+    distinct, numbers = numbered.dictionary, numbered.indices
+    parts = [_encode_words(bytes_of(distinct[part]), vocabulary, lexicon) for part in slices(distinct)]
+    packed_ids = pa.chunked_array(parts, pa.binary()).combine_chunks()
+    for firsts in first_words:
+        ids, numbers = bytes_of(packed_ids.take(numbers[: firsts[-1]])), numbers[firsts[-1] :]
+        yield Ragged(ids.values.view(np.int32), ids.offsets[firsts] // 4)
+
+
+def _encode_words(words: Ragged, vocabulary: Vocabulary, lexicon: Lexicon) -> pa.Array:
+    known = lexicon.look_up(words)
+    unseen, rows = np.flatnonzero(known.sizes == 0), np.arange(words.height)
+    rows[unseen] = words.height + np.arange(len(unseen))
+    return pa.concat_arrays([known.to_binary(), vocabulary.merge(words.take(unseen)).to_binary()]).take(rows)
 
 
 def _frequent_words(docs: DataFrame, shared_vocabulary: Broadcast, limit: int) -> pa.Array:

@@ -6,13 +6,14 @@ ending also have the same ids left to emit, and equal endings are then stored on
 
 import mmap
 from collections.abc import Mapping, Sequence
-from itertools import groupby
+from itertools import accumulate, chain, groupby
 from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
 
 from dossier.llm.arrays import Ragged, offsets_of
+from dossier.llm.hash_table import build_table, find_slots
 
 # Every word is closed by an arc with this label, which no byte has.
 _END_OF_WORD = 256
@@ -20,32 +21,29 @@ _LABELS = 257
 
 
 class Lexicon(NamedTuple):
-    """``arcs`` holds ``state * 257 + label`` in ascending order; beside it lie each arc's target and the ids it emits.
-
-    States are numbered after their successors, so the last one is the start.
-    """
+    """``arcs`` is a hash table of ``state * 257 + label``. Beside it lie each arc's target and the ids that it emits."""
 
+    start: int
     arcs: np.ndarray
     targets: np.ndarray
     outputs: Ragged
 
     def look_up(self, words: Ragged) -> Ragged:
         """The ids of each word, or none if the lexicon lacks it. All words walk together, one byte per step."""
-        sizes, walking = words.sizes, np.arange(words.height if len(self.arcs) else 0)
-        states = np.repeat(self.arcs[-1:] // _LABELS, len(walking))
-        paths, known = words.offsets + np.arange(words.height + 1), np.zeros(words.height, np.bool_)
-        labels = np.insert(words.values.astype(np.int32), words.offsets[1:], _END_OF_WORD)
-        taken, depth = np.zeros(len(labels), np.int64), 0
-        while len(walking):
-            at = paths[walking] + depth
-            wanted = states * _LABELS + labels[at]
-            arcs = np.minimum(self.arcs.searchsorted(wanted), len(self.arcs) - 1)
-            taken[at], exists, ended = arcs, self.arcs[arcs] == wanted, sizes[walking] == depth
-            known[walking[exists & ended]] = True
-            walking, states, depth = walking[exists & ~ended], self.targets[arcs[exists & ~ended]], depth + 1
-        accepted = Ragged(taken[np.repeat(known, sizes + 1)], offsets_of((sizes + 1) * known))
-        emitted = self.outputs.take(accepted.values)
-        return Ragged(emitted.values, emitted.offsets[accepted.offsets])
+        labels = np.insert(words.values.astype(np.int16), words.offsets[1:], _END_OF_WORD)
+        paths = Ragged(np.full(len(labels), -1), words.offsets + np.arange(words.height + 1))
+        at, states = paths.offsets[:-1], np.full(words.height, self.start)
+        while len(at):
+            read = labels[at]
+            wanted = states * _LABELS + read
+            arcs = find_slots(self.arcs, wanted)
+            exists = self.arcs[arcs] == wanted
+            paths.values[at] = np.where(exists, arcs, -1)
+            (walking,) = (exists & (read != _END_OF_WORD)).nonzero()
+            at, states = at[walking] + 1, self.targets[arcs[walking]].astype(np.int64)
+        is_known = paths.values[paths.offsets[1:] - 1] >= 0
+        emitted = self.outputs.take(paths.values[np.repeat(is_known, paths.sizes)])
+        return Ragged(emitted.values, emitted.offsets[offsets_of(paths.sizes * is_known)])
 
 
 def compile_lexicon(entries: Mapping[bytes, Sequence[int]]) -> bytes:
@@ -64,17 +62,18 @@ def compile_lexicon(entries: Mapping[bytes, Sequence[int]]) -> bytes:
         arcs = tuple(sorted((label, target, ids[len(certain) if depth else 0 :]) for label, target, ids in leaving))
         return states.setdefault(arcs, len(states)), certain
 
-    compile_state(sorted(entries), 0)
-    arcs = [(state * _LABELS + label, *rest) for leaving, state in states.items() for label, *rest in leaving]
-    keys, targets, outputs = zip(*arcs) if arcs else ((), (), ())
-    ids = [token for output in outputs for token in output]
-    return np.array([len(arcs), *keys, *targets, *offsets_of([*map(len, outputs)]).tolist(), *ids], "<i4").tobytes()
+    start, _ = compile_state(sorted(entries), 0)
+    arcs = {state * _LABELS + label: rest for leaving, state in states.items() for label, *rest in leaving}
+    table = build_table(arcs)
+    targets, outputs = zip(*(arcs.get(key, (0, ())) for key in table))
+    offsets = accumulate(map(len, outputs), initial=0)
+    return np.fromiter(chain([start, len(table)], table, targets, offsets, *outputs), "<i4").tobytes()
 
 
 def open_lexicon(path: str) -> Lexicon:
     """Map a compiled lexicon read-only, so that all processes of a machine share one copy."""
     with open(path, "rb") as file:
         numbers = np.frombuffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ), "<i4")
-    count = int(numbers[0])
-    arcs, targets, offsets, ids = np.split(numbers[1:], [count, 2 * count, 3 * count + 1])
-    return Lexicon(arcs, targets, Ragged(ids, offsets))
+    start, slots = numbers[:2].tolist()
+    arcs, targets, offsets, ids = np.split(numbers[2:], [slots, 2 * slots, 3 * slots + 1])
+    return Lexicon(start, arcs, targets, Ragged(ids, offsets))

@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from dossier.llm.arrays import GOLDEN, SPACE, Ragged, bytes_of, character_kinds, offsets_of, ranges, shifted
+from dossier.llm.arrays import SPACE, Ragged, bytes_of, character_kinds, offsets_of, ranges, shifted
+from dossier.llm.hash_table import FREE, build_table, find_slots
 
 # What the byte-level pre-tokenizer joins to an apostrophe.
 CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
@@ -17,15 +18,13 @@ CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 # Words up to this length are merged together, one step at a time; a longer one is merged alone, with a heap.
 SHORT_WORD_BYTES = 24
 
-_FREE = -1
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
 
 class Vocabulary(NamedTuple):
     """Tokens and merges as arrays. ``merged`` holds the id that the merge of each rank gives.
 
-    ``pairs`` is a hash table of ``left << 32 | right`` with linear probing, and ``ranks`` lies beside it. A free slot
-    has a rank beyond all merges.
+    ``pairs`` is a hash table of ``left << 32 | right`` with ``ranks`` beside it. A free slot ranks beyond all merges.
     """
 
     token_bytes: np.ndarray
@@ -89,7 +88,7 @@ class Vocabulary(NamedTuple):
                 ids[words.offsets[row] : words.offsets[row + 1]] = [special_id] + [-1] * (len(token) - 1)
                 ordinary[row] = False
         if len(long := np.flatnonzero(ordinary & (words.sizes > SHORT_WORD_BYTES))):
-            rank_of = dict(zip(*(column[self.pairs != _FREE].tolist() for column in (self.pairs, self.ranks))))
+            rank_of = dict(zip(*(column[self.pairs != FREE].tolist() for column in (self.pairs, self.ranks))))
             for row in long:
                 self._merge_alone(ids[words.offsets[row] : words.offsets[row + 1]], rank_of)
         short = ordinary & (words.sizes <= SHORT_WORD_BYTES) & (words.sizes > 1)
@@ -97,13 +96,7 @@ class Vocabulary(NamedTuple):
         return Ragged(ids.astype(np.int32), words.offsets).keep(ids >= 0)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pairs = left << 32 | right
-        slots = _first_slots(pairs, len(self.pairs))
-        probing = np.flatnonzero(self.pairs[slots] != pairs)
-        while len(probing := probing[self.pairs[slots[probing]] != _FREE]):
-            slots[probing] -= 1
-            probing = probing[self.pairs[slots[probing]] != pairs[probing]]
-        return self.ranks[slots]
+        return self.ranks[find_slots(self.pairs, left << 32 | right)]
 
     def _merge_together(self, ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
         """Merge in place, one pair of every word per step. An id that was merged into its left neighbour becomes -1."""
@@ -178,22 +171,9 @@ def parse_vocabulary(tokenizer_json: str) -> Vocabulary:
     rank_of = {ids[left] << 32 | ids[right]: rank for rank, (left, right) in enumerate(merges)}
     byte_ids = np.array([ids[character] for character in sorted(byte_of, key=byte_of.get)])
     merged = np.array([ids[left + right] for left, right in merges], np.int64)
-    return Vocabulary(*tokens, byte_ids, *_rank_table(rank_of, len(merges)), merged, special_ids)
-
-
-def _rank_table(rank_of: dict[int, int], never: int) -> tuple[np.ndarray, np.ndarray]:
-    size = 4 << len(rank_of).bit_length()
-    pairs, ranks = np.full(size, _FREE), np.full(size, never)
-    for slot, (pair, rank) in zip(_first_slots(np.array([*rank_of], np.int64), size).tolist(), rank_of.items()):
-        while pairs[slot] != _FREE:
-            slot -= 1
-        pairs[slot], ranks[slot] = pair, rank
-    return pairs, ranks
-
-
-def _first_slots(pairs: np.ndarray, size: int) -> np.ndarray:
-    """Probing goes downwards from here, so that negative indexes wrap it around."""
-    return (pairs.view(np.uint64) * GOLDEN >> (65 - size.bit_length())).view(np.int64)
+    pairs = build_table(rank_of)
+    ranks = [rank_of.get(pair, len(merges)) for pair in pairs]
+    return Vocabulary(*tokens, byte_ids, np.array(pairs), np.array(ranks), merged, special_ids)
 
 
 def _byte_alphabet() -> dict[str, int]:

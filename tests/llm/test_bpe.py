@@ -12,6 +12,7 @@ from pyspark import SparkFiles
 from dossier.llm import queries
 from dossier.llm.arrays import bytes_of, items_of
 from dossier.llm.bpe import encode_documents, encode_texts, load_codec
+from dossier.llm.hash_table import FREE
 from dossier.llm.lexicon import compile_lexicon, open_lexicon
 from dossier.llm.vocabulary import parse_vocabulary
 from tests.llm.corpus import ODD_ROWS, corpus, in_order, tuples
@@ -42,9 +43,10 @@ def lexicon_of(tmp_path_factory):
 def test_ids_are_those_of_the_tokenizers_library(tokenizer, vocabulary, lexicon_of, texts):
     some_words = vocabulary.split(bytes_of(pa.array(texts[::2], pa.string())))
     entries = zip(some_words.to_binary().to_pylist(), vocabulary.merge(some_words).to_lists().to_pylist())
-    ids = encode_texts(pa.array(texts, pa.string()), vocabulary, lexicon_of(dict(entries)))
-    assert ids.to_lists().to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert vocabulary.spell(ids).to_pylist() == texts
+    parts = list(encode_texts(pa.array(texts, pa.string()), vocabulary, lexicon_of(dict(entries))))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids for part in parts for ids in part.to_lists().to_pylist()] == expected
+    assert [text for part in parts for text in vocabulary.spell(part).to_pylist()] == texts
 
 
 def test_every_character_splits_as_in_the_tokenizers_library(tokenizer, vocabulary):
@@ -74,7 +76,7 @@ def test_the_transducer_maps_its_words_and_no_others(lexicon_of, entries, others
 def test_equal_endings_are_stored_once(lexicon_of):
     stems, endings = {b"walk": 1, b"talk": 2, b"jump": 3}, {b"ed": 7, b"ing": 8}
     lexicon = lexicon_of({stem + ending: [stems[stem], endings[ending]] for stem in stems for ending in endings})
-    assert len(lexicon.arcs) == len("w" "t" "alk" "jump" "ed" "ing") + 1
+    assert np.count_nonzero(lexicon.arcs != FREE) == len("".join(["w", "t", "alk", "jump", "ed", "ing"])) + 1
 
 
 def test_odd_rows(spark, tokenizer):
