@@ -1,9 +1,10 @@
 """Joins, windows and rankings that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.ml.feature import Bucketizer
@@ -25,6 +26,8 @@ _SAMPLED_PER_HOT_KEY = 20
 _SAMPLED_PER_SPAN = 100
 _TASKS_PER_SPLIT = 8
 
+_removals: ContextVar[list[Callable[[], None]]] = ContextVar("removals")
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -58,27 +61,33 @@ def measure(frame: DataFrame) -> Measured:
     return Measured(frame, *frame.agg(*_size_measures(frame)).first())
 
 
-def materialize(frame: DataFrame, flag: str | None = None, location: str | None = None) -> Measured:
+def materialize(frame: DataFrame, flag: str | None = None) -> Measured:
     """Write a frame to the shared checkpoint folder, which cuts its lineage, and count it on the way.
 
     ``flag`` names a boolean column whose true values are counted too.
     """
     spark, observed = frame.sparkSession, Observation()
-    location = location or scratch_folder(spark, "step")
+    folder = Folder(spark, scratch_root(spark))
+    location = folder.fresh("step")
+    _removals.get([]).append(partial(folder.discard, location))
     flagged = [F.count_if(flag).alias("flagged")] if flag else []
     frame.observe(observed, *_size_measures(frame), *flagged).write.parquet(location, compression="zstd")
     return Measured(spark.read.schema(frame.schema).parquet(location), **observed.get)
 
 
 @contextmanager
-def temporary(frame: DataFrame, flag: str | None = None) -> Iterator[Measured]:
-    """Materialize a frame for the writes inside the block, and delete it afterwards, as a stream has to."""
-    folder = Folder(frame.sparkSession, scratch_root(frame.sparkSession))
-    location = folder.fresh("step")
+def removing_steps(but_the_last: bool = False) -> Iterator[None]:
+    """Afterwards, delete what this thread materialized inside the block. The last step may stay, as its result."""
+    outer, removals = _removals.get([]), []
+    token = _removals.set(removals)
     try:
-        yield materialize(frame, flag, location)
+        yield
+        if but_the_last:
+            outer.append(removals.pop())
     finally:
-        folder.discard(location)
+        _removals.reset(token)
+        for remove in removals:
+            remove()
 
 
 def _size_measures(frame: DataFrame) -> list[Column]:

@@ -1,7 +1,6 @@
 """Merge changes into the wide table: a micro-batch of the stream, or a whole backlog at once."""
 
 from collections.abc import Collection
-from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from dossier.operators.changes import change_events, change_tallies, first_seq,
 from dossier.operators.flatten import flatten
 from dossier.operators.screening import screen
 from dossier.operators.search import with_search_vectors
-from dossier.operators.skew import Measured, lookup_join, own_split, temporary
+from dossier.operators.skew import Measured, lookup_join, materialize, own_split, removing_steps
 from dossier.plans.followers import publish_write
 from dossier.plans.maintenance import write_layer
 from dossier.schema import KEY
@@ -48,8 +47,8 @@ def merge_changes(table: WideTable, changes: DataFrame, since: Column, stop_word
     The changes are read and screened once. Those without effect go to the quarantine and the others, without their
     documents, to the table's history, which decides what becomes of each key. Only a key's last change becomes a row.
     """
-    with ExitStack() as steps:
-        screened = steps.enter_context(temporary(screen(changes).drop(DOCUMENT))).frame
+    with removing_steps():
+        screened = materialize(screen(changes).drop(DOCUMENT)).frame
         effective, earlier = screened.where(is_effective()), table.history().where(F.col("seq") >= since)
         quarantine = table.read(REJECTED_CHANGES, "seq bigint")
         rejected = not_recorded(screened.where(~is_effective()).distinct(), quarantine, since)
@@ -58,11 +57,11 @@ def merge_changes(table: WideTable, changes: DataFrame, since: Column, stop_word
             lambda: table.remember(not_recorded(change_events(effective), earlier, since)),
             lambda: table.append(REJECTED_CHANGES, rejected),
         )
-        tallies = steps.enter_context(temporary(change_tallies(new, earlier)))
+        tallies = materialize(change_tallies(new, earlier))
         if not tallies.rows:
             return False
         outcomes = settled(tallies, new.unionByName(earlier), table.rows(having=tallies.select(KEY)))
-        outcomes = steps.enter_context(temporary(outcomes, flag="is_redated"))
+        outcomes = materialize(outcomes, flag="is_redated")
         rows = with_search_vectors(_winning_rows(effective, outcomes), stop_words)
         if outcomes.flagged:
             rows = rows.unionByName(_redated_rows(table, outcomes, stop_words), allowMissingColumns=True)

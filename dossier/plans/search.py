@@ -8,7 +8,7 @@ from dossier import schema
 from dossier.operators.index import answers, full_text_requests, index_matches
 from dossier.operators.patterns import pattern_matches, pattern_requests
 from dossier.operators.search import Words, search_documents, search_index
-from dossier.operators.skew import measure
+from dossier.operators.skew import measure, removing_steps
 from dossier.plans.followers import INDEXES, attach
 from dossier.sources.inputs import read_input
 from dossier.sources.search_index import SearchIndex
@@ -45,14 +45,16 @@ def run_text_searches(
 ) -> DataFrame:
     """Answer the full-text requests from the index. Publishes all matching keys and returns a row per request."""
     saved = full_text_requests(read_input(spark, requests, schema.SEARCH_REQUESTS))
-    matches = index_matches(SearchIndex.existing(spark, index).lists(), saved, stop_words)
-    return answers(saved, _publish(spark, results, matches))
+    with removing_steps():
+        matches = index_matches(SearchIndex.existing(spark, index).lists(), saved, stop_words)
+        return answers(saved, _publish(spark, results, matches))
 
 
 def run_pattern_searches(spark: SparkSession, requests: str, target: str, results: str) -> DataFrame:
     """Answer the wildcard requests from the wide table. Publishes all matching keys and returns a row per request."""
     saved = pattern_requests(read_input(spark, requests, schema.SEARCH_REQUESTS))
-    return answers(saved, _publish(spark, results, pattern_matches(read_wide(spark, target), saved)))
+    with removing_steps():
+        return answers(saved, _publish(spark, results, pattern_matches(read_wide(spark, target), saved)))
 
 
 def _publish(spark: SparkSession, results: str, matches: DataFrame) -> DataFrame:

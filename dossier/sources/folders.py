@@ -82,7 +82,7 @@ class Folder:
 
     def fresh(self, prefix: str) -> str:
         """Make up the location of a new subfolder to write into."""
-        location = self.location(f"{prefix}-{uuid.uuid4().hex[:12]}")
+        location = self.location(f"{prefix}-{uuid.uuid4().hex}")
         self._made_here.add(location)
         return location
 

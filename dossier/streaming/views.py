@@ -12,7 +12,7 @@ from dossier.operators.changes import effective_changes, net_changes
 from dossier.operators.flatten import flatten
 from dossier.operators.index import FIELDS, posting_lists
 from dossier.operators.rankings import COMPANY_LIMIT, leaders, value_counts
-from dossier.operators.skew import Measured, temporary
+from dossier.operators.skew import Measured, materialize, removing_steps
 from dossier.schema import KEY
 from dossier.session import cached, concurrently
 from dossier.sources.keyed_store import KeyedStore
@@ -67,15 +67,18 @@ def rank_companies(
     def update(batch: DataFrame, _since: Column) -> None:
         store = KeyedStore(batch.sparkSession, destination)
         net = net_changes(flatten(effective_changes(batch)), carry=["current_company"])
-        with temporary(net.select(KEY, "current_company", "last_seq")) as moves:
+        with removing_steps():
+            moves = materialize(net.select(KEY, "current_company", "last_seq"))
             earlier, starting_staff = (_staff_of(store, name, moves.select(KEY)) for name in (MOVES, STARTING_STAFF))
-            count(store, _headcount_shifts(moves.frame, earlier, starting_staff), moves.frame)
-
-    def count(store: Store, shifts: DataFrame, moves: DataFrame) -> None:
-        per_company = store.read(HEADCOUNTS, HEADCOUNT_SCHEMA).unionByName(shifts).groupBy("current_company")
-        counts = per_company.agg(F.sum("employee_count").alias("employee_count")).where(F.col("employee_count") > 0)
-        writes = lambda: store.replace(HEADCOUNTS, counts), lambda: store.append(MOVES, moves, merge=_latest_moves)
-        publish(store, concurrently(store.spark, *writes)[0])
+            shifts = _headcount_shifts(moves.frame, earlier, starting_staff)
+            per_company = store.read(HEADCOUNTS, HEADCOUNT_SCHEMA).unionByName(shifts).groupBy("current_company")
+            counts = per_company.agg(F.sum("employee_count").alias("employee_count")).where("employee_count > 0")
+            written, _ = concurrently(
+                store.spark,
+                lambda: store.replace(HEADCOUNTS, counts),
+                lambda: store.append(MOVES, moves.frame, merge=_latest_moves),
+            )
+        publish(store, written)
 
     first = Store(spark, destination)
     if not first.version:

@@ -2,8 +2,10 @@
 
 import pytest
 
+from dossier.operators.skew import materialize, removing_steps
 from dossier.session import scratch_folder
 from dossier.sources import store
+from dossier.sources.folders import Folder
 from dossier.sources.store import Store
 
 
@@ -60,3 +62,15 @@ def test_an_unknown_table_is_named(spark, tmp_path):
 def test_scratch_folders_are_fresh_and_shared(spark):
     first, second = scratch_folder(spark, "step"), scratch_folder(spark, "step")
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_block_removes_its_own_steps_but_for_its_result(spark):
+    def exist(*steps):
+        return [Folder(spark, files[0]).exists() for files in steps]
+
+    before = materialize(spark.range(1)).frame.inputFiles()
+    with removing_steps():
+        with removing_steps(but_the_last=True):
+            first, result = (materialize(spark.range(1)).frame.inputFiles() for _ in range(2))
+        assert exist(before, first, result) == [True, False, True]
+    assert exist(before, result) == [True, False]
