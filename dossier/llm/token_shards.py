@@ -24,18 +24,18 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dossier.llm.arrays import SLICE_BYTES, Ragged, bytes_of, offsets_of, ranges, sliced
+from dossier.llm.arrays import Ragged, bytes_of, offsets_of, ranges, sliced
 from dossier.llm.bpe import Codec
-from dossier.llm.frames import freeing_shuffles, written
+from dossier.llm.frames import freeing_shuffles, readable, written
 from dossier.llm.permutation import Permutation
-from dossier.operators.skew import task_count
+from dossier.operators.skew import removing_steps, task_count
 from dossier.sources.folders import Folder
 from dossier.sources.inputs import empty_frame
 
 END_TOKEN = "<|endoftext|>"
 
 # The shards are written in so many rounds, each of which needs room on the executors' disks for only its share.
-WAVES = 4
+WAVES = 3
 
 _SEQUENCES = "slot bigint, sequence_id bigint, shard bigint, byte_offset bigint, n_tokens bigint, tokens binary"
 
@@ -90,18 +90,16 @@ def write_token_shards(
     A null or empty text gives just the end token, and a long one runs on over many sequences. Repeated rows are written
     each time, and so are rows without an id. An empty table gives a layout without shards.
     """
-    spark, dtype = docs.sparkSession, "<u2" if codec.vocabulary.size <= 1 << 16 else "<u4"
-    folder, end = Folder(spark, location), np.array(codec.vocabulary.special_ids[end_token.encode()], dtype).tobytes()
-    closed = F.concat(codec.encode("text", packed_as=dtype), F.lit(end))
-    stream, total = _strung_together(docs.select(F.col("doc_id").cast("bigint"), closed.alias("ids")), len(end))
-    stream.select("doc_id", "first_token", "n_tokens").write.parquet(folder.location("documents"))
-
-    layout = Layout(total, sequence_length, sequences_per_shard, dtype, key)
-    for wave in filter(len, np.array_split(np.arange(layout.n_shards), WAVES)):
-        records = _records(stream, layout, range(wave[0], wave[-1] + 1), end)
-        writer = records.write.mode("append").partitionBy("shard").options(maxRecordsPerFile=0)
-        with freeing_shuffles(spark):
-            writer.text(folder.location("shards"), compression="none", lineSep="\0" * len(end))
+    folder, dtype = Folder(docs.sparkSession, location), "<u2" if codec.vocabulary.size <= 1 << 16 else "<u4"
+    end = np.array(codec.vocabulary.special_ids[end_token.encode()], dtype)
+    with removing_steps(), freeing_shuffles(docs.sparkSession):
+        stream, total = _strung_together(docs, codec, end)
+        stream.select("doc_id", "first_token", "n_tokens").write.parquet(folder.location("documents"))
+        layout = Layout(total, sequence_length, sequences_per_shard, dtype, key)
+        for wave in filter(len, np.array_split(np.arange(layout.n_shards), WAVES)):
+            records = _records(stream, layout, range(wave[0], wave[-1] + 1), end.tobytes())
+            writer = records.write.mode("append").partitionBy("shard").options(maxRecordsPerFile=0)
+            writer.text(folder.location("shards"), compression="none", lineSep="\0" * layout.id_bytes)
     folder.write_once("layout.json", json.dumps(layout._asdict()))
     return layout
 
@@ -116,8 +114,22 @@ def read_sequences(spark: SparkSession, location: str, from_slot: int = 0) -> Da
     if from_slot >= layout.n_sequences:
         return empty_frame(spark, _SEQUENCES)
     files = spark.read.format("binaryFile").load(folder.location("shards"))
-    files = files.where(F.col("shard") >= from_slot // layout.sequences_per_shard).select("shard", "content")
-    return files.mapInArrow(partial(_sequences, layout=layout), _SEQUENCES).where(F.col("slot") >= from_slot)
+    files = files.where(F.col("shard") >= from_slot // layout.sequences_per_shard)
+    records = files.withColumn("byte_offset", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(layout.stride))))
+    shard, offset, length = F.col("shard").cast("bigint"), F.col("byte_offset"), layout.sequence_length
+    slotted = records.select(
+        (shard * layout.sequences_per_shard + F.floor(offset / layout.stride)).alias("slot"),
+        shard,
+        offset,
+        F.substring("content", (offset + 1).cast("int"), length * layout.id_bytes).alias("tokens"),
+    ).where(F.col("slot") >= from_slot)
+
+    def sequence_ids(slots: pa.Array) -> pa.Array:
+        return pa.array(layout.order.invert(slots.to_numpy()))
+
+    numbered = slotted.withColumn("sequence_id", F.arrow_udf(sequence_ids, "bigint")("slot"))
+    n_tokens = F.least(layout.n_tokens - F.col("sequence_id") * length, F.lit(length))
+    return numbered.select("slot", "sequence_id", "shard", "byte_offset", n_tokens.alias("n_tokens"), "tokens")
 
 
 def stream_sequences(uri: str, from_slot: int = 0) -> Iterator[np.ndarray]:
@@ -135,22 +147,29 @@ def stream_sequences(uri: str, from_slot: int = 0) -> Iterator[np.ndarray]:
                 yield np.frombuffer(record, layout.dtype, layout.sequence_length)
 
 
-def _strung_together(tokenized: DataFrame, id_bytes: int) -> tuple[DataFrame, int]:
-    """The documents with their ``first_token`` in the stream, and its length. One number per task is collected."""
+def _strung_together(docs: DataFrame, codec: Codec, end: np.ndarray) -> tuple[DataFrame, int]:
+    """The documents' packed ``ids`` with their ``first_token`` in the stream, and the length of the stream.
+
+    Each task counts up its own tokens, so one number per task is all that is collected.
+    """
+    encode = codec.encoder()
 
-    def count_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passed = 0
         for batch in batches:
-            offsets = passed + bytes_of(batch["ids"]).offsets // id_bytes
-            passed = offsets[-1]
-            batch = batch.append_column("before", pa.array(offsets[:-1]))
-            yield batch.append_column("n_tokens", pa.array(np.diff(offsets)))
-
-    counted = tokenized.mapInArrow(count_up, "doc_id bigint, ids binary, before bigint, n_tokens bigint")
+            doc_ids = batch["doc_id"]
+            for ids in encode(batch["text"]):
+                closed = Ragged(np.insert(ids.values.astype(end.dtype), ids.offsets[1:], end), offsets_of(ids.sizes + 1))
+                columns = doc_ids[: ids.height], closed.to_binary(), passed + closed.offsets[:-1], closed.sizes
+                yield pa.record_batch(list(columns), ["doc_id", "ids", "before", "n_tokens"])
+                doc_ids, passed = doc_ids[ids.height :], passed + len(closed.values)
+
+    texts = docs.select(F.col("doc_id").cast("bigint"), readable().alias("text"))
+    counted = texts.mapInArrow(tokenize, "doc_id bigint, ids binary, before bigint, n_tokens bigint")
     counted = written(counted.withColumn("task", F.spark_partition_id())).frame
     totals = counted.groupBy("task").agg(F.sum("n_tokens").alias("total")).toArrow().sort_by("task")
     starts = offsets_of(totals["total"].to_numpy())
-    openings = tokenized.sparkSession.createDataFrame(pa.table({"task": totals["task"], "opening": starts[:-1]}))
+    openings = docs.sparkSession.createDataFrame(pa.table({"task": totals["task"], "opening": starts[:-1]}))
     stream = counted.join(F.broadcast(openings), "task").withColumn("first_token", F.col("opening") + F.col("before"))
     return stream, int(starts[-1])
 
@@ -158,7 +177,7 @@ def _strung_together(tokenized: DataFrame, id_bytes: int) -> tuple[DataFrame, in
 def _fragments(batches: Iterator[pa.RecordBatch], layout: Layout, shards: range) -> Iterator[pa.RecordBatch]:
     """Cut documents where sequences end, and address the fragments that belong in the given shards to their slots."""
     length = layout.sequence_length
-    for part in sliced(batches, "ids", 8 * SLICE_BYTES):
+    for part in sliced(batches, "ids"):
         packed, firsts = bytes_of(part["ids"]), part["first_token"].to_numpy()
         ends = firsts + packed.sizes // layout.id_bytes
         counts = (ends - 1) // length - firsts // length + 1
@@ -186,22 +205,3 @@ def _records(stream: DataFrame, layout: Layout, shards: range, end: bytes) -> Da
     lacking = layout.sequence_length - F.octet_length("ids") / len(end)
     filling = F.repeat(F.lit(end).cast("string"), lacking.cast("int"))
     return joined.sortWithinPartitions("shard", "slot").select("shard", F.concat("ids", filling).alias("record"))
-
-
-def _sequences(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
-    length = layout.sequence_length
-    for batch in batches:
-        for shard, content in zip(batch["shard"].to_pylist(), bytes_of(batch["content"]).split()):
-            ids = content.reshape(-1, layout.stride)[:, : length * layout.id_bytes]
-            records = np.arange(len(ids))
-            slots = shard * layout.sequences_per_shard + records
-            sequences = layout.order.invert(slots)
-            columns = {
-                "slot": slots,
-                "sequence_id": sequences,
-                "shard": np.full(len(slots), shard),
-                "byte_offset": records * layout.stride,
-                "n_tokens": np.minimum(layout.n_tokens - sequences * length, length),
-                "tokens": Ragged(ids.ravel(), np.arange(len(ids) + 1) * ids.shape[1]).to_binary(),
-            }
-            yield pa.record_batch(columns)
