@@ -1,12 +1,8 @@
 """An exact self-join on the Jaccard index of word shingles, in size-banded tiles.
 
-Comparing all documents of a size band would be quadratic, so a band is first narrowed without losing any pair:
-
-1. Documents with the same set are represented by their smallest ``doc_id``.
-2. Similar sets share a blocking key. The sets that hold a key join the *cell* of the first of them, so that a group of
-   near copies meets in a few cells rather than once per key.
-3. A cell is cut into blocks of bounded weight, and a *tile* compares one block with itself or with another, by bitmap
-   signatures and then by exact intersection.
+Comparing all documents of a size band would be quadratic, so the bands are first narrowed to cells, which loses no
+pair. A cell is cut into blocks of bounded weight, and a *tile* compares one block with itself or with another: sizes
+rule pairs out first, then the bit counts of bitmap signatures, and the rest are intersected exactly.
 
 No cell, key or number of partners is capped. Texts without words are similar to nothing, and so are rows without a
 ``doc_id``. Rows with the same ``doc_id`` are one document: they share their links, and stay or go together.
@@ -22,20 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dossier.llm.arrays import mix, sliced, tally
-from dossier.llm.frames import Step, by_slices, matching, most_frequent, readable, without, written
-from dossier.llm.shingles import Similarity, blocking_keys, shingle_sets, similar_in_tile
+from dossier.llm.arrays import sliced
+from dossier.llm.cells import SET_IDENTITY, Cells, blocks_for, form_cells, sketch_sets, weight
+from dossier.llm.frames import Step, matching, readable, without, written
+from dossier.llm.shingles import Similarity, shingle_sets, similar_in_tile
 from dossier.operators.graph import connected_components
-from dossier.operators.skew import lookup_join, task_count
-
-# A block holds about this many shingles, where every document counts for some more than it has.
-BLOCK_WEIGHT = 500_000
-WEIGHT_PER_DOCUMENT = 64
-
-# Which shingles count as common decides which keys are used, and never which pairs are found.
-MAX_COMMON_SHINGLES = 100_000
-_COMMON_TABLE_SIZE = 1 << 21
-_COMMON_IN_BATCH = 4
+from dossier.operators.skew import lookup_join, removing_steps, task_count
 
 _LINKS = pa.schema({"node": pa.int64(), "target": pa.int64(), "jaccard": pa.float64()})
 _LINKS_PER_BATCH = 10_000
@@ -47,16 +35,18 @@ def group_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     A null or empty text has no shingles and is its own group. A row without an id gets a null ``component_id``.
     Repeated rows each get the same answer.
     """
-    join = _Join.prepare(docs, similarity)
-    components = join.components().select(F.col("node").alias("doc_id"), "target")
-    return join.sketches.join(components.for_join(), "doc_id", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("target", "doc_id").alias("component_id")
-    )
+    with removing_steps(but_the_last=True):
+        join = _Join.prepare(docs, similarity)
+        components = join.components().select(F.col("node").alias("doc_id"), "target")
+        rows = join.sketches.join(components.for_join(), "doc_id", "left").withColumnRenamed("size", "n_shingles")
+        return written(rows.select("doc_id", "n_shingles", F.coalesce("target", "doc_id").alias("component_id"))).frame
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the smallest id of every group of ``group_near_copies``, with all its columns."""
-    return without(docs, F.col("doc_id").cast("bigint"), _Join.prepare(docs, similarity).components().select("node"))
+    with removing_steps(but_the_last=True):
+        copies = written(_Join.prepare(docs, similarity).components().frame.select("node"))
+    return without(docs, F.col("doc_id").cast("bigint"), copies)
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -65,70 +55,66 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     A set goes by the smallest id that has it. Each further document with that set has one row, which pairs it with that
     id at 1.0. The result grows with the square of a group of near copies, which ``group_near_copies`` avoids.
     """
-    join = _Join.prepare(docs, similarity)
-    tiles = _all_tiles(join.members, loose=F.col("blocks"), bound=F.lit(0), is_bound=F.lit(False))
-    links = join.compare(tiles, spanning=False).unionByName(join.copies().withColumn("jaccard", F.lit(1.0)))
-    ends = F.greatest("node", "target").alias("doc_id"), F.least("node", "target").alias("other_id")
-    return links.where(F.col("node") != F.col("target")).select(*ends, "jaccard").distinct()
+    with removing_steps(but_the_last=True):
+        join = _Join.prepare(docs, similarity)
+        tiles = _all_tiles(join.cells.members, loose=F.col("blocks"), bound=F.lit(0), is_bound=F.lit(False))
+        links = join.compare(tiles, spanning=False).unionByName(join.copies().withColumn("jaccard", F.lit(1.0)))
+        ends = F.greatest("node", "target").alias("doc_id"), F.least("node", "target").alias("other_id")
+        return written(links.where(F.col("node") != F.col("target")).select(*ends, "jaccard").distinct()).frame
 
 
 @dataclass(frozen=True)
 class _Join:
-    """The texts, a sketch of each, and the ``members`` of the cells, each with its cell's number of ``blocks``."""
+    """The texts, a sketch of each, and their cells."""
 
     texts: DataFrame
     similarity: Similarity
     sketches: DataFrame
-    members: DataFrame
-    has_large_cells: bool
+    cells: Cells
 
     @classmethod
     def prepare(cls, docs: DataFrame, similarity: Similarity) -> "_Join":
         if similarity.words < 1 or not 0 < similarity.threshold <= 1:
             raise ValueError("A shingle needs at least one word, and the threshold must be above 0 and at most 1.")
         texts = docs.select(F.col("doc_id").cast("bigint"), readable().alias("text"))
-        sketches = written(_sketches(texts, similarity)).frame
-        keys = sketches.where(F.isnotnull("doc_id")).withColumn("key", F.explode("keys")).drop("keys")
-        holders = keys.groupBy("key").agg(F.min("hash").alias("first"), F.max("hash").alias("last"))
-        cell = F.xxhash64("first", F.col("key").bitwiseAND(63))
-        shared = written(holders.where(F.col("first") != F.col("last")).select("key", cell.alias("cell")))
-        sets = matching(keys, shared, "key", spread_by=["doc_id"]).groupBy("cell", "hash", "second_hash", "size")
-        members = written(sets.agg(F.min("doc_id").alias("doc_id")).select("cell", "doc_id", "size")).frame
-        large = written(members.groupBy("cell").agg(_blocks_for(F.sum(_weight())).alias("blocks")).where("blocks > 1"))
-        members = lookup_join(members, large, ["cell"], "left", spread_by=["doc_id"]).fillna({"blocks": 1})
-        return cls(texts, similarity, sketches, members, large.rows > 0)
+        sketches = sketch_sets(texts, similarity)
+        return cls(texts, similarity, sketches, form_cells(texts, sketches, similarity))
 
     def copies(self) -> DataFrame:
         """A link from every document whose set is repeated to the smallest id with that set."""
-        identity = ["hash", "second_hash", "size"]
-        sets = self.sketches.where("size > 0 AND doc_id IS NOT NULL").select(F.col("doc_id").alias("node"), *identity)
-        firsts = sets.groupBy(*identity).agg(F.min("node").alias("target"), F.count("*").alias("count"))
+        sets = self.sketches.where("size > 0 AND doc_id IS NOT NULL").withColumnRenamed("doc_id", "node")
+        firsts = sets.groupBy(*SET_IDENTITY).agg(F.min("node").alias("target"), F.count("*").alias("count"))
         repeated = written(firsts.where("count > 1"))
-        return lookup_join(sets, repeated, identity, "inner", spread_by=["node"]).select("node", "target")
+        return lookup_join(sets, repeated, SET_IDENTITY, "inner", spread_by=["node"]).select("node", "target")
 
     def components(self) -> Step:
         """Each document that isn't the first of its group as ``node``, with that first one as ``target``.
 
-        Every block is first compared with itself. In a large cell of near copies that already connects nearly all
-        members, and those of its heaviest group need not meet again, so the work doesn't grow with the square of the
-        cell.
+        Every block is first compared with itself and with its cell's hub. In a large cell of near copies that connects
+        nearly all. Those of its heaviest group then need not meet again, so only the others meet further blocks.
         """
-        own_block = F.xxhash64("cell", _block_among(F.col("blocks")))
-        within = self.members.select("doc_id", own_block.alias("tile"), F.lit(0).alias("side"))
-        found = _connected(self.compare(within, spanning=True), self.copies())
-        if not self.has_large_cells:
+        members, blocks = self.cells.members, F.col("blocks")
+        everywhere = F.when(F.col("doc_id") == F.col("hub"), F.sequence(F.lit(0), blocks - 1))
+        seats = members.withColumn("block", F.explode(everywhere.otherwise(F.array(_block_among(blocks)))))
+        tiles = seats.select("doc_id", F.xxhash64("cell", "block").alias("tile"), F.lit(0).alias("side"))
+        found = _connected(self.compare(tiles, spanning=True), self.copies())
+        if not self.cells.has_large:
             return found
+
         known = found.select(F.col("node").alias("doc_id"), "target")
-        crowd = self.members.where("blocks > 1").join(known.for_join(), "doc_id", "left")
+        crowd = members.where(blocks > 1).join(known.for_join(), "doc_id", "left")
         crowd = written(crowd.select("cell", "doc_id", "size", F.coalesce("target", "doc_id").alias("group"))).frame
-        groups = crowd.groupBy("cell", "group").agg(F.sum(_weight()).alias("weight"))
+        groups = crowd.groupBy("cell", "group").agg(F.sum(weight()).alias("weight"))
         layouts = groups.groupBy("cell").agg(
-            F.max(F.struct("weight", "group"))["group"].alias("heaviest"),
-            _blocks_for(F.max("weight")).alias("bound"),
-            _blocks_for(F.sum("weight") - F.max("weight")).alias("loose"),
+            F.max_by("group", "weight").alias("heaviest"),
+            blocks_for(F.max("weight")).alias("bound"),
+            blocks_for(F.sum("weight") - F.max("weight")).alias("loose"),
         )
-        unsettled = lookup_join(crowd, written(layouts.where("loose > 0")), ["cell"], "inner", spread_by=["doc_id"])
-        tiles = _all_tiles(unsettled, F.col("loose"), F.col("bound"), F.col("group") == F.col("heaviest"))
+        unsettled = written(layouts.where("loose > 0"))
+        if not unsettled.rows:
+            return found
+        crowd = lookup_join(crowd, unsettled, ["cell"], "inner", spread_by=["doc_id"])
+        tiles = _all_tiles(crowd, F.col("loose"), F.col("bound"), F.col("group") == F.col("heaviest"))
         return _connected(self.compare(tiles, spanning=True), found.frame)
 
     def compare(self, tiles: DataFrame, spanning: bool) -> DataFrame:
@@ -159,14 +145,6 @@ def _connected(links: DataFrame, more: DataFrame) -> Step:
     return written(connected_components(links.select("node", "target").unionByName(more)))
 
 
-def _weight() -> Column:
-    return F.col("size") + WEIGHT_PER_DOCUMENT
-
-
-def _blocks_for(weight: Column) -> Column:
-    return F.ceil(weight / BLOCK_WEIGHT)
-
-
 def _block_among(count: Column) -> Column:
     return F.pmod(F.xxhash64("cell", "doc_id"), count)
 
@@ -179,34 +157,3 @@ def _all_tiles(members: DataFrame, loose: Column, bound: Column, is_bound: Colum
     tile = F.xxhash64("cell", F.least("block", "partner"), F.greatest("block", "partner"))
     side = F.sign(F.col("block") - F.col("partner")).cast("int")
     return meetings.select("doc_id", tile.alias("tile"), side.alias("side"))
-
-
-def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document's set as its size, two hashes that identify it, and its blocking keys."""
-    is_common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts, similarity.words))
-
-    def sketch(part: pa.Array) -> pa.Array:
-        sets = shingle_sets(part, similarity.words)
-        hashes = (sets.reduce(values, np.uint64).view(np.int64) for values in (sets.values, mix(sets.values)))
-        keys = blocking_keys(sets, is_common.value, similarity).to_lists()
-        return pa.StructArray.from_arrays([sets.sizes, *hashes, keys], ["size", "hash", "second_hash", "keys"])
-
-    fields = "struct<size: bigint, hash: bigint, second_hash: bigint, keys: array<bigint>>"
-    sketched = by_slices(F.col("text"), lambda: sketch, fields)
-    return texts.select("doc_id", sketched.alias("set")).select("doc_id", "set.*")
-
-
-def _common_shingles(texts: DataFrame, words: int) -> np.ndarray:
-    """A hash table that marks the shingles which recur most within the batches of the whole corpus."""
-
-    def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text", 1 << 24):
-            sets = [shingle_sets(part["text"], words).values for part in sliced([batch], "text")]
-            shingles, counts = tally(np.concatenate(sets).astype(np.uint32))
-            often = counts >= _COMMON_IN_BATCH
-            yield pa.record_batch({"shingle": shingles[often].astype(np.int64), "count": counts[often]})
-
-    counts = texts.select("text").mapInArrow(recurring, "shingle bigint, count bigint")
-    table = np.zeros(_COMMON_TABLE_SIZE, np.bool_)
-    table[most_frequent(counts, "shingle", MAX_COMMON_SHINGLES).to_numpy() % _COMMON_TABLE_SIZE] = True
-    return table

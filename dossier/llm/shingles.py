@@ -24,6 +24,7 @@ from dossier.llm.arrays import (
 WORD_SEPARATORS = b" \t\n\v\f\r"
 
 BITMAP_BITS_PER_SHINGLE = 2
+BAND_BITS = 6
 
 _PARTS_PER_KEY = 2
 _WORTH_OF_A_RARE_SHINGLE = 16
@@ -71,7 +72,7 @@ def shingle_sets(texts: pa.Array, words: int) -> Ragged:
 
 
 def blocking_keys(sets: Ragged, is_common: np.ndarray, similarity: Similarity) -> Ragged:
-    """Keys of which any two similar sets share at least one. The lowest six bits of a key name its size band.
+    """Keys of which any two similar sets share at least one. The lowest bits of a key name its size band.
 
     Band ``b`` serves the pairs whose smaller set has a size of ``b`` binary digits. Within a band, hashing splits every
     set into the same number of parts. Sets that differ in ``d`` shingles differ in at most ``d`` parts, so if both rank
@@ -89,7 +90,8 @@ def blocking_keys(sets: Ragged, is_common: np.ndarray, similarity: Similarity) -
     ranked = np.sort((parts.rows() << 8 | 255 - np.minimum(worth, 255)) << 32 | np.arange(len(worth)))
     chosen = ranked[ranges(parts.offsets[:-1], key_counts)] & 0xFFFFFFFF
     numbers = chosen - np.repeat(parts.offsets[:-1], key_counts)
-    keys = mix(parts.values[chosen] + numbers.view(np.uint64)).view(np.int64) << 6 | np.repeat(bands, key_counts)
+    keys = mix(parts.values[chosen] + numbers.view(np.uint64)).view(np.int64) << BAND_BITS
+    keys |= np.repeat(bands, key_counts)
     return Ragged(keys, offsets_of(key_counts)[np.searchsorted(owners, np.arange(sets.height + 1))])
 
 

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dossier.llm import jaccard
+from dossier.llm import cells, jaccard
 from dossier.llm.jaccard import drop_near_copies, group_near_copies, similar_pairs
 from dossier.llm.shingles import Similarity, blocking_keys, shingle_sets, similar_in_tile
 from tests.llm.corpus import ODD_ROWS, corpus, in_order, prose, tuples, with_replaced
@@ -71,7 +71,7 @@ def test_groups_are_those_of_all_pairs(spark, similarity):
 
 
 def test_cells_of_many_blocks_lose_no_link(spark, monkeypatch, everything_is_large):
-    monkeypatch.setattr(jaccard, "BLOCK_WEIGHT", 150)
+    monkeypatch.setattr(cells, "BLOCK_WEIGHT", 150)
     rows = [*families(), *ODD_ROWS[:-2]]
     docs, firsts = corpus(spark, rows), {group for _, _, group in brute_force(rows, Similarity())}
     kept = drop_near_copies(docs)
@@ -79,8 +79,24 @@ def test_cells_of_many_blocks_lose_no_link(spark, monkeypatch, everything_is_lar
     assert tuples(kept, "doc_id", "text") == in_order(row for row in rows if row[0] in firsts)
 
 
+def test_a_crowd_with_outsiders_is_not_compared_pair_by_pair(spark, monkeypatch):
+    monkeypatch.setattr(cells, "BLOCK_WEIGHT", 2000)
+    chance, original, seats = random.Random(1), prose("crowd", 100), []
+    variants = [with_replaced(original, chance.sample(range(5, 95, 5), n % 4), f"w{n}-") for n in range(2000)]
+    compare = jaccard._Join.compare
+
+    def counting(join, tiles, spanning):
+        seats.append(tiles.count())
+        return compare(join, tiles, spanning)
+
+    monkeypatch.setattr(jaccard._Join, "compare", counting)
+    groups = group_near_copies(corpus(spark, list(enumerate(variants))))
+    assert tuples(groups, "doc_id", "component_id") == in_order((n, n if n % 4 == 3 else 0) for n in range(2000))
+    assert sum(seats) < 10 * len(variants)
+
+
 def test_pairs_are_those_between_different_sets(spark, monkeypatch):
-    monkeypatch.setattr(jaccard, "BLOCK_WEIGHT", 600)
+    monkeypatch.setattr(cells, "BLOCK_WEIGHT", 600)
     firsts, expected = {}, []
     for doc_id, text in sorted(families()):
         if firsts.setdefault(shingles(text, 5), doc_id) != doc_id:
