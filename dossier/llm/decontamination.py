@@ -2,8 +2,8 @@
 
 A seed hashes the tokens under the ones of a mask and ignores those under its zeros. The seeds of every position of the
 corpus are sieved by a Bloom filter of the benchmark's seeds; the few that pass are joined to them, each with the tokens
-around it, and compared token by token. The corpus is read once and its texts aren't shuffled, whatever the size of the
-benchmark.
+around it, and compared token by token. The corpus is tokenized once and its texts aren't shuffled, whatever the size of
+the benchmark.
 
 Tokens are the runs of letters and digits, in lower case, so punctuation and layout don't matter.
 """
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from dossier.llm.arrays import LETTER, NUMBER, Ragged, bytes_of, character_kinds, pattern_hashes, sliced, word_hashes
 from dossier.llm.bloom import filter_of, may_hold
 from dossier.llm.frames import readable, row_key, without, written
-from dossier.operators.skew import lookup_join
+from dossier.operators.skew import lookup_join, removing_steps
 
 # The sieve is asked about every position of the corpus, so it must be far more selective than a usual filter.
 SIEVE_CELLS_PER_SEED = 512
@@ -73,13 +73,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     For the closest of them, of equally close ones the smallest, there follow ``item_id``, the fewest ``substitutions``
     in a window, and the ``first_token`` and ``last_token`` of the document that its windows cover, counted from 0.
     These are null for a clean row. Where items read alike all around a seed, the smallest ``item_id`` stands for them.
-    Null and empty texts, on either side, overlap nothing. Repeated rows get the same answer.
+    Null and empty texts, on either side, overlap nothing. Repeated rows get the same answer, and ids may be null. Long
+    texts are searched whole and other columns are ignored. An empty benchmark leaves every row clean, and no rows give
+    no rows.
     """
     closest = F.min(F.struct("substitutions", "item_id", "first_token", "last_token"))
-    overlaps = _overlaps(docs, benchmark, rule)
-    per_row = overlaps.groupBy("key").agg(F.count("*").alias("n_items"), closest.alias("closest"))
+    with removing_steps(but_the_last=True):
+        overlaps = _overlaps(docs, benchmark, rule)
+        per_row = written(overlaps.groupBy("key").agg(F.count("*").alias("n_items"), closest.alias("closest")))
     keys = docs.select("doc_id", row_key().alias("key"))
-    return keys.join(written(per_row).for_join(), "key", "left").select(
+    return keys.join(per_row.for_join(), "key", "left").select(
         "doc_id",
         F.isnotnull("n_items").alias("contaminated"),
         F.zeroifnull("n_items").alias("n_items"),
@@ -89,7 +92,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The rows that ``find_contamination`` finds clean, with all their columns."""
-    return without(docs, row_key(), written(_overlaps(docs, benchmark, rule).select("key").distinct()))
+    with removing_steps(but_the_last=True):
+        contaminated = written(_overlaps(docs, benchmark, rule).select("key").distinct())
+    return without(docs, row_key(), contaminated)
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:

@@ -8,7 +8,7 @@ text has a single reading, so only the spans that show a sign of disguise are de
 import math
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -54,6 +54,7 @@ _GAP, _DIGIT, _OTHER_LETTERS = 0, 27, 28
 _CONTEXTS = 1 << _BITS * (ORDER - 1)
 
 REMEMBERED_SPANS = 50_000
+LONGEST_REMEMBERED_SPAN = 64
 
 # One way to read a run of equal characters: the text, its symbols, and the channel's cost.
 Reading = tuple[str, bytes, float]
@@ -90,8 +91,8 @@ class Restorer:
 
     def __init__(self, costs: np.ndarray):
         self._costs = memoryview(costs)
-        self._restored = lru_cache(REMEMBERED_SPANS)(lambda span: self.best_reading(span.decode()).encode())
-        self._readings = lru_cache(REMEMBERED_SPANS)(readings)
+        self._restored = _remembering(lambda span: self.best_reading(span.decode()).encode())
+        self._readings = _remembering(readings)
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The texts in lower case, with every suspect span replaced by its likeliest reading."""
@@ -145,6 +146,11 @@ def readings(run: str) -> list[Reading]:
     return [(text, _symbols(np.frombuffer(text.encode(), np.uint8)).tobytes(), cost) for text, cost in found.items()]
 
 
+def _remembering(function: Callable) -> Callable:
+    cached = lru_cache(REMEMBERED_SPANS)(function)
+    return lambda span: cached(span) if len(span) <= LONGEST_REMEMBERED_SPAN else function(span)
+
+
 def _prepared(texts: pa.Array) -> pa.Array:
     """A line break after each text keeps words and spans from running into the next."""
     return pc.binary_join_element_wise(pc.utf8_lower(texts.cast(pa.string())), "", "\n")

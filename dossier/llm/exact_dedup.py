@@ -5,6 +5,10 @@ probes every row: only those that may be repeated are shuffled and compared by S
 
 Texts are equal if they are identical without their ASCII white space; null is empty. Of equal texts the one with the
 most characters stays, then the smallest ``doc_id``, with null last. Of rows that tie in both, exactly one stays.
+Long texts are hashed whole, other columns never matter, and an empty table gives an empty result.
+
+The filter has a fixed greatest size. Past some 30 million repeated texts it lets more and more single rows through,
+which costs a larger shuffle and changes no result.
 """
 
 from functools import reduce
@@ -14,7 +18,7 @@ from pyspark.sql import functions as F
 
 from dossier.llm.bloom import filter_of_repeats
 from dossier.llm.frames import written
-from dossier.operators.skew import lookup_join
+from dossier.operators.skew import lookup_join, removing_steps
 
 IGNORED_CHARACTERS = " \t\n\v\f\r"
 
@@ -37,7 +41,8 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """One row of every group of equal texts, with all its columns. A large group shrinks in the map tasks."""
-    repeats = filter_of_repeats(written(docs.select(F.xxhash64(_squeezed()).alias("hash"))), F.col("hash"))
+    with removing_steps(but_the_last=True):
+        repeats = filter_of_repeats(written(docs.select(F.xxhash64(_squeezed()).alias("hash"))), F.col("hash"))
     suspects, singles = repeats.split(docs, F.xxhash64(_squeezed()))
     rank = F.struct(*_preference())
     ranked = suspects.select(F.struct("*").alias("doc"), _digest().alias("digest"), rank.alias("rank"))

@@ -1,17 +1,18 @@
-"""Steps that the corpus operators share: written tables, joins that leave most texts unshuffled, running totals."""
+"""Steps that the corpus operators share: written tables, joins that leave most texts unshuffled, numbering."""
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dossier.llm.arrays import SLICE_BYTES, slices
+from dossier.llm.arrays import slices
 from dossier.llm.bloom import filter_of
-from dossier.operators.skew import Measured, lookup_join, materialize
+from dossier.operators.skew import Measured, lookup_join, materialize, removing_steps
 from dossier.session import overridden
 
 Kernel = Callable[[pa.Array], pa.Array]
@@ -49,13 +50,13 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
-def by_slices(values: Column, prepare: Callable[[], Kernel], returns: str, limit: int = SLICE_BYTES) -> Column:
+def by_slices(values: Column, prepare: Callable[[], Kernel], returns: str) -> Column:
     """Compute one result per non-null text or list, slice by slice. Each task calls ``prepare`` once for its kernel."""
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = prepare()
         for batch in batches:
-            yield from (kernel(batch[part]) for part in slices(batch, limit))
+            yield from (kernel(batch[part]) for part in slices(batch))
 
     return F.arrow_udf(compute, returns)(values)
 
@@ -84,25 +85,23 @@ def without(docs: DataFrame, key: Column, unwanted: Measured) -> DataFrame:
     return annotated(keyed, unwanted.select(unwanted.frame[0].alias("key")), "key", "anti").select("doc.*")
 
 
-def with_total_before(rows: DataFrame, name: str, amount: Column, group: Column, order: Sequence[str]) -> DataFrame:
-    """Add ``name``: the sum of ``amount`` over the earlier rows of the same group, which is a non-null integer.
+def numbered_in_groups(rows: DataFrame, name: str, group: str, order: Sequence[str]) -> DataFrame:
+    """Number the rows of each ``group``, a non-null integer column, from 0.
 
     The rows are cut into ranges, so a group may be of any size. Only the last group of a range can reach into the next
-    one, so one total per range is all that is collected.
+    one, so one count per range is all that is collected.
     """
-    ranged = rows.withColumns({"group": group.cast("bigint"), "amount": amount}).repartitionByRange("group", *order)
-    ranged = written(ranged.withColumn("range", F.spark_partition_id())).frame
-    totals = ranged.groupBy("range", "group").agg(F.sum("amount").alias("total"))
-    closings = sorted(totals.groupBy("range").agg(F.max(F.struct("group", "total"))).collect())
-    carried, running = [], {}
-    for (_, (last_group, total)), (following, _) in zip(closings, closings[1:]):
-        running[last_group] = running.get(last_group, 0) + total
-        carried.append({"range": following, "group": last_group, "carried": running[last_group]})
-    schema = pa.schema({"range": pa.int32(), "group": pa.int64(), "carried": pa.int64()})
+    ranged = written(rows.repartitionByRange(group, *order).withColumn("range", F.spark_partition_id())).frame
+    counts = ranged.groupBy("range", group).count()
+    closings = sorted(counts.groupBy("range").agg(F.max(F.struct(group, "count"))).collect())
+    carried, passed = [], Counter()
+    for (_, (last_group, count)), (following, _) in pairwise(closings):
+        passed[last_group] += count
+        carried.append({"range": following, group: last_group, "carried": passed[last_group]})
+    schema = pa.schema({"range": pa.int32(), group: pa.int64(), "carried": pa.int64()})
     openings = rows.sparkSession.createDataFrame(pa.Table.from_pylist(carried, schema))
-    earlier = Window.partitionBy("range", "group").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    before = F.zeroifnull("carried") + F.zeroifnull(F.sum("amount").over(earlier))
-    return ranged.join(F.broadcast(openings), ["range", "group"], "left").select(*rows.columns, before.alias(name))
+    number = F.zeroifnull("carried") + F.row_number().over(Window.partitionBy("range", group).orderBy(*order)) - 1
+    return ranged.join(F.broadcast(openings), ["range", group], "left").select(*rows.columns, number.alias(name))
 
 
 def most_frequent(partial_counts: DataFrame, item: str, limit: int) -> pa.Array:
@@ -112,7 +111,8 @@ def most_frequent(partial_counts: DataFrame, item: str, limit: int) -> pa.Array:
     an eighth of an octave wide, and as many whole classes are taken as fit.
     """
     sums = partial_counts.groupBy(item).agg(F.sum("count").alias("count")).where("count > 1")
-    classed = written(sums.select(item, F.floor(8 * F.log2("count")).alias("class"))).frame
-    sizes = sorted(classed.groupBy("class").count().collect(), reverse=True)
-    taken = [row["class"] for row, total in zip(sizes, accumulate(row["count"] for row in sizes)) if total <= limit]
-    return classed.where(F.col("class").isin(taken)).toArrow()[item].combine_chunks()
+    with removing_steps():
+        classed = written(sums.select(item, F.floor(8 * F.log2("count")).alias("class"))).frame
+        sizes = dict(sorted(classed.groupBy("class").count().collect(), reverse=True))
+        taken = [number for number, total in zip(sizes, accumulate(sizes.values())) if total <= limit]
+        return classed.where(F.col("class").isin(taken)).toArrow()[item].combine_chunks()

@@ -39,8 +39,9 @@ class LanguageModel:
     def identify(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, the likeliest language as ``lang_pred`` and its posterior as ``score``, for every row.
 
-        A text that is null or has no letter gets ``und`` and 0, as does any text if no language was learned. Of
-        equally likely languages the first in the alphabet wins.
+        A text that is null or has no letter gets ``und`` and 0, as does any text if no language was learned. Of equally
+        likely languages the first in the alphabet wins. A long text is read whole, and nothing but the text is looked
+        at, so repeated rows agree. No rows give no rows.
         """
         names, priors = pa.array([*self.languages, UNDETERMINED]), self.log_priors
         matrix = docs.sparkSession.sparkContext.broadcast(self.log_probabilities)

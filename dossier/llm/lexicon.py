@@ -21,7 +21,7 @@ _LABELS = 257
 
 
 class Lexicon(NamedTuple):
-    """``arcs`` is a hash table of ``state * 257 + label``. Beside it lie each arc's target and the ids that it emits."""
+    """``arcs`` is a hash table of ``state * 257 + label``. Beside it lie each arc's target and the ids it emits."""
 
     start: int
     arcs: np.ndarray

@@ -28,6 +28,7 @@ from dossier.llm.arrays import (
 from dossier.llm.boosting import Boosting, Forest, fit_forest
 from dossier.llm.frames import by_slices, readable
 from dossier.llm.labels import known_labels, training_sample
+from dossier.operators.skew import removing_steps
 
 MAX_TRAINING_ROWS = 50_000
 
@@ -43,7 +44,8 @@ class QualityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``score``, the probability of good quality, for every row.
 
-        A null or empty text is scored too, with all its statistics at 0. A model that saw no label answers 0.5.
+        A null or empty text is scored too, with all its statistics at 0. A long one is measured whole. Equal texts get
+        equal scores, whatever their other columns, and no rows give no rows. A model that saw no label answers 0.5.
         """
         forest = self.forest
 
@@ -56,14 +58,18 @@ class QualityModel:
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS, settings: Boosting = Boosting()
 ) -> QualityModel:
-    """Learn ``labels.quality`` from at most ``max_training_rows`` of the labelled documents."""
+    """Learn ``labels.quality`` from at most ``max_training_rows`` of the labelled documents.
+
+    Null labels and ids are left out, and of conflicting labels for one id the positive one counts.
+    """
 
     def describe(texts: pa.Array) -> pa.Array:
         matrix = _feature_matrix(texts)
         return Ragged(matrix.ravel(), np.arange(len(texts) + 1) * matrix.shape[1]).to_lists()
 
     features = by_slices(readable(), lambda: describe, "array<double>")
-    sample = training_sample(docs, known_labels(labels, "quality"), features, max_training_rows)
+    with removing_steps():
+        sample = training_sample(docs, known_labels(labels, "quality"), features, max_training_rows)
     return QualityModel(fit_forest(*sample, settings))
 
 

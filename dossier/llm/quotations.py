@@ -12,12 +12,12 @@ import unicodedata
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dossier.llm.frames import by_slices, readable, with_total_before, written
+from dossier.llm.frames import by_slices, numbered_in_groups, readable, written
 from dossier.operators.graph import follow_to_roots
-from dossier.operators.skew import measure, with_preceding
+from dossier.operators.skew import measure, removing_steps, with_preceding
 
 MAX_MESSAGES_PER_ROW = 64
 
@@ -66,28 +66,16 @@ def link_replies(messages: DataFrame, min_share: float = MIN_SHARE) -> DataFrame
 
     Every row is one message, also a repeated one or one with null in any column. A null ``sent_at`` is earliest, and
     ties go by id, role and text. A null text is empty. A message whose quotes can't be traced starts a conversation.
+    Long texts are parsed whole, other columns are ignored, and no rows give no rows.
     """
-    in_order = messages.select("message_id", "sent_at", "role", readable().alias("text"))
-    in_order = in_order.orderBy("sent_at", "message_id", "role", F.xxhash64("text"))
-    fields = "struct<content: string, passages: array<struct<level: int, words: string>>>"
-    parsed = in_order.select("message_id", "role", by_slices(F.col("text"), lambda: _parse_all, fields).alias("parsed"))
-    hashed = F.transform(
-        "parsed.passages",
-        lambda passage: F.struct(
-            passage["level"].alias("level"),
-            F.xxhash64(passage["words"]).alias("passage"),
-            F.length(passage["words"]).alias("size"),
-        ),
-    )
-    number = F.monotonically_increasing_id().alias("node")
-    numbered = written(parsed.select(number, "message_id", "role", "parsed.content", hashed.alias("passages"))).frame
-
-    parents = written(_parents(numbered, min_share)).frame
-    paths = follow_to_roots(parents.select("node", "target")).frame.withColumnRenamed("target", "root")
-    tree = numbered.select("node").join(paths, "node", "left").join(parents.drop("target"), "node", "left")
-    conversation, depth = F.coalesce("root", "node"), F.zeroifnull("distance")
-    tree = tree.select("node", "parent_id", conversation.alias("conversation"), depth.alias("depth"))
-    turns = with_total_before(written(tree).frame, "turn", F.lit(1), F.col("conversation"), ["depth", "node"])
+    numbered = written(_parsed_in_order(messages)).frame
+    with removing_steps(but_the_last=True):
+        parents = written(_parents(numbered, min_share)).frame
+        paths = follow_to_roots(parents.select("node", "target")).frame.withColumnRenamed("target", "root")
+        tree = numbered.select("node").join(paths, "node", "left").join(parents.drop("target"), "node", "left")
+        conversation, depth = F.coalesce("root", "node"), F.zeroifnull("distance")
+        tree = written(tree.select("node", "parent_id", conversation.alias("conversation"), depth.alias("depth")))
+        turns = numbered_in_groups(tree.frame, "turn", "conversation", ["depth", "node"])
     placed = numbered.join(turns, "node")
     return placed.select("conversation", "turn", "depth", "message_id", "parent_id", "role", "content")
 
@@ -115,8 +103,26 @@ def build_conversations(
     )
 
 
-def _parse_all(texts: pa.Array) -> pa.Array:
-    return pa.array(map(parse_message, texts.to_pylist()), _PARSED)
+def _parsed_in_order(messages: DataFrame) -> DataFrame:
+    """The messages with their ``content`` and hashed ``passages``, and a ``node`` number that grows with time."""
+
+    def parse(texts: pa.Array) -> pa.Array:
+        return pa.array(map(parse_message, texts.to_pylist()), _PARSED)
+
+    def hashed(passage: Column) -> Column:
+        level, words = passage["level"], passage["words"]
+        return F.struct(level.alias("level"), F.xxhash64(words).alias("passage"), F.length(words).alias("size"))
+
+    texts = messages.select("message_id", "sent_at", "role", readable().alias("text"))
+    in_order = texts.orderBy("sent_at", "message_id", "role", F.xxhash64("text"))
+    fields = "struct<content: string, passages: array<struct<level: int, words: string>>>"
+    return in_order.withColumn("parsed", by_slices(F.col("text"), lambda: parse, fields)).select(
+        F.monotonically_increasing_id().alias("node"),
+        "message_id",
+        "role",
+        "parsed.content",
+        F.transform("parsed.passages", hashed).alias("passages"),
+    )
 
 
 def _parents(numbered: DataFrame, min_share: float) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from dossier.llm.arrays import GOLDEN, LOW_BYTES, Ragged, bytes_of, eight_bytes, mix, offsets_of, runs, sliced
 from dossier.llm.frames import Step, annotated, matching, row_key, written
 from dossier.llm.induced_sorting import blocks, disk_array, mapped, spill_file, suffix_array
-from dossier.operators.skew import lookup_join, task_count
+from dossier.operators.skew import lookup_join, removing_steps, task_count
 
 WINDOW_BYTES = 200
 SHARD_BYTES = 1 << 20
@@ -43,15 +43,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_BYTES, shard_
     """For every row ``doc_id``, ``n_bytes``, the ``removed`` spans of bytes as (start, end), and the ``kept`` bytes.
 
     The spans are as long as possible and in order. A cut may fall inside a character, so ``kept`` is binary. A text
-    that is null, empty or shorter than the window loses nothing. Repeated rows are copies of each other.
+    that is null, empty or shorter than the window loses nothing. Repeated rows are copies of each other; ids may
+    be null or repeated. Long texts are searched whole, other columns are ignored, and no rows give no rows.
     """
     texts = docs.select("doc_id", row_key().alias("row"), F.coalesce("text", F.lit("")).cast("binary").alias("data"))
-    found = _repeated_windows(_blocks(texts, window), window, max(window // 3, 1), shard_bytes)
     covered = F.struct(
         (F.col("key.offset") + F.col("first")).alias("start"),
         (F.col("key.offset") + F.col("last") + window).alias("end"),
     )
-    per_row = written(found.groupBy("key.row").agg(F.array_sort(F.collect_set(covered)).alias("covered")))
+    with removing_steps(but_the_last=True):
+        found = _repeated_windows(_blocks(texts, window), window, max(window // 3, 1), shard_bytes)
+        per_row = written(found.groupBy("key.row").agg(F.array_sort(F.collect_set(covered)).alias("covered")))
     cut = F.arrow_udf(_cut_out, "struct<removed: array<struct<start: bigint, end: bigint>>, kept: binary>")
     return (
         annotated(texts, per_row, "row")

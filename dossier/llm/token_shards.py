@@ -115,7 +115,8 @@ def read_sequences(spark: SparkSession, location: str, from_slot: int = 0) -> Da
         return empty_frame(spark, _SEQUENCES)
     files = spark.read.format("binaryFile").load(folder.location("shards"))
     files = files.where(F.col("shard") >= from_slot // layout.sequences_per_shard)
-    records = files.withColumn("byte_offset", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(layout.stride))))
+    offsets = F.sequence(F.lit(0), F.col("length") - 1, F.lit(layout.stride))
+    records = files.withColumn("byte_offset", F.explode(offsets))
     shard, offset, length = F.col("shard").cast("bigint"), F.col("byte_offset"), layout.sequence_length
     slotted = records.select(
         (shard * layout.sequences_per_shard + F.floor(offset / layout.stride)).alias("slot"),
@@ -159,7 +160,8 @@ def _strung_together(docs: DataFrame, codec: Codec, end: np.ndarray) -> tuple[Da
         for batch in batches:
             doc_ids = batch["doc_id"]
             for ids in encode(batch["text"]):
-                closed = Ragged(np.insert(ids.values.astype(end.dtype), ids.offsets[1:], end), offsets_of(ids.sizes + 1))
+                with_ends = np.insert(ids.values.astype(end.dtype), ids.offsets[1:], end)
+                closed = Ragged(with_ends, offsets_of(ids.sizes + 1))
                 columns = doc_ids[: ids.height], closed.to_binary(), passed + closed.offsets[:-1], closed.sizes
                 yield pa.record_batch(list(columns), ["doc_id", "ids", "before", "n_tokens"])
                 doc_ids, passed = doc_ids[ids.height :], passed + len(closed.values)

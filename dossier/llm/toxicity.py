@@ -6,7 +6,7 @@ weight of the cues and the length of the text into a probability. Everything is
 there is no built-in word list. All tables have a fixed size, and scoring shuffles nothing.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +30,7 @@ from dossier.llm.arrays import (
 from dossier.llm.deobfuscation import Restorer, fit_character_model
 from dossier.llm.frames import Kernel, by_slices, readable
 from dossier.llm.labels import known_labels, labelled_texts, probability, training_sample
+from dossier.operators.skew import removing_steps
 
 THRESHOLD = 0.7
 MAX_CALIBRATION_ROWS = 20_000
@@ -62,7 +63,8 @@ class ToxicityModel:
     def toxicity(self, text: Column | str) -> Column:
         """The probability that a text is toxic.
 
-        A null or empty text scores like any other without cues. A model that saw no label answers 0.5.
+        A null or empty text scores like any other without cues, and a long one is read whole. A model that saw no label
+        answers 0.5.
         """
         coefficients = self.coefficients
 
@@ -72,11 +74,11 @@ class ToxicityModel:
         return _from_features(text, self.costs, self.cue_weights, scores, "double")
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``score`` for every row."""
+        """``doc_id`` and ``score`` for every row, repeated or not. Other columns are ignored; no rows give none."""
         return docs.select("doc_id", self.toxicity("text").alias("score"))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """The rows that score below the threshold, with all their columns."""
+        """The rows that score below the threshold, with all their columns. One that just reaches it goes."""
         return docs.where(self.toxicity("text") < threshold)
 
 
@@ -86,13 +88,16 @@ def fit_toxicity_model(
     """Learn ``labels.toxic``.
 
     The character model is counted on all documents and the cues on all labelled ones, where repeated rows count each
-    time. Only the three logistic coefficients are fitted on a sample, of at most ``max_calibration_rows``.
+    time. Null labels and ids are left out, and of conflicting labels the positive one counts. Only the three logistic
+    coefficients are fitted on a sample, of at most ``max_calibration_rows``.
     """
-    broadcast, known = docs.sparkSession.sparkContext.broadcast, known_labels(labels, "toxic")
+    broadcast = docs.sparkSession.sparkContext.broadcast
     costs = broadcast(fit_character_model(docs))
-    cue_weights = broadcast(weigh_cues(_cue_counts(labelled_texts(docs, known), costs)))
-    features = _from_features("text", costs, cue_weights, lambda rows: pa.array(rows.tolist()), "array<double>")
-    sample = training_sample(docs, known, features, max_calibration_rows)
+    with removing_steps():
+        known = known_labels(labels, "toxic")
+        cue_weights = broadcast(weigh_cues(_cue_counts(labelled_texts(docs, known), costs)))
+        features = _from_features("text", costs, cue_weights, lambda rows: pa.array(rows.tolist()), "array<double>")
+        sample = training_sample(docs, known, features, max_calibration_rows)
     return ToxicityModel(costs, cue_weights, fit_logistic(*sample))
 
 
@@ -160,7 +165,9 @@ def cue_features(texts: pa.Array, cue_weights: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(texts)), np.log1p(evidence), np.log1p(words.sizes / _SHORT_TEXT_WORDS)])
 
 
-def _from_features(text: Column | str, costs: Broadcast, cue_weights: Broadcast, finish, returns: str) -> Column:
+def _from_features(
+    text: Column | str, costs: Broadcast, cue_weights: Broadcast, finish: Callable[[np.ndarray], pa.Array], returns: str
+) -> Column:
     def prepare() -> Kernel:
         restorer = Restorer(costs.value)
         return lambda texts: finish(cue_features(restorer.restore(texts), cue_weights.value))

@@ -3,12 +3,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dossier.llm import arrays, bloom
-from dossier.llm.frames import readable, with_total_before, written
+from dossier.llm.frames import numbered_in_groups, readable, written
 from dossier.session import overridden
-from tests.llm.corpus import in_order, tuples
+from tests.llm.corpus import tuples
 
 
 @given(st.lists(st.binary(max_size=30)), st.integers(1, 40))
@@ -42,12 +43,8 @@ def test_a_filter_passes_all_members_and_few_strangers_in_spark_and_in_numpy(spa
 
 
 @pytest.mark.parametrize("rows", [0, 1, 3000])
-def test_running_totals_carry_on_across_ranges(spark, rows):
+def test_numbers_carry_on_across_ranges(spark, rows):
     frame = spark.range(rows).withColumn("team", F.when(F.col("id") % 4 > 0, 50).otherwise(F.col("id") % 100))
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        found = tuples(with_total_before(frame, "before", F.col("id"), F.col("team"), ["id"]))
-    totals, expected = {}, []
-    for number, team in sorted(frame.collect()):
-        expected.append((number, team, totals.get(team, 0)))
-        totals[team] = totals.get(team, 0) + number
-    assert found == in_order(expected)
+        found = tuples(numbered_in_groups(frame, "number", "team", ["id"]))
+    assert found == tuples(frame, "*", F.row_number().over(Window.partitionBy("team").orderBy("id")) - 1)
