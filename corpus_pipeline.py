@@ -15,7 +15,9 @@ from dossier.llm.exact_dedup import drop_exact_copies
 from dossier.llm.jaccard import drop_near_copies
 from dossier.llm.queries import read_corpus_table, tokenizer_file, toxicity_model
 from dossier.llm.shingles import Similarity
-from dossier.session import scratch_folder
+from dossier.operators.skew import removing_steps
+from dossier.session import scratch_root
+from dossier.sources.folders import Folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,10 +55,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the checkpoint folder and read again."""
-    docs = read_corpus_table(spark, sf_dir)
+    """Apply all stages to the folder's documents.
+
+    Each result is written to the shared checkpoint folder and read again, and deleted once the next one is complete.
+    """
+    docs, folder, previous = read_corpus_table(spark, sf_dir), Folder(spark, scratch_root(spark)), None
     for name, stage in STAGES:
-        location = scratch_folder(spark, name)
-        stage(spark, docs, sf_dir).write.parquet(location)
-        docs = spark.read.parquet(location)
+        location = folder.fresh(name)
+        with removing_steps():
+            stage(spark, docs, sf_dir).write.parquet(location)
+        if previous:
+            folder.discard(previous)
+        docs, previous = spark.read.parquet(location), location
     return docs
