@@ -17,7 +17,6 @@ import mmap
 import os
 import tempfile
 from collections.abc import Iterable, Iterator
-from typing import BinaryIO
 
 import numpy as np
 
@@ -27,21 +26,28 @@ BLOCK = 1 << 16
 Tuples = tuple[np.ndarray, np.ndarray]
 
 
-def spill_file() -> BinaryIO:
-    """A nameless file for this task alone."""
-    return tempfile.TemporaryFile(dir=os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0] or None)
+class Spill:
+    """An array that is appended to a nameless file, which only this task sees, and then mapped."""
 
+    def __init__(self, dtype):
+        self._file = tempfile.TemporaryFile(dir=os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0] or None)
+        self._dtype, self.size = np.dtype(dtype), 0
 
-def mapped(file: BinaryIO, size: int, dtype) -> np.ndarray:
-    """The first ``size`` items of a file, which is filled up with zeros. The array outlives the open file."""
-    file.truncate(max(size * np.dtype(dtype).itemsize, 1))
-    return np.frombuffer(mmap.mmap(file.fileno(), 0), dtype, size)
+    def append(self, values: np.ndarray) -> None:
+        """Write values at the end."""
+        self._file.write(np.ascontiguousarray(values, self._dtype))
+        self.size += len(values)
+
+    def mapped(self, zeros: int = 0) -> np.ndarray:
+        """The values, followed by so many zeros. The file lives as long as the array does."""
+        with self._file as file:
+            file.truncate(max((self.size + zeros) * self._dtype.itemsize, 1))
+            return np.frombuffer(mmap.mmap(file.fileno(), 0), self._dtype, self.size + zeros)
 
 
 def disk_array(size: int, largest: int) -> np.ndarray:
     """Zeros on disk, in the narrowest type that holds ``largest``."""
-    with spill_file() as file:
-        return mapped(file, size, np.min_scalar_type(largest) if largest < 1 << 32 else np.int64)
+    return Spill(np.min_scalar_type(largest) if largest < 1 << 32 else np.int64).mapped(zeros=size)
 
 
 def blocks(size: int) -> list[slice]:

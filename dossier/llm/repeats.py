@@ -23,12 +23,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dossier.llm.arrays import GOLDEN, LOW_BYTES, Ragged, bytes_of, eight_bytes, mix, offsets_of, runs, sliced
+from dossier.llm.arrays import GOLDEN, LOW_BYTES, Ragged, bytes_of, eight_bytes, mix, ranges, runs, sliced
 from dossier.llm.frames import Step, annotated, matching, row_key, written
-from dossier.llm.induced_sorting import blocks, disk_array, mapped, spill_file, suffix_array
+from dossier.llm.induced_sorting import Spill, blocks, suffix_array
 from dossier.operators.skew import lookup_join, removing_steps, task_count
 
 WINDOW_BYTES = 200
+
+# A shard may be of any size, and needs some 25 times that on disk. Small ones stay in the caches and sort fastest.
 SHARD_BYTES = 1 << 20
 
 # A home of rare anchors holds at most about their product in windows.
@@ -36,6 +38,7 @@ BLOCK_WINDOWS = 8192
 RARE_OCCURRENCES = 12
 
 _HASHED_BYTES = 1 << 17
+_DIGEST = np.dtype("V32")
 _OUTSIDE, _SINGLE, _REPEATED = range(3)
 
 
@@ -79,8 +82,8 @@ def _repeated_windows(strings: DataFrame, window: int, anchor_bytes: int, shard_
     per_piece = written(found.groupBy("digest").agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
     occurrences = pieces.frame.select("key", "start", "digest")
     placed = lookup_join(occurrences, per_piece, ["digest"], "inner", spread_by=["key", "start"])
-    ranges = placed.select("key", "start", F.inline("ranges"))
-    return ranges.select("key", *((F.col("start") + F.col(end)).alias(end) for end in ("first", "last")))
+    in_pieces = placed.select("key", "start", F.inline("ranges"))
+    return in_pieces.select("key", *((F.col("start") + F.col(end)).alias(end) for end in ("first", "last")))
 
 
 def _pieces(strings: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
@@ -215,21 +218,23 @@ def _numbered_by_shard(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> I
         passed, last_home, last_shard = offsets[-1], homes[-1], shards[-1]
 
 
+def _spilled(batches: Iterator[pa.RecordBatch], window: int) -> tuple[Ragged, np.ndarray, np.ndarray]:
+    """A shard on disk: its pieces, their digests, and the state of the window at each position."""
+    data, offsets, digests, states = Spill(np.uint8), Spill(np.int64), Spill(_DIGEST), Spill(np.uint8)
+    offsets.append(np.zeros(1))
+    for batch in sliced(batches, "data"):
+        pieces = bytes_of(batch["data"])
+        offsets.append(data.size + pieces.offsets[1:])
+        data.append(pieces.values)
+        digests.append(bytes_of(batch["digest"]).values.view(_DIGEST))
+        known = np.repeat(np.where(batch["copies"].to_numpy() > 1, _REPEATED, _SINGLE), pieces.sizes)
+        states.append(np.where(ranges(-pieces.sizes, pieces.sizes) <= -window, known, _OUTSIDE))
+    return Ragged(data.mapped(), offsets.mapped()), digests.mapped(), states.mapped(zeros=1)
+
+
 def _search_shard(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Suffixes that agree for a window are neighbours in the suffix array, but for those that leave their piece."""
-    digests, sizes, copies = [], [], []
-    with spill_file() as file:
-        for batch in batches:
-            data = bytes_of(batch["data"])
-            file.write(data.values)
-            digests += batch["digest"].to_pylist()
-            sizes += data.sizes.tolist()
-            copies += batch["copies"].to_pylist()
-        shard = Ragged(mapped(file, sum(sizes), np.uint8), offsets_of(sizes))
-
-    states = disk_array(len(shard.values) + 1, _REPEATED)
-    for start, size, count in zip(shard.offsets.tolist(), sizes, copies):
-        states[start : start + size - window + 1] = _SINGLE if count == 1 else _REPEATED
+    shard, digests, states = _spilled(batches, window)
     passed_groups, last_start, last_group = 0, 0, -1
     for positions, commons in suffix_array(shard.values, window):
         groups, inside = passed_groups + np.cumsum(commons < window), states[positions] != _OUTSIDE
@@ -239,13 +244,12 @@ def _search_shard(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         states[starts[twins]] = states[starts[twins + 1]] = _REPEATED
         last_start, last_group = starts[-1], groups[-1]
 
-    digests = pa.array(digests, pa.binary())
     for block in blocks(len(shard.values)):
         borders = shard.offsets[slice(*np.searchsorted(shard.offsets, [block.start, block.stop]))]
         starts, ends = (at + block.start for at in runs(states[block] == _REPEATED, borders - block.start))
         rows = shard.row_at(starts)
         first, last = starts - shard.offsets[rows], ends - 1 - shard.offsets[rows]
-        yield pa.record_batch({"digest": digests.take(rows), "first": first, "last": last})
+        yield pa.record_batch({"digest": pa.array(digests[rows].tolist(), pa.binary()), "first": first, "last": last})
 
 
 def _cut_out(texts: pa.Array, covered: pa.Array) -> pa.Array:
