@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from dossier.llm.arrays import slices
 from dossier.llm.bloom import filter_of
-from dossier.operators.skew import Measured, lookup_join, materialize, removing_steps
+from dossier.operators.skew import Measured, lookup_join, materialize, removing_steps, task_count
 from dossier.session import overridden
 
+_LEAST_ROWS_PER_TASK = 64
+
 Kernel = Callable[[pa.Array], pa.Array]
 
 
@@ -28,6 +30,11 @@ class Step(Measured):
         number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
         return super().fits_broadcast and self.size <= int(number) * 1024 ** " kmgtp".index(unit or " ")
 
+    @property
+    def python_tasks(self) -> int:
+        """How many tasks costly work on these rows should get. Adaptive execution would go by their bytes alone."""
+        return min(task_count(self.frame), self.rows // _LEAST_ROWS_PER_TASK + 1)
+
 
 def written(frame: DataFrame) -> Step:
     """Compute a frame once and keep it where the loss of an executor can't touch it."""

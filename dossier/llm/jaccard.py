@@ -23,7 +23,7 @@ from dossier.llm.cells import SET_IDENTITY, Cells, blocks_for, form_cells, sketc
 from dossier.llm.frames import Step, matching, readable, without, written
 from dossier.llm.shingles import Similarity, shingle_sets, similar_in_tile
 from dossier.operators.graph import connected_components
-from dossier.operators.skew import lookup_join, removing_steps, task_count
+from dossier.operators.skew import lookup_join, removing_steps
 
 _LINKS = pa.schema({"node": pa.int64(), "target": pa.int64(), "jaccard": pa.float64()})
 _LINKS_PER_BATCH = 10_000
@@ -136,8 +136,9 @@ class _Join:
             for rows in batched(links(batches), _LINKS_PER_BATCH):
                 yield pa.record_batch(list(zip(*rows)), schema=_LINKS)
 
-        seated = matching(self.texts, written(tiles), "doc_id")
-        by_tile = seated.repartition(task_count(seated), "tile").sortWithinPartitions("tile")
+        seats = written(tiles)
+        seated = matching(self.texts, seats, "doc_id")
+        by_tile = seated.repartition(seats.python_tasks, "tile").sortWithinPartitions("tile")
         return written(by_tile.mapInArrow(link_batches, "node bigint, target bigint, jaccard double")).frame
 
 

@@ -131,7 +131,7 @@ def _repeats_in_pieces(distinct: Step, window: int, anchor_bytes: int, shard_byt
     """
     pieces = distinct.frame
     crowded = _crowded_homes(pieces, shard_bytes) if anchor_bytes < window and distinct.size > shard_bytes else []
-    found = _sorted_in_shards(pieces.where(~F.col("home").isin(crowded)), window, shard_bytes)
+    found = _sorted_in_shards(distinct.where(~F.col("home").isin(crowded)), window, shard_bytes)
     if not crowded:
         return found
     twice_at_most = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(2))))
@@ -149,12 +149,12 @@ def _crowded_homes(pieces: DataFrame, shard_bytes: int) -> list[int]:
     return [row.home for row in loads.where(F.col("load") > F.greatest(fair_share, F.lit(shard_bytes))).collect()]
 
 
-def _sorted_in_shards(pieces: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+def _sorted_in_shards(pieces: Step, window: int, shard_bytes: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, shard in groupby(_numbered_by_shard(batches, shard_bytes), key=lambda numbered: numbered[0]):
             yield from _search_shard((batch for _, batch in shard), window)
 
-    by_home = pieces.repartition(task_count(pieces), "home").sortWithinPartitions("home")
+    by_home = pieces.frame.repartition(pieces.python_tasks, "home").sortWithinPartitions("home")
     return by_home.mapInArrow(search, "digest binary, first bigint, last bigint")
 
 
