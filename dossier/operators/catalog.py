@@ -4,12 +4,14 @@ from abc import ABC, abstractmethod
 from datetime import date, datetime, timedelta
 from typing import override
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dossier.functions.measures import as_utc
 from dossier.schema import WIDE_COLUMNS
 
+MAX_BACKUPS = 100_000
 BACKUP_PREFIX = "profiles_flat_backup_"
 
 
@@ -87,3 +89,11 @@ class BackupTables(Backups):
     @override
     def uncounted_rows(self) -> DataFrame:
         return self.rows
+
+
+def collected(entries: DataFrame) -> pa.Table:
+    """Rows about the catalog's entries. A table too long to be a catalog of backups is refused."""
+    rows = entries.limit(MAX_BACKUPS + 1).toArrow()
+    if len(rows) > MAX_BACKUPS:
+        raise ValueError(f"The catalog lists more than {MAX_BACKUPS} backups.")
+    return rows

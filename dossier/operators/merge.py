@@ -14,6 +14,8 @@ from dossier.functions.measures import time_literal
 from dossier.operators.skew import Measured, lookup_join, measure
 from dossier.schema import DERIVED_COLUMNS, KEY, SEARCH_VECTOR
 
+MAX_PUSHED_KEYS = 200
+
 # Narrow columns that tell apart wide rows which share a key or have none.
 _ROW_TRAITS = ("created_at", "last_updated", "full_name")
 
@@ -59,9 +61,11 @@ def without_keys(stored: DataFrame, keyed: DataFrame) -> DataFrame:
     return lookup_join(stored, measure(keyed.select(KEY)), [KEY], "left_anti", _ROW_TRAITS)
 
 
-def having_keys(stored: DataFrame, keys: Measured) -> DataFrame:
-    """The stored rows that have one of the keys."""
-    return lookup_join(stored, keys, [KEY], "left_semi", spread_by=_ROW_TRAITS)
+def having_keys(stored: DataFrame, keys: Measured, spread_by: Sequence[str] = _ROW_TRAITS) -> DataFrame:
+    """The stored rows that have one of the keys. A few keys become a filter that reaches the scan."""
+    if keys.rows <= MAX_PUSHED_KEYS and keys.fits_broadcast:
+        return stored.where(F.col(KEY).isin([row[KEY] for row in keys.frame.dropna().collect()]))
+    return lookup_join(stored, keys, [KEY], "left_semi", spread_by)
 
 
 def keys_of(keyed: DataFrame) -> Measured:

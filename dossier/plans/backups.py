@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dossier.functions.measures import time_literal
-from dossier.operators.catalog import Backups
+from dossier.operators.catalog import Backups, collected
 from dossier.operators.changes import BEFORE_ALL_CHANGES
 from dossier.operators.quality import integrity_checks
 from dossier.operators.reconcile import compare_with_backup
@@ -111,7 +111,7 @@ def expire_backups(store: BackupStore, today: date, days_to_keep: int = 30) -> D
     No job deletes what an earlier run wrote, so every run warns of the expired folders that are still on disk.
     """
     retention = store.retention(today, days_to_keep)
-    decisions = retention.toArrow()
+    decisions = collected(retention)
     dropped = [decision["table_name"] for decision in decisions.to_pylist() if decision["action"] == "dropped"]
     if dropped:
         store.drop(dropped)

@@ -4,15 +4,12 @@ from collections.abc import Collection
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dossier.operators.skew import measure, numbered
+from dossier.operators.merge import keys_of
+from dossier.operators.skew import numbered
 from dossier.schema import KEY, WIDE_COLUMNS
 from dossier.sources.wide_table import read_wide
 
-# Up to this many keys are pushed into the scan as a filter.
-MAX_PUSHED_KEYS = 1000
-
 
 def fetch_rows(spark: SparkSession, target: str, keys: str | Collection[str | None] | DataFrame) -> DataFrame:
     """The rows of one key, a list of keys or a table's ``original_id`` column, numbered in key order by ``position``.
@@ -21,9 +18,6 @@ def fetch_rows(spark: SparkSession, target: str, keys: str | Collection[str | No
     """
     if not isinstance(keys, DataFrame):
         keys = spark.createDataFrame(pa.table({KEY: pa.array([keys] if isinstance(keys, str) else keys, pa.string())}))
-    wanted = measure(keys.select(KEY).dropna().distinct())
-    if wanted.rows <= MAX_PUSHED_KEYS and wanted.fits_broadcast:
-        rows = read_wide(spark, target).where(F.col(KEY).isin([key for (key,) in wanted.frame.collect()]))
-    else:
-        rows = read_wide(spark, target, having=wanted)
+    wanted = keys_of(keys.dropna(subset=KEY))
+    rows = read_wide(spark, target, having=wanted)
     return numbered(rows, "position", KEY, like=wanted).select("position", *WIDE_COLUMNS)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dossier.functions.measures import as_utc, time_literal
-from dossier.operators.catalog import BACKUP_PREFIX, Backups, BackupTables, backup_name
+from dossier.operators.catalog import BACKUP_PREFIX, Backups, BackupTables, backup_name, collected
 from dossier.schema import BACKUP_CATALOG, BACKUP_ROWS, WIDE, WIDE_COLUMNS
 from dossier.session import concurrently
 from dossier.sources.inputs import empty_frame
@@ -30,8 +30,8 @@ class BackupStore(Store, Backups):
 
     @override
     def uncounted_rows(self) -> DataFrame:
-        uncounted = self.entries().where(F.isnull("record_count")).select("table_name").collect()
-        parts = [part for entry in uncounted for part in self.locations(entry.table_name)]
+        uncounted = collected(self.entries().where(F.isnull("record_count")))["table_name"].to_pylist()
+        parts = [part for name in uncounted for part in self.locations(name)]
         return self.spark.read.schema(BACKUP_ROWS).parquet(*parts) if parts else empty_frame(self.spark, BACKUP_ROWS)
 
     def add(self, rows: DataFrame, taken_at: datetime) -> tuple[str, int]:
@@ -52,7 +52,7 @@ class BackupStore(Store, Backups):
 
     def copy_from(self, backups: BackupTables) -> None:
         """Fill a new store from backups kept in one table, splitting them into folders in one pass with no shuffle."""
-        names = [entry.table_name for entry in backups.entries().select("table_name").collect()]
+        names = collected(backups.entries())["table_name"].to_pylist()
         slot = F.coalesce(F.array_position(F.lit(names).cast("array<string>"), F.col("backup_name")), F.lit(0))
         part = self.new_part("copied")
         writer = backups.rows.withColumn("slot", slot).write.options(**self.parquet_options).partitionBy("slot")

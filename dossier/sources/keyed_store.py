@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dossier.operators.merge import having_keys
 from dossier.operators.skew import Measured, hot_keys, is_hot, lookup_join, task_count
 from dossier.schema import KEY
 from dossier.sources.inputs import empty_frame
@@ -50,8 +51,10 @@ class KeyedStore(Store):
             frames.append(rows)
         if plain:
             rows = self.spark.read.schema(columns).parquet(*plain).select("*", "_metadata.row_index")
-            for keys, how in filters:
-                rows = lookup_join(rows, keys, [KEY], how, spread_by=["row_index"])
+            if having:
+                rows = having_keys(rows, having, spread_by=["row_index"])
+            if lacking:
+                rows = lookup_join(rows, lacking, [KEY], "left_anti", spread_by=["row_index"])
             frames.append(rows.drop("row_index"))
         return reduce(DataFrame.unionByName, frames[1:] or frames)
 

@@ -12,7 +12,7 @@ from dossier.operators.changes import effective_changes, net_changes
 from dossier.operators.flatten import flatten
 from dossier.operators.index import FIELDS, posting_lists
 from dossier.operators.rankings import COMPANY_LIMIT, leaders, value_counts
-from dossier.operators.skew import Measured, materialize, removing_steps
+from dossier.operators.skew import Measured, materialize, measure, removing_steps
 from dossier.schema import KEY
 from dossier.session import cached, concurrently
 from dossier.sources.keyed_store import KeyedStore
@@ -21,10 +21,14 @@ from dossier.sources.store import Store
 from dossier.sources.wide_table import read_wide
 from dossier.streaming.feed import Pace, follow_feed
 
-STARTING_STAFF, MOVES, HEADCOUNTS, RANKING = "starting_staff", "moves", "headcounts", "ranking"
+STARTING_STAFF, MOVES, HEADCOUNTS = "starting_staff", "moves", "headcounts"
+CONTENDERS, RANKING = "contenders", "ranking"
 STAFF_SCHEMA = f"{KEY} string, current_company string, last_seq bigint"
 HEADCOUNT_SCHEMA = "current_company string, employee_count bigint"
 
+# Every company above a floor is a contender. A full count sets the floor so that there are about this many per place.
+CONTENDERS_PER_PLACE = 10
+
 
 def maintain_index(
     spark: SparkSession,
@@ -57,11 +61,18 @@ def rank_companies(
     """Keep the table ``ranking`` of the commonest current companies live. Returns it.
 
     The job remembers only each key's company. A micro-batch takes one from the company that a changed key had and
-    adds one to the company it has now, so the wide table is never counted again.
+    adds one to the company it has now, and appends these shifts to the ``headcounts``. Only the companies that it
+    touches and the ``contenders``, those near the top, are then added up, unless too few of them stay near the top.
     """
 
-    def publish(store: Store, counts: DataFrame) -> None:
-        store.replace(RANKING, leaders(counts, "current_company", "employee_count", limit))
+    def publish(store: Store, contenders: DataFrame | None) -> None:
+        if contenders is None or (store.notes["floor"] and contenders.count() < limit):
+            contenders = _totals(store.read(HEADCOUNTS, HEADCOUNT_SCHEMA))
+            reserve = CONTENDERS_PER_PLACE * limit
+            beyond = contenders.orderBy(F.desc("employee_count")).take(reserve + 1)[reserve:]
+            store.notes["floor"] = beyond[0].employee_count if beyond else 0
+            store.replace(CONTENDERS, contenders.where(F.col("employee_count") > store.notes["floor"]))
+        store.replace(RANKING, leaders(contenders, "current_company", "employee_count", limit))
         store.publish()
 
     def update(batch: DataFrame, _since: Column) -> None:
@@ -70,29 +81,35 @@ def rank_companies(
         with removing_steps():
             moves = materialize(net.select(KEY, "current_company", "last_seq"))
             earlier, starting_staff = (_staff_of(store, name, moves.select(KEY)) for name in (MOVES, STARTING_STAFF))
-            shifts = _headcount_shifts(moves.frame, earlier, starting_staff)
-            per_company = store.read(HEADCOUNTS, HEADCOUNT_SCHEMA).unionByName(shifts).groupBy("current_company")
-            counts = per_company.agg(F.sum("employee_count").alias("employee_count")).where("employee_count > 0")
-            written, _ = concurrently(
+            shifts = _totals(_headcount_shifts(moves.frame, earlier, starting_staff))
+            shifted, _ = concurrently(
                 store.spark,
-                lambda: store.replace(HEADCOUNTS, counts),
-                lambda: store.append(MOVES, moves.frame, merge=_latest_moves),
+                lambda: store.append(HEADCOUNTS, shifts, merge=_totals),
+                lambda: store.append(MOVES, moves.frame.sortWithinPartitions(KEY), merge=_latest_moves),
             )
-        publish(store, written)
+        names = measure(shifted.union(store.read(CONTENDERS, HEADCOUNT_SCHEMA)).select("current_company"))
+        counts = _totals(store.read(HEADCOUNTS, HEADCOUNT_SCHEMA).join(names.for_join(), "current_company", "semi"))
+        publish(store, store.replace(CONTENDERS, counts.where(F.col("employee_count") > store.notes["floor"])))
 
     first = Store(spark, destination)
     if not first.version:
         rows = read_wide(spark, target)
-        counts, _ = concurrently(
+        staff = rows.select(KEY, "current_company").dropna().sortWithinPartitions(KEY)
+        concurrently(
             spark,
             lambda: first.replace(HEADCOUNTS, value_counts(rows, "current_company", "employee_count")),
-            lambda: first.replace(STARTING_STAFF, rows.select(KEY, "current_company").dropna()),
+            lambda: first.replace(STARTING_STAFF, staff),
         )
-        publish(first, counts)
+        publish(first, None)
     follow_feed(spark, feed, destination, update, pace)
     return Store(spark, destination).read(RANKING, HEADCOUNT_SCHEMA)
 
 
+def _totals(headcounts: DataFrame) -> DataFrame:
+    sums = headcounts.groupBy("current_company").agg(F.sum("employee_count").alias("employee_count"))
+    return sums.where(F.col("employee_count") != 0)
+
+
 def _staff_of(store: KeyedStore, name: str, keys: Measured) -> DataFrame:
     """What one of the remembered tables says about some keys. It is put in buckets when they outgrow a broadcast."""
     if not keys.fits_broadcast and store.has(name) and not store.buckets(name):

@@ -79,7 +79,7 @@ def shuffled_scans(plan):
 
 
 def test_a_large_synced_table_is_read_without_shuffling_its_base(spark, given, tmp_path, nothing_is_small):
-    target = str(tmp_path / "wide")
+    target, entries = str(tmp_path / "wide"), spark.catalog.listTables()
     sync(spark, given["profile_changes"], target, STOP_WORDS)
     catch_up.apply_backlog(spark, one_change(tmp_path, 10**6), target, STOP_WORDS)
     table = WideTable(spark, target)
@@ -88,7 +88,7 @@ def test_a_large_synced_table_is_read_without_shuffling_its_base(spark, given, t
     base = table.locations(wide_table.ROWS)[0]
     assert whole.count(base) == 1 and shuffled_scans(whole) and base not in "".join(shuffled_scans(whole))
     assert all("EqualTo(label," in line for line in filtered.splitlines() if base in line)
-    assert not [entry.name for entry in spark.catalog.listTables() if not entry.isTemporary]
+    assert spark.catalog.listTables() == entries
 
 
 def test_a_small_backlog_is_screened_once_and_writes_only_its_rows(spark, target, tmp_path):

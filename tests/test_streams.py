@@ -223,3 +223,15 @@ def test_vectors_that_the_sync_stored_show_on_an_adopted_table(spark, given, tar
     rows = sync.sync(spark, given["profile_changes"], target, STOP_WORDS)
     assert_fresh_vectors(rows.where("last_seq IS NOT NULL"), STOP_WORDS)
     assert_fresh_vectors(with_search_vectors(rows, STOP_WORDS), STOP_WORDS)
+
+
+def test_a_company_that_no_change_touches_moves_up_when_the_leaders_shrink(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(views, "CONTENDERS_PER_PLACE", 2)
+    sizes = {"a": 5, "b": 4, "c": 3, "d": 1}
+    staff = [{"original_id": f"{name}{n}", "current_company": name} for name in sizes for n in range(sizes[name])]
+    target, ranking = write_parquet(tmp_path / "staff.parquet", "profiles_flat", staff), str(tmp_path / "ranking")
+    for number, (leavers, leader) in enumerate([("a0 a1", ("b", 4)), ("a2 b0 b1", ("c", 3)), ("c0", ("a", 2))]):
+        changes = [{"seq": 10 * number + n, "op": "DELETE", "id": key} for n, key in enumerate(leavers.split())]
+        write_parquet(tmp_path / f"feed/{number}.parquet", "profile_changes", changes)
+        assert views.rank_companies(spark, str(tmp_path / "feed"), target, ranking, limit=1).collect() == [leader]
+    assert spark.read.parquet(store.Store(spark, ranking).locations(views.HEADCOUNTS)[-1]).collect() == [("c", -1)]
