@@ -94,7 +94,8 @@ def load_codec(
 def encode_documents(docs: DataFrame, codec: Codec, packed_as: str | None = None) -> DataFrame:
     """For every row ``doc_id``, the token ``ids``, ``n_tokens`` and the text ``decoded`` from the ids.
 
-    A null or empty text has no ids and decodes to the empty text. Repeated rows are encoded each time.
+    A null or empty text has no ids and decodes to the empty text. A long one is encoded whole. Repeated rows are
+    encoded each time, other columns are ignored, and no rows give no rows.
     """
     return docs.select("doc_id", codec.round_trip("text", packed_as).alias("coded")).select("doc_id", "coded.*")
 

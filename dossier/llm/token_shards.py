@@ -34,7 +34,7 @@ from dossier.sources.inputs import empty_frame
 
 END_TOKEN = "<|endoftext|>"
 
-# The shards are written in so many rounds, each of which needs room on the executors' disks for only its share.
+# The shards are written in so many waves, each of which needs room on the executors' disks for only its share.
 WAVES = 3
 
 _SEQUENCES = "slot bigint, sequence_id bigint, shard bigint, byte_offset bigint, n_tokens bigint, tokens binary"
@@ -88,7 +88,7 @@ def write_token_shards(
 
     Documents are strung together in the order of the frame; sort it to be independent of how its files are laid out.
     A null or empty text gives just the end token, and a long one runs on over many sequences. Repeated rows are written
-    each time, and so are rows without an id. An empty table gives a layout without shards.
+    each time, and so are rows without an id. Other columns are ignored. An empty table gives a layout without shards.
     """
     folder, dtype = Folder(docs.sparkSession, location), "<u2" if codec.vocabulary.size <= 1 << 16 else "<u4"
     end = np.array(codec.vocabulary.special_ids[end_token.encode()], dtype)
