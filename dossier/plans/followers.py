@@ -5,6 +5,7 @@ and then updates the followers. If it stops in between, the next write or ``upda
 until then an index that is behind refuses to answer.
 """
 
+import logging
 from datetime import datetime
 from functools import reduce
 
@@ -20,6 +21,8 @@ from dossier.sources.search_index import SearchIndex
 from dossier.sources.store import Store
 from dossier.sources.wide_table import WideTable
 
+log = logging.getLogger(__name__)
+
 INDEXES, QUEUES = "indexes", "queues"
 
 
@@ -38,8 +41,8 @@ def update_followers(spark: SparkSession, target: str) -> None:
 def attach_queue(spark: SparkSession, target: str, queue: str) -> None:
     """From now on, queue a vectorization job for every row that a batch job writes to the wide table."""
     table, jobs = WideTable.existing(spark, target), JobQueue(spark, queue)
-    if "write" not in jobs.notes:
-        jobs.notes["write"] = table.version
+    if jobs.notes.get("table") != table.folder.location():
+        jobs.notes |= {"table": table.folder.location(), "write": table.version}
         jobs.publish()
     attach(table, QUEUES, jobs)
 
@@ -52,10 +55,14 @@ def attach(table: WideTable, kind: str, follower: Store) -> None:
 
 
 def _update(table: WideTable) -> None:
-    for location in table.notes.get(INDEXES, []):
-        _update_index(table, SearchIndex.existing(table.spark, location))
-    for location in table.notes.get(QUEUES, []):
-        _update_queue(table, JobQueue.existing(table.spark, location))
+    """A follower that has been deleted, or has since been given to another table, is passed over."""
+    for kind, opened, update in ((INDEXES, SearchIndex, _update_index), (QUEUES, JobQueue, _update_queue)):
+        for location in table.notes.get(kind, []):
+            follower = opened(table.spark, location)
+            if follower.notes.get("table") == table.folder.location():
+                update(table, follower)
+            else:
+                log.warning("%s no longer follows %s", location, table.folder.location())
 
 
 def _update_index(table: WideTable, index: SearchIndex) -> None:
