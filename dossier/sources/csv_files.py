@@ -50,10 +50,9 @@ def read_csv(spark: SparkSession, folder: str) -> DataFrame:
 def parse_csv_files(files: DataFrame) -> DataFrame:
     """One row per record of each file's ``content``: ``position`` (0 is the header), the wide columns, ``problem``.
 
-    The task that holds a file, or a piece of one, only finds the record ends and reads the header. The records are
-    dealt out across tasks before they are parsed and checked.
+    No record is shuffled: the scan packs small files into even splits, and large ones arrive in pieces.
     """
-    records = _split_records(files).repartition("file_name", "position").withColumn("fields", _fields(F.col("record")))
+    records = _split_records(files).withColumn("fields", _fields(F.col("record")))
 
     def cell(name: str) -> Column:
         return F.get("cells", F.array_position("header", name).cast("int") - 1)

@@ -23,14 +23,14 @@ def split_dumps(files: DataFrame) -> DataFrame:
     """One source row ``(id, profile)`` per element of each file's ``content``, with ``position`` from 1.
 
     A profile is its element's text exactly as the file has it. Content that isn't one complete JSON value gives a
-    single row at position 0; nothing of it is salvaged. An empty array gives a single row without a position. The
-    elements are dealt out across tasks, which evens out the sizes of the files.
+    single row at position 0; nothing of it is salvaged. An empty array gives a single row without a position. No
+    element is shuffled: the scan packs small files into even splits, and large ones arrive in pieces.
     """
     wanted = F.coalesce(F.arrow_udf(_split_all, "array<string>")("content"), F.array(F.lit(None)))
     offset = F.col("offset")
     position = F.when(F.isnotnull("profile"), records_before(files) + offset + 1).when(offset.isNotNull(), 0)
     elements = files.select("*", F.posexplode_outer(wanted).alias("offset", "profile")).drop("content")
-    parsed = with_document(elements.repartition("file_name", "offset"), "profile")
+    parsed = with_document(elements, "profile")
     return parsed.withColumns({"position": position, "id": member("_id.$oid")}).drop("offset", DOCUMENT)
 
 

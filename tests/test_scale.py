@@ -15,6 +15,8 @@ from dossier.plans import catch_up, maintenance
 from dossier.queries import all_queries
 from dossier.session import overridden, scratch_root
 from dossier.sources import wide_table
+from dossier.sources.csv_files import parse_csv_files
+from dossier.sources.dumps import split_dumps
 from dossier.sources.folders import Folder
 from dossier.sources.wide_table import WideTable, read_wide
 from dossier.streaming.sync import sync
@@ -107,6 +109,12 @@ def test_a_pruned_index_is_read_without_a_join(spark, given, target, tmp_path, n
     assert "Join" not in final_plan(lists)
 
 
+@pytest.mark.parametrize("parse, content", [(parse_csv_files, "original_id\na\n"), (split_dumps, "[{}, {}]")])
+def test_files_are_parsed_where_they_are_read(spark, parse, content):
+    records = parse(spark.createDataFrame([("one", content)], "file_name string, content string"))
+    assert "Exchange" not in final_plan(records) and records.count() == 2
+
+
 def test_rows_are_numbered_across_spans(spark, events):
     keys = events.select(F.md5(F.col("id").cast("string")).alias("key"))
     found = skew.numbered(keys, "position", "key", like=skew.measure(keys))
