@@ -5,56 +5,95 @@ of these into passages, which are hashed without regard to case, punctuation and
 to the latest earlier message that has it as its own text. A message replies to the one that supplies most of its
 shallowest level that can be traced, so if the parent is missing from the archive, the nested quotes still lead to the
 grandparent.
+
+Messages are parsed where they are read. Linking shuffles only numbers and hashes, and quoted text is never shuffled.
 """
 
 import re
 import unicodedata
+from collections.abc import Iterator
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dossier.llm.arrays import (
+    LETTER,
+    NUMBER,
+    Ragged,
+    bytes_of,
+    character_kinds,
+    is_any_of,
+    mix,
+    ranges,
+    shifted,
+    word_hashes,
+)
 from dossier.llm.frames import by_slices, numbered_in_groups, readable, written
 from dossier.operators.graph import follow_to_roots
-from dossier.operators.skew import measure, removing_steps, with_preceding
+from dossier.operators.skew import lookup_join, measure, removing_steps, with_preceding
 
 MAX_MESSAGES_PER_ROW = 64
 
 # One turn in ChatML, from its role and its content.
 CHAT_TURN = "<|im_start|>%s\n%s<|im_end|>\n"
 
-# An original must supply this share of a level's characters; a greeting or a signature in common makes no reply.
+# An original must supply this share of a level's text; a greeting or a signature in common makes no reply.
 MIN_SHARE = 0.3
 
 _QUOTE_MARKS = re.compile(r"(?:[ \t]*>)+ ?|")
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|said|schrieb|a écrit|escribió)\b.{0,80}:\s*$", re.IGNORECASE)
-_PASSAGE_END = re.compile(r"[.!?]\s|[。！？]|\n[ \t]*\n")
-_WORD = re.compile(r"\w+")
 
-_PASSAGE = pa.struct({"level": pa.int32(), "words": pa.string()})
-_PARSED = pa.struct({"content": pa.string(), "passages": pa.list_(_PASSAGE)})
+# A passage ends at a stop before white space. Wide stops and empty lines are first rewritten as such.
+_STOPS, _SPACES = b".!?", b" \t\n\v\f\r"
+_OTHER_ENDS = re.compile(r"[。！？]|\n[ \t]*\n")
+
+_PARSED = "struct<content: string, passages: array<struct<level: int, passage: bigint, size: int>>>"
 
 
-def parse_message(text: str) -> tuple[str, list[tuple[int, str]]]:
-    """A message's own text, and its distinct normalized passages by level of quotation, where 0 is its own.
+def split_levels(text: str) -> Iterator[tuple[int, str]]:
+    """A message's non-empty blocks of lines, each with its level of quotation, where 0 is the message's own text.
 
     A line's level is its number of leading ``>``. A line like "Kim wrote:" that introduces a quote belongs to no level.
     """
     marked = ((_QUOTE_MARKS.match(line)[0], line) for line in text.replace("\r\n", "\n").split("\n"))
     by_level = groupby(marked, key=lambda pair: pair[0].count(">"))
     blocks = [(level, "\n".join(line[len(marks) :] for marks, line in lines).strip()) for level, lines in by_level]
-    own, passages = [], {}
     for (level, block), (next_level, _) in zip(blocks, [*blocks[1:], (0, "")]):
         rest, _, last_line = block.rpartition("\n")
-        if next_level > level and _ATTRIBUTION.search(last_line):
+        if next_level > level and last_line.endswith(":") and _ATTRIBUTION.search(last_line):
             block = rest.strip()
-        if level == 0 and block:
-            own.append(block)
-        for passage in _PASSAGE_END.split(unicodedata.normalize("NFC", block).casefold()):
-            if words := _WORD.findall(passage):
-                passages[level, " ".join(words)] = None
-    return "\n".join(own), list(passages)
+        if block:
+            yield level, block
+
+
+def hash_passages(blocks: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each passage that has words: the number of its block, a hash of its words in order, and their bytes."""
+    folded = [_OTHER_ENDS.sub(". ", unicodedata.normalize("NFC", block).casefold()) for block in blocks]
+    data = bytes_of(pa.array(folded, pa.string()))
+    ends = np.flatnonzero(is_any_of(data.values, _STOPS) & shifted(is_any_of(data.values, _SPACES), 1))
+    passages, kinds = Ragged(data.values, np.union1d(data.offsets, ends)), character_kinds(data.values)
+    in_word = (kinds == LETTER) | (kinds == NUMBER)
+    words = word_hashes(passages, in_word)
+    places = ranges(np.zeros_like(words.sizes), words.sizes).astype(np.uint64)
+    hashes, sizes = words.reduce(mix(words.values + places), np.uint64), passages.reduce(in_word, np.int32)
+    return data.row_at(passages.offsets[:-1][sizes > 0]), hashes[sizes > 0], sizes[sizes > 0]
+
+
+def parse_messages(texts: pa.Array) -> pa.Array:
+    """Each message's own text as ``content``, and its distinct ``passages`` as ``level``, ``passage`` and ``size``."""
+    messages = [list(split_levels(text)) for text in texts.to_pylist()]
+    contents = pa.array(["\n".join(block for level, block in one if level == 0) for one in messages], pa.string())
+    blocks, hashes, sizes = hash_passages([block for one in messages for _, block in one])
+    owners = [(row, level) for row, one in enumerate(messages) for level, _ in one]
+    rows, levels = np.array(owners, np.uint64).reshape(-1, 2)[blocks].T
+    firsts = np.sort(np.unique(mix(hashes + rows) + levels, return_index=True)[1])
+    fields = levels[firsts].astype(np.int32), hashes[firsts].view(np.int64), sizes[firsts]
+    passages = pa.StructArray.from_arrays(fields, ["level", "passage", "size"])
+    offsets = np.searchsorted(rows[firsts], np.arange(len(messages) + 1, dtype=np.uint64)).astype(np.int32)
+    return pa.StructArray.from_arrays([contents, pa.ListArray.from_arrays(offsets, passages)], ["content", "passages"])
 
 
 def link_replies(messages: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
@@ -68,15 +107,10 @@ def link_replies(messages: DataFrame, min_share: float = MIN_SHARE) -> DataFrame
     ties go by id, role and text. A null text is empty. A message whose quotes can't be traced starts a conversation.
     Long texts are parsed whole, other columns are ignored, and no rows give no rows.
     """
-    numbered = written(_parsed_in_order(messages)).frame
+    parsed = written(_parsed(messages)).frame
     with removing_steps(but_the_last=True):
-        parents = written(_parents(numbered, min_share)).frame
-        paths = follow_to_roots(parents.select("node", "target")).frame.withColumnRenamed("target", "root")
-        tree = numbered.select("node").join(paths, "node", "left").join(parents.drop("target"), "node", "left")
-        conversation, depth = F.coalesce("root", "node"), F.zeroifnull("distance")
-        tree = written(tree.select("node", "parent_id", conversation.alias("conversation"), depth.alias("depth")))
-        turns = numbered_in_groups(tree.frame, "turn", "conversation", ["depth", "node"])
-    placed = numbered.join(turns, "node")
+        places = written(_places(parsed, min_share))
+    placed = parsed.join(places.for_join(), "row")
     return placed.select("conversation", "turn", "depth", "message_id", "parent_id", "role", "content")
 
 
@@ -103,41 +137,44 @@ def build_conversations(
     )
 
 
-def _parsed_in_order(messages: DataFrame) -> DataFrame:
-    """The messages with their ``content`` and hashed ``passages``, and a ``node`` number that grows with time."""
-
-    def parse(texts: pa.Array) -> pa.Array:
-        return pa.array(map(parse_message, texts.to_pylist()), _PARSED)
-
-    def hashed(passage: Column) -> Column:
-        level, words = passage["level"], passage["words"]
-        return F.struct(level.alias("level"), F.xxhash64(words).alias("passage"), F.length(words).alias("size"))
-
+def _parsed(messages: DataFrame) -> DataFrame:
+    """The messages with their ``content`` and hashed ``passages``, and a ``row`` number that tells copies apart."""
     texts = messages.select("message_id", "sent_at", "role", readable().alias("text"))
-    in_order = texts.orderBy("sent_at", "message_id", "role", F.xxhash64("text"))
-    fields = "struct<content: string, passages: array<struct<level: int, words: string>>>"
-    return in_order.withColumn("parsed", by_slices(F.col("text"), lambda: parse, fields)).select(
-        F.monotonically_increasing_id().alias("node"),
+    return texts.withColumn("parsed", by_slices(F.col("text"), lambda: parse_messages, _PARSED)).select(
+        F.monotonically_increasing_id().alias("row"),
         "message_id",
+        "sent_at",
         "role",
-        "parsed.content",
-        F.transform("parsed.passages", hashed).alias("passages"),
+        F.xxhash64("text").alias("text_hash"),
+        "parsed.*",
     )
 
 
+def _places(parsed: DataFrame, min_share: float) -> DataFrame:
+    """Each ``row`` with its ``parent_id``, ``conversation``, ``depth`` and ``turn``."""
+    in_order = parsed.orderBy("sent_at", "message_id", "role", "text_hash", "row")
+    numbered = written(in_order.select(F.monotonically_increasing_id().alias("node"), "row", "message_id", "passages"))
+    parents = written(_parents(numbered.frame, min_share)).frame
+    ids = written(numbered.frame.select(F.col("node").alias("target"), F.col("message_id").alias("parent_id")))
+    named = lookup_join(parents, ids, ["target"], "inner", spread_by=["node"]).drop("target")
+    tree = numbered.frame.join(follow_to_roots(parents).frame, "node", "left").join(named, "node", "left")
+    conversation, depth = F.coalesce("target", "node").alias("conversation"), F.zeroifnull("distance").alias("depth")
+    tree = written(tree.select("node", "row", "parent_id", conversation, depth)).frame
+    return numbered_in_groups(tree, "turn", "conversation", ["depth", "node"]).drop("node")
+
+
 def _parents(numbered: DataFrame, min_share: float) -> DataFrame:
-    """Each reply as ``node``, with its parent as ``target`` and ``parent_id``. Of equally good ones the latest wins.
+    """Each reply as ``node``, a number that grows with time, and its parent as ``target``. Of equals the latest wins.
 
     Joining quotes to all messages with the same passage would be quadratic for a common one. Instead the uses of a
     passage are put in order of time, and each quote takes the nearest original before it.
     """
-    original = F.when(F.col("level") == 0, F.struct("node", "message_id"))
-    uses = numbered.select("node", "message_id", F.inline("passages")).withColumn("own", original).drop("message_id")
+    is_own = F.col("level") == 0
+    uses = numbered.select("node", F.inline("passages")).withColumn("own", F.when(is_own, F.col("node")))
     # A message's quotes come just before its own passages, so that it can't quote itself.
-    moment = 2 * F.col("node") + (F.col("level") == 0).cast("int")
-    traced = with_preceding(measure(uses), "own", "original", "passage", moment).where(F.col("level") > 0)
+    moment = 2 * F.col("node") + is_own.cast("int")
+    traced = with_preceding(measure(uses), "own", "original", "passage", moment).where(~is_own)
     supplied = traced.repartition("node").groupBy("node", "level", "original").agg(F.sum("size").alias("size"))
     shares = supplied.withColumn("share", F.col("size") / F.sum("size").over(Window.partitionBy("node", "level")))
-    best = F.max_by("original", F.struct(-F.col("level"), "size", "original.node")).alias("best")
-    chosen = shares.where(F.isnotnull("original") & (F.col("share") >= min_share)).groupBy("node").agg(best)
-    return chosen.select("node", F.col("best.node").alias("target"), F.col("best.message_id").alias("parent_id"))
+    best = F.max_by("original", F.struct(-F.col("level"), "size", "original")).alias("target")
+    return shares.where(F.isnotnull("original") & (F.col("share") >= min_share)).groupBy("node").agg(best)

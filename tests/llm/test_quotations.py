@@ -1,6 +1,13 @@
 """All messages here are made up for the tests."""
 
-from dossier.llm.quotations import build_conversations, link_replies, parse_message
+import re
+import unicodedata
+
+import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from dossier.llm.quotations import build_conversations, hash_passages, link_replies, parse_messages, split_levels
 from tests.llm.corpus import prose, tuples
 
 COLUMNS = "message_id bigint, sent_at int, role string, text string"
@@ -19,10 +26,38 @@ MAILBOX = [
 ]
 
 
+def hashed(level, words):
+    _, (passage,), _ = hash_passages([words])
+    return {"level": level, "passage": passage.view("int64"), "size": len(words.replace(" ", "").encode())}
+
+
 def test_levels_and_passages():
-    own, passages = parse_message("Hi!\nSam wrote:\n> Kim wrote:\n> > One,\n>> two. Three\n>\n> FOUR\nJo said: five")
-    assert own == "Hi!\nJo said: five"
-    assert passages == [(0, "hi"), (2, "one two"), (2, "three"), (1, "four"), (0, "jo said five")]
+    text = "Hi!\nSam wrote:\n> Kim wrote:\n> > One,\n>> two. Three\n>\n> FOUR\nJo said: five"
+    (parsed,) = parse_messages(pa.array([text])).to_pylist()
+    assert parsed["content"] == "Hi!\nJo said: five"
+    expected = [(0, "hi"), (2, "one two"), (2, "three"), (1, "four"), (0, "jo said five")]
+    assert parsed["passages"] == [hashed(*passage) for passage in expected]
+
+
+def test_order_and_borders_of_words_tell_passages_apart():
+    passages = ["one two", "two one", "onetwo", "one two two", "one", "on etwo"]
+    assert len(set(hash_passages(passages)[1])) == len(passages)
+
+
+PIECES = ["ka", "LO", "é", "e\u0301", "ß", "東", "7", " ", ",", ".", "!", "。", "\n", "\r\n", "\n> ", ">", " wrote:"]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=1, max_size=4))
+def test_a_batch_parses_as_its_messages_do_word_by_word(texts):
+    def passages(text):
+        for level, block in split_levels(text):
+            for passage in re.split(r"[.!?]\s|[。！？]|\n[ \t]*\n", unicodedata.normalize("NFC", block).casefold()):
+                if words := re.findall(r"\w+", passage):
+                    yield level, " ".join(words)
+
+    expected = [[hashed(*passage) for passage in dict.fromkeys(passages(text))] for text in texts]
+    assert parse_messages(pa.array(texts)).field("passages").to_pylist() == expected
 
 
 def test_replies_find_their_originals(spark):
