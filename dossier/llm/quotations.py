@@ -1,10 +1,9 @@
 """Turn messages that quote each other, as in mail and forums, into conversations for chat training.
 
 No thread ids or reply headers are needed. Each message is parsed into its own text and its levels of quotation, and all
-of these into passages, which are hashed without regard to case, punctuation and line wrapping. A quoted passage leads
-to the latest earlier message that has it as its own text. A message replies to the one that supplies most of its
-shallowest level that can be traced, so if the parent is missing from the archive, the nested quotes still lead to the
-grandparent.
+of these into passages, which are hashed without regard to case, punctuation and line wrapping. A message replies to
+the earlier one whose own text holds most of its shallowest level that can be traced, so if the parent is missing from
+the archive, the nested quotes still lead to the grandparent. Time decides only between messages that hold equally much.
 
 Messages are parsed where they are read. Linking shuffles only numbers and hashes, and quoted text is never shuffled.
 """
@@ -16,7 +15,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dossier.llm.arrays import (
@@ -31,9 +30,9 @@ from dossier.llm.arrays import (
     shifted,
     word_hashes,
 )
-from dossier.llm.frames import by_slices, numbered_in_groups, readable, written
+from dossier.llm.frames import Step, by_slices, numbered_in_groups, readable, written
 from dossier.operators.graph import follow_to_roots
-from dossier.operators.skew import lookup_join, measure, removing_steps, with_preceding
+from dossier.operators.skew import Measured, lookup_join, measure, removing_steps, with_preceding
 
 MAX_MESSAGES_PER_ROW = 64
 
@@ -166,15 +165,101 @@ def _places(parsed: DataFrame, min_share: float) -> DataFrame:
 def _parents(numbered: DataFrame, min_share: float) -> DataFrame:
     """Each reply as ``node``, a number that grows with time, and its parent as ``target``. Of equals the latest wins.
 
-    Joining quotes to all messages with the same passage would be quadratic for a common one. Instead the uses of a
-    passage are put in order of time, and each quote takes the nearest original before it.
+    The result is that of comparing every level with every earlier message. The nearest holders of a level's passages
+    are scored first, and the other holders of a passage only if one of them could still do better.
     """
+    uses = numbered.select("node", F.inline("passages"))
+    own = uses.where("level = 0").withColumnRenamed("node", "original")
+    shared = written(own.groupBy("passage").agg(F.count("*").alias("holders")).where("holders > 1"))
+    held = F.sort_array(F.collect_list(_tag(F.col("passage"), F.col("size")))).alias("held")
+    holdings = written(lookup_join(own, shared, ["passage"], "inner", ["original"]).groupBy("original").agg(held))
+    levels = _best_of_nearest(uses, shared, holdings)
+    scores = levels.select("node", "level", "total", "best.*").where(_is_enough(min_share)).drop("total")
+    leads = written(_leads(levels, min_share))
+    if leads.rows:
+        scores = scores.unionByName(_best_of_all(leads.frame, levels, holdings, min_share))
+    return scores.groupBy("node").agg(
+        F.max_by("original", F.struct(-F.col("level"), "size", "original")).alias("target")
+    )
+
+
+def _best_of_nearest(uses: DataFrame, shared: Step, holdings: Step) -> DataFrame:
+    """Each quoted level with its ``total`` size, and the ``best`` of the nearest holders of its passages.
+
+    ``shared`` lists its traced passages that several messages hold. Any other passage counts for its only holder.
+    """
+    quotes = _with_nearest(measure(uses), "passage")
+    if not shared.fits_broadcast:
+        quotes = written(quotes).frame
+    quotes = lookup_join(quotes, shared, ["passage"], "left", spread_by=["node"])
+    is_shared, level = F.isnotnull("holders") & F.isnotnull("original"), Window.partitionBy("node", "level")
+    per_holder = quotes.repartition("node").groupBy("node", "level", "original")
+    supplied = per_holder.agg(
+        F.sum("size").alias("total"),
+        F.zeroifnull(F.sum(F.when(~is_shared, F.col("size")))).alias("alone"),
+        F.collect_list(F.when(is_shared, F.struct("passage", "size", "holders", "original"))).alias("shared"),
+    )
+    whole = {"total": F.sum("total").over(level), "shared": F.flatten(F.collect_list("shared").over(level))}
+    candidates = supplied.withColumns(whole).where(F.isnotnull("original"))
+    if not holdings.fits_broadcast:
+        candidates = written(candidates).frame
+    scored = lookup_join(candidates, holdings, ["original"], "left", spread_by=["node"])
+    best = F.max(F.struct((F.col("alone") + _size_in_common()).alias("size"), "original")).alias("best")
+    return written(scored.groupBy("node", "level", "total").agg(best, F.first("shared").alias("shared"))).frame
+
+
+def _leads(levels: DataFrame, min_share: float) -> DataFrame:
+    """The rarest passages of each level, of which a message must hold one in order to beat the ``best`` so far.
+
+    If a passage is the rarest that a message holds, the message has at most that one and all commoner ones, and it is
+    no later than the passage's nearest holder.
+    """
+    commoner = Window.partitionBy("node", "level").orderBy(F.desc("holders"), "passage")
+    passages = levels.where(F.size("shared") > 1).select("node", "level", "total", "best", F.inline("shared"))
+    bounds = passages.withColumn("size", F.sum("size").over(commoner))
+    could_win = _is_enough(min_share) & (F.struct("size", "original") > F.col("best"))
+    return bounds.where(could_win).select("node", "level", "passage")
+
+
+def _best_of_all(leads: DataFrame, levels: DataFrame, holdings: Step, min_share: float) -> DataFrame:
+    """The earlier holders of the leads that have most of a level's shared passages, as ``original`` and ``size``.
+
+    Messages with the same shared passages are of one ``kind``, which is scored once and stands for its nearest member.
+    """
+    members = holdings.frame.withColumn("kind", F.xxhash64("held"))
+    kinds = written(members.groupBy("kind").agg(F.min("original").alias("earliest"), F.first("held").alias("held")))
+    passages = F.transform("held", lambda tag: F.substring_index(tag, ":", 1).cast("bigint"))
+    postings = written(kinds.frame.select("kind", "earliest", F.explode(passages).alias("passage")))
+    met = lookup_join(leads, postings, ["passage"], "inner", spread_by=["node"]).where("earliest < node")
+    pairs = met.select("node", "level", "kind").repartition("node", "level").distinct().join(levels, ["node", "level"])
+    scored = lookup_join(pairs, kinds, ["kind"], "inner", spread_by=["node"])
+    scored = scored.select("node", "level", "total", "kind", _size_in_common().alias("size"))
+    ranked = scored.withColumn("most", F.max("size").over(Window.partitionBy("node", "level")))
+    winners = ranked.where(_is_enough(min_share) & (F.col("size") == F.col("most"))).drop("total", "most")
+    own = members.select(F.col("original").alias("node"), F.lit(0).alias("level"), "kind")
+    return _with_nearest(written(winners.unionByName(own, allowMissingColumns=True)), "kind").drop("kind")
+
+
+def _with_nearest(uses: Measured, key: str) -> DataFrame:
+    """The quoted uses, each with its ``original``: the nearest earlier node that has the same key at level 0."""
     is_own = F.col("level") == 0
-    uses = numbered.select("node", F.inline("passages")).withColumn("own", F.when(is_own, F.col("node")))
     # A message's quotes come just before its own passages, so that it can't quote itself.
     moment = 2 * F.col("node") + is_own.cast("int")
-    traced = with_preceding(measure(uses), "own", "original", "passage", moment).where(~is_own)
-    supplied = traced.repartition("node").groupBy("node", "level", "original").agg(F.sum("size").alias("size"))
-    shares = supplied.withColumn("share", F.col("size") / F.sum("size").over(Window.partitionBy("node", "level")))
-    best = F.max_by("original", F.struct(-F.col("level"), "size", "original")).alias("target")
-    return shares.where(F.isnotnull("original") & (F.col("share") >= min_share)).groupBy("node").agg(best)
+    events = uses.select("*", F.when(is_own, F.col("node")).alias("own"))
+    return with_preceding(events, "own", "original", key, moment).where(~is_own).drop("own")
+
+
+def _is_enough(min_share: float) -> Column:
+    return F.col("size") / F.col("total") >= min_share
+
+
+def _tag(passage: Column, size: Column) -> Column:
+    """A passage with its size as one string, since Spark intersects lists of structs in quadratic time."""
+    return F.concat_ws(":", passage, size)
+
+
+def _size_in_common() -> Column:
+    """The size of a level's ``shared`` passages that are among the ``held`` ones."""
+    common = F.array_intersect(F.transform("shared", lambda one: _tag(one["passage"], one["size"])), "held")
+    sizes = F.transform(common, lambda tag: F.substring_index(tag, ":", -1).cast("bigint"))
+    return F.zeroifnull(F.aggregate(sizes, F.lit(0).cast("bigint"), lambda total, size: total + size))

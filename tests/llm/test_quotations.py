@@ -1,5 +1,6 @@
 """All messages here are made up for the tests."""
 
+import random
 import re
 import unicodedata
 
@@ -76,6 +77,37 @@ def test_replies_find_their_originals(spark):
     }
 
 
+def test_later_repeats_of_its_passages_do_not_displace_the_parent(spark):
+    long, short, *quarters = (f"{prose(seed, words)}." for seed, words in enumerate([40, 8, 20, 20, 20, 20]))
+    texts = [f"{long} {short}", long, f"> {long} {short}\nYes."]
+    texts += [" ".join(quarters), *quarters, f"> {' '.join(quarters)}\nNo."]
+    linked = link_replies(spark.createDataFrame([(n, n, "user", text) for n, text in enumerate(texts)], COLUMNS))
+    assert tuples(linked.where("parent_id is not null"), "message_id", "parent_id") == [(2, 0), (8, 3)]
+
+
+def test_parents_are_those_of_comparing_all_pairs(spark, either_way):
+    chance, common, messages = random.Random(0), [prose(seed, 2 + seed % 5) for seed in range(12)], []
+    for number in range(200):
+        own = {*chance.sample(common, chance.randint(1, 4)), *[prose(f"own {number}", 3)] * (number % 2)}
+        pool = [*common, *(prose(f"own {chance.randrange(200)}", 3) for _ in range(8))]
+        messages.append([own, *(set(chance.sample(pool, chance.randint(0, 7))) for _ in range(2))])
+
+    def size(passages):
+        return sum(len(passage.replace(" ", "")) for passage in passages)
+
+    def parent(number):
+        for quoted in filter(None, messages[number][1:]):
+            most, holder = max(((size(quoted & messages[n][0]), n) for n in range(number)), default=(0, None))
+            if most / size(quoted) >= 0.3:
+                return holder
+
+    def text(levels):
+        return "\n".join(f"{'>' * level}{one}." for level, passages in enumerate(levels) for one in sorted(passages))
+
+    mailbox = spark.createDataFrame([(n, n, "user", text(levels)) for n, levels in enumerate(messages)], COLUMNS)
+    assert dict(tuples(link_replies(mailbox), "message_id", "parent_id")) == {n: parent(n) for n in range(200)}
+
+
 def test_chat_text_has_no_quotes_and_odd_rows_are_kept(spark):
     long = prose("long", 150_000)
     odd = [(None, None, None, None), (20, 1, "user", ""), (21, 1, "user", long), *[(22, 2, None, f"> {long}\nYes")] * 2]
