@@ -1,8 +1,8 @@
 """Restore words that were disguised by leetspeak, spacing or repeated letters, with a noisy-channel model.
 
 The channel says what each character may stand for, and at what cost. A character language model, counted on the corpus,
-says how likely each reading is. Viterbi's algorithm finds the best path through the resulting lattice. Nearly all of a
-text has a single reading, so only the spans that show a sign of disguise are decoded, each distinct one once per task.
+says how likely each reading is. Viterbi's algorithm finds the best path through the resulting lattice. Most of a text
+has a single reading, so only the spans that may be disguised are decoded, and each task remembers the recent ones.
 """
 
 import math
@@ -174,20 +174,26 @@ def _symbols(data: np.ndarray) -> np.ndarray:
 
 
 def _suspect_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Words with a sign or joiner among their letters or with a tripled letter, and words spelled l i k e this."""
-    letter, sign = character_kinds(data) == LETTER, is_any_of(data, "".join(LOOKALIKES).encode())
+    """Words with a sign or joiner among their letters or with a repeated letter, and words spelled l i k e this.
+
+    As in the lattice, a run of one character takes one place, whatever its bytes. Only signs are counted one by one.
+    """
+    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+    places, signs = np.flatnonzero(data & 0xC0 != 0x80), "".join(LOOKALIKES).encode()
+    opens_run = (points != shifted(points, -1)) | is_any_of(data[places], signs)
+    places, repeated = places[opens_run], (points == shifted(points, 1))[opens_run]
+    heads = data[places]
+    letter, sign = character_kinds(data)[places] == LETTER, is_any_of(heads, signs)
     glyph = letter | sign
     after_glyph, before_glyph = shifted(glyph, -1), shifted(glyph, 1)
-    two_bytes = glyph & ~after_glyph & (data >= 0xC0) & ~shifted(glyph, 2)
-    alone = glyph & ~after_glyph & ~before_glyph | two_bytes | shifted(two_bytes, -1)
-    gap = (data == ord(" ")) & shifted(alone, -1) & shifted(alone, 1)
-    spaced = gap & (shifted(gap, -2) | shifted(gap, 2) | shifted(gap, -3) | shifted(gap, 3))
-    joint = is_any_of(data, JOINERS.encode()) & after_glyph & before_glyph
+    alone = glyph & ~after_glyph & ~before_glyph
+    gap = (heads == ord(" ")) & shifted(alone, -1) & shifted(alone, 1)
+    spaced = gap & (shifted(gap, -2) | shifted(gap, 2))
+    joint = is_any_of(heads, JOINERS.encode()) & after_glyph & before_glyph
     # At the end of a word, most signs are punctuation, and three in a row are decoration.
-    closing = is_any_of(data, b"013456789@$") & shifted(letter, -1) & ~(before_glyph & shifted(sign, 2))
-    tripled = letter & (data == shifted(data, 1)) & (data == shifted(data, 2))
-    marks = np.flatnonzero((sign | joint | spaced) & shifted(letter, 1) | closing | tripled)
+    closing = is_any_of(heads, b"013456789@$") & shifted(letter, -1) & ~(before_glyph & shifted(sign, 2))
+    marks = np.flatnonzero((sign | joint | spaced) & shifted(letter, 1) | closing | letter & repeated)
     inside = glyph | joint | spaced
     starts, ends = runs(inside, np.array([0]))
-    marked = np.unique(np.searchsorted(starts, marks, "right") - 1)
-    return starts[marked], ends[marked]
+    marked, bounds = np.unique(np.searchsorted(starts, marks, "right") - 1), np.append(places, len(data))
+    return bounds[starts[marked]], bounds[ends[marked]]

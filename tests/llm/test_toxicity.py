@@ -47,6 +47,23 @@ def test_disguised_words_are_restored(spark, model):
     assert tuples(docs, "doc_id", model.restored("text")) == in_order(expected)
 
 
+# These disguises are made up for the test.
+@pytest.mark.parametrize(
+    "disguise, word",
+    [
+        ("iiddiioott", "idiot"),
+        ("blööder", "blöder"),
+        ("blöööder", "blöder"),
+        ("i  d  i  o  t", "idiot"),
+        ("b  l   ö d  e  r", "blöder"),
+        ("m--o--r--o--n", "moron"),
+    ],
+)
+def test_runs_of_any_length_and_script_are_restored(model, disguise, word):
+    restored = Restorer(model.costs.value).restore(pa.array([f"東京 😀  kalo  {disguise}, worthless!", disguise]))
+    assert restored.to_pylist() == [f"東京 😀  kalo  {word}, worthless!", word]
+
+
 def test_plain_text_is_left_alone(model):
     texts = ["", "in 2024, kalo paid $5.50!", "mira!!! kalo*** | 東京 😀", "a", "b", "c"]
     assert Restorer(model.costs.value).restore(pa.array(texts)).to_pylist() == texts
