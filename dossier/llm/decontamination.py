@@ -72,14 +72,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
 
     For the closest of them, of equally close ones the smallest, there follow ``item_id``, the fewest ``substitutions``
     in a window, and the ``first_token`` and ``last_token`` of the document that its windows cover, counted from 0.
-    These are null for a clean row. Where items read alike all around a seed, the smallest ``item_id`` stands for them.
+    These are null for a clean row. Items are told apart by their ids; those without one count as one, which comes last.
     Null and empty texts, on either side, overlap nothing. Repeated rows get the same answer, and ids may be null. Long
     texts are searched whole and other columns are ignored. An empty benchmark leaves every row clean, and no rows give
     no rows.
     """
-    closest = F.min(F.struct("substitutions", "item_id", "first_token", "last_token"))
+    closest = F.min(F.struct("substitutions", F.isnull("item_id"), "item_id", "first_token", "last_token"))
     with removing_steps(but_the_last=True):
-        overlaps = _overlaps(docs, benchmark, rule)
+        contexts = written(_contexts(benchmark, rule)).frame
+        overlaps = _per_item(written(_overlaps(docs, contexts, rule)).frame, contexts)
         per_row = written(overlaps.groupBy("key").agg(F.count("*").alias("n_items"), closest.alias("closest")))
     keys = docs.select("doc_id", row_key().alias("key"))
     return keys.join(per_row.for_join(), "key", "left").select(
@@ -93,27 +94,45 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The rows that ``find_contamination`` finds clean, with all their columns."""
     with removing_steps(but_the_last=True):
-        contaminated = written(_overlaps(docs, benchmark, rule).select("key").distinct())
+        contaminated = written(_overlaps(docs, _contexts(benchmark, rule), rule).select("key").distinct())
     return without(docs, row_key(), contaminated)
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    """One row per document and item with a verified window."""
+def _contexts(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Each distinct seed with the tokens around it, the ``items`` that read so, and a hash of these as ``group``."""
     alike = _seeds(benchmark, F.col("item_id"), rule).groupBy("seed", F.col("around").alias("expected"), "length")
-    tests = written(alike.agg(F.min("key").alias("item_id")))
+    items = F.sort_array(F.collect_set(F.struct(F.col("key").alias("item_id"))))
+    # A hash skips nulls, so only the size shows an item without an id.
+    return alike.agg(items.alias("items")).withColumn("group", F.xxhash64("items", F.size("items")))
+
+
+def _overlaps(docs: DataFrame, contexts: DataFrame, rule: OverlapRule) -> DataFrame:
+    """One row per document and ``group`` of items with a verified window. Items that read alike are compared once."""
+    tests = written(contexts.drop("items"))
     sieve = docs.sparkSession.sparkContext.broadcast(filter_of(tests, F.col("seed"), SIEVE_CELLS_PER_SEED).to_numpy())
     passed = _seeds(docs, row_key(), rule, sieve).drop("length")
     if not tests.fits_broadcast:
         passed = written(passed).frame
     hits = lookup_join(passed, tests, ["seed"], "inner", spread_by=["key", "position"])
-    per_item = _verified_windows(hits, rule).groupBy("key", "item_id")
-    return per_item.agg(
+    per_group = _verified_windows(hits, rule).groupBy("key", "group")
+    return per_group.agg(
         F.min("substitutions").alias("substitutions"),
         F.min("start").alias("first_token"),
         F.max(F.col("start") + F.col("length") - 1).alias("last_token"),
     )
 
 
+def _per_item(overlaps: DataFrame, contexts: DataFrame) -> DataFrame:
+    """One row per document and item, from the overlaps of all groups that the item is in."""
+    groups = written(contexts.select("group", "items").dropDuplicates(["group"]))
+    members = lookup_join(overlaps, groups, ["group"], "inner", spread_by=["key"]).select("*", F.inline("items"))
+    return members.groupBy("key", "item_id").agg(
+        F.min("substitutions").alias("substitutions"),
+        F.min("first_token").alias("first_token"),
+        F.max("last_token").alias("last_token"),
+    )
+
+
 def _seeds(texts: DataFrame, key: Column, rule: OverlapRule, sieve: Broadcast | None = None) -> DataFrame:
     """The seeds of the texts, with their ``position`` and the token hashes ``around`` them, which are 0 beyond a text.
 
@@ -157,7 +176,7 @@ def _verified_windows(hits: DataFrame, rule: OverlapRule) -> DataFrame:
 
     length, shift, marks = F.col("length"), F.col("shift"), F.col("marks")
     alignment = F.array_join(F.zip_with("around", "expected", mark), "").alias("alignment")
-    aligned = hits.select("key", "item_id", "position", "length", alignment)
+    aligned = hits.select("key", "group", "position", "length", alignment)
     windows = aligned.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(rule.lead)))).withColumns(
         {"start": F.col("position") - rule.lead + shift, "marks": F.substr("alignment", shift + 1, length.cast("int"))}
     )

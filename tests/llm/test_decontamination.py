@@ -56,6 +56,19 @@ def test_odd_rows_stay_and_leaks_go(spark, either_way):
     assert report == in_order((row[0], row in leaks) for row in [*ODD_ROWS, *leaks])
 
 
+def test_items_that_read_alike_all_count(spark, either_way):
+    repeated, passage, ending = prose("repeated", 20), prose("passage", 60), prose("ending", 30)
+    items = [(1, repeated), (2, repeated), (2, repeated), (None, repeated), (3, passage), (4, f"{passage} {ending}")]
+    middle = " ".join(passage.split()[20:40])
+    docs = corpus(spark, [(1, repeated), (2, middle), (3, ending), (4, f"{passage} {ending} {repeated}")])
+    assert tuples(find_contamination(docs, benchmark(spark, items))) == [
+        (1, True, 3, 1, 0, 0, 19),
+        (2, True, 2, 3, 0, 0, 19),
+        (3, True, 1, 4, 0, 0, 29),
+        (4, True, 5, 1, 0, 90, 109),
+    ]
+
+
 def test_a_window_never_spans_two_texts(spark):
     words = ITEMS[0][1].split()
     halves = spark.createDataFrame([(1, " ".join(words[:11])), (2, " ".join(words[11:]))], "doc_id int, text string")
