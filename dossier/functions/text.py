@@ -1,10 +1,13 @@
 """Search vectors and posting lists. Spark has no stemmer, so here Python sees the text.
 
-The work is done on whole Arrow batches: a batch is cut at ASCII separators and dictionary-encoded, so Python
+The work is done on slices of Arrow batches: a slice is cut at ASCII separators and dictionary-encoded, so Python
 looks at each distinct piece once rather than at every word. Nothing is shuffled. Splitting in Spark and joining
 to a stemmed vocabulary would instead shuffle every word of every document twice.
+
+Cut into words, a text takes many times its size. So slices are measured in bytes, and only one is in words at a time.
 """
 
+import re
 import sys
 from collections.abc import Callable, Collection, Iterator
 from functools import lru_cache, partial
@@ -24,9 +27,11 @@ from dossier.functions.documents import parse_any_size
 for _module in (stemmer, words, sys.modules[__name__]):
     cloudpickle.register_pickle_by_value(_module)
 
+SLICE_BYTES = 512 * 1024
 REMEMBERED_PIECES = 200_000
 MARKUP_TAG = r"</?[A-Za-z][^<>@]*+>"
 _WORD_CHARACTERS = r"\p{L}\p{Nd}"
+_WORTH_REMEMBERING = re.compile(r"[^0-9]{0,48}+")
 
 Analyzer = Callable[[str], list[str | None]]
 
@@ -44,7 +49,7 @@ def lexeme_function(stop_words: Collection[str], *, json_escapes: bool = False)
 
     def vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         analyze = _remembering(words.plain_lexemes, stop_words)
-        for texts in batches:
+        for texts in _sliced(batches):
             found = _occurrences(_pieces(texts, json_escapes), analyze).without_stop_words()
             rows, ranks = _distinct_pairs(found.rows, found.ranks)
             yield _lists(rows, found.vocabulary.take(ranks), len(texts))
@@ -77,7 +82,7 @@ def lexeme_positions(document: Column | str, stop_words: Collection[str]) -> Col
 
     def vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         analyze = _remembering(words.grammar_lexemes, stop_words)
-        for texts in batches:
+        for texts in _sliced(batches):
             found = _occurrences(_pieces(texts, True, keep=words.TOKEN_PUNCTUATION), analyze)
             first_of_row = np.searchsorted(found.rows, np.arange(len(texts)))
             positions = (np.arange(1, len(found.rows) + 1) - first_of_row[found.rows])[found.ranks >= 0]
@@ -113,7 +118,7 @@ def inverted(texts: DataFrame, stop_words: Collection[str], raw_documents: Colle
 
 
 class _Occurrences(NamedTuple):
-    """The words of a batch in reading order: each one's row, and its rank in the sorted vocabulary."""
+    """The words of a slice in reading order: each one's row, and its rank in the sorted vocabulary."""
 
     rows: np.ndarray
     ranks: np.ndarray
@@ -126,7 +131,28 @@ class _Occurrences(NamedTuple):
 
 
 def _remembering(analyze: Callable, stop_words: Collection[str]) -> Analyzer:
-    return lru_cache(REMEMBERED_PIECES)(partial(analyze, stop_words=frozenset(stop_words)))
+    """Ids, numbers and long pieces seldom come again and would only fill the memory, so they are analyzed afresh."""
+    afresh = partial(analyze, stop_words=frozenset(stop_words))
+    remembered = lru_cache(REMEMBERED_PIECES)(afresh)
+    return lambda piece: remembered(piece) if _WORTH_REMEMBERING.fullmatch(piece) else afresh(piece)
+
+
+def _sliced(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return (texts[part] for texts in batches for part in _slices(_byte_lengths(texts)))
+
+
+def _byte_lengths(texts: pa.Array) -> np.ndarray:
+    return pc.binary_length(texts).fill_null(0).to_numpy()
+
+
+def _slices(sizes: np.ndarray) -> Iterator[slice]:
+    """Cover items of these sizes, in order, by slices of at most ``SLICE_BYTES``. A larger item gets one to itself."""
+    ends, start = np.cumsum(sizes), 0
+    while start < len(sizes):
+        fitting = np.searchsorted(ends, ends[start] - sizes[start] + SLICE_BYTES, side="right")
+        stop = max(start + 1, int(fitting))
+        yield slice(start, stop)
+        start = stop
 
 
 def _pieces(texts: pa.Array, json_escapes: bool, keep: str = "") -> pa.Array:
