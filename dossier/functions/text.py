@@ -109,10 +109,10 @@ def inverted(texts: DataFrame, stop_words: Collection[str], raw_documents: Colle
         analyze = _remembering(words.plain_lexemes, stop_words)
         for batch in batches:
             for field in batch.column_names[1:]:
-                found = _occurrences(_pieces(batch[field], field in raw_documents), analyze).without_stop_words()
-                ranks, rows = _distinct_pairs(found.ranks, found.rows)
-                keys = _lists(ranks, batch[0].take(rows), len(found.vocabulary))
-                yield pa.record_batch({"field": pa.repeat(field, len(keys)), "lexeme": found.vocabulary, "keys": keys})
+                vocabulary, holders = _holders(batch[field], field in raw_documents, analyze)
+                for part, keys in _listed_keys(holders, batch[0]):
+                    fields = pa.repeat(field, len(keys))
+                    yield pa.record_batch({"field": fields, "lexeme": vocabulary[part], "keys": keys})
 
     return texts.mapInArrow(invert, "field string, lexeme string, keys array<string>")
 
@@ -173,6 +173,33 @@ def _occurrences(pieces: pa.Array, analyze: Analyzer) -> _Occurrences:
     return _Occurrences(rows.to_numpy(), ranks.flatten().to_numpy(), vocabulary)
 
 
+def _holders(texts: pa.Array, json_escapes: bool, analyze: Analyzer) -> tuple[pa.Array, pa.Array]:
+    """The sorted lexemes of a batch, and for each the numbers of the rows that hold it.
+
+    The lists of the slices are joined, so that slicing doesn't give the index more and shorter lists.
+    """
+    vocabularies, lists = [], []
+    for part in _slices(_byte_lengths(texts)):
+        found = _occurrences(_pieces(texts[part], json_escapes), analyze).without_stop_words()
+        ranks, rows = _distinct_pairs(found.ranks, found.rows)
+        vocabularies.append(found.vocabulary)
+        lists.append(_lists(ranks, pa.array(rows + part.start, pa.int32()), len(found.vocabulary)))
+    listed = pa.chunked_array(vocabularies, pa.string()).combine_chunks()
+    order = pc.sort_indices(listed)
+    runs = pc.run_end_encode(listed.take(order))
+    holders = pa.chunked_array(lists, pa.list_(pa.int32())).combine_chunks().take(order)
+    offsets = holders.offsets.take(np.append(0, runs.run_ends))
+    return runs.values, pa.ListArray.from_arrays(offsets, holders.values)
+
+
+def _listed_keys(holders: pa.Array, keys: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
+    """Put keys in place of row numbers, a slice of the lists at a time, since each key stands in many lists."""
+    lengths = holders.value_lengths().to_numpy().astype(np.int64)
+    for part in _slices(lengths * _byte_lengths(keys).max(initial=1)):
+        rows = holders[part]
+        yield part, _lists(pc.list_parent_indices(rows).to_numpy(), keys.take(rows.flatten()), len(rows))
+
+
 def _packed(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
     """Pairs of small numbers as single numbers that sort alike."""
     return major.astype(np.int64, copy=False) << 32 | minor

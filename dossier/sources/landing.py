@@ -123,10 +123,10 @@ def _write_files(files: DataFrame, file_system: FileSystem, folder: str) -> None
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         draft = f"{folder}/.draft-{uuid.uuid4().hex}"
         for batch in batches:
-            for name, content in zip(*batch.to_pydict().values()):
+            for name, content in zip(batch[0].to_pylist(), batch[1]):
                 if not file_system.get_file_info(f"{folder}/{name}").is_file:
                     with file_system.open_output_stream(draft, compression=None) as stream:
-                        stream.write(content or b"")
+                        stream.write(content.as_buffer() or b"")
                     file_system.move(draft, f"{folder}/{name}")
             yield batch.select(["stored_as"])
 

@@ -2,15 +2,24 @@
 
 import json
 import tracemalloc
+from datetime import datetime
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
+from pyarrow.fs import LocalFileSystem
 
 from dossier.functions import text
+from dossier.operators.catalog import BackupTables
+from dossier.operators.index import posting_lists
 from dossier.operators.search import with_search_vectors
-from tests import awkward
+from dossier.plans import backups, load
+from dossier.queries.search import search_facets
+from dossier.sources import landing
+from dossier.sources.wide_table import read_wide
+from tests import awkward, model
 from tests.awkward import STOP_WORDS
-from tests.support import assert_fresh_vectors, frame_of
+from tests.support import assert_fresh_vectors, frame_of, write_table
 
 MEGABYTE = 1024 * 1024
 
@@ -35,6 +44,24 @@ def peak_bytes(results):
         tracemalloc.stop()
 
 
+@pytest.fixture
+def little_memory(monkeypatch):
+    """Fail any task that cuts over a megabyte of text into words at once. The patch travels inside the UDFs."""
+    pieces = text._pieces
+
+    def guarded(texts, *args, **kwargs):
+        if texts.nbytes > MEGABYTE:
+            raise MemoryError(f"{texts.nbytes} bytes of text at once")
+        return pieces(texts, *args, **kwargs)
+
+    monkeypatch.setattr(text, "_pieces", guarded)
+
+
+@pytest.fixture
+def documents():
+    return [document(number) for number in range(400)]
+
+
 def test_vectors_of_a_larger_batch_take_no_more_memory(spark):
     vectors = text.lexeme_function(STOP_WORDS, json_escapes=True).func
     small, large = (peak_bytes(vectors([pa.array(map(document, range(count)))])) for count in (200, 2000))
@@ -55,3 +82,58 @@ def test_vectors_and_positions_do_not_depend_on_the_slices(spark, monkeypatch, s
     monkeypatch.setattr(text, "SLICE_BYTES", slice_bytes)
     assert_fresh_vectors(with_search_vectors(rows, STOP_WORDS), STOP_WORDS)
     assert rows.select(text.lexeme_positions("full_json", STOP_WORDS)).collect() == whole
+
+
+def test_a_load_stores_every_vector_in_little_memory(spark, tmp_path, documents, little_memory):
+    source = write_table(tmp_path, "profiles", [{"id": str(at), "profile": one} for at, one in enumerate(documents)])
+    target = str(tmp_path / "wide")
+    load.bulk_load(spark, source, target, STOP_WORDS)
+    assert load.load_report(spark, source, target).first().target_count == len(documents)
+    assert_fresh_vectors(read_wide(spark, target), STOP_WORDS)
+
+
+def test_a_recovery_stores_every_vector_in_little_memory(spark, tmp_path, documents, little_memory):
+    name, moment = "profiles_flat_backup_2025_02_14_02_00_00", datetime(2025, 3, 1)
+    saved = BackupTables(
+        frame_of(spark, "backup_catalog", [{"table_name": name}]),
+        frame_of(spark, "profile_backups", wide_rows(documents, backup_name=name)),
+    )
+    insert = {"op": "INSERT", "changed_at": moment}
+    changes = [insert | {"seq": at, "id": f"new{at}", "profile": one} for at, one in enumerate(documents)]
+    feed, target = write_table(tmp_path, "profile_changes", changes), str(tmp_path / "wide")
+    assert backups.recover_to_time(spark, saved, feed, moment, target, STOP_WORDS).count() == 2 * len(documents)
+    assert_fresh_vectors(read_wide(spark, target), STOP_WORDS)
+
+
+def test_the_index_keeps_one_list_per_lexeme_and_batch_in_little_memory(spark, documents, little_memory):
+    rows, expected = wide_rows(documents), {}
+    for row in rows:
+        for lexeme in model.lexemes(row["full_json"], STOP_WORDS):
+            expected.setdefault(lexeme, []).append(row["original_id"])
+    lists = posting_lists(frame_of(spark, "profiles_flat", rows).coalesce(1), STOP_WORDS).collect()
+    assert [(entry.lexeme, entry.original_ids) for entry in lists] == sorted(expected.items())
+
+
+@pytest.mark.parametrize("slice_bytes", [1, 700])
+def test_the_index_does_not_depend_on_the_slices(spark, monkeypatch, slice_bytes):
+    rows = frame_of(spark, "profiles_flat", awkward.WIDE_ROWS)
+    whole = posting_lists(rows, STOP_WORDS).collect()
+    monkeypatch.setattr(text, "SLICE_BYTES", slice_bytes)
+    assert posting_lists(rows, STOP_WORDS).collect() == whole
+
+
+def test_delivered_files_are_written_without_a_copy_of_their_batch(tmp_path):
+    contents = {f"part{at}.csv": bytes([at]) * MEGABYTE for at in range(8)} | {"empty.csv": b"", "null.csv": None}
+    batch, files = pa.record_batch({"stored_as": list(contents), "content": list(contents.values())}), Mock()
+    landing._write_files(files, LocalFileSystem(), str(tmp_path))
+    write, _ = files.mapInArrow.call_args.args
+    assert peak_bytes(write([batch])) < MEGABYTE
+    written = {file.name: file.read_bytes() for file in tmp_path.iterdir()}
+    assert written == {name: content or b"" for name, content in contents.items()}
+
+
+def test_facets_count_every_hit_in_little_memory(spark, tmp_path, documents, little_memory):
+    write_table(tmp_path, "profiles_flat", wide_rows([*documents, "software reengineering"], location="Port Yisei"))
+    write_table(tmp_path, "stop_words", [{"word": word} for word in STOP_WORDS])
+    hits = len(documents)
+    assert search_facets(spark, str(tmp_path)).collect() == [("location", 1, "Port Yisei", hits, hits)]
